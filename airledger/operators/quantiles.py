@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import lookup_groups
+from airledger.operators.joins import lookup, lookup_groups
 from airledger.runtime import materialize
 
 # Names a column, and gives its position in the sorted group, counted from 1, from the group's size.
@@ -97,3 +97,13 @@ def medians_of_others(
     joined = lookup_groups(members, order_statistics(groups, keys, value, ranks, crowded=crowded), keys)
     lower, upper = [F.when(F.col(side) < F.col(value), F.col(side)).otherwise(F.col(f"{side}_next")) for side in _MIDDLE]
     return joined.withColumns({name: (lower + upper) / 2, "n_others": F.col(SIZE) - 1}).drop(SIZE, *ranks)
+
+
+def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add each row's ``rank`` in the whole table, from 1, without sorting the table in one task."""
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # This window holds one row per partition.
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = ranges.groupBy("_range").count().select("_range", before.alias("_before"))
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return lookup(ranges, starts, ["_range"], "inner").select(*rows.columns, rank.alias("rank"))
