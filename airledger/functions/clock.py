@@ -11,24 +11,46 @@ HOURS_PER_DAY = 24
 MICROS_PER_SECOND = 1_000_000
 
 
-def _offset_sign(text: Column) -> Column:
-    return F.substring(text, -6, 1)
+def _part(text: Column, start: int, length: int) -> Column:
+    """A substring by byte position, which spares Spark counting characters. Times are ASCII."""
+    return F.substring(text.cast("binary"), start, length).cast("string")
+
+
+def _has_offset(text: Column) -> Column:
+    return _part(text, -6, 1).isin("+", "-")
+
+
+def _offset(text: Column) -> Column:
+    """The minutes in a closing ``±hh:mm``."""
+    size = _part(text, -5, 2).try_cast("int") * 60 + _part(text, -2, 2).try_cast("int")
+    return size * F.when(_part(text, -6, 1) == "-", -1).otherwise(1)
 
 
 def parse_instant(text: Column | str) -> Column:
-    """The instant in ``YYYY-MM-DD[T ]hh:mm:ss[Z|±hh:mm]``, or null. No offset means UTC."""
+    """The instant in ``YYYY-MM-DD[T ]hh:mm:ss[.fff][Z|±hh:mm]``, or null. No offset means UTC.
+
+    This is the costliest step of most jobs. Spark's cast spends most of its time on the zone, so for
+    whole seconds it is given only the clock time, and the offset is subtracted afterwards.
+    """
     text = F.trim(text)
-    # Spark's cast also accepts a bare year, or a bare time on today's date; the separators rule those out.
-    shaped = (F.substring(text, 5, 1) == "-") & (F.substring(text, 17, 1) == ":")
-    zoned = _offset_sign(text).isin("+", "-") | text.endswith("Z")
-    return F.when(shaped, F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp"))
+    length = F.octet_length(text)
+    clock = _part(text, 1, 19).try_cast("timestamp_ntz")
+    seconds = (clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
+    offset = F.when((length == 25) & _has_offset(text), _offset(text))
+    offset = offset.when((length == 19) | ((length == 20) & text.endswith("Z")), 0)
+    zoned = F.when(_has_offset(text) | text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return (
+        # The cast alone would also accept a bare year or date.
+        F.when(_part(text, 17, 1) != ":", None)
+        .when(_part(text, 20, 1) == ".", zoned.try_cast("timestamp"))
+        .otherwise(F.timestamp_seconds(seconds - offset * 60))
+    )
 
 
 def offset_minutes(text: Column | str) -> Column:
     """The UTC offset written in a readable time, negative west of Greenwich."""
     text = F.trim(text)
-    size = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    return F.when(_offset_sign(text) == "+", size).when(_offset_sign(text) == "-", -size).otherwise(0)
+    return F.when(_has_offset(text), _offset(text)).otherwise(0)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
@@ -68,7 +90,7 @@ def midnight(date: Column) -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     """The instant's date in UTC."""
-    return hour_date(epoch_hour(instant))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / (HOURS_PER_DAY * SECONDS_PER_HOUR)).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:

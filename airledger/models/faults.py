@@ -11,13 +11,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import epoch_hour, hour_date
 from airledger.functions.geo import grid_index
 from airledger.functions.quality import rejection_reason
 from airledger.functions.units import micrograms
 from airledger.models.regression import fit, or_zero
 from airledger.operators.cleaning import timed
 from airledger.operators.joins import lookup
+from airledger.operators.series import hourly_slots
 from airledger.rules import POLLUTANTS
 from airledger.runtime import materialize
 
@@ -34,30 +34,32 @@ _PRIOR_WITNESSES = 0.5
 # On the log scale, no spread is taken to be smaller than this.
 _MIN_SPREAD = 0.05
 
-# The score of a day that is flat, or rejected, from beginning to end.
+# Scores below the first are ordinary. The second is that of a day that is flat, or rejected, throughout.
+_ORDINARY = 3.0
 _CERTAIN = 10.0
 
 
 def sensor_days(raw: DataFrame) -> DataFrame:
-    """Per sensor and UTC day: the median ``level`` and the ``peak`` of its hours as logarithms, and their counts."""
+    """Per sensor and UTC day, what its hourly means in µg/m³ look like.
+
+    ``level`` and ``peak`` are the logarithms of their median and maximum. ``n_repeats`` counts the
+    hours that equal the hour before.
+    """
     readings = timed(raw.where(F.col("parameter").isin(*POLLUTANTS)).dropna(subset=_SENSOR))
-    accepted = rejection_reason().isNull()
-    value = F.when(accepted, micrograms(F.col("value"), F.col("parameter"), F.col("units")))
-    hours = readings.groupBy(*_SENSOR, epoch_hour("datetime").alias("hour")).agg(
-        F.log1p(F.avg(value)).alias("level"), F.avg((~accepted).cast("int")).alias("rejected")
-    )
-    days = hours.groupBy(*_SENSOR, hour_date(F.col("hour")).alias("reading_date")).agg(
-        F.sort_array(F.collect_list("level")).alias("levels"), F.avg("rejected").alias("rejected_share")
+    judged = readings.withColumn("rejected", rejection_reason().isNotNull()).withColumn(
+        "value", F.when(~F.col("rejected"), micrograms(F.col("value"), F.col("parameter"), F.col("units")))
     )
-    n_hours = F.size("levels")
-    return days.select(
+    days = hourly_slots(judged, _SENSOR, F.avg(F.col("rejected").cast("int")).alias("rejected_share"))
+    slots, values = F.col("slots"), F.col("values")
+    repeats = F.filter(slots, lambda value, slot: value == F.get(slots, slot - 1))
+    return days.withColumn("values", F.sort_array(F.array_compact(slots))).select(
         *_SENSOR,
         "reading_date",
         "rejected_share",
-        n_hours.alias("n_hours"),
-        F.get("levels", (n_hours / 2).cast("int")).alias("level"),
-        F.try_element_at("levels", F.lit(-1)).alias("peak"),
-        (n_hours - F.size(F.array_distinct("levels"))).alias("n_repeats"),
+        F.size(values).alias("n_hours"),
+        F.log1p(F.get(values, (F.size(values) / 2).cast("int"))).alias("level"),
+        F.log1p(F.array_max(values)).alias("peak"),
+        F.size(repeats).alias("n_repeats"),
     )
 
 
@@ -109,7 +111,7 @@ def _spread(column: str) -> Column:
 def score_faults(days: DataFrame, positions: DataFrame) -> DataFrame:
     """Add a ``fault_score`` and its ``symptom`` to ``sensor_days``, with the ``observed`` and ``expected`` µg/m³.
 
-    The score is on the scale of standard deviations: below 3 is ordinary, above 6 rarely is.
+    The score is on the scale of standard deviations: below 3 a day is ordinary and has no symptom.
     """
     days = materialize(_with_witnesses(_with_anomaly(materialize(days)), positions))
     judged = F.col("n_hours") >= _MIN_HOURS
@@ -123,7 +125,7 @@ def score_faults(days: DataFrame, positions: DataFrame) -> DataFrame:
     symptoms = {
         "unexplained_level": F.when(judged, F.abs("unexplained") / F.col("level_spread")),
         "spike": F.when(judged, (F.col("rise") - F.col("usual_rise")) / F.col("rise_spread")),
-        "stuck": F.when(judged, _CERTAIN * F.col("n_repeats") / (F.col("n_hours") - 1)),
+        "stuck": F.when(judged, _CERTAIN * (F.col("n_repeats") / (F.col("n_hours") - 1)) ** 2),
         "rejected_readings": _CERTAIN * F.col("rejected_share"),
     }
     worst = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in symptoms.items()])
@@ -133,5 +135,5 @@ def score_faults(days: DataFrame, positions: DataFrame) -> DataFrame:
         F.expm1("level").alias("observed"),
         F.when(F.col("level").isNotNull(), F.greatest(F.expm1(F.col("normal") + explained), F.lit(0.0))).alias("expected"),
         worst["score"].alias("fault_score"),
-        worst["name"].alias("symptom"),
+        F.when(worst["score"] >= _ORDINARY, worst["name"]).alias("symptom"),
     )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import HOURS_PER_DAY, hour_date, hour_in_day
+from airledger.functions.clock import HOURS_PER_DAY, hour_in_day
 from airledger.functions.quality import exceeds
 from airledger.models.regression import corrected_level, cycle, first_hour, fit, or_zero
 from airledger.operators.series import complete_days
@@ -46,7 +46,7 @@ def forecast_day_ahead(hourly: DataFrame, cutoff: date) -> DataFrame:
         "base": base,
         "same_hour": F.log1p("day_before") - base,
         **{name: or_zero(F.col(name) - base) for name in ("recent", "two_days_before", "earlier_day", "usual")},
-        "weekend_change": _weekend(hour_date(hour)) - _weekend(hour_date(hour - HOURS_PER_DAY)),
+        "weekend_change": _weekend(F.col("reading_date")) - _weekend(F.date_sub("reading_date", 1)),
         **cycle(hour_in_day(hour), HOURS_PER_DAY, "day"),
         **cycle(hour_in_day(hour), HOURS_PER_DAY / 2, "half_day"),
     }

@@ -23,6 +23,11 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(content, F.lit(0)).cast("long") + _BYTES_PER_FIELD
 
 
+def _spark_broadcasts(frame: DataFrame) -> bool:
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure ``frame`` and say whether it is within the session's broadcast limit."""
     size = frame.agg(F.sum(sum(map(_field_bytes, frame.schema)))).first()[0]
@@ -43,9 +48,12 @@ def align_keys(dimension: DataFrame, facts: DataFrame, keys: Sequence[str]) -> D
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join that broadcasts ``dimension`` if it is measured to be small, and salts otherwise.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A dimension that passes Spark's
+    own size check is left to Spark, which saves the job that measures it.
     """
     dimension = align_keys(dimension, facts, keys)
+    if _spark_broadcasts(dimension):
+        return facts.join(dimension, list(keys), how)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)

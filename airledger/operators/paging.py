@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup
+from airledger.runtime import materialize
 from airledger.schemas import FETCH_AUDIT, STATION_RECORD
 from airledger.sources.replies import count_results, decode_stations
 
 
 def _page_answers(replies: DataFrame) -> DataFrame:
     """One row per page that was asked for, with its ``answer``, which is null if every reply failed."""
-    counted = replies.withColumn("n_records", count_results("http_status", "body"))
-    good = F.col("n_records").isNotNull()
-    answer = F.struct("reply_id", "country_id", "n_records", (F.col("n_records") >= F.greatest("page_size", F.lit(1))).alias("full"))
+    n_records = F.col("n_records")
+    full = (n_records > 0) & (n_records >= F.col("page_size"))
+    answer = F.when(n_records.isNotNull(), F.struct("reply_id", "country_id", n_records, full.alias("full")))
+    counted = replies.withColumn("n_records", count_results(F.col("http_status"), F.col("body")))
     return counted.groupBy("walk_id", "page").agg(
-        F.min(F.when(good, answer)).alias("answer"),
-        F.count("*").alias("n_replies"),
-        F.count_if(~good).alias("n_failed"),
+        F.min(answer).alias("answer"), F.count("*").alias("n_replies"), F.count_if(n_records.isNull()).alias("n_failed")
     )
 
 
@@ -50,7 +50,7 @@ def _walk_ends(pages: DataFrame) -> DataFrame:
 
 def walk_pages(replies: DataFrame) -> DataFrame:
     """One row per walk and page asked for, with the walk's ``ending`` and whether the page is ``taken``."""
-    pages = _page_answers(replies)
+    pages = materialize(_page_answers(replies))
     taken = F.col("answer").isNotNull() & F.col("page").between(1, F.col("end_page"))
     return lookup(pages, _walk_ends(pages), ["walk_id"], "inner").select(
         "walk_id",

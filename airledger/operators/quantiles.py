@@ -23,13 +23,19 @@ def percentile_rank(percent: int) -> Callable[[Column], Column]:
     return lambda size: F.call_function("div", size * percent + 99, F.lit(100))
 
 
-def ranked_counts(counts: DataFrame, keys: Sequence[str], value: str, ranks: Ranks) -> DataFrame:
+def ranked_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, ranks: Ranks, range_width: int | None = None
+) -> DataFrame:
     """Order statistics from a table of ``keys``, ``value`` and ``count``, without gathering any group.
 
-    The values are cut into sorted ranges of about one partition each. The ranges' totals show which
-    range holds each rank, and only those ranges are searched. Also returns ``group_size``.
+    The values are cut into sorted ranges of about one partition each; whole numbers can be cut more
+    cheaply by a ``range_width``. The ranges' totals show which range holds each rank, and only those
+    ranges are searched. Also returns ``group_size``.
     """
-    ranges = materialize(counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
+    if range_width is None:
+        ranges = materialize(counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
+    else:
+        ranges = counts.withColumn("_range", F.floor(F.col(value) / range_width))
     group = Window.partitionBy(*keys)
     totals = ranges.groupBy(*keys, "_range").agg(F.sum("count").alias("_count"))
     placed = totals.withColumns(
@@ -40,7 +46,7 @@ def ranked_counts(counts: DataFrame, keys: Sequence[str], value: str, ranks: Ran
     )
     positions = {name: rank(F.col(SIZE)) for name, rank in ranks.items()}
     holds_a_rank = reduce(or_, [(at - F.col("_before")).between(1, F.col("_count")) for at in positions.values()])
-    searched = lookup_groups(ranges, placed.where(holds_a_rank), [*keys, "_range"])
+    searched = lookup_groups(ranges, materialize(placed.where(holds_a_rank)), [*keys, "_range"])
     reached = F.col("_before") + F.sum("count").over(Window.partitionBy(*keys, "_range").orderBy(value))
     return (
         searched.withColumn("_reached", reached)

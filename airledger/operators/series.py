@@ -9,15 +9,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import epoch_hour, hour_date, seconds_between, within_hours
+from airledger.functions.clock import HOURS_PER_DAY, SECONDS_PER_HOUR, epoch_hour, seconds_between, utc_date, utc_hour, within_hours
 from airledger.rules import FULL_DAY_HOURS
 
 STATION_SERIES = ("location_id", "parameter")
 
 
+def hourly_slots(readings: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per series and ``reading_date``, whose ``slots`` hold the 24 hourly means, null where empty.
+
+    Most sensors report once an hour, so grouping by hour would shuffle as many rows as were read.
+    A day is the smallest group that a task can reduce before the shuffle.
+    """
+    slotted = readings.withColumns({"reading_date": utc_date("datetime"), "_slot": utc_hour("datetime")})
+    means = [F.expr(f"avg(if(_slot = {slot}, value, null))") for slot in range(HOURS_PER_DAY)]
+    return slotted.groupBy(*keys, "reading_date").agg(F.array(*means).alias("slots"), *aggregates)
+
+
 def hourly_means(readings: DataFrame, keys: Sequence[str] = STATION_SERIES) -> DataFrame:
-    """The mean ``value`` per series and epoch ``hour``."""
-    return readings.groupBy(*keys, epoch_hour("datetime").alias("hour")).agg(F.avg("value").alias("value"))
+    """The mean ``value`` per series and epoch ``hour``, with its ``reading_date``.
+
+    The rows of a day lie together, so grouping them by day takes no further shuffle.
+    """
+    hours = hourly_slots(readings, keys).select(*keys, "reading_date", F.posexplode("slots").alias("slot", "value"))
+    hour = F.unix_date("reading_date").cast("long") * HOURS_PER_DAY + F.col("slot")
+    return hours.where(F.col("value").isNotNull()).select(*keys, "reading_date", hour.alias("hour"), "value")
 
 
 def hourly_matrix(readings: DataFrame, parameters: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -26,15 +42,11 @@ def hourly_matrix(readings: DataFrame, parameters: Sequence[str], *aggregates: C
     return readings.groupBy("location_id", epoch_hour("datetime").alias("hour")).agg(*means, *aggregates)
 
 
-def daily_means(hourly: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Per series and ``reading_date``: ``n_hours``, the ``day_mean`` of their values and further aggregates."""
-    days = hourly.groupBy(*keys, hour_date(F.col("hour")).alias("reading_date"))
-    return days.agg(F.count("*").alias("n_hours"), F.avg("value").alias("day_mean"), *aggregates)
-
-
 def complete_days(hourly: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``daily_means`` of the days that have enough hours to be held against a daily limit."""
-    return daily_means(hourly, keys, *aggregates).where(F.col("n_hours") >= FULL_DAY_HOURS)
+    """The ``day_mean`` of ``hourly_means``, on the days that have enough hours to be held against a limit."""
+    days = hourly.groupBy(*keys, "reading_date")
+    means = days.agg(F.count("*").alias("n_hours"), F.avg("value").alias("day_mean"), *aggregates)
+    return means.where(F.col("n_hours") >= FULL_DAY_HOURS)
 
 
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], step: Column, *aggregates: Column) -> DataFrame:
@@ -73,7 +85,7 @@ def pauses(readings: DataFrame, keys: Sequence[str], min_hours: int) -> DataFram
         *keys, last_seen.alias("last_seen"), F.col("first_time").alias("back_at")
     )
     measured = gaps.withColumn("gap_seconds", seconds_between("last_seen", "back_at"))
-    return measured.where(F.col("gap_seconds") >= min_hours * 3600)
+    return measured.where(F.col("gap_seconds") >= min_hours * SECONDS_PER_HOUR)
 
 
 def spells(readings: DataFrame, keys: Sequence[str], max_gap_hours: int) -> DataFrame:

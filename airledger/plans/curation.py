@@ -13,7 +13,7 @@ from airledger.operators.dimensions import station_rows
 from airledger.operators.paging import for_countries, taken_records, walk_pages
 from airledger.operators.versions import READING_KEY, latest_readings
 from airledger.rules import DEFAULT_RULES, POLLUTANTS
-from airledger.runtime import materialize, new_folder
+from airledger.runtime import new_folder
 from airledger.schemas import CLEAN_READING, FOLDER_COLUMNS
 from airledger.sources.csv_lines import parse_files
 from airledger.sources.landing import read_countries, read_raw, read_stations, read_table
@@ -60,7 +60,7 @@ def upsert_stations(spark: SparkSession, data_dir: str, output: str | None = Non
     table = upserts.stations_table(spark, output or new_folder(spark, "stations"))
     upserts.merge_stations(table, read_stations(spark, data_dir), _FIRST_LOAD)
     replies = read_table(spark, data_dir, "station_pages")
-    pages = materialize(walk_pages(for_countries(replies, read_countries(spark, data_dir))))
+    pages = walk_pages(for_countries(replies, read_countries(spark, data_dir)))
     return upserts.merge_stations(table, station_rows(taken_records(replies, pages)), uuid.uuid4().hex)
 
 

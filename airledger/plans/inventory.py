@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from airledger.functions.archive_keys import month_prefix
 from airledger.functions.clock import SECONDS_PER_HOUR, midnight, parse_instant, seconds_between
 from airledger.operators.cleaning import timed
-from airledger.operators.dimensions import monitor_ids, station_providers
-from airledger.operators.enrichment import in_folders_of
+from airledger.operators.dimensions import station_providers
 from airledger.operators.joins import lookup
 from airledger.operators.quantiles import SIZE, percentile_rank, ranked_counts
+from airledger.plans.shared import all_months, listed_folders, monitor_folders
 from airledger.rules import DEFAULT_YEAR, MONTHS
 from airledger.runtime import materialize
 from airledger.schemas import FOLDER_COLUMNS
@@ -17,25 +17,6 @@ from airledger.sources.csv_lines import data_files
 from airledger.sources.landing import read_raw, read_stations, read_table
 
 
-def listed_folders(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """Each folder that has a data file in the archive's listing, with ``n_files`` and ``total_bytes``."""
-    files = data_files(read_table(spark, data_dir, "archive_objects"))
-    if year is not None:
-        files = files.where(F.col("src_year") == year)
-    return files.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes"))
-
-
-def monitor_folders(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """The ``listed_folders`` that a load of the year would read."""
-    return in_folders_of(listed_folders(spark, data_dir, year), monitor_ids(read_stations(spark, data_dir)))
-
-
-def all_months(per_month: DataFrame) -> DataFrame:
-    """Counts per ``src_month`` for all twelve months, with zeros for those that have none."""
-    months = per_month.sparkSession.range(1).select(F.explode(F.lit(list(MONTHS))).alias("src_month"))
-    return months.join(per_month, "src_month", "left").fillna(0)
-
-
 def archive_manifest(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The folders to read for a year: one per monitor and month with a data file."""
     folder = month_prefix(*FOLDER_COLUMNS).alias("folder")
@@ -98,7 +79,7 @@ def delivery_lag_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     provided = lookup(lags, station_providers(read_stations(spark, data_dir)), ["location_id"])
     counts = materialize(provided.groupBy("provider_name", "lag").count())
     ranks = {"median_lag_s": percentile_rank(50), "p95_lag_s": percentile_rank(95)}
-    ranked = ranked_counts(counts, ["provider_name"], "lag", ranks).withColumnRenamed(SIZE, "n_rows")
+    ranked = ranked_counts(counts, ["provider_name"], "lag", ranks, SECONDS_PER_HOUR).withColumnRenamed(SIZE, "n_rows")
     slow = counts.groupBy(F.col("provider_name").alias("provider")).agg(
         F.sum(F.when(F.col("lag") > 72 * SECONDS_PER_HOUR, F.col("count")).otherwise(0)).alias("n_over_72h")
     )

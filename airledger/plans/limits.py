@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import hour_date
 from airledger.functions.quality import exceeds
 from airledger.operators.cleaning import concentrations
-from airledger.operators.series import STATION_SERIES, complete_days, consecutive_runs, hourly_means
+from airledger.operators.series import STATION_SERIES, complete_days, consecutive_runs, hourly_means, hourly_slots
 from airledger.sources.landing import read_raw
 
 PM10_DAILY_LIMIT = 50.0
@@ -45,7 +44,7 @@ def ozone_daily_max_8h(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = _station_hours(spark, data_dir, "o3").withColumns(
         {"n_hours": F.count("*").over(eight_hours), "mean": F.avg("value").over(eight_hours)}
     )
-    days = windows.where(F.col("n_hours") >= 6).groupBy("location_id", hour_date(F.col("hour")).alias("reading_date"))
+    days = windows.where(F.col("n_hours") >= 6).groupBy("location_id", "reading_date")
     highest = days.agg(F.count("*").alias("n_windows"), F.max("mean").alias("max_8h_mean"))
     return highest.withColumn("exceeds", exceeds("max_8h_mean", OZONE_TARGET))
 
@@ -75,10 +74,8 @@ def _index_level(parameter: Column, mean: Column) -> Column:
 
 def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's day rated 1 to 6 by its worst hour, with the pollutant that set the level."""
-    hourly = hourly_means(concentrations(read_raw(spark, data_dir), list(INDEX_BOUNDS)))
-    peaks = hourly.groupBy(*STATION_SERIES, hour_date(F.col("hour")).alias("reading_date")).agg(
-        F.round(F.max("value"), 6).alias("peak")
-    )
+    days = hourly_slots(concentrations(read_raw(spark, data_dir), list(INDEX_BOUNDS)), STATION_SERIES)
+    peaks = days.withColumn("peak", F.round(F.array_max("slots"), 6))
     worst = F.min(F.struct((-_index_level(F.col("parameter"), F.col("peak"))).alias("order"), "parameter"))
     return peaks.groupBy("location_id", "reading_date").agg(
         (-worst["order"]).alias("level"), worst["parameter"].alias("driver"), F.count("*").alias("n_pollutants")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from airledger.functions.clock import utc_month
 from airledger.jobs import catalogue, etl, exports, measurements
-from airledger.operators.cleaning import clean
 from airledger.operators.dimensions import monitor_ids
-from airledger.operators.enrichment import enrich, in_folders_of
+from airledger.operators.enrichment import in_folders_of
 from airledger.operators.paging import for_countries, walk_pages
+from airledger.plans.shared import enriched_year, open_warehouse, with_landed_dimensions
 from airledger.rules import DEFAULT_YEAR, MONTHS
 from airledger.runtime import new_folder
 from airledger.schemas import ENRICHED_READING, MONTH_COLUMNS
@@ -18,26 +18,6 @@ from airledger.sources.landing import read_countries, read_raw, read_stations, r
 from airledger.storage.warehouse import Warehouse
 
 
-def open_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
-    """The warehouse at ``output``, or an empty one in the shared folder."""
-    return Warehouse(spark, output or new_folder(spark, "warehouse"))
-
-
-def with_landed_dimensions(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
-    """A warehouse whose countries and stations are the landed records."""
-    warehouse = open_warehouse(spark, output)
-    warehouse.replace("countries", read_countries(spark, data_dir))
-    warehouse.replace("stations", read_stations(spark, data_dir))
-    return warehouse
-
-
-def enriched_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """All stations' valid readings of an archive year with their station and country, without storing them."""
-    readings = clean(read_raw(spark, data_dir).where(F.col("src_year") == year))
-    enriched = enrich(readings, read_stations(spark, data_dir), read_countries(spark, data_dir))
-    return enriched.select(*ENRICHED_READING.names)
-
-
 def _fetched_records(warehouse: Warehouse, data_dir: str) -> DataFrame:
     spark = warehouse.spark
     pages = read_table(spark, data_dir, "station_pages")

@@ -7,15 +7,14 @@ quickest way to find out where a row was lost or doubled.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.archive_keys import key_month, month_prefix
+from airledger.functions.archive_keys import key_month, key_station, month_prefix
 from airledger.functions.clock import parse_instant
 from airledger.jobs import catalogue, etl, measurements
 from airledger.operators import cleaning, dimensions, enrichment, paging
 from airledger.operators.joins import align_keys
-from airledger.plans.inventory import all_months, listed_folders, monitor_folders
-from airledger.plans.loading import open_warehouse, with_landed_dimensions
+from airledger.plans.shared import all_months, listed_folders, monitor_folders, open_warehouse, with_landed_dimensions
 from airledger.rules import DEFAULT_YEAR
-from airledger.runtime import materialize, small_frame
+from airledger.runtime import small_frame
 from airledger.schemas import CSV_READING, ENRICHED_READING, FOLDER_COLUMNS, INT, MONTH_COLUMNS, struct
 from airledger.sources.archive import TableArchive
 from airledger.sources.landing import read_countries, read_raw, read_stations, read_table
@@ -25,7 +24,7 @@ from airledger.storage.warehouse import Warehouse
 def locations_paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The walk and page from which each fetched station record is taken."""
     replies = paging.for_countries(read_table(spark, data_dir, "station_pages"), read_countries(spark, data_dir))
-    records = paging.taken_records(replies, materialize(paging.walk_pages(replies)))
+    records = paging.taken_records(replies, paging.walk_pages(replies))
     return records.select("walk_id", "page", F.col("id").alias("location_id"), F.col("name").alias("location_name"))
 
 
@@ -71,7 +70,8 @@ def cast_join_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive month of each listed key; null if the key is not a data file's."""
-    return read_table(spark, data_dir, "archive_objects").select("object_key", key_month("object_key").alias("src_month"))
+    month = F.when(key_station("object_key").isNotNull(), key_month("object_key"))
+    return read_table(spark, data_dir, "archive_objects").select("object_key", month.alias("src_month"))
 
 
 def station_months_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ months of the manifest it got.
 import gzip
 import io
 import math
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -20,7 +21,7 @@ from airledger.functions.archive_keys import RECORDS_FOLDER, station_prefix, yea
 from airledger.operators.enrichment import in_folders_of
 from airledger.operators.joins import lookup
 from airledger.runtime import materialize
-from airledger.schemas import ARCHIVE_FOLDER, ARCHIVE_OBJECT, CSV_READING, FOLDER_COLUMNS, STRING, struct
+from airledger.schemas import ARCHIVE_FOLDER, ARCHIVE_OBJECT, CSV_READING, FOLDER_COLUMNS, RAW_READING, STRING, TIMESTAMP, struct
 from airledger.sources.csv_lines import data_files, parse_lines, split_lines
 
 Month = tuple[int, int]
@@ -43,7 +44,7 @@ class Archive(Protocol):
         """A manifest of the stations' input in one year, or in all, with the three folder columns."""
 
     def read(self, manifest: DataFrame, months: Sequence[Month]) -> DataFrame:
-        """The manifest's rows of the given months: the nine CSV fields and the folder columns."""
+        """The manifest's rows of the given months: the nine CSV fields, the folder and ``delivered_at``."""
 
 
 def in_months(months: Sequence[Month]) -> Column:
@@ -70,7 +71,7 @@ class TableArchive:
         """The lines in the manifest's folders of the given months."""
         wanted = in_months(months)
         rows = lookup(self.rows.where(wanted), manifest.where(wanted), FOLDER_COLUMNS, "left_semi")
-        return rows.select(*CSV_READING.names, *FOLDER_COLUMNS)
+        return rows.select(*RAW_READING.names)
 
 
 @dataclass(frozen=True)
@@ -105,12 +106,12 @@ class CsvArchive:
         weight = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
         tasks = _task_count(manifest.sparkSession, weight / _BYTES_PER_TASK)
         # A task sees few months, and so writes few files; the hash scatters a busy station's large files.
-        spread = files.select("object_key", *FOLDER_COLUMNS).repartitionByRange(
+        spread = files.select("object_key", *FOLDER_COLUMNS, F.col("last_modified").alias("delivered_at")).repartitionByRange(
             tasks, "src_year", "src_month", F.xxhash64("object_key")
         )
         store = _Store(self.root, self.anonymous)
-        blocks = spread.mapInArrow(store.read_files, struct(ARCHIVE_FOLDER, text=STRING))
-        return parse_lines(split_lines(blocks, F.col("text")), *FOLDER_COLUMNS, options=self.options)
+        blocks = spread.mapInArrow(store.read_files, struct(ARCHIVE_FOLDER, delivered_at=TIMESTAMP, text=STRING))
+        return parse_lines(split_lines(blocks, F.col("text")), *FOLDER_COLUMNS, "delivered_at", options=self.options)
 
 
 def scan_csv_tree(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -185,6 +186,9 @@ def _text_blocks(files: fs.FileSystem, path: str) -> Iterator[str]:
     """A file's text after its header, in blocks of whole lines, so that a file may be of any size."""
     with io.BufferedReader(files.open_input_stream(path, compression=None)) as stored:
         stream = gzip.GzipFile(fileobj=stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored
-        next((line for line in stream if line.strip()), None)
-        while block := stream.read(_BLOCK_BYTES):
-            yield (block + stream.readline()).decode("utf-8", errors="replace")
+        try:
+            next((line for line in stream if line.strip()), None)
+            while block := stream.read(_BLOCK_BYTES):
+                yield (block + stream.readline()).decode("utf-8", errors="replace")
+        except (EOFError, OSError, zlib.error) as error:
+            raise OSError(f"cannot read {path}") from error

@@ -27,17 +27,17 @@ def _envelope(record: DataType) -> StructType:
     return struct(results=ArrayType(record))
 
 
-def count_results(status: Column | str, body: Column | str) -> Column:
+def count_results(status: Column, body: Column) -> Column:
     """The number of records in a good reply, and null for any other.
 
     A reply is good if its status is 200 and its body is one whole JSON object.
     """
-    status = F.col(status) if isinstance(status, str) else status
     # The parser stops after the first value. Inside brackets, trailing text is an error too.
     bracketed = F.concat(F.lit("["), body, F.lit("]"))
     values = F.from_json(bracketed, ArrayType(_envelope(struct(id=LONG))), {"allowSingleQuotes": "false"})
-    sizes = F.transform(values, lambda value: F.when(value.isNotNull(), F.greatest(F.array_size(value["results"]), F.lit(0))))
-    return F.when((status == HTTP_OK) & (F.array_size(sizes) == 1), F.get(sizes, 0).cast("long"))
+    value = F.get(values, 0)
+    good = (F.array_size(values) == 1) & value.isNotNull() & (status == HTTP_OK)
+    return F.when(good, F.coalesce(F.array_size(value["results"]), F.lit(0)).cast("long"))
 
 
 def decode_stations(body: Column | str) -> Column:
@@ -52,7 +52,7 @@ def decode_countries(replies: DataFrame) -> DataFrame:
     page can never pass for an empty world.
     """
     results = F.from_json("body", _envelope(COUNTRY_RECORD))["results"]
-    good = replies.where(count_results("http_status", "body").isNotNull() & results.isNotNull())
+    good = replies.where(count_results(F.col("http_status"), F.col("body")).isNotNull() & results.isNotNull())
     if good.isEmpty():
         raise ServiceError("the country request has no good reply")
     return good.orderBy("fetched_at").limit(1).select(F.inline(results))

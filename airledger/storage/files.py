@@ -14,10 +14,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(resolved)
 
 
-def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder with a file directly in it."""
-    files, resolved = _resolve(spark, path)
-    return files.exists(resolved) and files.listFiles(resolved, False).hasNext()
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of some file directly in ``folder`` that is not hidden, if there is one."""
+    files, resolved = _resolve(spark, folder)
+    if not files.exists(resolved):
+        return None
+    entries = files.listStatusIterator(resolved)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isFile() and not entry.getPath().getName().startswith((".", "_")):
+            return entry.getPath().toString()
+    return None
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

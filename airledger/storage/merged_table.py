@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, StructType
 from airledger.functions.clock import utc_period
 from airledger.runtime import small_frame
 from airledger.schemas import struct
-from airledger.storage.files import exists, has_files, read_text, write_text
+from airledger.storage.files import any_file, exists, read_text, write_text
 from airledger.storage.parquet import gather, read_or_empty, replace_partitions, replace_table
 
 CURRENT = "current"
@@ -60,7 +60,7 @@ class MergedTable:
         self._complete_redo()
         if exists(self.spark, self._marker(merge_id)):
             return
-        if not has_files(self.spark, f"{self.path}/applied"):
+        if any_file(self.spark, f"{self.path}/applied") is None:
             # The first merge reads nothing, so it is safe to repeat and needs no second copy.
             self._publish(combine(small_frame(self.spark, [], self.schema), changes), None, merge_id)
             return
@@ -120,4 +120,4 @@ class MergedTable:
         return utc_period(self.time_column, self.grain)
 
     def _marker(self, merge_id: str) -> str:
-        return f"{self.path}/applied/{merge_id}"
+        return f"{self.path}/applied/merge-{merge_id}"

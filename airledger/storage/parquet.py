@@ -2,12 +2,11 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airledger.runtime import small_frame
-from airledger.storage.files import exists
+from airledger.storage.files import any_file, exists
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, base_path: str | None = None) -> DataFrame:
@@ -35,14 +34,13 @@ def replace_partitions(
     """Make ``partitions`` hold exactly ``rows``, and leave all other partitions as they are.
 
     Spark's dynamic overwrite passes over a partition that gets no row, which would keep whatever
-    was there. Such a partition is replaced by an empty dataset.
+    was there. A partition in which an old file outlives the write is replaced by an empty dataset.
     """
-    written = Observation()
-    observed = rows.observe(written, F.collect_set(F.struct(*partition_by)).alias("partitions"))
-    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark = rows.sparkSession
+    folders = ["/".join([path, *map("{}={}".format, partition_by, partition)]) for partition in partitions]
+    old_files = {folder: any_file(spark, folder) for folder in folders}
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, partitionBy=list(partition_by))
-    filled = {tuple(partition) for partition in written.get["partitions"]}
-    nothing = small_frame(rows.sparkSession, [], rows.drop(*partition_by).schema)
-    for partition in set(partitions) - filled:
-        folders = [f"{column}={value}" for column, value in zip(partition_by, partition, strict=True)]
-        nothing.write.mode("overwrite").parquet("/".join([path, *folders]))
+    for folder, old_file in old_files.items():
+        if old_file and exists(spark, old_file):
+            replace_table(small_frame(spark, [], rows.drop(*partition_by).schema), folder)

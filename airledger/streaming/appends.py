@@ -32,7 +32,7 @@ def enriched(
     return _append_by_month(enrich(clean(raw, rules), stations, countries), folder)
 
 
-def without_repeats(raw: DataFrame, folder: str, grain: str = "month") -> LiveTable:
+def without_repeats(raw: DataFrame, folder: str, grain: str = "week") -> LiveTable:
     """Each sensor, instant and value once, however far apart its copies arrive.
 
     A batch appends what the table lacks. That also makes it safe to repeat: whatever part of it was

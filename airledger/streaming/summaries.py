@@ -36,7 +36,7 @@ def _with_mean(summaries: DataFrame) -> DataFrame:
     return summaries.withColumn("mean_value", F.col("total") / F.col("n_readings")).drop("total")
 
 
-def hourly_means(raw: DataFrame, folder: str, max_delay_hours: int = 72, grain: str = "month") -> LiveTable:
+def hourly_means(raw: DataFrame, folder: str, max_delay_hours: int = 72, grain: str = "week") -> LiveTable:
     """Count, mean and maximum per station, pollutant and hour.
 
     Readings delivered more than ``max_delay_hours`` after their instant go to ``folder/late`` instead.
@@ -136,7 +136,7 @@ def threshold_alerts(
     return LiveTable(writer, folder, lambda: table.read("alerts").withColumnRenamed("n_readings", "n_breaches"))
 
 
-def pm_consistency(raw: DataFrame, folder: str, grain: str = "month") -> LiveTable:
+def pm_consistency(raw: DataFrame, folder: str, grain: str = "week") -> LiveTable:
     """The instants, in ``folder/flags``, at which a station's highest pm25 is above its highest pm10.
 
     The fine fraction is part of the total, so one of the two is wrong. A later, higher pm10

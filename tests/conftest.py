@@ -7,14 +7,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from airledger.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from tests import awkward
+
+# With these, every join is too large to broadcast and every group of over five rows is crowded.
+TIGHT_LIMITS = {MAX_BROADCAST_BYTES: "-1", MAX_GROUP_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        # The inputs are tiny, so start-up and planning are what take time.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -33,19 +40,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def tight_limits(spark):
-    """Make every join too large to broadcast and every group of over five rows crowded."""
-    settings = {MAX_BROADCAST_BYTES: "-1", MAX_GROUP_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Landing tables full of made-up oddities."""
+    return awkward.write(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["default_limits", "tight_limits"])
-def any_limits(request):
-    """Run a test on the plans for small inputs, and again on those for large and skewed ones."""
-    if request.param == "tight_limits":
-        request.getfixturevalue("tight_limits")
+@pytest.fixture(scope="session")
+def tight_spark(spark):
+    """A session that takes the plans meant for large and skewed inputs, however small the input is."""
+    session = spark.newSession()
+    for name, value in TIGHT_LIMITS.items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture(params=["spark", "tight_spark"])
+def either_spark(request):
+    """Run a test on both kinds of plan."""
+    return request.getfixturevalue(request.param)
