@@ -23,7 +23,7 @@ _ROWS_SHOWN = 40
 
 
 def _archive(args: argparse.Namespace) -> CsvArchive:
-    return CsvArchive(args.archive, args.anonymous)
+    return CsvArchive(args.archive if ":" in args.archive else os.path.abspath(args.archive), args.anonymous)
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> catalogue.Fetch:

@@ -1,21 +1,26 @@
 """Range checks on a reading's ``parameter`` and ``value`` columns."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airledger.rules import DEFAULT_RULES, Rules
 
 
+def per_parameter(values: Mapping[str, Column | float]) -> Column:
+    """The entry for the row's parameter, or null if there is none."""
+    parameter = F.col("parameter")
+    return F.coalesce(*[F.when(parameter == name, value) for name, value in values.items()], F.lit(None))
+
+
 def ceiling(rules: Rules = DEFAULT_RULES) -> Column:
     """The highest believable value of the row's parameter, or null if it has no ceiling.
 
     A reading without a parameter could be any pollutant, so it gets the strictest ceiling.
     """
-    parameter = F.col("parameter")
-    limit = F.when(parameter.isNull(), F.lit(min(rules.ceilings.values(), default=None)).cast("double"))
-    for name, highest in rules.ceilings.items():
-        limit = limit.when(parameter == name, float(highest))
-    return limit
+    strictest = F.lit(min(rules.ceilings.values(), default=None))
+    return F.when(F.col("parameter").isNull(), strictest).otherwise(per_parameter(rules.ceilings)).cast("double")
 
 
 def above_ceiling(rules: Rules = DEFAULT_RULES) -> Column:
@@ -33,6 +38,6 @@ def rejection_reason(rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
-def exceeds(mean: Column | str, limit: float) -> Column:
+def exceeds(mean: Column | str, limit: Column | float) -> Column:
     """Whether a mean is above a limit, ignoring the noise that the order of summing leaves in it."""
     return F.round(mean, 6) > limit

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airledger.functions.quality import per_parameter
+
 # Spellings of µg/m³: with the micro sign, with the Greek letter mu, and in ASCII.
 MICROGRAM_SPELLINGS = ("µg/m³", "μg/m³", "ug/m3")
 MILLIGRAM_SPELLING = "mg/m³"
@@ -11,13 +13,13 @@ MILLIGRAM_SPELLING = "mg/m³"
 MICROGRAMS_PER_PPB = {"no2": 1.91, "o3": 2.00, "so2": 2.66, "co": 1.16}
 
 
-def micrograms(value: Column, parameter: Column, units: Column) -> Column:
-    """``value`` in µg/m³, or null if its units cannot be converted."""
-    per_ppb = F.coalesce(*[F.when(parameter == gas, factor) for gas, factor in MICROGRAMS_PER_PPB.items()])
+def micrograms() -> Column:
+    """The row's ``value`` in µg/m³, or null if its ``units`` cannot be converted."""
+    units, per_ppb = F.col("units"), per_parameter(MICROGRAMS_PER_PPB)
     factor = (
         F.when(units.isin(*MICROGRAM_SPELLINGS), 1.0)
         .when(units == MILLIGRAM_SPELLING, 1000.0)
         .when(units == "ppb", per_ppb)
         .when(units == "ppm", per_ppb * 1000.0)
     )
-    return value * factor
+    return F.col("value") * factor

@@ -1,20 +1,19 @@
 """How likely each sensor-day is to show a broken instrument rather than real pollution.
 
 Real pollution is shared: a station's other pollutants and its neighbours rise with it. So a day's
-level is predicted from the season, the sensor's own habit and those two kinds of witness, and only
-what they leave unexplained counts against the sensor. Three more symptoms need no witness: a value
-that never moves, one hour far above the rest, and readings that cleaning rejects.
+level is predicted from the season, the sensor's own habit and each of those two witnesses. One
+witness that bears the sensor out clears it, and so a broken witness cannot condemn it. Three more
+symptoms need no witness: a value that never moves, one hour far above the rest, and readings that
+cleaning rejects.
 """
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.geo import grid_index
 from airledger.functions.quality import rejection_reason
 from airledger.functions.units import micrograms
-from airledger.models.regression import fit, or_zero
+from airledger.models.regression import clamp, or_zero
 from airledger.operators.cleaning import timed
 from airledger.operators.joins import lookup
 from airledger.operators.series import hourly_slots
@@ -27,9 +26,13 @@ _CELLS_PER_DEGREE = 2
 # Shorter days say too little about their level or shape.
 _MIN_HOURS = 6
 
-# An offset or a witness is trusted as if it came with this many days or sensors that say "normal".
+# A sensor's habit is drawn towards the norm as if it had this many more days on it.
 _PRIOR_DAYS = 1
-_PRIOR_WITNESSES = 0.5
+
+# A witness testifies to an anomaly of at most this, on the log scale.
+_MAX_TESTIMONY = 2.0
+
+_WITNESSES = ("at_station", "nearby")
 
 # On the log scale, no spread is taken to be smaller than this.
 _MIN_SPREAD = 0.05
@@ -47,7 +50,7 @@ def sensor_days(raw: DataFrame) -> DataFrame:
     """
     readings = timed(raw.where(F.col("parameter").isin(*POLLUTANTS)).dropna(subset=_SENSOR))
     judged = readings.withColumn("rejected", rejection_reason().isNotNull()).withColumn(
-        "value", F.when(~F.col("rejected"), micrograms(F.col("value"), F.col("parameter"), F.col("units")))
+        "value", F.when(~F.col("rejected"), micrograms())
     )
     days = hourly_slots(judged, _SENSOR, F.avg(F.col("rejected").cast("int")).alias("rejected_share"))
     slots, values = F.col("slots"), F.col("values")
@@ -75,31 +78,47 @@ def _with_anomaly(days: DataFrame) -> DataFrame:
 
 
 def _with_witnesses(days: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add the mean anomaly of the station's other sensors, and of that pollutant at stations nearby.
+    """Add the mean anomaly of the station's other sensors, and of that pollutant's sensors nearby.
 
     Nearby means in the same or a touching half-degree cell. Both means come from group totals with
-    the sensor's own part taken out, so sensors are never paired.
+    the sensor's own part taken out, so sensors are never paired. They are null if there is no other.
     """
     cell = {"row": grid_index(F.col("lat"), _CELLS_PER_DEGREE), "col": grid_index(F.col("lon"), _CELLS_PER_DEGREE)}
     cells = positions.withColumns(cell).select("location_id", *cell)
-    # One broken witness must not drag the others along, so what it can testify is bounded.
-    testimony = F.when(F.col("anomaly").isNotNull(), F.greatest(F.least("anomaly", F.lit(2.0)), F.lit(-2.0)))
-    days = materialize(days.join(cells, "location_id", "left").withColumn("testimony", testimony))
+    testimony = F.when(F.col("anomaly").isNotNull(), clamp(F.col("anomaly"), _MAX_TESTIMONY))
+    days = materialize(lookup(days, cells, ["location_id"]).withColumn("testimony", testimony))
+
     totals = [F.sum("testimony").alias("total"), F.count("testimony").alias("n")]
     station, region = ["location_id", "reading_date"], ["parameter", "reading_date", *cell]
-    touching = F.inline(F.array(*[F.struct(F.lit(r).alias("dr"), F.lit(c).alias("dc")) for r, c in product((-1, 0, 1), repeat=2)]))
-    regions = (
-        days.groupBy(*region)
-        .agg(*totals)
-        .select("*", touching)
-        .withColumns({"row": F.col("row") + F.col("dr"), "col": F.col("col") + F.col("dc")})
-        .groupBy(*region)
-        .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    regions = days.groupBy(*region).agg(*totals)
+    for axis in cell:
+        regions = regions.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    regions = regions.groupBy(*region).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+    others = F.try_divide(F.col("total") - F.col("testimony"), F.col("n") - 1)
+    days = lookup(days, days.groupBy(*station).agg(*totals), station).withColumn("at_station", others).drop("total", "n")
+    return lookup(days, regions, region).withColumn("nearby", others).drop("total", "n")
+
+
+def _with_explanation(days: DataFrame) -> DataFrame:
+    """Add how much of the anomaly the better witness has ``explained``, null if there is none.
+
+    How far a pollutant follows each witness is learnt by least squares through the origin.
+    """
+    slopes = days.groupBy("parameter").agg(
+        *[
+            F.try_divide(F.sum(F.col("testimony") * F.col(name)), F.sum(F.col(name) ** 2)).alias(f"{name}_slope")
+            for name in _WITNESSES
+        ]
     )
-    others = or_zero(F.try_divide(F.col("total") - F.col("testimony"), F.col("n") - 1 + _PRIOR_WITNESSES))
-    for name, keys, groups in (("at_station", station, days.groupBy(*station).agg(*totals)), ("nearby", region, regions)):
-        days = lookup(days, groups, keys).withColumn(name, others).drop("total", "n")
-    return days
+    accounts = [F.col(name) * F.col(f"{name}_slope") for name in _WITNESSES]
+    best = F.least(
+        *[
+            F.when(account.isNotNull(), F.struct(F.abs(F.col("anomaly") - account).alias("miss"), account.alias("account")))
+            for account in accounts
+        ]
+    )
+    return lookup(days, slopes, ["parameter"]).select(*days.columns, best["account"].alias("explained"))
 
 
 def _spread(column: str) -> Column:
@@ -113,11 +132,17 @@ def score_faults(days: DataFrame, positions: DataFrame) -> DataFrame:
 
     The score is on the scale of standard deviations: below 3 a day is ordinary and has no symptom.
     """
-    days = materialize(_with_witnesses(_with_anomaly(materialize(days)), positions))
+    days = _with_explanation(materialize(_with_witnesses(_with_anomaly(materialize(days)), positions)))
+    explained = or_zero(F.col("explained"))
+    days = days.withColumns(
+        {
+            "witnessed": F.col("explained").isNotNull(),
+            "unexplained": F.col("anomaly") - explained,
+            "rise": F.col("peak") - F.col("level"),
+        }
+    )
     judged = F.col("n_hours") >= _MIN_HOURS
-    explained = fit(days.where(judged), ["at_station", "nearby"], "testimony").prediction()
-    days = days.withColumns({"unexplained": F.col("anomaly") - explained, "rise": F.col("peak") - F.col("level")})
-    scales = days.where(judged).groupBy("parameter").agg(
+    scales = days.where(judged).groupBy("parameter", "witnessed").agg(
         _spread("unexplained").alias("level_spread"),
         F.percentile_approx("rise", 0.5).alias("usual_rise"),
         _spread("rise").alias("rise_spread"),
@@ -129,7 +154,7 @@ def score_faults(days: DataFrame, positions: DataFrame) -> DataFrame:
         "rejected_readings": _CERTAIN * F.col("rejected_share"),
     }
     worst = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in symptoms.items()])
-    return lookup(days, scales, ["parameter"]).select(
+    return lookup(days, materialize(scales), ["parameter", "witnessed"]).select(
         *_SENSOR,
         "reading_date",
         F.expm1("level").alias("observed"),

@@ -40,10 +40,14 @@ def or_zero(feature: Column) -> Column:
     return F.coalesce(feature, F.lit(0.0))
 
 
+def clamp(value: Column, limit: float) -> Column:
+    """The value, held between ``-limit`` and ``limit``."""
+    return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
+
+
 def corrected_level(log_level: Column, correction: Column) -> Column:
     """Back from ``log1p`` to a level that is finite and not negative."""
-    bounded = F.least(F.greatest(correction, F.lit(-_MAX_LOG_CORRECTION)), F.lit(_MAX_LOG_CORRECTION))
-    return F.greatest(F.expm1(log_level + bounded), F.lit(0.0))
+    return F.greatest(F.expm1(log_level + clamp(correction, _MAX_LOG_CORRECTION)), F.lit(0.0))
 
 
 @dataclass(frozen=True)

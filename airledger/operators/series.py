@@ -4,26 +4,34 @@ Readings are always reduced to clock hours or days first. However often a statio
 over its series then holds no more rows than the calendar has hours.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import HOURS_PER_DAY, SECONDS_PER_HOUR, epoch_hour, seconds_between, utc_date, utc_hour, within_hours
+from airledger.functions.clock import HOURS_PER_DAY, SECONDS_PER_HOUR, epoch_hour, hour_start, seconds_between, utc_date, utc_hour, within_hours
 from airledger.rules import FULL_DAY_HOURS
 
 STATION_SERIES = ("location_id", "parameter")
 
 
-def hourly_slots(readings: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per series and ``reading_date``, whose ``slots`` hold the 24 hourly means, null where empty.
+def hourly_slots(
+    readings: DataFrame, keys: Sequence[str], *aggregates: Column, statistic: Callable[[Column], Column] = F.avg
+) -> DataFrame:
+    """One row per series and ``reading_date``, whose 24 ``slots`` hold each hour's statistic, null where empty.
 
     Most sensors report once an hour, so grouping by hour would shuffle as many rows as were read.
     A day is the smallest group that a task can reduce before the shuffle.
     """
     slotted = readings.withColumns({"reading_date": utc_date("datetime"), "_slot": utc_hour("datetime")})
-    means = [F.expr(f"avg(if(_slot = {slot}, value, null))") for slot in range(HOURS_PER_DAY)]
-    return slotted.groupBy(*keys, "reading_date").agg(F.array(*means).alias("slots"), *aggregates)
+    slots = [statistic(F.expr(f"if(_slot = {slot}, value, null)")) for slot in range(HOURS_PER_DAY)]
+    return slotted.groupBy(*keys, "reading_date").agg(F.array(*slots).alias("slots"), *aggregates)
+
+
+def _by_hour(days: DataFrame) -> DataFrame:
+    """One row per ``slot`` that has a ``value``, with its epoch ``hour``."""
+    hours = days.select("*", F.posexplode("slots").alias("slot", "value")).where(F.col("value").isNotNull())
+    return hours.withColumn("hour", F.unix_date("reading_date").cast("long") * HOURS_PER_DAY + F.col("slot"))
 
 
 def hourly_means(readings: DataFrame, keys: Sequence[str] = STATION_SERIES) -> DataFrame:
@@ -31,9 +39,7 @@ def hourly_means(readings: DataFrame, keys: Sequence[str] = STATION_SERIES) -> D
 
     The rows of a day lie together, so grouping them by day takes no further shuffle.
     """
-    hours = hourly_slots(readings, keys).select(*keys, "reading_date", F.posexplode("slots").alias("slot", "value"))
-    hour = F.unix_date("reading_date").cast("long") * HOURS_PER_DAY + F.col("slot")
-    return hours.where(F.col("value").isNotNull()).select(*keys, "reading_date", hour.alias("hour"), "value")
+    return _by_hour(hourly_slots(readings, keys)).select(*keys, "reading_date", "hour", "value")
 
 
 def hourly_matrix(readings: DataFrame, parameters: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -55,6 +61,25 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str], step: Column, *aggreg
     return rows.withColumn("_run", run).groupBy(*keys, "_run").agg(*aggregates).drop("_run")
 
 
+def flat_runs(readings: DataFrame, keys: Sequence[str], min_hours: int) -> DataFrame:
+    """Each run of at least ``min_hours`` consecutive hours in which all readings have one ``value``."""
+    hours = _by_hour(hourly_slots(readings, keys, statistic=lambda value: F.when(F.min(value) == F.max(value), F.min(value))))
+    if min_hours > 1:
+        # Nearly every hour differs from both of its neighbours, and need not be shuffled again.
+        slot = F.col("slot")
+        repeated = F.col("value").isin(F.get("slots", slot - 1), F.get("slots", slot + 1))
+        hours = hours.where(repeated | slot.isin(0, HOURS_PER_DAY - 1))
+    runs = consecutive_runs(
+        hours,
+        [*keys, "value"],
+        F.col("hour"),
+        hour_start(F.min("hour")).alias("first_hour"),
+        hour_start(F.max("hour")).alias("last_hour"),
+        F.count("*").alias("n_hours"),
+    )
+    return runs.where(F.col("n_hours") >= min_hours).select(*keys, "first_hour", "last_hour", "n_hours", "value")
+
+
 def fill_gaps(hourly: DataFrame, keys: Sequence[str], max_hours: int) -> DataFrame:
     """Bridge gaps of up to ``max_hours`` empty hours by a straight line, marking new rows as ``filled``."""
     series = Window.partitionBy(*keys).orderBy("hour")

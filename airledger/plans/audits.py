@@ -4,7 +4,7 @@ Readings are counted per station before they meet the catalogue, so a busy stati
 every join.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import parse_instant
@@ -13,6 +13,7 @@ from airledger.operators.cleaning import valid
 from airledger.operators.dimensions import pollutant_sensors, sensor_rows, station_countries, station_providers
 from airledger.operators.joins import lookup_groups
 from airledger.operators.paging import audit_walks, walk_pages
+from airledger.operators.versions import READING_KEY, keyed_readings
 from airledger.sources.landing import read_countries, read_raw, read_stations, read_table
 
 
@@ -31,6 +32,13 @@ def network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _per_provider(rows: DataFrame, data_dir: str, keys: list[str], counts: dict[str, Column]) -> DataFrame:
+    """Count rows under each provider that the catalogue gives their station, or under null."""
+    per_station = rows.groupBy("location_id", *keys).agg(*[count.alias(name) for name, count in counts.items()])
+    provided = per_station.join(station_providers(read_stations(rows.sparkSession, data_dir)), "location_id", "left")
+    return provided.groupBy("provider_name", *keys).agg(*[F.sum(name).alias(name) for name in counts])
+
+
 def cleaning_loss_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each provider loses to each cleaning rule, per parameter."""
     reason = F.col("reason")
@@ -45,9 +53,19 @@ def cleaning_loss_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = read_raw(spark, data_dir).withColumns(
         {"reason": rejection_reason(), "untimed": parse_instant("datetime").isNull()}
     )
-    per_station = judged.groupBy("location_id", "parameter").agg(*[count.alias(name) for name, count in counts.items()])
-    provided = per_station.join(station_providers(read_stations(spark, data_dir)), "location_id", "left")
-    return provided.groupBy("provider_name", "parameter").agg(*[F.sum(name).alias(name) for name in counts])
+    return _per_provider(judged, data_dir, ["parameter"], counts)
+
+
+def revisions_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each provider's readings came more than once, and how many of those with another value.
+
+    Where revisions are common, a month should be reloaded some time after it is first finished.
+    """
+    readings = keyed_readings(read_raw(spark, data_dir)).groupBy("location_id", *READING_KEY).agg(
+        (F.count("*") > 1).alias("repeated"), (F.min("value") != F.max("value")).alias("revised")
+    )
+    counts = {"n_readings": F.count("*"), "n_repeated": F.count_if("repeated"), "n_revised": F.count_if("revised")}
+    return _per_provider(readings, data_dir, [], counts)
 
 
 def reading_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,14 @@ CLEANING_LOSS_BY_PROVIDER = with_views(f"""
         count(*) FILTER ({IS_VALID}) AS n_kept, count(*) FILTER ({IS_VALID} AND instant IS NULL) AS n_kept_without_time
     FROM v_raw LEFT JOIN v_station_providers USING (location_id) GROUP BY ALL""")
 
+REVISIONS_BY_PROVIDER = with_views("""
+    SELECT provider_name, count(*) AS n_readings, count(*) FILTER (copies > 1) AS n_repeated,
+        count(*) FILTER (versions > 1) AS n_revised
+    FROM (
+        SELECT location_id, count(*) AS copies, count(DISTINCT value) AS versions
+        FROM v_valid WHERE sensors_id IS NOT NULL AND instant IS NOT NULL GROUP BY location_id, sensors_id, instant)
+    LEFT JOIN v_station_providers USING (location_id) GROUP BY ALL""")
+
 READING_REFERENCE_AUDIT = with_views("""
     SELECT src_location_id, count(*) AS n_rows,
         count(*) FILTER (location_id IS DISTINCT FROM src_location_id) AS n_misfiled,

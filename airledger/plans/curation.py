@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import hour_date, hour_in_day, offset_minutes, utc_month
+from airledger.functions.clock import SECONDS_PER_HOUR, hour_date, hour_in_day, offset_minutes
 from airledger.functions.units import micrograms
 from airledger.jobs import exports, upserts
 from airledger.operators import cleaning
@@ -17,7 +17,7 @@ from airledger.runtime import new_folder
 from airledger.schemas import CLEAN_READING, FOLDER_COLUMNS
 from airledger.sources.csv_lines import parse_files
 from airledger.sources.landing import read_countries, read_raw, read_stations, read_table
-from airledger.storage.parquet import gather, replace_table
+from airledger.storage.parquet import replace_table
 
 _FIRST_LOAD = "first-load"
 
@@ -40,10 +40,8 @@ def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one reading per sensor and instant, by month. The latest delivery wins."""
-    readings = latest_readings(read_raw(spark, data_dir)).withColumn("reading_month", utc_month("datetime"))
-    path = output or new_folder(spark, "deduplicated")
-    stored = replace_table(gather(readings, ["reading_month"]), path, ["reading_month"])
+    """Store one reading per sensor and instant. The latest delivery wins, then the largest value."""
+    stored = replace_table(latest_readings(read_raw(spark, data_dir)), output or new_folder(spark, "deduplicated"))
     return stored.select(*READING_KEY, "location_id", "parameter", "units", "value", "delivered_at", "n_copies")
 
 
@@ -67,16 +65,15 @@ def upsert_stations(spark: SparkSession, data_dir: str, output: str | None = Non
 def normalize_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pollutant readings with ``value_ugm3``, which is null where the units cannot be converted."""
     raw = read_raw(spark, data_dir).where(F.col("parameter").isin(*POLLUTANTS))
-    converted = micrograms(F.col("value"), F.col("parameter"), F.col("units"))
     return cleaning.parse_time(cleaning.valid(raw)).select(
-        "location_id", "sensors_id", "datetime", "parameter", "units", "value", converted.alias("value_ugm3")
+        "location_id", "sensors_id", "datetime", "parameter", "units", "value", micrograms().alias("value_ugm3")
     )
 
 
 def local_time_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings with the date, hour and weekend flag of the station's own clock, as it wrote them."""
     raw = cleaning.valid(read_raw(spark, data_dir)).withColumn("offset_minutes", offset_minutes("datetime"))
-    local_hour = F.floor((F.unix_seconds("datetime") + F.col("offset_minutes") * 60) / 3600)
+    local_hour = F.floor((F.unix_seconds("datetime") + F.col("offset_minutes") * 60) / SECONDS_PER_HOUR)
     return cleaning.timed(raw).select(
         "location_id",
         "sensors_id",

@@ -2,13 +2,13 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import utc_date, utc_month
-from airledger.functions.geo import grid_index, on_earth
+from airledger.functions.geo import distance_km, grid_index, on_earth
 from airledger.functions.quality import exceeds
-from airledger.operators.cleaning import concentrations, in_mass_units, pollutant_readings
+from airledger.operators.cleaning import concentrations, in_mass_units, pollutant_readings, timed
 from airledger.operators.colocation import monitor_targets, side_by_side
 from airledger.operators.components import connected_components, label
 from airledger.operators.crowding import by_crowding
@@ -94,6 +94,22 @@ def colocated_sites(spark: SparkSession, data_dir: str, km: float = 0.3) -> Data
     return lookup(sites, sizes, ["site_id"], "inner").select("location_id", "site_id", "site_size")
 
 
+def station_moves(spark: SparkSession, data_dir: str, min_km: float = 0.1) -> DataFrame:
+    """The days on which a station's readings place it over ``min_km`` from where it last reported.
+
+    A series should not be compared across such a day. A day's position is that of its last reading.
+    """
+    placed = timed(read_raw(spark, data_dir).where(F.col("location_id").isNotNull() & on_earth(F.col("lat"), F.col("lon"))))
+    days = placed.groupBy("location_id", utc_date("datetime").alias("moved_on")).agg(
+        F.max(F.struct("datetime", "lat", "lon")).alias("here")
+    )
+    steps = days.withColumn("before", F.lag("here").over(Window.partitionBy("location_id").orderBy("moved_on")))
+    ends = [F.col(name) for name in ("before.lat", "before.lon", "here.lat", "here.lon")]
+    moves = steps.select("location_id", "moved_on", *ends, distance_km(*ends))
+    named = moves.toDF("location_id", "moved_on", "from_lat", "from_lon", "to_lat", "to_lon", "distance_km")
+    return named.where(F.col("distance_km") > min_km)
+
+
 def grid_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly levels per half-degree cell, by each reading's own position. Every station weighs the same."""
     keys = ["cell_row", "cell_col", "parameter", "reading_month"]

@@ -38,6 +38,15 @@ COLOCATED_SITES = with_views(f"""
     reached AS (SELECT * FROM links UNION SELECT r.one, l.other FROM reached r JOIN links l ON l.one = r.other)
     SELECT one AS location_id, min(other) AS site_id, count(*) AS site_size FROM reached GROUP BY ALL""")
 
+STATION_MOVES = with_views(f"""
+    WITH days AS (
+        SELECT location_id, instant::DATE AS moved_on, lat, lon FROM v_raw
+        WHERE location_id IS NOT NULL AND instant IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+        QUALIFY row_number() OVER (PARTITION BY location_id, instant::DATE ORDER BY instant DESC, lat DESC, lon DESC) = 1)
+    SELECT b.location_id, b.moved_on, a.lat AS from_lat, a.lon AS from_lon, b.lat AS to_lat, b.lon AS to_lon,
+        {_APART} AS distance_km
+    FROM days b ASOF JOIN days a ON a.location_id = b.location_id AND b.moved_on > a.moved_on WHERE distance_km > 0.1""")
+
 GRID_MONTHLY_MEANS = with_views("""
     SELECT cell_row, cell_col, parameter, reading_month, count(*) AS n_stations, avg(value) AS mean_value
     FROM (

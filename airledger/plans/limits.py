@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.quality import exceeds
+from airledger.functions.clock import HOURS_PER_DAY, hour_in_day
+from airledger.functions.quality import exceeds, per_parameter
 from airledger.operators.cleaning import concentrations
 from airledger.operators.series import STATION_SERIES, complete_days, consecutive_runs, hourly_means, hourly_slots
 from airledger.sources.landing import read_raw
@@ -12,6 +13,20 @@ PM10_DAILY_LIMIT = 50.0
 PM10_DAYS_ALLOWED = 35
 PM25_DAILY_LIMIT = 25.0
 OZONE_TARGET = 120.0
+ANNUAL_LIMITS = {"pm25": 25.0, "pm10": 40.0, "no2": 40.0}
+
+# The share of a year's hours that a station must capture for its annual mean to count.
+MIN_CAPTURE = 0.9
+
+# The hourly limit of each gas, and on how many hours of a year it may be exceeded.
+HOURLY_LIMITS = {"no2": (200.0, 18), "so2": (350.0, 24)}
+
+# AOT40 adds up ozone above 40 ppb from May to July, between 08:00 and 20:00 CET, which is UTC+1.
+AOT40_THRESHOLD = 80.0
+AOT40_MONTHS = (5, 6, 7)
+AOT40_DAYS = 92
+AOT40_UTC_HOURS = range(7, 19)
+AOT40_TARGET = 18_000.0
 
 # The upper bounds of the index's levels 1 (good) to 5 (very poor). Above them lies 6 (extremely poor).
 INDEX_BOUNDS = {
@@ -64,19 +79,58 @@ def pollution_episodes(spark: SparkSession, data_dir: str, min_days: int = 2) ->
     return episodes.where(F.col("n_days") >= min_days)
 
 
-def _index_level(parameter: Column, mean: Column) -> Column:
-    levels = [
-        F.when(parameter == name, 1 + sum((mean > bound).cast("int") for bound in bounds))
-        for name, bounds in INDEX_BOUNDS.items()
-    ]
-    return F.coalesce(*levels)
+def _index_level(mean: Column) -> Column:
+    return per_parameter({name: 1 + sum((mean > bound).cast("int") for bound in bounds) for name, bounds in INDEX_BOUNDS.items()})
 
 
 def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's day rated 1 to 6 by its worst hour, with the pollutant that set the level."""
     days = hourly_slots(concentrations(read_raw(spark, data_dir), list(INDEX_BOUNDS)), STATION_SERIES)
     peaks = days.withColumn("peak", F.round(F.array_max("slots"), 6))
-    worst = F.min(F.struct((-_index_level(F.col("parameter"), F.col("peak"))).alias("order"), "parameter"))
+    worst = F.min(F.struct((-_index_level(F.col("peak"))).alias("order"), "parameter"))
     return peaks.groupBy("location_id", "reading_date").agg(
         (-worst["order"]).alias("level"), worst["parameter"].alias("driver"), F.count("*").alias("n_pollutants")
     )
+
+
+def annual_limit_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's annual mean of pm25, pm10 and no2 against its limit.
+
+    The ``verdict`` is ``above`` or ``within``, or ``too_few_hours`` if the year's capture is too low to say.
+    """
+    hourly = hourly_means(concentrations(read_raw(spark, data_dir), list(ANNUAL_LIMITS)))
+    years = hourly.groupBy(*STATION_SERIES, F.year("reading_date").alias("reading_year")).agg(
+        F.count("*").alias("n_hours"), F.avg("value").alias("annual_mean")
+    )
+    capture = F.col("n_hours") / (F.dayofyear(F.make_date("reading_year", F.lit(12), F.lit(31))) * HOURS_PER_DAY)
+    above = exceeds("annual_mean", per_parameter(ANNUAL_LIMITS))
+    verdict = F.when(capture < MIN_CAPTURE, "too_few_hours").when(above, "above").otherwise("within")
+    return years.withColumns({"capture": capture, "verdict": verdict})
+
+
+def hourly_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year, the hours above the hourly no2 and so2 limits, against the yearly allowance."""
+    limit = per_parameter({gas: limit for gas, (limit, _) in HOURLY_LIMITS.items()})
+    allowance = per_parameter({gas: hours for gas, (_, hours) in HOURLY_LIMITS.items()})
+    hourly = hourly_means(concentrations(read_raw(spark, data_dir), list(HOURLY_LIMITS)))
+    years = hourly.groupBy(*STATION_SERIES, F.year("reading_date").alias("reading_year")).agg(
+        F.count("*").alias("n_hours"),
+        F.count_if(exceeds("value", limit)).alias("n_exceedances"),
+        F.max("value").alias("worst_hour_mean"),
+    )
+    return years.withColumn("over_allowance", F.col("n_exceedances") > allowance)
+
+
+def ozone_aot40(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's ozone dose to vegetation in a growing season, in µg/m³ times hours.
+
+    ``aot40`` scales the ``measured`` dose up to all of the season's daylight hours.
+    """
+    daylight = hour_in_day(F.col("hour")).isin(*AOT40_UTC_HOURS)
+    hours = _station_hours(spark, data_dir, "o3").where(F.month("reading_date").isin(*AOT40_MONTHS) & daylight)
+    seasons = hours.groupBy("location_id", F.year("reading_date").alias("reading_year")).agg(
+        (F.count("*") / (AOT40_DAYS * len(AOT40_UTC_HOURS))).alias("capture"),
+        F.sum(F.greatest(F.col("value") - AOT40_THRESHOLD, F.lit(0.0))).alias("measured"),
+    )
+    dose = F.col("measured") / F.col("capture")
+    return seasons.withColumns({"aot40": dose, "exceeds": exceeds(dose, AOT40_TARGET)})

@@ -33,3 +33,26 @@ DAILY_AIR_QUALITY_INDEX = with_views("""
         SELECT *, 1 + len(list_filter(steps, lambda step: round(value, 6) > step)) AS hour_level
         FROM v_hourly JOIN bounds USING (parameter))
     GROUP BY ALL""")
+
+ANNUAL_LIMIT_COMPLIANCE = with_views("""
+    SELECT *, n_hours / date_diff('hour', make_date(reading_year, 1, 1), make_date(reading_year + 1, 1, 1)) AS capture,
+        CASE WHEN capture < 0.9 THEN 'too_few_hours'
+            WHEN round(annual_mean, 6) > (CASE parameter WHEN 'pm25' THEN 25 ELSE 40 END) THEN 'above'
+            ELSE 'within' END AS verdict
+    FROM (
+        SELECT location_id, parameter, year(reading_date)::INT AS reading_year, count(*) AS n_hours, avg(value) AS annual_mean
+        FROM v_hourly WHERE parameter IN ('pm25', 'pm10', 'no2') GROUP BY ALL)""")
+
+HOURLY_LIMIT_EXCEEDANCES = with_views("""
+    SELECT location_id, parameter, year(reading_date)::INT AS reading_year, count(*) AS n_hours,
+        count(*) FILTER (round(value, 6) > CASE parameter WHEN 'no2' THEN 200 ELSE 350 END) AS n_exceedances,
+        max(value) AS worst_hour_mean, n_exceedances > CASE parameter WHEN 'no2' THEN 18 ELSE 24 END AS over_allowance
+    FROM v_hourly WHERE parameter IN ('no2', 'so2') GROUP BY 1, 2, 3""")
+
+OZONE_AOT40 = with_views("""
+    SELECT location_id, year(reading_date)::INT AS reading_year, count(*) / (92 * 12) AS capture,
+        coalesce(sum(value - 80) FILTER (value > 80), 0) AS measured, measured / capture AS aot40,
+        round(aot40, 6) > 18000 AS exceeds
+    FROM v_hourly
+    WHERE parameter = 'o3' AND month(reading_date) BETWEEN 5 AND 7 AND hour(hour_start + INTERVAL 1 HOUR) BETWEEN 8 AND 19
+    GROUP BY 1, 2""")

@@ -1,13 +1,13 @@
 """Trouble with single sensors that the fixed range checks let through."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import HOURS_PER_DAY, count_hours_of_day, epoch_hour, hour_start, utc_date, utc_month
+from airledger.functions.clock import HOURS_PER_DAY, count_hours_of_day, utc_date, utc_month
 from airledger.operators.cleaning import in_mass_units, sensor_readings
 from airledger.operators.crowding import by_crowding
 from airledger.operators.outliers import sigma_clip, spikes
-from airledger.operators.series import consecutive_runs, pauses
+from airledger.operators.series import flat_runs, pauses
 from airledger.rules import FULL_DAY_HOURS
 from airledger.sources.landing import read_raw
 
@@ -31,17 +31,7 @@ def sensor_outages(spark: SparkSession, data_dir: str, min_hours: int = 3) -> Da
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_hours: int = 6) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive hours in which a sensor gave one and the same value."""
-    hours = sensor_readings(read_raw(spark, data_dir)).groupBy("sensors_id", epoch_hour("datetime").alias("hour"))
-    ranges = hours.agg(F.min("value").alias("value"), F.max("value").alias("highest"))
-    runs = consecutive_runs(
-        ranges.where(F.col("value") == F.col("highest")),
-        ["sensors_id", "value"],
-        F.col("hour"),
-        hour_start(F.min("hour")).alias("first_hour"),
-        hour_start(F.max("hour")).alias("last_hour"),
-        F.count("*").alias("n_hours"),
-    )
-    return runs.where(F.col("n_hours") >= min_hours).select("sensors_id", "first_hour", "last_hour", "n_hours", "value")
+    return flat_runs(sensor_readings(read_raw(spark, data_dir)), ["sensors_id"], min_hours)
 
 
 def robust_spikes(spark: SparkSession, data_dir: str, mads: float = 10.0, min_readings: int = 24) -> DataFrame:
@@ -63,3 +53,18 @@ def sigma_clipped_baselines(spark: SparkSession, data_dir: str, sigmas: float =
         return sigma_clip(readings, ["sensors_id", "parameter"], sigmas, max_passes, crowded=crowded)
 
     return by_crowding(read_raw(spark, data_dir), ["sensors_id"], clip)
+
+
+def sensor_unit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors that have reported under more than one pollutant or unit, with the span and mean of each.
+
+    Spans that follow one another show a real change; means that stay alike show a mere change of label.
+    """
+    labels = sensor_readings(read_raw(spark, data_dir)).groupBy("sensors_id", "parameter", "units").agg(
+        F.min("datetime").alias("first_time"),
+        F.max("datetime").alias("last_time"),
+        F.count("*").alias("n_readings"),
+        F.avg("value").alias("mean_value"),
+    )
+    counted = labels.withColumn("n_labels", F.count("*").over(Window.partitionBy("sensors_id")))
+    return counted.where(F.col("n_labels") > 1)

@@ -42,3 +42,11 @@ SIGMA_CLIPPED_BASELINES = with_views("""
         FROM (SELECT *, list_avg(vs) AS mean, list_stddev_pop(vs) AS deviation FROM kept WHERE pass < 10))
     SELECT sensors_id, parameter, n_readings, len(vs) AS n_kept, list_avg(vs) AS baseline, list_max(vs) AS highest_kept
     FROM kept WHERE pass = 10""")
+
+SENSOR_UNIT_CHANGES = with_views("""
+    SELECT *, count(*) OVER (PARTITION BY sensors_id) AS n_labels
+    FROM (
+        SELECT sensors_id, parameter, units, min(instant) AS first_time, max(instant) AS last_time,
+            count(*) AS n_readings, avg(value) AS mean_value
+        FROM v_sensor_readings GROUP BY ALL)
+    QUALIFY n_labels > 1""")

@@ -8,14 +8,18 @@ import gzip
 import io
 import math
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import batched, chain
 from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from airledger.functions.archive_keys import RECORDS_FOLDER, station_prefix, year_prefix
 from airledger.operators.enrichment import in_folders_of
@@ -27,6 +31,8 @@ from airledger.sources.csv_lines import data_files, parse_lines, split_lines
 Month = tuple[int, int]
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_REQUESTS_PER_TASK = 8
+_FIRST_READ_BYTES = 64 << 10
 _BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
 _LISTING_BATCH_ROWS = 10_000
@@ -76,7 +82,7 @@ class TableArchive:
 
 @dataclass(frozen=True)
 class CsvArchive:
-    """An archive of gzip CSV files under ``root``: a path, or a URI such as ``s3://bucket``.
+    """An archive of gzip CSV files under ``root``: an absolute path, or a URI such as ``s3://bucket``.
 
     There is about one small file per station and day, far too many for a file index in one process.
     So tasks list the stations' folders, the manifest stays a DataFrame, and tasks unzip the files
@@ -93,8 +99,8 @@ class CsvArchive:
         prefix = station_prefix(station) if year is None else year_prefix(station, F.lit(year))
         prefixes = station_ids.select(prefix.alias("prefix")).distinct()
         tasks = _task_count(station_ids.sparkSession, station_ids.count() / _STATIONS_PER_TASK)
-        store = _Store(self.root, self.anonymous)
-        return prefixes.repartition(tasks, "prefix").mapInArrow(store.list_prefixes, ARCHIVE_OBJECT)
+        list_prefixes = partial(_list_prefixes, self.root, self.anonymous)
+        return prefixes.repartition(tasks, "prefix").mapInArrow(list_prefixes, ARCHIVE_OBJECT)
 
     def find(self, station_ids: DataFrame, year: int | None = None) -> DataFrame:
         """One row per data file. The listing is stored, so that every later step sees the same files."""
@@ -109,8 +115,8 @@ class CsvArchive:
         spread = files.select("object_key", *FOLDER_COLUMNS, F.col("last_modified").alias("delivered_at")).repartitionByRange(
             tasks, "src_year", "src_month", F.xxhash64("object_key")
         )
-        store = _Store(self.root, self.anonymous)
-        blocks = spread.mapInArrow(store.read_files, struct(ARCHIVE_FOLDER, delivered_at=TIMESTAMP, text=STRING))
+        read_files = partial(_read_files, self.root, self.anonymous)
+        blocks = spread.mapInArrow(read_files, struct(ARCHIVE_FOLDER, delivered_at=TIMESTAMP, text=STRING))
         return parse_lines(split_lines(blocks, F.col("text")), *FOLDER_COLUMNS, "delivered_at", options=self.options)
 
 
@@ -129,51 +135,8 @@ def _task_count(spark: SparkSession, wanted: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(wanted))
 
 
-@dataclass(frozen=True)
-class _Store:
-    """The part of ``CsvArchive`` that runs inside tasks."""
-
-    root: str
-    anonymous: bool
-
-    def list_prefixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = open_folder(self.root, self.anonymous)
-        schema = pa.schema(
-            {"object_key": pa.string(), "size_bytes": pa.int64(), "last_modified": pa.timestamp("us", "UTC")}
-        )
-        found = []
-        for batch in batches:
-            for prefix in batch["prefix"].to_pylist():
-                selector = fs.FileSelector(f"{base}/{prefix.rstrip('/')}", allow_not_found=True, recursive=True)
-                found += [
-                    {"object_key": info.path[len(base) + 1 :], "size_bytes": info.size, "last_modified": info.mtime}
-                    for info in files.get_file_info(selector)
-                    if info.is_file
-                ]
-                if len(found) >= _LISTING_BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(found, schema)
-                    found = []
-        yield pa.RecordBatch.from_pylist(found, schema)
-
-    def read_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = open_folder(self.root, self.anonymous)
-        for batch in batches:
-            folders = batch.drop_columns("object_key")
-            rows, texts, size = [], [], 0
-            for row, key in enumerate(batch["object_key"].to_pylist()):
-                for text in _text_blocks(files, f"{base}/{key}"):
-                    rows.append(row)
-                    texts.append(text)
-                    size += len(text)
-                    if size >= _BATCH_BYTES:
-                        yield folders.take(rows).append_column("text", pa.array(texts))
-                        rows, texts, size = [], [], 0
-            if rows:
-                yield folders.take(rows).append_column("text", pa.array(texts))
-
-
 def open_folder(uri: str, anonymous: bool = False) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a path or URI, and the folder's path in it."""
+    """The Arrow file system of an absolute path or URI, and the folder's path in it."""
     scheme, separator, rest = uri.partition("://")
     if separator and scheme in ("s3", "s3a"):
         region = fs.resolve_s3_region(rest.partition("/")[0])
@@ -182,13 +145,58 @@ def open_folder(uri: str, anonymous: bool = False) -> tuple[fs.FileSystem, str]:
     return files, path.rstrip("/")
 
 
-def _text_blocks(files: fs.FileSystem, path: str) -> Iterator[str]:
+def _ahead(request: Callable, names: pa.Array) -> Iterator:
+    """The results of ``request`` in order, several under way at once. Each mostly waits for the store."""
+    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+        for group in batched(names.to_pylist(), 4 * _REQUESTS_PER_TASK):
+            yield from pool.map(request, group)
+
+
+def _list_prefixes(root: str, anonymous: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In a task: the objects under each ``prefix``."""
+    files, base = open_folder(root, anonymous)
+    schema = to_arrow_schema(ARCHIVE_OBJECT)
+
+    def list_prefix(prefix: str) -> list[fs.FileInfo]:
+        return files.get_file_info(fs.FileSelector(f"{base}/{prefix.rstrip('/')}", allow_not_found=True, recursive=True))
+
+    listings = (listing for batch in batches for listing in _ahead(list_prefix, batch["prefix"]))
+    objects = ((info.path[len(base) + 1 :], info.size, info.mtime) for info in chain.from_iterable(listings) if info.is_file)
+    for rows in batched(objects, _LISTING_BATCH_ROWS):
+        yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+
+
+def _read_files(root: str, anonymous: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In a task: each ``object_key`` replaced by blocks of the file's ``text``."""
+    files, base = open_folder(root, anonymous)
+
+    def open_file(key: str) -> tuple[str, io.BufferedReader]:
+        stored = io.BufferedReader(files.open_input_stream(f"{base}/{key}", compression=None), _FIRST_READ_BYTES)
+        stored.peek()
+        return key, stored
+
+    for batch in batches:
+        folders = batch.drop_columns("object_key")
+        rows, texts, size = [], [], 0
+        for row, (key, stored) in enumerate(_ahead(open_file, batch["object_key"])):
+            for text in _text_blocks(key, stored):
+                rows.append(row)
+                texts.append(text)
+                size += len(text)
+                if size >= _BATCH_BYTES:
+                    yield folders.take(rows).append_column("text", pa.array(texts))
+                    rows, texts, size = [], [], 0
+        if rows:
+            yield folders.take(rows).append_column("text", pa.array(texts))
+
+
+def _text_blocks(key: str, stored: io.BufferedReader) -> Iterator[str]:
     """A file's text after its header, in blocks of whole lines, so that a file may be of any size."""
-    with io.BufferedReader(files.open_input_stream(path, compression=None)) as stored:
-        stream = gzip.GzipFile(fileobj=stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored
+    with stored:
+        stream = gzip.GzipFile(fileobj=stored) if stored.peek().startswith(_GZIP_MAGIC) else stored
         try:
             next((line for line in stream if line.strip()), None)
             while block := stream.read(_BLOCK_BYTES):
                 yield (block + stream.readline()).decode("utf-8", errors="replace")
         except (EOFError, OSError, zlib.error) as error:
-            raise OSError(f"cannot read {path}") from error
+            raise OSError(f"cannot read {key}") from error

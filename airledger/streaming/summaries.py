@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.functions.clock import epoch_hour, hour_start, within_hours
+from airledger.functions.quality import per_parameter
 from airledger.operators.cleaning import concentrations, sensor_readings
 from airledger.operators.series import STATION_SERIES, merge_spells, spells
 from airledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
@@ -115,7 +116,6 @@ def threshold_alerts(
     schema = struct(_SERIES, first_time=TIMESTAMP, last_time=TIMESTAMP, n_readings=LONG, peak_value=DOUBLE)
     sustained = F.col("last_time") >= F.col("first_time") + F.make_dt_interval(hours=F.lit(min_hours))
     table = MergedTable(raw.sparkSession, folder, schema, "last_time", grain, {"alerts": sustained})
-    threshold = F.coalesce(*[F.when(F.col("parameter") == name, level) for name, level in thresholds.items()])
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return merge_spells(stored.unionByName(changes), STATION_SERIES, max_gap_hours)
@@ -131,7 +131,7 @@ def threshold_alerts(
     def take_in(batch: DataFrame, batch_id: int) -> None:
         table.merge(str(batch_id), spells(batch, STATION_SERIES, max_gap_hours), combine, adjoining)
 
-    breaches = concentrations(raw.where(F.col("value") > threshold), list(thresholds))
+    breaches = concentrations(raw.where(F.col("value") > per_parameter(thresholds)), list(thresholds))
     writer = breaches.writeStream.foreachBatch(take_in)
     return LiveTable(writer, folder, lambda: table.read("alerts").withColumnRenamed("n_readings", "n_breaches"))
 

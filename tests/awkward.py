@@ -99,7 +99,9 @@ def _readings(rng: random.Random) -> list[dict]:
                     )
                     rows += _spoilt(row, rng)
     rng.shuffle(rows)
-    return [*rows, reading("2023-05-02 12:00:00", -1.0, src_month=5), reading(" 2023-06-02T12:00:00Z ", src_month=6)]
+    summer = [reading(at(hour, datetime(2023, 7, 31, tzinfo=UTC)), 70.0 + hour, parameter="o3") for hour in range(36)]
+    moved = reading(" 2023-06-02T12:00:00Z ", src_month=6, lat=50.01)
+    return [*rows, *summer, moved, reading("2023-05-02 12:00:00", -1.0, src_month=5)]
 
 
 def _spoilt(row: dict, rng: random.Random) -> list[dict]:
