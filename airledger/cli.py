@@ -49,6 +49,11 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild a year's enriched table from the stored months and dimensions."""
+    etl.enrich_year(Warehouse(spark, args.output), args.year)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load and enrich every year of the archive for the monitors in the warehouse."""
     warehouse = Warehouse(spark, args.output)
@@ -109,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--year", type=int, default=DEFAULT_YEAR)
     whole.add_argument("--months-per-write", type=int, default=12, help="commit after this many months")
     whole.add_argument("--allow-incomplete", action="store_true", help="go on if errors cut a station list short")
+    command("enrich", _enrich, warehouse).add_argument("--year", type=int, default=DEFAULT_YEAR)
     command("backfill", _backfill, archive, warehouse)
     command("reload", _reload, archive, warehouse)
     command("crawl", _crawl, fetch, archive)

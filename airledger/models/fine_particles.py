@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger.functions.clock import HOURS_PER_DAY
 from airledger.models.regression import corrected_level, cycle, first_hour, or_zero, with_station_correction
 from airledger.operators.cleaning import station_readings
-from airledger.operators.colocation import side_by_side
+from airledger.operators.colocation import with_monitor_mean
 from airledger.operators.series import hourly_matrix
 from airledger.rules import MASS_UNITS
 from airledger.runtime import materialize
@@ -43,37 +43,31 @@ def _standing_out(level: Column) -> dict[str, Column]:
     return {"jump": jump, "spike": F.greatest(jump - 1, F.lit(0.0)), "dip": F.least(jump + 1, F.lit(0.0))}
 
 
+def _corrected(hours: DataFrame, features: dict[str, Column], level: Column, truth: str, cutoff: date) -> DataFrame:
+    """The hours from ``cutoff`` on, with ``level`` corrected towards ``truth`` as the earlier hours teach."""
+    cases = materialize(hours.withColumns({**features, "target": F.log1p(truth) - level}))
+    earlier = F.col("hour") < first_hour(cutoff)
+    later = with_station_correction(cases.where(~earlier), cases.where(earlier).dropna(subset="target"), list(features))
+    return later.withColumn("corrected", corrected_level(level, F.col("correction")))
+
+
 def calibrate(hours: DataFrame, positions: DataFrame, km: float, cutoff: date) -> DataFrame:
     """``raw_value``, ``monitor_value`` and ``corrected`` for each low-cost device and ``hour`` from ``cutoff`` on.
 
     The correction is learnt from devices with monitors within ``km``, and applies to all devices.
     """
-    hours = materialize(hours.dropna(subset="pm25").select("location_id", "hour", F.col("pm25").alias("value"), HUMIDITY))
-    truth = side_by_side(hours, positions, km).groupBy("location_id", "hour").agg(F.avg("monitor_value").alias("monitor_value"))
+    hours = hours.dropna(subset="pm25").select("location_id", "hour", F.col("pm25").alias("value"), HUMIDITY)
     level = F.log1p("value")
     features = {"level": level, **_humidity_features(), **_standing_out(level)}
-    devices = hours.join(positions.where(~F.col("is_monitor")), "location_id", "left_semi").withColumns(features)
-    cases = materialize(devices.join(truth, ["location_id", "hour"], "left").withColumn("target", F.log1p("monitor_value") - level))
-    known = F.col("hour") < first_hour(cutoff)
-    return with_station_correction(cases.where(~known), cases.where(known).dropna(subset="target"), list(features)).select(
-        "location_id",
-        "hour",
-        F.col("value").alias("raw_value"),
-        "monitor_value",
-        corrected_level(level, F.col("correction")).alias("corrected"),
-    )
+    cases = _corrected(with_monitor_mean(materialize(hours), positions, km), features, level, "monitor_value", cutoff)
+    return cases.select("location_id", "hour", F.col("value").alias("raw_value"), "monitor_value", "corrected")
 
 
 def estimate_from_pm10(hours: DataFrame, cutoff: date) -> DataFrame:
     """``pm10``, the ``observed`` pm25 if any, and its ``estimate`` for each station and ``hour`` from ``cutoff`` on."""
     level = F.log1p("pm10")
-    features = {"level": level, **_humidity_features(), **_standing_out(level), **cycle(F.col("hour"), _HOURS_PER_YEAR, "year")}
-    cases = materialize(hours.dropna(subset="pm10").withColumns({**features, "target": F.log1p("pm25") - level}))
-    known = F.col("hour") < first_hour(cutoff)
-    return with_station_correction(cases.where(~known), cases.where(known).dropna(subset="target"), list(features)).select(
-        "location_id",
-        "hour",
-        "pm10",
-        F.col("pm25").alias("observed"),
-        corrected_level(level, F.col("correction")).alias("estimate"),
-    )
+    season = cycle(F.col("hour"), _HOURS_PER_YEAR, "year")
+    features = {"level": level, **_humidity_features(), **_standing_out(level), **season}
+    cases = _corrected(hours.dropna(subset="pm10"), features, level, "pm25", cutoff)
+    renamed = cases.withColumnsRenamed({"pm25": "observed", "corrected": "estimate"})
+    return renamed.select("location_id", "hour", "pm10", "observed", "estimate")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup
 from airledger.operators.spatial import pairs_within
+from airledger.runtime import materialize
 
 
 def monitor_targets(positions: DataFrame) -> DataFrame:
@@ -22,3 +23,19 @@ def side_by_side(hourly: DataFrame, positions: DataFrame, km: float) -> DataFram
     pairs = pairs.select("location_id", F.col("other_id").alias("monitor_id"))
     monitor_hours = hourly.select("location_id", "hour", "value").toDF("monitor_id", "hour", "monitor_value")
     return lookup(hourly, pairs, ["location_id"], "inner").join(monitor_hours, ["monitor_id", "hour"])
+
+
+def with_monitor_mean(hourly: DataFrame, positions: DataFrame, km: float) -> DataFrame:
+    """The devices' rows of ``hourly``, with the mean ``monitor_value`` of the monitors within ``km``, if any.
+
+    Stations that share a position are taken together, so a pile of them is not paired up.
+    """
+    spot, monitor_spot = ["lat", "lon"], ["other_lat", "other_lon"]
+    devices = positions.where(~F.col("is_monitor"))
+    monitors = monitor_targets(positions).withColumnRenamed("other_id", "location_id")
+    pairs = pairs_within(devices.select(*spot).distinct(), monitors.select(*monitor_spot).distinct(), km)
+    monitor_hours = hourly.join(monitors, "location_id").groupBy(*monitor_spot, "hour")
+    totals = monitor_hours.agg(F.sum("value").alias("total"), F.count("*").alias("n"))
+    near = lookup(totals, materialize(pairs), monitor_spot, "inner").groupBy(*spot, "hour")
+    means = materialize(near.agg((F.sum("total") / F.sum("n")).alias("monitor_value")))
+    return lookup(hourly.join(devices, "location_id"), means, [*spot, "hour"]).select(*hourly.columns, "monitor_value")

@@ -5,7 +5,7 @@ to one task. ``by_crowding`` counts first, and sends only the groups that are to
 down a second route, which spreads them over the cluster. Both routes are exact.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,25 @@ from pyspark.sql import functions as F
 from airledger.operators.joins import lookup_groups
 from airledger.runtime import MAX_GROUP_ROWS, materialize, size_limit
 
+_MAX_LISTED_KEYS = 100
 
-def by_crowding(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """The union of ``compute(part, crowded)`` over the ordinary and the crowded groups of ``rows``.
 
-    ``keys`` may be coarser than the groups that ``compute`` forms, which keeps the count cheap.
+def by_crowding(rows: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """The union of ``compute(part, crowded)`` over the ordinary and the crowded values of ``key``.
+
+    ``key`` may be coarser than the groups that ``compute`` forms, which keeps the count cheap.
     """
     limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
-    if crowded.isEmpty():
+    crowded = rows.groupBy(key).count().where(F.col("count") > limit).select(key)
+    listed = [value for (value,) in crowded.take(_MAX_LISTED_KEYS + 1)]
+    if not listed:
         return compute(rows, False)
-    crowded = materialize(crowded)
-    ordinary = compute(lookup_groups(rows, crowded, keys, "left_anti"), False)
-    return ordinary.unionByName(compute(lookup_groups(rows, crowded, keys, "left_semi"), True))
+    if len(listed) <= _MAX_LISTED_KEYS:
+        # A filter reaches the scan, which can then skip the row groups of the other part.
+        among = F.col(key).isin([value for value in listed if value is not None])
+        is_crowded = (F.col(key).isNull() | among) if None in listed else (F.col(key).isNotNull() & among)
+        parts = rows.where(~is_crowded), rows.where(is_crowded)
+    else:
+        crowded = materialize(crowded)
+        parts = [lookup_groups(rows, crowded, [key], how) for how in ("left_anti", "left_semi")]
+    return compute(parts[0], False).unionByName(compute(parts[1], True))

@@ -1,8 +1,8 @@
 """Outliers judged by a series' own values, where cleaning uses fixed ceilings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup_groups
@@ -27,24 +27,48 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], sigmas: float, max_passes:
     """Per group: ``n_readings``, and the ``n_kept``, ``baseline`` and ``highest_kept`` left by clipping.
 
     Each pass removes for good the values more than ``sigmas`` standard deviations from the mean of
-    those still kept.
+    those still kept. With ``sigmas`` of at least 1, some value always stays.
     """
-    rows = rows.select(*keys, "value")
-    clip = _clip_by_bounds if crowded else _clip_in_windows
-    return clip(rows, keys, sigmas, max_passes).groupBy(*keys, "n_readings").agg(
-        F.count("*").alias("n_kept"), F.avg("value").alias("baseline"), F.max("value").alias("highest_kept")
-    )
+    if sigmas < 1:
+        raise ValueError("clipping inside one standard deviation could remove every value")
+    clip = _clip_by_bounds if crowded else _clip_in_lists
+    return clip(rows.select(*keys, "value"), keys, sigmas, max_passes)
 
 
-def _clip_in_windows(rows: DataFrame, keys: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
-    """All passes share one shuffle and one sort. A pass after the last useful one changes nothing."""
-    group = Window.partitionBy(*keys)
-    kept = rows.withColumn("n_readings", F.count("*").over(group))
-    distance = F.abs(F.col("value") - F.avg("value").over(group))
-    stays = distance <= sigmas * F.stddev_pop("value").over(group) + TOLERANCE
-    for _ in range(max_passes):
-        kept = kept.withColumn("_stays", stays).where("_stays").drop("_stays")
-    return kept
+def _total(values: Column, term: Callable[[Column], Column], then: Callable[[Column], Column]) -> Column:
+    """``then`` of the sum of the values' terms. Inside ``then`` the sum is not worked out again."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value), then)
+
+
+def _clip_in_lists(rows: DataFrame, keys: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
+    """One shuffle brings each group's values together, and all passes work on that list."""
+
+    def one_pass(kept: Column) -> Column:
+        n = F.size(kept)
+
+        def around(total: Column) -> Column:
+            def clip(squares: Column) -> Column:
+                return F.filter(kept, lambda value: F.abs(value - total / n) <= sigmas * F.sqrt(squares / n) + TOLERANCE)
+
+            return _total(kept, lambda value: (value - total / n) * (value - total / n), clip)
+
+        return _total(kept, lambda value: value, around)
+
+    def unless_settled(state: Column, _pass: Column) -> Column:
+        kept = state["kept"]
+        clipped = F.struct(one_pass(kept).alias("kept"), F.size(kept).alias("size_before"))
+        return F.when(F.size(kept) == state["size_before"], state).otherwise(clipped)
+
+    start = F.struct(F.col("values").alias("kept"), F.lit(-1).alias("size_before"))
+    clipped = F.aggregate(F.array_repeat(F.lit(0), max_passes), start, unless_settled)["kept"]
+    groups = rows.groupBy(*keys).agg(F.collect_list("value").alias("values")).withColumn("kept", clipped)
+    return groups.select(
+        *keys,
+        F.size("values").cast("long").alias("n_readings"),
+        F.size("kept").cast("long").alias("n_kept"),
+        _total(F.col("kept"), lambda value: value, lambda total: total / F.size("kept")).alias("baseline"),
+        F.array_max("kept").alias("highest_kept"),
+    )
 
 
 def _clip_by_bounds(rows: DataFrame, keys: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
@@ -69,4 +93,5 @@ def _clip_by_bounds(rows: DataFrame, keys: Sequence[str], sigmas: float, max_pas
         bounds = materialize(narrowed)
         if bounds.where("_clipped").isEmpty():
             break
-    return within(bounds)
+    kept = within(bounds).groupBy(*keys, "n_readings")
+    return kept.agg(F.count("*").alias("n_kept"), F.avg(value).alias("baseline"), F.max(value).alias("highest_kept"))

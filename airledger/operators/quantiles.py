@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import lookup, lookup_groups
+from airledger.operators.joins import lookup_groups
 from airledger.runtime import materialize
 
 # Names a column, and gives its position in the sorted group, counted from 1, from the group's size.
@@ -15,7 +15,7 @@ Ranks = Mapping[str, Callable[[Column], Column]]
 
 SIZE = "group_size"
 
-_MIDDLE: Ranks = {"_lower": lambda size: F.floor((size + 1) / 2), "_upper": lambda size: F.floor(size / 2) + 1}
+MIDDLE: Ranks = {"_lower": lambda size: F.floor((size + 1) / 2), "_upper": lambda size: F.floor(size / 2) + 1}
 
 
 def percentile_rank(percent: int) -> Callable[[Column], Column]:
@@ -23,6 +23,13 @@ def percentile_rank(percent: int) -> Callable[[Column], Column]:
     return lambda size: F.call_function("div", size * percent + 99, F.lit(100))
 
 
+def _place_ranges(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the group's size, and how many of its rows come before the range. The window holds only totals."""
+    group = Window.partitionBy(*keys)
+    before = F.sum("_count").over(group.orderBy("_range")) - F.col("_count")
+    return totals.withColumns({SIZE: F.sum("_count").over(group), "_before": before})
+
+
 def ranked_counts(
     counts: DataFrame, keys: Sequence[str], value: str, ranks: Ranks, range_width: int | None = None
 ) -> DataFrame:
@@ -36,14 +43,7 @@ def ranked_counts(
         ranges = materialize(counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
     else:
         ranges = counts.withColumn("_range", F.floor(F.col(value) / range_width))
-    group = Window.partitionBy(*keys)
-    totals = ranges.groupBy(*keys, "_range").agg(F.sum("count").alias("_count"))
-    placed = totals.withColumns(
-        {
-            SIZE: F.sum("_count").over(group),
-            "_before": F.sum("_count").over(group.orderBy("_range")) - F.col("_count"),
-        }
-    )
+    placed = _place_ranges(ranges.groupBy(*keys, "_range").agg(F.sum("count").alias("_count")), keys)
     positions = {name: rank(F.col(SIZE)) for name, rank in ranks.items()}
     holds_a_rank = reduce(or_, [(at - F.col("_before")).between(1, F.col("_count")) for at in positions.values()])
     searched = lookup_groups(ranges, materialize(placed.where(holds_a_rank)), [*keys, "_range"])
@@ -76,8 +76,8 @@ def medians(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, *aggregates: Column, crowded: bool
 ) -> DataFrame:
     """Per group: ``group_size``, the median (the middle two averaged) and any further aggregates."""
-    middle = order_statistics(rows, keys, value, _MIDDLE, *aggregates, crowded=crowded)
-    return middle.withColumn(name, (F.col("_lower") + F.col("_upper")) / 2).drop(*_MIDDLE)
+    middle = order_statistics(rows, keys, value, MIDDLE, *aggregates, crowded=crowded)
+    return middle.withColumn(name, (F.col("_lower") + F.col("_upper")) / 2).drop(*MIDDLE)
 
 
 def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, *, crowded: bool) -> DataFrame:
@@ -88,28 +88,12 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, *,
     return rows.withColumns({name: F.median(value).over(group), SIZE: F.count("*").over(group)})
 
 
-def medians_of_others(
-    members: DataFrame, groups: DataFrame, keys: Sequence[str], value: str, name: str, *, crowded: bool
-) -> DataFrame:
-    """Add to each member the median of its group without it, and the number of others, ``n_others``.
+def with_rank(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 1, and ``group_size``, without sorting a group in one task.
 
-    ``groups`` holds every group's values, the members' own included. Leaving one value out moves the
-    middle by at most one place, so four order statistics per group serve all of its members.
+    Rows that tie in ``order`` go to one task, so end it with a column that tells them apart.
     """
-    ranks: dict[str, Callable[[Column], Column]] = {}
-    for side, rank in _MIDDLE.items():
-        ranks[side] = lambda size, rank=rank: F.greatest(rank(size - 1), F.lit(1))
-        ranks[f"{side}_next"] = lambda size, rank=rank: rank(size - 1) + 1
-    joined = lookup_groups(members, order_statistics(groups, keys, value, ranks, crowded=crowded), keys)
-    lower, upper = [F.when(F.col(side) < F.col(value), F.col(side)).otherwise(F.col(f"{side}_next")) for side in _MIDDLE]
-    return joined.withColumns({name: (lower + upper) / 2, "n_others": F.col(SIZE) - 1}).drop(SIZE, *ranks)
-
-
-def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add each row's ``rank`` in the whole table, from 1, without sorting the table in one task."""
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    # This window holds one row per partition.
-    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    starts = ranges.groupBy("_range").count().select("_range", before.alias("_before"))
-    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return lookup(ranges, starts, ["_range"], "inner").select(*rows.columns, rank.alias("rank"))
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    placed = _place_ranges(ranges.groupBy(*keys, "_range").agg(F.count("*").alias("_count")), keys)
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    return lookup_groups(ranges, placed, [*keys, "_range"]).select(*rows.columns, rank.alias("rank"), SIZE)

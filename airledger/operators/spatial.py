@@ -16,7 +16,7 @@ from airledger.operators.joins import lookup
 from airledger.runtime import materialize
 
 # Distances that agree to a millimetre are ties.
-_TIE_KM = 1e-6
+TIE_KM = 1e-6
 
 # A nearest-neighbour search cuts a cell that holds more targets than this into finer ones.
 _LEAF_TARGETS = 64
@@ -31,7 +31,8 @@ def _target() -> dict[str, Column]:
     return cartesian(F.col("other_lat"), F.col("other_lon"))
 
 
-def _distance() -> Column:
+def target_distance() -> Column:
+    """The distance from the row's point to its target."""
     return distance_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
 
 
@@ -39,9 +40,14 @@ def _cell(position: dict[str, Column], edge_km: float) -> Column:
     return F.struct(*[F.floor(km / edge_km).alias(axis) for axis, km in position.items()])
 
 
-def _with_cells_in_reach(points: DataFrame, reach_km: float, edge_km: float) -> DataFrame:
+def point_cell(edge_km: float) -> Column:
+    """The grid cell that holds the row's point."""
+    return _cell(_point(), edge_km)
+
+
+def with_cells_in_reach(points: DataFrame, reach_km: float, edge_km: float) -> DataFrame:
     """One row per point and ``_cell`` that may hold something within ``reach_km`` of it."""
-    reach_km += _TIE_KM
+    reach_km += TIE_KM
     cells = points
     for axis, km in _point().items():
         span = F.sequence(F.floor((km - reach_km) / edge_km), F.floor((km + reach_km) / edge_km))
@@ -53,8 +59,8 @@ def pairs_within(points: DataFrame, targets: DataFrame, km: float, on: Sequence[
     """Each point with each target at most ``km`` away that agrees with it in ``on``, and ``distance_km``."""
     edge_km = 2 * km
     placed = targets.withColumn("_cell", _cell(_target(), edge_km))
-    candidates = lookup(_with_cells_in_reach(points, km, edge_km), placed, [*on, "_cell"], "inner")
-    return candidates.drop("_cell").withColumn("distance_km", _distance()).where(F.col("distance_km") <= km)
+    candidates = lookup(with_cells_in_reach(points, km, edge_km), placed, [*on, "_cell"], "inner")
+    return candidates.drop("_cell").withColumn("distance_km", target_distance()).where(F.col("distance_km") <= km)
 
 
 def nearest_within(points: DataFrame, targets: DataFrame, km: float, on: Sequence[str] = ()) -> DataFrame:
@@ -67,12 +73,12 @@ def nearest_within(points: DataFrame, targets: DataFrame, km: float, on: Sequenc
     spot, cell = ["lat", "lon", *on], [*on, "_cell"]
     edge_km = 2 * km
     targets = targets.groupBy("other_lat", "other_lon", *on).agg(F.min("other_id").alias("other_id"))
-    searches = _with_cells_in_reach(points.select(*spot).distinct(), km, edge_km).withColumn("_reach", F.lit(float(km)))
+    searches = with_cells_in_reach(points.select(*spot).distinct(), km, edge_km).withColumn("_reach", F.lit(float(km)))
     met = []
     while True:
         targets = targets.withColumn("_cell", _cell(_target(), edge_km))
         boxes = _bounding_boxes(targets, cell)
-        if edge_km < _TIE_KM or boxes.where("_dense").isEmpty():
+        if edge_km < TIE_KM or boxes.where("_dense").isEmpty():
             met.append(lookup(searches, targets, cell, "inner"))
             break
         boxes = materialize(boxes)
@@ -84,8 +90,8 @@ def nearest_within(points: DataFrame, targets: DataFrame, km: float, on: Sequenc
         searches = lookup(searches.where("_dense"), parts, cell, "inner").select(
             *spot, F.col("_part").alias("_cell"), "_reach"
         )
-    distances = reduce(DataFrame.unionByName, met).withColumn("distance_km", _distance())
-    rank = F.struct(F.rint(F.col("distance_km") / _TIE_KM), "other_id", "distance_km")
+    distances = reduce(DataFrame.unionByName, met).withColumn("distance_km", target_distance())
+    rank = F.struct(F.rint(F.col("distance_km") / TIE_KM), "other_id", "distance_km")
     best = distances.where(F.col("distance_km") <= km).groupBy(*spot).agg(F.min(rank).alias("best"))
     return best.select(*spot, "best.other_id", "best.distance_km")
 
@@ -113,7 +119,7 @@ def _promising(searches: DataFrame, spot: Sequence[str]) -> DataFrame:
         [F.greatest(F.col(f"_min_{axis}") - km, km - F.col(f"_max_{axis}"), F.lit(0.0)) for axis, km in position.items()]
     )
     bounded = searches.withColumn("_reach", F.least("_reach", F.min(to_sample).over(Window.partitionBy(*spot))))
-    return bounded.where(to_box <= F.col("_reach") + 2 * _TIE_KM).select(*spot, "_cell", "_reach", "_dense")
+    return bounded.where(to_box <= F.col("_reach") + 2 * TIE_KM).select(*spot, "_cell", "_reach", "_dense")
 
 
 def chain_clusters(stations: DataFrame, km: float) -> DataFrame:
@@ -122,7 +128,7 @@ def chain_clusters(stations: DataFrame, km: float) -> DataFrame:
     The grid is so fine that all stations of a cell are within ``km`` of each other, so a cell is one
     node however many it holds. Two cells are linked by any one hop, so pairs are never listed.
     """
-    placed = stations.select("location_id", "lat", "lon", _cell(_point(), km / 1.75).alias("_home"))
+    placed = stations.select("location_id", "lat", "lon", point_cell(km / 1.75).alias("_home"))
     first = F.min(F.struct("location_id", "lat", "lon"))
     cells = materialize(
         placed.groupBy("_home").agg(
@@ -157,7 +163,7 @@ def with_grid_nodes(points: DataFrame, km: float, nodes_per_degree: int) -> Data
     """
     lat, lon = F.col("lat"), F.col("lon")
     last_row, columns = 90 * nodes_per_degree - 1, 360 * nodes_per_degree
-    arc = (km + _TIE_KM) / EARTH_RADIUS_KM
+    arc = (km + TIE_KM) / EARTH_RADIUS_KM
 
     def span(centre: Column, degrees: Column | float) -> tuple[Column, Column]:
         return tuple(F.floor((centre + side * degrees) * nodes_per_degree).cast("int") for side in (-1, 1))

@@ -11,12 +11,11 @@ from airledger.functions.quality import exceeds
 from airledger.operators.cleaning import concentrations, in_mass_units, pollutant_readings, timed
 from airledger.operators.colocation import monitor_targets, side_by_side
 from airledger.operators.components import connected_components, label
-from airledger.operators.crowding import by_crowding
 from airledger.operators.dimensions import station_positions
 from airledger.operators.joins import lookup
-from airledger.operators.quantiles import medians_of_others
+from airledger.operators.neighbourhoods import neighbour_medians
 from airledger.operators.series import hourly_means
-from airledger.operators.spatial import chain_clusters, nearest_within, pairs_within, with_grid_nodes
+from airledger.operators.spatial import chain_clusters, nearest_within, with_grid_nodes
 from airledger.plans.limits import PM10_DAILY_LIMIT
 from airledger.rules import DEFAULT_YEAR
 from airledger.runtime import materialize
@@ -57,32 +56,14 @@ def low_cost_vs_monitor(spark: SparkSession, data_dir: str, km: float = 1.0) ->
 
 
 def neighbour_check(spark: SparkSession, data_dir: str, km: float = 20.0, min_neighbours: int = 2) -> DataFrame:
-    """Each station's daily pm10 against the median of its neighbours'. Twice or half of it is ``suspect``.
-
-    Stations that share a position share one neighbourhood, so a crowd at one spot is not paired up.
-    """
+    """Each station's daily pm10 against the median of its neighbours'. Over twice or under half is ``suspect``."""
     readings = concentrations(read_raw(spark, data_dir), ["pm10"]).withColumn("reading_date", utc_date("datetime"))
-    means = readings.groupBy("location_id", "reading_date").agg(F.avg("value").alias("day_mean"))
-    station_days = materialize(means.join(_positions(spark, data_dir), "location_id"))
-    centre = ["lat", "lon", "reading_date"]
-
-    def compare(days: DataFrame, crowded: bool) -> DataFrame:
-        targets = days.select(*centre, "day_mean").toDF("other_lat", "other_lon", "reading_date", "day_mean")
-        around = pairs_within(days.select(*centre).distinct(), targets, km, on=["reading_date"])
-        return medians_of_others(days, around, centre, "day_mean", "neighbour_median", crowded=crowded)
-
-    own, others = F.col("day_mean"), F.col("neighbour_median")
-    return (
-        by_crowding(station_days, ["reading_date"], compare)
-        .where(F.col("n_others") >= min_neighbours)
-        .select(
-            "location_id",
-            "reading_date",
-            "day_mean",
-            F.col("n_others").alias("n_neighbours"),
-            "neighbour_median",
-            (F.greatest(own - 2 * others, others - 2 * own) > 1e-6).alias("suspect"),
-        )
+    means = readings.groupBy("location_id", "reading_date").agg(F.avg("value").alias("value"))
+    compared = neighbour_medians(means.join(_positions(spark, data_dir), "location_id"), km, ["reading_date"])
+    own, others = F.col("value"), F.col("neighbour_median")
+    suspect = F.greatest(own - 2 * others, others - 2 * own) > 1e-6
+    return compared.where(F.col("n_neighbours") >= min_neighbours).select(
+        "location_id", "reading_date", own.alias("day_mean"), "n_neighbours", others, suspect.alias("suspect")
     )
 
 

@@ -14,7 +14,7 @@ from airledger.models import faults, fine_particles, forecasts, profiles
 from airledger.operators.cleaning import concentrations
 from airledger.operators.crowding import by_crowding
 from airledger.operators.dimensions import station_positions
-from airledger.operators.quantiles import with_rank
+from airledger.operators.quantiles import SIZE, with_rank
 from airledger.operators.series import hourly_means
 from airledger.plans.limits import PM10_DAILY_LIMIT
 from airledger.sources.landing import read_raw, read_stations
@@ -56,11 +56,11 @@ def cluster_station_profiles(spark: SparkSession, data_dir: str, k: int = 4, min
     def shape(raw: DataFrame, crowded: bool) -> DataFrame:
         return profiles.daily_profiles(concentrations(raw, ["no2"]), min_readings, crowded=crowded)
 
-    return profiles.cluster_profiles(by_crowding(read_raw(spark, data_dir), ["location_id"], shape), k).drop("profile")
+    return profiles.cluster_profiles(by_crowding(read_raw(spark, data_dir), "location_id", shape), k).drop("profile")
 
 
 def detect_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pollutant sensor's days, ranked from the likeliest fault down, each with its main symptom."""
     days = faults.sensor_days(read_raw(spark, data_dir))
     scored = faults.score_faults(days, station_positions(read_stations(spark, data_dir)))
-    return with_rank(scored, F.desc("fault_score"), "sensors_id", "reading_date", "location_id", "parameter")
+    return with_rank(scored, [], F.desc("fault_score"), "sensors_id", "reading_date", "location_id", "parameter").drop(SIZE)

@@ -42,7 +42,7 @@ def robust_spikes(spark: SparkSession, data_dir: str, mads: float = 10.0, min_re
         readings = sensor_readings(raw).select(*series, "datetime", "value", utc_month("datetime").alias("month"))
         return spikes(readings, [*series, "month"], mads, min_readings, crowded=crowded).drop("month")
 
-    return by_crowding(read_raw(spark, data_dir), ["sensors_id"], find)
+    return by_crowding(read_raw(spark, data_dir), "sensors_id", find)
 
 
 def sigma_clipped_baselines(spark: SparkSession, data_dir: str, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
@@ -52,7 +52,7 @@ def sigma_clipped_baselines(spark: SparkSession, data_dir: str, sigmas: float =
         readings = sensor_readings(in_mass_units(raw))
         return sigma_clip(readings, ["sensors_id", "parameter"], sigmas, max_passes, crowded=crowded)
 
-    return by_crowding(read_raw(spark, data_dir), ["sensors_id"], clip)
+    return by_crowding(read_raw(spark, data_dir), "sensors_id", clip)
 
 
 def sensor_unit_changes(spark: SparkSession, data_dir: str) -> DataFrame:

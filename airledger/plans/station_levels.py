@@ -34,7 +34,7 @@ def daily_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         aggregates = [statistic.alias(name) for name, statistic in statistics.items()]
         return medians(readings, keys, "value", "median_value", *aggregates, crowded=crowded)
 
-    days = by_crowding(read_raw(spark, data_dir), ["location_id"], summarise)
+    days = by_crowding(read_raw(spark, data_dir), "location_id", summarise)
     return days.select(*keys, F.col(SIZE).alias("n_readings"), *statistics, "median_value")
 
 
@@ -91,4 +91,4 @@ def attach_temperature(spark: SparkSession, data_dir: str, max_age_hours: int =
         temperatures = temperatures.dropna(subset="location_id")
         return asof_join(readings, temperatures, ["location_id"], "temperature", max_age_hours, crowded=crowded)
 
-    return by_crowding(read_raw(spark, data_dir), ["location_id"], attach)
+    return by_crowding(read_raw(spark, data_dir), "location_id", attach)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from airledger.plans import predictions
-from airledger.plans.views_sql import with_views
+from airledger.plans.views_sql import distance, with_views
 from tests.compare import run_sql
 from tests.made_up import UG, at, landing, reading, station
 
@@ -93,6 +93,16 @@ def test_calibration_halves_the_error_of_low_cost_devices(spark, sample_dir):
         SELECT count(*) FROM v_hourly JOIN v_positions USING (location_id)
         WHERE parameter = 'pm25' AND NOT is_monitor AND hour_start >= '2023-11-01'"""
     assert len(cases) == scalar(sql, sample_dir) > cases.monitor_value.count() > 100
+    beside = f"""
+        SELECT [count(*), sum(mean)] FROM (
+            SELECT a.location_id, hour_start, avg(m.value) AS mean
+            FROM v_hourly d JOIN v_hourly m USING (parameter, hour_start)
+            JOIN v_positions a ON a.location_id = d.location_id AND NOT a.is_monitor
+            JOIN v_positions b ON b.location_id = m.location_id AND b.is_monitor
+            WHERE parameter = 'pm25' AND hour_start >= '2023-11-01'
+                AND {distance("a.lat", "a.lon", "b.lat", "b.lon")} <= 1
+            GROUP BY ALL)"""
+    assert [cases.monitor_value.count(), cases.monitor_value.sum()] == pytest.approx(scalar(beside, sample_dir))
     assert is_level(cases.corrected)
     assert error(cases.corrected, cases.monitor_value) < 0.5 * error(cases.raw_value, cases.monitor_value)
 

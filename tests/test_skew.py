@@ -64,12 +64,19 @@ def test_medians_are_exact_on_both_routes(tight_spark):
             "crowded", F.lit(crowded)
         )
 
-    result = by_crowding(small_frame(session, rows, struct(key=LONG, value=DOUBLE)), ["key"], summarise)
+    result = by_crowding(small_frame(session, rows, struct(key=LONG, value=DOUBLE)), "key", summarise)
     assert set(tuples(result, "key", "group_size", "median", "top", "crowded")) == {
         (key, len(values), statistics.median(values), max(values), len(values) > 5) for key, values in groups.items()
     }
 
 
+def test_many_crowded_keys_are_split_off_by_a_join(tight_spark):
+    key = F.when(F.col("id") < 1200, F.floor(F.col("id") / 6)).when(F.col("id") >= 1210, F.col("id"))
+    rows = tight_spark.range(1250).select(key.alias("key"))
+    parts = by_crowding(rows, "key", lambda part, crowded: part.agg(F.lit(crowded), F.count("*")).toDF("crowded", "n"))
+    assert tuples(parts) == [(False, 40), (True, 1210)]
+
+
 @pytest.mark.parametrize("range_width", [None, 7])
 def test_percentiles_from_counts_match_the_sorted_list(spark, range_width):
     rng = random.Random(2)
@@ -84,4 +91,8 @@ def test_percentiles_from_counts_match_the_sorted_list(spark, range_width):
 def test_ranks_run_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert tuples(with_rank(session.range(500), F.desc("id"))) == [(number, 500 - number) for number in range(500)]
+    rows = session.range(500).withColumn("key", F.when(F.col("id") >= 100, 1))
+    assert tuples(with_rank(rows, [], F.desc("id")), "id", "rank") == [(number, 500 - number) for number in range(500)]
+    assert tuples(with_rank(rows, ["key"], "id"), "id", "rank", "group_size") == [
+        (number, number + 1, 100) if number < 100 else (number, number - 99, 400) for number in range(500)
+    ]

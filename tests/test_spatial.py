@@ -2,10 +2,12 @@
 
 import math
 import random
+import statistics
 
 import pytest
 
 from airledger.operators.components import connected_components
+from airledger.operators.neighbourhoods import neighbour_medians
 from airledger.operators.spatial import chain_clusters, nearest_within, pairs_within, with_grid_nodes
 from airledger.runtime import small_frame
 from airledger.schemas import DOUBLE, LONG, struct
@@ -65,6 +67,23 @@ def test_nearest_target_in_and_around_a_dense_crowd(spark):
         assert found.get(point[1:]) == ((number, pytest.approx(km, abs=1e-6)) if km <= 50 else None)
 
 
+def test_neighbour_medians_in_crowds_on_their_rims_and_in_open_country(spark):
+    rng = random.Random(7)
+    crowds = [(500, (48, 2), 0.004), (300, (48, 2), 0), (200, (48.18, 2), 0.004), (150, (48, 2), 0.3), (1, (5, 5), 0)]
+    stations = [
+        (*point, rng.choice([20.0, rng.uniform(0, 100)]), day)
+        for day, layout in enumerate([crowds + EDGES_OF_THE_MAP, EDGES_OF_THE_MAP])
+        for point in scatter(8, *layout)
+    ]
+    expected = []
+    for one in stations:
+        others = [other for other in stations if other != one and other[4] == one[4]]
+        values = [other[3] for other in others if km_between(one[:3], other[:3]) <= 20]
+        expected.append((one[4], one[0], len(values), statistics.median(values) if values else None))
+    compared = neighbour_medians(small_frame(spark, stations, struct(POINTS, value=DOUBLE, day=LONG)), 20, ["day"])
+    assert tuples(compared, "day", "location_id", "n_neighbours", "neighbour_median") == sorted(expected)
+
+
 def test_chains_of_hops_form_sites(spark):
     stations = scatter(5, (250, (48, 2), 0.025), (150, (48.03, 2), 0.001), (40, (0, 0), 0), (30, (10, 180), 0.006))
     links = [(a[0], b[0]) for a in stations for b in stations if a < b and km_between(a, b) <= 0.3]
