@@ -109,7 +109,8 @@ def fetch_summary(fetch: Fetch, archive: CsvArchive, rules: Rules = DEFAULT_RULE
     countries = country_rows(decode_countries(fetch.country_replies), rules)
     pages = materialize(walk_pages(fetch.station_pages))
     records = taken_records(fetch.station_pages, pages)
-    monitors = materialize(records.where("is_monitor").select("walk_id", F.col("id").alias("location_id")).dropna().distinct())
+    monitors = records.where("is_monitor").select("walk_id", F.col("id").alias("location_id"))
+    monitors = materialize(monitors.dropna().distinct())
     holdings = archive.find(monitors).groupBy(F.col("src_location_id").alias("location_id")).agg(
         F.count("*").alias("n_files"), F.sum("size_bytes").alias("total_bytes")
     )

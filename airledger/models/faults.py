@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airledger.functions.geo import grid_index
 from airledger.functions.quality import rejection_reason
 from airledger.functions.units import micrograms
-from airledger.models.regression import clamp, or_zero
+from airledger.models.regression import clamp, corrected_level, or_zero
 from airledger.operators.cleaning import timed
 from airledger.operators.joins import lookup
 from airledger.operators.series import hourly_slots
@@ -71,7 +71,8 @@ def _with_anomaly(days: DataFrame) -> DataFrame:
     days = days.withColumn("month", F.month("reading_date"))
     seasons = days.groupBy("parameter", "month").agg(F.avg("level").alias("seasonal"))
     days = lookup(days, seasons, ["parameter", "month"], "inner")
-    habit = F.percentile_approx(F.col("level") - F.col("seasonal"), 0.5) * F.count("level") / (F.count("level") + _PRIOR_DAYS)
+    trust = F.count("level") / (F.count("level") + _PRIOR_DAYS)
+    habit = trust * F.percentile_approx(F.col("level") - F.col("seasonal"), 0.5)
     days = days.join(days.groupBy(*_SENSOR).agg(habit.alias("habit")), _SENSOR)
     normal = F.col("seasonal") + F.col("habit")
     return days.withColumns({"normal": normal, "anomaly": F.col("level") - normal})
@@ -96,7 +97,8 @@ def _with_witnesses(days: DataFrame, positions: DataFrame) -> DataFrame:
     regions = regions.groupBy(*region).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
 
     others = F.try_divide(F.col("total") - F.col("testimony"), F.col("n") - 1)
-    days = lookup(days, days.groupBy(*station).agg(*totals), station).withColumn("at_station", others).drop("total", "n")
+    stations = days.groupBy(*station).agg(*totals)
+    days = lookup(days, stations, station).withColumn("at_station", others).drop("total", "n")
     return lookup(days, regions, region).withColumn("nearby", others).drop("total", "n")
 
 
@@ -111,13 +113,12 @@ def _with_explanation(days: DataFrame) -> DataFrame:
             for name in _WITNESSES
         ]
     )
-    accounts = [F.col(name) * F.col(f"{name}_slope") for name in _WITNESSES]
-    best = F.least(
-        *[
-            F.when(account.isNotNull(), F.struct(F.abs(F.col("anomaly") - account).alias("miss"), account.alias("account")))
-            for account in accounts
-        ]
-    )
+
+    def account_of(witness: str) -> Column:
+        account = F.col(witness) * F.col(f"{witness}_slope")
+        return F.when(account.isNotNull(), F.struct(F.abs(F.col("anomaly") - account), account.alias("account")))
+
+    best = F.least(*map(account_of, _WITNESSES))
     return lookup(days, slopes, ["parameter"]).select(*days.columns, best["account"].alias("explained"))
 
 
@@ -158,7 +159,7 @@ def score_faults(days: DataFrame, positions: DataFrame) -> DataFrame:
         *_SENSOR,
         "reading_date",
         F.expm1("level").alias("observed"),
-        F.when(F.col("level").isNotNull(), F.greatest(F.expm1(F.col("normal") + explained), F.lit(0.0))).alias("expected"),
+        F.when(F.col("level").isNotNull(), corrected_level(F.col("normal"), explained)).alias("expected"),
         worst["score"].alias("fault_score"),
         F.when(worst["score"] >= _ORDINARY, worst["name"]).alias("symptom"),
     )

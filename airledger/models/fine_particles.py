@@ -20,8 +20,8 @@ _HOURS_PER_YEAR = 365.25 * HOURS_PER_DAY
 
 def particle_hours(raw: DataFrame) -> DataFrame:
     """Per station and epoch ``hour``: the means of pm25 and pm10 in µg/m³, and of the humidity in percent."""
-    is_humidity = F.col("parameter") == HUMIDITY
-    usable = F.when(is_humidity, (F.col("units") == "%") & (F.col("value") <= 100)).otherwise(F.col("units") == MASS_UNITS)
+    percent = (F.col("units") == "%") & (F.col("value") <= 100)
+    usable = F.when(F.col("parameter") == HUMIDITY, percent).otherwise(F.col("units") == MASS_UNITS)
     parameters = ["pm25", "pm10", HUMIDITY]
     return hourly_matrix(station_readings(raw.where(usable), parameters), parameters)
 

@@ -68,7 +68,11 @@ def exceedance_chances(hourly: DataFrame, limit: float, cutoff: date) -> DataFra
     limit. The probability is that of its error carrying the mean over the limit.
     """
     level, clock = F.log1p("value"), hour_in_day(F.col("hour"))
-    parts = {"typical": F.avg(level), "evening": F.avg(F.when(clock >= 18, level)), "night": F.avg(F.when(clock >= 22, level))}
+    parts = {
+        "typical": F.avg(level),
+        "evening": F.avg(F.when(clock >= 18, level)),
+        "night": F.avg(F.when(clock >= 22, level)),
+    }
     days = complete_days(hourly, ["location_id"], *[part.alias(name) for name, part in parts.items()])
     series = Window.partitionBy("location_id").orderBy(F.unix_date("reading_date"))
     history = days.withColumns(

@@ -19,8 +19,8 @@ def daily_profiles(readings: DataFrame, min_readings: int, *, crowded: bool) ->
     A station needs ``min_readings`` in every hour of the day, and a mean above 0.
     """
     slots = readings.withColumn("slot", utc_hour("datetime"))
-    hours = medians(slots, ["location_id", "slot"], "value", "median", crowded=crowded).where(F.col(SIZE) >= min_readings)
-    stations = hours.groupBy("location_id").agg(
+    hours = medians(slots, ["location_id", "slot"], "value", "median", crowded=crowded)
+    stations = hours.where(F.col(SIZE) >= min_readings).groupBy("location_id").agg(
         F.sum(SIZE).alias("n_readings"),
         F.avg("median").alias("mean"),
         F.sort_array(F.collect_list(F.struct("slot", "median"))).alias("slots"),

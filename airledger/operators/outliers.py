@@ -1,6 +1,7 @@
 """Outliers judged by a series' own values, where cleaning uses fixed ceilings."""
 
 from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,28 +36,32 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], sigmas: float, max_passes:
     return clip(rows.select(*keys, "value"), keys, sigmas, max_passes)
 
 
-def _total(values: Column, term: Callable[[Column], Column], then: Callable[[Column], Column]) -> Column:
-    """``then`` of the sum of the values' terms. Inside ``then`` the sum is not worked out again."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value), then)
+def _sum_then(terms: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of the sum of a list. However often ``then`` uses the sum, it is worked out once."""
+    return F.aggregate(terms, F.lit(0.0), add, then)
 
 
-def _clip_in_lists(rows: DataFrame, keys: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
-    """One shuffle brings each group's values together, and all passes work on that list."""
+def _clip_once(kept: Column, sigmas: float) -> Column:
+    size = F.size(kept)
+
+    def around(total: Column) -> Column:
+        def distance(value: Column) -> Column:
+            return F.abs(value - total / size)
 
-    def one_pass(kept: Column) -> Column:
-        n = F.size(kept)
+        def within_reach(squares: Column) -> Column:
+            return F.filter(kept, lambda value: distance(value) <= sigmas * F.sqrt(squares / size) + TOLERANCE)
 
-        def around(total: Column) -> Column:
-            def clip(squares: Column) -> Column:
-                return F.filter(kept, lambda value: F.abs(value - total / n) <= sigmas * F.sqrt(squares / n) + TOLERANCE)
+        return _sum_then(F.transform(kept, lambda value: distance(value) * distance(value)), within_reach)
 
-            return _total(kept, lambda value: (value - total / n) * (value - total / n), clip)
+    return _sum_then(kept, around)
 
-        return _total(kept, lambda value: value, around)
+
+def _clip_in_lists(rows: DataFrame, keys: Sequence[str], sigmas: float, max_passes: int) -> DataFrame:
+    """One shuffle brings each group's values together, and all passes work on that list."""
 
     def unless_settled(state: Column, _pass: Column) -> Column:
         kept = state["kept"]
-        clipped = F.struct(one_pass(kept).alias("kept"), F.size(kept).alias("size_before"))
+        clipped = F.struct(_clip_once(kept, sigmas).alias("kept"), F.size(kept).alias("size_before"))
         return F.when(F.size(kept) == state["size_before"], state).otherwise(clipped)
 
     start = F.struct(F.col("values").alias("kept"), F.lit(-1).alias("size_before"))
@@ -66,7 +71,7 @@ def _clip_in_lists(rows: DataFrame, keys: Sequence[str], sigmas: float, max_pass
         *keys,
         F.size("values").cast("long").alias("n_readings"),
         F.size("kept").cast("long").alias("n_kept"),
-        _total(F.col("kept"), lambda value: value, lambda total: total / F.size("kept")).alias("baseline"),
+        _sum_then(F.col("kept"), lambda total: total / F.size("kept")).alias("baseline"),
         F.array_max("kept").alias("highest_kept"),
     )
 

@@ -9,7 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import HOURS_PER_DAY, SECONDS_PER_HOUR, epoch_hour, hour_start, seconds_between, utc_date, utc_hour, within_hours
+from airledger.functions.clock import (
+    HOURS_PER_DAY,
+    SECONDS_PER_HOUR,
+    epoch_hour,
+    hour_start,
+    seconds_between,
+    utc_date,
+    utc_hour,
+    within_hours,
+)
 from airledger.rules import FULL_DAY_HOURS
 
 STATION_SERIES = ("location_id", "parameter")
@@ -63,7 +72,8 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str], step: Column, *aggreg
 
 def flat_runs(readings: DataFrame, keys: Sequence[str], min_hours: int) -> DataFrame:
     """Each run of at least ``min_hours`` consecutive hours in which all readings have one ``value``."""
-    hours = _by_hour(hourly_slots(readings, keys, statistic=lambda value: F.when(F.min(value) == F.max(value), F.min(value))))
+    days = hourly_slots(readings, keys, statistic=lambda value: F.when(F.min(value) == F.max(value), F.min(value)))
+    hours = _by_hour(days)
     if min_hours > 1:
         # Nearly every hour differs from both of its neighbours, and need not be shuffled again.
         slot = F.col("slot")

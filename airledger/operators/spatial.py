@@ -115,9 +115,8 @@ def _promising(searches: DataFrame, spot: Sequence[str]) -> DataFrame:
 
     position = _point()
     to_sample = length([km - F.col("_sample")[axis] for axis, km in position.items()])
-    to_box = length(
-        [F.greatest(F.col(f"_min_{axis}") - km, km - F.col(f"_max_{axis}"), F.lit(0.0)) for axis, km in position.items()]
-    )
+    outside = [F.greatest(F.col(f"_min_{axis}") - km, km - F.col(f"_max_{axis}")) for axis, km in position.items()]
+    to_box = length([F.greatest(km, F.lit(0.0)) for km in outside])
     bounded = searches.withColumn("_reach", F.least("_reach", F.min(to_sample).over(Window.partitionBy(*spot))))
     return bounded.where(to_box <= F.col("_reach") + 2 * TIE_KM).select(*spot, "_cell", "_reach", "_dense")
 

@@ -39,13 +39,15 @@ def upsert_readings(stored: DataFrame, incoming: DataFrame, merge_id: str) -> Da
     """Merge ``latest_readings`` into stored ones. A stored reading stays if it is the later delivery."""
     old, new = F.col("old"), F.col("new")
     winner = F.greatest(old, new)
-    return _merged(_sides(stored, incoming, READING_KEY, READING_VERSION), winner, winner["value"] != old["value"], merge_id)
+    sides = _sides(stored, incoming, READING_KEY, READING_VERSION)
+    return _merged(sides, winner, winner["value"] != old["value"], merge_id)
 
 
 def upsert_station_rows(stored: DataFrame, incoming: DataFrame, merge_id: str) -> DataFrame:
     """Merge ``single_stations`` into stored ones. Fresh attributes overwrite, nulls included."""
     old, new = F.col("old"), F.col("new")
-    return _merged(_sides(stored, incoming, ["location_id"], STATION_VERSION), F.coalesce(new, old), new != old, merge_id)
+    sides = _sides(stored, incoming, ["location_id"], STATION_VERSION)
+    return _merged(sides, F.coalesce(new, old), new != old, merge_id)
 
 
 def change_by(merge_id: str, untouched: str) -> Column:

@@ -45,7 +45,8 @@ READING_REFERENCE_AUDIT = with_views("""
         count(*) FILTER (sensor_known AND NOT agrees) AS n_mismatch
     FROM (
         SELECT *, EXISTS (FROM api_stations s WHERE s.id = r.location_id) AS station_known,
-            EXISTS (FROM v_sensors s WHERE s.location_id = r.location_id AND s.sensor_id = r.sensors_id) AS sensor_known,
+            EXISTS (
+                FROM v_sensors s WHERE s.location_id = r.location_id AND s.sensor_id = r.sensors_id) AS sensor_known,
             EXISTS (
                 FROM v_sensors s WHERE s.location_id = r.location_id AND s.sensor_id = r.sensors_id
                     AND s.param IS NOT DISTINCT FROM r.parameter AND s.units IS NOT DISTINCT FROM r.units) AS agrees
@@ -59,5 +60,6 @@ DIMENSION_KEY_AUDIT = with_views("""
     FROM v_stations s GROUP BY location_id HAVING count(*) > 1
     UNION ALL
     SELECT 'countries', country_code, count(*), count(DISTINCT struct_pack(country_name)),
-        (SELECT count(*) FROM v_valid JOIN v_station_countries s USING (location_id) WHERE s.country_code = c.country_code)
+        (SELECT count(*) FROM v_valid JOIN v_station_countries s USING (location_id)
+            WHERE s.country_code = c.country_code)
     FROM v_countries c GROUP BY country_code HAVING count(*) > 1""")

@@ -11,7 +11,7 @@ QUARANTINE_REJECTED_READINGS = f"""
 
 VALIDATE_CSV_FILES = with_views("""
     SELECT t.object_key, t.object_key IN (SELECT object_key FROM v_late_files) AS key_ok,
-        coalesce(lines[1] = 'location_id,sensors_id,location,datetime,lat,lon,parameter,units,value', false) AS header_ok,
+        coalesce(lines[1], '') = 'location_id,sensors_id,location,datetime,lat,lon,parameter,units,value' AS header_ok,
         count(f) AS n_lines,
         count(*) FILTER (len(f) <> 9) AS n_wrong_width,
         count(*) FILTER (len(f) = 9 AND list_count([f[1], f[2], f[5], f[6], f[9]])
@@ -39,7 +39,8 @@ UPSERT_LATE_CORRECTIONS = with_views(f"""
             SELECT sensors_id, instant, value, delivered_at
             FROM v_late_rows WHERE {IS_VALID} AND sensors_id IS NOT NULL AND instant IS NOT NULL)
         QUALIFY row_number() OVER (PARTITION BY sensors_id, datetime ORDER BY delivered_at DESC, value DESC) = 1)
-    SELECT w.*, CASE WHEN s.value IS NULL THEN 'inserted' WHEN s.value <> w.value THEN 'updated' ELSE 'unchanged' END AS change
+    SELECT w.*,
+        CASE WHEN s.value IS NULL THEN 'inserted' WHEN s.value <> w.value THEN 'updated' ELSE 'unchanged' END AS change
     FROM winners w LEFT JOIN stored s USING (sensors_id, datetime)""")
 
 _ONE_PER_STATION = """

@@ -80,7 +80,7 @@ def station_moves(spark: SparkSession, data_dir: str, min_km: float = 0.1) -> Da
 
     A series should not be compared across such a day. A day's position is that of its last reading.
     """
-    placed = timed(read_raw(spark, data_dir).where(F.col("location_id").isNotNull() & on_earth(F.col("lat"), F.col("lon"))))
+    placed = timed(read_raw(spark, data_dir).dropna(subset="location_id").where(on_earth(F.col("lat"), F.col("lon"))))
     days = placed.groupBy("location_id", utc_date("datetime").alias("moved_on")).agg(
         F.max(F.struct("datetime", "lat", "lon")).alias("here")
     )
@@ -118,7 +118,8 @@ def _cell_day_id(days: Column | int, rows: Column | int, columns: Column | int)
 def regional_smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of pm10 above the daily limit, traced through touching half-degree cells and consecutive days."""
     readings = _in_cells(pollutant_readings(in_mass_units(read_raw(spark, data_dir)), ["pm10"]))
-    means = readings.groupBy(utc_date("datetime").alias("date"), "cell_row", "cell_col").agg(F.avg("value").alias("mean"))
+    cell_days = readings.groupBy(utc_date("datetime").alias("date"), "cell_row", "cell_col")
+    means = cell_days.agg(F.avg("value").alias("mean"))
     node = _cell_day_id(F.unix_date("date").cast("long"), F.col("cell_row"), F.col("cell_col"))
     high = materialize(means.where(exceeds("mean", PM10_DAILY_LIMIT)).withColumn("node", node))
 

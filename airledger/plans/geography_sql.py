@@ -24,7 +24,9 @@ LOW_COST_VS_MONITOR = with_views(f"""
 NEIGHBOUR_CHECK = with_views(f"""
     WITH days AS (
         SELECT location_id, lat, lon, reading_date, day_mean
-        FROM (SELECT location_id, reading_date, avg(value) AS day_mean FROM v_concentrations WHERE parameter = 'pm10' GROUP BY ALL)
+        FROM (
+            SELECT location_id, reading_date, avg(value) AS day_mean
+            FROM v_concentrations WHERE parameter = 'pm10' GROUP BY ALL)
         JOIN v_positions USING (location_id))
     SELECT *, day_mean - 2 * neighbour_median > 1e-6 OR neighbour_median - 2 * day_mean > 1e-6 AS suspect
     FROM (
@@ -42,10 +44,12 @@ STATION_MOVES = with_views(f"""
     WITH days AS (
         SELECT location_id, instant::DATE AS moved_on, lat, lon FROM v_raw
         WHERE location_id IS NOT NULL AND instant IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
-        QUALIFY row_number() OVER (PARTITION BY location_id, instant::DATE ORDER BY instant DESC, lat DESC, lon DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY location_id, instant::DATE ORDER BY instant DESC, lat DESC, lon DESC) = 1)
     SELECT b.location_id, b.moved_on, a.lat AS from_lat, a.lon AS from_lon, b.lat AS to_lat, b.lon AS to_lon,
         {_APART} AS distance_km
-    FROM days b ASOF JOIN days a ON a.location_id = b.location_id AND b.moved_on > a.moved_on WHERE distance_km > 0.1""")
+    FROM days b ASOF JOIN days a ON a.location_id = b.location_id AND b.moved_on > a.moved_on
+    WHERE distance_km > 0.1""")
 
 GRID_MONTHLY_MEANS = with_views("""
     SELECT cell_row, cell_col, parameter, reading_month, count(*) AS n_stations, avg(value) AS mean_value
@@ -80,8 +84,10 @@ REGIONAL_SMOG_EVENTS = with_views("""
             GROUP BY ALL HAVING round(avg(value), 6) > 50)),
     links AS (
         SELECT a.id AS one, b.id AS other
-        FROM high a JOIN high b ON abs(a.reading_date - b.reading_date) <= 1 AND abs(a.r - b.r) <= 1 AND abs(a.c - b.c) <= 1),
+        FROM high a JOIN high b
+            ON abs(a.reading_date - b.reading_date) <= 1 AND abs(a.r - b.r) <= 1 AND abs(a.c - b.c) <= 1),
     reached AS (SELECT * FROM links UNION SELECT r.one, l.other FROM reached r JOIN links l ON l.one = r.other)
     SELECT min(reading_date) AS first_date, arg_min(r, id) AS first_row, arg_min(c, id) AS first_col,
-        max(reading_date) AS last_date, count(*) AS n_cell_days, count(DISTINCT (r, c)) AS n_cells, max(mean) AS peak_mean
+        max(reading_date) AS last_date, count(*) AS n_cell_days, count(DISTINCT (r, c)) AS n_cells,
+        max(mean) AS peak_mean
     FROM high JOIN (SELECT one AS id, min(other) AS event FROM reached GROUP BY ALL) USING (id) GROUP BY event""")

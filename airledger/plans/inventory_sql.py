@@ -16,7 +16,8 @@ ARCHIVE_FOLDERS_BY_MONTH = with_views("""
 RECONCILE_LISTING_WITH_ROWS = with_views("""
     SELECT *, CASE WHEN n_rows = 0 THEN 'no_rows' WHEN n_files = 0 THEN 'not_listed' ELSE 'both' END AS status
     FROM (
-        SELECT src_location_id, src_year, src_month, count(*) FILTER (listed) AS n_files, count(*) FILTER (NOT listed) AS n_rows
+        SELECT src_location_id, src_year, src_month, count(*) FILTER (listed) AS n_files,
+            count(*) FILTER (NOT listed) AS n_rows
         FROM (
             SELECT src_location_id, src_year, src_month, true AS listed FROM v_files
             UNION ALL SELECT src_location_id, src_year, src_month, false FROM raw_readings)

@@ -80,7 +80,8 @@ def pollution_episodes(spark: SparkSession, data_dir: str, min_days: int = 2) ->
 
 
 def _index_level(mean: Column) -> Column:
-    return per_parameter({name: 1 + sum((mean > bound).cast("int") for bound in bounds) for name, bounds in INDEX_BOUNDS.items()})
+    passed = {name: sum((mean > bound).cast("int") for bound in bounds) for name, bounds in INDEX_BOUNDS.items()}
+    return 1 + per_parameter(passed)
 
 
 def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:

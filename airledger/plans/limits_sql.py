@@ -9,7 +9,8 @@ PM10_EXCEEDANCE_DAYS = with_views("""
     FROM v_complete_days WHERE parameter = 'pm10' GROUP BY 1, 2""")
 
 OZONE_DAILY_MAX_8H = with_views("""
-    SELECT location_id, reading_date, count(*) AS n_windows, max(mean) AS max_8h_mean, round(max(mean), 6) > 120 AS exceeds
+    SELECT location_id, reading_date, count(*) AS n_windows, max(mean) AS max_8h_mean,
+        round(max(mean), 6) > 120 AS exceeds
     FROM (
         SELECT *, avg(value) OVER w AS mean, count(*) OVER w AS n FROM v_hourly WHERE parameter = 'o3'
         WINDOW w AS (PARTITION BY location_id ORDER BY hour_start RANGE INTERVAL 7 HOUR PRECEDING))
@@ -40,7 +41,8 @@ ANNUAL_LIMIT_COMPLIANCE = with_views("""
             WHEN round(annual_mean, 6) > (CASE parameter WHEN 'pm25' THEN 25 ELSE 40 END) THEN 'above'
             ELSE 'within' END AS verdict
     FROM (
-        SELECT location_id, parameter, year(reading_date)::INT AS reading_year, count(*) AS n_hours, avg(value) AS annual_mean
+        SELECT location_id, parameter, year(reading_date)::INT AS reading_year, count(*) AS n_hours,
+            avg(value) AS annual_mean
         FROM v_hourly WHERE parameter IN ('pm25', 'pm10', 'no2') GROUP BY ALL)""")
 
 HOURLY_LIMIT_EXCEEDANCES = with_views("""
@@ -54,5 +56,6 @@ OZONE_AOT40 = with_views("""
         coalesce(sum(value - 80) FILTER (value > 80), 0) AS measured, measured / capture AS aot40,
         round(aot40, 6) > 18000 AS exceeds
     FROM v_hourly
-    WHERE parameter = 'o3' AND month(reading_date) BETWEEN 5 AND 7 AND hour(hour_start + INTERVAL 1 HOUR) BETWEEN 8 AND 19
+    WHERE parameter = 'o3' AND month(reading_date) BETWEEN 5 AND 7 AND hour(hour_start + INTERVAL 1 HOUR) BETWEEN 8
+        AND 19
     GROUP BY 1, 2""")

@@ -8,7 +8,8 @@ STREAM_INGEST_ARCHIVE = with_views("""
     FROM v_valid WHERE src_location_id IN (FROM v_monitors) GROUP BY ALL""")
 
 STREAM_ENRICH_READINGS = with_views("""
-    SELECT location_id, sensors_id, datetime, parameter, units, value, country_code, provider_name, is_monitor, country_name
+    SELECT location_id, sensors_id, datetime, parameter, units, value, country_code, provider_name, is_monitor,
+        country_name
     FROM v_enriched""")
 
 STREAM_DROP_REPEATS = with_views("""
@@ -36,7 +37,8 @@ STREAM_THRESHOLD_ALERTS = with_views("""
     WITH breaches AS (
         SELECT *, coalesce(instant - lag(instant) OVER (PARTITION BY location_id, parameter ORDER BY instant)
             > INTERVAL 2 HOUR, true) AS starts
-        FROM v_concentrations WHERE value > CASE parameter WHEN 'pm10' THEN 100 WHEN 'no2' THEN 200 WHEN 'o3' THEN 180 END)
+        FROM v_concentrations
+        WHERE value > CASE parameter WHEN 'pm10' THEN 100 WHEN 'no2' THEN 200 WHEN 'o3' THEN 180 END)
     SELECT location_id, parameter, min(instant) AS first_time, max(instant) AS last_time, count(*) AS n_breaches,
         max(value) AS peak_value
     FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY location_id, parameter ORDER BY instant) AS spell FROM breaches)

@@ -24,11 +24,13 @@ RESUME_MEASUREMENTS_LOAD = with_views("""
     SELECT *, sum(n_rows) OVER ()::BIGINT AS run_total
     FROM (
         SELECT a.src_month, action, count(m.src_month) AS n_rows
-        FROM actions a LEFT JOIN v_monitor_rows m ON m.src_year = 2023 AND m.src_month = a.src_month AND action = 'loaded'
+        FROM actions a
+        LEFT JOIN v_monitor_rows m ON m.src_year = 2023 AND m.src_month = a.src_month AND action = 'loaded'
         GROUP BY ALL)""")
 
 RELOAD_STALE_MONTHS = with_views("""
-    SELECT s.*, (SELECT count(*) FROM v_monitor_rows m WHERE (m.src_year, m.src_month) = (s.src_year, s.src_month)) AS n_rows
+    SELECT s.*,
+        (SELECT count(*) FROM v_monitor_rows m WHERE (m.src_year, m.src_month) = (s.src_year, s.src_month)) AS n_rows
     FROM (
         SELECT src_year, src_month, committed_at, count(*) AS n_new_files
         FROM v_commits JOIN v_files USING (src_year, src_month)
@@ -41,7 +43,8 @@ BACKFILL_ALL_YEARS = with_views(f"""
         SELECT src_year, src_month, count(*) AS n,
             count(*) FILTER (year(instant) <> src_year OR month(instant) <> src_month) AS elsewhere
         FROM v_monitor_rows GROUP BY ALL),
-    joined AS (SELECT src_year, src_month, count(*) AS n FROM {enriched_from("v_monitor_rows", "v_stations")} GROUP BY ALL)
+    joined AS (
+        SELECT src_year, src_month, count(*) AS n FROM {enriched_from("v_monitor_rows", "v_stations")} GROUP BY ALL)
     SELECT src_year, src_month, coalesce(stored.n, 0) AS n_measurements, coalesce(joined.n, 0) AS n_enriched,
         coalesce(elsewhere, 0) AS n_other_month
     FROM (SELECT src_year, unnest(range(1, 13))::INT AS src_month FROM (SELECT DISTINCT src_year FROM raw_readings))

@@ -91,4 +91,5 @@ def most_polluted_stations(
 def station_adjusted_levels(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
     """A daily level per pollutant that does not jump when clean or dirty stations come and go."""
     readings = concentrations(read_raw(spark, data_dir)).withColumn("reading_date", utc_date("datetime"))
-    return adjusted_levels(readings.groupBy(*STATION_SERIES, "reading_date").agg(F.avg("value").alias("day_mean")), passes)
+    days = readings.groupBy(*STATION_SERIES, "reading_date").agg(F.avg("value").alias("day_mean"))
+    return adjusted_levels(days, passes)

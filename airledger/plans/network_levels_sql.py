@@ -28,7 +28,8 @@ COUNTRY_PROVIDER_ROLLUP = with_views(f"""
 
 MOST_POLLUTED_STATIONS = with_views("""
     SELECT country_code, parameter,
-        row_number() OVER (PARTITION BY country_code, parameter ORDER BY round(mean_value, 6) DESC, location_id)::INT AS place,
+        row_number() OVER (
+            PARTITION BY country_code, parameter ORDER BY round(mean_value, 6) DESC, location_id)::INT AS place,
         location_id, n_hours, mean_value
     FROM (
         SELECT location_id, parameter, count(*) AS n_hours, avg(value) AS mean_value
@@ -41,7 +42,8 @@ STATION_ADJUSTED_LEVELS = with_views("""
     fit AS (
         SELECT 1 AS pass, *, avg(y) OVER (PARTITION BY parameter, reading_date) AS level FROM days
         UNION ALL
-        SELECT pass + 1, parameter, location_id, reading_date, y, avg(y - shift) OVER (PARTITION BY parameter, reading_date)
+        SELECT pass + 1, parameter, location_id, reading_date, y,
+            avg(y - shift) OVER (PARTITION BY parameter, reading_date)
         FROM (SELECT *, avg(y - level) OVER (PARTITION BY parameter, location_id) AS shift FROM fit WHERE pass < 20))
     SELECT parameter, reading_date, count(*) AS n_stations, avg(y) AS raw_mean, min(level) AS adjusted_level
     FROM fit WHERE pass = 20 GROUP BY ALL""")

@@ -41,7 +41,8 @@ def predict_pm10_exceedance(spark: SparkSession, data_dir: str, cutoff: date = C
 def calibrate_low_cost_pm25(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, km: float = 1.0) -> DataFrame:
     """Every low-cost device's hourly pm25, corrected by what devices beside monitors have shown."""
     hours = fine_particles.particle_hours(read_raw(spark, data_dir))
-    return _with_hour_start(fine_particles.calibrate(hours, station_positions(read_stations(spark, data_dir)), km, cutoff))
+    positions = station_positions(read_stations(spark, data_dir))
+    return _with_hour_start(fine_particles.calibrate(hours, positions, km, cutoff))
 
 
 def estimate_missing_pm25(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -63,4 +64,5 @@ def detect_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pollutant sensor's days, ranked from the likeliest fault down, each with its main symptom."""
     days = faults.sensor_days(read_raw(spark, data_dir))
     scored = faults.score_faults(days, station_positions(read_stations(spark, data_dir)))
-    return with_rank(scored, [], F.desc("fault_score"), "sensors_id", "reading_date", "location_id", "parameter").drop(SIZE)
+    order = [F.desc("fault_score"), "sensors_id", "reading_date", "location_id", "parameter"]
+    return with_rank(scored, [], *order).drop(SIZE)

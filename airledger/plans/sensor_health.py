@@ -14,14 +14,14 @@ from airledger.sources.landing import read_raw
 
 def sensor_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and month, the hours with a reading, their share of the month, and the full days."""
-    days = sensor_readings(read_raw(spark, data_dir)).groupBy("sensors_id", utc_date("datetime").alias("date"))
-    months = days.agg(count_hours_of_day("datetime").alias("hours")).groupBy(
-        "sensors_id", F.trunc("date", "month").alias("reading_month")
-    )
+    readings = sensor_readings(read_raw(spark, data_dir)).withColumn("date", utc_date("datetime"))
+    days = readings.groupBy("sensors_id", "date").agg(count_hours_of_day("datetime").alias("hours"))
     hours_in_month = F.dayofmonth(F.last_day("reading_month")) * HOURS_PER_DAY
-    return months.agg(
-        F.sum("hours").alias("n_hours"), F.count_if(F.col("hours") >= FULL_DAY_HOURS).alias("n_full_days")
-    ).select("sensors_id", "reading_month", "n_hours", (F.col("n_hours") / hours_in_month).alias("capture"), "n_full_days")
+    return days.withColumn("reading_month", F.trunc("date", "month")).groupBy("sensors_id", "reading_month").agg(
+        F.sum("hours").alias("n_hours"),
+        (F.sum("hours") / hours_in_month).alias("capture"),
+        F.count_if(F.col("hours") >= FULL_DAY_HOURS).alias("n_full_days"),
+    )
 
 
 def sensor_outages(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:

@@ -5,7 +5,9 @@ from airledger.plans.views_sql import with_views
 SENSOR_COMPLETENESS = with_views("""
     SELECT sensors_id, reading_month, sum(hours)::BIGINT AS n_hours,
         sum(hours) / (24 * day(last_day(reading_month))) AS capture, count(*) FILTER (hours >= 18) AS n_full_days
-    FROM (SELECT sensors_id, reading_month, reading_date, count(DISTINCT hour_start) AS hours FROM v_sensor_readings GROUP BY ALL)
+    FROM (
+        SELECT sensors_id, reading_month, reading_date, count(DISTINCT hour_start) AS hours
+        FROM v_sensor_readings GROUP BY ALL)
     GROUP BY sensors_id, reading_month""")
 
 SENSOR_OUTAGES = with_views("""
@@ -17,11 +19,15 @@ SENSOR_OUTAGES = with_views("""
 
 STUCK_SENSOR_RUNS = with_views("""
     WITH flat AS (
-        SELECT sensors_id, hour_start, min(value) AS value FROM v_sensor_readings GROUP BY ALL HAVING count(DISTINCT value) = 1),
+        SELECT sensors_id, hour_start, min(value) AS value
+        FROM v_sensor_readings GROUP BY ALL HAVING count(DISTINCT value) = 1),
     marked AS (
-        SELECT *, coalesce(lag(value) OVER w <> value OR lag(hour_start) OVER w <> hour_start - INTERVAL 1 HOUR, true) AS starts
+        SELECT *,
+            coalesce(lag(value) OVER w <> value OR lag(hour_start) OVER w <> hour_start - INTERVAL 1 HOUR, true)
+                AS starts
         FROM flat WINDOW w AS (PARTITION BY sensors_id ORDER BY hour_start))
-    SELECT sensors_id, min(hour_start) AS first_hour, max(hour_start) AS last_hour, count(*) AS n_hours, min(value) AS value
+    SELECT sensors_id, min(hour_start) AS first_hour, max(hour_start) AS last_hour, count(*) AS n_hours,
+        min(value) AS value
     FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY sensors_id ORDER BY hour_start) AS run FROM marked)
     GROUP BY sensors_id, run HAVING count(*) >= 6""")
 
@@ -38,7 +44,8 @@ SIGMA_CLIPPED_BASELINES = with_views("""
         SELECT 0 AS pass, sensors_id, parameter, count(*) AS n_readings, list(value) AS vs
         FROM v_sensor_readings WHERE units = 'µg/m³' GROUP BY ALL
         UNION ALL
-        SELECT pass + 1, sensors_id, parameter, n_readings, list_filter(vs, lambda v: abs(v - mean) <= 3 * deviation + 1e-9)
+        SELECT pass + 1, sensors_id, parameter, n_readings,
+            list_filter(vs, lambda v: abs(v - mean) <= 3 * deviation + 1e-9)
         FROM (SELECT *, list_avg(vs) AS mean, list_stddev_pop(vs) AS deviation FROM kept WHERE pass < 10))
     SELECT sensors_id, parameter, n_readings, len(vs) AS n_kept, list_avg(vs) AS baseline, list_max(vs) AS highest_kept
     FROM kept WHERE pass = 10""")

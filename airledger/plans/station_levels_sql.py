@@ -29,7 +29,8 @@ WEEKEND_EFFECT = with_views("""
     SELECT *, weekend_mean / nullif(weekday_mean, 0) AS ratio
     FROM (
         SELECT location_id, parameter, count(*) FILTER (isodow(instant) < 6) AS n_weekday,
-            count(*) FILTER (isodow(instant) >= 6) AS n_weekend, avg(value) FILTER (isodow(instant) < 6) AS weekday_mean,
+            count(*) FILTER (isodow(instant) >= 6) AS n_weekend,
+            avg(value) FILTER (isodow(instant) < 6) AS weekday_mean,
             avg(value) FILTER (isodow(instant) >= 6) AS weekend_mean
         FROM v_concentrations GROUP BY ALL)""")
 
@@ -43,8 +44,10 @@ POLLUTANT_CORRELATIONS = with_views("""
 ATTACH_TEMPERATURE = with_views("""
     WITH temperatures AS (
         SELECT location_id, instant, max(value) AS value FROM v_raw
-        WHERE parameter = 'temperature' AND units = 'c' AND value BETWEEN -60 AND 60 AND instant IS NOT NULL GROUP BY ALL)
+        WHERE parameter = 'temperature' AND units = 'c' AND value BETWEEN -60 AND 60 AND instant IS NOT NULL
+        GROUP BY ALL)
     SELECT r.location_id, sensors_id, r.instant AS datetime, parameter, r.value,
         CASE WHEN r.instant - t.instant <= INTERVAL 3 HOUR THEN t.instant END AS temperature_time,
         CASE WHEN r.instant - t.instant <= INTERVAL 3 HOUR THEN t.value END AS temperature
-    FROM v_station_readings r ASOF LEFT JOIN temperatures t ON r.location_id = t.location_id AND r.instant >= t.instant""")
+    FROM v_station_readings r
+    ASOF LEFT JOIN temperatures t ON r.location_id = t.location_id AND r.instant >= t.instant""")

@@ -89,9 +89,8 @@ def paths_by_month(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
     """Per month, how many monitor folders there are to read, and the first and last of them."""
     folder = month_prefix(*FOLDER_COLUMNS)
     months = monitor_folders(spark, data_dir, year).groupBy("src_month")
-    return all_months(
-        months.agg(F.count("*").alias("n_folders"), F.min(folder).alias("first_folder"), F.max(folder).alias("last_folder"))
-    )
+    ends = [F.min(folder).alias("first_folder"), F.max(folder).alias("last_folder")]
+    return all_months(months.agg(F.count("*").alias("n_folders"), *ends))
 
 
 def pending_months_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +159,8 @@ def valid_rows_total(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEA
 
 def _loaded(spark: SparkSession, data_dir: str, output: str | None, year: int | None) -> Warehouse:
     warehouse = open_warehouse(spark, output)
-    measurements.load_pending(warehouse, TableArchive(read_raw(spark, data_dir)), monitor_stations(spark, data_dir), year)
+    archive = TableArchive(read_raw(spark, data_dir))
+    measurements.load_pending(warehouse, archive, monitor_stations(spark, data_dir), year)
     return warehouse
 
 
@@ -177,7 +177,9 @@ def monthly_parquet_scan(
     return _loaded(spark, data_dir, output, None).measurements(year)
 
 
-def incremental_load(spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+def incremental_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Load the months of a year that ``output`` still lacks, and report on all twelve."""
     archive = TableArchive(read_raw(spark, data_dir))
     return measurements.load_year(open_warehouse(spark, output), archive, monitor_stations(spark, data_dir), year)

@@ -6,7 +6,8 @@ _CSV_COLUMNS = "location_id, sensors_id, location, datetime, lat, lon, parameter
 _MONITOR_YEAR = "src_year = 2023 AND src_location_id IN (FROM v_monitors)"
 _FOLDER = "printf('records/csv.gz/locationid=%d/year=%04d/month=%02d/', src_location_id, src_year, src_month)"
 
-LOCATIONS_PAGED_SOURCE = with_views("SELECT walk_id, page, id AS location_id, name AS location_name FROM v_fetched_records")
+LOCATIONS_PAGED_SOURCE = with_views("""
+    SELECT walk_id, page, id AS location_id, name AS location_name FROM v_fetched_records""")
 
 LOCATIONS_FLATTEN = with_views("SELECT * FROM v_stations")
 
@@ -40,7 +41,8 @@ PATHS_BY_MONTH = with_views(f"""
 
 PENDING_MONTHS_ANTI_JOIN = with_views("""
     SELECT src_year, src_month, count(DISTINCT src_location_id) AS n_folders
-    FROM v_files ANTI JOIN v_commits USING (src_year, src_month) WHERE src_location_id IN (FROM v_monitors) GROUP BY ALL""")
+    FROM v_files ANTI JOIN v_commits USING (src_year, src_month) WHERE src_location_id IN (FROM v_monitors)
+    GROUP BY ALL""")
 
 MONITOR_SEMI_JOIN = with_views(f"SELECT * EXCLUDE (delivered_at) FROM raw_readings WHERE {_MONITOR_YEAR}")
 
@@ -66,7 +68,8 @@ VALID_ROWS_TOTAL = with_views("SELECT count(*) AS n_rows FROM v_monitor_rows WHE
 
 MONTHLY_PARQUET_SINK = with_views("SELECT src_year, src_month, count(*) AS n_rows FROM v_monitor_rows GROUP BY ALL")
 
-MONTHLY_PARQUET_SCAN = with_views(f"SELECT {CLEAN_COLUMNS}, src_year, src_month FROM v_monitor_rows WHERE src_year = 2023")
+MONTHLY_PARQUET_SCAN = with_views(f"""
+    SELECT {CLEAN_COLUMNS}, src_year, src_month FROM v_monitor_rows WHERE src_year = 2023""")
 
 INCREMENTAL_LOAD = with_views(f"""
     SELECT *, sum(n_rows) OVER ()::BIGINT AS run_total
@@ -80,11 +83,13 @@ JOIN_LOCATIONS = with_views("""
     FROM v_clean LEFT JOIN v_stations USING (location_id)""")
 
 JOIN_COUNTRIES = with_views("""
-    SELECT country_code, location_id, sensors_id, datetime, value, provider_name, is_monitor, country_name FROM v_enriched""")
+    SELECT country_code, location_id, sensors_id, datetime, value, provider_name, is_monitor, country_name
+    FROM v_enriched""")
 
 ENRICH_READINGS = with_views(f"SELECT {ENRICHED_COLUMNS} FROM v_enriched WHERE {_MONITOR_YEAR}")
 
-ENRICHED_PARQUET_SINK = with_views(f"SELECT src_month, count(*) AS n_rows FROM v_enriched WHERE {_MONITOR_YEAR} GROUP BY ALL")
+ENRICHED_PARQUET_SINK = with_views(f"""
+    SELECT src_month, count(*) AS n_rows FROM v_enriched WHERE {_MONITOR_YEAR} GROUP BY ALL""")
 
 TABLE_ROW_COUNTS = with_views(f"""
     SELECT 'countries' AS table_name, count(*) AS n_rows FROM v_countries

@@ -99,7 +99,8 @@ def _sensors_of(records: str) -> str:
 # Each view may use the ones above it.
 VIEWS = {
     "v_countries": f"""
-        SELECT id AS country_id, code AS country_code, name AS country_name FROM api_countries WHERE code IN {EUROPE}""",
+        SELECT id AS country_id, code AS country_code, name AS country_name FROM api_countries
+        WHERE code IN {EUROPE}""",
     "v_stations": _flat_stations_of("api_stations"),
     "v_sensors": _sensors_of("api_stations"),
     "v_monitors": "SELECT DISTINCT location_id FROM v_stations WHERE is_monitor",
@@ -125,7 +126,8 @@ VIEWS = {
     "v_station_readings": "SELECT * FROM v_pollutants WHERE location_id IS NOT NULL",
     "v_concentrations": "SELECT * FROM v_station_readings WHERE units = 'µg/m³'",
     "v_hourly": """
-        SELECT location_id, parameter, hour_start, reading_date, avg(value) AS value FROM v_concentrations GROUP BY ALL""",
+        SELECT location_id, parameter, hour_start, reading_date, avg(value) AS value FROM v_concentrations
+        GROUP BY ALL""",
     "v_complete_days": """
         SELECT location_id, parameter, reading_date, avg(value) AS day_mean
         FROM v_hourly GROUP BY ALL HAVING count(*) >= 18""",
@@ -158,7 +160,8 @@ VIEWS = {
             SELECT * FROM v_replies WHERE good AND page >= 1 AND country_id IN (SELECT country_id FROM v_countries)
             QUALIFY row_number() OVER (PARTITION BY walk_id, page ORDER BY reply_id) = 1)
         SELECT * FROM answers a
-        WHERE page - 1 = (SELECT count(*) FROM answers b WHERE b.walk_id = a.walk_id AND b.page < a.page AND b.is_full)""",
+        WHERE page - 1 = (
+            SELECT count(*) FROM answers b WHERE b.walk_id = a.walk_id AND b.page < a.page AND b.is_full)""",
     "v_fetched_records": """
         SELECT walk_id, page, r.id, r.name, r.country, r.provider, r.isMonitor AS is_monitor, r.coordinates,
             r.datetimeFirst AS datetime_first, r.datetimeLast AS datetime_last, r.sensors

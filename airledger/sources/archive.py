@@ -25,7 +25,7 @@ from airledger.functions.archive_keys import RECORDS_FOLDER, station_prefix, yea
 from airledger.operators.enrichment import in_folders_of
 from airledger.operators.joins import lookup
 from airledger.runtime import materialize
-from airledger.schemas import ARCHIVE_FOLDER, ARCHIVE_OBJECT, CSV_READING, FOLDER_COLUMNS, RAW_READING, STRING, TIMESTAMP, struct
+from airledger.schemas import ARCHIVE_OBJECT, CSV_READING, FOLDER_COLUMNS, RAW_READING, STRING, pick, struct
 from airledger.sources.csv_lines import data_files, parse_lines, split_lines
 
 Month = tuple[int, int]
@@ -111,13 +111,13 @@ class CsvArchive:
         files = manifest.where(in_months(months))
         weight = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
         tasks = _task_count(manifest.sparkSession, weight / _BYTES_PER_TASK)
+        origin = [*FOLDER_COLUMNS, "delivered_at"]
+        files = files.withColumnRenamed("last_modified", "delivered_at").select("object_key", *origin)
         # A task sees few months, and so writes few files; the hash scatters a busy station's large files.
-        spread = files.select("object_key", *FOLDER_COLUMNS, F.col("last_modified").alias("delivered_at")).repartitionByRange(
-            tasks, "src_year", "src_month", F.xxhash64("object_key")
-        )
+        spread = files.repartitionByRange(tasks, "src_year", "src_month", F.xxhash64("object_key"))
         read_files = partial(_read_files, self.root, self.anonymous)
-        blocks = spread.mapInArrow(read_files, struct(ARCHIVE_FOLDER, delivered_at=TIMESTAMP, text=STRING))
-        return parse_lines(split_lines(blocks, F.col("text")), *FOLDER_COLUMNS, "delivered_at", options=self.options)
+        blocks = spread.mapInArrow(read_files, struct(pick(RAW_READING, *origin), text=STRING))
+        return parse_lines(split_lines(blocks, F.col("text")), *origin, options=self.options)
 
 
 def scan_csv_tree(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -158,10 +158,11 @@ def _list_prefixes(root: str, anonymous: bool, batches: Iterator[pa.RecordBatch]
     schema = to_arrow_schema(ARCHIVE_OBJECT)
 
     def list_prefix(prefix: str) -> list[fs.FileInfo]:
-        return files.get_file_info(fs.FileSelector(f"{base}/{prefix.rstrip('/')}", allow_not_found=True, recursive=True))
+        folder = fs.FileSelector(f"{base}/{prefix.rstrip('/')}", allow_not_found=True, recursive=True)
+        return [info for info in files.get_file_info(folder) if info.is_file]
 
     listings = (listing for batch in batches for listing in _ahead(list_prefix, batch["prefix"]))
-    objects = ((info.path[len(base) + 1 :], info.size, info.mtime) for info in chain.from_iterable(listings) if info.is_file)
+    objects = ((info.path[len(base) + 1 :], info.size, info.mtime) for info in chain.from_iterable(listings))
     for rows in batched(objects, _LISTING_BATCH_ROWS):
         yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 

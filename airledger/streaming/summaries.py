@@ -62,7 +62,12 @@ def hourly_means(raw: DataFrame, folder: str, max_delay_hours: int = 72, grain:
 
 
 def sliding_country_means(
-    raw: DataFrame, station_countries: DataFrame, folder: str, hours: int = 24, step_hours: int = 6, grain: str = "month"
+    raw: DataFrame,
+    station_countries: DataFrame,
+    folder: str,
+    hours: int = 24,
+    step_hours: int = 6,
+    grain: str = "month",
 ) -> LiveTable:
     """Count and mean per country, pollutant and window of ``hours``. Windows start every ``step_hours``."""
     if hours % step_hours:
@@ -74,7 +79,9 @@ def sliding_country_means(
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         # Summing by station and step first leaves a busy station few rows to join and to copy into windows.
-        steps = batch.groupBy(*STATION_SERIES, step).agg(F.count("*").alias("n_readings"), F.sum("value").alias("total"))
+        steps = batch.groupBy(*STATION_SERIES, step).agg(
+            F.count("*").alias("n_readings"), F.sum("value").alias("total")
+        )
         windows = steps.join(station_countries, "location_id").withColumn(
             "window_start", F.window("step", f"{hours} hours", f"{step_hours} hours")["start"]
         )

@@ -27,9 +27,18 @@ _POSITIONS = {
     12: (-0.3, -0.3),
 }
 _CODES = ["ES", "ES", "CY", "US", None, "es", ""]
+_COUNTRIES = [("ES", "Spain"), ("CY", "Cyprus"), ("CY", None), ("US", "US"), ("FR", "France"), ("es", "x"), (None, "y")]
 _LEVELS = {"pm25": 28, "pm10": 70, "no2": 150, "o3": 115, "co": 900, "temperature": 0}
 _ODD_VALUES = [None, -999.0, 0.0, -0.0, 1000.0, 1000.1, 10000.0, 900.0, math.nan, math.inf, -math.inf]
-_ODD_TIMES = [None, "", "junk", "17/03/2023 14:00", "2023-02-30T00:00:00Z", "1970-01-01T00:00:00Z", "1969-12-31T22:30:00Z"]
+_ODD_TIMES = [
+    None,
+    "",
+    "junk",
+    "17/03/2023 14:00",
+    "2023-02-30T00:00:00Z",
+    "1970-01-01T00:00:00Z",
+    "1969-12-31T22:30:00Z",
+]
 _ODD_FIELDS = [
     {"location_id": None},
     {"location_id": 404},
@@ -59,7 +68,10 @@ def _stations() -> list[dict]:
             [True, False, True, None][number % 4 - 1],
             country={"id": 1, "code": _CODES[number % len(_CODES)]},
             provider={"id": number % 3, "name": [None, "Agency A", "Agency B"][number % 3]},
-            sensors=[{"id": number * 10 + slot, "parameter": {"name": name, "units": UG}} for slot, name in enumerate(_LEVELS)],
+            sensors=[
+                {"id": number * 10 + slot, "parameter": {"name": name, "units": UG}}
+                for slot, name in enumerate(_LEVELS)
+            ],
         )
         for number, (lat, lon) in _POSITIONS.items()
     ]
@@ -69,7 +81,9 @@ def _stations() -> list[dict]:
         records[2] | {"is_monitor": False, "country": {"id": 3, "code": "FR"}, "name": None},
         station(2**32 + 1, 412.5, 22.75, datetime_first={"utc": "2023-07-31T23:59:59Z"}, datetime_last=None),
         station(13, datetime_first={"utc": "junk"}, datetime_last={"utc": "2023-03-01T00:00:00Z"}, sensors=[]),
-        station(14, sensors=[None, {"id": None, "parameter": {"name": "o3", "units": None}}, {"id": 5, "parameter": None}]),
+        station(
+            14, sensors=[None, {"id": None, "parameter": {"name": "o3", "units": None}}, {"id": 5, "parameter": None}]
+        ),
         {"id": 15},
     ]
 
@@ -124,7 +138,14 @@ def _spoilt(row: dict, rng: random.Random) -> list[dict]:
 def _pages(stations: list[dict]) -> list[dict]:
     two, renamed = body(*stations[:2]), stations[3] | {"name": "Renamed", "is_monitor": True}
     return [
-        *pages(1, (1, 429, '{"detail": "Slow down"}'), (1, 200, two), (1, 200, body()), (2, 200, body(renamed)), (3, 200, two)),
+        *pages(
+            1,
+            (1, 429, '{"detail": "Slow down"}'),
+            (1, 200, two),
+            (1, 200, body()),
+            (2, 200, body(renamed)),
+            (3, 200, two),
+        ),
         *pages(2, (1, 200, body(stations[4], None)), (2, 200, two[:40]), (2, None, None), (3, 200, two), country=2),
         *pages(3, (1, 200, body(station(16), {"id": 17})), (3, 200, two), (0, 200, two)),
         *pages(4, (2, 200, two), country=3),
@@ -135,9 +156,10 @@ def _pages(stations: list[dict]) -> list[dict]:
 
 def _late_files() -> list[dict]:
     corrected = f'1,10,"A \\"B\\", C",2022-12-30T01:00:00+01:00,50.0,10.0,"pm25","{UG}",77.7'
+    damaged = csv_text(line(), "", HEADER, "1,10", line() + ",extra", line(time="junk"))
     texts = {
         key(1, 12, "fix.csv.gz", 2022): csv_text(corrected, corrected, line("x1"), line(1, "n/a"), line(1, '"12,5"')),
-        key(1, 8): "\r\n" + csv_text(line(), "", HEADER, "1,10", line() + ",extra", line(time="junk")).replace("\n", "\r\n"),
+        key(1, 8): "\r\n" + damaged.replace("\n", "\r\n"),
         key(1, 5): HEADER.upper() + "\n" + line(1, 5.5, "2023-05-02 13:00:00"),
         key(3, 9): "",
         key(3, 9, "header.csv.gz"): HEADER,
@@ -158,19 +180,22 @@ def write(data_dir: Path) -> str:
         *[key(1, month) for month in ("7", "13", "00")],
         *[key(number, 3) for number in ("tmp1", "01", "9" * 20)],
     ]
-    log = [(2023, 1, "committed"), (2023, 1, "started"), (2023, 5, "committed"), (2023, 10, "started"), (2023, 11, "COMMITTED")]
+    log = [
+        (2023, 1, "committed"),
+        (2023, 1, "started"),
+        (2023, 5, "committed"),
+        (2023, 10, "started"),
+        (2023, 11, "COMMITTED"),
+    ]
     return landing(
         data_dir,
         raw_readings=_readings(random.Random(7)),
         api_stations=stations,
-        api_countries=[
-            {"id": number, "code": code, "name": name}
-            for number, (code, name) in enumerate(
-                [("ES", "Spain"), ("CY", "Cyprus"), ("CY", None), ("US", "States"), ("FR", "France"), ("es", "x"), (None, "y")], 1
-            )
-        ],
+        api_countries=[{"id": number, "code": code, "name": name} for number, (code, name) in enumerate(_COUNTRIES, 1)],
         station_pages=_pages(stations),
-        archive_objects=[{"object_key": name, "size_bytes": size, "last_modified": at(size)} for size, name in enumerate(keys)],
+        archive_objects=[
+            {"object_key": name, "size_bytes": size, "last_modified": at(size)} for size, name in enumerate(keys)
+        ],
         late_files=_late_files(),
         load_log=[
             {"entry_id": number, "src_year": year, "src_month": month, "state": state, "logged_at": at(4)}

@@ -36,7 +36,9 @@ def _normalised(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows. Doubles may differ by rounding noise."""
-    actual, expected = (_normalised(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = (
+        _normalised(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected)
+    )
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
@@ -48,4 +50,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             same = same & pc.equal(ours, theirs).fill_null(True).to_numpy()
         first = int(np.argmin(same)) if len(same) else 0
-        assert same.all(), f"{name} differs: {actual.slice(first, 1).to_pylist()} != {expected.slice(first, 1).to_pylist()}"
+        shown = [table.slice(first, 1).to_pylist() for table in (actual, expected)]
+        assert same.all(), f"{name} differs: {shown[0]} != {shown[1]}"

@@ -17,6 +17,8 @@ from airledger.sources.landing import TABLES
 UG = "µg/m³"
 START = datetime(2023, 3, 15, tzinfo=UTC)
 
+_SERVICE_SPELLING = {"is_monitor": "isMonitor", "datetime_first": "datetimeFirst", "datetime_last": "datetimeLast"}
+
 
 def at(hours: float = 0, start: datetime = START) -> datetime:
     return start + timedelta(hours=hours)
@@ -42,7 +44,9 @@ def reading(time: datetime | str | None = START, value: float | None = 10.0, sta
     } | fields
 
 
-def station(number: int, lat: float | None = 50.0, lon: float | None = 10.0, monitor: bool | None = True, **fields) -> dict:
+def station(
+    number: int, lat: float | None = 50.0, lon: float | None = 10.0, monitor: bool | None = True, **fields
+) -> dict:
     """A decoded station record."""
     return {
         "id": number,
@@ -60,7 +64,9 @@ def station(number: int, lat: float | None = 50.0, lon: float | None = 10.0, mon
 def body(*records: dict | None) -> str:
     """A reply's JSON, in the service's spelling."""
     text = json.dumps({"meta": {}, "results": records})
-    return text.replace("is_monitor", "isMonitor").replace("datetime_first", "datetimeFirst").replace("datetime_last", "datetimeLast")
+    for ours, theirs in _SERVICE_SPELLING.items():
+        text = text.replace(ours, theirs)
+    return text
 
 
 def pages(walk: int, *replies: tuple[int, int | None, str | None], country: int = 1, page_size: int = 2) -> list[dict]:

@@ -24,7 +24,14 @@ def read_all(spark, archive, *stations):
 
 def test_only_the_data_files_of_the_wanted_stations_and_year_are_found(spark, tmp_path):
     wanted = [key(1, 1), key(1, 1, "b.csv"), key(1, 12), key(2**32 + 1, 2)]
-    others = [key(1, 1, year=2022), key(11, 1), key(1, 13), key(1, "7"), key(1, 1, "_SUCCESS"), key(1, 1, "old/a.csv.gz")]
+    others = [
+        key(1, 1, year=2022),
+        key(11, 1),
+        key(1, 13),
+        key(1, "7"),
+        key(1, 1, "_SUCCESS"),
+        key(1, 1, "old/a.csv.gz"),
+    ]
     for name in [*wanted, *others, "records/csv.gz/locationid=1/year=2023/index.json"]:
         put_file(tmp_path, name, csv_text(line()))
     manifest = CsvArchive(f"file://{tmp_path}/").find(ids(spark, 1, 1, 2, 2**32 + 1), 2023)
@@ -51,7 +58,11 @@ def test_all_three_readers_take_damaged_files_alike(spark, tmp_path):
     }
     for name, text in files.items():
         put_file(tmp_path, name, text)
-    held = frame(spark, "late_files", [{"object_key": name, "last_modified": START, "content": text} for name, text in files.items()])
+    held = frame(
+        spark,
+        "late_files",
+        [{"object_key": name, "last_modified": START, "content": text} for name, text in files.items()],
+    )
 
     usual = (1, 10, "Somewhere", "2023-01-15T12:00:00Z", 50.0, 10.0, "pm25", UG)
     expected = [

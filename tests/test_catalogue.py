@@ -12,7 +12,9 @@ from airledger.sources.replies import ServiceError
 from airledger.storage.warehouse import Warehouse
 from tests.made_up import UG, at, body, frame, pages, records, station, tuples
 
-COUNTRIES = body(*[{"id": number, "code": code, "name": code} for number, code in enumerate(["US", "ES", "es", None, "GB"])])
+COUNTRIES = body(
+    *[{"id": number, "code": code, "name": code} for number, code in enumerate(["US", "ES", "es", None, "GB"])]
+)
 
 
 def country_replies(spark, *replies):
@@ -49,7 +51,9 @@ def test_walks_end_where_their_replies_say(spark):
 
 
 def test_refresh_flattens_records_and_keeps_pollutant_sensors(spark, warehouse):
-    sensors = [{"id": number, "parameter": {"name": name, "units": UG}} for number, name in enumerate(["co", "no", "PM25"])]
+    sensors = [
+        {"id": number, "parameter": {"name": name, "units": UG}} for number, name in enumerate(["co", "no", "PM25"])
+    ]
     full = station(1, 41.5, 2.25, name='Plaça "Nord"', sensors=[*sensors, sensors[0], None], unknown=[1])
     bare = {"id": 2, "country": None, "datetime_first": {}, "sensors": None}
     abroad = pages(2, (1, 200, body(station(3))), country=0)

@@ -94,7 +94,9 @@ def test_calendar_is_in_utc_and_an_unreadable_time_keeps_its_row(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.tuples(st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)), st.integers(-840, 840)), min_size=30))
+@given(
+    st.lists(st.tuples(st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)), st.integers(-840, 840)), min_size=30)
+)
 def test_any_time_with_any_offset_is_read_back(spark, times):
     instants = [time.replace(microsecond=0, tzinfo=timezone(timedelta(minutes=offset))) for time, offset in times]
     raw = frame(spark, "raw_readings", [reading(instant) for instant in instants])

@@ -22,12 +22,16 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def stations(spark):
     abroad = station(3, country={"id": 2, "code": "US"})
-    return station_rows(frame(spark, "api_stations", [station(1), station(2, monitor=False), abroad, station(2**32 + 4)]))
+    return station_rows(
+        frame(spark, "api_stations", [station(1), station(2, monitor=False), abroad, station(2**32 + 4)])
+    )
 
 
 @pytest.fixture
 def countries(spark):
-    return country_rows(frame(spark, "api_countries", [{"id": 1, "code": "ES", "name": "Spain"}, {"id": 2, "code": "US"}]))
+    return country_rows(
+        frame(spark, "api_countries", [{"id": 1, "code": "ES", "name": "Spain"}, {"id": 2, "code": "US"}])
+    )
 
 
 def months(spark, *rows):

@@ -80,7 +80,9 @@ def test_forecast_beats_repeating_yesterday(spark, sample_dir):
 def test_exceedance_chances_beat_the_base_rate(spark, sample_dir):
     cases = table_of(predictions.predict_pm10_exceedance, spark, sample_dir)
     exceeded = "(round(a.day_mean, 6) > 50)::INT"
-    counts = scalar(f"SELECT [count(*), sum({exceeded})] {_FOLLOWING_DAYS} AND a.reading_date >= '2023-11-01'", sample_dir)
+    counts = scalar(
+        f"SELECT [count(*), sum({exceeded})] {_FOLLOWING_DAYS} AND a.reading_date >= '2023-11-01'", sample_dir
+    )
     base_rate = scalar(f"SELECT avg({exceeded}) {_FOLLOWING_DAYS} AND a.reading_date < '2023-11-01'", sample_dir)
     assert [len(cases), cases.exceeded.sum()] == counts
     assert cases.probability.between(0, 1).all()
@@ -109,8 +111,11 @@ def test_calibration_halves_the_error_of_low_cost_devices(spark, sample_dir):
 
 def test_estimates_from_pm10_halve_the_error_of_the_median(spark, sample_dir):
     cases = table_of(predictions.estimate_missing_pm25, spark, sample_dir)
-    median = scalar("SELECT median(value) FROM v_hourly WHERE parameter = 'pm25' AND hour_start < '2023-11-01'", sample_dir)
-    assert len(cases) == scalar("SELECT count(*) FROM v_hourly WHERE parameter = 'pm10' AND hour_start >= '2023-11-01'", sample_dir)
+    median = scalar(
+        "SELECT median(value) FROM v_hourly WHERE parameter = 'pm25' AND hour_start < '2023-11-01'", sample_dir
+    )
+    sql = "SELECT count(*) FROM v_hourly WHERE parameter = 'pm10' AND hour_start >= '2023-11-01'"
+    assert len(cases) == scalar(sql, sample_dir)
     assert is_level(cases.estimate)
     assert error(cases.estimate, cases.observed) < 0.5 * error(median, cases.observed)
 
@@ -126,7 +131,9 @@ def test_estimates_from_pm10_halve_the_error_of_the_median(spark, sample_dir):
 )
 def test_changing_what_a_model_may_not_see_changes_no_prediction(spark, town, tmp_path, plan, column, hidden, until):
     rows, stations = town
-    changed = [row | {"value": row["value"] / 3} if row["datetime"] >= "2023-11" and hidden(row) else row for row in rows]
+    changed = [
+        row | {"value": row["value"] / 3} if row["datetime"] >= "2023-11" and hidden(row) else row for row in rows
+    ]
     honest, tempted = (
         table_of(plan, spark, landing(tmp_path / name, raw_readings=given, api_stations=stations))
         for name, given in (("honest", rows), ("tempted", changed))
@@ -147,14 +154,17 @@ def test_stations_with_the_same_daily_shape_share_a_cluster(spark, tmp_path):
         return (1 + number) * (1 + 3 * (hour % 24 - rush_hour in (0, 1, 2))) * rng.uniform(0.95, 1.05)
 
     rng = random.Random(2)
-    rows = [reading(at(hour), value(number, hour), number, parameter="no2") for number in range(12) for hour in range(72)]
+    rows = [
+        reading(at(hour), value(number, hour), number, parameter="no2") for number in range(12) for hour in range(72)
+    ]
     rows += [reading(at(hour), 5.0, 20, parameter="no2") for hour in range(71)]
     rows += [reading(at(hour), 0.0, 21, parameter="no2") for hour in range(72)]
     data_dir = landing(tmp_path, raw_readings=rows)
     stations = table_of(predictions.cluster_station_profiles, spark, data_dir)
 
     assert stations.location_id.tolist() == list(range(12)) and set(stations.n_readings) == {72}
-    assert sorted(stations.cluster[:4]) == [0, 1, 2, 3] and stations.cluster.tolist() == stations.cluster[:4].tolist() * 3
+    assert sorted(stations.cluster[:4]) == [0, 1, 2, 3]
+    assert stations.cluster.tolist() == stations.cluster[:4].tolist() * 3
     medians = np.median(np.array([row["value"] for row in rows[: 12 * 72]]).reshape(12, 3, 24), axis=1)
     profiles = medians / medians.mean(axis=1, keepdims=True)
     centres = np.tile(profiles.reshape(3, 4, 24).mean(axis=0), (3, 1))
@@ -172,8 +182,11 @@ def test_planted_faults_outrank_a_real_smog_day(spark, tmp_path):
                 value = 20 * weather * local * rng.lognormvariate(0, 0.15)
                 spoilt = {"stuck": 20.0, "unexplained_level": value * 4, "spike": value * (20 if hour == 9 else 1)}
                 value = (spoilt | {"rejected_readings": -999.0}).get(faults.get((sensor, day)), value)
-                rows.append(reading(at(24 * day + hour), value, sensor // 10, sensors_id=sensor, parameter=["no2", "pm10"][sensor % 2]))
-    data_dir = landing(tmp_path, raw_readings=rows, api_stations=[station(number, 50 + number / 20) for number in range(1, 6)])
+                labels = {"sensors_id": sensor, "parameter": ["no2", "pm10"][sensor % 2]}
+                rows.append(reading(at(24 * day + hour), value, sensor // 10, **labels))
+    data_dir = landing(
+        tmp_path, raw_readings=rows, api_stations=[station(number, 50 + number / 20) for number in range(1, 6)]
+    )
     ranked = predictions.detect_faulty_sensors(spark, data_dir).toArrow().to_pandas().sort_values("rank")
 
     assert ranked["rank"].tolist() == list(range(1, 241)) and ranked.fault_score.is_monotonic_decreasing

@@ -30,7 +30,9 @@ def many_readings(tmp_path_factory):
         )
         for number in range(60_000)
     ]
-    return landing(tmp_path_factory.mktemp("many"), raw_readings=rows, api_stations=[station(1), station(1), station(2)])
+    return landing(
+        tmp_path_factory.mktemp("many"), raw_readings=rows, api_stations=[station(1), station(1), station(2)]
+    )
 
 
 @pytest.fixture(params=["many_readings", "awkward_dir"])
@@ -43,7 +45,9 @@ def exact(sql, data_dir):
 
 
 def test_percentiles_are_values_near_their_rank(spark, data_dir):
-    sql = "SELECT country_code, parameter, list_sort(list(value)) FROM v_concentrations JOIN v_station_countries USING (location_id) GROUP BY ALL"
+    sql = """
+        SELECT country_code, parameter, list_sort(list(value))
+        FROM v_concentrations JOIN v_station_countries USING (location_id) GROUP BY ALL"""
     groups = {(country, parameter): values for country, parameter, values in exact(sql, data_dir)}
     estimates = records(sketches.approx_value_percentiles(spark, data_dir))
     assert len(estimates) == len(groups)
@@ -51,7 +55,8 @@ def test_percentiles_are_values_near_their_rank(spark, data_dir):
         values = groups[row["country_code"], row["parameter"]]
         assert row["n_readings"] == len(values)
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
-            first, last, slack = bisect_left(values, row[name]) + 1, bisect_right(values, row[name]), len(values) / 1000 + 1
+            first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
+            slack = len(values) / 1000 + 1
             assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
@@ -77,7 +82,9 @@ def test_common_values_are_all_found_and_rare_ones_are_not(spark, data_dir):
 
 
 def test_the_sample_takes_real_readings_from_every_stratum(spark, awkward_dir):
-    population = Counter(exact("SELECT location_id, parameter, epoch(instant), units, value FROM v_station_readings", awkward_dir))
+    population = Counter(
+        exact("SELECT location_id, parameter, epoch(instant), units, value FROM v_station_readings", awkward_dir)
+    )
     sizes = Counter(row[:2] for row in population.elements())
     sample = tuples(sketches.stratified_reading_sample(spark, awkward_dir))
     assert Counter((*row[:2], row[2].timestamp(), *row[3:5]) for row in sample) <= population

@@ -29,7 +29,9 @@ def forget_last_commit(output: Path) -> None:
 @pytest.fixture(scope="module")
 def piecemeal(spark, awkward_dir, tmp_path_factory):
     """Each stream's table after three runs on shuffled thirds of the rows, one of whose batches is replayed."""
-    tables = {name: pq.read_table(f"{awkward_dir}/{name}.parquet").to_pylist() for name in ("api_stations", "api_countries")}
+    tables = {
+        name: pq.read_table(f"{awkward_dir}/{name}.parquet").to_pylist() for name in ("api_stations", "api_countries")
+    }
     rows = pq.read_table(f"{awkward_dir}/raw_readings.parquet").to_pylist()
 
     def run(name: str, folder: Path):
