@@ -79,7 +79,7 @@ def _middles_by_patches(centres: DataFrame, targets: DataFrame, km: float, on: S
     )
 
     apart, slack = F.col("distance_km"), F.col("_width")
-    seen = pairs_within(patches, targets, km + 2 * edge_km, on).where(apart - slack <= km)
+    seen = pairs_within(patches, targets, km + 2 * edge_km, on, crowded_targets=True).where(apart - slack <= km)
     seen = materialize(seen.select(*targets.columns, "_patch", (apart + slack <= km).alias("_shared")))
     rim = seen.where(~F.col("_shared"))
     shared = with_rank(seen.where("_shared"), patch, "value", "other_id")

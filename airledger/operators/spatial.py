@@ -55,12 +55,18 @@ def with_cells_in_reach(points: DataFrame, reach_km: float, edge_km: float) -> D
     return cells.select(*points.columns, F.struct(*[F.col(f"_{axis}").alias(axis) for axis in "xyz"]).alias("_cell"))
 
 
-def pairs_within(points: DataFrame, targets: DataFrame, km: float, on: Sequence[str] = ()) -> DataFrame:
-    """Each point with each target at most ``km`` away that agrees with it in ``on``, and ``distance_km``."""
+def pairs_within(
+    points: DataFrame, targets: DataFrame, km: float, on: Sequence[str] = (), *, crowded_targets: bool = False
+) -> DataFrame:
+    """Each point with each target at most ``km`` away that agrees with it in ``on``, and ``distance_km``.
+
+    The points of a crowded cell are spread over tasks, or with ``crowded_targets`` its targets are.
+    """
     edge_km = 2 * km
-    placed = targets.withColumn("_cell", _cell(_target(), edge_km))
-    candidates = lookup(with_cells_in_reach(points, km, edge_km), placed, [*on, "_cell"], "inner")
-    return candidates.drop("_cell").withColumn("distance_km", target_distance()).where(F.col("distance_km") <= km)
+    searches, placed = with_cells_in_reach(points, km, edge_km), targets.withColumn("_cell", _cell(_target(), edge_km))
+    spread, copied = (placed, searches) if crowded_targets else (searches, placed)
+    candidates = lookup(spread, copied, [*on, "_cell"], "inner").drop("_cell")
+    return candidates.withColumn("distance_km", target_distance()).where(F.col("distance_km") <= km)
 
 
 def nearest_within(points: DataFrame, targets: DataFrame, km: float, on: Sequence[str] = ()) -> DataFrame:
@@ -83,8 +89,10 @@ def nearest_within(points: DataFrame, targets: DataFrame, km: float, on: Sequenc
             break
         boxes = materialize(boxes)
         searches = materialize(_promising(lookup(searches, boxes, cell, "inner"), spot))
-        met.append(lookup(searches.where(~F.col("_dense")).drop("_dense"), targets, cell, "inner"))
-        targets = materialize(lookup(targets, boxes.where("_dense").select(*cell), cell, "left_semi"))
+        dense = boxes.where("_dense").select(*cell)
+        sparse_targets = lookup(targets, dense, cell, "left_anti")
+        met.append(lookup(searches.where(~F.col("_dense")).drop("_dense"), sparse_targets, cell, "inner"))
+        targets = materialize(lookup(targets, dense, cell, "left_semi"))
         edge_km /= _SPLIT
         parts = targets.select(*cell, _cell(_target(), edge_km).alias("_part")).distinct()
         searches = lookup(searches.where("_dense"), parts, cell, "inner").select(

@@ -4,7 +4,7 @@
 
     countries/  stations/  sensors/                 replaced by every refresh
     measurements/src_year=Y/src_month=M/            one dataset per archive month
-    enriched/src_year=Y/src_month=M/                replaced a year at a time
+    enriched/src_year=Y/                            replaced a year at a time
     load_log/  fetch_audit/
 
 Only one job may write to a warehouse at a time.
@@ -103,7 +103,7 @@ class Warehouse:
     def replace_enriched(self, year: int, enriched: DataFrame) -> None:
         """Replace one year of the enriched table. Other years stay."""
         rows = enriched.select(*schemas.ENRICHED_READING.names, "src_month")
-        replace_table(rows, f"{self.path('enriched')}/src_year={year}", ["src_month"])
+        replace_table(rows, f"{self.path('enriched')}/src_year={year}")
 
     def enriched(self, year: int | None = None) -> DataFrame:
         """The enriched readings of one year, or of all, with their archive month."""
