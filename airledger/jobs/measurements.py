@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from airledger.operators.cleaning import clean, valid
 from airledger.operators.joins import lookup
 from airledger.rules import DEFAULT_RULES, MONTHS, Rules
-from airledger.runtime import small_frame
-from airledger.schemas import ARCHIVE_MONTH, INT, LONG, MONTH_COLUMNS, STRING, TIMESTAMP, struct
+from airledger.runtime import materialize, small_frame
+from airledger.schemas import ARCHIVE_MONTH, INT, LONG, MONTH_COLUMNS, STRING, struct
 from airledger.sources.archive import Archive, CsvArchive, Month
 from airledger.storage.warehouse import COMMITTED, STARTED, Warehouse, last_commits
 
@@ -26,7 +26,7 @@ LOAD_REPORT = struct(src_month=INT, action=STRING, n_rows=LONG, run_total=LONG)
 
 
 def months_of(rows: DataFrame) -> list[Month]:
-    """The archive months that occur in a manifest or among rows, in order."""
+    """The archive months that occur in a manifest or among rows, in order: at most twelve a year."""
     return sorted(tuple(month) for month in rows.select(*MONTH_COLUMNS).distinct().collect())
 
 
@@ -123,15 +123,12 @@ def reload_stale(
     ``manifest`` is what ``archive.find`` gave at ``listed_at``; for a ``CsvArchive`` it is also ``files``.
     Returns the stale months with their former ``committed_at``, ``n_new_files`` and new ``n_rows``.
     """
-    newer = overlooked_files(files, warehouse.load_log()).groupBy(*MONTH_COLUMNS)
-    stale = {
-        (year, month): (datetime.fromtimestamp(0, UTC) + micros * datetime.resolution, n_files)
-        for year, month, micros, n_files in newer.agg(F.unix_micros(F.max("committed_at")), F.count("*")).collect()
-    }
-    months = sorted(stale)
+    newer = overlooked_files(files, warehouse.load_log()).groupBy(*MONTH_COLUMNS, "committed_at")
+    stale = materialize(newer.agg(F.count("*").alias("n_new_files")))
+    months = months_of(stale)
     counts = store_months(warehouse, archive.read(manifest, months), months, rules, listed_at) if months else {}
-    schema = struct(ARCHIVE_MONTH, committed_at=TIMESTAMP, n_new_files=LONG, n_rows=LONG)
-    return small_frame(warehouse.spark, [(*month, *stale[month], counts[month]) for month in months], schema)
+    stored = [(*month, n_rows) for month, n_rows in counts.items()]
+    return stale.join(small_frame(warehouse.spark, stored, struct(ARCHIVE_MONTH, n_rows=LONG)), MONTH_COLUMNS)
 
 
 def _write(

@@ -12,8 +12,8 @@ from airledger.operators import cleaning
 from airledger.operators.dimensions import station_rows
 from airledger.operators.paging import for_countries, taken_records, walk_pages
 from airledger.operators.versions import READING_KEY, latest_readings
+from airledger.plans.shared import table_folder
 from airledger.rules import DEFAULT_RULES, POLLUTANTS
-from airledger.runtime import new_folder
 from airledger.schemas import CLEAN_READING, FOLDER_COLUMNS
 from airledger.sources.csv_lines import parse_files
 from airledger.sources.landing import read_countries, read_raw, read_stations, read_table
@@ -29,25 +29,25 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store accepted and rejected rows apart, and list the rejected ones with the reason."""
-    rejected = exports.quarantine_readings(read_raw(spark, data_dir), output or new_folder(spark, "screened"))
+    rejected = exports.quarantine_readings(read_raw(spark, data_dir), table_folder(spark, output, "screened"))
     return rejected.select(*FOLDER_COLUMNS, "sensors_id", "datetime", "parameter", "reason")
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check each late file's key, header and lines, and put the faulty lines in quarantine."""
     files = read_table(spark, data_dir, "late_files")
-    return exports.validate_files(files, output or new_folder(spark, "faulty-lines"))
+    return exports.validate_files(files, table_folder(spark, output, "faulty_lines"))
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one reading per sensor and instant. The latest delivery wins, then the largest value."""
-    stored = replace_table(latest_readings(read_raw(spark, data_dir)), output or new_folder(spark, "deduplicated"))
+    stored = replace_table(latest_readings(read_raw(spark, data_dir)), table_folder(spark, output, "deduplicated"))
     return stored.select(*READING_KEY, "location_id", "parameter", "units", "value", "delivered_at", "n_copies")
 
 
 def upsert_late_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the late files into the de-duplicated readings, and show what that did to each reading."""
-    table = upserts.readings_table(spark, output or new_folder(spark, "readings"))
+    table = upserts.readings_table(spark, table_folder(spark, output, "merged_readings"))
     upserts.merge_readings(table, read_raw(spark, data_dir), _FIRST_LOAD)
     merged = upserts.merge_readings(table, parse_files(read_table(spark, data_dir, "late_files")), uuid.uuid4().hex)
     return merged.select(*READING_KEY, "value", "delivered_at", "change")
@@ -55,7 +55,7 @@ def upsert_late_corrections(spark: SparkSession, data_dir: str, output: str | No
 
 def upsert_stations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the later fetch into the stations of the earlier one, and show what that did to each station."""
-    table = upserts.stations_table(spark, output or new_folder(spark, "stations"))
+    table = upserts.stations_table(spark, table_folder(spark, output, "merged_stations"))
     upserts.merge_stations(table, read_stations(spark, data_dir), _FIRST_LOAD)
     replies = read_table(spark, data_dir, "station_pages")
     pages = walk_pages(for_countries(replies, read_countries(spark, data_dir)))

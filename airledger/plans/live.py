@@ -1,6 +1,7 @@
 """The streaming tables, brought up to date with the landed raw readings.
 
-Run one again with the same ``output`` to take in only the files that have landed since.
+Run one again with the same ``output`` to take in only the files that have landed since. That
+needs ``raw_readings`` to grow by new files only: rows that are landed anew would count again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airledger.operators.dimensions import monitor_ids, station_countries
 from airledger.operators.series import STATION_SERIES
-from airledger.runtime import new_folder
+from airledger.plans.shared import table_folder
 from airledger.schemas import FOLDER_COLUMNS
 from airledger.sources.landing import read_countries, read_stations, stream_raw
 from airledger.streaming import appends, summaries
@@ -16,8 +17,8 @@ from airledger.streaming import appends, summaries
 
 def stream_ingest_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the monitors' cleaned readings as their files arrive, and count what each folder has given."""
-    monitors = monitor_ids(read_stations(spark, data_dir))
-    stored = appends.ingest(stream_raw(spark, data_dir), monitors, output or new_folder(spark, "ingest")).catch_up()
+    raw, folder = stream_raw(spark, data_dir), table_folder(spark, output, "live_measurements")
+    stored = appends.ingest(raw, monitor_ids(read_stations(spark, data_dir)), folder).catch_up()
     return stored.groupBy(*FOLDER_COLUMNS).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("datetime").isNull()).alias("n_without_time"),
@@ -27,41 +28,45 @@ def stream_ingest_archive(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_enrich_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append cleaned readings, with their station's country and provider, as they arrive."""
-    stations, countries = read_stations(spark, data_dir), read_countries(spark, data_dir)
-    table = appends.enriched(stream_raw(spark, data_dir), stations, countries, output or new_folder(spark, "enriched"))
+    raw, folder = stream_raw(spark, data_dir), table_folder(spark, output, "live_enriched")
+    stored = appends.enriched(raw, read_stations(spark, data_dir), read_countries(spark, data_dir), folder).catch_up()
     reading = ["location_id", "sensors_id", "datetime", "parameter", "units", "value"]
-    return table.catch_up().select(*reading, "country_code", "provider_name", "is_monitor", "country_name")
+    return stored.select(*reading, "country_code", "provider_name", "is_monitor", "country_name")
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass each valid reading on once, even when its line or its whole file is sent again."""
-    return appends.without_repeats(stream_raw(spark, data_dir), output or new_folder(spark, "unique")).catch_up()
+    raw, folder = stream_raw(spark, data_dir), table_folder(spark, output, "unique_readings")
+    return appends.without_repeats(raw, folder).catch_up()
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep hourly station means current, setting aside readings delivered over three days late."""
-    hours = summaries.hourly_means(stream_raw(spark, data_dir), output or new_folder(spark, "hourly")).catch_up()
+    raw, folder = stream_raw(spark, data_dir), table_folder(spark, output, "hourly_means")
+    hours = summaries.hourly_means(raw, folder).catch_up()
     return hours.select(*STATION_SERIES, "hour_start", "n_readings", "mean_value", "max_value")
 
 
 def stream_sliding_country_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each country's 24-hour mean per pollutant current, for windows that start every six hours."""
-    countries = station_countries(read_stations(spark, data_dir))
-    folder = output or new_folder(spark, "windows")
-    return summaries.sliding_country_means(stream_raw(spark, data_dir), countries, folder).catch_up()
+    raw, folder = stream_raw(spark, data_dir), table_folder(spark, output, "country_means")
+    return summaries.sliding_country_means(raw, station_countries(read_stations(spark, data_dir)), folder).catch_up()
 
 
 def stream_latest_per_sensor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of current conditions: each pollutant sensor's newest valid reading."""
-    table = summaries.latest_per_sensor(stream_raw(spark, data_dir), output or new_folder(spark, "latest"))
-    return table.catch_up().select("sensors_id", "datetime", "value", "delivered_at", "n_readings")
+    raw, folder = stream_raw(spark, data_dir), table_folder(spark, output, "current_conditions")
+    newest = summaries.latest_per_sensor(raw, folder).catch_up()
+    return newest.select("sensors_id", "datetime", "value", "delivered_at", "n_readings")
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one alert per sustained spell of high pm10, no2 or ozone at a station."""
-    return summaries.threshold_alerts(stream_raw(spark, data_dir), output or new_folder(spark, "alerts")).catch_up()
+    raw, folder = stream_raw(spark, data_dir), table_folder(spark, output, "breach_spells")
+    return summaries.threshold_alerts(raw, folder).catch_up()
 
 
 def stream_pm_consistency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of the instants at which a station's pm25 is above its pm10, which cannot be."""
-    return summaries.pm_consistency(stream_raw(spark, data_dir), output or new_folder(spark, "pm-flags")).catch_up()
+    raw, folder = stream_raw(spark, data_dir), table_folder(spark, output, "pm_fractions")
+    return summaries.pm_consistency(raw, folder).catch_up()

@@ -8,9 +8,8 @@ from airledger.jobs import catalogue, etl, exports, measurements
 from airledger.operators.dimensions import monitor_ids
 from airledger.operators.enrichment import in_folders_of
 from airledger.operators.paging import for_countries, walk_pages
-from airledger.plans.shared import enriched_year, open_warehouse, with_landed_dimensions
+from airledger.plans.shared import enriched_year, open_warehouse, table_folder, with_landed_dimensions
 from airledger.rules import DEFAULT_YEAR, MONTHS
-from airledger.runtime import new_folder
 from airledger.schemas import ENRICHED_READING, MONTH_COLUMNS
 from airledger.sources.archive import TableArchive
 from airledger.sources.csv_lines import data_files
@@ -116,7 +115,7 @@ def publish_by_country_and_month(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Store a year's enriched readings by country and by their own month, and describe each slice."""
-    published = exports.publish(enriched_year(spark, data_dir, year), output or new_folder(spark, "published"))
+    published = exports.publish(enriched_year(spark, data_dir, year), table_folder(spark, output, "published"))
     return published.groupBy("country_code", "reading_month").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("location_id").alias("n_stations"),

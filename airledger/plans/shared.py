@@ -14,6 +14,11 @@ from airledger.sources.landing import read_countries, read_raw, read_stations, r
 from airledger.storage.warehouse import Warehouse
 
 
+def table_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a plan keeps a table: under ``output``, or without one in a new part of the shared folder."""
+    return f"{output.rstrip('/')}/{name}" if output else new_folder(spark, name)
+
+
 def open_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
     """The warehouse at ``output``, or an empty one in the shared folder."""
     return Warehouse(spark, output or new_folder(spark, "warehouse"))

@@ -9,7 +9,7 @@ from airledger.operators.dimensions import station_countries
 from airledger.operators.joins import lookup
 from airledger.operators.sampling import stratified_sample
 from airledger.operators.series import STATION_SERIES
-from airledger.runtime import new_folder
+from airledger.plans.shared import table_folder
 from airledger.schemas import MONTH_COLUMNS
 from airledger.sources.landing import read_raw, read_stations
 from airledger.storage.parquet import replace_table
@@ -53,7 +53,7 @@ def approx_distinct_sensor_hours(spark: SparkSession, data_dir: str, output: str
     monthly = readings.groupBy("country_code", *MONTH_COLUMNS).agg(
         F.count("*").alias("n_readings"), F.hll_sketch_agg(sensor_hour, _HLL_BUCKET_BITS).alias("sketch")
     )
-    monthly = replace_table(monthly, output or new_folder(spark, "sensor-hours"))
+    monthly = replace_table(monthly, table_folder(spark, output, "sensor_hours"))
     totals = monthly.groupBy("country_code").agg(
         F.sum("n_readings").alias("n_readings"), F.hll_union_agg("sketch").alias("sketch")
     )

@@ -17,9 +17,10 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from airledger.functions.archive_keys import RECORDS_FOLDER, station_prefix, year_prefix
 from airledger.operators.enrichment import in_folders_of
@@ -30,6 +31,8 @@ from airledger.sources.csv_lines import data_files, parse_lines, split_lines
 
 Month = tuple[int, int]
 
+_ORIGIN = [*FOLDER_COLUMNS, "delivered_at"]
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _REQUESTS_PER_TASK = 8
 _FIRST_READ_BYTES = 64 << 10
@@ -42,6 +45,9 @@ _BYTES_PER_TASK = 64 << 20
 _OPEN_COST_BYTES = 16 << 10
 _STATIONS_PER_TASK = 1000
 
+# More tasks than this would swamp Spark's scheduler, so beyond it each task gets more to do.
+_MAX_TASKS = 100_000
+
 
 class Archive(Protocol):
     """Where a load gets its raw readings."""
@@ -108,31 +114,50 @@ class CsvArchive:
 
     def read(self, manifest: DataFrame, months: Sequence[Month]) -> DataFrame:
         """The lines of the manifest's files of the given months, without each file's header."""
-        files = manifest.where(in_months(months))
-        weight = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+        files = manifest.where(in_months(months)).withColumnRenamed("last_modified", "delivered_at")
+        size = F.col("size_bytes")
+        weight, largest = files.agg(F.sum(size + _OPEN_COST_BYTES), F.max(size)).fillna(0).first()
         tasks = _task_count(manifest.sparkSession, weight / _BYTES_PER_TASK)
-        origin = [*FOLDER_COLUMNS, "delivered_at"]
-        files = files.withColumnRenamed("last_modified", "delivered_at").select("object_key", *origin)
+        blocks = self._unzip(files.where(size <= _BYTES_PER_TASK), tasks)
+        if largest > _BYTES_PER_TASK:
+            # One task must unzip a whole file, but many can share the work of parsing a huge one.
+            huge = self._unzip(files.where(size > _BYTES_PER_TASK), tasks)
+            blocks = blocks.union(huge.repartition(tasks, F.xxhash64("text")))
+        return parse_lines(split_lines(blocks, F.col("text")), *_ORIGIN, options=self.options)
+
+    def _unzip(self, files: DataFrame, tasks: int) -> DataFrame:
         # A task sees few months, and so writes few files; the hash scatters a busy station's large files.
-        spread = files.repartitionByRange(tasks, "src_year", "src_month", F.xxhash64("object_key"))
+        order = ["src_year", "src_month", F.xxhash64("object_key")]
+        spread = files.select("object_key", *_ORIGIN).repartitionByRange(tasks, *order)
         read_files = partial(_read_files, self.root, self.anonymous)
-        blocks = spread.mapInArrow(read_files, struct(pick(RAW_READING, *origin), text=STRING))
-        return parse_lines(split_lines(blocks, F.col("text")), *origin, options=self.options)
+        return spread.mapInArrow(read_files, struct(pick(RAW_READING, *_ORIGIN), text=STRING))
 
 
 def scan_csv_tree(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """All data files under ``root`` through Spark's own CSV source, with the folder columns.
+    """The raw readings in all data files under ``root``, through Spark's own CSV source.
 
     This suits a drop folder, or a file system that only Hadoop can open. It indexes every file up
     front, so use ``CsvArchive`` for the whole archive.
     """
-    reader = spark.read.schema(CSV_READING).options(header=True, recursiveFileLookup=True, **(options or {}))
-    key = F.regexp_extract("_metadata.file_path", f"/({RECORDS_FOLDER}/[^/]*/[^/]*/[^/]*/[^/]*)$", 1)
-    return data_files(reader.csv(root).withColumn("object_key", key)).drop("object_key")
+    return _csv_tree(spark.read, root, options)
+
+
+def stream_csv_tree(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """``scan_csv_tree`` as a stream of the files that arrive in a drop folder, however old they claim to be."""
+    return _csv_tree(spark.readStream.option("maxFileAge", "36500d"), root, options)
+
+
+def _csv_tree(reader: DataFrameReader | DataStreamReader, root: str, options: Mapping[str, str] | None) -> DataFrame:
+    lines = reader.schema(CSV_READING).options(header=True, recursiveFileLookup=True, **(options or {})).csv(root)
+    origin = {
+        "object_key": F.regexp_extract("_metadata.file_path", f"/({RECORDS_FOLDER}/[^/]*/[^/]*/[^/]*/[^/]*)$", 1),
+        "delivered_at": F.col("_metadata.file_modification_time"),
+    }
+    return data_files(lines.withColumns(origin)).select(*RAW_READING.names)
 
 
 def _task_count(spark: SparkSession, wanted: float) -> int:
-    return max(spark.sparkContext.defaultParallelism, math.ceil(wanted))
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(wanted), _MAX_TASKS))
 
 
 def open_folder(uri: str, anonymous: bool = False) -> tuple[fs.FileSystem, str]:

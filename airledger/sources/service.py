@@ -57,7 +57,7 @@ class CatalogueService:
     transport: Transport
     page_size: int = STATION_PAGE_SIZE
     connections: int = 4
-    attempts: int = 5
+    attempts: int = 6
     pause_seconds: float = 0.3
     backoff_seconds: float = 2.0
 

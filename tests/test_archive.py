@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from airledger.jobs.measurements import months_of
 from airledger.runtime import small_frame
@@ -78,10 +79,13 @@ def test_all_three_readers_take_damaged_files_alike(spark, tmp_path):
         assert sorted(map(repr, tuples(rows, *COLUMNS))) == sorted(map(repr, expected))
 
 
-def test_a_file_of_many_blocks_is_read_whole(spark, tmp_path):
-    put_file(tmp_path, key(1, 1), csv_text(*[line(value=number) for number in range(50_000)]))
-    values = tuples(read_all(spark, CsvArchive(str(tmp_path)), 1), "value")
-    assert values == [(float(number),) for number in range(50_000)]
+def test_a_huge_file_is_read_whole_and_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airledger.sources.archive._BYTES_PER_TASK", 50_000)
+    put_file(tmp_path, key(1, 1), csv_text(*[line(value=number) for number in range(100_000)]))
+    put_file(tmp_path, key(1, 2), csv_text(line(value=100_000)))
+    rows = read_all(spark, CsvArchive(str(tmp_path)), 1).withColumn("task", F.spark_partition_id())
+    assert tuples(rows, "value") == [(float(number),) for number in range(100_001)]
+    assert rows.where("src_month = 1").select("task").distinct().count() > 1
 
 
 def test_parser_options_are_passed_on(spark, tmp_path):

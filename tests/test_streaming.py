@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut up, and wherever they stop."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -10,17 +11,18 @@ from pyspark.errors import StreamingQueryException
 
 from airledger.plans import live, live_sql
 from airledger.plans.index import PLANS
+from airledger.sources.archive import stream_csv_tree
 from airledger.sources.landing import stream_raw
 from airledger.streaming import appends, summaries
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import add_file, at, landing, reading, tuples
+from tests.made_up import add_file, at, csv_text, key, landing, line, put_file, reading, tuples
 
 STREAMS = [name for name, plan in PLANS.items() if plan.__module__ == live.__name__]
 
 
 def forget_last_commit(output: Path) -> None:
     """Put the checkpoint back to how a stop leaves it after a batch's writes: with the batch still open."""
-    commits = output / "checkpoint" / "commits"
+    (commits,) = output.glob("*/checkpoint/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -106,6 +108,19 @@ def test_a_followed_stream_takes_in_files_as_they_land(spark, tmp_path):
     assert tuples(table.read(), "value", "n_readings") == [(5.0, 2)]
 
 
+def test_csv_files_are_streamed_from_a_drop_folder_whatever_their_age(spark, tmp_path):
+    def ingest():
+        raw, monitors = stream_csv_tree(spark, str(tmp_path / "drop")), spark.range(1, 2).toDF("location_id")
+        return tuples(appends.ingest(raw, monitors, str(tmp_path / "output")).catch_up(), "src_month", "value")
+
+    put_file(tmp_path / "drop", key(1, 2), csv_text(line(value=1), line(value=-1)))
+    put_file(tmp_path / "drop", key(2, 2), csv_text(line(value=2)))
+    assert ingest() == [(2, 1.0)]
+    put_file(tmp_path / "drop", key(1, 1), csv_text(line(value=3)))
+    os.utime(tmp_path / "drop" / key(1, 1), (at(0).timestamp(),) * 2)
+    assert ingest() == [(1, 3.0), (2, 1.0)]
+
+
 def test_a_failing_batch_is_reported(spark, tmp_path):
     add_file(tmp_path, "raw_readings", [reading()])
     table = summaries.pm_consistency(stream_raw(spark, str(tmp_path)), str(tmp_path / "output"), grain="fortnight")
