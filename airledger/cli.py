@@ -140,6 +140,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
-    result = args.job(SparkSession.builder.appName("airledger").getOrCreate(), args)
+    # Spark's default Parquet timestamp is an old type without statistics, so filters on time skip nothing.
+    builder = SparkSession.builder.config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    result = args.job(builder.appName("airledger").getOrCreate(), args)
     if result is not None:
         result.show(_ROWS_SHOWN, truncate=False)

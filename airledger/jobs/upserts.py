@@ -17,12 +17,14 @@ _NOTES = struct(change=STRING, merge_id=STRING)
 def readings_table(spark: SparkSession, path: str, grain: str = "month") -> MergedTable:
     """One row per sensor and instant."""
     columns = pick(RAW_READING, *versions.READING_KEY, *versions.READING_VERSION)
-    return MergedTable(spark, path, struct(columns, _NOTES, datetime=TIMESTAMP), "datetime", grain)
+    schema = struct(columns, _NOTES, datetime=TIMESTAMP)
+    return MergedTable(spark, path, schema, versions.READING_KEY, "datetime", grain)
 
 
 def stations_table(spark: SparkSession, path: str) -> MergedTable:
     """One row per station that any fetch has seen."""
-    return MergedTable(spark, path, struct(pick(STATION, "location_id", *versions.STATION_VERSION), _NOTES))
+    schema = struct(pick(STATION, "location_id", *versions.STATION_VERSION), _NOTES)
+    return MergedTable(spark, path, schema, ["location_id"])
 
 
 def merge_readings(table: MergedTable, raw: DataFrame, merge_id: str) -> DataFrame:

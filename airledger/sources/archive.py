@@ -24,7 +24,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from airledger.functions.archive_keys import RECORDS_FOLDER, station_prefix, year_prefix
 from airledger.operators.enrichment import in_folders_of
-from airledger.operators.joins import lookup
 from airledger.runtime import materialize
 from airledger.schemas import ARCHIVE_OBJECT, CSV_READING, FOLDER_COLUMNS, RAW_READING, STRING, pick, struct
 from airledger.sources.csv_lines import data_files, parse_lines, split_lines
@@ -80,10 +79,10 @@ class TableArchive:
         return materialize(in_folders_of(folders, station_ids))
 
     def read(self, manifest: DataFrame, months: Sequence[Month]) -> DataFrame:
-        """The lines in the manifest's folders of the given months."""
+        """The lines of the manifest's stations in the given months."""
         wanted = in_months(months)
-        rows = lookup(self.rows.where(wanted), manifest.where(wanted), FOLDER_COLUMNS, "left_semi")
-        return rows.select(*RAW_READING.names)
+        stations = manifest.where(wanted).select(F.col("src_location_id").alias("location_id")).distinct()
+        return in_folders_of(self.rows.where(wanted), stations).select(*RAW_READING.names)
 
 
 @dataclass(frozen=True)

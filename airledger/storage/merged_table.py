@@ -1,7 +1,7 @@
 """Restartable upserts into a plain Parquet table."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from airledger.functions.clock import utc_period
+from airledger.operators.joins import fits_broadcast
 from airledger.runtime import small_frame
 from airledger.schemas import struct
 from airledger.storage.files import any_file, exists, read_text, write_text
@@ -18,7 +19,7 @@ from airledger.storage.parquet import gather, read_or_empty, replace_partitions,
 CURRENT = "current"
 PERIOD = "period"
 
-# Gives the new rows of some periods from their stored rows and the changes that fall in them.
+# Takes stored rows and changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -26,17 +27,20 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class MergedTable:
     """A table at ``path/current`` into which batches of changes are merged exactly once.
 
-    With a ``time_column`` the table has one partition per ``grain`` of that column, and a merge
-    reads and rewrites only the periods that it touches. Parquet cannot be overwritten while it is
-    read, so a merge writes its result to ``path/redo``, copies that into the table, and leaves a
-    marker in ``path/applied``. Whichever merge runs after a stop first completes the copy.
+    A change affects only stored rows with its ``key``, which is never null. With a ``time_column``
+    the table has one partition per ``grain`` of that column, and a merge reads and rewrites only the
+    periods that it touches. Each of ``extracts`` names a filter whose rows are kept as a table of
+    their own, at ``path/<name>``.
 
-    Each of ``extracts`` names a filter whose rows are kept as a table of their own, at ``path/<name>``.
+    Parquet cannot be overwritten while it is read. So a merge writes its result to ``path/redo``,
+    copies that into the table, and leaves a marker in ``path/applied``. Whichever merge runs after a
+    stop first completes the copy.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    key: Sequence[str]
     time_column: str | None = None
     grain: str = "month"
     extracts: Mapping[str, Column] = field(default_factory=dict)
@@ -45,75 +49,79 @@ class MergedTable:
         """The table, or one of its extracts."""
         return self._stored(name).select(*self.schema.names)
 
-    def merge(
-        self,
-        merge_id: str,
-        changes: DataFrame,
-        combine: Combine,
-        also_touches: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Merge ``changes``, unless a merge with this id is already in the table.
-
-        If a change can affect stored rows outside its own period, ``also_touches`` picks those rows
-        from the table and the changes.
+    def merge(self, merge_id: str, changes: DataFrame, combine: Combine, also_touches: Combine | None = None) -> None:
+        """Replace stored rows by what ``combine`` makes of them and ``changes``, unless this id is merged already.
+
+        If a change can affect stored rows outside its own period, ``also_touches`` picks those rows.
         """
         self._complete_redo()
         if exists(self.spark, self._marker(merge_id)):
             return
         if any_file(self.spark, f"{self.path}/applied") is None:
             # The first merge reads nothing, so it is safe to repeat and needs no second copy.
-            self._publish(combine(small_frame(self.spark, [], self.schema), changes), None, merge_id)
+            self._publish(self._combined(small_frame(self.spark, [], self.schema), changes, combine), None, merge_id)
             return
         changes = changes.persist()
         try:
             periods = self._touched_periods(changes, also_touches)
             stored = self._stored(CURRENT)
             if periods is not None:
-                stored = stored.where(F.col(PERIOD).isin([date.fromisoformat(period) for period in periods]))
-            merged = combine(stored.select(*self.schema.names), changes)
-            replace_table(merged.select(*self.schema.names), f"{self.path}/redo")
+                stored = stored.where(F.col(PERIOD).isin(periods))
+            replace_table(self._merged(stored, changes, combine), self._redo)
         finally:
             changes.unpersist()
-        write_text(self.spark, f"{self.path}/redo/_NOTE", json.dumps({"id": merge_id, "periods": periods}))
+        write_text(self.spark, f"{self._redo}/_NOTE", json.dumps({"id": merge_id, "periods": periods}, default=str))
         self._complete_redo()
 
-    def _touched_periods(self, changes: DataFrame, also_touches: Combine | None) -> list[str] | None:
+    def _touched_periods(self, changes: DataFrame, also_touches: Combine | None) -> list[date] | None:
+        """No more periods than the calendar has; ``None`` for a table without them."""
         if self.time_column is None:
             return None
         times = changes.select(self.time_column)
         if also_touches is not None:
             times = times.union(also_touches(self.read(), changes).select(self.time_column))
-        return [period.isoformat() for (period,) in times.select(self._period()).distinct().collect()]
+        return [period for (period,) in times.select(self._period()).distinct().collect()]
+
+    def _merged(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
+        """The new rows of the touched periods. While changes are few, the other rows are not shuffled."""
+        keys = changes.select(*self.key).distinct()
+        if not fits_broadcast(keys):
+            return self._combined(stored, changes, combine)
+        changed, unchanged = (stored.join(F.broadcast(keys), list(self.key), how) for how in ("left_semi", "left_anti"))
+        return unchanged.unionByName(self._combined(changed, changes, combine))
+
+    def _combined(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
+        rows = combine(stored.select(*self.schema.names), changes).select(*self.schema.names)
+        return rows if self.time_column is None else gather(rows.withColumn(PERIOD, self._period()), [PERIOD])
 
     def _complete_redo(self) -> None:
         """Copy the redo data into the table, if it was written to the end but not yet applied."""
-        path = f"{self.path}/redo"
-        if not exists(self.spark, f"{path}/_NOTE"):
+        if not exists(self.spark, f"{self._redo}/_NOTE"):
             return
         try:
-            note = json.loads(read_text(self.spark, f"{path}/_NOTE"))
+            note = json.loads(read_text(self.spark, f"{self._redo}/_NOTE"))
         except ValueError:
             return  # The stop came while the note was being written, before the table was touched.
         if not exists(self.spark, self._marker(note["id"])):
-            self._publish(read_or_empty(self.spark, path, self.schema), note["periods"], note["id"])
+            self._publish(self._stored("redo"), note["periods"], note["id"])
 
     def _publish(self, rows: DataFrame, periods: list[str] | None, merge_id: str) -> None:
         """Replace the given periods, or with ``None`` everything, and mark the merge as applied."""
-        rows = rows.select(*self.schema.names)
-        partition_by = [] if self.time_column is None else [PERIOD]
-        if partition_by:
-            rows = rows.withColumn(PERIOD, self._period())
-        for name, condition in {CURRENT: F.lit(True), **self.extracts}.items():
-            selected, path = gather(rows.where(condition), partition_by), f"{self.path}/{name}"
+
+        def replace(name: str, selected: DataFrame) -> None:
             if periods is None:
-                stored = replace_table(selected, path, partition_by)
-                rows = stored if name == CURRENT else rows
+                replace_table(selected, f"{self.path}/{name}", self._partition_by)
             else:
-                replace_partitions(selected, path, partition_by, [(date.fromisoformat(p),) for p in periods])
+                replace_partitions(selected, f"{self.path}/{name}", [PERIOD], [(period,) for period in periods])
+
+        replace(CURRENT, rows)
+        for name, condition in self.extracts.items():
+            written = self._stored(CURRENT) if periods is None else rows
+            replace(name, gather(written.where(condition), self._partition_by))
         write_text(self.spark, self._marker(merge_id))
 
     def _stored(self, name: str) -> DataFrame:
-        schema = self.schema if self.time_column is None else struct(self.schema, period=DateType())
+        schema = struct(self.schema, **dict.fromkeys(self._partition_by, DateType()))
         return read_or_empty(self.spark, f"{self.path}/{name}", schema)
 
     def _period(self) -> Column:
@@ -121,3 +129,11 @@ class MergedTable:
 
     def _marker(self, merge_id: str) -> str:
         return f"{self.path}/applied/merge-{merge_id}"
+
+    @property
+    def _partition_by(self) -> list[str]:
+        return [] if self.time_column is None else [PERIOD]
+
+    @property
+    def _redo(self) -> str:
+        return f"{self.path}/redo"

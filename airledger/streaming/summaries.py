@@ -9,7 +9,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airledger.functions.clock import epoch_hour, hour_start, within_hours
 from airledger.functions.quality import per_parameter
@@ -26,11 +25,10 @@ ALERT_THRESHOLDS = {"pm10": 100.0, "no2": 200.0, "o3": 180.0}
 _SERIES = struct(location_id=LONG, parameter=STRING)
 
 
-def _add_up(schema: StructType, **merges: Callable[[str], Column]) -> Combine:
-    """Merge rows that agree in all other columns, each of ``merges`` by its aggregate function."""
-    keys = [name for name in schema.names if name not in merges]
+def _add_up(table: MergedTable, **merges: Callable[[str], Column]) -> Combine:
+    """Merge the rows of one key, each other column by its aggregate function."""
     aggregates = [merge(name).alias(name) for name, merge in merges.items()]
-    return lambda stored, changes: stored.unionByName(changes).groupBy(*keys).agg(*aggregates)
+    return lambda stored, changes: stored.unionByName(changes).groupBy(*table.key).agg(*aggregates)
 
 
 def _with_mean(summaries: DataFrame) -> DataFrame:
@@ -43,8 +41,8 @@ def hourly_means(raw: DataFrame, folder: str, max_delay_hours: int = 72, grain:
     Readings delivered more than ``max_delay_hours`` after their instant go to ``folder/late`` instead.
     """
     schema = struct(_SERIES, hour_start=TIMESTAMP, n_readings=LONG, total=DOUBLE, max_value=DOUBLE)
-    table = MergedTable(raw.sparkSession, folder, schema, "hour_start", grain)
-    combine = _add_up(schema, n_readings=F.sum, total=F.sum, max_value=F.max)
+    table = MergedTable(raw.sparkSession, folder, schema, [*STATION_SERIES, "hour_start"], "hour_start", grain)
+    combine = _add_up(table, n_readings=F.sum, total=F.sum, max_value=F.max)
     on_time = within_hours("datetime", "delivered_at", max_delay_hours)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
@@ -72,9 +70,10 @@ def sliding_country_means(
     """Count and mean per country, pollutant and window of ``hours``. Windows start every ``step_hours``."""
     if hours % step_hours:
         raise ValueError("a window must last a whole number of steps")
-    schema = struct(country_code=STRING, parameter=STRING, window_start=TIMESTAMP, n_readings=LONG, total=DOUBLE)
-    table = MergedTable(raw.sparkSession, folder, schema, "window_start", grain)
-    combine = _add_up(schema, n_readings=F.sum, total=F.sum)
+    key = struct(country_code=STRING, parameter=STRING, window_start=TIMESTAMP)
+    schema = struct(key, n_readings=LONG, total=DOUBLE)
+    table = MergedTable(raw.sparkSession, folder, schema, key.names, "window_start", grain)
+    combine = _add_up(table, n_readings=F.sum, total=F.sum)
     step = hour_start(F.floor(epoch_hour("datetime") / step_hours) * step_hours).alias("step")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +93,7 @@ def latest_per_sensor(raw: DataFrame, folder: str) -> LiveTable:
     """Each pollutant sensor's newest reading: by instant, then delivery, then value."""
     reading = struct(datetime=TIMESTAMP, delivered_at=TIMESTAMP, value=DOUBLE)
     schema = struct(struct(sensors_id=LONG), reading, n_readings=LONG)
-    table = MergedTable(raw.sparkSession, folder, schema)
+    table = MergedTable(raw.sparkSession, folder, schema, ["sensors_id"])
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         sensors = stored.unionByName(changes).groupBy("sensors_id")
@@ -122,7 +121,7 @@ def threshold_alerts(
     """
     schema = struct(_SERIES, first_time=TIMESTAMP, last_time=TIMESTAMP, n_readings=LONG, peak_value=DOUBLE)
     sustained = F.col("last_time") >= F.col("first_time") + F.make_dt_interval(hours=F.lit(min_hours))
-    table = MergedTable(raw.sparkSession, folder, schema, "last_time", grain, {"alerts": sustained})
+    table = MergedTable(raw.sparkSession, folder, schema, STATION_SERIES, "last_time", grain, {"alerts": sustained})
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return merge_spells(stored.unionByName(changes), STATION_SERIES, max_gap_hours)
@@ -151,8 +150,9 @@ def pm_consistency(raw: DataFrame, folder: str, grain: str = "week") -> LiveTabl
     """
     fractions = ["pm25", "pm10"]
     schema = struct(location_id=LONG, datetime=TIMESTAMP, pm25=DOUBLE, pm10=DOUBLE)
-    table = MergedTable(raw.sparkSession, folder, schema, "datetime", grain, {"flags": F.col("pm25") > F.col("pm10")})
-    combine = _add_up(schema, pm25=F.max, pm10=F.max)
+    flags = {"flags": F.col("pm25") > F.col("pm10")}
+    table = MergedTable(raw.sparkSession, folder, schema, ["location_id", "datetime"], "datetime", grain, flags)
+    combine = _add_up(table, pm25=F.max, pm10=F.max)
     columns = [F.when(F.col("parameter") == name, F.col("value")).alias(name) for name in fractions]
 
     def take_in(batch: DataFrame, batch_id: int) -> None:

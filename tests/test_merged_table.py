@@ -28,7 +28,7 @@ def counts_in(rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return MergedTable(spark, str(tmp_path), COUNTS, "time", "day", {"odd": F.col("n") % 2 == 1})
+    return MergedTable(spark, str(tmp_path), COUNTS, ["time"], "time", "day", {"odd": F.col("n") % 2 == 1})
 
 
 def stop_at(monkeypatch, function, ending, before=lambda: None):
@@ -83,12 +83,12 @@ def test_another_merge_first_repairs_a_half_replaced_table(table, monkeypatch, t
     assert counts_in(table.read()) == {0: 1, 1: 12}
 
 
-def test_corrections_win_by_delivery_whatever_the_order_of_merging(spark, tmp_path):
+def test_corrections_win_by_delivery_whatever_the_order_of_merging(either_spark, tmp_path):
     def delivery(days, *values):
         rows = [reading(at(hour), value, delivered_at=START + timedelta(days)) for hour, value in enumerate(values)]
-        return frame(spark, "raw_readings", rows)
+        return frame(either_spark, "raw_readings", rows)
 
-    table = upserts.readings_table(spark, str(tmp_path))
+    table = upserts.readings_table(either_spark, str(tmp_path))
     upserts.merge_readings(table, delivery(2, 5.0, 5.0, 5.0), "first")
     merged = upserts.merge_readings(table, delivery(3, 1.0, 5.0, -999.0, 7.0), "second")
     assert [row[1:] for row in tuples(merged, "datetime", "value", "change")] == [
