@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from airledger.functions.archive_keys import key_station
 from airledger.functions.clock import parse_instant
 from airledger.schemas import CSV_READING, STRING, struct
-from airledger.sources.csv_lines import HEADER, after_header, first_line, split_lines
+from airledger.sources.csv_lines import HEADER, PARSER_OPTIONS, after_header, first_line, split_lines
 
 FAULTS = ("wrong_width", "bad_number", "bad_time")
 
@@ -20,8 +20,8 @@ _AS_TEXT = struct(**dict.fromkeys([*CSV_READING.names, "corrupt"], STRING)).simp
 def check_lines(files: DataFrame) -> DataFrame:
     """Each ``line`` after a file's header, with its ``object_key`` and one flag per kind of fault."""
     parses = F.struct(
-        F.from_csv("line", _AS_TEXT, {"columnNameOfCorruptRecord": "corrupt"}).alias("text"),
-        F.from_csv("line", CSV_READING.simpleString()).alias("typed"),
+        F.from_csv("line", _AS_TEXT, PARSER_OPTIONS | {"columnNameOfCorruptRecord": "corrupt"}).alias("text"),
+        F.from_csv("line", CSV_READING.simpleString(), PARSER_OPTIONS).alias("typed"),
     )
     lines = split_lines(files, after_header("content")).select("object_key", "line", F.inline(F.array(parses)))
     text, typed = F.col("text"), F.col("typed")

@@ -26,7 +26,7 @@ from airledger.functions.archive_keys import RECORDS_FOLDER, station_prefix, yea
 from airledger.operators.enrichment import in_folders_of
 from airledger.runtime import materialize
 from airledger.schemas import ARCHIVE_OBJECT, CSV_READING, FOLDER_COLUMNS, RAW_READING, STRING, pick, struct
-from airledger.sources.csv_lines import data_files, parse_lines, split_lines
+from airledger.sources.csv_lines import PARSER_OPTIONS, data_files, parse_lines, split_lines
 
 Month = tuple[int, int]
 
@@ -147,7 +147,8 @@ def stream_csv_tree(spark: SparkSession, root: str, options: Mapping[str, str] |
 
 
 def _csv_tree(reader: DataFrameReader | DataStreamReader, root: str, options: Mapping[str, str] | None) -> DataFrame:
-    lines = reader.schema(CSV_READING).options(header=True, recursiveFileLookup=True, **(options or {})).csv(root)
+    reader = reader.schema(CSV_READING).options(**{**PARSER_OPTIONS, **(options or {})})
+    lines = reader.csv(root, header=True, recursiveFileLookup=True)
     origin = {
         "object_key": F.regexp_extract("_metadata.file_path", f"/({RECORDS_FOLDER}/[^/]*/[^/]*/[^/]*/[^/]*)$", 1),
         "delivered_at": F.col("_metadata.file_modification_time"),
@@ -161,12 +162,14 @@ def _task_count(spark: SparkSession, wanted: float) -> int:
 
 def open_folder(uri: str, anonymous: bool = False) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of an absolute path or URI, and the folder's path in it."""
-    scheme, separator, rest = uri.partition("://")
-    if separator and scheme in ("s3", "s3a"):
-        region = fs.resolve_s3_region(rest.partition("/")[0])
-        return fs.S3FileSystem(anonymous=anonymous, region=region), rest.rstrip("/")
-    files, path = fs.FileSystem.from_uri(uri)
-    return files, path.rstrip("/")
+    scheme, _, rest = uri.rstrip("/").partition(":")
+    if scheme in ("s3", "s3a"):
+        path = rest.lstrip("/")
+        return fs.S3FileSystem(anonymous=anonymous, region=fs.resolve_s3_region(path.partition("/")[0])), path
+    if scheme == "file":
+        # As in Spark, the path is taken literally and needs no percent-encoding.
+        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}"
+    return fs.FileSystem.from_uri(uri.rstrip("/"))
 
 
 def _ahead(request: Callable, names: pa.Array) -> Iterator:

@@ -14,6 +14,9 @@ from airledger.schemas import CSV_READING, FOLDER_COLUMNS
 
 HEADER = ",".join(CSV_READING.names)
 
+# Spark's parser stops the job at a line of over 20,480 fields, which a garbled file can well have.
+PARSER_OPTIONS = {"maxColumns": "1000000"}
+
 _LEADING_BLANK_LINES = r"\A(?:[ \t\r]*+\n)*+"
 
 
@@ -43,7 +46,7 @@ def split_lines(frame: DataFrame, text: Column) -> DataFrame:
 def parse_lines(lines: DataFrame, *keep: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """The nine fields of each ``line``, followed by the columns in ``keep``."""
     # Expanding through a generator keeps later filters from parsing the line once per field they use.
-    fields = F.inline(F.array(F.from_csv("line", CSV_READING.simpleString(), dict(options or {}))))
+    fields = F.inline(F.array(F.from_csv("line", CSV_READING.simpleString(), {**PARSER_OPTIONS, **(options or {})})))
     return lines.select(fields, *keep)
 
 

@@ -34,8 +34,8 @@ def test_only_the_data_files_of_the_wanted_stations_and_year_are_found(spark, tm
         key(1, 1, "old/a.csv.gz"),
     ]
     for name in [*wanted, *others, "records/csv.gz/locationid=1/year=2023/index.json"]:
-        put_file(tmp_path, name, csv_text(line()))
-    manifest = CsvArchive(f"file://{tmp_path}/").find(ids(spark, 1, 1, 2, 2**32 + 1), 2023)
+        put_file(tmp_path / "the archive", name, csv_text(line()))
+    manifest = CsvArchive(f"file://{tmp_path}/the archive/").find(ids(spark, 1, 1, 2, 2**32 + 1), 2023)
     assert tuples(manifest, "object_key") == sorted((name,) for name in wanted)
 
 
@@ -45,7 +45,7 @@ def test_all_three_readers_take_damaged_files_alike(spark, tmp_path):
         'x1,1.5,"",,north,,,,"12,5"',
         "",
         "1,10",
-        line() + ",extra",
+        line() + ",extra" * 30_000,
         HEADER,
     ]
     files = {
