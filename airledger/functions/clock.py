@@ -3,6 +3,8 @@
 Calendar parts are worked out from the epoch, so no result depends on the session's time zone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,19 +13,18 @@ HOURS_PER_DAY = 24
 MICROS_PER_SECOND = 1_000_000
 
 
-def _part(text: Column, start: int, length: int) -> Column:
-    """A substring by byte position, which spares Spark counting characters. Times are ASCII."""
-    return F.substring(text.cast("binary"), start, length).cast("string")
-
+def _slicer(text: Column) -> Callable[[int, int], Column]:
+    """Substrings of ``text`` by byte position, which spares Spark counting characters. Times are ASCII."""
+    encoded = text.cast("binary")
+    return lambda start, length: F.substring(encoded, start, length).cast("string")
 
-def _has_offset(text: Column) -> Column:
-    return _part(text, -6, 1).isin("+", "-")
 
-
-def _offset(text: Column) -> Column:
-    """The minutes in a closing ``±hh:mm``."""
-    size = _part(text, -5, 2).try_cast("int") * 60 + _part(text, -2, 2).try_cast("int")
-    return size * F.when(_part(text, -6, 1) == "-", -1).otherwise(1)
+def _written_offset(text: Column) -> Column:
+    """The minutes in a closing ``±hh:mm``, or null."""
+    part = _slicer(text)
+    sign = part(-6, 1)
+    size = part(-5, 2).try_cast("int") * 60 + part(-2, 2).try_cast("int")
+    return F.when(sign == "+", 1).when(sign == "-", -1) * size
 
 
 def parse_instant(text: Column | str) -> Column:
@@ -33,24 +34,21 @@ def parse_instant(text: Column | str) -> Column:
     whole seconds it is given only the clock time, and the offset is subtracted afterwards.
     """
     text = F.trim(text)
-    length = F.octet_length(text)
-    clock = _part(text, 1, 19).try_cast("timestamp_ntz")
-    seconds = (clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
-    offset = F.when((length == 25) & _has_offset(text), _offset(text))
-    offset = offset.when((length == 19) | ((length == 20) & text.endswith("Z")), 0)
-    zoned = F.when(_has_offset(text) | text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z")))
+    part, length, in_utc, written = _slicer(text), F.octet_length(text), text.endswith("Z"), _written_offset(text)
+    clock = part(1, 19).try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    offset = F.when(length == 25, written).when(length == F.when(in_utc, 20).otherwise(19), 0)
+    zoned = F.when(in_utc | written.isNotNull(), text).otherwise(F.concat(text, F.lit("Z")))
     return (
         # The cast alone would also accept a bare year or date.
-        F.when(_part(text, 17, 1) != ":", None)
-        .when(_part(text, 20, 1) == ".", zoned.try_cast("timestamp"))
-        .otherwise(F.timestamp_seconds(seconds - offset * 60))
+        F.when(part(17, 1) != ":", None)
+        .when(part(20, 1) == ".", zoned.try_cast("timestamp"))
+        .otherwise(F.timestamp_seconds(clock.cast("long") - offset * 60))
     )
 
 
 def offset_minutes(text: Column | str) -> Column:
     """The UTC offset written in a readable time, negative west of Greenwich."""
-    text = F.trim(text)
-    return F.when(_has_offset(text), _offset(text)).otherwise(0)
+    return F.coalesce(_written_offset(F.trim(text)), F.lit(0))
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
@@ -104,10 +102,10 @@ def utc_month(instant: Column | str) -> Column:
 
 
 def utc_period(instant: Column | str, grain: str) -> Column:
-    """The first day of the instant's ``day``, ``week``, ``month`` or ``year`` in UTC."""
+    """The first day of the instant's ``day``, ``week``, ``month`` or ``year`` in UTC, as a folder name."""
     if grain not in ("day", "week", "month", "year"):
         raise ValueError(f"unknown period {grain!r}")
-    return utc_date(instant) if grain == "day" else F.trunc(utc_date(instant), grain)
+    return (utc_date(instant) if grain == "day" else F.trunc(utc_date(instant), grain)).cast("string")
 
 
 def count_hours_of_day(instant: Column | str) -> Column:

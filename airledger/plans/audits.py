@@ -18,12 +18,21 @@ from airledger.sources.landing import read_countries, read_raw, read_stations, r
 
 
 def station_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per paged walk, whether it was ``complete``, ``failed`` on a page, or has a page ``missing``."""
+    """Per paged walk, whether it was ``complete``, ``failed`` on a page, or has a page ``missing``.
+
+    An error page has no results, and so looks just like the end of a list unless the status is checked.
+    ``n_pages`` and ``n_records`` count what is taken; ``n_replies`` and ``n_failed`` count all
+    attempts.
+    """
     return audit_walks(walk_pages(read_table(spark, data_dir, "station_pages")))
 
 
 def network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stations, monitors and sensors measure each pollutant in each country."""
+    """How many stations, monitors and sensors measure each pollutant in each country.
+
+    It shows where a country's figures rest on few instruments. Ids count once however often they are
+    listed.
+    """
     sensors = pollutant_sensors(sensor_rows(read_table(spark, data_dir, "api_stations"), "country", "is_monitor"))
     return sensors.groupBy(F.col("country.code").alias("country_code"), F.col("param").alias("parameter")).agg(
         F.count_distinct("location_id").alias("n_stations"),
@@ -40,7 +49,11 @@ def _per_provider(rows: DataFrame, data_dir: str, keys: list[str], counts: dict[
 
 
 def cleaning_loss_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each provider loses to each cleaning rule, per parameter."""
+    """How many rows each provider loses to each cleaning rule, per parameter.
+
+    A provider that loses many has a systematic problem, such as an error code or wrong units. ``n_raw``
+    splits into ``n_null``, ``n_negative``, ``n_above`` and ``n_kept``.
+    """
     reason = F.col("reason")
     counts = {
         "n_raw": F.count("*"),
@@ -97,7 +110,10 @@ def reading_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated station ids and country codes, which multiply enriched rows, and the readings they touch."""
+    """The repeated station ids and country codes, which multiply enriched rows, and the readings they touch.
+
+    ``n_variants`` above 1 means that the records disagree, so the copies of a reading differ as well.
+    """
     stations = read_stations(spark, data_dir)
     by_station = valid(read_raw(spark, data_dir)).groupBy("location_id").agg(F.count("*").alias("n_readings"))
     by_country = by_station.join(station_countries(stations), "location_id").groupBy("country_code").agg(

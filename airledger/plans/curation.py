@@ -23,30 +23,50 @@ _FIRST_LOAD = "first-load"
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading within range, with its instant and UTC calendar columns."""
+    """Every reading within range, with its instant and UTC calendar columns.
+
+    Negative values are error codes and values above the ceiling are instrument faults; either would
+    wreck a mean. Repeats stay, and so do rows whose time is unreadable, with nulls.
+    """
     return cleaning.clean(read_raw(spark, data_dir)).select(*CLEAN_READING.names)
 
 
 def quarantine_rejected_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store accepted and rejected rows apart, and list the rejected ones with the reason."""
+    """Store accepted and rejected rows apart, and list the rejected ones with the reason.
+
+    The two tables together hold every raw row once, so a provider can be shown exactly what was
+    dropped.
+    """
     rejected = exports.quarantine_readings(read_raw(spark, data_dir), table_folder(spark, output, "screened"))
     return rejected.select(*FOLDER_COLUMNS, "sensors_id", "datetime", "parameter", "reason")
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check each late file's key, header and lines, and put the faulty lines in quarantine."""
+    """Check each late file's key, header and lines, and put the faulty lines in quarantine.
+
+    The load turns a damaged field into null without a word; this says how much of that a delivery would
+    cause. A line of the right width can count as both a bad number and a bad time.
+    """
     files = read_table(spark, data_dir, "late_files")
     return exports.validate_files(files, table_folder(spark, output, "faulty_lines"))
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one reading per sensor and instant. The latest delivery wins, then the largest value."""
+    """Store one reading per sensor and instant. The latest delivery wins, then the largest value.
+
+    Providers repeat lines and send whole files again, sometimes revised. ``n_copies`` says how many
+    valid rows stood for the reading.
+    """
     stored = replace_table(latest_readings(read_raw(spark, data_dir)), table_folder(spark, output, "deduplicated"))
     return stored.select(*READING_KEY, "location_id", "parameter", "units", "value", "delivered_at", "n_copies")
 
 
 def upsert_late_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the late files into the de-duplicated readings, and show what that did to each reading."""
+    """Merge the late files into the de-duplicated readings, and show what that did to each reading.
+
+    Only the months that the files touch are rewritten. Nothing is deleted, and an invalid line changes
+    nothing.
+    """
     table = upserts.readings_table(spark, table_folder(spark, output, "merged_readings"))
     upserts.merge_readings(table, read_raw(spark, data_dir), _FIRST_LOAD)
     merged = upserts.merge_readings(table, parse_files(read_table(spark, data_dir, "late_files")), uuid.uuid4().hex)
@@ -54,7 +74,11 @@ def upsert_late_corrections(spark: SparkSession, data_dir: str, output: str | No
 
 
 def upsert_stations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the later fetch into the stations of the earlier one, and show what that did to each station."""
+    """Merge the later fetch into the stations of the earlier one, and show what that did to each station.
+
+    Replacing the table would orphan the readings of stations that have left the catalogue; here they
+    stay, marked ``absent``.
+    """
     table = upserts.stations_table(spark, table_folder(spark, output, "merged_stations"))
     upserts.merge_stations(table, read_stations(spark, data_dir), _FIRST_LOAD)
     replies = read_table(spark, data_dir, "station_pages")
@@ -63,7 +87,11 @@ def upsert_stations(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def normalize_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid pollutant readings with ``value_ugm3``, which is null where the units cannot be converted."""
+    """Valid pollutant readings with ``value_ugm3``, which is null where the units cannot be converted.
+
+    Gases come in ppb, ppm, mg/m³ and three spellings of µg/m³, which cannot be compared as they are.
+    Ceilings apply to the original value.
+    """
     raw = read_raw(spark, data_dir).where(F.col("parameter").isin(*POLLUTANTS))
     return cleaning.parse_time(cleaning.valid(raw)).select(
         "location_id", "sensors_id", "datetime", "parameter", "units", "value", micrograms().alias("value_ugm3")
@@ -71,7 +99,10 @@ def normalize_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_time_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings with the date, hour and weekend flag of the station's own clock, as it wrote them."""
+    """Valid readings with the date, hour and weekend flag of the station's own clock, as it wrote them.
+
+    Rush hours and weekends follow local time, whereas the standard calendar columns are in UTC.
+    """
     raw = cleaning.valid(read_raw(spark, data_dir)).withColumn("offset_minutes", offset_minutes("datetime"))
     local_hour = F.floor((F.unix_seconds("datetime") + F.col("offset_minutes") * 60) / SECONDS_PER_HOUR)
     return cleaning.timed(raw).select(

@@ -37,7 +37,10 @@ def _in_cells(readings: DataFrame) -> DataFrame:
 
 
 def nearest_monitor(spark: SparkSession, data_dir: str, km: float = 50.0) -> DataFrame:
-    """For each other station, the closest regulatory monitor within ``km``, if there is one."""
+    """For each other station, the closest regulatory monitor within ``km``, if there is one.
+
+    It shows which low-cost devices can be checked at all. Ties go to the smaller id.
+    """
     positions = materialize(_positions(spark, data_dir))
     devices = positions.where(~F.col("is_monitor"))
     nearest = materialize(nearest_within(devices, monitor_targets(positions), km))
@@ -47,7 +50,10 @@ def nearest_monitor(spark: SparkSession, data_dir: str, km: float = 50.0) -> Dat
 
 
 def low_cost_vs_monitor(spark: SparkSession, data_dir: str, km: float = 1.0) -> DataFrame:
-    """Each low-cost device's pm25 against each monitor within ``km``, over the hours that both report."""
+    """Each low-cost device's pm25 against each monitor within ``km``, over the hours that both report.
+
+    Both breathe the same air, so a ``ratio`` far from 1 is the device's bias.
+    """
     hourly = materialize(hourly_means(concentrations(read_raw(spark, data_dir), ["pm25"]), ["location_id"]))
     means = side_by_side(hourly, _positions(spark, data_dir), km).groupBy("location_id", "monitor_id").agg(
         F.count("*").alias("n_hours"), F.avg("value").alias("device_mean"), F.avg("monitor_value").alias("monitor_mean")
@@ -56,7 +62,11 @@ def low_cost_vs_monitor(spark: SparkSession, data_dir: str, km: float = 1.0) ->
 
 
 def neighbour_check(spark: SparkSession, data_dir: str, km: float = 20.0, min_neighbours: int = 2) -> DataFrame:
-    """Each station's daily pm10 against the median of its neighbours'. Over twice or under half is ``suspect``."""
+    """Each station's daily pm10 against the median of its neighbours'. Over twice or under half is ``suspect``.
+
+    Particles spread widely, so a station that parts from the others within ``km`` more likely has
+    instrument trouble than air of its own.
+    """
     readings = concentrations(read_raw(spark, data_dir), ["pm10"]).withColumn("reading_date", utc_date("datetime"))
     means = readings.groupBy("location_id", "reading_date").agg(F.avg("value").alias("value"))
     compared = neighbour_medians(means.join(_positions(spark, data_dir), "location_id"), km, ["reading_date"])
@@ -68,7 +78,11 @@ def neighbour_check(spark: SparkSession, data_dir: str, km: float = 20.0, min_ne
 
 
 def colocated_sites(spark: SparkSession, data_dir: str, km: float = 0.3) -> DataFrame:
-    """Stations joined by hops of at most ``km`` form a site, which is named after its smallest id."""
+    """Stations joined by hops of at most ``km`` form a site, which is named after its smallest id.
+
+    One place is often listed under several ids, by several providers, and would otherwise count several
+    times.
+    """
     clusters = chain_clusters(materialize(_positions(spark, data_dir)), km)
     sites = materialize(clusters.withColumnRenamed("component", "site_id"))
     sizes = sites.groupBy("site_id").agg(F.count("*").alias("site_size"))
@@ -92,7 +106,10 @@ def station_moves(spark: SparkSession, data_dir: str, min_km: float = 0.1) -> Da
 
 
 def grid_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly levels per half-degree cell, by each reading's own position. Every station weighs the same."""
+    """Monthly levels per half-degree cell, by each reading's own position. Every station weighs the same.
+
+    A station that moved counts in each cell with the readings that it made there.
+    """
     keys = ["cell_row", "cell_col", "parameter", "reading_month"]
     readings = _in_cells(concentrations(read_raw(spark, data_dir))).withColumn("reading_month", utc_month("datetime"))
     stations = readings.groupBy(*keys, "location_id").agg(F.avg("value").alias("value"))
@@ -100,7 +117,11 @@ def grid_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_pm25_map(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, km: float = 30.0) -> DataFrame:
-    """A year's mean pm25 on a quarter-degree grid, weighting stations within ``km`` by inverse squared distance."""
+    """A year's mean pm25 on a quarter-degree grid, weighting stations within ``km`` by inverse squared distance.
+
+    Nodes with no station in reach get no row. Distances under 1 km count as 1, so that no station takes
+    all the weight.
+    """
     readings = concentrations(read_raw(spark, data_dir), ["pm25"]).where(F.year(utc_date("datetime")) == year)
     levels = readings.groupBy("location_id").agg(F.avg("value").alias("level"))
     nodes = with_grid_nodes(levels.join(_positions(spark, data_dir), "location_id"), km, _NODES_PER_DEGREE)
@@ -116,7 +137,11 @@ def _cell_day_id(days: Column | int, rows: Column | int, columns: Column | int)
 
 
 def regional_smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events of pm10 above the daily limit, traced through touching half-degree cells and consecutive days."""
+    """Events of pm10 above the daily limit, traced through touching half-degree cells and consecutive days.
+
+    One weather system then shows as one event, not as hundreds of station exceedances. An event is
+    named by its earliest day and, on that day, its least row and column.
+    """
     readings = _in_cells(pollutant_readings(in_mass_units(read_raw(spark, data_dir)), ["pm10"]))
     cell_days = readings.groupBy(utc_date("datetime").alias("date"), "cell_row", "cell_col")
     means = cell_days.agg(F.avg("value").alias("mean"))

@@ -18,13 +18,20 @@ from airledger.sources.landing import read_raw, read_stations, read_table
 
 
 def archive_manifest(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The folders to read for a year: one per monitor and month with a data file."""
+    """The folders to read for a year: one per monitor and month with a data file.
+
+    Folder markers, hidden files and misspelt keys are passed over. ``n_files`` counts the folder's data
+    files.
+    """
     folder = month_prefix(*FOLDER_COLUMNS).alias("folder")
     return monitor_folders(spark, data_dir, year).select("src_location_id", "src_month", folder, "n_files")
 
 
 def archive_folders_by_month(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The size of a year's load before it runs: monitors' folders, files and bytes per month."""
+    """The size of a year's load before it runs: monitors' folders, files and bytes per month.
+
+    All twelve months are shown, so one that is missing from the archive stands out as zeros.
+    """
     sizes = monitor_folders(spark, data_dir, year).groupBy("src_month").agg(
         F.count("*").alias("n_folders"), F.sum("n_files").alias("n_files"), F.sum("total_bytes").alias("total_bytes")
     )
@@ -32,7 +39,10 @@ def archive_folders_by_month(spark: SparkSession, data_dir: str, year: int = DEF
 
 
 def reconcile_listing_with_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per folder, the files listed and the rows read, to find files that gave nothing and unlisted rows."""
+    """Per folder, the files listed and the rows read, to find files that gave nothing and unlisted rows.
+
+    ``status`` is ``no_rows``, ``not_listed`` or ``both``. Rows count before any cleaning.
+    """
     rows = read_raw(spark, data_dir).groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("n_rows"))
     folders = listed_folders(spark, data_dir).drop("total_bytes").join(rows, FOLDER_COLUMNS, "full").fillna(0)
     status = F.when(F.col("n_rows") == 0, "no_rows").when(F.col("n_files") == 0, "not_listed").otherwise("both")

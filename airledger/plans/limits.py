@@ -43,7 +43,11 @@ def _station_hours(spark: SparkSession, data_dir: str, parameter: str) -> DataFr
 
 
 def pm10_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station and year, the complete days above the daily pm10 limit, against the yearly allowance."""
+    """Per station and year, the complete days above the daily pm10 limit, against the yearly allowance.
+
+    A day is complete with 18 hourly values, and its mean is the mean of those. Other days count
+    nowhere.
+    """
     days = complete_days(_station_hours(spark, data_dir, "pm10"), ["location_id"])
     years = days.groupBy("location_id", F.year("reading_date").alias("reading_year")).agg(
         F.count("*").alias("n_days"),
@@ -54,7 +58,10 @@ def pm10_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ozone_daily_max_8h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station and day, the highest eight-hour running mean of ozone. A window needs six of its hours."""
+    """Per station and day, the highest eight-hour running mean of ozone. A window needs six of its hours.
+
+    A window belongs to the day of its last hour, so the first ones reach into the evening before.
+    """
     eight_hours = Window.partitionBy("location_id").orderBy("hour").rangeBetween(-7, 0)
     windows = _station_hours(spark, data_dir, "o3").withColumns(
         {"n_hours": F.count("*").over(eight_hours), "mean": F.avg("value").over(eight_hours)}
@@ -65,7 +72,11 @@ def ozone_daily_max_8h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
-    """Each station's runs of at least ``min_days`` complete days above the daily pm25 limit."""
+    """Each station's runs of at least ``min_days`` complete days above the daily pm25 limit.
+
+    Harm grows with the length of exposure, which single days do not show. A day without enough data
+    ends an episode.
+    """
     days = complete_days(_station_hours(spark, data_dir, "pm25"), ["location_id"])
     episodes = consecutive_runs(
         days.where(exceeds("day_mean", PM25_DAILY_LIMIT)),
@@ -85,7 +96,11 @@ def _index_level(mean: Column) -> Column:
 
 
 def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's day rated 1 to 6 by its worst hour, with the pollutant that set the level."""
+    """Each station's day rated 1 to 6 by its worst hour, with the pollutant that set the level.
+
+    One number makes stations with different instruments comparable for the public. Of several
+    pollutants at that level, the first by name is given.
+    """
     days = hourly_slots(concentrations(read_raw(spark, data_dir), list(INDEX_BOUNDS)), STATION_SERIES)
     peaks = days.withColumn("peak", F.round(F.array_max("slots"), 6))
     worst = F.min(F.struct((-_index_level(F.col("peak"))).alias("order"), "parameter"))

@@ -24,19 +24,31 @@ def _fetched_records(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 
 def load_stations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one flat row per station record in the saved pages of the European countries."""
+    """Store one flat row per station record in the saved pages of the European countries.
+
+    Each page's first good reply counts, and a walk ends at its first short or unanswered page. Walks
+    that an error cut short are logged, because their countries would otherwise just seem to have fewer
+    stations.
+    """
     warehouse = open_warehouse(spark, output)
     return catalogue.refresh_stations(warehouse, _fetched_records(warehouse, data_dir))
 
 
 def load_sensors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the pollutant sensors that the same station records list."""
+    """Store the pollutant sensors that the same station records list.
+
+    Nothing is de-duplicated, so the table shows what the catalogue really says.
+    """
     warehouse = open_warehouse(spark, output)
     return catalogue.refresh_sensors(warehouse, _fetched_records(warehouse, data_dir))
 
 
 def stations_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station records fetched per European country, with the running total in the service's order."""
+    """Station records fetched per European country, with the running total in the service's order.
+
+    It is the quickest check that a fetch brought about as much as the last one. A country without a
+    reply shows 0.
+    """
     countries = read_countries(spark, data_dir)
     pages = walk_pages(for_countries(read_table(spark, data_dir, "station_pages"), countries))
     fetched = pages.where("taken").groupBy("country_id").agg(F.sum("n_records").alias("n_stations"))
@@ -49,7 +61,11 @@ def stations_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_measurements_load(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Carry on a year's load from the landed log: skip committed months and load the others afresh."""
+    """Carry on a year's load from the landed log: skip committed months and load the others afresh.
+
+    A month that was only started may be half written, so it is loaded again. The report gives each
+    month's ``action``, the valid rows stored for it in this run, and their total.
+    """
     warehouse = open_warehouse(spark, output)
     warehouse.import_log(read_table(spark, data_dir, "load_log"))
     monitors = monitor_ids(read_stations(spark, data_dir))
@@ -57,7 +73,10 @@ def resume_measurements_load(
 
 
 def reload_stale_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Reload the committed months whose monitors have delivered files since, and report them."""
+    """Reload the committed months whose monitors have delivered files since, and report them.
+
+    The ordinary load never reopens a finished month, so this is how late files and corrections get in.
+    """
     warehouse = open_warehouse(spark, output)
     warehouse.import_log(read_table(spark, data_dir, "load_log"))
     monitors = monitor_ids(read_stations(spark, data_dir))
@@ -69,7 +88,11 @@ def reload_stale_months(spark: SparkSession, data_dir: str, output: str | None =
 def enrich_measurements(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Store a year of every station's valid readings, then its enriched table, and return that."""
+    """Store a year of every station's valid readings, then its enriched table, and return that.
+
+    Analysts then need no joins to slice by country or provider. No reading is lost: one of an unknown
+    station gets nulls.
+    """
     warehouse = with_landed_dimensions(spark, data_dir, output)
     raw = read_raw(spark, data_dir).where(F.col("src_year") == year)
     measurements.store_months(warehouse, raw, measurements.months_of(raw))
@@ -114,7 +137,11 @@ def reenrich_after_station_refresh(
 def publish_by_country_and_month(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Store a year's enriched readings by country and by their own month, and describe each slice."""
+    """Store a year's enriched readings by country and by their own month, and describe each slice.
+
+    A query on one country or month then reads only its folders. Rows without a code or a time are kept
+    under null.
+    """
     published = exports.publish(enriched_year(spark, data_dir, year), table_folder(spark, output, "published"))
     return published.groupBy("country_code", "reading_month").agg(
         F.count("*").alias("n_rows"),

@@ -24,7 +24,11 @@ def _in_countries(per_station: DataFrame, data_dir: str) -> DataFrame:
 
 
 def country_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's monthly level, with every station weighing the same, beside one and twelve months before."""
+    """Each country's monthly level, with every station weighing the same, beside one and twelve months before.
+
+    The level is the mean of the stations' monthly means, so a station that reports every minute does
+    not drown the others. A month of comparison that has no readings gives null.
+    """
     readings = concentrations(read_raw(spark, data_dir)).withColumn("reading_month", utc_month("datetime"))
     stations = readings.groupBy(*STATION_SERIES, "reading_month").agg(F.avg("value").alias("value"))
     months = _in_countries(stations, data_dir).groupBy(*_COUNTRY_SERIES, "reading_month").agg(
@@ -40,7 +44,10 @@ def country_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's mean level by day of the week and hour of the day."""
+    """Each country's mean level by day of the week and hour of the day.
+
+    It is the yardstick for whether a given hour is unusual. Sunday is day 1.
+    """
     slot = ["day_of_week", "hour_of_day"]
     stations = add_calendar(concentrations(read_raw(spark, data_dir))).groupBy(*STATION_SERIES, *slot).agg(
         F.count("*").alias("n_readings"), F.sum("value").alias("total")
@@ -53,7 +60,10 @@ def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_provider_rollup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """A year's enriched rows per pollutant and units, at ``level`` ``provider``, ``country`` and ``all``."""
+    """A year's enriched rows per pollutant and units, at ``level`` ``provider``, ``country`` and ``all``.
+
+    A null code or provider in the data is a group of its own; ``level`` tells it from a total.
+    """
     raw = read_raw(spark, data_dir).where((F.col("src_year") == year) & F.col("parameter").isin(*POLLUTANTS))
     stations = valid(raw).groupBy(*STATION_SERIES, "units").agg(
         F.count("*").alias("n_rows"), F.sum("value").alias("total"), F.max("value").alias("max_value")
@@ -74,7 +84,11 @@ def country_provider_rollup(spark: SparkSession, data_dir: str, year: int = DEFA
 def most_polluted_stations(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, places: int = 10, min_hours: int = 24
 ) -> DataFrame:
-    """Per country and pollutant, the stations with the year's highest mean of hourly values."""
+    """Per country and pollutant, the stations with the year's highest mean of hourly values.
+
+    A station needs ``min_hours`` to be ranked. Means that agree to six decimals are placed by the
+    smaller id.
+    """
     readings = concentrations(read_raw(spark, data_dir)).where(F.year(utc_date("datetime")) == year)
     stations = hourly_means(readings).groupBy(*STATION_SERIES).agg(
         F.count("*").alias("n_hours"), F.avg("value").alias("mean_value")
@@ -89,7 +103,11 @@ def most_polluted_stations(
 
 
 def station_adjusted_levels(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
-    """A daily level per pollutant that does not jump when clean or dirty stations come and go."""
+    """A daily level per pollutant that does not jump when clean or dirty stations come and go.
+
+    A plain mean over the reporting stations mixes the day's air with the choice of stations;
+    ``raw_mean`` shows it for comparison.
+    """
     readings = concentrations(read_raw(spark, data_dir)).withColumn("reading_date", utc_date("datetime"))
     days = readings.groupBy(*STATION_SERIES, "reading_date").agg(F.avg("value").alias("day_mean"))
     return adjusted_levels(days, passes)

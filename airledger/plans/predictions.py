@@ -33,26 +33,40 @@ def forecast_pm25(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) ->
 
 
 def predict_pm10_exceedance(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The chance, as seen the evening before, that a station's day breaks the pm10 limit."""
+    """The chance, as seen the evening before, that a station's day breaks the pm10 limit.
+
+    There is one case for each complete day that follows a complete day.
+    """
     hourly = hourly_means(concentrations(read_raw(spark, data_dir), ["pm10"]), ["location_id"])
     return forecasts.exceedance_chances(hourly, PM10_DAILY_LIMIT, cutoff)
 
 
 def calibrate_low_cost_pm25(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, km: float = 1.0) -> DataFrame:
-    """Every low-cost device's hourly pm25, corrected by what devices beside monitors have shown."""
+    """Every low-cost device's hourly pm25, corrected by what devices beside monitors have shown.
+
+    Optical devices read high, above all in damp air. ``monitor_value`` is shown where a monitor stands
+    within ``km``, but plays no part in the correction from ``cutoff`` on.
+    """
     hours = fine_particles.particle_hours(read_raw(spark, data_dir))
     positions = station_positions(read_stations(spark, data_dir))
     return _with_hour_start(fine_particles.calibrate(hours, positions, km, cutoff))
 
 
 def estimate_missing_pm25(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """An estimate of pm25 for every station and hour that has pm10."""
+    """An estimate of pm25 for every station and hour that has pm10.
+
+    Many stations measure only the coarse fraction. ``observed`` is shown where it exists, but plays no
+    part from ``cutoff`` on.
+    """
     hours = fine_particles.particle_hours(read_raw(spark, data_dir))
     return _with_hour_start(fine_particles.estimate_from_pm10(hours, cutoff))
 
 
 def cluster_station_profiles(spark: SparkSession, data_dir: str, k: int = 4, min_readings: int = 3) -> DataFrame:
-    """Stations grouped by their daily no2 cycle, which tells traffic sites from background ones."""
+    """Stations grouped by their daily no2 cycle, which tells traffic sites from background ones.
+
+    Profiles are scaled to a mean of 1, so that the shape decides and not the level.
+    """
 
     def shape(raw: DataFrame, crowded: bool) -> DataFrame:
         return profiles.daily_profiles(concentrations(raw, ["no2"]), min_readings, crowded=crowded)

@@ -13,7 +13,11 @@ from airledger.sources.landing import read_raw
 
 
 def sensor_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and month, the hours with a reading, their share of the month, and the full days."""
+    """Per sensor and month, the hours with a reading, their share of the month, and the full days.
+
+    A mean is only as good as its data capture. Hours count once however often the sensor reports, and a
+    full day has 18 of them.
+    """
     readings = sensor_readings(read_raw(spark, data_dir)).withColumn("date", utc_date("datetime"))
     days = readings.groupBy("sensors_id", "date").agg(count_hours_of_day("datetime").alias("hours"))
     hours_in_month = F.dayofmonth(F.last_day("reading_month")) * HOURS_PER_DAY
@@ -25,17 +29,29 @@ def sensor_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_outages(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
-    """Every pause of ``min_hours`` or more between a sensor's valid readings."""
+    """Every pause of ``min_hours`` or more between a sensor's valid readings.
+
+    A stretch of invalid values is a pause too. Nothing is reported before a sensor's first reading or
+    after its last.
+    """
     return pauses(sensor_readings(read_raw(spark, data_dir)), ["sensors_id"], min_hours)
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_hours: int = 6) -> DataFrame:
-    """Runs of at least ``min_hours`` consecutive hours in which a sensor gave one and the same value."""
+    """Runs of at least ``min_hours`` consecutive hours in which a sensor gave one and the same value.
+
+    Real air never holds still that long, but a frozen instrument's values are all within range. An hour
+    without readings ends a run.
+    """
     return flat_runs(sensor_readings(read_raw(spark, data_dir)), ["sensors_id"], min_hours)
 
 
 def robust_spikes(spark: SparkSession, data_dir: str, mads: float = 10.0, min_readings: int = 24) -> DataFrame:
-    """Readings more than ``mads`` median absolute deviations above their sensor's median for the month."""
+    """Readings more than ``mads`` median absolute deviations above their sensor's median for the month.
+
+    The median and its deviations are exact and, unlike a mean, are not moved by the spikes themselves.
+    Months with fewer than ``min_readings``, or with no spread at all, are not judged.
+    """
     series = ["sensors_id", "parameter", "units"]
 
     def find(raw: DataFrame, crowded: bool) -> DataFrame:
@@ -46,7 +62,11 @@ def robust_spikes(spark: SparkSession, data_dir: str, mads: float = 10.0, min_re
 
 
 def sigma_clipped_baselines(spark: SparkSession, data_dir: str, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
-    """Each sensor's normal level and highest normal value, found by removing its outliers again and again."""
+    """Each sensor's normal level and highest normal value, found by removing its outliers again and again.
+
+    ``highest_kept`` is a ceiling that fits the sensor, where the fixed ceilings must fit the dirtiest
+    site.
+    """
 
     def clip(raw: DataFrame, crowded: bool) -> DataFrame:
         readings = sensor_readings(in_mass_units(raw))

@@ -35,7 +35,10 @@ def _in_countries(readings: DataFrame, data_dir: str) -> DataFrame:
 
 
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile per country and pollutant, for choosing realistic ceilings."""
+    """Estimated median, 90th and 99th percentile per country and pollutant, for choosing realistic ceilings.
+
+    Each estimate is a value that occurs, and its rank is off by at most one in 5,000 readings.
+    """
     readings = _in_countries(concentrations(read_raw(spark, data_dir)), data_dir)
     estimates = F.percentile_approx("value", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
     return readings.groupBy("country_code", "parameter").agg(
@@ -62,7 +65,11 @@ def approx_distinct_sensor_hours(spark: SparkSession, data_dir: str, output: str
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw values that are suspiciously common for their parameter, such as filler and error codes."""
+    """The raw values that are suspiciously common for their parameter, such as filler and error codes.
+
+    Every value that holds 1/250 of the parameter's finite rows is listed, and none that holds under
+    1/500.
+    """
     raw = read_raw(spark, data_dir).where(F.col("parameter").isNotNull() & (F.abs("value") < float("inf")))
     value = F.when(F.col("value") == 0, 0.0).otherwise(F.col("value"))  # Minus zero is zero.
     top = F.call_function("approx_top_k", value, F.lit(_MAX_COMMON_VALUES), F.lit(_TRACKED_VALUES))
@@ -75,6 +82,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_reading_sample(spark: SparkSession, data_dir: str, size: int = 24, seed: int = 0) -> DataFrame:
-    """A repeatable, weighted sample of ``size`` readings per station and pollutant."""
+    """A repeatable, weighted sample of ``size`` readings per station and pollutant.
+
+    Every station is present and none dominates; weighting by ``weight`` gives unbiased totals.
+    """
     readings = station_readings(read_raw(spark, data_dir)).select(*STATION_SERIES, "datetime", "units", "value")
     return stratified_sample(readings, STATION_SERIES, size, seed)

@@ -20,7 +20,11 @@ COLDEST, HOTTEST = -60.0, 60.0
 
 
 def daily_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, hours, mean, extremes and exact median per station, pollutant, units and day."""
+    """Count, hours, mean, extremes and exact median per station, pollutant, units and day.
+
+    All of a station's sensors count together, each reading with the same weight. Units are kept apart,
+    not converted.
+    """
     keys = [*STATION_SERIES, "units", "reading_date"]
     statistics = {
         "n_hours": count_hours_of_day("datetime"),
@@ -39,13 +43,20 @@ def daily_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_pollutant_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per station and hour, with a column for each pollutant's mean in µg/m³."""
+    """One row per station and hour, with a column for each pollutant's mean in µg/m³.
+
+    This is the shape that models and plots want. A pollutant without a reading in that hour is null.
+    """
     matrix = hourly_matrix(concentrations(read_raw(spark, data_dir)), POLLUTANTS, F.count("*").alias("n_readings"))
     return matrix.select("location_id", hour_start(F.col("hour")).alias("hour_start"), *POLLUTANTS, "n_readings")
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str, max_hours: int = 3) -> DataFrame:
-    """Hourly means per station and pollutant, with gaps of up to ``max_hours`` bridged by a straight line."""
+    """Hourly means per station and pollutant, with gaps of up to ``max_hours`` bridged by a straight line.
+
+    Many time-series methods need a value for every hour. Bridged hours are marked ``filled``; longer
+    gaps stay wholly empty.
+    """
     series = fill_gaps(hourly_means(concentrations(read_raw(spark, data_dir))), STATION_SERIES, max_hours)
     return series.select(*STATION_SERIES, hour_start(F.col("hour")).alias("hour_start"), "value", "filled")
 
@@ -63,7 +74,11 @@ def weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pollutant_correlations(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:
-    """Pearson's correlation of each two pollutants' hourly means at each station; null if either is flat."""
+    """Pearson's correlation of each two pollutants' hourly means at each station; null if either is flat.
+
+    Pollutants from one source move together, so the pattern tells what surrounds a station. A pair
+    needs ``min_hours`` in common.
+    """
     pairs = [
         F.struct(F.lit(pair).alias("pair"), F.col(first).alias("a"), F.col(second).alias("b"))
         for pair, (first, second) in enumerate(combinations(sorted(POLLUTANTS), 2))
@@ -82,7 +97,11 @@ def pollutant_correlations(spark: SparkSession, data_dir: str, min_hours: int =
 
 
 def attach_temperature(spark: SparkSession, data_dir: str, max_age_hours: int = 3) -> DataFrame:
-    """Pollutant readings with their station's latest temperature, if it is at most ``max_age_hours`` old."""
+    """Pollutant readings with their station's latest temperature, if it is at most ``max_age_hours`` old.
+
+    Temperature drives both pollution and the bias of cheap sensors. It is taken from the raw rows, so
+    that frost counts. A reading without one keeps its row, with nulls.
+    """
     is_temperature = (F.col("parameter") == "temperature") & (F.col("units") == "c")
 
     def attach(raw: DataFrame, crowded: bool) -> DataFrame:

@@ -127,7 +127,7 @@ def _readings_per(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 
 def readings_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings per UTC hour of the day. Null stands for unreadable times, here and below."""
+    """Valid readings per UTC hour of the day. Those with an unreadable time count under null."""
     return _readings_per(spark, data_dir, "hour_of_day")
 
 

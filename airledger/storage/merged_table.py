@@ -3,16 +3,15 @@
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from airledger.functions.clock import utc_period
 from airledger.operators.joins import fits_broadcast
 from airledger.runtime import small_frame
-from airledger.schemas import struct
+from airledger.schemas import STRING, struct
 from airledger.storage.files import any_file, exists, read_text, write_text
 from airledger.storage.parquet import gather, read_or_empty, replace_partitions, replace_table
 
@@ -70,10 +69,10 @@ class MergedTable:
             replace_table(self._merged(stored, changes, combine), self._redo)
         finally:
             changes.unpersist()
-        write_text(self.spark, f"{self._redo}/_NOTE", json.dumps({"id": merge_id, "periods": periods}, default=str))
+        write_text(self.spark, f"{self._redo}/_NOTE", json.dumps({"id": merge_id, "periods": periods}))
         self._complete_redo()
 
-    def _touched_periods(self, changes: DataFrame, also_touches: Combine | None) -> list[date] | None:
+    def _touched_periods(self, changes: DataFrame, also_touches: Combine | None) -> list[str] | None:
         """No more periods than the calendar has; ``None`` for a table without them."""
         if self.time_column is None:
             return None
@@ -121,7 +120,7 @@ class MergedTable:
         write_text(self.spark, self._marker(merge_id))
 
     def _stored(self, name: str) -> DataFrame:
-        schema = struct(self.schema, **dict.fromkeys(self._partition_by, DateType()))
+        schema = struct(self.schema, **dict.fromkeys(self._partition_by, STRING))
         return read_or_empty(self.spark, f"{self.path}/{name}", schema)
 
     def _period(self) -> Column:

@@ -95,6 +95,16 @@ def test_a_file_sent_again_adds_only_its_revised_values(spark, tmp_path):
     assert tuples(feed(reading("2023-03-15T01:00:00+01:00"), reading(value=11.0)), "value") == [(10.0,), (11.0,)]
 
 
+def test_a_clock_at_the_edge_of_the_calendar_does_not_stop_a_stream(spark, tmp_path):
+    edges = [reading("0001-01-01T00:00:00+01:00"), reading("9999-12-31T23:00:00-06:00")]
+    for name, build in (("unique", appends.without_repeats), ("pm", summaries.pm_consistency)):
+        feed = feeder(spark, tmp_path / name, build)
+        feed(*edges)
+        assert feed(
+            *[row | {"parameter": "pm10", "value": 1.0} for row in edges]
+        ).count() == {"unique": 4, "pm": 2}[name]
+
+
 def test_a_followed_stream_takes_in_files_as_they_land(spark, tmp_path):
     add_file(tmp_path, "raw_readings", [reading(at(5), 5.0)])
     table = summaries.latest_per_sensor(stream_raw(spark, str(tmp_path)), str(tmp_path / "output"))
