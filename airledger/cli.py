@@ -14,6 +14,7 @@ from airledger.operators.dimensions import monitor_ids
 from airledger.plans.index import PLANS
 from airledger.rules import DEFAULT_YEAR
 from airledger.sources.archive import CsvArchive
+from airledger.sources.replies import ServiceError
 from airledger.sources.service import CatalogueService, HttpTransport
 from airledger.storage.warehouse import Warehouse
 
@@ -142,6 +143,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("airledger").setLevel(logging.INFO)
     # Spark's default Parquet timestamp is an old type without statistics, so filters on time skip nothing.
     builder = SparkSession.builder.config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    result = args.job(builder.appName("airledger").getOrCreate(), args)
+    try:
+        result = args.job(builder.appName("airledger").getOrCreate(), args)
+    except ServiceError as error:
+        raise SystemExit(f"the catalogue could not be fetched whole: {error}") from error
     if result is not None:
         result.show(_ROWS_SHOWN, truncate=False)

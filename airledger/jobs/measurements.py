@@ -70,6 +70,8 @@ def load_pending(
         without_lines = set(empty) - set(months_of(archive.read(manifest, empty))) if empty else set()
         finished = {month: n_rows for month, n_rows in counts.items() if month not in without_lines}
         warehouse.log(COMMITTED, finished, listed_at)
+        for (src_year, src_month), n_rows in finished.items():
+            logger.info("committed %d-%02d with %d valid rows", src_year, src_month, n_rows)
         loaded |= finished
     logger.info("loaded %d valid rows in %d months", sum(loaded.values()), len(loaded))
     return loaded

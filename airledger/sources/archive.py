@@ -25,7 +25,16 @@ from pyspark.sql.streaming import DataStreamReader
 from airledger.functions.archive_keys import RECORDS_FOLDER, station_prefix, year_prefix
 from airledger.operators.enrichment import in_folders_of
 from airledger.runtime import materialize
-from airledger.schemas import ARCHIVE_OBJECT, CSV_READING, FOLDER_COLUMNS, RAW_READING, STRING, pick, struct
+from airledger.schemas import (
+    ARCHIVE_OBJECT,
+    CSV_READING,
+    FOLDER_COLUMNS,
+    MONTH_COLUMNS,
+    RAW_READING,
+    STRING,
+    pick,
+    struct,
+)
 from airledger.sources.csv_lines import PARSER_OPTIONS, data_files, parse_lines, split_lines
 
 Month = tuple[int, int]
@@ -115,22 +124,22 @@ class CsvArchive:
         """The lines of the manifest's files of the given months, without each file's header."""
         files = manifest.where(in_months(months)).withColumnRenamed("last_modified", "delivered_at")
         size = F.col("size_bytes")
-        weight, largest = files.agg(F.sum(size + _OPEN_COST_BYTES), F.max(size)).fillna(0).first()
-        tasks = _task_count(manifest.sparkSession, weight / _BYTES_PER_TASK)
-        blocks = self._unzip(files.where(size <= _BYTES_PER_TASK), tasks)
-        if largest > _BYTES_PER_TASK:
+        per_month = files.groupBy(*MONTH_COLUMNS).agg(F.sum(size + _OPEN_COST_BYTES), F.max(size)).collect()
+        weights = {(year, month): weight for year, month, weight, _ in per_month}
+        tasks = _task_count(manifest.sparkSession, sum(weights.values()) / _BYTES_PER_TASK)
+        task = _task_of_file(weights, tasks)
+
+        def unzip(chosen: Column) -> DataFrame:
+            spread = files.where(chosen).select("object_key", *_ORIGIN).repartitionById(tasks, task)
+            read_files = partial(_read_files, self.root, self.anonymous)
+            return spread.mapInArrow(read_files, struct(pick(RAW_READING, *_ORIGIN), text=STRING))
+
+        blocks = unzip(size <= _BYTES_PER_TASK)
+        if any(largest > _BYTES_PER_TASK for *_, largest in per_month):
             # One task must unzip a whole file, but many can share the work of parsing a huge one.
-            huge = self._unzip(files.where(size > _BYTES_PER_TASK), tasks)
-            blocks = blocks.union(huge.repartition(tasks, F.xxhash64("text")))
+            blocks = blocks.union(unzip(size > _BYTES_PER_TASK).repartition(tasks, F.xxhash64("text")))
         return parse_lines(split_lines(blocks, F.col("text")), *_ORIGIN, options=self.options)
 
-    def _unzip(self, files: DataFrame, tasks: int) -> DataFrame:
-        # A task sees few months, and so writes few files; the hash scatters a busy station's large files.
-        order = ["src_year", "src_month", F.xxhash64("object_key")]
-        spread = files.select("object_key", *_ORIGIN).repartitionByRange(tasks, *order)
-        read_files = partial(_read_files, self.root, self.anonymous)
-        return spread.mapInArrow(read_files, struct(pick(RAW_READING, *_ORIGIN), text=STRING))
-
 
 def scan_csv_tree(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """The raw readings in all data files under ``root``, through Spark's own CSV source.
@@ -160,6 +169,19 @@ def _task_count(spark: SparkSession, wanted: float) -> int:
     return max(spark.sparkContext.defaultParallelism, min(math.ceil(wanted), _MAX_TASKS))
 
 
+def _task_of_file(weights: Mapping[Month, int], tasks: int) -> Column:
+    """Give each month a run of tasks in proportion to its bytes, and scatter its files over them.
+
+    So a task sees few months and writes few files, and a busy station's large files do not meet.
+    """
+    scatter = F.shiftrightunsigned(F.xxhash64("object_key"), 32) / 2**32
+    total, before, places = sum(weights.values()), 0, []
+    for month, weight in sorted(weights.items()):
+        places.append(F.when(in_months([month]), (before + scatter * weight) / total))
+        before += weight
+    return (F.coalesce(*places, F.lit(0.0)) * tasks).cast("int")
+
+
 def open_folder(uri: str, anonymous: bool = False) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of an absolute path or URI, and the folder's path in it."""
     scheme, _, rest = uri.rstrip("/").partition(":")

@@ -88,6 +88,17 @@ def test_a_huge_file_is_read_whole_and_parsed_by_several_tasks(spark, tmp_path,
     assert rows.where("src_month = 1").select("task").distinct().count() > 1
 
 
+def test_a_heavy_month_gets_more_tasks_than_a_light_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airledger.sources.archive._OPEN_COST_BYTES", 0)
+    monkeypatch.setattr("airledger.sources.archive._BYTES_PER_TASK", 100_000)
+    for day in range(30):
+        put_file(tmp_path, key(1, 1, f"{day}.csv"), csv_text(line()))
+        put_file(tmp_path, key(1, 2, f"{day}.csv"), csv_text(*[line()] * 500))
+    rows = read_all(spark, CsvArchive(str(tmp_path)), 1).withColumn("task", F.spark_partition_id())
+    tasks = dict(tuples(rows.groupBy("src_month").agg(F.count_distinct("task"))))
+    assert tasks[1] == 1 and tasks[2] >= 6
+
+
 def test_parser_options_are_passed_on(spark, tmp_path):
     put_file(tmp_path, key(1, 1), csv_text('1,10,"A ""B"", C",t,1,2,p,u,3'))
     rows = read_all(spark, CsvArchive(str(tmp_path), options={"escape": '"'}), 1)
