@@ -141,6 +141,11 @@ class CsvArchive:
         return parse_lines(split_lines(blocks, F.col("text")), *_ORIGIN, options=self.options)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark passes over those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def scan_csv_tree(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """The raw readings in all data files under ``root``, through Spark's own CSV source.
 
@@ -151,8 +156,8 @@ def scan_csv_tree(spark: SparkSession, root: str, options: Mapping[str, str] | N
 
 
 def stream_csv_tree(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """``scan_csv_tree`` as a stream of the files that arrive in a drop folder, however old they claim to be."""
-    return _csv_tree(spark.readStream.option("maxFileAge", "36500d"), root, options)
+    """``scan_csv_tree`` as a stream of the files that arrive in a drop folder."""
+    return _csv_tree(file_stream(spark), root, options)
 
 
 def _csv_tree(reader: DataFrameReader | DataStreamReader, root: str, options: Mapping[str, str] | None) -> DataFrame:

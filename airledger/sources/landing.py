@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger import schemas
 from airledger.operators.dimensions import country_rows, station_rows
 from airledger.schemas import LONG, STRING, TIMESTAMP, pick, struct
+from airledger.sources.archive import file_stream
 
 TABLES = {
     "raw_readings": schemas.RAW_READING,
@@ -41,6 +42,6 @@ def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_raw(spark: SparkSession, data_dir: str, batch_bytes: int = 512 << 30) -> DataFrame:
     """``read_raw`` as a stream of the table's files, about ``batch_bytes`` of them at a time."""
-    reader = spark.readStream.schema(schemas.RAW_READING).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark).schema(schemas.RAW_READING).option("maxBytesPerTrigger", batch_bytes)
     # A file stream must start from a folder or a pattern. The braces make a pattern of the name.
     return reader.parquet(f"{data_dir}/{{raw_readings.parquet}}")

@@ -15,6 +15,7 @@ from tests.made_up import UG, at, landing, reading, station
 
 FIRST_HOUR = datetime(2023, 10, 12, tzinfo=UTC)
 CUTOFF = datetime(2023, 11, 1, tzinfo=UTC)
+END = datetime(2023, 12, 1, tzinfo=UTC)
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +30,9 @@ def town():
     for hour in range(30 * 24):
         weather = 0.99 * weather + rng.gauss(0, 0.08)
         humidity = 65 + 25 * math.sin(hour / 7)
+        smog = 1.0 if hour // 24 % 10 >= 5 else 0.0
         for number in (1, 2, 3):
-            pm10 = 40 * math.exp(weather + rng.gauss(0, 0.1))
+            pm10 = 35 * math.exp(smog + weather + rng.gauss(0, 0.1))
             measured = [
                 (number, "pm10", UG, pm10),
                 (number, "pm25", UG, 0.6 * pm10 * rng.lognormvariate(0, 0.05)),
@@ -41,6 +43,9 @@ def town():
                 reading(at(hour, FIRST_HOUR), value, where, parameter=name, units=units, sensors_id=where * 10 + slot)
                 for slot, (where, name, units, value) in enumerate(measured)
             ]
+    oddities = [{"value": value} for value in (None, -999.0, math.nan, 5000.0)]
+    oddities += [{"datetime": "1970-01-01T00:00:00Z"}, {"datetime": ""}, {"location_id": None}, {"units": None}, {}]
+    rows += [row | rng.choice(oddities) for row in rng.sample(rows, 200)]
     stations = [station(number, 50.0 + number % 10 / 10, monitor=number < 10) for number in (1, 2, 3, 11, 12, 13)]
     return rows, stations
 
@@ -121,25 +126,28 @@ def test_estimates_from_pm10_halve_the_error_of_the_median(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("plan", "column", "hidden", "until"),
+    ("plan", "column", "truth", "hidden", "until"),
     [
-        (predictions.forecast_pm25, "predicted", lambda row: True, at(24, CUTOFF)),
-        (predictions.predict_pm10_exceedance, "probability", lambda row: True, date(2023, 11, 2)),
-        (predictions.calibrate_low_cost_pm25, "corrected", lambda row: row["location_id"] < 10, at(1000, CUTOFF)),
-        (predictions.estimate_missing_pm25, "estimate", lambda row: row["parameter"] == "pm25", at(1000, CUTOFF)),
+        (predictions.forecast_pm25, "predicted", "observed", {}, at(24, CUTOFF)),
+        (predictions.predict_pm10_exceedance, "probability", "exceeded", {}, date(2023, 11, 2)),
+        (predictions.calibrate_low_cost_pm25, "corrected", "monitor_value", {"location_id": (1, 2, 3)}, END),
+        (predictions.estimate_missing_pm25, "estimate", "observed", {"parameter": ("pm25",)}, END),
     ],
 )
-def test_changing_what_a_model_may_not_see_changes_no_prediction(spark, town, tmp_path, plan, column, hidden, until):
+def test_a_model_follows_the_truth_without_seeing_it(spark, town, tmp_path, plan, column, truth, hidden, until):
+    def is_hidden(row):
+        in_range = row["value"] is not None and 0 <= row["value"] <= 1000
+        return in_range and row["datetime"] >= "2023-11" and all(row[name] in among for name, among in hidden.items())
+
     rows, stations = town
-    changed = [
-        row | {"value": row["value"] / 3} if row["datetime"] >= "2023-11" and hidden(row) else row for row in rows
-    ]
+    changed = [row | {"value": row["value"] / 3} if is_hidden(row) else row for row in rows]
     honest, tempted = (
         table_of(plan, spark, landing(tmp_path / name, raw_readings=given, api_stations=stations))
         for name, given in (("honest", rows), ("tempted", changed))
     )
+    assert is_level(honest[column]) and honest[column].corr(honest[truth].astype(float)) > 0.5
     blind = honest.iloc[:, 1] < until
-    assert blind.any() and honest[column][blind].nunique() > 1
+    assert honest[column][blind].nunique() > 1
     assert tempted[column][blind].tolist() == pytest.approx(honest[column][blind].tolist())
 
 
