@@ -7,9 +7,13 @@ symptoms need no witness: a value that never moves, one hour far above the rest,
 cleaning rejects.
 """
 
+import math
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.clock import HOURS_PER_DAY
 from airledger.functions.geo import grid_index
 from airledger.functions.quality import rejection_reason
 from airledger.functions.units import micrograms
@@ -37,7 +41,10 @@ _WITNESSES = ("at_station", "nearby")
 # On the log scale, no spread is taken to be smaller than this.
 _MIN_SPREAD = 0.05
 
-# Scores below the first are ordinary. The second is that of a day that is flat, or rejected, throughout.
+# A coarse instrument repeats its value by chance, but is believed to only within these bounds.
+_MIN_REPEAT_CHANCE, _MAX_REPEAT_CHANCE = 0.05, 0.5
+
+# Scores below the first are ordinary. The second is that of a day whose readings are all rejected.
 _ORDINARY = 3.0
 _CERTAIN = 10.0
 
@@ -45,8 +52,8 @@ _CERTAIN = 10.0
 def sensor_days(raw: DataFrame) -> DataFrame:
     """Per sensor and UTC day, what its hourly means in µg/m³ look like.
 
-    ``level`` and ``peak`` are the logarithms of their median and maximum. ``n_repeats`` counts the
-    hours that equal the hour before.
+    ``level`` and ``peak`` are the logarithms of their median and maximum. ``repeat_share`` is the
+    share of hours that equal the hour before, and ``n_repeats`` the longest run of those.
     """
     readings = timed(raw.where(F.col("parameter").isin(*POLLUTANTS)).dropna(subset=_SENSOR))
     judged = readings.withColumn("rejected", rejection_reason().isNotNull()).withColumn(
@@ -54,26 +61,30 @@ def sensor_days(raw: DataFrame) -> DataFrame:
     )
     days = hourly_slots(judged, _SENSOR, F.avg(F.col("rejected").cast("int")).alias("rejected_share"))
     slots, values = F.col("slots"), F.col("values")
-    repeats = F.filter(slots, lambda value, slot: value == F.get(slots, slot - 1))
-    return days.withColumn("values", F.sort_array(F.array_compact(slots))).select(
+    repeats = F.transform(slots, lambda value, slot: F.when(value == F.get(slots, slot - 1), "=").otherwise(" "))
+    runs = F.transform(F.split(F.array_join(repeats, ""), " "), lambda run: F.length(run))
+    return days.withColumns({"values": F.sort_array(F.array_compact(slots)), "runs": runs}).select(
         *_SENSOR,
         "reading_date",
         "rejected_share",
         F.size(values).alias("n_hours"),
         F.log1p(F.get(values, (F.size(values) / 2).cast("int"))).alias("level"),
         F.log1p(F.array_max(values)).alias("peak"),
-        F.size(repeats).alias("n_repeats"),
+        F.try_divide(F.aggregate("runs", F.lit(0), add), F.size(values)).alias("repeat_share"),
+        F.array_max("runs").alias("n_repeats"),
     )
 
 
 def _with_anomaly(days: DataFrame) -> DataFrame:
-    """Add the ``normal`` level for the pollutant, month and sensor, and the day's ``anomaly`` from it."""
+    """Add the ``normal`` level for the pollutant, month and sensor, the day's ``anomaly``, and ``repeat_chance``."""
     days = days.withColumn("month", F.month("reading_date"))
     seasons = days.groupBy("parameter", "month").agg(F.avg("level").alias("seasonal"))
     days = lookup(days, seasons, ["parameter", "month"], "inner")
     trust = F.count("level") / (F.count("level") + _PRIOR_DAYS)
     habit = trust * F.percentile_approx(F.col("level") - F.col("seasonal"), 0.5)
-    days = days.join(days.groupBy(*_SENSOR).agg(habit.alias("habit")), _SENSOR)
+    repeat_share = F.greatest(F.percentile_approx("repeat_share", 0.5), F.lit(_MIN_REPEAT_CHANCE))
+    repeat_chance = F.least(repeat_share, F.lit(_MAX_REPEAT_CHANCE))
+    days = days.join(days.groupBy(*_SENSOR).agg(habit.alias("habit"), repeat_chance.alias("repeat_chance")), _SENSOR)
     normal = F.col("seasonal") + F.col("habit")
     return days.withColumns({"normal": normal, "anomaly": F.col("level") - normal})
 
@@ -148,10 +159,12 @@ def score_faults(days: DataFrame, positions: DataFrame) -> DataFrame:
         F.percentile_approx("rise", 0.5).alias("usual_rise"),
         _spread("rise").alias("rise_spread"),
     )
+    # Minus the logarithm of the chance that so long a run of repeats starts in any hour of a day.
+    surprise = -F.col("n_repeats") * F.log("repeat_chance") - math.log(HOURS_PER_DAY)
     symptoms = {
         "unexplained_level": F.when(judged, F.abs("unexplained") / F.col("level_spread")),
         "spike": F.when(judged, (F.col("rise") - F.col("usual_rise")) / F.col("rise_spread")),
-        "stuck": F.when(judged, _CERTAIN * (F.col("n_repeats") / (F.col("n_hours") - 1)) ** 2),
+        "stuck": F.sqrt(2 * F.greatest(surprise, F.lit(0.0))),
         "rejected_readings": _CERTAIN * F.col("rejected_share"),
     }
     worst = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in symptoms.items()])

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import HOURS_PER_DAY
-from airledger.models.regression import corrected_level, cycle, first_hour, or_zero, with_station_correction
+from airledger.models.regression import (
+    corrected_level,
+    cycle,
+    first_hour,
+    or_zero,
+    standing_out,
+    with_station_correction,
+)
 from airledger.operators.cleaning import station_readings
 from airledger.operators.colocation import with_monitor_mean
 from airledger.operators.series import hourly_matrix
@@ -36,11 +43,10 @@ def _humidity_features() -> dict[str, Column]:
     }
 
 
-def _standing_out(level: Column) -> dict[str, Column]:
-    """How far an hour is from the six before it. A large jump is more often a glitch than a plume."""
-    before = F.avg(level).over(Window.partitionBy("location_id").orderBy("hour").rangeBetween(-6, -1))
-    jump = or_zero(level - before)
-    return {"jump": jump, "spike": F.greatest(jump - 1, F.lit(0.0)), "dip": F.least(jump + 1, F.lit(0.0))}
+def _jump_features(level: Column) -> dict[str, Column]:
+    """How far an hour is from the six before it."""
+    jump = level - F.avg(level).over(Window.partitionBy("location_id").orderBy("hour").rangeBetween(-6, -1))
+    return {"jump": or_zero(jump), **standing_out(jump)}
 
 
 def _corrected(hours: DataFrame, features: dict[str, Column], level: Column, truth: str, cutoff: date) -> DataFrame:
@@ -58,7 +64,7 @@ def calibrate(hours: DataFrame, positions: DataFrame, km: float, cutoff: date) -
     """
     hours = hours.dropna(subset="pm25").select("location_id", "hour", F.col("pm25").alias("value"), HUMIDITY)
     level = F.log1p("value")
-    features = {"level": level, **_humidity_features(), **_standing_out(level)}
+    features = {"level": level, **_humidity_features(), **_jump_features(level)}
     cases = _corrected(with_monitor_mean(materialize(hours), positions, km), features, level, "monitor_value", cutoff)
     return cases.select("location_id", "hour", F.col("value").alias("raw_value"), "monitor_value", "corrected")
 
@@ -67,7 +73,7 @@ def estimate_from_pm10(hours: DataFrame, cutoff: date) -> DataFrame:
     """``pm10``, the ``observed`` pm25 if any, and its ``estimate`` for each station and ``hour`` from ``cutoff`` on."""
     level = F.log1p("pm10")
     season = cycle(F.col("hour"), _HOURS_PER_YEAR, "year")
-    features = {"level": level, **_humidity_features(), **_standing_out(level), **season}
+    features = {"level": level, **_humidity_features(), **_jump_features(level), **season}
     cases = _corrected(hours.dropna(subset="pm10"), features, level, "pm25", cutoff)
     renamed = cases.withColumnsRenamed({"pm25": "observed", "corrected": "estimate"})
     return renamed.select("location_id", "hour", "pm10", "observed", "estimate")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.clock import HOURS_PER_DAY, hour_in_day
 from airledger.functions.quality import exceeds
-from airledger.models.regression import corrected_level, cycle, first_hour, fit, or_zero
+from airledger.models.regression import corrected_level, cycle, first_hour, fit, or_zero, standing_out
 from airledger.operators.series import complete_days
 from airledger.runtime import materialize
 
@@ -15,6 +15,10 @@ from airledger.runtime import materialize
 _NORMAL_SLOPE = 1.702
 _MIN_ERROR = 0.05
 
+# Hours and stations that share their weather are far from independent, so it takes many to be believed.
+_PRIOR_DAYS = 60
+_PRIOR_HOURS = _PRIOR_DAYS * HOURS_PER_DAY
+
 
 def _weekend(day: Column) -> Column:
     return F.dayofweek(day).isin(1, 7).cast("double")
@@ -34,24 +38,25 @@ def forecast_day_ahead(hourly: DataFrame, cutoff: date) -> DataFrame:
     history = hourly.withColumn("level", F.log1p("value")).withColumns(
         {
             "day_before": F.max("value").over(series.rangeBetween(-24, -24)),
-            "base": mean_level(-47),
-            "recent": mean_level(-26),
-            "two_days_before": mean_level(-49, -47),
-            "earlier_day": mean_level(-71, -48),
+            "last_day": mean_level(-47),
+            "last_hours": mean_level(-26),
+            "hours_before": mean_level(-26, -25),
             "usual": mean_level(Window.unboundedPreceding),
         }
     )
-    base = F.col("base")
+    base, same_hour = (F.col("last_day") + F.col("last_hours")) / 2, F.log1p("day_before")
     features = {
         "base": base,
-        "same_hour": F.log1p("day_before") - base,
-        **{name: or_zero(F.col(name) - base) for name in ("recent", "two_days_before", "earlier_day", "usual")},
+        "same_hour": same_hour - base,
+        "trend": F.col("last_hours") - base,
+        "from_usual": F.col("usual") - base,
+        **standing_out(same_hour - F.col("hours_before")),
         "weekend_change": _weekend(F.col("reading_date")) - _weekend(F.date_sub("reading_date", 1)),
         **cycle(hour_in_day(hour), HOURS_PER_DAY, "day"),
         **cycle(hour_in_day(hour), HOURS_PER_DAY / 2, "half_day"),
     }
     cases = materialize(history.dropna(subset="day_before").withColumns({**features, "target": level - base}))
-    model = fit(cases.where(hour < first_hour(cutoff)), list(features))
+    model = fit(cases.where(hour < first_hour(cutoff)), list(features), _PRIOR_HOURS)
     return cases.where(hour >= first_hour(cutoff)).select(
         "location_id",
         "hour",
@@ -82,15 +87,15 @@ def exceedance_chances(hourly: DataFrame, limit: float, cutoff: date) -> DataFra
             **{f"last_{name}": F.lag(name).over(series) for name in parts},
         }
     )
-    day, base = F.col("reading_date"), F.col("last_typical")
+    day, base = F.col("reading_date"), F.coalesce("last_evening", "last_typical")
     features = {
         "base": base,
-        **{name: or_zero(F.col(name) - base) for name in ("last_evening", "last_night", "usual")},
+        **{f"from_{name}": or_zero(F.col(name) - base) for name in ("last_typical", "last_night", "usual")},
         "weekend_change": _weekend(day) - _weekend(F.col("previous_date")),
     }
     followers = history.where(F.datediff(day, "previous_date") == 1)
     cases = materialize(followers.withColumns({**features, "target": F.log1p("day_mean") - base}))
-    model = fit(cases.where(day < cutoff), list(features))
+    model = fit(cases.where(day < cutoff), list(features), _PRIOR_DAYS)
     margin = (base + model.prediction() - F.log1p(F.lit(limit))) / max(model.error, _MIN_ERROR)
     return cases.where(day >= cutoff).select(
         "location_id",

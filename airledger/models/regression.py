@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from airledger.functions.clock import HOURS_PER_DAY
 from airledger.operators.joins import lookup
 
-# The penalty weighs as much as this many examples, so it matters only while there are few.
-_PRIOR_EXAMPLES = 10
-
 # No correction multiplies a level by more than e to this power.
 _MAX_LOG_CORRECTION = 5.0
 
+# A level that doubles or halves from one hour to the next is more often a glitch than a plume.
+_GLITCH = math.log(2)
+
 
 def first_hour(day: date) -> int:
     """The epoch hour at which a UTC date begins."""
@@ -45,6 +45,12 @@ def clamp(value: Column, limit: float) -> Column:
     return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
 
 
+def standing_out(jump: Column) -> dict[str, Column]:
+    """Features for the part of a jump in level that is too large to be weather."""
+    jump = or_zero(jump)
+    return {"spike": F.greatest(jump - _GLITCH, F.lit(0.0)), "dip": F.least(jump + _GLITCH, F.lit(0.0))}
+
+
 def corrected_level(log_level: Column, correction: Column) -> Column:
     """Back from ``log1p`` to a level that is finite and not negative."""
     return F.greatest(F.expm1(log_level + clamp(correction, _MAX_LOG_CORRECTION)), F.lit(0.0))
@@ -63,31 +69,32 @@ class LinearModel:
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
 
 
-def fit(examples: DataFrame, features: Sequence[str], target: str = "target") -> LinearModel:
-    """Fit by the normal equations, which takes one pass over the examples.
+def fit(examples: DataFrame, features: Sequence[str], prior_examples: int = 10) -> LinearModel:
+    """Fit the examples' ``target`` by the normal equations, which takes one pass.
 
-    Make ``target`` the departure from a sensible guess: with too few examples the model predicts 0.
+    The penalty weighs about as much as ``prior_examples`` that say 0, so it matters only while there
+    are few real ones. Make ``target`` the departure from a sensible guess.
     """
     n_examples = examples.count()
     if n_examples <= len(features):
         return LinearModel({})
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = LinearRegression(labelCol=target, solver="normal", regParam=_PRIOR_EXAMPLES / n_examples).fit(vectors)
+    model = LinearRegression(labelCol="target", solver="normal", regParam=prior_examples / n_examples).fit(vectors)
     weights = dict(zip(features, map(float, model.coefficients), strict=True))
     return LinearModel(weights, model.intercept, model.summary.rootMeanSquaredError)
 
 
 def with_station_correction(
-    cases: DataFrame, examples: DataFrame, features: Sequence[str], prior_examples: int = 24
+    cases: DataFrame, examples: DataFrame, features: Sequence[str], prior_hours: int = 24
 ) -> DataFrame:
     """Add the predicted ``correction`` to ``cases``: a shared model plus an offset of the station's own.
 
-    The offset is the station's mean residual, drawn towards 0 as if it had ``prior_examples`` more
+    The offset is the station's mean residual, drawn towards 0 as if it had ``prior_hours`` more
     examples without one. A station that has no examples gets the shared model alone.
     """
     shared = fit(examples, features).prediction()
     offsets = examples.groupBy("location_id").agg(
-        (F.sum(F.col("target") - shared) / (F.count("*") + prior_examples)).alias("_offset")
+        (F.sum(F.col("target") - shared) / (F.count("*") + prior_hours)).alias("_offset")
     )
     corrected = lookup(cases, offsets, ["location_id"]).withColumn("correction", shared + or_zero(F.col("_offset")))
     return corrected.drop("_offset")

@@ -28,11 +28,11 @@ def town():
     """Thirty days of made-up monitors 1 to 3, each beside a low-cost device 11 to 13 that reads high in damp air."""
     rng, rows, weather = random.Random(1), [], 0.0
     for hour in range(30 * 24):
-        weather = 0.99 * weather + rng.gauss(0, 0.08)
+        weather = 0.95 * weather + rng.gauss(0, 0.04)
         humidity = 65 + 25 * math.sin(hour / 7)
-        smog = 1.0 if hour // 24 % 10 >= 5 else 0.0
+        smog = 0.8 * math.sin(2 * math.pi * hour / (12 * 24))
         for number in (1, 2, 3):
-            pm10 = 35 * math.exp(smog + weather + rng.gauss(0, 0.1))
+            pm10 = 45 * math.exp(smog + weather + rng.gauss(0, 0.1))
             measured = [
                 (number, "pm10", UG, pm10),
                 (number, "pm25", UG, 0.6 * pm10 * rng.lognormvariate(0, 0.05)),
