@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import epoch_hour, within_hours
+from airledger.functions.clock import HOURS_PER_DAY, epoch_hour, within_hours
 from airledger.operators.joins import lookup
+from airledger.runtime import materialize
 
 
 def asof_join(
@@ -18,16 +19,17 @@ def asof_join(
     ``max_age_hours`` get nulls. Rows and observations are sorted into one timeline, so no row is
     ever paired with more than one observation. ``crowded`` comes from ``by_crowding``.
     """
+    # The timeline is cut into blocks. An observation near the end of one also opens the next.
+    hour, block_hours = epoch_hour("datetime"), max(max_age_hours, HOURS_PER_DAY)
+    block, last_block = F.floor(hour / block_hours), F.floor((hour + max_age_hours) / block_hours)
     marks = observations.groupBy(*keys, "datetime").agg(F.max("value").alias("_observed"))
-    if not crowded:
-        return _carry_forward(rows, marks, keys, name, max_age_hours)
-
-    # Cut the timeline into blocks of distinct instants. An observation also opens the next block.
-    block = F.floor(epoch_hour("datetime") / max(max_age_hours, 1))
-    instants = rows.select(*keys, "datetime").distinct().withColumn("_block", block)
-    marks = marks.withColumn("_block", F.explode(F.array(block, block + 1)))
-    matches = _carry_forward(instants, marks, [*keys, "_block"], name, max_age_hours).drop("_block")
-    return lookup(rows, matches.where(F.col(name).isNotNull()), [*keys, "datetime"])
+    marks = marks.withColumn("_block", F.explode(F.sequence(block, last_block)))
+
+    # In a crowd, only the distinct instants go on the timeline, and the rows look theirs up.
+    asked = rows.select(*keys, "datetime").distinct() if crowded else rows
+    found = _carry_forward(asked.withColumn("_block", block), marks, [*keys, "_block"], name, max_age_hours)
+    found = found.drop("_block")
+    return lookup(rows, materialize(found.dropna(subset=name)), [*keys, "datetime"]) if crowded else found
 
 
 def _carry_forward(rows: DataFrame, marks: DataFrame, keys: Sequence[str], name: str, max_age_hours: int) -> DataFrame:
