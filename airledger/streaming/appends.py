@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.clock import utc_period
 from airledger.operators.cleaning import clean
 from airledger.operators.enrichment import enrich, in_folders_of
+from airledger.operators.joins import fits_broadcast
 from airledger.operators.versions import READING_KEY, keyed_readings
 from airledger.rules import DEFAULT_RULES, Rules
 from airledger.schemas import MONTH_COLUMNS
@@ -50,6 +51,9 @@ def without_repeats(raw: DataFrame, folder: str, grain: str = "week") -> LiveTab
         try:
             periods = [period for (period,) in fresh.select("period").distinct().collect()]
             seen = read_or_empty(spark, path, readings.schema).where(F.col("period").isin(periods))
+            if fits_broadcast(keys := fresh.select(*identity)):
+                # A small batch picks its own matches out of the table, which then need not be shuffled.
+                seen = seen.join(F.broadcast(keys), identity, "left_semi")
             unseen = fresh.join(seen, identity, "left_anti")
             gather(unseen, ["period"]).write.mode("append").parquet(path, partitionBy="period")
         finally:

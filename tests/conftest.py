@@ -6,11 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from airledger.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests import awkward
-
-# With these, every join is too large to broadcast and every group of over five rows is crowded.
-TIGHT_LIMITS = {MAX_BROADCAST_BYTES: "-1", MAX_GROUP_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.sessions import TIGHT_LIMITS, session_with
 
 
 @pytest.fixture(scope="session")
@@ -51,10 +48,7 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def tight_spark(spark):
     """A session that takes the plans meant for large and skewed inputs, however small the input is."""
-    session = spark.newSession()
-    for name, value in TIGHT_LIMITS.items():
-        session.conf.set(name, value)
-    return session
+    return session_with(spark, TIGHT_LIMITS)
 
 
 @pytest.fixture(params=["spark", "tight_spark"])

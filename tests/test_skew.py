@@ -14,6 +14,7 @@ from airledger.runtime import MAX_BROADCAST_BYTES, small_frame
 from airledger.schemas import DOUBLE, LONG, STRING, struct
 from tests.compare import assert_same_rows
 from tests.made_up import tuples
+from tests.sessions import KEEP_PARTITIONS, TIGHT_LIMITS, session_with
 
 
 def skewed_facts(session):
@@ -32,32 +33,27 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(tight_spark, how):
     assert_same_rows(lookup(facts, dimension, ["key"], how), facts.join(dimension, "key", how))
 
 
-def test_a_hot_key_and_null_keys_are_spread_over_tasks(tight_spark):
-    session = tight_spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_hot_key_and_null_keys_are_spread_over_tasks(spark):
+    session = session_with(spark, TIGHT_LIMITS | KEEP_PARTITIONS)
     joined = salted_join(skewed_facts(session), names(session), ["key"]).withColumn("task", F.spark_partition_id())
     spread = dict(tuples(joined.groupBy("key").agg(F.count_distinct("task"))))
     assert spread[0] >= 4 and spread[None] >= 4
 
 
 def test_the_broadcast_check_weighs_text(spark):
-    session = spark.newSession()
-    session.conf.set(MAX_BROADCAST_BYTES, "1000")
+    session = session_with(spark, {MAX_BROADCAST_BYTES: "1000"})
     assert fits_broadcast(names(session))
     assert not fits_broadcast(names(session).withColumn("name", F.repeat("name", 300)))
 
 
-def test_medians_are_exact_on_both_routes(tight_spark):
+def test_medians_are_exact_on_both_routes(spark):
     rng = random.Random(1)
     sizes = {None: 40, 1: 1, 2: 2, 3: 5, 4: 6, 5: 3001}
     rows = [(key, rng.choice([7.0, rng.uniform(-50, 50)])) for key, size in sizes.items() for _ in range(size)]
     groups = defaultdict(list)
     for key, value in rows:
         groups[key].append(value)
-    session = tight_spark.newSession()
-    session.conf.set("spark.airledger.maxGroupRows", "5")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session = session_with(spark, TIGHT_LIMITS | KEEP_PARTITIONS)
 
     def summarise(part, crowded):
         return medians(part, ["key"], "value", "median", F.max("value").alias("top"), crowded=crowded).withColumn(
@@ -89,8 +85,7 @@ def test_percentiles_from_counts_match_the_sorted_list(spark, range_width):
 
 
 def test_ranks_run_on_across_partitions(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session = session_with(spark, KEEP_PARTITIONS)
     rows = session.range(500).withColumn("key", F.when(F.col("id") >= 100, 1))
     assert tuples(with_rank(rows, [], F.desc("id")), "id", "rank") == [(number, 500 - number) for number in range(500)]
     assert tuples(with_rank(rows, ["key"], "id"), "id", "rank", "group_size") == [
