@@ -9,6 +9,7 @@ from airledger.runtime import materialize
 _STATION = ["parameter", "location_id"]
 _DAY = ["parameter", "reading_date"]
 _PASSES_PER_PLAN = 5
+_ROWS_PER_TASK = 2_000_000
 
 
 def adjusted_levels(station_days: DataFrame, passes: int) -> DataFrame:
@@ -20,12 +21,14 @@ def adjusted_levels(station_days: DataFrame, passes: int) -> DataFrame:
     The station days are partitioned by station once. The levels, at most one per parameter and
     calendar day, travel to them, so a pass shuffles nothing but partial sums.
     """
-    days = materialize(station_days).repartition(*_STATION).sortWithinPartitions(*_STATION).persist()
+    days, mean, level = materialize(station_days), F.col("day_mean"), F.col("adjusted_level")
+    raw = materialize(days.groupBy(*_DAY).agg(F.count("*").alias("n_stations"), F.avg(mean).alias("raw_mean")))
+    levels = raw.select(*_DAY, F.col("raw_mean").alias("adjusted_level"))
+    small = fits_broadcast(levels)
+    # Spark does not resize cached partitions, and every pass pays for each of them.
+    tasks = max(days.sparkSession.sparkContext.defaultParallelism, days.count() // _ROWS_PER_TASK)
+    days = days.repartition(tasks, *_STATION).sortWithinPartitions(*_STATION).persist()
     try:
-        mean, level = F.col("day_mean"), F.col("adjusted_level")
-        raw = materialize(days.groupBy(*_DAY).agg(F.count("*").alias("n_stations"), F.avg(mean).alias("raw_mean")))
-        levels = raw.select(*_DAY, F.col("raw_mean").alias("adjusted_level"))
-        small = fits_broadcast(levels)
         offset = F.avg(mean - level).over(Window.partitionBy(*_STATION))
         for done in range(2, passes + 1):
             adjusted = days.join(F.broadcast(levels) if small else levels, _DAY).withColumn("_rest", mean - offset)

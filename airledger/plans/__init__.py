@@ -1,6 +1,6 @@
 """Ready-made jobs and reports over a folder of landing tables.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables also take an
-``output`` folder, and use a new one in the session's shared folder if none is given. Beside each
-module, a ``*_sql`` module states the same results in plain DuckDB SQL, which the tests compare.
+``output`` folder, and use a new one in the session's shared folder if none is given. Where results
+are exact, a ``*_sql`` module beside the plans states them in plain DuckDB SQL, which the tests compare.
 """

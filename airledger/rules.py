@@ -4,11 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 # ISO codes of the 27 EU members, then of nine other European countries.
-EUROPEAN_COUNTRIES = tuple(
-    (
-        "AT BE BG HR CY CZ DK EE FI FR DE GR HU IE IT LV LT LU MT NL PL PT RO SK SI ES SE "
-        "NO CH GB IS RS BA ME MK AL"
-    ).split()
+EUROPEAN_COUNTRIES = (
+    "AT", "BE", "BG", "HR", "CY", "CZ", "DK", "EE", "FI", "FR", "DE", "GR", "HU", "IE", "IT", "LV", "LT", "LU",
+    "MT", "NL", "PL", "PT", "RO", "SK", "SI", "ES", "SE", "NO", "CH", "GB", "IS", "RS", "BA", "ME", "MK", "AL",
 )
 
 # The six regulated pollutants, and the highest believable reading of each.
