@@ -16,7 +16,7 @@ from airledger.plans.shared import table_folder
 from airledger.rules import DEFAULT_RULES, POLLUTANTS
 from airledger.schemas import CLEAN_READING, FOLDER_COLUMNS
 from airledger.sources.csv_lines import parse_files
-from airledger.sources.landing import read_countries, read_raw, read_stations, read_table
+from airledger.sources.landing import read_countries, read_late_files, read_raw, read_stations, read_table
 from airledger.storage.parquet import replace_table
 
 _FIRST_LOAD = "first-load"
@@ -47,8 +47,7 @@ def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None =
     The load turns a damaged field into null without a word; this says how much of that a delivery would
     cause. A line of the right width can count as both a bad number and a bad time.
     """
-    files = read_table(spark, data_dir, "late_files")
-    return exports.validate_files(files, table_folder(spark, output, "faulty_lines"))
+    return exports.validate_files(read_late_files(spark, data_dir), table_folder(spark, output, "faulty_lines"))
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -69,7 +68,7 @@ def upsert_late_corrections(spark: SparkSession, data_dir: str, output: str | No
     """
     table = upserts.readings_table(spark, table_folder(spark, output, "merged_readings"))
     upserts.merge_readings(table, read_raw(spark, data_dir), _FIRST_LOAD)
-    merged = upserts.merge_readings(table, parse_files(read_table(spark, data_dir, "late_files")), uuid.uuid4().hex)
+    merged = upserts.merge_readings(table, parse_files(read_late_files(spark, data_dir)), uuid.uuid4().hex)
     return merged.select(*READING_KEY, "value", "delivered_at", "change")
 
 

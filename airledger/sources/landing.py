@@ -40,6 +40,14 @@ def read_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_rows(read_table(spark, data_dir, "api_countries"))
 
 
+def read_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole CSV files, one per row, spread over tasks.
+
+    They compress so well that one split of the table can hold far more parsing than one task should do.
+    """
+    return read_table(spark, data_dir, "late_files").repartition("object_key")
+
+
 def stream_raw(spark: SparkSession, data_dir: str, batch_bytes: int = 512 << 30) -> DataFrame:
     """``read_raw`` as a stream of the table's files, about ``batch_bytes`` of them at a time."""
     reader = file_stream(spark).schema(schemas.RAW_READING).option("maxBytesPerTrigger", batch_bytes)

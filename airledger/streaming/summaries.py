@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import epoch_hour, hour_start, within_hours
+from airledger.functions.clock import SECONDS_PER_HOUR, epoch_hour, hour_start, seconds_between, within_hours
 from airledger.functions.quality import per_parameter
 from airledger.operators.cleaning import concentrations, sensor_readings
 from airledger.operators.series import STATION_SERIES, merge_spells, spells
@@ -120,7 +120,7 @@ def threshold_alerts(
     that such a spell supersedes disappear with the same merge.
     """
     schema = struct(_SERIES, first_time=TIMESTAMP, last_time=TIMESTAMP, n_readings=LONG, peak_value=DOUBLE)
-    sustained = F.col("last_time") >= F.col("first_time") + F.make_dt_interval(hours=F.lit(min_hours))
+    sustained = seconds_between("first_time", "last_time") >= min_hours * SECONDS_PER_HOUR
     table = MergedTable(raw.sparkSession, folder, schema, STATION_SERIES, "last_time", grain, {"alerts": sustained})
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
