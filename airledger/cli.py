@@ -72,6 +72,12 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reloaded
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare each month's stored rows with its last commit, and show the months in doubt first."""
+    months = measurements.verify_months(Warehouse(spark, args.output))
+    return months.orderBy(months["status"] == "ok", "src_year", "src_month")
+
+
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch the catalogue and list the archive, and show per country what there is to load."""
     return catalogue.fetch_summary(_fetch(spark, args), _archive(args))
@@ -118,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     command("enrich", _enrich, warehouse).add_argument("--year", type=int, default=DEFAULT_YEAR)
     command("backfill", _backfill, archive, warehouse)
     command("reload", _reload, archive, warehouse)
+    command("verify", _verify, warehouse)
     command("crawl", _crawl, fetch, archive)
     land = command("land", _land, fetch, archive)
     land.add_argument("data_dir", help="folder for the landing tables")

@@ -133,6 +133,25 @@ def reload_stale(
     return stale.join(small_frame(warehouse.spark, stored, struct(ARCHIVE_MONTH, n_rows=LONG)), MONTH_COLUMNS)
 
 
+def verify_months(warehouse: Warehouse) -> DataFrame:
+    """Per month, the ``logged_rows`` of its last commit beside the ``stored_rows`` in its folder.
+
+    ``status`` is ``ok``; ``differs`` if files were lost or added since; ``unfinished`` for what an
+    interrupted load left; or ``not_counted`` if the commit comes from a log without row counts.
+    """
+    commits = warehouse.load_log().where(F.col("state") == COMMITTED).groupBy(*MONTH_COLUMNS)
+    logged = commits.agg(F.max_by("n_rows", "logged_at").alias("logged_rows"), F.lit(True).alias("finished"))
+    stored = warehouse.read("measurements").groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("stored_rows"))
+    status = (
+        F.when(F.col("finished").isNull(), "unfinished")
+        .when(F.col("logged_rows").isNull(), "not_counted")
+        .when(F.col("logged_rows") == F.col("stored_rows"), "ok")
+        .otherwise("differs")
+    )
+    months = logged.join(stored, MONTH_COLUMNS, "full").fillna({"stored_rows": 0})
+    return months.select(*MONTH_COLUMNS, "logged_rows", "stored_rows", status.alias("status"))
+
+
 def _write(
     warehouse: Warehouse, raw: DataFrame, months: Sequence[Month], rules: Rules, listed_at: datetime | None
 ) -> dict[Month, int]:

@@ -10,7 +10,7 @@ from airledger.operators.joins import lookup
 from airledger.operators.quantiles import SIZE, medians
 from airledger.runtime import materialize
 
-_MAX_STARTS = 10
+_STARTS = 3
 
 
 def daily_profiles(readings: DataFrame, min_readings: int, *, crowded: bool) -> DataFrame:
@@ -34,7 +34,7 @@ def cluster_profiles(profiles: DataFrame, k: int) -> DataFrame:
     """Add each profile's k-means ``cluster``, and its ``distance`` from that cluster's mean profile."""
     profiles = materialize(profiles)
     k = profiles.select("profile").distinct().limit(k).count()
-    assigned = materialize(_assign(profiles, k)) if k > 1 else profiles.withColumn("cluster", F.lit(0))
+    assigned = _assign(profiles, k) if k > 1 else profiles.withColumn("cluster", F.lit(0))
     centre = F.array(*[F.avg(F.col("profile")[slot]) for slot in range(HOURS_PER_DAY)])
     centred = lookup(assigned, assigned.groupBy("cluster").agg(centre.alias("centre")), ["cluster"], "inner")
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
@@ -43,10 +43,13 @@ def cluster_profiles(profiles: DataFrame, k: int) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, k: int) -> DataFrame:
-    """Run k-means to convergence, and start afresh in the rare case that a cluster ends up empty."""
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed, maxIter=100, predictionCol="cluster").fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model.transform(vectors).drop("features")
+    """The best of several k-means runs, since one can settle on a poor grouping or leave a cluster empty."""
+    vectors = profiles.withColumn("features", array_to_vector("profile")).persist()
+    try:
+        # A seeding step may find just one new centre if some profiles are far stranger than the rest.
+        kmeans = KMeans(k=k, initSteps=k, maxIter=100, predictionCol="cluster")
+        models = [kmeans.fit(vectors, {kmeans.seed: seed}) for seed in range(_STARTS)]
+        best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+        return materialize(best.transform(vectors).drop("features"))
+    finally:
+        vectors.unpersist()

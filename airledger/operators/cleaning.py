@@ -1,9 +1,13 @@
-"""From raw CSV rows to valid, timed readings. Nothing here shuffles."""
+"""From raw CSV rows to valid, timed readings. Nothing here shuffles.
+
+Rows that are clean already pass through, so these also select from the warehouse's own tables.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from airledger.functions.clock import parse_instant, utc_date, utc_hour
 from airledger.functions.quality import above_ceiling, rejection_reason
@@ -30,16 +34,21 @@ def rejected(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return raw.withColumn("reason", rejection_reason(rules)).where(F.col("reason").isNotNull())
 
 
+def _instant(rows: DataFrame) -> Column:
+    parsed = isinstance(rows.schema["datetime"].dataType, TimestampType)
+    return F.col("datetime") if parsed else parse_instant("datetime")
+
+
 def parse_time(raw: DataFrame) -> DataFrame:
     """Replace the ``datetime`` text by its instant. An unreadable time becomes null; the row stays."""
-    return raw.withColumn("datetime", parse_instant("datetime"))
+    return raw.withColumn("datetime", _instant(raw))
 
 
 def timed(raw: DataFrame) -> DataFrame:
     """Replace the ``datetime`` text by its instant, and drop rows whose time is unreadable."""
     # The optimizer copies a projected expression into each filter on it. It cannot do so through a
     # generator, so the one-element array makes sure that the text is parsed once.
-    parsed = raw.withColumn("datetime", F.explode(F.array(parse_instant("datetime"))))
+    parsed = raw.withColumn("datetime", F.explode(F.array(_instant(raw))))
     return parsed.where(F.col("datetime").isNotNull())
 
 

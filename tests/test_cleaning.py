@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airledger import Rules
 from airledger.functions.clock import offset_minutes, parse_instant
-from airledger.operators.cleaning import clean, rejected, valid
+from airledger.operators.cleaning import clean, concentrations, rejected, valid
 from airledger.rules import CEILINGS
 from tests.made_up import frame, reading, records, tuples
 
@@ -70,6 +70,12 @@ def test_rules_are_parameters(spark):
     assert tuples(clean(raw, Rules(weekend_days=(4,))), "is_weekend") == [(True,)]
 
 
+def test_clean_rows_can_be_cleaned_and_selected_from_again(spark):
+    raw = frame(spark, "raw_readings", [reading("2023-01-01T00:30:00+01:00"), reading("junk"), reading(units="ppb")])
+    assert tuples(clean(clean(raw))) == tuples(clean(raw))
+    assert tuples(concentrations(clean(raw)), *raw.columns) == tuples(concentrations(raw))
+
+
 def test_calendar_is_in_utc_and_an_unreadable_time_keeps_its_row(spark):
     unreadable = [None, "", "junk", "2023", "2023-03-15", "12:00:00", "2023-02-30T00:00:00Z", "2023-03-15T24:00:00"]
     unreadable += ["17/03/2023 14:00", "17-03-2023 14:00:00", "2023-03-15T12:00:00 CET", "2023-03-15T12:00:00+xx:00"]

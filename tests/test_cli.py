@@ -39,6 +39,10 @@ def test_a_warehouse_is_built_rerun_backfilled_and_reloaded(spark, sources, tmp_
     main(["reload", *sources[2:], *output])
     assert tuples(warehouse.enriched(), "src_year", "value") == [(2022, 10.0), (2023, 5.0), (2023, 10.0), (2023, 10.0)]
 
+    capsys.readouterr()
+    main(["verify", *output])
+    assert capsys.readouterr().out.count("|ok") == 2
+
 
 def test_plans_run_on_what_was_landed(spark, sources, tmp_path):
     main(["land", *sources, str(tmp_path / "landing")])

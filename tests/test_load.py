@@ -101,6 +101,20 @@ def test_what_an_interrupted_write_left_is_never_read_and_is_replaced(spark, war
     assert tuples(warehouse.read("measurements"), "src_month", "value") == [(1, 1.0), (2, 1.0), (3, 2.0)]
 
 
+def test_verifying_finds_lost_rows_and_unfinished_months(spark, warehouse, stations):
+    archive = months(spark, (2023, 1, 1.0), (2023, 2, 1.0), (2023, 2, 2.0), (2023, 3, -1.0))
+    measurements.load_pending(warehouse, archive, monitor_ids(stations))
+    warehouse.log(COMMITTED, {(2023, 5): None})
+    warehouse.replace_months(clean(months(spark, (2023, 2, 1.0), (2023, 4, 1.0)).rows), [(2023, 2), (2023, 4)])
+    assert tuples(measurements.verify_months(warehouse), "src_month", "logged_rows", "stored_rows", "status") == [
+        (1, 1, 1, "ok"),
+        (2, 2, 1, "differs"),
+        (3, 0, 0, "ok"),
+        (4, None, 1, "unfinished"),
+        (5, None, 0, "not_counted"),
+    ]
+
+
 def test_each_year_is_enriched_beside_the_others_and_replaced_as_a_whole(spark, warehouse, stations, countries):
     warehouse.replace("stations", stations)
     warehouse.replace("countries", countries)

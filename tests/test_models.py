@@ -7,11 +7,15 @@ from datetime import UTC, date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql.types import ArrayType
 
+from airledger.models.profiles import cluster_profiles
 from airledger.plans import predictions
 from airledger.plans.views_sql import distance, with_views
+from airledger.runtime import small_frame
+from airledger.schemas import DOUBLE, struct
 from tests.compare import run_sql
-from tests.made_up import UG, at, landing, reading, station
+from tests.made_up import UG, at, landing, reading, station, tuples
 
 FIRST_HOUR = datetime(2023, 10, 12, tzinfo=UTC)
 CUTOFF = datetime(2023, 11, 1, tzinfo=UTC)
@@ -179,6 +183,14 @@ def test_stations_with_the_same_daily_shape_share_a_cluster(spark, tmp_path):
     assert stations.distance.tolist() == pytest.approx(np.linalg.norm(profiles - centres, axis=1).tolist())
 
 
+@pytest.mark.parametrize("peaks", [[1.0], [1.0, 1.0001, 1.01, 20.0]])
+def test_each_distinct_profile_gets_a_cluster_however_many_copies_there_are(spark, peaks):
+    rows = [([peak] + [1.0] * 23,) for peak in [*peaks, *[1.0] * 200]]
+    clustered = cluster_profiles(small_frame(spark, rows, struct(profile=ArrayType(DOUBLE))), 4)
+    assert tuples(clustered.select("cluster").distinct()) == [(cluster,) for cluster in range(len(peaks))]
+    assert clustered.where("distance > 1e-9").isEmpty()
+
+
 def test_planted_faults_outrank_a_real_smog_day(spark, tmp_path):
     rng, rows = random.Random(3), []
     faults = {(11, 3): "stuck", (20, 6): "unexplained_level", (31, 9): "spike", (40, 12): "rejected_readings"}
