@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup
-from airledger.operators.spatial import pairs_within
+from airledger.operators.spatial import pairs_within, patch_neighbours, target_distance
 from airledger.runtime import materialize
 
 
@@ -28,14 +28,24 @@ def side_by_side(hourly: DataFrame, positions: DataFrame, km: float) -> DataFram
 def with_monitor_mean(hourly: DataFrame, positions: DataFrame, km: float) -> DataFrame:
     """The devices' rows of ``hourly``, with the mean ``monitor_value`` of the monitors within ``km``, if any.
 
-    Stations that share a position are taken together, so a pile of them is not paired up.
+    Monitors are summed per position, and once for each patch of devices that they all reach, so a
+    crowd of stations is not paired up.
     """
     spot, monitor_spot = ["lat", "lon"], ["other_lat", "other_lon"]
+    positions = materialize(positions)
     devices = positions.where(~F.col("is_monitor"))
     monitors = monitor_targets(positions).withColumnRenamed("other_id", "location_id")
-    pairs = pairs_within(devices.select(*spot).distinct(), monitors.select(*monitor_spot).distinct(), km)
+    spots, seen = patch_neighbours(devices.select(*spot).distinct(), monitors.select(*monitor_spot).distinct(), km)
+    rim = lookup(spots, seen.where(~F.col("_shared")), ["_patch"], "inner").where(target_distance() <= km)
+
     monitor_hours = hourly.join(monitors, "location_id").groupBy(*monitor_spot, "hour")
     totals = monitor_hours.agg(F.sum("value").alias("total"), F.count("*").alias("n"))
-    near = lookup(totals, materialize(pairs), monitor_spot, "inner").groupBy(*spot, "hour")
-    means = materialize(near.agg((F.sum("total") / F.sum("n")).alias("monitor_value")))
-    return lookup(hourly.join(devices, "location_id"), means, [*spot, "hour"]).select(*hourly.columns, "monitor_value")
+    rows = hourly.join(lookup(devices, spots, spot, "inner"), "location_id").withColumns(
+        {"sum": F.lit(0.0), "count": F.lit(0)}
+    )
+    for reach, keys in ((seen.where("_shared"), ["_patch", "hour"]), (rim, [*spot, "hour"])):
+        near = lookup(totals, reach, monitor_spot, "inner").groupBy(*keys)
+        sums = materialize(near.agg(F.sum("total").alias("total"), F.sum("n").alias("n")))
+        added = {"sum": F.col("sum") + F.zeroifnull("total"), "count": F.col("count") + F.zeroifnull("n")}
+        rows = lookup(rows, sums, keys).withColumns(added).drop("total", "n")
+    return rows.select(*hourly.columns, F.try_divide("sum", "count").alias("monitor_value"))

@@ -5,18 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.geo import cartesian
 from airledger.operators.joins import lookup
 from airledger.operators.quantiles import MIDDLE, SIZE, order_statistics, with_rank
-from airledger.operators.spatial import TIE_KM, pairs_within, point_cell, target_distance, with_cells_in_reach
+from airledger.operators.spatial import pairs_within, patch_neighbours, point_cell, target_distance, with_cells_in_reach
 from airledger.runtime import MAX_GROUP_ROWS, materialize, size_limit
 
 # A search cell with more stations than this is a crowd, in which pairing them up would cost too much.
 _CROWD = 256
 
-# Within a crowd, centres are gathered into patches of about this fraction of the radius.
-_PATCH_SHARE = 1 / 64
-
 # Taking one value out of a group moves its middle by at most one place.
 _AROUND_THE_MIDDLE = {
     **{side: lambda size, rank=rank: F.greatest(rank(size - 1), F.lit(1)) for side, rank in MIDDLE.items()},
@@ -61,26 +57,13 @@ def _middles_by_pairs(centres: DataFrame, targets: DataFrame, km: float, on: Seq
 
 
 def _middles_by_patches(centres: DataFrame, targets: DataFrame, km: float, on: Sequence[str]) -> DataFrame:
-    """Centres that stand close together share all their neighbours but those near the rim.
+    """The middles from ``patch_neighbours``, with the shared neighbours ranked once per patch.
 
-    The shared ones are ranked once per patch. Leaving out as many of their lowest values as of
-    their highest does not move the middle, so a centre meets only the rim and the few shared
-    values that the rim could push the middle to.
+    Leaving out as many of their lowest values as of their highest does not move the middle. So a
+    centre meets only the rim, and the few shared values that the rim could push the middle to.
     """
-    patch, edge_km = [*on, "_patch"], km * _PATCH_SHARE
-    centres = centres.withColumn("_patch", point_cell(edge_km))
-    first = F.min(F.struct("lat", "lon"))
-    extents = [F.max(axis) - F.min(axis) for axis in cartesian(F.col("lat"), F.col("lon")).values()]
-    width = F.sqrt(sum(extent * extent for extent in extents))
-    patches = centres.groupBy(*patch).agg(
-        first["lat"].alias("lat"),
-        first["lon"].alias("lon"),
-        F.when(F.count("*") > 1, 1.01 * width + TIE_KM).otherwise(0.0).alias("_width"),
-    )
-
-    apart, slack = F.col("distance_km"), F.col("_width")
-    seen = pairs_within(patches, targets, km + 2 * edge_km, on, crowded_targets=True).where(apart - slack <= km)
-    seen = materialize(seen.select(*targets.columns, "_patch", (apart + slack <= km).alias("_shared")))
+    patch = [*on, "_patch"]
+    centres, seen = patch_neighbours(centres, targets, km, on)
     rim = seen.where(~F.col("_shared"))
     shared = with_rank(seen.where("_shared"), patch, "value", "other_id")
     shared = lookup(shared, rim.groupBy(*patch).agg(F.count("*").alias("_rim")), patch).fillna({"_rim": 0})

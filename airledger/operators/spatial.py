@@ -22,6 +22,9 @@ TIE_KM = 1e-6
 _LEAF_TARGETS = 64
 _SPLIT = 4
 
+# The edge of a patch, as a share of the search radius.
+_PATCH_SHARE = 1 / 64
+
 
 def _point() -> dict[str, Column]:
     return cartesian(F.col("lat"), F.col("lon"))
@@ -69,6 +72,29 @@ def pairs_within(
     return candidates.withColumn("distance_km", target_distance()).where(F.col("distance_km") <= km)
 
 
+def patch_neighbours(
+    points: DataFrame, targets: DataFrame, km: float, on: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """``pairs_within`` for crowds: points that stand close together are dealt with as one ``_patch``.
+
+    Returns the points with their patch, and each patch with its targets. A ``_shared`` target is
+    within ``km`` of all the patch's points. The others lie near the rim, and each point must check them.
+    """
+    edge_km = km * _PATCH_SHARE
+    points = points.withColumn("_patch", point_cell(edge_km))
+    first = F.min(F.struct("lat", "lon"))
+    extents = [F.max(axis) - F.min(axis) for axis in _point().values()]
+    width = F.sqrt(sum(extent * extent for extent in extents))
+    patches = points.groupBy(*on, "_patch").agg(
+        first["lat"].alias("lat"),
+        first["lon"].alias("lon"),
+        F.when(F.count("*") > 1, 1.01 * width + TIE_KM).otherwise(0.0).alias("_width"),
+    )
+    apart, slack = F.col("distance_km"), F.col("_width")
+    seen = pairs_within(patches, targets, km + 2 * edge_km, on, crowded_targets=True).where(apart - slack <= km)
+    return points, materialize(seen.select(*targets.columns, "_patch", (apart + slack <= km).alias("_shared")))
+
+
 def nearest_within(points: DataFrame, targets: DataFrame, km: float, on: Sequence[str] = ()) -> DataFrame:
     """Per distinct position and ``on``, the ``other_id`` and ``distance_km`` of the nearest target.
 

@@ -6,11 +6,12 @@ import statistics
 
 import pytest
 
+from airledger.operators.colocation import with_monitor_mean
 from airledger.operators.components import connected_components
 from airledger.operators.neighbourhoods import neighbour_medians
 from airledger.operators.spatial import chain_clusters, nearest_within, pairs_within, with_grid_nodes
 from airledger.runtime import small_frame
-from airledger.schemas import DOUBLE, LONG, struct
+from airledger.schemas import BOOLEAN, DOUBLE, LONG, struct
 from tests.made_up import tuples
 
 POINTS = struct(location_id=LONG, lat=DOUBLE, lon=DOUBLE)
@@ -84,6 +85,25 @@ def test_neighbour_medians_in_crowds_on_their_rims_and_in_open_country(spark):
     assert tuples(compared, "day", "location_id", "n_neighbours", "neighbour_median") == sorted(expected)
 
 
+def test_devices_in_a_crowd_get_the_mean_of_their_own_monitors(either_spark):
+    rng = random.Random(9)
+    crowds = [(200, (48, 2), 0.0002), (100, (48.009, 2), 0.0002), (50, (0, 0), 0), (60, (48, 2), 0.03)]
+    stations = [(*point, rng.random() < 0.6) for point in scatter(10, *crowds)]
+    values = {(number, hour): rng.uniform(0, 50) for number, *_ in stations for hour in (0, 1) if rng.random() < 0.8}
+
+    def mean_around(device, hour):
+        monitors = [other for other in stations if other[3] and km_between(device[:3], other[:3]) <= 1]
+        around = [values[number, hour] for number, *_ in monitors if (number, hour) in values]
+        return pytest.approx(statistics.fmean(around)) if around else None
+
+    hours = [(*key, value) for key, value in values.items()]
+    hourly = small_frame(either_spark, hours, struct(location_id=LONG, hour=LONG, value=DOUBLE))
+    compared = with_monitor_mean(hourly, small_frame(either_spark, stations, struct(POINTS, is_monitor=BOOLEAN)), 1)
+    assert tuples(compared, "location_id", "hour", "monitor_value") == [
+        (number, hour, mean_around(stations[number], hour)) for number, hour in values if not stations[number][3]
+    ]
+
+
 def test_chains_of_hops_form_sites(spark):
     stations = scatter(5, (250, (48, 2), 0.025), (150, (48.03, 2), 0.001), (40, (0, 0), 0), (30, (10, 180), 0.006))
     links = [(a[0], b[0]) for a in stations for b in stations if a < b and km_between(a, b) <= 0.3]
