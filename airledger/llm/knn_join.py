@@ -14,12 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airledger.llm.batches import map_texts, spans
 from airledger.runtime import materialize, small_frame
+from airledger.schemas import DOUBLE, INT, LONG, struct
 
-_ROUTE = StructType.fromDDL("cell int, group int, least double, blocks int")
+_ROUTE = struct(cell=INT, group=INT, least=DOUBLE, blocks=INT)
 _MAX_PIVOTS = 1024
 _SCORES_AT_ONCE = 2**22
 # Far above the rounding error of distances between points of the unit ball.
@@ -159,7 +159,7 @@ def top_k(
     spark, queries, data = data.sparkSession, _one_per_id(queries), _one_per_id(data)
     (n_queries, query_width, query_norm), (n_data, data_width, data_norm) = _extent(queries), _extent(data)
     if not n_queries or not n_data:
-        return small_frame(spark, [], StructType.fromDDL("query_id long, rank int, vec_id long, score long"))
+        return small_frame(spark, [], struct(query_id=LONG, rank=INT, vec_id=LONG, score=LONG))
     width, largest = max(query_width, data_width), (query_norm * data_norm) ** 0.5
     if largest >= 2**63:
         raise ValueError("inner products may not fit 64 bits")
