@@ -8,6 +8,9 @@ from airledger.llm.batches import offsets_of
 
 # A round that shortens the sequence by less than this share is the last.
 _LEAST_GAIN = 0.03
+# Equally frequent pairs are ordered by a reversible shuffle of their numbers. In their natural order,
+# a rising run of ids would have a single winner and shrink by one pair a round.
+_SHUFFLE, _NUMBERS = 1327217885, 2**31
 
 
 @dataclass(frozen=True)
@@ -91,12 +94,12 @@ def _replace_pairs(symbols: np.ndarray, alphabet: int, min_count: int) -> tuple[
     firsts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
     counts = np.diff(firsts, append=len(pairs))
     strength = np.full(len(pairs) + 2, -1)
-    strength[1:-1][places] = np.repeat(counts << 32 | np.arange(len(firsts)) << 1, counts)
+    strength[1:-1][places] = np.repeat(counts << 32 | (np.arange(len(firsts)) * _SHUFFLE & _NUMBERS - 1) << 1, counts)
     # In a run of one symbol, every other pair wins.
     strength[1:-1:2] |= 1
     inner = strength[1:-1]
     winners = np.flatnonzero((inner > strength[:-2]) & (inner > strength[2:]))
-    pair_of = (inner[winners] & 0xFFFFFFFF) >> 1
+    pair_of = (inner[winners] >> 1 & _NUMBERS - 1) * pow(_SHUFFLE, -1, _NUMBERS) & _NUMBERS - 1
     pays = np.bincount(pair_of, minlength=len(firsts)) >= min_count
     replaced = np.flatnonzero(pays[pair_of])
     winners = winners[replaced]
