@@ -109,7 +109,7 @@ class _Composer:
         if self.chance(0.1):
             bare = self.some(self.paragraph, 1, 4) if self.chance(0.7) else self.words(1, 100)
             return f'<html><body {LABEL_ATTRIBUTE}="1">{bare}{self.clutter("menu", inside=True) * self.chance(0.3)}</body></html>'
-        middle = self.article() * self.chance(0.95) + self.around("comments sidebar", 0.3)
+        middle = self.article() + self.around("comments sidebar", 0.3) if self.chance(0.85) else ""
         if self.tagging and "<main" not in middle and self.chance(0.3):
             middle = f"<main>{middle}</main>"
         before, after = self.around("notice header menu advert", 0.6), self.around("sidebar advert form footer", 0.55)
