@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup
-from airledger.runtime import materialize
+from airledger.runtime import materialize, scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     ordered = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    graph = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
-    while not _is_star_forest(graph):
-        graph = materialize(_small_star(_large_star(graph)))
-    return graph.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    with scratch(edges.sparkSession) as keep:
+        graph = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+        while not _is_star_forest(graph):
+            graph = materialize(_small_star(_large_star(graph)))
+        return keep(graph.select(F.col("high").alias("node"), F.col("low").alias("component")))
 
 
 def label(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import fits_broadcast
-from airledger.runtime import materialize
+from airledger.runtime import materialize, scratch
 
 _STATION = ["parameter", "location_id"]
 _DAY = ["parameter", "reading_date"]
@@ -21,6 +21,11 @@ def adjusted_levels(station_days: DataFrame, passes: int) -> DataFrame:
     The station days are partitioned by station once. The levels, at most one per parameter and
     calendar day, travel to them, so a pass shuffles nothing but partial sums.
     """
+    with scratch(station_days.sparkSession) as keep:
+        return keep(_alternate(station_days, passes))
+
+
+def _alternate(station_days: DataFrame, passes: int) -> DataFrame:
     days, mean, level = materialize(station_days), F.col("day_mean"), F.col("adjusted_level")
     raw = materialize(days.groupBy(*_DAY).agg(F.count("*").alias("n_stations"), F.avg(mean).alias("raw_mean")))
     levels = raw.select(*_DAY, F.col("raw_mean").alias("adjusted_level"))

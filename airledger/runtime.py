@@ -2,19 +2,26 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airledger.storage.files import remove_folder
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = "spark.airledger.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.airledger.maxGroupRows"
 
 _DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 64 * 1024 * 1024, MAX_GROUP_ROWS: 1_000_000}
 
+# The folders that ``materialize`` has made in the innermost ``scratch`` block.
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def size_limit(spark: SparkSession, name: str) -> int:
     """The session's value of a size limit. Limits choose between plans and never change results."""
@@ -44,8 +51,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()``, it also
     gives the optimizer true sizes and lets later steps read only the columns they need.
     """
+    return _store(frame, _scratch_folders.get())
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``materialize`` writes inside this block, and no others, when it ends.
+
+    A result that is still needed afterwards must be stored by then. The block yields a ``materialize``
+    for that, whose table belongs to the enclosing block, or stays if there is none.
+    """
+    enclosing, made = _scratch_folders.get(), []
+    token = _scratch_folders.set(made)
+    try:
+        yield lambda frame: _store(frame, enclosing)
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            remove_folder(spark, folder)
+
+
+def _store(frame: DataFrame, made: list[str] | None) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "step")
+    if made is not None:
+        made.append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

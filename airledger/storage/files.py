@@ -37,6 +37,12 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds, if it is there."""
+    files, resolved = _resolve(spark, folder)
+    files.delete(resolved, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file."""
     files, resolved = _resolve(spark, path)

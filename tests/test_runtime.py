@@ -5,7 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from airledger.runtime import SHARED_FOLDER, materialize, shared_folder
+from airledger import runtime
+from airledger.jobs.measurements import load_pending
+from airledger.operators.components import connected_components
+from airledger.runtime import SHARED_FOLDER, materialize, scratch, shared_folder
+from airledger.sources.archive import TableArchive
+from airledger.storage.warehouse import Warehouse
+from tests.made_up import frame, reading, tuples
 
 
 def session_on(master: str):
@@ -21,6 +27,31 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER) in path for path in files)
 
 
+@pytest.fixture
+def shared(tmp_path, monkeypatch):
+    """An empty shared folder for this test alone."""
+    monkeypatch.setattr(runtime, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
+def test_a_block_removes_its_own_tables_and_no_others(spark, shared):
+    earlier = materialize(spark.range(2))
+    with pytest.raises(InterruptedError), scratch(spark):
+        with scratch(spark) as keep:
+            kept = keep(materialize(earlier))
+        assert kept.count() == 2 and len(list(shared.iterdir())) == 2
+        raise InterruptedError
+    assert earlier.count() == 2 and len(list(shared.iterdir())) == 1
+
+
+def test_finished_jobs_leave_no_intermediate_tables(spark, shared, tmp_path):
+    archive, monitors = TableArchive(frame(spark, "raw_readings", [reading()])), spark.range(2).toDF("location_id")
+    assert load_pending(Warehouse(spark, str(tmp_path / "warehouse")), archive, monitors) == {(2023, 3): 1}
+    assert not list(shared.iterdir())
+    chain = connected_components(spark.range(8).selectExpr("id", "id + 1 AS next"))
+    assert tuples(chain) == [(node, 0) for node in range(1, 9)] and len(list(shared.iterdir())) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.invalid:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):
