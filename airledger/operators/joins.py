@@ -11,6 +11,9 @@ from airledger.runtime import MAX_BROADCAST_BYTES, size_limit
 _BYTES_PER_FIELD = 16
 _MAX_HOT_KEYS = 1000
 _STREAM_SALTS = 32
+_MAX_REMEMBERED_SIZES = 1000
+
+_sizes: dict[tuple, int] = {}
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -23,15 +26,23 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(content, F.lit(0)).cast("long") + _BYTES_PER_FIELD
 
 
-def _spark_broadcasts(frame: DataFrame) -> bool:
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def _measured_bytes(frame: DataFrame) -> int:
+    """The size of ``frame``. A plan over the same files is measured once, since a rewritten file has a new name."""
+    files = frame.inputFiles()
+    key = frame.semanticHash(), frame.schema.simpleString(), hash(frozenset(files))
+    if (size := _sizes.get(key)) is None:
+        size = frame.agg(F.sum(sum(map(_field_bytes, frame.schema)))).first()[0] or 0
+        if len(_sizes) >= _MAX_REMEMBERED_SIZES:
+            _sizes.clear()
+        if files:
+            _sizes[key] = size
+    return size
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure ``frame`` and say whether it is within the session's broadcast limit."""
-    size = frame.agg(F.sum(sum(map(_field_bytes, frame.schema)))).first()[0]
-    return (size or 0) <= size_limit(frame.sparkSession, MAX_BROADCAST_BYTES)
+    limit = size_limit(frame.sparkSession, MAX_BROADCAST_BYTES)
+    return limit >= 0 and _measured_bytes(frame) <= limit
 
 
 def align_keys(dimension: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,12 +59,9 @@ def align_keys(dimension: DataFrame, facts: DataFrame, keys: Sequence[str]) -> D
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join that broadcasts ``dimension`` if it is measured to be small, and salts otherwise.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A dimension that passes Spark's
-    own size check is left to Spark, which saves the job that measures it.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     dimension = align_keys(dimension, facts, keys)
-    if _spark_broadcasts(dimension):
-        return facts.join(dimension, list(keys), how)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
@@ -76,8 +84,9 @@ def _hot_hashes(facts: DataFrame, key_hash: Column, partitions: int) -> list[int
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Shuffle join that spreads each hot key's facts over many tasks and copies its dimension rows.
 
-    The salt is the number of the input partition. It separates even identical rows, and a task that
-    is run again after a lost executor salts its rows as before, which a random salt would not.
+    The salt is a hash of the row and of the number of its input partition. The row spreads a key
+    that lies in few files, and the partition separates identical rows. A task that is run again after
+    a lost executor salts its rows as before, which a random salt would not.
     A stream cannot be measured in advance, so all of its keys get a small number of salts.
     """
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -86,6 +95,8 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     else:
         key_hash = F.xxhash64(*keys)
         hot = key_hash.isin(_hot_hashes(facts, key_hash, salts))
-    salted = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    hashable = [f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(salts))
+    salted = facts.withColumn("_salt", F.when(hot, salt).otherwise(0))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -40,6 +40,15 @@ def test_a_hot_key_and_null_keys_are_spread_over_tasks(spark):
     assert spread[0] >= 4 and spread[None] >= 4
 
 
+def test_a_hot_key_that_lies_in_one_input_partition_is_spread_too(spark):
+    session = session_with(spark, TIGHT_LIMITS | KEEP_PARTITIONS)
+    facts = session.range(0, 4000, 1, 1).select(F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).alias("key"), "id")
+    joined = salted_join(facts, names(session), ["key"])
+    assert_same_rows(joined, facts.join(names(session), "key", "left"))
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
+    assert max(tuples(tasks, "count")) <= (3000,) and tasks.count() >= 4
+
+
 def test_the_broadcast_check_weighs_text(spark):
     session = session_with(spark, {MAX_BROADCAST_BYTES: "1000"})
     assert fits_broadcast(names(session))
