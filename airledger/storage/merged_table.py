@@ -1,6 +1,5 @@
-"""Restartable upserts into a plain Parquet table."""
+"""Restartable upserts into a Parquet table."""
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -10,13 +9,13 @@ from pyspark.sql.types import StructType
 
 from airledger.functions.clock import utc_period
 from airledger.operators.joins import fits_broadcast
-from airledger.runtime import small_frame
 from airledger.schemas import STRING, struct
-from airledger.storage.files import any_file, exists, read_text, write_text
-from airledger.storage.parquet import gather, read_or_empty, replace_partitions, replace_table
+from airledger.storage.files import exists, write_text
+from airledger.storage.parquet import gather
+from airledger.storage.twins import Copies, load_manifest, publish, read_parts, write_parts
 
 CURRENT = "current"
-PERIOD = "period"
+PART = "part"
 
 # Takes stored rows and changes.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -26,14 +25,12 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class MergedTable:
     """A table at ``path/current`` into which batches of changes are merged exactly once.
 
-    A change affects only stored rows with its ``key``, which is never null. With a ``time_column``
-    the table has one partition per ``grain`` of that column, and a merge reads and rewrites only the
-    periods that it touches. Each of ``extracts`` names a filter whose rows are kept as a table of
-    their own, at ``path/<name>``.
+    A change affects only stored rows with its ``key``, which is never null. The table has one part
+    per ``grain`` of its ``time_column``, or without one ``buckets`` parts by a hash of the key. A merge
+    reads only the parts that it touches, and writes each of them once. Each of ``extracts`` names a
+    filter whose rows are kept as a table of their own, at ``path/<name>``.
 
-    Parquet cannot be overwritten while it is read. So a merge writes its result to ``path/redo``,
-    copies that into the table, and leaves a marker in ``path/applied``. Whichever merge runs after a
-    stop first completes the copy.
+    The table and its extracts change together, when a merge publishes its manifest (see ``twins``).
     """
 
     spark: SparkSession
@@ -43,46 +40,56 @@ class MergedTable:
     time_column: str | None = None
     grain: str = "month"
     extracts: Mapping[str, Column] = field(default_factory=dict)
+    buckets: int = 8
 
     def read(self, name: str = CURRENT) -> DataFrame:
         """The table, or one of its extracts."""
-        return self._stored(name).select(*self.schema.names)
+        return self._stored(name, load_manifest(self.spark, self.path).get("tables", {}).get(name, {})).drop(PART)
 
     def merge(self, merge_id: str, changes: DataFrame, combine: Combine, also_touches: Combine | None = None) -> None:
         """Replace stored rows by what ``combine`` makes of them and ``changes``, unless this id is merged already.
 
-        If a change can affect stored rows outside its own period, ``also_touches`` picks those rows.
+        If a change can affect stored rows outside its own part, ``also_touches`` picks those rows.
         """
-        self._complete_redo()
-        if exists(self.spark, self._marker(merge_id)):
+        manifest = load_manifest(self.spark, self.path)
+        if manifest.get("merge") == merge_id or exists(self.spark, self._marker(merge_id)):
             return
-        if any_file(self.spark, f"{self.path}/applied") is None:
-            # The first merge reads nothing, so it is safe to repeat and needs no second copy.
-            self._publish(self._combined(small_frame(self.spark, [], self.schema), changes, combine), None, merge_id)
-            return
-        changes = changes.persist()
+        tables = {name: manifest.get("tables", {}).get(name, {}) for name in (CURRENT, *self.extracts)}
+        touched, written = self._write_current(tables[CURRENT], changes, combine, also_touches)
+        for name, live in tables.items():
+            new = written
+            if name != CURRENT:
+                rows = gather(self._stored(CURRENT, written).where(self.extracts[name]), [PART])
+                new = write_parts(rows, f"{self.path}/{name}", PART, live)
+            tables[name] = {part: copy for part, copy in live.items() if part not in touched} | new
+        # The manifest names only the last merge, so the one before leaves a marker as it is succeeded.
+        if "merge" in manifest:
+            write_text(self.spark, self._marker(manifest["merge"]))
+        publish(self.spark, self.path, manifest | {"merge": merge_id, "tables": tables})
+
+    def _write_current(
+        self, live: Copies, changes: DataFrame, combine: Combine, also_touches: Combine | None
+    ) -> tuple[set[str], Copies]:
+        """The parts that the changes touch, and the copies that now hold those of them that still have rows."""
+        folder = f"{self.path}/{CURRENT}"
+        if not live:
+            return set(), write_parts(self._combined(self._stored(CURRENT, {}), changes, combine), folder, PART, live)
+        cached_here = not changes.is_cached
+        changes.persist()
         try:
-            periods = self._touched_periods(changes, also_touches)
-            stored = self._stored(CURRENT)
-            if periods is not None:
-                stored = stored.where(F.col(PERIOD).isin(periods))
-            replace_table(self._merged(stored, changes, combine), self._redo)
+            parts = changes.select(self._part())
+            if also_touches is not None:
+                parts = parts.union(also_touches(self._stored(CURRENT, live).drop(PART), changes).select(self._part()))
+            # No more than the calendar has periods, or the table buckets.
+            touched = {part for (part,) in parts.distinct().collect()}
+            stored = self._stored(CURRENT, {part: copy for part, copy in live.items() if part in touched})
+            return touched, write_parts(self._merged(stored, changes, combine), folder, PART, live)
         finally:
-            changes.unpersist()
-        write_text(self.spark, f"{self._redo}/_NOTE", json.dumps({"id": merge_id, "periods": periods}))
-        self._complete_redo()
-
-    def _touched_periods(self, changes: DataFrame, also_touches: Combine | None) -> list[str] | None:
-        """No more periods than the calendar has; ``None`` for a table without them."""
-        if self.time_column is None:
-            return None
-        times = changes.select(self.time_column)
-        if also_touches is not None:
-            times = times.union(also_touches(self.read(), changes).select(self.time_column))
-        return [period for (period,) in times.select(self._period()).distinct().collect()]
+            if cached_here:
+                changes.unpersist()
 
     def _merged(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
-        """The new rows of the touched periods. While changes are few, the other rows are not shuffled."""
+        """The new rows of the touched parts. While changes are few, the other rows are not shuffled."""
         keys = changes.select(*self.key).distinct()
         if not fits_broadcast(keys):
             return self._combined(stored, changes, combine)
@@ -90,49 +97,16 @@ class MergedTable:
         return unchanged.unionByName(self._combined(changed, changes, combine))
 
     def _combined(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
-        rows = combine(stored.select(*self.schema.names), changes).select(*self.schema.names)
-        return rows if self.time_column is None else gather(rows.withColumn(PERIOD, self._period()), [PERIOD])
+        rows = combine(stored.drop(PART), changes).select(*self.schema.names)
+        return gather(rows.withColumn(PART, self._part()), [PART])
 
-    def _complete_redo(self) -> None:
-        """Copy the redo data into the table, if it was written to the end but not yet applied."""
-        if not exists(self.spark, f"{self._redo}/_NOTE"):
-            return
-        try:
-            note = json.loads(read_text(self.spark, f"{self._redo}/_NOTE"))
-        except ValueError:
-            return  # The stop came while the note was being written, before the table was touched.
-        if not exists(self.spark, self._marker(note["id"])):
-            self._publish(self._stored("redo"), note["periods"], note["id"])
-
-    def _publish(self, rows: DataFrame, periods: list[str] | None, merge_id: str) -> None:
-        """Replace the given periods, or with ``None`` everything, and mark the merge as applied."""
-
-        def replace(name: str, selected: DataFrame) -> None:
-            if periods is None:
-                replace_table(selected, f"{self.path}/{name}", self._partition_by)
-            else:
-                replace_partitions(selected, f"{self.path}/{name}", [PERIOD], [(period,) for period in periods])
-
-        replace(CURRENT, rows)
-        for name, condition in self.extracts.items():
-            written = self._stored(CURRENT) if periods is None else rows
-            replace(name, gather(written.where(condition), self._partition_by))
-        write_text(self.spark, self._marker(merge_id))
-
-    def _stored(self, name: str) -> DataFrame:
-        schema = struct(self.schema, **dict.fromkeys(self._partition_by, STRING))
-        return read_or_empty(self.spark, f"{self.path}/{name}", schema)
-
-    def _period(self) -> Column:
+    def _stored(self, name: str, copies: Copies) -> DataFrame:
+        return read_parts(self.spark, f"{self.path}/{name}", struct(self.schema, part=STRING), PART, copies)
+
+    def _part(self) -> Column:
+        if self.time_column is None:
+            return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("string")
         return utc_period(self.time_column, self.grain)
 
     def _marker(self, merge_id: str) -> str:
         return f"{self.path}/applied/merge-{merge_id}"
-
-    @property
-    def _partition_by(self) -> list[str]:
-        return [] if self.time_column is None else [PERIOD]
-
-    @property
-    def _redo(self) -> str:
-        return f"{self.path}/redo"

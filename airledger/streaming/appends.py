@@ -18,7 +18,7 @@ def _append_by_month(rows: DataFrame, folder: str) -> LiveTable:
     """Spark's file sink logs the files of each batch, so a batch that is run again is not doubled."""
     path = f"{folder}/current"
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*MONTH_COLUMNS)
-    return LiveTable(writer, folder, lambda: read_or_empty(rows.sparkSession, path, rows.schema))
+    return LiveTable(rows.sparkSession, writer, folder, lambda: read_or_empty(rows.sparkSession, path, rows.schema))
 
 
 def ingest(raw: DataFrame, monitors: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> LiveTable:
@@ -60,4 +60,4 @@ def without_repeats(raw: DataFrame, folder: str, grain: str = "week") -> LiveTab
             fresh.unpersist()
 
     writer = readings.writeStream.foreachBatch(append_unseen)
-    return LiveTable(writer, folder, lambda: read_or_empty(spark, path, readings.schema).drop("period"))
+    return LiveTable(spark, writer, folder, lambda: read_or_empty(spark, path, readings.schema).drop("period"))

@@ -1,16 +1,24 @@
 """A stream's writer together with the table that it maintains."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airledger.storage.files import exists, read_text, write_text
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table under ``folder``. Its checkpoint lies there too, so the two are kept or dropped together."""
+    """A table under ``folder``, with its stream's checkpoint.
+
+    Batches are told apart by their numbers, which start anew with a new checkpoint. So the table
+    notes its stream's id, and refuses any other stream rather than skip or double its batches.
+    """
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
@@ -25,4 +33,15 @@ class LiveTable:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger) -> StreamingQuery:
-        return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        checkpoint, note = f"{self.folder}/checkpoint", f"{self.folder}/_STREAM"
+        owner = read_text(self.spark, note) if exists(self.spark, note) else ""
+        if owner and owner != self._stream_id(checkpoint):
+            raise RuntimeError(f"{self.folder} was written by stream {owner}: restore its checkpoint or use a new folder")
+        query = self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        if not owner:
+            write_text(self.spark, note, str(query.id))
+        return query
+
+    def _stream_id(self, checkpoint: str) -> str | None:
+        metadata = f"{checkpoint}/metadata"
+        return json.loads(read_text(self.spark, metadata))["id"] if exists(self.spark, metadata) else None

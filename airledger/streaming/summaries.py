@@ -31,6 +31,10 @@ def _add_up(table: MergedTable, **merges: Callable[[str], Column]) -> Combine:
     return lambda stored, changes: stored.unionByName(changes).groupBy(*table.key).agg(*aggregates)
 
 
+def _live(rows: DataFrame, take_in: Callable[[DataFrame, int], None], folder: str, read: Callable[[], DataFrame]) -> LiveTable:
+    return LiveTable(rows.sparkSession, rows.writeStream.foreachBatch(take_in), folder, read)
+
+
 def _with_mean(summaries: DataFrame) -> DataFrame:
     return summaries.withColumn("mean_value", F.col("total") / F.col("n_readings")).drop("total")
 
@@ -46,17 +50,18 @@ def hourly_means(raw: DataFrame, folder: str, max_delay_hours: int = 72, grain:
     on_time = within_hours("datetime", "delivered_at", max_delay_hours)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch.where(~on_time), f"{folder}/late/batch={batch_id}")
-        hours = batch.where(on_time).select(
-            *STATION_SERIES,
-            hour_start(epoch_hour("datetime")).alias("hour_start"),
-            F.lit(1).alias("n_readings"),
-            F.col("value").alias("total"),
-            F.col("value").alias("max_value"),
-        )
-        table.merge(str(batch_id), hours, combine)
+        # One pass reduces the batch to its hours. A late reading is a group of its own, and so stays whole.
+        hour, late = hour_start(epoch_hour("datetime")).alias("hour_start"), F.when(~on_time, F.struct("*")).alias("late")
+        sums = F.count("*").alias("n_readings"), F.sum("value").alias("total"), F.max("value").alias("max_value")
+        groups = batch.select(*STATION_SERIES, hour, late, "value").groupBy(*table.key, "late").agg(*sums).persist()
+        try:
+            repeated = F.inline(F.array_repeat("late", F.col("n_readings").cast("int")))
+            replace_table(groups.where(F.col("late").isNotNull()).select(repeated), f"{folder}/late/batch={batch_id}")
+            table.merge(str(batch_id), groups.where(F.col("late").isNull()).drop("late"), combine)
+        finally:
+            groups.unpersist()
 
-    return LiveTable(concentrations(raw).writeStream.foreachBatch(take_in), folder, lambda: _with_mean(table.read()))
+    return _live(concentrations(raw), take_in, folder, lambda: _with_mean(table.read()))
 
 
 def sliding_country_means(
@@ -86,24 +91,24 @@ def sliding_country_means(
         )
         table.merge(str(batch_id), windows.select(*schema.names), combine)
 
-    return LiveTable(concentrations(raw).writeStream.foreachBatch(take_in), folder, lambda: _with_mean(table.read()))
+    return _live(concentrations(raw), take_in, folder, lambda: _with_mean(table.read()))
 
 
-def latest_per_sensor(raw: DataFrame, folder: str) -> LiveTable:
-    """Each pollutant sensor's newest reading: by instant, then delivery, then value."""
+def latest_per_sensor(raw: DataFrame, folder: str, buckets: int = 8) -> LiveTable:
+    """Each pollutant sensor's newest reading: by instant, then delivery, then value. A table keeps its ``buckets`` for life."""
     reading = struct(datetime=TIMESTAMP, delivered_at=TIMESTAMP, value=DOUBLE)
     schema = struct(struct(sensors_id=LONG), reading, n_readings=LONG)
-    table = MergedTable(raw.sparkSession, folder, schema, ["sensors_id"])
+    table = MergedTable(raw.sparkSession, folder, schema, ["sensors_id"], buckets=buckets)
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sensors = stored.unionByName(changes).groupBy("sensors_id")
-        newest = sensors.agg(F.max(F.struct(*reading.names)).alias("newest"), F.sum("n_readings").alias("n_readings"))
-        return newest.select("sensors_id", "newest.*", "n_readings")
+    def newest(rows: DataFrame) -> DataFrame:
+        sums = F.max(F.struct(*reading.names)).alias("newest"), F.sum("n_readings").alias("n_readings")
+        return rows.groupBy("sensors_id").agg(*sums).select("sensors_id", "newest.*", "n_readings")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        table.merge(str(batch_id), batch.withColumn("n_readings", F.lit(1)).select(*schema.names), combine)
+        changes = newest(batch.withColumn("n_readings", F.lit(1)))
+        table.merge(str(batch_id), changes, lambda stored, changes: newest(stored.unionByName(changes)))
 
-    return LiveTable(sensor_readings(raw).writeStream.foreachBatch(take_in), folder, table.read)
+    return _live(sensor_readings(raw), take_in, folder, table.read)
 
 
 def threshold_alerts(
@@ -138,8 +143,7 @@ def threshold_alerts(
         table.merge(str(batch_id), spells(batch, STATION_SERIES, max_gap_hours), combine, adjoining)
 
     breaches = concentrations(raw.where(F.col("value") > per_parameter(thresholds)), list(thresholds))
-    writer = breaches.writeStream.foreachBatch(take_in)
-    return LiveTable(writer, folder, lambda: table.read("alerts").withColumnRenamed("n_readings", "n_breaches"))
+    return _live(breaches, take_in, folder, lambda: table.read("alerts").withColumnRenamed("n_readings", "n_breaches"))
 
 
 def pm_consistency(raw: DataFrame, folder: str, grain: str = "week") -> LiveTable:
@@ -153,10 +157,9 @@ def pm_consistency(raw: DataFrame, folder: str, grain: str = "week") -> LiveTabl
     flags = {"flags": F.col("pm25") > F.col("pm10")}
     table = MergedTable(raw.sparkSession, folder, schema, ["location_id", "datetime"], "datetime", grain, flags)
     combine = _add_up(table, pm25=F.max, pm10=F.max)
-    columns = [F.when(F.col("parameter") == name, F.col("value")).alias(name) for name in fractions]
+    highest = [F.max(F.when(F.col("parameter") == name, F.col("value"))).alias(name) for name in fractions]
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        table.merge(str(batch_id), batch.select("location_id", "datetime", *columns), combine)
+        table.merge(str(batch_id), batch.groupBy(*table.key).agg(*highest), combine)
 
-    writer = concentrations(raw, fractions).writeStream.foreachBatch(take_in)
-    return LiveTable(writer, folder, lambda: table.read("flags"))
+    return _live(concentrations(raw, fractions), take_in, folder, lambda: table.read("flags"))

@@ -1,6 +1,7 @@
 """Merges happen exactly once, wherever a run stops."""
 
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from airledger.operators.dimensions import station_rows
 from airledger.runtime import small_frame
 from airledger.schemas import LONG, TIMESTAMP, struct
 from airledger.storage import merged_table
+from airledger.storage.files import write_text
 from airledger.storage.merged_table import MergedTable
 from tests.made_up import START, at, frame, reading, station, tuples
 
@@ -31,55 +33,57 @@ def table(spark, tmp_path):
     return MergedTable(spark, str(tmp_path), COUNTS, ["time"], "time", "day", {"odd": F.col("n") % 2 == 1})
 
 
-def stop_at(monkeypatch, function, ending, before=lambda: None):
-    """Make a storage function raise when it is given a path with this ending."""
-    original = getattr(merged_table, function)
+def stop_at(monkeypatch, function, call):
+    """Make a storage function raise instead of its call with this number."""
+    original, calls = getattr(merged_table, function), count(1)
 
-    def stopping(first, path, *rest):
-        if path.endswith(ending):
-            before()
+    def stopping(*arguments):
+        if next(calls) == call:
             raise InterruptedError
-        return original(first, path, *rest)
+        return original(*arguments)
 
     monkeypatch.setattr(merged_table, function, stopping)
 
 
-def test_only_touched_periods_are_rewritten_and_extracts_follow(table, tmp_path):
+def data_files(folder):
+    return set(folder.rglob("part-*.parquet"))
+
+
+def test_only_touched_periods_are_written_each_once_and_extracts_follow(table, tmp_path):
     add(table, "a", {0: 1, 1: 1})
-    untouched = set((tmp_path / "current" / "period=2023-03-15").iterdir())
+    before = data_files(tmp_path)
     add(table, "b", {1: 1, 2: 1})
     add(table, "a", {0: 1, 1: 1})
     add(table, "c", {})
     assert counts_in(table.read()) == {0: 1, 1: 2, 2: 1}
     assert counts_in(table.read("odd")) == {0: 1, 2: 1}
-    assert set((tmp_path / "current" / "period=2023-03-15").iterdir()) == untouched
+    assert {str(path.parent.relative_to(tmp_path)) for path in data_files(tmp_path) ^ before} == {
+        "current/part=2023-03-16/copy=1",
+        "current/part=2023-03-17/copy=0",
+        "odd/part=2023-03-17/copy=0",
+    }
 
 
-@pytest.mark.parametrize(
-    ("function", "ending"),
-    [("write_text", "merge-a"), ("write_text", "_NOTE"), ("replace_partitions", "odd"), ("write_text", "merge-b")],
-)
-def test_merges_repeated_after_a_stop_count_once(table, monkeypatch, function, ending):
+@pytest.mark.parametrize(("function", "call"), [("publish", 1), ("write_parts", 4), ("write_text", 1), ("publish", 2)])
+def test_merges_repeated_after_a_stop_count_once(table, monkeypatch, function, call):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_at(patch, function, ending)
+        stop_at(patch, function, call)
         add(table, "a", {0: 1, 1: 1})
         add(table, "b", {1: 1, 2: 1})
+    assert counts_in(table.read()) == counts_in(table.read("odd")) in ({}, {0: 1, 1: 1})
     add(table, "a", {0: 1, 1: 1})
     add(table, "b", {1: 1, 2: 1})
     assert counts_in(table.read()) == {0: 1, 1: 2, 2: 1}
     assert counts_in(table.read("odd")) == {0: 1, 2: 1}
 
 
-def test_another_merge_first_repairs_a_half_replaced_table(table, monkeypatch, tmp_path):
-    def spoil_a_period():
-        for path in (tmp_path / "current" / "period=2023-03-16").glob("part-*"):
-            path.write_bytes(b"")
-
+def test_a_half_written_manifest_leaves_the_one_before_in_force(table, tmp_path):
     add(table, "a", {0: 1, 1: 1})
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_at(patch, "replace_partitions", "current", spoil_a_period)
-        add(table, "b", {1: 1})
+    add(table, "b", {1: 1})
+    write_text(table.spark, str(tmp_path / "_manifest-0"), '{"version": 2, "mer')
+    assert counts_in(table.read()) == {0: 1, 1: 1}
     add(table, "c", {1: 10})
+    add(table, "b", {1: 1})
     assert counts_in(table.read()) == {0: 1, 1: 12}
 
 

@@ -89,6 +89,26 @@ def test_late_readings_go_to_the_side_table(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "output" / "late")), "value") == [(2.0,)]
 
 
+def test_a_table_refuses_a_stream_that_starts_anew(spark, tmp_path):
+    feed = feeder(spark, tmp_path, summaries.latest_per_sensor)
+    feed(reading())
+    (tmp_path / "output" / "checkpoint").rename(tmp_path / "lost")
+    with pytest.raises(RuntimeError, match="restore its checkpoint"):
+        feed(reading(at(1)))
+    (tmp_path / "lost").rename(tmp_path / "output" / "checkpoint")
+    assert tuples(feed(), "n_readings") == [(2,)]
+
+
+def test_a_batch_of_hourly_means_is_read_once(spark, tmp_path):
+    for _ in range(2):
+        add_file(tmp_path, "raw_readings", [reading(), reading(delivered_at=at(99)), reading(delivered_at=at(99))])
+        query = summaries.hourly_means(stream_raw(spark, str(tmp_path)), str(tmp_path / "output")).follow("1 second")
+        query.processAllAvailable()
+        query.stop()
+        assert sum(progress["numInputRows"] for progress in query.recentProgress) == 3
+    assert spark.read.parquet(str(tmp_path / "output" / "late")).count() == 4
+
+
 def test_a_file_sent_again_adds_only_its_revised_values(spark, tmp_path):
     feed = feeder(spark, tmp_path, appends.without_repeats)
     feed(reading(), reading())
