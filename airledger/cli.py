@@ -13,6 +13,7 @@ from airledger.jobs import catalogue, etl, landing, measurements
 from airledger.operators.dimensions import monitor_ids
 from airledger.plans.index import PLANS
 from airledger.rules import DEFAULT_YEAR
+from airledger.runtime import scratch
 from airledger.sources.archive import CsvArchive
 from airledger.sources.replies import ServiceError
 from airledger.sources.service import CatalogueService, HttpTransport
@@ -46,7 +47,7 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.output,
         args.year,
         require_complete=not args.allow_incomplete,
-        months_per_write=args.months_per_write,
+        concurrent_months=args.concurrent_months,
     )
 
 
@@ -119,7 +120,9 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = command("etl", _etl, fetch, archive, warehouse)
     whole.add_argument("--year", type=int, default=DEFAULT_YEAR)
-    whole.add_argument("--months-per-write", type=int, default=12, help="commit after this many months")
+    whole.add_argument(
+        "--concurrent-months", type=int, default=measurements.CONCURRENT_MONTHS, help="months to write at once"
+    )
     whole.add_argument("--allow-incomplete", action="store_true", help="go on if errors cut a station list short")
     command("enrich", _enrich, warehouse).add_argument("--year", type=int, default=DEFAULT_YEAR)
     command("backfill", _backfill, archive, warehouse)
@@ -150,9 +153,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("airledger").setLevel(logging.INFO)
     # Spark's default Parquet timestamp is an old type without statistics, so filters on time skip nothing.
     builder = SparkSession.builder.config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark = builder.appName("airledger").getOrCreate()
     try:
-        result = args.job(builder.appName("airledger").getOrCreate(), args)
+        with scratch(spark):
+            if (result := args.job(spark, args)) is not None:
+                result.show(_ROWS_SHOWN, truncate=False)
     except ServiceError as error:
         raise SystemExit(f"the catalogue could not be fetched whole: {error}") from error
-    if result is not None:
-        result.show(_ROWS_SHOWN, truncate=False)
+    except etl.YearNotLoaded as error:
+        raise SystemExit(str(error)) from error

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.jobs.catalogue import Fetch, refresh_dimensions
-from airledger.jobs.measurements import load_pending
+from airledger.jobs.measurements import CONCURRENT_MONTHS, load_pending
 from airledger.operators.dimensions import monitor_ids
 from airledger.operators.enrichment import enrich
 from airledger.rules import DEFAULT_RULES, DEFAULT_YEAR, Rules
-from airledger.runtime import small_frame
+from airledger.runtime import scratch, small_frame
 from airledger.schemas import LONG, STRING, struct
 from airledger.sources.archive import Archive
 from airledger.storage.warehouse import Warehouse
@@ -19,15 +19,32 @@ from airledger.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+class YearNotLoaded(LookupError):
+    """The warehouse has no finished month of the year that was asked for."""
+
+
 def enrich_year(warehouse: Warehouse, year: int) -> int:
-    """Replace the year's enriched table from the stored months and dimensions. Returns its row count."""
+    """Replace the year's enriched table from the stored months and dimensions. Returns its row count.
+
+    A year without a finished month is an error, and its enriched table stays as it is.
+    """
+    if all(stored != year for stored, _ in warehouse.finished_months()):
+        raise YearNotLoaded(f"{warehouse.root} has no finished month of {year}")
     enriched = enrich(warehouse.measurements(year), warehouse.read("stations"), warehouse.read("countries"))
-    warehouse.replace_enriched(year, enriched)
-    n_rows = warehouse.enriched(year).count()
+    n_rows = warehouse.replace_enriched(year, enriched)
     logger.info("enriched %d rows of %d", n_rows, year)
     return n_rows
 
 
+def enrich_after_load(warehouse: Warehouse, year: int) -> int:
+    """``enrich_year`` for a job that has just loaded the year, where an archive without files yet is only a warning."""
+    try:
+        return enrich_year(warehouse, year)
+    except YearNotLoaded as error:
+        logger.warning("nothing to enrich: %s", error)
+        return 0
+
+
 def backfill(warehouse: Warehouse, archive: Archive, rules: Rules = DEFAULT_RULES) -> None:
     """Load the unfinished months of every year for the stored monitors, then enrich each stored year."""
     load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), rules=rules)
@@ -49,16 +66,17 @@ def run_etl(
     year: int = DEFAULT_YEAR,
     rules: Rules = DEFAULT_RULES,
     require_complete: bool = False,
-    months_per_write: int = 12,
+    concurrent_months: int = CONCURRENT_MONTHS,
 ) -> DataFrame:
     """Refresh the dimensions, load the year's unfinished months for monitors, and enrich the year.
 
     Returns each table's row count. Running it again on the same input loads no month.
     """
     warehouse = Warehouse(spark, output)
-    refresh_dimensions(warehouse, fetch, rules, require_complete)
-    load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), year, rules, months_per_write)
-    n_enriched = enrich_year(warehouse, year)
+    with scratch(spark):
+        refresh_dimensions(warehouse, fetch, rules, require_complete)
+    load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), year, rules, concurrent_months)
+    n_enriched = enrich_after_load(warehouse, year)
     tables = {name: warehouse.read(name) for name in ("countries", "stations", "sensors")}
     counts = [*row_counts(tables | {"measurements": warehouse.measurements(year)}).collect(), ("enriched", n_enriched)]
     logger.info("stored rows: %s", dict(counts))

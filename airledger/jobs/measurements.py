@@ -6,16 +6,17 @@ Finished months are never read again unless ``reload_stale`` is asked to.
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from itertools import batched
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.cleaning import clean, valid
 from airledger.operators.joins import lookup
 from airledger.rules import DEFAULT_RULES, MONTHS, Rules
-from airledger.runtime import materialize, small_frame
+from airledger.runtime import materialize, scratch, small_frame
 from airledger.schemas import ARCHIVE_MONTH, INT, LONG, MONTH_COLUMNS, STRING, struct
 from airledger.sources.archive import Archive, CsvArchive, Month
 from airledger.storage.warehouse import COMMITTED, STARTED, Warehouse, last_commits
@@ -23,11 +24,13 @@ from airledger.storage.warehouse import COMMITTED, STARTED, Warehouse, last_comm
 logger = logging.getLogger(__name__)
 
 LOAD_REPORT = struct(src_month=INT, action=STRING, n_rows=LONG, run_total=LONG)
+CONCURRENT_MONTHS = 6
 
 
 def months_of(rows: DataFrame) -> list[Month]:
-    """The archive months that occur in a manifest or among rows, in order: at most twelve a year."""
-    return sorted(tuple(month) for month in rows.select(*MONTH_COLUMNS).distinct().collect())
+    """The archive months that occur in a manifest or among rows, in order. A null month comes first in its year."""
+    months = rows.select(*MONTH_COLUMNS).where(F.col("src_year").isNotNull()).distinct().collect()
+    return sorted(map(tuple, months), key=lambda month: (month[0], month[1] is not None, month[1]))
 
 
 def pending_folders(manifest: DataFrame, log: DataFrame) -> DataFrame:
@@ -43,7 +46,8 @@ def store_months(
     listed_at: datetime | None = None,
 ) -> dict[Month, int]:
     """Clean ``raw`` into the datasets of ``months`` in one pass, then commit them with their row counts."""
-    counts = _write(warehouse, raw, months, rules, listed_at)
+    warehouse.log(STARTED, dict.fromkeys(months), listed_at)
+    counts = warehouse.replace_months(clean(raw, rules), months)
     warehouse.log(COMMITTED, counts, listed_at)
     return counts
 
@@ -54,25 +58,36 @@ def load_pending(
     monitors: DataFrame,
     year: int | None = None,
     rules: Rules = DEFAULT_RULES,
-    months_per_write: int = 12,
+    concurrent_months: int = CONCURRENT_MONTHS,
 ) -> dict[Month, int]:
     """Load the monitors' unfinished months of one year, or of all. Returns the valid rows per month loaded.
 
-    A month with lines but no valid row is finished. A month without any line stays open. A smaller
-    ``months_per_write`` commits more often, so that less is redone after a stop.
+    Each month is written and committed by itself, in calendar order, so a stop loses only the months
+    under way. Up to ``concurrent_months`` are written at once, so that one's last tasks leave no core
+    idle. A month with lines but no valid row is finished. A month without any line stays open.
     """
-    listed_at = datetime.now(UTC)
-    manifest = archive.find(monitors, year)
-    loaded = {}
-    for months in batched(months_of(pending_folders(manifest, warehouse.load_log())), months_per_write):
-        counts = _write(warehouse, archive.read(manifest, months), months, rules, listed_at)
-        empty = [month for month in months if counts[month] == 0]
-        without_lines = set(empty) - set(months_of(archive.read(manifest, empty))) if empty else set()
-        finished = {month: n_rows for month, n_rows in counts.items() if month not in without_lines}
-        warehouse.log(COMMITTED, finished, listed_at)
-        for (src_year, src_month), n_rows in finished.items():
-            logger.info("committed %d-%02d with %d valid rows", src_year, src_month, n_rows)
-        loaded |= finished
+    spark, listed_at, loaded = warehouse.spark, datetime.now(UTC), {}
+
+    def write(month: Month) -> int | None:
+        raw = archive.read(manifest, [month])
+        n_rows = warehouse.replace_month(clean(raw, rules), month)
+        return None if n_rows == 0 and raw.isEmpty() else n_rows
+
+    with scratch(spark):
+        manifest = archive.find(monitors, year)
+        months = months_of(pending_folders(manifest, warehouse.load_log()))
+        if months:
+            warehouse.log(STARTED, dict.fromkeys(months), listed_at)
+        pool = ThreadPoolExecutor(concurrent_months)
+        try:
+            writes = [pool.submit(inheritable_thread_target(spark)(write), month) for month in months]
+            for month, written in zip(months, writes, strict=True):
+                if (n_rows := written.result()) is not None:
+                    warehouse.log(COMMITTED, {month: n_rows}, listed_at)
+                    logger.info("committed %d-%02d with %d valid rows", *month, n_rows)
+                    loaded[month] = n_rows
+        finally:
+            pool.shutdown(cancel_futures=True)
     logger.info("loaded %d valid rows in %d months", sum(loaded.values()), len(loaded))
     return loaded
 
@@ -83,14 +98,14 @@ def load_year(
     monitors: DataFrame,
     year: int,
     rules: Rules = DEFAULT_RULES,
-    months_per_write: int = 12,
+    concurrent_months: int = CONCURRENT_MONTHS,
 ) -> DataFrame:
     """``load_pending`` for one year, with a report of its twelve months.
 
     A month's ``action`` is ``loaded``, ``skipped`` because it was finished, or ``no_input``.
     """
     finished = warehouse.finished_months()
-    loaded = load_pending(warehouse, archive, monitors, year, rules, months_per_write)
+    loaded = load_pending(warehouse, archive, monitors, year, rules, concurrent_months)
     actions = dict.fromkeys(finished, "skipped") | dict.fromkeys(loaded, "loaded")
     total = sum(loaded.values())
     report = [(month, actions.get((year, month), "no_input"), loaded.get((year, month), 0), total) for month in MONTHS]
@@ -150,10 +165,3 @@ def verify_months(warehouse: Warehouse) -> DataFrame:
     )
     months = logged.join(stored, MONTH_COLUMNS, "full").fillna({"stored_rows": 0})
     return months.select(*MONTH_COLUMNS, "logged_rows", "stored_rows", status.alias("status"))
-
-
-def _write(
-    warehouse: Warehouse, raw: DataFrame, months: Sequence[Month], rules: Rules, listed_at: datetime | None
-) -> dict[Month, int]:
-    warehouse.log(STARTED, dict.fromkeys(months), listed_at)
-    return warehouse.replace_months(clean(raw, rules), months)

@@ -96,7 +96,7 @@ def enrich_measurements(
     warehouse = with_landed_dimensions(spark, data_dir, output)
     raw = read_raw(spark, data_dir).where(F.col("src_year") == year)
     measurements.store_months(warehouse, raw, measurements.months_of(raw))
-    etl.enrich_year(warehouse, year)
+    etl.enrich_after_load(warehouse, year)
     return warehouse.enriched(year).select(*ENRICHED_READING.names)
 
 
@@ -129,7 +129,7 @@ def reenrich_after_station_refresh(
     monitors = monitor_ids(warehouse.read("stations"))
     measurements.load_pending(warehouse, TableArchive(read_raw(spark, data_dir)), monitors, year)
     catalogue.refresh_stations(warehouse, _fetched_records(warehouse, data_dir))
-    etl.enrich_year(warehouse, year)
+    etl.enrich_after_load(warehouse, year)
     owners = warehouse.enriched(year).groupBy("country_code", "provider_name", "is_monitor")
     return owners.agg(F.count("*").alias("n_rows"), F.count_distinct("location_id").alias("n_stations"))
 

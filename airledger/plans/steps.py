@@ -11,11 +11,9 @@ from airledger.functions.archive_keys import key_month, key_station, month_prefi
 from airledger.functions.clock import parse_instant
 from airledger.jobs import catalogue, etl, measurements
 from airledger.operators import cleaning, dimensions, enrichment, paging
-from airledger.operators.joins import align_keys
 from airledger.plans.shared import all_months, listed_folders, monitor_folders, open_warehouse, with_landed_dimensions
 from airledger.rules import DEFAULT_YEAR
-from airledger.runtime import small_frame
-from airledger.schemas import CSV_READING, ENRICHED_READING, FOLDER_COLUMNS, INT, MONTH_COLUMNS, struct
+from airledger.schemas import CSV_READING, ENRICHED_READING, FOLDER_COLUMNS, MONTH_COLUMNS
 from airledger.sources.archive import TableArchive
 from airledger.sources.landing import read_countries, read_raw, read_stations, read_table
 from airledger.storage.warehouse import Warehouse
@@ -63,9 +61,13 @@ def dimension_parquet_scan(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def cast_join_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key with which each station meets readings that have 32-bit ids. A larger id gets none."""
-    stations = read_stations(spark, data_dir).select("location_id", F.col("location_id").alias("join_key"))
-    return align_keys(stations, small_frame(spark, [], struct(join_key=INT)), ["join_key"])
+    """Raw rows per station, joined with the catalogue as if the archive had 32-bit ids.
+
+    The catalogue's ids are cast to meet them. One that does not fit matches nothing, whatever its low bits.
+    """
+    narrow = F.col("location_id").try_cast("int").alias("location_id")
+    counts = read_raw(spark, data_dir).groupBy(narrow).agg(F.count("*").alias("n_rows"))
+    return enrichment.add_station(counts, read_stations(spark, data_dir))
 
 
 def month_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,15 +148,18 @@ def readings_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _readings_per(spark, data_dir, "is_weekend")
 
 
-def valid_rows_by_month(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """How many rows a load from scratch would store for each month."""
-    rows = cleaning.valid(monitor_semi_join(spark, data_dir, year))
-    return all_months(rows.groupBy("src_month").agg(F.count("*").alias("n_rows")))
+def valid_rows_by_month(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Load a year, and report the rows that this run stored for each month: 0 if it was finished before."""
+    return incremental_load(spark, data_dir, output, year).select("src_month", "n_rows")
 
 
-def valid_rows_total(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """How many rows a load from scratch would store in all."""
-    return valid_rows_by_month(spark, data_dir, year).agg(F.sum("n_rows").alias("n_rows"))
+def valid_rows_total(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Load a year, and report the rows that this run stored in all."""
+    return incremental_load(spark, data_dir, output, year).select(F.col("run_total").alias("n_rows")).distinct()
 
 
 def _loaded(spark: SparkSession, data_dir: str, output: str | None, year: int | None) -> Warehouse:
@@ -215,13 +220,12 @@ def enriched_parquet_sink(
     return warehouse.enriched(year).groupBy("src_month").agg(F.count("*").alias("n_rows"))
 
 
-def table_row_counts(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """How many rows the dimensions and a year's enriched table would have, going by the landed records."""
-    return etl.row_counts(
-        {
-            "countries": read_countries(spark, data_dir),
-            "stations": read_stations(spark, data_dir),
-            "sensors": pollutant_allowlist(spark, data_dir),
-            "enriched": enrich_readings(spark, data_dir, year),
-        }
-    )
+def table_row_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Store the dimensions and a year's enriched readings from the landed records, and count what each table holds."""
+    warehouse = with_landed_dimensions(spark, data_dir, output)
+    catalogue.refresh_sensors(warehouse, read_table(spark, data_dir, "api_stations"))
+    warehouse.replace_enriched(year, _enriched_monitors(spark, data_dir, year))
+    dimension_tables = {name: warehouse.read(name) for name in ("countries", "stations", "sensors")}
+    return etl.row_counts(dimension_tables | {"enriched": warehouse.enriched(year)})

@@ -26,7 +26,10 @@ DIMENSION_PARQUET_SCAN = with_views("""
     SELECT location_id, country_code, provider_name, is_monitor, country_name
     FROM v_stations LEFT JOIN v_countries USING (country_code)""")
 
-CAST_JOIN_KEY = "SELECT id AS location_id, try_cast(id AS INT) AS join_key FROM api_stations"
+CAST_JOIN_KEY = with_views("""
+    SELECT counts.location_id, n_rows, country_code, provider_name, is_monitor
+    FROM (SELECT try_cast(location_id AS INT) AS location_id, count(*) AS n_rows FROM raw_readings GROUP BY 1) counts
+    LEFT JOIN v_stations ON v_stations.location_id = counts.location_id""")
 
 MONTH_FROM_PATH = with_views("SELECT object_key, src_month FROM archive_objects LEFT JOIN v_files USING (object_key)")
 

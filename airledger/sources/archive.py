@@ -37,7 +37,8 @@ from airledger.schemas import (
 )
 from airledger.sources.csv_lines import PARSER_OPTIONS, data_files, parse_lines, split_lines
 
-Month = tuple[int, int]
+# A year and a month. Rows that name no month form a month of their own, ``None``.
+Month = tuple[int, int | None]
 
 _ORIGIN = [*FOLDER_COLUMNS, "delivered_at"]
 
@@ -71,7 +72,8 @@ def in_months(months: Sequence[Month]) -> Column:
     """Whether a row's ``src_year`` and ``src_month`` are among ``months``, in a form that prunes."""
     wanted = F.lit(False)
     for year in sorted({year for year, _ in months}):
-        wanted |= (F.col("src_year") == year) & F.col("src_month").isin([m for y, m in months if y == year])
+        named = F.col("src_month").isin([m for y, m in months if y == year and m is not None])
+        wanted |= (F.col("src_year") == year) & (named | F.col("src_month").isNull() if (year, None) in months else named)
     return wanted
 
 

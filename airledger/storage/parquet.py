@@ -1,8 +1,9 @@
 """Reading and replacing plain Parquet tables, whole or by partition."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.runtime import small_frame
@@ -28,6 +29,18 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_or_empty(rows.sparkSession, path, rows.schema)
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that tells how many they were once they have been written. That saves reading them back."""
+    written = Observation()
+    return rows.observe(written, F.count("*").alias("n_rows")), lambda: written.get["n_rows"]
+
+
+def _partition_folder(path: str, partition_by: Sequence[str], partition: tuple) -> str:
+    """The folder of one partition, as Spark names it."""
+    values = ["__HIVE_DEFAULT_PARTITION__" if value is None else value for value in partition]
+    return "/".join([path, *map("{}={}".format, partition_by, values)])
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], partitions: Collection[tuple]
 ) -> None:
@@ -37,7 +50,7 @@ def replace_partitions(
     was there. A partition in which an old file outlives the write is replaced by an empty dataset.
     """
     spark = rows.sparkSession
-    folders = ["/".join([path, *map("{}={}".format, partition_by, partition)]) for partition in partitions]
+    folders = [_partition_folder(path, partition_by, partition) for partition in partitions]
     old_files = {folder: any_file(spark, folder) for folder in folders}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, partitionBy=list(partition_by))

@@ -4,7 +4,7 @@
 
     countries/  stations/  sensors/                 replaced by every refresh
     measurements/src_year=Y/src_month=M/            one dataset per archive month
-    enriched/src_year=Y/                            replaced a year at a time
+    enriched/src_year=Y/copy=C/                     replaced a year at a time; see ``twins``
     load_log/  fetch_audit/
 
 Only one job may write to a warehouse at a time.
@@ -21,7 +21,8 @@ from airledger import schemas
 from airledger.runtime import small_frame
 from airledger.schemas import MONTH_COLUMNS, struct
 from airledger.sources.archive import Month, in_months
-from airledger.storage.parquet import read_or_empty, replace_partitions, replace_table
+from airledger.storage.parquet import counted, read_or_empty, replace_partitions, replace_table
+from airledger.storage.twins import copy_folder, idle_copy, load_manifest, publish, read_parts
 
 STARTED, COMMITTED = "started", "committed"
 
@@ -62,6 +63,8 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """A stored table. It is an error to read one that no job has written."""
+        if table == "enriched":
+            return self.enriched()
         schema = _SCHEMAS[table]
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
@@ -88,8 +91,14 @@ class Warehouse:
         commits = self.load_log().where(F.col("state") == COMMITTED)
         return {tuple(month) for month in commits.select(*MONTH_COLUMNS).distinct().collect()}
 
+    def replace_month(self, measurements: DataFrame, month: Month) -> int:
+        """Replace one month's dataset, and return its row count. Different months may be written at the same time."""
+        rows, n_rows = counted(measurements.select(*schemas.MEASUREMENT.names))
+        replace_partitions(rows, self.path("measurements"), MONTH_COLUMNS, [month])
+        return n_rows()
+
     def replace_months(self, measurements: DataFrame, months: Sequence[Month]) -> dict[Month, int]:
-        """Replace the months' datasets, and return how many rows each now holds."""
+        """Replace the months' datasets in one pass, and return how many rows each now holds."""
         path = self.path("measurements")
         replace_partitions(measurements.select(*schemas.MEASUREMENT.names), path, MONTH_COLUMNS, months)
         counts = self.read("measurements").where(in_months(months)).groupBy(*MONTH_COLUMNS).count()
@@ -98,20 +107,27 @@ class Warehouse:
     def measurements(self, year: int | None = None) -> DataFrame:
         """The finished months of one year, or of all."""
         months = [month for month in self.finished_months() if year in (None, month[0])]
-        return self._partitioned("measurements", year).where(in_months(months))
-
-    def replace_enriched(self, year: int, enriched: DataFrame) -> None:
-        """Replace one year of the enriched table. Other years stay."""
-        rows = enriched.select(*schemas.ENRICHED_READING.names, "src_month")
-        replace_table(rows, f"{self.path('enriched')}/src_year={year}")
+        base = self.path("measurements")
+        path = base if year is None else f"{base}/src_year={year}"
+        return read_or_empty(self.spark, path, schemas.MEASUREMENT, base).where(in_months(months))
+
+    def replace_enriched(self, year: int, enriched: DataFrame) -> int:
+        """Replace one year of the enriched table, and return its row count. Until then, readers get the former rows."""
+        path, part = self.path("enriched"), str(year)
+        manifest = load_manifest(self.spark, path)
+        years = manifest.get("years", {})
+        copy = idle_copy(years, part)
+        rows, n_rows = counted(enriched.select(*schemas.ENRICHED_READING.names, "src_month"))
+        replace_table(rows, copy_folder(path, "src_year", part, copy))
+        publish(self.spark, path, manifest | {"years": years | {part: copy}})
+        return n_rows()
 
     def enriched(self, year: int | None = None) -> DataFrame:
         """The enriched readings of one year, or of all, with their archive month."""
-        return self._partitioned("enriched", year)
-
-    def _partitioned(self, table: str, year: int | None) -> DataFrame:
-        base = self.path(table)
-        return read_or_empty(self.spark, base if year is None else f"{base}/src_year={year}", _SCHEMAS[table], base)
+        path = self.path("enriched")
+        years = load_manifest(self.spark, path).get("years", {})
+        wanted = {part: copy for part, copy in years.items() if year in (None, int(part))}
+        return read_parts(self.spark, path, _SCHEMAS["enriched"], "src_year", wanted)
 
     def _append_log(self, entries: DataFrame) -> None:
         # One file per append, so that a group of entries appears at once or not at all.

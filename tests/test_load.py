@@ -3,15 +3,17 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.jobs import etl, exports, measurements
 from airledger.operators.cleaning import clean
 from airledger.operators.dimensions import country_rows, monitor_ids, station_rows
 from airledger.operators.enrichment import enrich
+from airledger.plans import loading, steps
 from airledger.schemas import ENRICHED_READING
 from airledger.sources.archive import CsvArchive, TableArchive
 from airledger.storage.warehouse import COMMITTED, Warehouse
-from tests.made_up import csv_text, frame, key, line, put_file, reading, station, tuples
+from tests.made_up import csv_text, frame, key, landing, line, put_file, reading, station, tuples
 
 
 @pytest.fixture
@@ -91,7 +93,7 @@ def test_what_an_interrupted_write_left_is_never_read_and_is_replaced(spark, war
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "log", stop_before_third_month_is_committed)
         archive = months(spark, *[(2023, month, 1.0) for month in (1, 2, 3, 4)])
-        measurements.load_year(warehouse, archive, monitor_ids(stations), 2023, months_per_write=2)
+        measurements.load_year(warehouse, archive, monitor_ids(stations), 2023)
     assert warehouse.read("measurements").count() == 4
     assert tuples(warehouse.measurements(2023), "src_month") == [(1,), (2,)]
 
@@ -101,6 +103,55 @@ def test_what_an_interrupted_write_left_is_never_read_and_is_replaced(spark, war
     assert tuples(warehouse.read("measurements"), "src_month", "value") == [(1, 1.0), (2, 1.0), (3, 2.0)]
 
 
+def test_a_load_that_stops_in_july_keeps_the_months_before(spark, warehouse, stations):
+    rows, opened = months(spark, *[(2023, month, float(month)) for month in range(1, 13)]).rows, []
+
+    class Watched(TableArchive):
+        broken = True
+
+        def read(self, manifest, wanted):
+            opened.extend(month for _, month in wanted)
+            if self.broken and (2023, 7) in wanted:
+                raise InterruptedError
+            return super().read(manifest, wanted)
+
+    with pytest.raises(InterruptedError):
+        measurements.load_year(warehouse, Watched(rows), monitor_ids(stations), 2023)
+    assert warehouse.finished_months() == {(2023, month) for month in range(1, 7)}
+
+    Watched.broken = False
+    opened.clear()
+    measurements.load_year(warehouse, Watched(rows), monitor_ids(stations), 2023)
+    assert sorted(opened) == list(range(7, 13))
+    assert tuples(warehouse.measurements(2023), "src_month", "value") == [(month, month) for month in range(1, 13)]
+
+
+def test_a_rerun_reports_no_loaded_rows(spark, tmp_path):
+    data_dir = landing(tmp_path / "landing", raw_readings=[reading(), reading(value=-1.0)], api_stations=[station(1)])
+    output = str(tmp_path / "warehouse")
+    assert [tuples(steps.valid_rows_total(spark, data_dir, output)) for _ in range(2)] == [[(1,)], [(0,)]]
+    assert tuples(steps.valid_rows_by_month(spark, data_dir, output)) == [(month, 0) for month in range(1, 13)]
+
+
+def test_readings_without_a_month_are_stored_and_enriched(spark, tmp_path):
+    rows = [reading(value=1.0), reading(value=2.0, src_month=None), reading(value=3.0, src_year=None)]
+    data_dir = landing(tmp_path, raw_readings=rows, api_stations=[station(1)])
+    assert tuples(loading.enrich_measurements(spark, data_dir), "value", "country_code") == [(1.0, "ES"), (2.0, "ES")]
+
+
+def test_a_failed_enrichment_leaves_the_former_year_readable(spark, warehouse, stations, countries):
+    warehouse.replace("stations", stations)
+    warehouse.replace("countries", countries)
+    etl.backfill(warehouse, months(spark, (2023, 1, 2.0), (2023, 2, 3.0)))
+    for factor in (1, 10, 100):
+        stored = warehouse.enriched(2023)
+        failing = stored.withColumn("value", F.when(F.col("src_month") == 2, F.raise_error("disk full")).otherwise(0.0))
+        with pytest.raises(Exception, match="disk full"):
+            warehouse.replace_enriched(2023, failing)
+        assert tuples(warehouse.enriched(2023), "value") == [(2.0 * factor,), (3.0 * factor,)]
+        assert warehouse.replace_enriched(2023, stored.withColumn("value", F.col("value") * 10)) == 2
+
+
 def test_verifying_finds_lost_rows_and_unfinished_months(spark, warehouse, stations):
     archive = months(spark, (2023, 1, 1.0), (2023, 2, 1.0), (2023, 2, 2.0), (2023, 3, -1.0))
     measurements.load_pending(warehouse, archive, monitor_ids(stations))
@@ -122,7 +173,8 @@ def test_each_year_is_enriched_beside_the_others_and_replaced_as_a_whole(spark,
 
     warehouse.replace("stations", stations.where("location_id != 1"))
     assert etl.enrich_year(warehouse, 2023) == 2
-    assert etl.enrich_year(warehouse, 2024) == 0
+    with pytest.raises(etl.YearNotLoaded):
+        etl.enrich_year(warehouse, 2024)
     assert tuples(warehouse.enriched(), "src_year", "value", "country_name") == [
         (2022, 1.0, "Spain"),
         (2023, 2.0, None),
