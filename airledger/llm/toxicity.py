@@ -9,8 +9,9 @@ as an ordinary text. The log-likelihood ratio of that against the ordinary model
 text's *evidence*, which a logistic curve turns into a score.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,12 @@ from airledger.llm.batches import (
     text_of,
 )
 from airledger.llm.words import SPACE, fold
-from airledger.operators.joins import fits_broadcast, lookup
-from airledger.runtime import materialize
+from airledger.operators.joins import lookup
+from airledger.runtime import MAX_BROADCAST_BYTES, materialize, scratch, size_limit
 
 THRESHOLD = 0.3
 
 _CLASSES = ("ordinary", "toxic")
-_WORD_DISCOUNT = 0.9
 # Boilerplate and near copies repeat bigrams, so these are discounted more and given a limited weight.
 _PAIR_DISCOUNT, _PAIR_WEIGHT = 5, 0.1
 _TOXIC_SHARE = 0.02
@@ -44,6 +44,8 @@ _EVIDENCE_UNIT = 0.002
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _COUNT_BYTES = 2**21
+# A key and two doubles, in plain arrays.
+_BYTES_PER_ENTRY = 24
 
 
 def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,17 +77,20 @@ def _context(pair: Column) -> Column:
 class ToxicityModel:
     """Per class, the probability of a word after a context is ``pairs + contexts * words``.
 
-    Each table has ``key, ordinary, toxic``. A missing pair is 0, a missing context 1, and a missing
-    word has the probabilities in ``unknown``.
+    Each of the three tables has ``key, ordinary, toxic``, and they are stored together as ``entries``.
+    A missing pair is 0, a missing context 1, and a missing word has the probabilities in ``unknown``.
     """
 
-    pairs: DataFrame
-    contexts: DataFrame
-    words: DataFrame
+    entries: DataFrame
     unknown: tuple[float, float]
     slope: float = 0.0
     intercept: float = 0.0
 
+    @property
+    def tables(self) -> list[DataFrame]:
+        """The pairs, contexts and words."""
+        return [self.entries.where(F.col("table") == number).drop("table") for number in range(3)]
+
 
 def _count_pairs(examples: DataFrame) -> DataFrame:
     """``pair, counts``: how often each bigram occurs in each ``group`` from 0 to 3."""
@@ -103,41 +108,57 @@ def _count_pairs(examples: DataFrame) -> DataFrame:
     return counts.groupBy("pair").agg(*[F.sum(name).alias(name) for name in schema.names[1:]])
 
 
-def _estimate(counts: DataFrame) -> ToxicityModel:
-    """Both classes' models from ``pair, ordinary, toxic`` counts."""
-    pair = F.col("pair")
-    continued = counts.groupBy(_word(pair).alias("key")).agg(*[F.count_if(F.col(c) > 0).alias(c) for c in _CLASSES])
-    continued = materialize(continued.where(F.col("ordinary") + F.col("toxic") > 0))
+def _classes(names: dict[str, str]) -> list[Column]:
+    return [F.col(name).alias(c) for c, name in names.items()]
+
+
+def _estimate(counts: DataFrame, variants: list[dict[str, str]], keep: Callable) -> list[ToxicityModel]:
+    """One model per variant, which names each class's column of ``counts``. They share the passes over the counts."""
+    pair, columns = F.col("pair"), [name for names in variants for name in names.values()]
+    kept = {name: _PAIR_WEIGHT * F.greatest(F.col(name) - _PAIR_DISCOUNT, F.lit(0)) for name in columns}
+    continued = counts.groupBy(_word(pair).alias("key")).agg(*[F.count_if(F.col(n) > 0).alias(n) for n in columns])
+    continued = materialize(continued)
+    frequent = materialize(counts.where(F.greatest(*columns) > _PAIR_DISCOUNT).withColumn("context", _context(pair)))
+    wanted = lookup(counts.withColumn("context", _context(pair)), frequent.select("context").distinct(), ["context"], "left_semi")
+    totals = wanted.groupBy("context").agg(
+        *[F.greatest(F.sum(name), F.lit(1)).alias(f"{name}_total") for name in columns],
+        *[F.sum(kept[name]).alias(f"{name}_kept") for name in columns],
+    )
+    totals = materialize(totals)
+    frequent = lookup(frequent, totals, ["context"], "inner")
+    models = []
+    for names in variants:
+        words, unknown = _word_probabilities(continued.select("key", *_classes(names)))
+        backoffs = [(1 - F.col(f"{name}_kept") / F.col(f"{name}_total")).alias(c) for c, name in names.items()]
+        shares = [(kept[name] / F.col(f"{name}_total")).alias(c) for c, name in names.items()]
+        tables = frequent.select(pair.alias("key"), *shares), totals.select(F.col("context").alias("key"), *backoffs), words
+        tagged = [table.withColumn("table", F.lit(number)) for number, table in enumerate(tables)]
+        models.append(ToxicityModel(keep(reduce(DataFrame.union, tagged)), unknown))
+    return models
+
+
+def _word_probabilities(continued: DataFrame) -> tuple[DataFrame, tuple[float, float]]:
+    """Each class's probability of the listed words and of any other, from the numbers of words that they follow.
+
+    A word that follows just one other is discounted to nothing, so it need not be listed.
+    """
+    listed, classes_using = F.greatest(*_CLASSES) > 1, F.sign("ordinary") + F.sign("toxic")
     sums = continued.agg(
-        F.count("*").alias("words"),
+        F.coalesce(F.sum(F.when(listed, classes_using).otherwise(F.sign(classes_using))), F.lit(0.0)).alias("shared"),
         *[F.coalesce(F.sum(c), F.lit(0)).alias(f"{c}_mass") for c in _CLASSES],
         *[F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in _CLASSES],
     ).first()
-    # The shared count of a word is the number of classes that use it, plus one.
-    shared_total = sums["words"] + sums["ordinary_words"] + sums["toxic_words"] + 1
-    shared = (1 + F.sign("ordinary") + F.sign("toxic")) / shared_total
+    # The shared count of a listed word is the number of classes that use it, and of any other word one.
     mass = {c: sums[f"{c}_mass"] + 1 for c in _CLASSES}
-    spare = {c: (_WORD_DISCOUNT * sums[f"{c}_words"] + 1) / mass[c] for c in _CLASSES}
-    own = {c: F.greatest(F.col(c) - _WORD_DISCOUNT, F.lit(0)) / mass[c] for c in _CLASSES}
-    words = continued.select("key", *[(own[c] + spare[c] * shared).alias(c) for c in _CLASSES])
-
-    kept = {c: _PAIR_WEIGHT * F.greatest(F.col(c) - _PAIR_DISCOUNT, F.lit(0)) for c in _CLASSES}
-    totals = counts.groupBy(_context(pair).alias("context")).agg(
-        *[F.greatest(F.sum(c), F.lit(1)).alias(f"{c}_total") for c in _CLASSES],
-        *[F.sum(kept[c]).alias(f"{c}_kept") for c in _CLASSES],
-    )
-    totals = materialize(totals.where(F.col("ordinary_kept") + F.col("toxic_kept") > 0))
-    backoffs = [(1 - F.col(f"{c}_kept") / F.col(f"{c}_total")).alias(c) for c in _CLASSES]
-    frequent = counts.where(F.greatest(*_CLASSES) > _PAIR_DISCOUNT).withColumn("context", _context(pair))
-    shares = [(kept[c] / F.col(f"{c}_total")).alias(c) for c in _CLASSES]
-    pairs = materialize(lookup(frequent, totals, ["context"], "inner").select(pair.alias("key"), *shares))
-    unknown = tuple(spare[c] / shared_total for c in _CLASSES)
-    return ToxicityModel(pairs, totals.select(F.col("context").alias("key"), *backoffs), words, unknown)
+    spare = {c: (sums[f"{c}_words"] + 1) / mass[c] / (sums["shared"] + 1) for c in _CLASSES}
+    chances = [(F.greatest(F.col(c) - 1, F.lit(0)) / mass[c] + spare[c] * classes_using).alias(c) for c in _CLASSES]
+    return continued.where(listed).select("key", *chances), tuple(spare.values())
 
 
 def _sorted_arrays(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = table.toArrow().sort_by("key")
-    return rows["key"].to_numpy(), np.column_stack([rows[c].to_numpy() for c in _CLASSES])
+    rows = table.toArrow()
+    order = np.argsort(keys := rows["key"].to_numpy())
+    return keys[order], np.column_stack([rows[c].to_numpy() for c in _CLASSES])[order]
 
 
 def _probe(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing) -> np.ndarray:
@@ -149,7 +170,7 @@ def _probe(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing) -> n
 
 
 def _evidence_in_tasks(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    tables = [_sorted_arrays(table) for table in (model.pairs, model.contexts, model.words)]
+    tables = [_sorted_arrays(table) for table in model.tables]
     shared, unknown = rows.sparkSession.sparkContext.broadcast(tables), model.unknown
 
     def compute(texts: pa.Array) -> list:
@@ -173,7 +194,7 @@ def _evidence_by_joins(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     pair = F.col("pair")
     tokens = materialize(listed.select("text_hash", F.explode("pairs").alias("pair")))
     tokens = tokens.withColumns({"context": _context(pair), "word": _word(pair)})
-    for key, table in (("pair", model.pairs), ("context", model.contexts), ("word", model.words)):
+    for key, table in zip(("pair", "context", "word"), model.tables, strict=True):
         tokens = lookup(tokens, table.toDF(key, *[f"{key}_{c}" for c in _CLASSES]), [key])
     ordinary, toxic = (
         F.coalesce(f"pair_{c}", F.lit(0)) + F.coalesce(f"context_{c}", F.lit(1)) * F.coalesce(f"word_{c}", F.lit(unknown))
@@ -187,7 +208,7 @@ def _evidence_by_joins(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """``row, evidence`` for ``row, text``. A model too large to broadcast is joined to the words instead."""
-    small = fits_broadcast(model.pairs.union(model.contexts).union(model.words))
+    small = model.entries.count() * _BYTES_PER_ENTRY <= size_limit(rows.sparkSession, MAX_BROADCAST_BYTES)
     return (_evidence_in_tasks if small else _evidence_by_joins)(rows, model)
 
 
@@ -214,14 +235,16 @@ def fit(labelled: DataFrame, max_calibration_rows: int = 50_000) -> ToxicityMode
     """
     known = labelled.select(text_of().alias("text"), F.col("toxic").try_cast("int")).where(F.col("toxic").isin(0, 1))
     aside = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
-    counts = materialize(_count_pairs(known.withColumn("group", F.col("toxic") + 2 * aside.cast("int"))))
-    rehearsal = _estimate(counts.select("pair", F.col("n0").alias("ordinary"), F.col("n1").alias("toxic")))
     unseen = known.where(aside).select(F.struct("toxic", F.crc32("text").alias("order")).alias("row"), "text")
-    scored = _evidence(unseen, rehearsal).select("row.*", "evidence").distinct()
-    sample = scored.orderBy("order", "toxic").limit(max_calibration_rows).toArrow()
+    with scratch(labelled.sparkSession) as keep:
+        counts = materialize(_count_pairs(known.withColumn("group", F.col("toxic") + 2 * aside.cast("int"))))
+        counts = counts.selectExpr("pair", "n0", "n1", "n0 + n2 AS all0", "n1 + n3 AS all1")
+        variants = [dict(zip(_CLASSES, names, strict=True)) for names in (("n0", "n1"), ("all0", "all1"))]
+        rehearsal, model = _estimate(counts, variants, keep)
+        scored = _evidence(unseen, rehearsal).select("row.*", "evidence").distinct()
+        sample = scored.orderBy("order", "toxic").limit(max_calibration_rows).toArrow()
     x = np.arcsinh(sample["evidence"].to_numpy() / _EVIDENCE_UNIT)
     slope, intercept = _logistic_curve(x, sample["toxic"].to_numpy() == 1)
-    model = _estimate(counts.selectExpr("pair", "n0 + n2 AS ordinary", "n1 + n3 AS toxic"))
     return replace(model, slope=slope, intercept=intercept)
 
 

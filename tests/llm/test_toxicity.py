@@ -20,9 +20,12 @@ def text(seed, toxic):
     return " ".join(words)
 
 
+EXAMPLES = [(text(seed, seed % 5 == 0), int(seed % 5 == 0)) for seed in range(500)]
+
+
 def fitted(spark):
-    rows = [(text(seed, seed % 5 == 0), int(seed % 5 == 0)) for seed in range(500)]
-    return toxicity.fit(table(spark, [*rows, (None, 0), ("", 1), ("grobnik", None), ("grobnik", 7)], "text string, toxic int"))
+    rows = [*EXAMPLES, (None, 0), ("", 1), ("grobnik", None), ("grobnik", 7)]
+    return toxicity.fit(table(spark, rows, "text string, toxic int"))
 
 
 @pytest.fixture(scope="module")
@@ -31,10 +34,12 @@ def model(spark):
 
 
 def test_each_class_gives_a_distribution_after_any_context(model):
-    pairs, contexts, words = ({key: values for key, *values in tuples(t)} for t in (model.pairs, model.contexts, model.words))
-    assert contexts
+    pairs, contexts, words = ({key: values for key, *values in tuples(t)} for t in model.tables)
+    seen = set((toxicity.word_pairs([text for text, _ in EXAMPLES])[0] & 2**32 - 1).tolist())
+    assert contexts and words.keys() < seen
     for side in (0, 1):
-        unigram = sum(values[side] for values in words.values()) + model.unknown[side]
+        # Every word that was seen, and one that stands for all others.
+        unigram = sum(words.get(word, model.unknown)[side] for word in seen) + model.unknown[side]
         assert unigram == pytest.approx(1)
         for context, backoff in contexts.items():
             own = sum(values[side] for pair, values in pairs.items() if pair >> 32 & 2**32 - 1 == context)
