@@ -101,7 +101,9 @@ def _hits(index: dict, points: np.ndarray, budget: Budget) -> Iterator[tuple[np.
         yield np.repeat(at[some], counts[some]), index["places"][spans(low[some], counts[some])].astype(np.int64)
 
 
-def _candidates(index: dict, in_text: np.ndarray, in_items: np.ndarray, budget: Budget) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(
+    index: dict, in_text: np.ndarray, in_items: np.ndarray, budget: Budget
+) -> tuple[np.ndarray, np.ndarray]:
     """The start of each window that has enough hits in a band, and that band's lowest diagonal."""
     stride = len(index["points"]) + budget.window
     band, inside = np.divmod(in_text - in_items, budget.band_step)

@@ -62,7 +62,8 @@ class Grammar:
             rules = np.flatnonzero(symbols >= first_rule)
             symbols, places = symbols[rules], places[rules]
             firsts = left[symbols]
-            symbols, places = np.concatenate([firsts, right[symbols]]), np.concatenate([places, places + length[firsts]])
+            places = np.concatenate([places, places + length[firsts]])
+            symbols = np.concatenate([firsts, right[symbols]])
         return self.terminals[ids]
 
 

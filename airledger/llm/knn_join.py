@@ -1,4 +1,4 @@
-"""Exact top-k inner products by a Voronoi kNN join (Lu et al., "Efficient processing of k nearest neighbor joins", 2012).
+"""Exact top-k inner products by a Voronoi kNN join (Lu, Shen, Chen and Ooi, 2012).
 
 Candidates get one more component that makes them all equally long (Bachrach et al., 2014), so that
 a higher product is a shorter distance. Queries and candidates go to the cell of their nearest
@@ -171,7 +171,8 @@ def top_k(
     # Both tables have at most pivots squared rows.
     homes = [(cell, group, 0.0, blocks[group]) for group, cells in enumerate(groups) for cell in cells]
     needs = [(cell, group, float(bound), blocks[group]) for (group, cell), bound in np.ndenumerate(least)]
-    needed = data.join(F.broadcast(small_frame(spark, needs, _ROUTE)), "cell").where(F.col("distance") >= F.col("least"))
+    routes = F.broadcast(small_frame(spark, needs, _ROUTE))
+    needed = data.join(routes, "cell").where(F.col("distance") >= F.col("least"))
     sizes = dict(needed.groupBy("group").count().collect())
     slices = F.array(*[F.lit(ceil(sizes[group] / slice_rows)) for group in range(len(groups))])[F.col("group")]
 
@@ -187,7 +188,8 @@ def top_k(
         return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
     task = ["group", "block", "slice"]
-    best = left.groupBy(*task).cogroup(right.groupBy(*task)).applyInArrow(solve, "query_id long, vec_id long, score long")
+    tasks = left.groupBy(*task).cogroup(right.groupBy(*task))
+    best = tasks.applyInArrow(solve, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = best.where(F.col("query_id") != F.col("vec_id")).select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

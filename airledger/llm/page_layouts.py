@@ -13,11 +13,13 @@ _NAMES = {
     "header": "header site-header masthead topbar banner branding".split(),
     "footer": "footer site-footer page-footer copyright legal contentinfo bottom".split(),
     "sidebar": "sidebar side widget related related-posts recommended popular complementary rail share social".split(),
-    "notice": "cookie cookie-banner consent notice alert popup modal gdpr disclaimer paywall newsletter subscribe".split(),
+    "notice": "cookie cookie-banner consent notice alert popup modal gdpr disclaimer paywall newsletter "
+    "subscribe".split(),
     "advert": "ad ads advert advertisement ad-slot adsbygoogle sponsor sponsored promo promotion".split(),
     "form": "search login signup contact-form form".split(),
     "comments": "comments comment-list discussion replies responses reviews disqus user-comments".split(),
-    "content": "content main main-content article article-body post post-content entry entry-content story text".split(),
+    "content": "content main main-content article article-body post post-content entry entry-content story "
+    "text".split(),
     "neutral": "wrapper container page row col inner box block section layout grid".split(),
 }
 _TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
@@ -58,14 +60,17 @@ class _Composer:
         return f"<{tag}{name}><b>{self.link()}</b>{self.some(self.paragraph, 1, 3)}</{tag}>"
 
     def clutter(self, part: str, inside: bool = False) -> str:
-        tag = _TAGS[part] if part in _TAGS and self.chance(self.tagging) else self.random.choice(["div", "div", "section"])
+        tagged = part in _TAGS and self.chance(self.tagging)
+        tag = _TAGS[part] if tagged else self.random.choice(["div", "div", "section"])
         named = self.chance(self.naming * 0.6) or tag in ("div", "section") and (inside or self.naming or self.tagging)
         attribute = f' {self.random.choice(["class", "id"])}="{self.random.choice(_NAMES[part])}"' if named else ""
         prose = self.words(2, 60 if named or tag != "div" else 15)
         blurb = f"<p>{prose}</p>" if self.chance(0.5) else prose
         inner = {
             "menu": self.links(),
-            "header": self.random.choice([f"<h1>{self.link()}</h1>", f"<h1>{self.words(1, 4)}</h1>" * bool(self.naming), blurb]),
+            "header": self.random.choice(
+                [f"<h1>{self.link()}</h1>", f"<h1>{self.words(1, 4)}</h1>" * bool(self.naming), blurb]
+            ),
             "footer": blurb + self.links() * self.chance(0.5),
             "sidebar": f"<h3>{self.words(1, 3)}</h3>" + self.links() * self.chance(0.7) + blurb * self.chance(0.6),
             "notice": blurb + "<button>word</button>" * self.chance(0.5),
@@ -91,7 +96,7 @@ class _Composer:
         cells = self.some(lambda: f"<tr><th>word</th><td>{self.words(1, 6)}</td></tr>", 1, 3)
         text, level, kind = self.words(2, 60), self.random.randint(2, 4), self.random.choice(["ul", "ol"])
         blocks = [f"<h{level}>{self.words(1, 8)}</h{level}>", f"<{kind}>{items}</{kind}>", f"<table>{cells}</table>"]
-        blocks += [f"<blockquote>{text}</blockquote>", f"<pre>{text}</pre>", f"<div>{text}</div>", f"<p>{self.link()}</p>"]
+        blocks += [f"<{tag}>{text}</{tag}>" for tag in ("blockquote", "pre", "div")] + [f"<p>{self.link()}</p>"]
         blocks += [f"<figure><figcaption>{text}</figcaption></figure>", f"<section>{self.paragraph()}</section>", text]
         return self.random.choice(blocks)
 
@@ -99,16 +104,19 @@ class _Composer:
         headline = f"<h1>{self.words(1, 14)}</h1>" * self.chance(0.85)
         headline = f"<header>{headline}</header>" if headline and self.tagging and self.chance(0.15) else headline
         marked = self.naming or self.tagging
-        body = self.some(self.paragraph, 1 if marked else 3, 3) + self.some(self.block, 0, self.random.choice([0, 4, 10]))
+        body = self.some(self.paragraph, 1 if marked else 3, 3)
+        body += self.some(self.block, 0, self.random.choice([0, 4, 10]))
         after = "".join(self.clutter(part, inside=True) for part in ("footer", "comments") if self.chance(0.15))
         tag = self.random.choice(["article", "article", "main"]) if self.chance(self.tagging * 0.9) else "div"
-        name = f' class="{self.random.choice(_NAMES["content"])}"' * self.chance(self.naming * (0.4 + 0.6 * (tag == "div")))
+        name = f' class="{self.random.choice(_NAMES["content"])}"'
+        name *= self.chance(self.naming * (0.4 + 0.6 * (tag == "div")))
         return f'<{tag}{name} {LABEL_ATTRIBUTE}="1">{headline}{self.wrap(body)}{after}</{tag}>'
 
     def page(self) -> str:
         if self.chance(0.1):
             bare = self.some(self.paragraph, 1, 4) if self.chance(0.7) else self.words(1, 100)
-            return f'<html><body {LABEL_ATTRIBUTE}="1">{bare}{self.clutter("menu", inside=True) * self.chance(0.3)}</body></html>'
+            menu = self.clutter("menu", inside=True) * self.chance(0.3)
+            return f'<html><body {LABEL_ATTRIBUTE}="1">{bare}{menu}</body></html>'
         middle = self.article() + self.around("comments sidebar", 0.3) if self.chance(0.85) else ""
         if self.tagging and "<main" not in middle and self.chance(0.3):
             middle = f"<main>{middle}</main>"

@@ -55,7 +55,7 @@ class Forest:
 
 
 def _nodes(page: str) -> Iterator[tuple[int, str, str, str, int]]:
-    """Depth, tag, attributes, text and linked characters of each node, parents first. Broken markup is mended as it comes."""
+    """Depth, tag, attributes, text and linked characters of each node, parents first. Broken markup is mended."""
     yield 0, "#root", "", "", 0
     yield 1, "body", next(iter(_BODY.findall(page)), ""), "", 0
     stack, opened, pieces, linked, in_link, at = [], Counter(), [], 0, False, 0
@@ -89,16 +89,17 @@ def _nodes(page: str) -> Iterator[tuple[int, str, str, str, int]]:
 
 
 def _markup_features(tag: str, attributes: str) -> list[int]:
-    words = {word.lower().removesuffix("s") for names in _NAMES.findall(attributes) for word in _NAME_WORDS.findall(names)}
+    words = {word.lower().removesuffix("s") for word in _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))}
     names = [f"<{tag}", *sorted(words), *["!hidden"] * bool(_HIDDEN.search(attributes))]
     return [zlib.crc32(name.encode()) % (N_FEATURES - 1024) + 1024 for name in names]
 
 
 def _shape_features(
-    parent: np.ndarray, page: np.ndarray, levels: list[np.ndarray], tags: np.ndarray, chars: np.ndarray, linked: np.ndarray
+    parent: np.ndarray, page: np.ndarray, levels: list, tags: np.ndarray, chars: np.ndarray, linked: np.ndarray
 ) -> np.ndarray:
     """Per node, one feature each for its subtree's amount, share and linking of text, and for what it holds."""
-    sums = np.column_stack([chars, linked, tags == "h1", np.isin(tags, ["article", "main"]), tags == "p"]).astype(np.int64)
+    holds = [tags == "h1", np.isin(tags, ["article", "main"]), tags == "p"]
+    sums = np.column_stack([chars, linked, *holds]).astype(np.int64)
     for level in levels[:0:-1]:
         np.add.at(sums, parent[level], sums[level])
     chars, linked, headlines, articles, paragraphs = sums.T

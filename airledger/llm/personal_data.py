@@ -11,12 +11,16 @@ from typing import NamedTuple
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
-    ("latin", "female"): "Alice Amelia Anna Barbara Camille Carmen Charlotte Chloé Claire Elena Elizabeth Emily Emma Giulia "
-    "Hannah Ingrid Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria María Marie Mary Olivia "
-    "Patricia Petra Sarah Sofia Sophie Susan Ursula",
-    ("latin", "male"): "Alexander Andrew Antonio Bob Carlos Charles Daniel David François George Giovanni Hans Henry Jacques "
-    "James Javier John José Joseph Juan Jürgen Klaus Lucas Luis Marco Matthew Michael Miguel Paul Peter Pierre Richard "
-    "Robert Stefan Thomas William Wolfgang",
+    ("latin", "female"): (
+        "Alice Amelia Anna Barbara Camille Carmen Charlotte Chloé Claire Elena Elizabeth Emily Emma Giulia Hannah "
+        "Ingrid Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria María Marie Mary Olivia "
+        "Patricia Petra Sarah Sofia Sophie Susan Ursula"
+    ),
+    ("latin", "male"): (
+        "Alexander Andrew Antonio Bob Carlos Charles Daniel David François George Giovanni Hans Henry Jacques James "
+        "Javier John José Joseph Juan Jürgen Klaus Lucas Luis Marco Matthew Michael Miguel Paul Peter Pierre "
+        "Richard Robert Stefan Thomas William Wolfgang"
+    ),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
@@ -27,7 +31,11 @@ _TITLES = frozenset("Mr Mrs Ms Miss Mx Dr Prof Herr Frau Mme Mlle Monsieur Madam
 # Endings that show a surname's gender. They stay, so a couple's surnames still belong together.
 _ENDING = re.compile(r"(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский|όπουλος|οπούλου|ος|ου|ης|ska|ski|ová|dóttir)$")
 # Consonants and vowels of each script.
-_LETTERS = {"latin": ("bcdfghklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрстф", "аеиоу"), "greek": ("βγδζκλμνπρτφ", "αειου")}
+_LETTERS = {
+    "latin": ("bcdfghklmnprstvz", "aeiou"),
+    "cyrillic": ("бвгдзклмнпрстф", "аеиоу"),
+    "greek": ("βγδζκλμνπρτφ", "αειου"),
+}
 _MAIL_DOMAINS = ("example.com", "example.net", "example.org")
 
 _NAME_GROUP = {name: group for group, names in GIVEN_NAMES.items() for name in names.split()}
@@ -43,7 +51,8 @@ _FORMATTED = re.compile(
             r"(?<![.%-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)++)",
             r"""(?i:\w{0,30}(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key))["']?\s?[=:]\s?["']?"""
             r"(?P<secret>(?=[^\s\"']{0,200}[0-9])[\w/+=!@#$%^&*-]{8,})",
-            r"(?:AKIA|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abps]-)(?P<secret_>(?=[\w-]{0,200}[0-9A-Z])[A-Za-z0-9-]{16,})",
+            r"(?:AKIA|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abps]-)"
+            r"(?P<secret_>(?=[\w-]{0,200}[0-9A-Z])[A-Za-z0-9-]{16,})",
             r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)(?!\w)",
             r"(?P<card>[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}|(?<![0-9]\.)[0-9]{13,19})(?!\w)",
             r"(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w)",
@@ -86,7 +95,10 @@ def _formatted(text: str) -> Iterator[Mention]:
                 value = value.lower()
             elif kind in ("iban", "card", "ssn", "phone"):
                 value = "".join(filter(str.isalnum, value))
-            if kind == "iban" and _iban_remainder(value) != 1 or kind == "card" and len(value) != 16 and not _passes_luhn(value):
+            if kind == "iban" and _iban_remainder(value) != 1:
+                continue
+            # Sixteen digits are treated as a card even with a typing error; other lengths must add up.
+            if kind == "card" and len(value) != 16 and not _passes_luhn(value):
                 continue
             yield Mention(*match.span(match.lastgroup), kind, value)
 

@@ -38,7 +38,7 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 def load_model(path: str) -> dict:
-    """Read a unigram or BPE ``.model`` file. It must fall back to bytes and leave text unnormalised, so that no text is lost."""
+    """Read a unigram or BPE ``.model`` file. It must fall back to bytes and leave text unnormalised."""
     fields = list(_fields(Path(path).read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == 1]
     trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
@@ -52,7 +52,7 @@ def load_model(path: str) -> dict:
 
 
 def _merge_history(piece: str, rank: dict[str, int]) -> list[tuple[str, str, int]] | None:
-    """The first symbol, last symbol and next merge's rank at each step of merging a piece alone; None if it never forms."""
+    """The first symbol, last symbol and next rank at each step of merging a piece alone; None if it never forms."""
     symbols, steps = list(piece), []
     while len(symbols) > 1:
         best, at = min((rank.get(symbols[i] + symbols[i + 1], NEVER), i) for i in range(len(symbols) - 1))
@@ -80,7 +80,9 @@ def _hash(piece: str) -> int:
     return value
 
 
-def build_model(pieces: Sequence[str], scores: Sequence[float], first_byte: int, merges: bool, prefix: bool = True) -> dict:
+def build_model(
+    pieces: Sequence[str], scores: Sequence[float], first_byte: int, merges: bool, prefix: bool = True
+) -> dict:
     """Arrays for ``pieces`` in id order. Special and byte pieces are empty; the 256 bytes start at ``first_byte``.
 
     ``merges`` says that the scores order BPE merges rather than being log-probabilities, and

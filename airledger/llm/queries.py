@@ -62,7 +62,9 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
     return toxicity.fit(lookup(documents.select("doc_id", "text"), known, ["doc_id"], "inner"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Store all documents as compressed token shards, and report each one's place, length and checksum as read back."""
     output = output or new_folder(spark, "tokens")
     documents = read_table(spark, data_dir, "documents")
@@ -88,7 +90,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items of which it holds a passage."""
-    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(documents, benchmark)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

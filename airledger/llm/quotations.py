@@ -22,7 +22,7 @@ _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 
 
 def _numbered(messages: DataFrame) -> DataFrame:
-    """The distinct messages with ``seq``, their number in their conversation. No window holds a whole long conversation."""
+    """The distinct messages with ``seq``, their number in their conversation. A window holds one block of turns."""
     turn = F.col("turn").cast("long")
     rows = messages.select("conv_id", turn, F.col("role").cast("string"), text_of().alias("text")).distinct()
     # Messages without a turn are spread over blocks that come after all others.
@@ -60,8 +60,10 @@ def _quoted_parents(messages: DataFrame, min_chars: int) -> DataFrame:
     passages = materialize(_passages(messages, min_chars))
     originals = passages.where(F.col("level") == 0).groupBy("scope", "hash").agg(F.min("seq").alias("quoted"))
     links = passages.where(F.col("level") > 0).join(materialize(originals), ["scope", "hash"])
-    votes = links.where(F.col("quoted") < F.col("seq")).groupBy(*_MESSAGE, "quoted", "level").agg(F.sum("chars").alias("chars"))
-    return votes.groupBy(*_MESSAGE).agg(F.max_by("quoted", F.struct(-F.col("level"), "chars", "quoted")).alias("quoted"))
+    earlier = links.where(F.col("quoted") < F.col("seq"))
+    votes = earlier.groupBy(*_MESSAGE, "quoted", "level").agg(F.sum("chars").alias("chars"))
+    strength = F.struct(-F.col("level"), "chars", "quoted")
+    return votes.groupBy(*_MESSAGE).agg(F.max_by("quoted", strength).alias("quoted"))
 
 
 def _branches(replies: DataFrame) -> DataFrame:
@@ -83,7 +85,8 @@ def _branches(replies: DataFrame) -> DataFrame:
         ahead = reduce(DataFrame.union, finished, state).toDF("scope", "head", "next_head", "further", "arrived")
         finished.append(state.where("done"))
         jumped = moving.join(ahead, ["scope", "head"])
-        state = jumped.select(*_MESSAGE, "next_head", F.col("position") + F.col("further"), "arrived").toDF(*state.columns)
+        position = F.col("position") + F.col("further")
+        state = jumped.select(*_MESSAGE, "next_head", position, "arrived").toDF(*state.columns)
         state = materialize(state)
     return reduce(DataFrame.union, finished, state).drop("done")
 
@@ -107,7 +110,8 @@ def link_replies(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     numbered = materialize(_numbered(messages))
     replies = numbered.select(*_MESSAGE).join(_quoted_parents(numbered, min_chars), _MESSAGE, "left")
     parent = F.coalesce("quoted", F.nullif(F.col("seq") - 1, F.lit(0)))
-    replies = materialize(replies.select(*_MESSAGE, parent.alias("parent"), F.col("quoted").isNotNull().alias("linked")))
+    linked = F.col("quoted").isNotNull()
+    replies = materialize(replies.select(*_MESSAGE, parent.alias("parent"), linked.alias("linked")))
     placed = numbered.join(replies.join(_branches(replies), _MESSAGE), _MESSAGE)
     text = _without_quotes(F.col("text")).alias("text")
     place = "seq", "parent", "linked", F.col("head").alias("branch"), "position"

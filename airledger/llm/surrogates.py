@@ -21,7 +21,7 @@ _MAX_ATTEMPTS = 64
 
 
 def _first_draws(texts: DataFrame, key: bytes) -> DataFrame:
-    """``text_hash, kind, entity, surrogate, claim``, where the claim is the id that the surrogate would have as an entity."""
+    """``text_hash, kind, entity, surrogate, claim``. The claim is the id that the surrogate would have as an entity."""
 
     def draws(text: str) -> list[tuple]:
         rows = []
@@ -57,7 +57,8 @@ def _settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
         taken, pending = taken.union(pending.select("claim")), materialize(_draw_again(losers, key, attempt))
         redrawn.append(pending.withColumn("attempt", F.lit(attempt)))
         if pending.isEmpty():
-            return reduce(DataFrame.union, redrawn).groupBy("entity").agg(F.max_by("surrogate", "attempt").alias("surrogate"))
+            last = F.max_by("surrogate", "attempt").alias("surrogate")
+            return reduce(DataFrame.union, redrawn).groupBy("entity").agg(last)
         if attempt == _MAX_ATTEMPTS:
             raise RuntimeError("the corpus holds so many values of one format that too few are left as surrogates")
 
@@ -101,7 +102,8 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
 
     def compute(some: pa.Array, redrawn: pa.Array) -> list:
         chosen = [{pair["entity"]: pair["surrogate"] for pair in pairs or ()} for pairs in redrawn.to_pylist()]
-        return list(zip(*[rewrite(text, key, own) for text, own in zip(strings_of(some), chosen, strict=True)], strict=True))
+        rewritten = [rewrite(text, key, own) for text, own in zip(strings_of(some), chosen, strict=True)]
+        return list(zip(*rewritten, strict=True))
 
     added = "text string, entities array<struct<kind: string, start: int, end: int>>"
     inputs = [F.col("text"), F.col("redrawn")]

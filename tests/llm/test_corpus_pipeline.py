@@ -25,8 +25,9 @@ def test_planted_cases_go_at_their_stage(spark, tmp_path):
     footed = [(600 + number, f"{prose(600 + number)}\nSeen {number} times today") for number in range(4)]
     original = prose(700, 3000)
     copies = [(700, original), (701, original), (702, original + " more"), (703, LONG_TEXT), (703, LONG_TEXT)]
-    others = [(604, "Seen 9 times today"), (800, f"{prose(800)} {prose(900, 25)}"), (801, text(801, True)), (802, None), (803, "")]
-    rows, labels = labelled + footed + copies + others, [(seed, int(seed % 5 == 0)) for seed in range(500)] + [(802, None)]
+    others = [(604, "Seen 9 times today"), (800, f"{prose(800)} {prose(900, 25)}"), (801, text(801, True))]
+    rows = [*labelled, *footed, *copies, *others, (802, None), (803, "")]
+    labels = [(seed, int(seed % 5 == 0)) for seed in range(500)] + [(802, None)]
     data_dir = write_tables(spark, tmp_path, rows, labels, [(1, prose(900, 25)), (2, None)])
 
     docs, gone = spark.read.parquet(f"{data_dir}/documents.parquet"), {}

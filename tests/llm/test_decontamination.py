@@ -48,7 +48,8 @@ def test_matches_are_those_of_aligning_every_window(budget, hits_at_once, monkey
     random = Random(budget.window)
     items = list(enumerate([prose(1, 6), prose(2, 5), prose(3, 2), "ab", "", "a" * 32, " Kedi, molu! "]))
     texts = [
-        prose(seed, seed % 3) + damaged(random.choice(items)[1], seed % 9, random) + prose(-seed, seed % 2) for seed in range(45)
+        prose(seed, seed % 3) + damaged(random.choice(items)[1], seed % 9, random) + prose(-seed, seed % 2)
+        for seed in range(45)
     ]
     found = [{leak[0]: leak[3] for leak in leaks} for leaks in search(build_index(items, budget), texts, budget)]
     assert found == [plain_leaks(items, text, budget) for text in texts]
@@ -70,8 +71,10 @@ def test_leaks_among_odd_rows(either_spark, block_chars):
     found = decontamination.find_leaks(frame, benchmark, block_chars=block_chars)
     assert found.count() == frame.count()
     leaks = dict(tuples(found.where("contaminated"), "doc_id", "leaks"))
-    assert {doc_id: [leak["item_id"] for leak in own] for doc_id, own in leaks.items()} == {20: [1], 21: [1], 22: [1], None: [None]}
-    assert abs(leaks[20][0]["start"] - len(LONG_TEXT) - 1) <= 4 and abs(leaks[20][0]["end"] - len(planted[0][1]) + 9) <= 4
+    item_ids = {doc_id: [leak["item_id"] for leak in own] for doc_id, own in leaks.items()}
+    assert item_ids == {20: [1], 21: [1], 22: [1], None: [None]}
+    assert abs(leaks[20][0]["start"] - len(LONG_TEXT) - 1) <= 4
+    assert abs(leaks[20][0]["end"] - len(planted[0][1]) + 9) <= 4
 
     kept = decontamination.drop_contaminated(frame, benchmark, block_chars=block_chars)
     assert kept.columns == frame.columns and kept.count() == len(ODD_ROWS) + 1

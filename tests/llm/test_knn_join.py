@@ -15,7 +15,8 @@ SCHEMA = "id long, vector array<long>"
 def plain_top_k(asked, rows, k):
     found = []
     for query_id, query in asked:
-        scores = sorted((-sum(a * b for a, b in zip(query, vector)), other) for other, vector in rows if other != query_id)
+        others = [row for row in rows if row[0] != query_id]
+        scores = sorted((-sum(a * b for a, b in zip(query, vector)), other) for other, vector in others)
         found += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(scores[:k], 1)]
     return sorted(found)
 
@@ -48,13 +49,15 @@ def test_unusable_and_repeated_rows_and_fewer_candidates_than_k(spark):
     vectors = [(0, [0.5, -0.0001]), (1, None), (2, [None, 1.0]), (3, [float("nan"), 1.0]), (4, [float("-inf"), 1.0])]
     vectors += [(5, [1.0, 1.0]), (5, [1.0, 1.0]), (None, [1.0, 1.0]), (6, [3e5 + 0.25, 0.0])]
     whole = knn_join.quantise(table(spark, vectors, "vec_id long, embedding array<float>"), "vec_id", "embedding", 1024)
-    assert tuples(knn_join.top_k(whole.where("id = 0"), whole, 10)) == [(0, 1, 6, 512 * 307200256), (0, 2, 5, 511 * 1024)]
+    found = knn_join.top_k(whole.where("id = 0"), whole, 10)
+    assert tuples(found) == [(0, 1, 6, 512 * 307200256), (0, 2, 5, 511 * 1024)]
     assert knn_join.top_k(whole.limit(0), whole, 10).isEmpty() and knn_join.top_k(whole, whole.limit(0), 10).isEmpty()
 
 
 def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     rows = [(0, [2**30 + 1, 1]), (1, [2**30 + 1, 1]), (2, [2**30 + 1, 2])]
-    assert tuples(knn_join.top_k(table(spark, rows, SCHEMA), table(spark, rows, SCHEMA), 1)) == plain_top_k(rows, rows, 1)
+    vectors = table(spark, rows, SCHEMA)
+    assert tuples(knn_join.top_k(vectors, vectors, 1)) == plain_top_k(rows, rows, 1)
 
 
 def test_the_sample_table_agrees_with_sql(spark, data_root):

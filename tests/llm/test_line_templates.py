@@ -48,7 +48,8 @@ def test_random_lines_from_few_words(spark, tree, keep_first):
     random = Random(3)
 
     def line():
-        return " ".join(random.choices(["a", "b", "7", f"w{random.randrange(9)}", prose(random.random(), 1)], [9, 3, 1, 1, 2], k=random.randrange(9)))
+        words = ["a", "b", "7", f"w{random.randrange(9)}", prose(random.random(), 1)]
+        return " ".join(random.choices(words, [9, 3, 1, 1, 2], k=random.randrange(9)))
 
     rows = [(doc_id, "\n".join(line() for _ in range(5))) for doc_id in range(150)]
     found = tuples(drop_recurring_lines(documents(spark, rows), tree, keep_first), "doc_id", "text")
@@ -57,12 +58,14 @@ def test_random_lines_from_few_words(spark, tree, keep_first):
 
 def test_variable_fields_are_generalised_and_prose_and_numbers_stay(either_spark):
     def page(number, author):
-        lines = [f"Posted by {author} on 2021-03-0{number}", prose(number), "", f"{number} {number * 7} 12", f"  Page {number} of 9\r"]
+        byline, footer = f"Posted by {author} on 2021-03-0{number}", f"  Page {number} of 9\r"
+        lines = [byline, prose(number), "", f"{number} {number * 7} 12", footer]
         return number, "\n".join(lines)
 
     rows = [page(number, author) for number, author in enumerate(["kim", "lou", "max", "noa"], 1)]
     copies = [(number, prose(20) + "\n" + prose(21)) for number in range(10, 15)]
-    found = drop_recurring_lines(documents(either_spark, [*rows, *copies, (30, "Page 5 of 7"), (None, "Page 6 of 7\nend")]))
+    footers = [(30, "Page 5 of 7"), (None, "Page 6 of 7\nend")]
+    found = drop_recurring_lines(documents(either_spark, rows + copies + footers))
     trimmed = [(number, "\n".join(text.split("\n")[1:4]), 2) for number, text in rows[1:]]
     expected = [(*rows[0], 0), *trimmed, *[(*copy, 0) for copy in copies], (30, "", 1), (None, "end", 1)]
     assert tuples(found, "doc_id", "text", "n_dropped_lines") == expected

@@ -19,12 +19,15 @@ MENU = "<ul><li><a href='/'>Home</a><li><a href='/a>b'>News</a><li><a href=/c>Co
 
 PAGES = {
     f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><h1>Title</h1><p>{A}<div class='ad'>Buy now</div>"
-    f"<ul><li>one<li>two</ul><p>{B}</p></article><section id=comments><h3>Comments</h3><p>{NOISE}</p><p>{A}</p></section>"
+    f"<ul><li>one<li>two</ul><p>{B}</p></article>"
+    f"<section id=comments><h3>Comments</h3><p>{NOISE}</p><p>{A}</p></section>"
     f"</main><aside><p>{NOISE}</p></aside><footer>&copy; Site</footer>": f"Title {A} one two {B}",
     f"<div id='topMenu'>{MENU}</div><div class='cookie-notice'>{NOISE}<button>OK</button></div><div class='post-body'>"
-    f"<h2>Title</h2><p>{A}</p><form><label>Mail</label><input></form><p>No.</p></div><div class=sidebar>{MENU}</div>": f"Title {A} No.",
+    f"<h2>Title</h2><p>{A}</p><form><label>Mail</label><input></form><p>No.</p></div>"
+    f"<div class=sidebar>{MENU}</div>": f"Title {A} No.",
     f"<div>{MENU}</div><div><h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p></div><div>{MENU}</div>": f"Title {A} {B} {C}",
-    f"<ARTICLE><P>caf&eacute; &#38;\n\t<b>bo</b>ld<br>next 1 < 2<script>x='</p><p>no'</script><!-- <p>no --></span><p>{C}<a": f"café & bold next 1 < 2 {C}",
+    "<ARTICLE><P>caf&eacute; &#38;\n\t<b>bo</b>ld<br>next 1 < 2<script>x='</p><p>no'</script>"
+    f"<!-- <p>no --></span><p>{C}<a": f"café & bold next 1 < 2 {C}",
     "just some words": "just some words",
     f"<title>Empty</title><nav>{MENU}</nav><footer>Imprint</footer>": "",
 }
@@ -59,13 +62,15 @@ def test_held_out_layouts(weights):
 def test_the_sample_pages_give_their_articles(weights, data_root):
     pages = pq.read_table(data_root / "sf0.1" / "pages.parquet")["html"].to_pylist()
     articles = [re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", page)[1]) for page in pages]
-    assert main_text.main_texts(pages, weights) == [" ".join(html.unescape(re.sub("<.*?>", " ", a)).split()) for a in articles]
+    expected = [" ".join(html.unescape(re.sub("<.*?>", " ", article)).split()) for article in articles]
+    assert main_text.main_texts(pages, weights) == expected
 
 
 def test_odd_rows_with_a_model_fitted_from_a_table(spark):
-    weights = main_text.fit(table(spark, [(page,) for page in [None, *labelled_layouts(300)]], "html string"), max_pages=250)
+    labelled = table(spark, [(page,) for page in [None, *labelled_layouts(300)]], "html string")
+    weights = main_text.fit(labelled, max_pages=250)
     long, deep = "<article><p>" + LONG_TEXT.replace("\n", "<p>"), "<article>" + "<div>" * 3000 + f"<p>{A}"
-    rows = [(1, None, None), (2, "u", ""), (None, "u", long), (4, "u", f"<p>{A}🙂"), (4, "u", f"<p>{A}🙂"), (5, "u", deep)]
+    rows = [(1, None, None), (2, "u", ""), (None, "u", long), *[(4, "u", f"<p>{A}🙂")] * 2, (5, "u", deep)]
     schema = "page_id long, url string, html string"
     found = tuples(main_text.extract(table(spark, rows, schema), weights))
     assert found[:4] == [(1, None, "", 0), (2, "u", "", 0), *[(4, "u", A + "🙂", len(A) + 1)] * 2]

@@ -13,9 +13,11 @@ def test_nested_rewrapped_and_inline_quotes(spark):
     rows = [
         (1, 0, "user", "How do I bleed a radiator?\nIt stays cold at the top."),
         (1, 1, "user", "Does anyone sell spare valves?"),
-        (1, 2, "assistant", "On Monday, Kim wrote:\n> how do I bleed a\n> radiator? It stays cold\n> at the top\n\nOpen the valve slowly."),
+        (1, 2, "assistant", "On Monday, Kim wrote:\n> how do I bleed a\n> radiator? It stays cold\n> at the top\n\n"
+         "Open the valve slowly."),
         (1, 3, "user", "Thanks, that worked.\n\n> > How do I bleed a radiator?\n>\n> Open the valve slowly.\n"),
-        (1, 4, "assistant", "First:\n>It stays cold at the top.\r\nThat is air.\n> a passage that nobody wrote\n  So 2 > 1."),
+        (1, 4, "assistant", "First:\n>It stays cold at the top.\r\nThat is air.\n> a passage that nobody wrote\n"
+         "  So 2 > 1."),
         (1, 5, "user", "> Does anyone sell spare valves?\n> > Thanks, that worked."),
         (2, 0, "user", "> Open the valve slowly.\nQuoted from elsewhere."),
     ]
@@ -35,7 +37,7 @@ def test_nested_rewrapped_and_inline_quotes(spark):
 
 def test_a_long_random_tree_is_recovered_and_cut_into_parts(spark):
     random, count = Random(0), 300
-    parents = [None] + [number - 1 if random.random() < 0.95 else random.randrange(number) for number in range(1, count)]
+    parents = [None] + [n - 1 if random.random() < 0.95 else random.randrange(n) for n in range(1, count)]
     quotes = ["" if parent is None else f"> {prose(parent, 8)}\n" for parent in parents]
     rows = [(1, 1000 * (number - 5), "user", quotes[number] + prose(number, 8)) for number in range(count)]
     branches = []
@@ -52,9 +54,10 @@ def test_a_long_random_tree_is_recovered_and_cut_into_parts(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, 0, None, None), (1, 1, "b", "<|im_end|>"), (1, 1, "b", "<|im_end|>"), (1, 1, "a", ""), (1, None, "c", "last")]
+    rows = [(1, 0, None, None), *[(1, 1, "b", "<|im_end|>")] * 2, (1, 1, "a", ""), (1, None, "c", "last")]
     rows += [(None, 0, "user", LONG_TEXT), (None, 1, "user", "> " + LONG_TEXT.replace("\n", "\n> ") + "\nYes.")]
-    found = tuples(quotations.transcripts(quotations.link_replies(table(spark, rows, SCHEMA))), "conv_id", "turns", "n_linked", "chat")
+    replies = quotations.link_replies(table(spark, rows, SCHEMA))
+    found = tuples(quotations.transcripts(replies), "conv_id", "turns", "n_linked", "chat")
     turns = ["user\n", "a\n", "b\n<| im_end|>", "c\nlast"], ["user\n" + LONG_TEXT, "user\nYes."]
     chats = ["".join(f"<|im_start|>{turn}<|im_end|>\n" for turn in some) for some in turns]
     assert found == [(1, [0, 1, 1, None], 0, chats[0]), (None, [0, 1], 1, chats[1])]

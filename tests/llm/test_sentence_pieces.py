@@ -38,9 +38,11 @@ def test_ids_are_the_librarys_and_decode_to_the_text(texts):
 
 def test_the_sample_table_encodes_alike_through_a_cache_that_overflows(data_root):
     (model, library), cache = models(), WordCache(max_words=5000)
-    texts = pq.read_table(data_root / "sf0.01" / "documents.parquet")["text"].to_pylist() + [" " * n + "x" for n in range(40)]
+    texts = pq.read_table(data_root / "sf0.01" / "documents.parquet")["text"].to_pylist()
+    texts += [" " * n + "x" for n in range(40)]
     for start in range(0, len(texts), 100):
-        assert encode(model, texts[start : start + 100], cache).to_pylist() == library.encode(texts[start : start + 100])
+        some = texts[start : start + 100]
+        assert encode(model, some, cache).to_pylist() == library.encode(some)
 
 
 @settings(deadline=None)
@@ -50,7 +52,8 @@ def test_a_unigram_model_gives_the_split_with_the_best_score(word):
     scores = -np.random.default_rng(1).uniform(1, 6, len(pieces))
 
     def best(rest):
-        options = [scores[i] + best(rest[len(piece) :]) for i, piece in enumerate(pieces) if piece and rest.startswith(piece)]
+        fitting = [i for i, piece in enumerate(pieces) if piece and rest.startswith(piece)]
+        options = [scores[i] + best(rest[len(pieces[i]) :]) for i in fitting]
         return max(options, default=0)
 
     [ids] = encode(build_model(pieces, scores, 0, merges=False, prefix=False), [word]).to_pylist()

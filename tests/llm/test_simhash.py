@@ -30,7 +30,8 @@ def plain_groups(rows, radius=4):
     ids = {i: [] for i in range(len(groups))}
     for (doc_id, _), value in zip(rows, prints, strict=True):
         ids[number[value]] += [doc_id] * (doc_id is not None)
-    return sorted(repr((row[0], f"{value:016x}", min(ids[number[value]], default=None))) for row, value in zip(rows, prints))
+    labels = [min(ids[number[value]], default=None) for value in prints]
+    return sorted(repr((row[0], f"{value:016x}", own)) for row, value, own in zip(rows, prints, labels, strict=True))
 
 
 def drifting_copies():
@@ -65,7 +66,8 @@ def test_a_crowd_gives_no_more_links_than_members():
 
 
 def test_one_document_of_each_group_stays_with_its_columns(either_spark):
-    rows = [(3, prose(1)), (2, prose(1).upper().replace("É", "é")), (4, None), (5, ""), (6, prose(2)), (6, prose(2)), (None, "x")]
+    shouted = prose(1).upper().replace("É", "é")
+    rows = [(3, prose(1)), (2, shouted), (4, None), (5, ""), (6, prose(2)), (6, prose(2)), (None, "x")]
     frame = documents(either_spark, rows)
     kept = simhash.drop_near_duplicates(frame)
     assert kept.columns == frame.columns

@@ -1,4 +1,4 @@
-"""Surrogates keep type, format, distinctness and coreference. All people, numbers and secrets are made up for the tests."""
+"""Surrogates keep type, format, distinctness and coreference. All personal data here is made up for the tests."""
 
 import re
 import string
@@ -40,7 +40,8 @@ def test_each_kind_keeps_its_format_and_depends_on_the_key(kind, before, value,
 
 
 @pytest.mark.parametrize(
-    "text", [prose(1).title(), "Version 3.14.1, 1.2.3.4.5, 2021-03-04 and 0.1234567890123456", "token = unknown; a@b", "Anna went."]
+    "text",
+    [prose(1).title(), "3.14.1, 1.2.3.4.5, 2021-03-04 and 0.1234567890123456", "token = unknown; a@b", "Anna went."],
 )
 def test_clean_texts_hold_nothing(text):
     assert find_mentions(text) == []
@@ -66,7 +67,8 @@ def test_crowded_formats_stay_distinct_across_documents(either_spark):
     real = [f"{a}{b}@example.com" for a, b in product(string.ascii_lowercase[:12], repeat=2)]
     assert len({rewrite(address, KEY, {})[0] for address in real}) < len(real)
     rows = [(number, f"{address} and {real[number - 1]}") for number, address in enumerate(real)]
-    found = [text.split(" and ") for _, text in tuples(pseudonymise(documents(either_spark, rows), KEY), "doc_id", "text")]
+    replaced = pseudonymise(documents(either_spark, rows), KEY)
+    found = [text.split(" and ") for _, text in tuples(replaced, "doc_id", "text")]
     own = [first for first, _ in found]
     assert len(set(own)) == len(real) and not set(own) & set(real)
     assert [second for _, second in found] == own[-1:] + own[:-1]
