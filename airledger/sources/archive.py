@@ -73,7 +73,9 @@ def in_months(months: Sequence[Month]) -> Column:
     wanted = F.lit(False)
     for year in sorted({year for year, _ in months}):
         named = F.col("src_month").isin([m for y, m in months if y == year and m is not None])
-        wanted |= (F.col("src_year") == year) & (named | F.col("src_month").isNull() if (year, None) in months else named)
+        if (year, None) in months:
+            named |= F.col("src_month").isNull()
+        wanted |= (F.col("src_year") == year) & named
     return wanted
 
 

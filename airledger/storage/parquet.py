@@ -30,7 +30,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """The rows, and a function that tells how many they were once they have been written. That saves reading them back."""
+    """The rows, and a function that gives their number once they are written, without reading them back."""
     written = Observation()
     return rows.observe(written, F.count("*").alias("n_rows")), lambda: written.get["n_rows"]
 

@@ -60,5 +60,6 @@ def write_parts(rows: DataFrame, path: str, column: str, copies: Copies) -> dict
     copy = F.col(column).isin([part for part in copies if idle_copy(copies, part)]).cast("int")
     written = Observation()
     observed = rows.withColumn("copy", copy).observe(written, F.collect_set(column).alias("parts"))
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=[column, "copy"])
+    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=[column, "copy"])
     return {part: idle_copy(copies, part) for part in written.get["parts"]}

@@ -36,7 +36,7 @@ class LiveTable:
         checkpoint, note = f"{self.folder}/checkpoint", f"{self.folder}/_STREAM"
         owner = read_text(self.spark, note) if exists(self.spark, note) else ""
         if owner and owner != self._stream_id(checkpoint):
-            raise RuntimeError(f"{self.folder} was written by stream {owner}: restore its checkpoint or use a new folder")
+            raise RuntimeError(f"{self.folder} belongs to stream {owner}: restore its checkpoint or use a new folder")
         query = self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         if not owner:
             write_text(self.spark, note, str(query.id))

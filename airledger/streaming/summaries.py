@@ -31,7 +31,7 @@ def _add_up(table: MergedTable, **merges: Callable[[str], Column]) -> Combine:
     return lambda stored, changes: stored.unionByName(changes).groupBy(*table.key).agg(*aggregates)
 
 
-def _live(rows: DataFrame, take_in: Callable[[DataFrame, int], None], folder: str, read: Callable[[], DataFrame]) -> LiveTable:
+def _live(rows: DataFrame, take_in: Callable, folder: str, read: Callable[[], DataFrame]) -> LiveTable:
     return LiveTable(rows.sparkSession, rows.writeStream.foreachBatch(take_in), folder, read)
 
 
@@ -51,7 +51,8 @@ def hourly_means(raw: DataFrame, folder: str, max_delay_hours: int = 72, grain:
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         # One pass reduces the batch to its hours. A late reading is a group of its own, and so stays whole.
-        hour, late = hour_start(epoch_hour("datetime")).alias("hour_start"), F.when(~on_time, F.struct("*")).alias("late")
+        hour = hour_start(epoch_hour("datetime")).alias("hour_start")
+        late = F.when(~on_time, F.struct("*")).alias("late")
         sums = F.count("*").alias("n_readings"), F.sum("value").alias("total"), F.max("value").alias("max_value")
         groups = batch.select(*STATION_SERIES, hour, late, "value").groupBy(*table.key, "late").agg(*sums).persist()
         try:
@@ -95,7 +96,7 @@ def sliding_country_means(
 
 
 def latest_per_sensor(raw: DataFrame, folder: str, buckets: int = 8) -> LiveTable:
-    """Each pollutant sensor's newest reading: by instant, then delivery, then value. A table keeps its ``buckets`` for life."""
+    """Each pollutant sensor's newest reading: by instant, then delivery, then value."""
     reading = struct(datetime=TIMESTAMP, delivered_at=TIMESTAMP, value=DOUBLE)
     schema = struct(struct(sensors_id=LONG), reading, n_readings=LONG)
     table = MergedTable(raw.sparkSession, folder, schema, ["sensors_id"], buckets=buckets)

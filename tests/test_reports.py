@@ -71,7 +71,8 @@ def test_an_annual_mean_needs_nine_tenths_of_the_hours(report):
 def test_hourly_limits_and_their_allowances(report):
     rows = series([200.5] * 18 + [200], parameter="no2") + series([200.5] * 19, station=2, parameter="no2")
     rows += series([351] * 24 + [350], parameter="so2") + series([351] * 25, station=2, parameter="so2")
-    assert report(limits.hourly_limit_exceedances, rows, "location_id", "parameter", "n_exceedances", "over_allowance") == [
+    columns = "location_id", "parameter", "n_exceedances", "over_allowance"
+    assert report(limits.hourly_limit_exceedances, rows, *columns) == [
         (1, "no2", 18, False),
         (1, "so2", 24, False),
         (2, "no2", 19, True),
@@ -123,7 +124,8 @@ def test_a_temperature_holds_for_three_hours_and_may_be_frost(report):
 def test_stations_weigh_the_same_in_a_month_and_gaps_give_no_comparison(report):
     rows = series([10] * 9) + series([30], station=2) + day(31, 40, 1) + day(90, 50, 1) + day(365, 60, 1)
     columns = "n_stations", "mean_value", "prev_month_mean", "prev_year_mean"
-    assert report(network_levels.country_monthly_trend, rows, *columns, stations=[station(1), station(1), station(2)]) == [
+    stations = [station(1), station(1), station(2)]
+    assert report(network_levels.country_monthly_trend, rows, *columns, stations=stations) == [
         (1, 40.0, 20.0, None),
         (1, 50.0, None, None),
         (1, 60.0, None, 20.0),
@@ -134,7 +136,8 @@ def test_stations_weigh_the_same_in_a_month_and_gaps_give_no_comparison(report):
 def test_ten_stations_are_ranked_from_24_hours_with_ties_to_the_smaller_id(report):
     rows = [row for number in range(1, 12) for row in day(0, 9 if number == 11 else 5, 24, station=number)]
     stations = [station(number) for number in range(1, 13)]
-    found = report(network_levels.most_polluted_stations, rows + day(0, 99, 23, station=12), "place", "location_id", stations=stations)
+    rows += day(0, 99, 23, station=12)
+    found = report(network_levels.most_polluted_stations, rows, "place", "location_id", stations=stations)
     assert found == [(1, 11), *[(number + 1, number) for number in range(1, 10)]]
 
 
@@ -175,7 +178,8 @@ def test_repeats_and_revisions(report):
 
 
 def test_a_row_counts_under_its_first_disagreement_with_the_catalogue(report):
-    rows = [reading(), reading(location_id=9), reading(location_id=None), reading(sensors_id=99, units="ppb"), reading(units=None)]
+    rows = [reading(), reading(location_id=9), reading(location_id=None)]
+    rows += [reading(sensors_id=99, units="ppb"), reading(units=None)]
     assert report(audits.reading_reference_audit, rows, stations=[station(1), station(1)]) == [(1, 5, 2, 2, 1, 1)]
 
 
