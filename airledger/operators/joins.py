@@ -84,7 +84,7 @@ def _hot_hashes(facts: DataFrame, key_hash: Column, partitions: int) -> list[int
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Shuffle join that spreads each hot key's facts over many tasks and copies its dimension rows.
 
-    The salt is a hash of the row and of the number of its input partition. The row spreads a key
+    The salt is a hash of the row plus the number of its input partition. The row spreads a key
     that lies in few files, and the partition separates identical rows. A task that is run again after
     a lost executor salts its rows as before, which a random salt would not.
     A stream cannot be measured in advance, so all of its keys get a small number of salts.
@@ -96,7 +96,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
         key_hash = F.xxhash64(*keys)
         hot = key_hash.isin(_hot_hashes(facts, key_hash, salts))
     hashable = [f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
-    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(salts))
+    salt = F.pmod(F.hash(*hashable).cast("long") + F.spark_partition_id(), F.lit(salts))
     salted = facts.withColumn("_salt", F.when(hot, salt).otherwise(0))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
