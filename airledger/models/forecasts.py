@@ -17,7 +17,9 @@ _MIN_ERROR = 0.05
 
 # Hours and stations that share their weather are far from independent, so it takes many to be believed.
 _PRIOR_DAYS = 60
-_PRIOR_HOURS = _PRIOR_DAYS * HOURS_PER_DAY
+# Chosen on history alone, by learning up to June 2023 and forecasting July to October: the largest
+# penalty whose error ratio was within 0.005 of the best.
+_PRIOR_HOURS = 15 * HOURS_PER_DAY
 
 
 def _weekend(day: Column) -> Column:
