@@ -1,5 +1,6 @@
 """Each operator with its production settings, applied to a whole table in ``data_dir``."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,10 @@ from airledger.llm.piece_model import load_model
 from airledger.operators.joins import lookup
 from airledger.runtime import new_folder
 
+logger = logging.getLogger(__name__)
+
 SURROGATE_KEY = "spark.airledger.surrogateKey"
+_PUBLIC_KEY = b"not a secret"
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -81,10 +85,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates for their personal data.
 
-    The key is the session's ``spark.airledger.surrogateKey``. Without one it is random, so that
-    nobody can test guesses, and the surrogates then differ from run to run.
+    The key is the session's ``spark.airledger.surrogateKey``. Without one a public key is used, with
+    a warning: results are repeatable, but anyone can test guesses against them.
     """
-    key = spark.conf.get(SURROGATE_KEY, "").encode() or os.urandom(32)
+    if not (key := spark.conf.get(SURROGATE_KEY, "").encode()):
+        logger.warning("%s is not set, so surrogates are drawn with a public key", SURROGATE_KEY)
+        key = _PUBLIC_KEY
     return surrogates.pseudonymise(read_table(spark, data_dir, "documents"), key)
 
 
