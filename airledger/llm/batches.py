@@ -61,7 +61,10 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def strings_of(texts: pa.Array) -> list[str]:
     """A column without nulls as Python strings. Bytes that are not UTF-8 become U+FFFD."""
-    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    try:
+        return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    except pa.ArrowException:
+        return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
 def cut_by_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -108,5 +111,7 @@ def map_texts(
         for batch in cut_by_size(batches, "_input0", batch_bytes):
             results = record_batch(compute(*batch.columns[width:]), schema)
             yield pa.RecordBatch.from_arrays([*batch.columns[:width], *results.columns], names)
+        # The worker outlives the task, and would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     return selected.mapInArrow(run, StructType(kept + StructType.fromDDL(added).fields))

@@ -10,7 +10,7 @@ A store is a folder with two Parquet tables:
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -37,7 +37,8 @@ from airledger.operators.joins import lookup
 
 _SHARD = "offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, grammar binary"
 _BATCH_BYTES = 6 * 2**20
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL, _WORDS_PER_TEXT = 256, 64
+_WORD_MARK = "\x01"
 _SHARD_FILES = {"parquet.block.size": 2**23, "parquet.page.size.row.check.min": 4, "parquet.enable.dictionary": False}
 
 # A text that tells tokenizers that heed case, spacing or the letter before a mark from those that do not.
@@ -55,6 +56,17 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate(ids), np.array(counts)
 
 
+def _encode_joined(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``_encode_whole`` for words. The library spends much on each text, so it gets many words as one, with a mark after each."""
+    strings, mark = strings_of(words), tokenizer.encode(_WORD_MARK, add_special_tokens=False).ids
+    rows = [f" {_WORD_MARK} ".join([*some, ""]) for some in batched(strings, _WORDS_PER_TEXT)]
+    ids, _ = _encode_whole(tokenizer, pa.array(rows))
+    is_mark = np.isin(ids, mark)
+    if len(mark) != 1 or is_mark.sum() != len(strings):
+        return _encode_whole(tokenizer, words)
+    return ids[~is_mark], np.diff(np.flatnonzero(is_mark), prepend=-1) - 1
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and each text's offset in them.
 
@@ -76,7 +88,7 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
     words, text_offsets = _split_words(texts)
-    ids, word_offsets = cache.encode(words, lambda new: _encode_whole(tokenizer, new))
+    ids, word_offsets = cache.encode(words, lambda new: _encode_joined(tokenizer, new))
     return ids, np.diff(word_offsets[text_offsets])
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 
-from airledger.llm.batches import offsets_of, spans
+from airledger.llm.batches import list_array, offsets_of
 
 SPACE = ord(" ")
 
@@ -52,15 +52,12 @@ class WordCache:
             self._ids = np.concatenate([self._ids, new_ids.astype(np.int32)])
             self._offsets = np.concatenate([self._offsets[:-1], offsets_of(counts) + self._offsets[-1]])
             self._words = coded.dictionary
-        entries = coded.indices.to_numpy()[known:]
-        starts = self._offsets[entries]
-        counts = self._offsets[1:][entries] - starts
-        ids = self._ids[spans(starts, counts)]
+        lists = list_array(self._ids, self._offsets).take(coded.indices[known:])
         if len(self._words) > self._max_words or len(self._ids) > 8 * self._max_words:
             half = len(self._words) // 2
             self._words, self._offsets = self._words[:half], self._offsets[: half + 1]
             self._ids = self._ids[: self._offsets[-1]]
-        return ids, offsets_of(counts)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
 
 
 def worker_cache(shared: dict) -> WordCache:

@@ -56,6 +56,13 @@ def test_odd_rows_come_back_in_id_order_with_the_librarys_ids(spark, tmp_path, n
     assert len(pieces) > 1 and [token for _, ids in pieces for token in ids] == everything[start:end]
 
 
+def test_a_text_may_hold_the_mark_that_separates_words(spark, tmp_path):
+    rows, path = [(1, "One \x01 two\x01, three."), (2, prose(1))], str(tmp_path / "store")
+    token_shards.write_shards(documents(spark, rows), path, queries.tokenizer_file(queries.WORD_TOKENIZER), 2)
+    stored = tuples(token_shards.read_documents(spark, path), "doc_id", "ids")
+    assert [ids for _, ids in stored] == library_ids(queries.WORD_TOKENIZER, [text for _, text in rows])
+
+
 def test_no_rows_give_an_empty_store(spark, tmp_path):
     path = str(tmp_path / "store")
     token_shards.write_shards(documents(spark, []), path, queries.tokenizer_file(queries.WORD_TOKENIZER), 2)
