@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup
-from airledger.runtime import materialize
+from airledger.runtime import materialize, scratch
 
 _TEXT_KEY = ["text_hash", "text_bytes"]
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
@@ -107,7 +107,7 @@ def _lines_to_drop(documents: DataFrame, tree: TemplateTree, keep_first: bool) -
     recurring = lookup(fitting, _recurring(fitting, "template", tree.min_texts), ["template"], "inner")
     if keep_first:
         recurring = recurring.where(F.col("text_hash") != F.col("first_text"))
-    return materialize(recurring.groupBy(*_TEXT_KEY).agg(F.collect_list("line_no").alias("dropped")))
+    return recurring.groupBy(*_TEXT_KEY).agg(F.collect_list("line_no").alias("dropped"))
 
 
 def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
@@ -119,8 +119,10 @@ def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
     Blank lines stay, a null text stays null, and a text that loses every line becomes empty. A column
     that is already named ``n_dropped_lines`` is replaced.
     """
+    with scratch(documents.sparkSession) as keep:
+        dropped = keep(_lines_to_drop(documents, tree, keep_first))
     rows = _with_text_key(documents, F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("row"))
-    rows = lookup(rows, _lines_to_drop(documents, tree, keep_first), _TEXT_KEY)
+    rows = lookup(rows, dropped, _TEXT_KEY)
     rows = rows.withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("text", "\n")))
     lines = F.col("lines")
     staying = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda i: lines[i])

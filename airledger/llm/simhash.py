@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airledger.llm.batches import map_texts, text_of
 from airledger.operators.components import connected_components, label
 from airledger.operators.joins import lookup, lookup_groups
-from airledger.runtime import materialize
+from airledger.runtime import materialize, scratch
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
@@ -136,11 +136,12 @@ def near_duplicates(
         return [[fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]]
 
     rows = materialize(map_texts(documents, ["doc_id"], [text_of()], "bits long", compute))
-    distinct = materialize(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    components = connected_components(_links(distinct.select("bits"), max_distance, tile_size, bin_size))
-    grouped = materialize(label(distinct, "bits", components))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = materialize(lookup(grouped, materialize(smallest), ["component"]).select("bits", "component_id"))
+    with scratch(documents.sparkSession) as keep:
+        distinct = materialize(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+        components = connected_components(_links(distinct.select("bits"), max_distance, tile_size, bin_size))
+        grouped = materialize(label(distinct, "bits", components))
+        smallest = materialize(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")))
+        labels = keep(lookup(grouped, smallest, ["component"]).select("bits", "component_id"))
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
     return lookup(rows, labels, ["bits"]).select("doc_id", digits.alias("fingerprint"), "component_id")
 
