@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airledger.llm import decontamination, line_templates, sentence_pieces, simhash, toxicity
 from airledger.llm.piece_model import load_model
 from airledger.llm.queries import PIECE_MODEL, read_table, tokenizer_file, toxicity_model
-from airledger.runtime import materialize
+from airledger.runtime import scratch
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -54,8 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next.
+
+    What a stage stores on the way is removed when it ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
