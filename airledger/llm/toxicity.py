@@ -1,11 +1,12 @@
 """Toxicity from two Kneser-Ney word bigram models, one of toxic texts and one of ordinary texts.
 
-Each model backs off from bigrams to its class's continuation counts, and from those to counts that
-both classes share, so a rare expression is about as likely under either and counts for little.
+Each model backs off from bigrams to its class's continuation counts of words, from those to stems,
+and from those to counts that both classes share. So the forms of a word support each other, and a
+rare expression is about as likely under either model and counts for little.
 
 Most words of a toxic text are ordinary, and would drown the few that are not. So a toxic text is
-taken to draw a small share of its words from the toxic model, and to use any word at least as freely
-as an ordinary text. The log-likelihood ratio of that against the ordinary model, per word, is a
+taken to draw a small share of its words from the toxic model, and a word counts only as far as that
+model favours it beyond a margin. The log-likelihood ratio against the ordinary model, per word, is a
 text's *evidence*, which a logistic curve turns into a score.
 """
 
@@ -37,11 +38,17 @@ _CLASSES = ("ordinary", "toxic")
 # Boilerplate and near copies repeat bigrams, so these are discounted more and given a limited weight.
 _PAIR_DISCOUNT, _PAIR_WEIGHT = 5, 0.1
 _TOXIC_SHARE = 0.02
+# Smaller ratios come from the two classes' examples having a different mix of languages and topics.
+_MARGIN = 3
+_STEM_CHARS = 5
 # Added to every text's length, so that one odd word does not decide a very short text.
 _PRIOR_WORDS = 100
 # Evidence spans orders of magnitude. Above this, the logistic curve sees its logarithm.
 _EVIDENCE_UNIT = 0.002
 
+# A bigram is one number of three hashes: of the word before, of the stem, and of the form of that stem.
+_CONTEXT_BITS, _STEM_BITS, _FORM_BITS = 24, 24, 16
+_WORD_BITS = _STEM_BITS + _FORM_BITS
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _COUNT_BYTES = 2**21
 # A key and two doubles, in plain arrays.
@@ -49,7 +56,7 @@ _BYTES_PER_ENTRY = 24
 
 
 def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the 32-bit hashes of the word before (0 at first) and of itself in one number; and text offsets."""
+    """The bigram that ends in each word, and each text's offset among them. The first word's context is 0."""
     points, starts = fold(texts)
     edges = np.flatnonzero(np.diff(points != SPACE)) + 1
     offsets = np.searchsorted(edges[::2], starts)
@@ -58,27 +65,37 @@ def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     powers, inverses = (
         np.cumprod(np.full(len(points), base, np.uint64)) for base in (_MULTIPLIER, pow(_MULTIPLIER, -1, 2**64))
     )
-    hashes = np.add.reduceat(powers * points, edges)[::2] * inverses[edges[::2]]
-    words = ((hashes ^ hashes >> np.uint64(29)) * np.uint64(_MULTIPLIER)) >> np.uint64(32)
-    before = np.concatenate([words[:1], words[:-1]])
+    sums, first, end = np.cumsum(powers * points), edges[::2], edges[1::2]
+
+    def hashed(end: np.ndarray) -> np.ndarray:
+        hashes = (sums[end - 1] - sums[first - 1]) * inverses[first]
+        return (hashes ^ hashes >> 29) * np.uint64(_MULTIPLIER)
+
+    words, stems = hashed(end), hashed(np.minimum(first + _STEM_CHARS, end))
+    before = np.roll(words >> 64 - _CONTEXT_BITS, 1)
     before[offsets[offsets < len(words)]] = 0
-    return (before << np.uint64(32) | words).view(np.int64), offsets
+    pairs = before << _WORD_BITS | stems >> 64 - _STEM_BITS << _FORM_BITS | words >> 64 - _FORM_BITS
+    return pairs.view(np.int64), offsets
 
 
 def _word(pair: Column) -> Column:
-    return pair.bitwiseAND(F.lit(2**32 - 1))
+    return pair.bitwiseAND(F.lit(2**_WORD_BITS - 1))
+
+
+def _stem(pair: Column) -> Column:
+    return F.shiftright(_word(pair), _FORM_BITS)
 
 
 def _context(pair: Column) -> Column:
-    return F.shiftrightunsigned(pair, 32)
+    return F.shiftrightunsigned(pair, _WORD_BITS)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Per class, the probability of a word after a context is ``pairs + contexts * words``.
 
-    Each of the three tables has ``key, ordinary, toxic``, and they are stored together as ``entries``.
-    A missing pair is 0, a missing context 1, and a missing word has the probabilities in ``unknown``.
+    Each of the four tables has ``key, ordinary, toxic``, and they are stored together as ``entries``.
+    A missing pair is 0 and a missing context 1. A missing word has its stem's entry, or else ``unknown``.
     """
 
     entries: DataFrame
@@ -88,8 +105,8 @@ class ToxicityModel:
 
     @property
     def tables(self) -> list[DataFrame]:
-        """The pairs, contexts and words."""
-        return [self.entries.where(F.col("table") == number).drop("table") for number in range(3)]
+        """The pairs, contexts, words and stems."""
+        return [self.entries.where(F.col("table") == number).drop("table") for number in range(4)]
 
 
 def _count_pairs(examples: DataFrame) -> DataFrame:
@@ -119,7 +136,8 @@ def _estimate(counts: DataFrame, variants: list[dict[str, str]], keep: Callable)
     continued = counts.groupBy(_word(pair).alias("key")).agg(*[F.count_if(F.col(n) > 0).alias(n) for n in columns])
     continued = materialize(continued)
     frequent = materialize(counts.where(F.greatest(*columns) > _PAIR_DISCOUNT).withColumn("context", _context(pair)))
-    wanted = lookup(counts.withColumn("context", _context(pair)), frequent.select("context").distinct(), ["context"], "left_semi")
+    contexts = materialize(frequent.select("context").distinct())
+    wanted = lookup(counts.withColumn("context", _context(pair)), contexts, ["context"], "left_semi")
     totals = wanted.groupBy("context").agg(
         *[F.greatest(F.sum(name), F.lit(1)).alias(f"{name}_total") for name in columns],
         *[F.sum(kept[name]).alias(f"{name}_kept") for name in columns],
@@ -128,31 +146,45 @@ def _estimate(counts: DataFrame, variants: list[dict[str, str]], keep: Callable)
     frequent = lookup(frequent, totals, ["context"], "inner")
     models = []
     for names in variants:
-        words, unknown = _word_probabilities(continued.select("key", *_classes(names)))
+        words, stems, unknown = _word_probabilities(continued.select("key", *_classes(names)))
         backoffs = [(1 - F.col(f"{name}_kept") / F.col(f"{name}_total")).alias(c) for c, name in names.items()]
         shares = [(kept[name] / F.col(f"{name}_total")).alias(c) for c, name in names.items()]
-        tables = frequent.select(pair.alias("key"), *shares), totals.select(F.col("context").alias("key"), *backoffs), words
+        pairs = frequent.select(pair.alias("key"), *shares)
+        tables = pairs, totals.select(F.col("context").alias("key"), *backoffs), words, stems
         tagged = [table.withColumn("table", F.lit(number)) for number, table in enumerate(tables)]
         models.append(ToxicityModel(keep(reduce(DataFrame.union, tagged)), unknown))
     return models
 
 
-def _word_probabilities(continued: DataFrame) -> tuple[DataFrame, tuple[float, float]]:
-    """Each class's probability of the listed words and of any other, from the numbers of words that they follow.
+def _word_probabilities(continued: DataFrame) -> tuple[DataFrame, DataFrame, tuple[float, float]]:
+    """Each class's probability of the listed words, of any other form of each stem, and of a word of no known stem.
 
-    A word that follows just one other is discounted to nothing, so it need not be listed.
+    ``continued`` has the number of words that each word follows. Counts are discounted by one, so
+    a word that follows just one other need not be listed.
     """
     listed, classes_using = F.greatest(*_CLASSES) > 1, F.sign("ordinary") + F.sign("toxic")
-    sums = continued.agg(
-        F.coalesce(F.sum(F.when(listed, classes_using).otherwise(F.sign(classes_using))), F.lit(0.0)).alias("shared"),
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(f"{c}_mass") for c in _CLASSES],
+    # The shared count of a stem or a listed word is the number of classes that use it, and of any other word one.
+    forms = continued.where(classes_using > 0).groupBy(_stem(F.col("key")).alias("stem"))
+    stems = forms.agg(
+        (F.sum(F.when(listed, classes_using).otherwise(1)) + 1).alias("forms"),
+        *[F.sum(c).alias(c) for c in _CLASSES],
         *[F.count_if(F.col(c) > 0).alias(f"{c}_words") for c in _CLASSES],
-    ).first()
-    # The shared count of a listed word is the number of classes that use it, and of any other word one.
-    mass = {c: sums[f"{c}_mass"] + 1 for c in _CLASSES}
-    spare = {c: (sums[f"{c}_words"] + 1) / mass[c] / (sums["shared"] + 1) for c in _CLASSES}
-    chances = [(F.greatest(F.col(c) - 1, F.lit(0)) / mass[c] + spare[c] * classes_using).alias(c) for c in _CLASSES]
-    return continued.where(listed).select("key", *chances), tuple(spare.values())
+    )
+    stems = materialize(stems)
+    totals = {"shared": classes_using}
+    for c in _CLASSES:
+        totals |= {f"{c}_mass": F.col(c), f"{c}_words": F.col(f"{c}_words"), f"{c}_stems": F.sign(c)}
+    row = stems.agg(*[F.sum(column).alias(name) for name, column in totals.items()]).first()
+    total = {name: (value or 0) + 1 for name, value in row.asDict().items()}
+    own = {c: F.greatest(F.col(c) - 1, F.lit(0)) / total[f"{c}_mass"] for c in _CLASSES}
+    to_stems = {c: total[f"{c}_words"] / total[f"{c}_mass"] for c in _CLASSES}
+    to_shared = {c: total[f"{c}_stems"] / total[f"{c}_mass"] / total["shared"] for c in _CLASSES}
+
+    per_form = {c: to_stems[c] * (own[c] + to_shared[c] * classes_using) / F.col("forms") for c in _CLASSES}
+    stems = stems.select("stem", *[per_form[c].alias(f"{c}_form") for c in _CLASSES])
+    words = lookup(continued.where(listed).withColumn("stem", _stem(F.col("key"))), stems, ["stem"], "inner")
+    words = words.select("key", *[(own[c] + F.col(f"{c}_form") * classes_using).alias(c) for c in _CLASSES])
+    return words, stems.toDF("key", *_CLASSES), tuple(to_stems[c] * to_shared[c] for c in _CLASSES)
 
 
 def _sorted_arrays(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -174,11 +206,13 @@ def _evidence_in_tasks(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     shared, unknown = rows.sparkSession.sparkContext.broadcast(tables), model.unknown
 
     def compute(texts: pa.Array) -> list:
-        (pairs, contexts, words), (keys, offsets) = shared.value, word_pairs(strings_of(texts))
+        (pairs, contexts, words, stems), (keys, offsets) = shared.value, word_pairs(strings_of(texts))
         distinct, which = np.unique(keys, return_inverse=True)
-        backoff = _probe(contexts, distinct >> 32 & 2**32 - 1, 1.0) * _probe(words, distinct & 2**32 - 1, unknown)
-        ordinary, toxic = (_probe(pairs, distinct, 0.0) + backoff).T
-        ratios = np.log1p(_TOXIC_SHARE * np.maximum(toxic / ordinary - 1, 0))[which]
+        word, of_pair = np.unique(distinct & 2**_WORD_BITS - 1, return_inverse=True)
+        alone = _probe(words, word, _probe(stems, word >> _FORM_BITS, unknown))[of_pair]
+        backoff = _probe(contexts, distinct >> _WORD_BITS & 2**_CONTEXT_BITS - 1, 1.0)
+        ordinary, toxic = (_probe(pairs, distinct, 0.0) + backoff * alone).T
+        ratios = np.log1p(_TOXIC_SHARE * np.maximum(toxic / ordinary - _MARGIN, 0))[which]
         lengths = np.diff(offsets)
         return [np.bincount(np.repeat(np.arange(len(texts)), lengths), ratios, len(texts)) / (lengths + _PRIOR_WORDS)]
 
@@ -193,15 +227,17 @@ def _evidence_by_joins(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     listed = map_texts(rows.dropDuplicates(["text_hash"]), ["text_hash"], [F.col("text")], "pairs array<long>", compute)
     pair = F.col("pair")
     tokens = materialize(listed.select("text_hash", F.explode("pairs").alias("pair")))
-    tokens = tokens.withColumns({"context": _context(pair), "word": _word(pair)})
-    for key, table in zip(("pair", "context", "word"), model.tables, strict=True):
+    tokens = tokens.withColumns({"context": _context(pair), "word": _word(pair), "stem": _stem(pair)})
+    for key, table in zip(("pair", "context", "word", "stem"), model.tables, strict=True):
         tokens = lookup(tokens, table.toDF(key, *[f"{key}_{c}" for c in _CLASSES]), [key])
     ordinary, toxic = (
-        F.coalesce(f"pair_{c}", F.lit(0)) + F.coalesce(f"context_{c}", F.lit(1)) * F.coalesce(f"word_{c}", F.lit(unknown))
+        F.coalesce(f"pair_{c}", F.lit(0))
+        + F.coalesce(f"context_{c}", F.lit(1)) * F.coalesce(f"word_{c}", f"stem_{c}", F.lit(unknown))
         for c, unknown in zip(_CLASSES, model.unknown, strict=True)
     )
-    ratio = F.log1p(_TOXIC_SHARE * F.greatest(toxic / ordinary - 1, F.lit(0)))
-    sums = materialize(tokens.groupBy("text_hash").agg((F.sum(ratio) / (F.count("*") + _PRIOR_WORDS)).alias("evidence")))
+    ratio = F.log1p(_TOXIC_SHARE * F.greatest(toxic / ordinary - _MARGIN, F.lit(0)))
+    per_word = F.sum(ratio) / (F.count("*") + _PRIOR_WORDS)
+    sums = materialize(tokens.groupBy("text_hash").agg(per_word.alias("evidence")))
     found = lookup(rows.drop("text"), sums, ["text_hash"])
     return found.select("row", F.coalesce("evidence", F.lit(0.0)).alias("evidence"))
 

@@ -13,7 +13,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_tables(spark, folder, rows, labels, items):
-    documents = [(doc_id, own, None, "web", own and len(own)) for doc_id, own in rows]
+    documents = [(doc_id, own, None, "web", None if own is None else len(own)) for doc_id, own in rows]
     table(spark, documents, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -34,7 +34,7 @@ def test_planted_cases_go_at_their_stage(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, data_dir))
         assert kept.columns == corpus_pipeline.COLUMNS
-        assert kept.where(~F.length("text").eqNullSafe(F.col("n_chars")) & (F.col("text") != "")).isEmpty()
+        assert kept.where(~F.length("text").eqNullSafe(F.col("n_chars"))).isEmpty()
         gone[name] = [doc_id for (doc_id,) in tuples(docs.select("doc_id").exceptAll(kept.select("doc_id")))]
         docs = kept
     assert gone == {

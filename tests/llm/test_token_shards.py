@@ -17,7 +17,8 @@ from tests.made_up import tuples
 
 def library_ids(name, texts):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
-    return [[*found.ids, 2] for found in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [[*found.ids, 2] for found in encodings]
 
 
 @settings(deadline=None)

@@ -34,15 +34,16 @@ def model(spark):
 
 
 def test_each_class_gives_a_distribution_after_any_context(model):
-    pairs, contexts, words = ({key: values for key, *values in tuples(t)} for t in model.tables)
-    seen = set((toxicity.word_pairs([text for text, _ in EXAMPLES])[0] & 2**32 - 1).tolist())
+    pairs, contexts, words, stems = ({key: values for key, *values in tuples(t)} for t in model.tables)
+    seen = set((toxicity.word_pairs([text for text, _ in EXAMPLES])[0] & 2**40 - 1).tolist())
     assert contexts and words.keys() < seen
     for side in (0, 1):
-        # Every word that was seen, and one that stands for all others.
-        unigram = sum(words.get(word, model.unknown)[side] for word in seen) + model.unknown[side]
+        # Every word that was seen, one for the unseen forms of each stem, and one for all other stems.
+        unigram = sum(words.get(word, stems[word >> 16])[side] for word in seen)
+        unigram += sum(values[side] for values in stems.values()) + model.unknown[side]
         assert unigram == pytest.approx(1)
         for context, backoff in contexts.items():
-            own = sum(values[side] for pair, values in pairs.items() if pair >> 32 & 2**32 - 1 == context)
+            own = sum(values[side] for pair, values in pairs.items() if pair >> 40 & 2**24 - 1 == context)
             assert own + backoff[side] * unigram == pytest.approx(1)
 
 
@@ -56,9 +57,17 @@ def test_unseen_texts_and_odd_rows(spark, model):
     assert toxicity.score(documents(spark, []), model).isEmpty()
 
 
+def test_an_unseen_form_takes_after_its_stem(spark, model):
+    scores = toxicity.score(documents(spark, [(1, "grobniks snarfling"), (2, "zyxwvut quuxling")]), model)
+    [(_, related), (_, unrelated)] = tuples(scores, "doc_id", "score")
+    assert unrelated < toxicity.THRESHOLD < related
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model):
-    tight, rows = session_with(spark, TIGHT_LIMITS), ODD_ROWS + [(seed, text(seed, seed % 2)) for seed in range(2000, 2020)]
-    joined, broadcast = toxicity.score(documents(tight, rows), fitted(tight)), toxicity.score(documents(spark, rows), model)
+    tight = session_with(spark, TIGHT_LIMITS)
+    rows = ODD_ROWS + [(seed, text(seed, seed % 2)) for seed in range(2000, 2020)]
+    joined = toxicity.score(documents(tight, rows), fitted(tight))
+    broadcast = toxicity.score(documents(spark, rows), model)
     assert [row[2] for row in tuples(joined)] == pytest.approx([row[2] for row in tuples(broadcast)])
 
 
