@@ -179,7 +179,7 @@ def search(index: dict, texts: list[str], budget: Budget) -> list[list[tuple]]:
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
-    """The items in portions of about ``block_chars``, at least one. Only one portion is on the driver at a time."""
+    """The items in portions of about ``block_chars``, at least one. Only one portion is held at a time."""
     block, size = [], 0
     for item in benchmark.select(F.col("item_id").cast("long"), text_of()).toLocalIterator():
         if size >= block_chars:

@@ -6,10 +6,10 @@ import numpy as np
 
 from airledger.llm.batches import offsets_of
 
-# A round that shortens the sequence by less than this share is the last.
+# A pass that shortens the sequence by less than this share is the last.
 _LEAST_GAIN = 0.03
 # Equally frequent pairs are ordered by a reversible shuffle of their numbers. In their natural order,
-# a rising run of ids would have a single winner and shrink by one pair a round.
+# a rising run of ids would have a single winner and shrink by one pair a pass.
 _SHUFFLE, _NUMBERS = 1327217885, 2**31
 
 
@@ -86,7 +86,7 @@ def _sorted_pairs(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.nd
 
 
 def _replace_pairs(symbols: np.ndarray, alphabet: int, min_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """One round: the shorter sequence and its new rules.
+    """One pass: the shorter sequence and its new rules.
 
     A pair is replaced wherever it is more frequent than the two pairs that overlap it. These are
     the places where replacing one most frequent pair at a time would get to it first.
@@ -111,7 +111,7 @@ def _replace_pairs(symbols: np.ndarray, alphabet: int, min_count: int) -> tuple[
 
 
 def compress(ids: np.ndarray, min_count: int = 5) -> Grammar:
-    """Replace frequent pairs by rules, round after round, until that hardly pays.
+    """Replace frequent pairs by rules, pass after pass, until that hardly pays.
 
     A rule takes the room of four symbols, hence the default for how often it must be used.
     """

@@ -151,7 +151,7 @@ def top_k(
     its greatest vector, and shorter vectors are filled with zeros. An empty side gives no rows.
     Products that may not fit 64 bits raise an error.
 
-    The driver sees ``pivots`` sampled vectors of each side and their cells' summaries. A task solves
+    Only ``pivots`` sampled vectors of each side and their cells' summaries are collected. A task solves
     about ``block_queries`` by ``slice_rows`` rows, however many share a cell. None of the three changes the result.
     """
     if k < 1 or not 1 <= pivots <= _MAX_PIVOTS:

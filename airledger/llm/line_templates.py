@@ -49,9 +49,8 @@ def _parse(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     texts = _with_text_key(documents, F.col("doc_id").cast("long"))
     lines = texts.select("doc_id", *_TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line, digits = F.col("line"), F.col("digit_tokens")
-    lines = lines.withColumns(
-        {"tokens": _tokens(line), "digit_tokens": F.when(line.rlike("[0-9]"), F.regexp_count(line, F.lit(_TOKEN_WITH_DIGIT)))}
-    )
+    digit_tokens = F.when(line.rlike("[0-9]"), F.regexp_count(line, F.lit(_TOKEN_WITH_DIGIT)))
+    lines = lines.withColumns({"tokens": _tokens(line), "digit_tokens": digit_tokens})
     # A line that is mostly numbers is data. Masking them would make all rows of all tables alike.
     masked = _tokens(F.regexp_replace(line, _TOKEN_WITH_DIGIT, _WILDCARD))
     lines = lines.withColumn("tokens", F.when(2 * digits <= F.size("tokens"), masked).otherwise(F.col("tokens")))
@@ -63,7 +62,8 @@ def _parse(documents: DataFrame, tree: TemplateTree) -> DataFrame:
         ]
     )
     leaf = F.xxhash64(count, F.slice(tokens, 1, tree.depth))
-    return lines.select("doc_id", *_TEXT_KEY, "line_no", count.alias("n_tokens"), leaf.alias("leaf"), fields.alias("fields"))
+    parsed = count.alias("n_tokens"), leaf.alias("leaf"), fields.alias("fields")
+    return lines.select("doc_id", *_TEXT_KEY, "line_no", *parsed)
 
 
 def _field_width(count: Column, tree: TemplateTree) -> Column:
@@ -110,7 +110,9 @@ def _lines_to_drop(documents: DataFrame, tree: TemplateTree, keep_first: bool) -
     return recurring.groupBy(*_TEXT_KEY).agg(F.collect_list("line_no").alias("dropped"))
 
 
-def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
+def drop_recurring_lines(
+    documents: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True
+) -> DataFrame:
     """All rows and columns of ``doc_id, text, ...``, with recurring lines cut from ``text``, and ``n_dropped_lines``.
 
     Tokens that hold a digit are variable from the start, unless they make up most of their line.
@@ -121,8 +123,8 @@ def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
     """
     with scratch(documents.sparkSession) as keep:
         dropped = keep(_lines_to_drop(documents, tree, keep_first))
-    rows = _with_text_key(documents, F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("row"))
-    rows = lookup(rows, dropped, _TEXT_KEY)
+    rest = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"])
+    rows = lookup(_with_text_key(documents, rest.alias("row")), dropped, _TEXT_KEY)
     rows = rows.withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("text", "\n")))
     lines = F.col("lines")
     staying = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda i: lines[i])

@@ -60,7 +60,7 @@ def train(pages: Sequence[str]) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, max_pages: int = 2000) -> np.ndarray:
-    """Learn from a sample of at most ``max_pages`` of the ``html`` column, on the driver.
+    """Learn from a sample of at most ``max_pages`` of the ``html`` column, in this process.
 
     A page is labelled by ``data-main="1"`` on the elements that hold its main text, and
     ``data-main="0"`` on elements inside them that do not belong to it.

@@ -56,7 +56,8 @@ def link_tiles(one: np.ndarray, other: np.ndarray, max_distance: int) -> tuple[n
     differences, distances = np.empty((height, len(other)), np.uint64), np.empty((height, len(other)), np.uint8)
     for top in range(0, len(one), height):
         strip = one[top : top + height, None]
-        counts = np.bitwise_count(np.bitwise_xor(strip, other, out=differences[: len(strip)]), out=distances[: len(strip)])
+        differing = np.bitwise_xor(strip, other, out=differences[: len(strip)])
+        counts = np.bitwise_count(differing, out=distances[: len(strip)])
         if counts.min() <= max_distance:
             rows, columns = np.divmod(np.flatnonzero(counts <= max_distance), len(other))
             _join_roots(root, top + rows, len(one) + columns)
