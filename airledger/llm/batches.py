@@ -6,12 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2**20
+_TRANSFER_LIMIT, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
 
 
 def text_of(column: str = "text") -> Column:
@@ -74,6 +75,18 @@ def cut_by_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = BAT
         sizes = measure(batch[column]).fill_null(0).to_numpy() + 1
         for start, end in runs(sizes, limit):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and its allocators would hold on to the peak of every job that it has served.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python a few MiB at a time, unless the session has a limit of its own.
+
+    Its default suits short rows. With texts, both sides would hold several copies of 64 MiB outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, str(_TRANSFER_BYTES))
 
 
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
@@ -103,6 +116,7 @@ def map_texts(
     ``compute`` gets one Arrow array per input and returns one column per added field. The first
     input, a text or a list, bounds the size of a batch.
     """
+    limit_transfers(rows.sparkSession)
     selected = rows.select(*keep, *[column.alias(f"_input{i}") for i, column in enumerate(inputs)])
     kept, schema = selected.schema.fields[: -len(inputs)], arrow_schema(added)
     width, names = len(kept), [field.name for field in kept] + schema.names
@@ -111,7 +125,5 @@ def map_texts(
         for batch in cut_by_size(batches, "_input0", batch_bytes):
             results = record_batch(compute(*batch.columns[width:]), schema)
             yield pa.RecordBatch.from_arrays([*batch.columns[:width], *results.columns], names)
-        # The worker outlives the task, and would otherwise hold on to its peak.
-        pa.default_memory_pool().release_unused()
 
     return selected.mapInArrow(run, StructType(kept + StructType.fromDDL(added).fields))

@@ -10,54 +10,68 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import text_of
-from airledger.runtime import materialize
+from airledger.operators.joins import lookup
+from airledger.runtime import materialize, scratch
 
 _MESSAGE = ["scope", "seq"]
 _TURNS_PER_BLOCK = 4096
 _MARKERS = r"^[> \t]*>"
+_NO_LETTER = r"[^\p{L}\p{N}]+"
+# Lines in a row that have the same quote markers and are not blank.
+_PARAGRAPH = r"(?md)^((?:[ \t]*+>)*+)[ \t\r]*+[^>\n].*+(?:\n\1[ \t\r]*+[^>\n].*+)*+"
 # A line such as "On Monday, Kim wrote:" directly above a quote.
-_ATTRIBUTION = r"(?md)^.{0,200}(?:wrote|writes|said|schrieb|écrit|escribió) ?:[ \t\r]*\n(?=\s*>)"
+_ATTRIBUTION = r"(?md)^.{0,200}+(?<=(?:wrote|writes|said|schrieb|écrit|escribió) ?:[ \t\r]{0,3})\n(?=\s*+>)"
 _QUOTE = r"(?md)^[ \t]*+>.*+(?:\n\s*?(?=^.|\z)|\z)"
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
+def _passages(text: Column, min_chars: int) -> Column:
+    """``level, hash, chars`` of each line, and of each paragraph so that a quote may be wrapped anew."""
+
+    def describe(passage: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(passage, _MARKERS, 0), F.lit(">"))
+        return F.struct(level.alias("level"), F.regexp_replace(F.lower(passage), _NO_LETTER, "").alias("letters"))
+
+    def digest(passage: Column) -> Column:
+        letters = passage["letters"]
+        hashed = F.xxhash64(letters).alias("hash"), F.length(letters).alias("chars")
+        return F.struct(passage["level"].alias("level"), *hashed)
+
+    passages = F.array_union(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0))
+    return F.filter(F.transform(F.transform(passages, describe), digest), lambda passage: passage["chars"] >= min_chars)
+
+
+def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
+    """Each message's own ``text`` and the hashes of its ``passages``. Quoted text is never shuffled."""
+    whole, bare, turn = F.col("whole"), F.col("bare"), F.col("turn").cast("long")
+    rows = messages.select("conv_id", turn, F.col("role").cast("string"), text_of().alias("whole"))
+    rows = rows.withColumn("bare", F.regexp_replace(whole, _ATTRIBUTION, ""))
+    rows = rows.withColumn("cut", F.regexp_replace(bare, _QUOTE, ""))
+    own = F.when(F.col("cut") == whole, whole).otherwise(F.btrim("cut", F.lit(" \t\r\n")))
+    parts = own.alias("text"), F.xxhash64(whole).alias("digest"), _passages(bare, min_chars).alias("passages")
+    return rows.select(F.struct("conv_id").alias("scope"), "turn", "role", *parts)
+
+
+def _numbered(parsed: DataFrame) -> DataFrame:
     """The distinct messages with ``seq``, their number in their conversation. A window holds one block of turns."""
-    turn = F.col("turn").cast("long")
-    rows = messages.select("conv_id", turn, F.col("role").cast("string"), text_of().alias("text")).distinct()
+    turn, identity = F.col("turn"), F.struct("turn", "role", "text", "digest")
     # Messages without a turn are spread over blocks that come after all others.
-    unplaced = 2**62 + F.pmod(F.xxhash64("role", "text"), F.lit(_TURNS_PER_BLOCK))
-    block = F.coalesce((turn - F.pmod(turn, F.lit(_TURNS_PER_BLOCK))).cast("long"), unplaced)
-    rows = rows.withColumns({"scope": F.struct("conv_id"), "block": block})
-    inside = F.row_number().over(Window.partitionBy("scope", "block").orderBy("turn", "role", "text"))
-    rows = materialize(rows.withColumn("inside", inside))
+    unplaced = 2**62 + F.pmod("digest", F.lit(_TURNS_PER_BLOCK))
+    rows = parsed.withColumn("block", F.coalesce(turn - F.pmod(turn, F.lit(_TURNS_PER_BLOCK)), unplaced))
+    in_block = Window.partitionBy("scope", "block").orderBy("turn", "role", "text", "digest")
+    is_first = ~identity.eqNullSafe(F.lag(identity).over(in_block))
+    rows = rows.withColumns({"inside": F.dense_rank().over(in_block), "is_first": is_first})
+    rows = materialize(rows.where("is_first"))
     sizes = rows.groupBy("scope", "block").agg(F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy("scope").orderBy("block")) - F.col("size")
-    numbered = rows.join(sizes.select("scope", "block", before.alias("before")), ["scope", "block"])
-    return numbered.select("scope", (F.col("before") + F.col("inside")).alias("seq"), "turn", "role", "text")
+    later = materialize(sizes.select("scope", "block", before.alias("before")).where(F.col("before") > 0))
+    seq = F.coalesce("before", F.lit(0)) + F.col("inside")
+    return lookup(rows, later, ["scope", "block"]).select("scope", seq.alias("seq"), "turn", "role", "text", "passages")
 
 
-def _passages(messages: DataFrame, min_chars: int) -> DataFrame:
-    """``level, hash, chars`` of each line, and of each paragraph so that a quote may be wrapped anew."""
-    text = F.regexp_replace("text", _ATTRIBUTION, "")
-    lines = messages.select(*_MESSAGE, F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    level = F.regexp_count(F.regexp_extract("line", _MARKERS, 0), F.lit(">"))
-    words = F.regexp_replace(F.lower(F.regexp_replace("line", _MARKERS, "")), r"[^\p{L}\p{N}]+", " ")
-    lines = lines.select(*_MESSAGE, "line_no", level.alias("level"), F.trim(words).alias("words"))
-    in_order = Window.partitionBy(*_MESSAGE).orderBy("line_no")
-    breaks = (F.col("words") == "") | ~F.col("level").eqNullSafe(F.lag("level").over(in_order))
-    lines = lines.withColumn("paragraph", F.count_if(breaks).over(in_order)).where(F.col("words") != "")
-    ordered = F.array_sort(F.collect_list(F.struct("line_no", "words")))["words"]
-    paragraphs = lines.groupBy(*_MESSAGE, "paragraph", "level").agg(ordered.alias("lines"))
-    units = F.explode(F.array_union("lines", F.array(F.array_join("lines", " "))))
-    passages = paragraphs.select(*_MESSAGE, "level", units.alias("words"))
-    hashed = passages.select(*_MESSAGE, "level", F.xxhash64("words").alias("hash"), F.length("words").alias("chars"))
-    return hashed.where(F.col("chars") >= min_chars)
-
-
-def _quoted_parents(messages: DataFrame, min_chars: int) -> DataFrame:
+def _quoted_parents(messages: DataFrame) -> DataFrame:
     """``quoted``: the earlier message that each quotes at the outermost level; of several, the one quoted most."""
-    passages = materialize(_passages(messages, min_chars))
+    passages = messages.select(*_MESSAGE, F.inline("passages"))
     originals = passages.where(F.col("level") == 0).groupBy("scope", "hash").agg(F.min("seq").alias("quoted"))
     links = passages.where(F.col("level") > 0).join(materialize(originals), ["scope", "hash"])
     earlier = links.where(F.col("quoted") < F.col("seq"))
@@ -91,31 +105,25 @@ def _branches(replies: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, finished, state).drop("done")
 
 
-def _without_quotes(text: Column) -> Column:
-    cut = F.regexp_replace(F.regexp_replace(text, _ATTRIBUTION, ""), _QUOTE, "")
-    return F.when(cut == text, text).otherwise(F.regexp_replace(cut, r"^\s++|(?<!\s)\s++\z", ""))
-
-
-def link_replies(messages: DataFrame, min_chars: int = 12) -> DataFrame:
+def link_replies(messages: DataFrame, min_chars: int = 10) -> DataFrame:
     """Each distinct ``conv_id, turn, role, text`` with its quotes removed, and its place in the tree of replies.
 
     ``seq`` numbers a conversation's messages from 1, by turn, then role and text, with null turns
     last. ``parent`` is the ``seq`` that a message answers: the one it quotes, if ``linked``, else
     the one before. Quotes are lines that start with ``>``, and are matched in their own conversation
-    without regard to case, spacing and punctuation, from ``min_chars`` characters on. ``branch`` is
+    without regard to case, spacing and punctuation, from ``min_chars`` letters and digits on. ``branch`` is
     the ``seq`` of the branch's first message, from which ``position`` counts.
 
     Identical rows count once, a null text is empty, a null role stays null, and null ids form one conversation.
     """
-    numbered = materialize(_numbered(messages))
-    replies = numbered.select(*_MESSAGE).join(_quoted_parents(numbered, min_chars), _MESSAGE, "left")
-    parent = F.coalesce("quoted", F.nullif(F.col("seq") - 1, F.lit(0)))
-    linked = F.col("quoted").isNotNull()
-    replies = materialize(replies.select(*_MESSAGE, parent.alias("parent"), linked.alias("linked")))
-    placed = numbered.join(replies.join(_branches(replies), _MESSAGE), _MESSAGE)
-    text = _without_quotes(F.col("text")).alias("text")
+    numbered = _numbered(_parsed(messages, min_chars))
+    with scratch(messages.sparkSession) as keep:
+        replies = numbered.select(*_MESSAGE).join(_quoted_parents(numbered), _MESSAGE, "left")
+        parent, linked = F.coalesce("quoted", F.nullif(F.col("seq") - 1, F.lit(0))), F.col("quoted").isNotNull()
+        replies = materialize(replies.select(*_MESSAGE, parent.alias("parent"), linked.alias("linked")))
+        places = keep(replies.join(_branches(replies), _MESSAGE))
     place = "seq", "parent", "linked", F.col("head").alias("branch"), "position"
-    return placed.select("scope.conv_id", "turn", "role", text, *place)
+    return numbered.join(places, _MESSAGE).select("scope.conv_id", "turn", "role", "text", *place)
 
 
 def transcripts(replies: DataFrame, max_messages: int = 256) -> DataFrame:

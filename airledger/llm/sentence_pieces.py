@@ -22,8 +22,8 @@ from airledger.llm.batches import binary_array, bytes_of, list_array, map_texts,
 from airledger.llm.piece_model import BASE, NEVER
 from airledger.llm.words import WordCache, worker_cache
 
-_BATCH_BYTES = 3 * 2**20
-_CELLS_AT_ONCE = 2**16
+_CACHED_WORDS = 200_000
+_CELLS_AT_ONCE = 2**15
 _REMEMBERED_PAIRS = 2**20 - 3
 
 
@@ -161,11 +161,11 @@ def encode(documents: DataFrame, model: dict, keep: Sequence[str] = ("doc_id",))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> list:
-        ids = encode_texts(shared.value, texts, worker_cache(shared.value))
+        ids = encode_texts(shared.value, texts, worker_cache(shared.value, _CACHED_WORDS))
         return [ids, pc.list_value_length(ids), pc.equal(decode_ids(shared.value, ids), texts.cast(pa.large_binary()))]
 
     added = "ids array<int>, n_tokens long, round_trips boolean"
-    return map_texts(documents, keep, [text_of()], added, compute, _BATCH_BYTES)
+    return map_texts(documents, keep, [text_of()], added, compute)
 
 
 def decode(encoded: DataFrame, model: dict, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

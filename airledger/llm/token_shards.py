@@ -36,7 +36,7 @@ from airledger.llm.words import WordCache, worker_cache
 from airledger.operators.joins import lookup
 
 _SHARD = "offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, grammar binary"
-_BATCH_BYTES = 6 * 2**20
+_BATCH_BYTES, _CACHED_WORDS = 6 * 2**20, 800_000
 _TEXTS_PER_CALL, _WORDS_PER_TEXT = 256, 64
 _WORD_MARK = "\x01"
 _SHARD_FILES = {"parquet.block.size": 2**23, "parquet.page.size.row.check.min": 4, "parquet.enable.dictionary": False}
@@ -124,7 +124,7 @@ def write_shards(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
             if "tokenizer" not in state:
                 state["tokenizer"] = _load_tokenizer(state["definition"])
             if by_words:
-                ids, counts = _encode_by_words(state["tokenizer"], batch["text"], worker_cache(state))
+                ids, counts = _encode_by_words(state["tokenizer"], batch["text"], worker_cache(state, _CACHED_WORDS))
             else:
                 ids, counts = _encode_whole(state["tokenizer"], batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from airledger.llm.batches import (
     arrow_schema,
     cut_by_size,
+    limit_transfers,
     list_array,
     map_texts,
     record_batch,
@@ -50,7 +51,6 @@ _EVIDENCE_UNIT = 0.002
 _CONTEXT_BITS, _STEM_BITS, _FORM_BITS = 24, 24, 16
 _WORD_BITS = _STEM_BITS + _FORM_BITS
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_COUNT_BYTES = 2**21
 # A key and two doubles, in plain arrays.
 _BYTES_PER_ENTRY = 24
 
@@ -115,12 +115,13 @@ def _count_pairs(examples: DataFrame) -> DataFrame:
     schema = arrow_schema(columns)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut_by_size(batches, "text", _COUNT_BYTES):
+        for batch in cut_by_size(batches, "text"):
             pairs, offsets = word_pairs(strings_of(batch["text"]))
             distinct, which = np.unique(pairs, return_inverse=True)
             cells = np.repeat(batch["group"].to_numpy(), np.diff(offsets)) * len(distinct) + which
             yield record_batch([distinct, *np.bincount(cells, minlength=4 * len(distinct)).reshape(4, -1)], schema)
 
+    limit_transfers(examples.sparkSession)
     counts = examples.select("text", F.col("group").cast("long")).mapInArrow(count, columns)
     return counts.groupBy("pair").agg(*[F.sum(name).alias(name) for name in schema.names[1:]])
 

@@ -35,7 +35,7 @@ class WordCache:
     Beyond ``max_words`` it forgets the later half: the words met first tend to be the frequent ones.
     """
 
-    def __init__(self, max_words: int = 800_000):
+    def __init__(self, max_words: int = 2**16):
         self._max_words = max_words
         self._words = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, np.int32)
@@ -60,6 +60,6 @@ class WordCache:
         return lists.values.to_numpy(), lists.offsets.to_numpy()
 
 
-def worker_cache(shared: dict) -> WordCache:
+def worker_cache(shared: dict, max_words: int) -> WordCache:
     """The cache that lives in a broadcast dictionary, and so serves all of a job's tasks in one Python worker."""
-    return shared.setdefault("cache", WordCache())
+    return shared.setdefault("cache", WordCache(max_words))
