@@ -64,14 +64,12 @@ def load_pending(
 
     Each month is written and committed by itself, in calendar order, so a stop loses only the months
     under way. Up to ``concurrent_months`` are written at once, so that one's last tasks leave no core
-    idle. A month with lines but no valid row is finished. A month without any line stays open.
+    idle. A month is finished once it has a file, even one without a reading. Other months stay open.
     """
     spark, listed_at, loaded = warehouse.spark, datetime.now(UTC), {}
 
-    def write(month: Month) -> int | None:
-        raw = archive.read(manifest, [month])
-        n_rows = warehouse.replace_month(clean(raw, rules), month)
-        return None if n_rows == 0 and raw.isEmpty() else n_rows
+    def write(month: Month) -> int:
+        return warehouse.replace_month(clean(archive.read(manifest, [month]), rules), month)
 
     with scratch(spark):
         manifest = archive.find(monitors, year)
@@ -82,10 +80,9 @@ def load_pending(
         try:
             writes = [pool.submit(inheritable_thread_target(spark)(write), month) for month in months]
             for month, written in zip(months, writes, strict=True):
-                if (n_rows := written.result()) is not None:
-                    warehouse.log(COMMITTED, {month: n_rows}, listed_at)
-                    logger.info("committed %d-%02d with %d valid rows", *month, n_rows)
-                    loaded[month] = n_rows
+                loaded[month] = written.result()
+                warehouse.log(COMMITTED, {month: loaded[month]}, listed_at)
+                logger.info("committed %d-%02d with %d valid rows", *month, loaded[month])
         finally:
             pool.shutdown(cancel_futures=True)
     logger.info("loaded %d valid rows in %d months", sum(loaded.values()), len(loaded))

@@ -61,24 +61,24 @@ def test_months_are_loaded_once_and_open_months_wait_for_their_files(warehouse,
     archive = CsvArchive(str(root))
 
     report = measurements.load_year(warehouse, archive, monitors, 2023)
-    assert busy(report) == [(1, "loaded", 4), (2, "loaded", 0)]
+    assert busy(report) == [(1, "loaded", 4), (2, "loaded", 0), (3, "loaded", 0)]
     assert set(tuples(report, "run_total")) == {(4,)}
     stored = tuples(warehouse.measurements(2023), "location_id", "month_of_year", "src_month")
     assert stored == [(1, 1, 1), (1, 1, 1), (2, 12, 1), (None, 1, 1)]
 
     before = data_files(warehouse, tmp_path)
-    for month in (1, 2, 3):
+    for month in (1, 2, 3, 4):
         put_file(root, key(1, month, "late.csv.gz"), csv_text(line(), line(value=-1)))
     report = measurements.load_year(warehouse, archive, monitors, 2023)
-    assert busy(report) == [(1, "skipped", 0), (2, "skipped", 0), (3, "loaded", 1)]
+    assert busy(report) == [(1, "skipped", 0), (2, "skipped", 0), (3, "skipped", 0), (4, "loaded", 1)]
     assert before < data_files(warehouse, tmp_path)
-    assert tuples(measurements.overlooked_rows(warehouse, archive, monitors, 2023)) == [(1, 1), (2, 1)]
+    assert tuples(measurements.overlooked_rows(warehouse, archive, monitors, 2023)) == [(1, 1), (2, 1), (3, 1)]
 
-    march = {path for path in data_files(warehouse, tmp_path) if path.parent.name == "src_month=3"}
+    april = {path for path in data_files(warehouse, tmp_path) if path.parent.name == "src_month=4"}
     listed_at, files = datetime.now(UTC), archive.find(monitors)
     reloaded = measurements.reload_stale(warehouse, archive, files, files, listed_at=listed_at)
-    assert tuples(reloaded, "src_month", "n_new_files", "n_rows") == [(1, 1, 5), (2, 1, 1)]
-    assert march < data_files(warehouse, tmp_path)
+    assert tuples(reloaded, "src_month", "n_new_files", "n_rows") == [(1, 1, 5), (2, 1, 1), (3, 1, 1)]
+    assert april < data_files(warehouse, tmp_path)
     assert measurements.reload_stale(warehouse, archive, files, files).isEmpty()
 
 
