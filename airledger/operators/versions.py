@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airledger.operators.cleaning import timed, valid
 
 READING_KEY = ["sensors_id", "datetime"]
+SENSOR_SERIES = ["location_id", "sensors_id", "parameter"]
 
 # In the order in which they decide between versions.
 READING_VERSION = ["delivered_at", "value", "location_id", "parameter", "units"]
@@ -28,6 +29,15 @@ def latest_readings(raw: DataFrame) -> DataFrame:
     return winners.select(*READING_KEY, "winner.*", "n_copies")
 
 
+def latest_per_instant(readings: DataFrame) -> DataFrame:
+    """``latest_readings`` of timed rows, where a sensor's stations and parameters are series of their own."""
+    key = [*SENSOR_SERIES, "datetime"]
+    winners = readings.groupBy(*key).agg(
+        F.max(F.struct("delivered_at", "value")).alias("winner"), F.count("*").alias("n_copies")
+    )
+    return winners.select(*key, "winner.*", "n_copies")
+
+
 def single_stations(stations: DataFrame) -> DataFrame:
     """One row per station id: of several, the greatest by ``STATION_VERSION``, with null lowest."""
     known = stations.where(F.col("location_id").isNotNull())

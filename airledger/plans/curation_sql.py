@@ -1,6 +1,14 @@
 """The results of ``curation`` in DuckDB SQL."""
 
-from airledger.plans.views_sql import CLEAN_COLUMNS, IS_VALID, SIX_POLLUTANTS, TOO_HIGH, offset_of, with_views
+from airledger.plans.views_sql import (
+    CLEAN_COLUMNS,
+    IS_VALID,
+    MICROGRAMS,
+    SIX_POLLUTANTS,
+    TOO_HIGH,
+    offset_of,
+    with_views,
+)
 
 CLEAN_READINGS = with_views(f"SELECT {CLEAN_COLUMNS} FROM v_clean")
 
@@ -62,12 +70,7 @@ UPSERT_STATIONS = with_views(f"""
     FULL JOIN ({_ONE_PER_STATION.format(stations="v_fetched_stations")}) fresh USING (location_id)""")
 
 NORMALIZE_UNITS = with_views(f"""
-    SELECT location_id, sensors_id, datetime, parameter, units, value, value * CASE
-        WHEN units IN ('µg/m³', 'μg/m³', 'ug/m3') THEN 1
-        WHEN units = 'mg/m³' THEN 1000
-        WHEN units IN ('ppb', 'ppm') THEN (CASE units WHEN 'ppm' THEN 1000 ELSE 1 END)
-            * (CASE parameter WHEN 'no2' THEN 1.91 WHEN 'o3' THEN 2.00 WHEN 'so2' THEN 2.66 WHEN 'co' THEN 1.16 END)
-        END AS value_ugm3
+    SELECT location_id, sensors_id, datetime, parameter, units, value, {MICROGRAMS} AS value_ugm3
     FROM v_clean WHERE parameter IN {SIX_POLLUTANTS}""")
 
 LOCAL_TIME_CALENDAR = with_views(f"""

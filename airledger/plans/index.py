@@ -19,11 +19,13 @@ from airledger.plans import (
     sketches,
     station_levels,
     steps,
+    upkeep,
 )
 
 _MODULES = (
     loading,
     curation,
+    upkeep,
     inventory,
     audits,
     sensor_health,

@@ -21,6 +21,13 @@ TOO_HIGH = """coalesce(
 
 IS_VALID = f"(value >= 0 AND NOT {TOO_HIGH})"
 
+MICROGRAMS = """value * CASE
+    WHEN units IN ('µg/m³', 'μg/m³', 'ug/m3') THEN 1
+    WHEN units = 'mg/m³' THEN 1000
+    WHEN units IN ('ppb', 'ppm') THEN (CASE units WHEN 'ppm' THEN 1000 ELSE 1 END)
+        * (CASE parameter WHEN 'no2' THEN 1.91 WHEN 'o3' THEN 2.00 WHEN 'so2' THEN 2.66 WHEN 'co' THEN 1.16 END)
+    END"""
+
 CALENDAR = """
     hour(instant)::INT AS hour_of_day, (dayofweek(instant) + 1)::INT AS day_of_week,
     month(instant)::INT AS month_of_year, dayofweek(instant) IN (0, 6) AS is_weekend"""

@@ -46,6 +46,12 @@ class MergedTable:
         """The table, or one of its extracts."""
         return self._stored(name, load_manifest(self.spark, self.path).get("tables", {}).get(name, {})).drop(PART)
 
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """Just the parts of the table into which ``rows`` fall."""
+        live = load_manifest(self.spark, self.path).get("tables", {}).get(CURRENT, {})
+        wanted = {part for (part,) in rows.select(self._part()).distinct().collect()}
+        return self._stored(CURRENT, {part: copy for part, copy in live.items() if part in wanted}).drop(PART)
+
     def merge(self, merge_id: str, changes: DataFrame, combine: Combine, also_touches: Combine | None = None) -> None:
         """Replace stored rows by what ``combine`` makes of them and ``changes``, unless this id is merged already.
 

@@ -122,6 +122,10 @@ class Warehouse:
         publish(self.spark, path, manifest | {"years": years | {part: copy}})
         return n_rows()
 
+    def enriched_years(self) -> set[int]:
+        """The years that have an enriched table, even an empty one."""
+        return set(map(int, load_manifest(self.spark, self.path("enriched")).get("years", {})))
+
     def enriched(self, year: int | None = None) -> DataFrame:
         """The enriched readings of one year, or of all, with their archive month."""
         path = self.path("enriched")
