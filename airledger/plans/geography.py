@@ -14,6 +14,7 @@ from airledger.operators.components import connected_components, label
 from airledger.operators.dimensions import station_positions
 from airledger.operators.joins import lookup
 from airledger.operators.neighbourhoods import neighbour_medians
+from airledger.operators.redundancy import best_twins
 from airledger.operators.series import hourly_means
 from airledger.operators.spatial import chain_clusters, nearest_within, with_grid_nodes
 from airledger.plans.limits import PM10_DAILY_LIMIT
@@ -164,3 +165,11 @@ def regional_smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("mean").alias("peak_mean"),
     )
     return events.drop("component")
+
+
+def redundant_stations(spark: SparkSession, data_dir: str, km: float = 50.0, min_hours: int = 24) -> DataFrame:
+    """For each station and pollutant, the station within ``km`` that tracks it best from hour to hour.
+
+    A correlation near 1 means that the station adds little to the network. One without a twin has no stand-in.
+    """
+    return best_twins(concentrations(read_raw(spark, data_dir)), _positions(spark, data_dir), km, min_hours)

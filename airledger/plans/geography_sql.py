@@ -91,3 +91,21 @@ REGIONAL_SMOG_EVENTS = with_views("""
         max(reading_date) AS last_date, count(*) AS n_cell_days, count(DISTINCT (r, c)) AS n_cells,
         max(mean) AS peak_mean
     FROM high JOIN (SELECT one AS id, min(other) AS event FROM reached GROUP BY ALL) USING (id) GROUP BY event""")
+
+REDUNDANT_STATIONS = with_views(f"""
+    WITH near AS (
+        SELECT a.location_id, b.location_id AS twin_id, {_APART} AS distance_km
+        FROM v_positions a JOIN v_positions b ON a.location_id <> b.location_id AND {_APART} <= 50),
+    candidates AS (
+        SELECT n.location_id, x.parameter, twin_id, distance_km, count(*) AS n_hours,
+            corr(x.value, y.value) AS correlation
+        FROM near n
+        JOIN v_hourly x ON x.location_id = n.location_id
+        JOIN v_hourly y ON y.location_id = twin_id AND y.parameter = x.parameter AND y.hour_start = x.hour_start
+        GROUP BY ALL
+        HAVING count(*) >= 24 AND max(x.value) - min(x.value) >= 1e-9 AND max(y.value) - min(y.value) >= 1e-9)
+    SELECT location_id, parameter, count(twin_id) OVER (PARTITION BY location_id, parameter) AS n_candidates,
+        twin_id, n_hours, correlation, distance_km
+    FROM (SELECT DISTINCT location_id, parameter FROM v_hourly JOIN v_positions USING (location_id))
+    LEFT JOIN candidates USING (location_id, parameter)
+    QUALIFY row_number() OVER (PARTITION BY location_id, parameter ORDER BY round(correlation, 6) DESC, twin_id) = 1""")

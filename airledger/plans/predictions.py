@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import hour_start
-from airledger.models import faults, fine_particles, forecasts, profiles
+from airledger.models import faults, fine_particles, forecasts, profiles, source_factors
 from airledger.operators.cleaning import concentrations
 from airledger.operators.crowding import by_crowding
 from airledger.operators.dimensions import station_positions
 from airledger.operators.quantiles import SIZE, with_rank
-from airledger.operators.series import hourly_means
+from airledger.operators.series import hourly_matrix, hourly_means
 from airledger.plans.limits import PM10_DAILY_LIMIT
+from airledger.runtime import materialize
 from airledger.sources.landing import read_raw, read_stations
 
 CUTOFF = date(2023, 11, 1)
@@ -80,3 +81,15 @@ def detect_faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = faults.score_faults(days, station_positions(read_stations(spark, data_dir)))
     order = [F.desc("fault_score"), "sensors_id", "reading_date", "location_id", "parameter"]
     return with_rank(scored, [], *order).drop(SIZE)
+
+
+def pollution_source_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each station-hour's pm25, pm10, no2 and o3 among three factors that the whole network shares.
+
+    Pollutants of one source rise together, so the factors tend to be particles, traffic and ozone.
+    Only hours that have all four take part.
+    """
+    parameters = ["pm25", "pm10", "no2", "o3"]
+    hours = hourly_matrix(concentrations(read_raw(spark, data_dir), parameters), parameters).dropna()
+    cases = materialize(hours.withColumn("hour_start", hour_start(F.col("hour"))))
+    return source_factors.fit(cases, parameters).split(cases, ["location_id", "hour_start"])

@@ -11,7 +11,8 @@ from airledger.operators.cleaning import add_calendar, concentrations, station_r
 from airledger.operators.crowding import by_crowding
 from airledger.operators.outliers import TOLERANCE
 from airledger.operators.quantiles import SIZE, medians
-from airledger.operators.series import STATION_SERIES, fill_gaps, hourly_matrix, hourly_means
+from airledger.operators.series import STATION_SERIES, complete_days, fill_gaps, hourly_matrix, hourly_means
+from airledger.operators.trends import daily_trends
 from airledger.rules import POLLUTANTS
 from airledger.sources.landing import read_raw
 
@@ -111,3 +112,13 @@ def attach_temperature(spark: SparkSession, data_dir: str, max_age_hours: int =
         return asof_join(readings, temperatures, ["location_id"], "temperature", max_age_hours, crowded=crowded)
 
     return by_crowding(read_raw(spark, data_dir), "location_id", attach)
+
+
+def station_trends(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    """Whether each station's pollution is rising or falling, from the levels of its complete days.
+
+    The slope is the median over all pairs of days and ``tau`` compares only their order, so a smog
+    episode or a faulty day moves neither much. Seasons are not removed.
+    """
+    days = complete_days(hourly_means(concentrations(read_raw(spark, data_dir))), STATION_SERIES)
+    return daily_trends(days, STATION_SERIES, min_days)

@@ -51,3 +51,14 @@ ATTACH_TEMPERATURE = with_views("""
         CASE WHEN r.instant - t.instant <= INTERVAL 3 HOUR THEN t.value END AS temperature
     FROM v_station_readings r
     ASOF LEFT JOIN temperatures t ON r.location_id = t.location_id AND r.instant >= t.instant""")
+
+STATION_TRENDS = with_views("""
+    WITH changes AS (
+        SELECT location_id, parameter, a.reading_date AS earlier, b.reading_date - a.reading_date AS days_apart,
+            if(abs(b.day_mean - a.day_mean) <= 1e-9, 0, b.day_mean - a.day_mean) AS change
+        FROM v_complete_days a JOIN v_complete_days b USING (location_id, parameter)
+        WHERE a.reading_date < b.reading_date)
+    SELECT location_id, parameter, count(DISTINCT earlier) + 1 AS n_days,
+        365.25 * median(change / days_apart) AS slope_per_year, sum(sign(change))::BIGINT AS kendall_s,
+        avg(sign(change)) AS tau
+    FROM changes GROUP BY location_id, parameter HAVING n_days >= 3""")
