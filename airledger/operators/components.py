@@ -8,7 +8,7 @@ component in one place, so one component may hold most of the graph.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import lookup
+from airledger.operators.joins import fits_broadcast, lookup
 from airledger.runtime import materialize, scratch
 
 
@@ -22,7 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with scratch(edges.sparkSession) as keep:
         graph = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
         while not _is_star_forest(graph):
-            graph = materialize(_small_star(_large_star(graph)))
+            # No step adds edges, so the graph's size bounds that of both steps' tables of parents.
+            small = fits_broadcast(graph)
+            handed = _large_star(graph, small)
+            graph = materialize(_small_star(handed if small else materialize(handed.distinct()), small))
         return keep(graph.select(F.col("high").alias("node"), F.col("low").alias("component")))
 
 
@@ -32,20 +35,20 @@ def label(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _parents(graph: DataFrame) -> DataFrame:
-    """Each node's smallest neighbour, for the nodes that have a smaller one."""
-    return graph.groupBy("high").agg(F.min("low").alias("parent"))
+def _with_parent(graph: DataFrame, end: str, small: bool) -> DataFrame:
+    """Add the ``parent`` of one end of each edge: its smallest neighbour, or null if it has no smaller one."""
+    parents = graph.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("parent"))
+    return graph.join(F.broadcast(parents), end, "left") if small else lookup(graph, parents, [end])
 
 
-def _large_star(graph: DataFrame) -> DataFrame:
-    """Every node hands its larger neighbours to its smallest one."""
-    handed = lookup(graph, _parents(graph).withColumnRenamed("high", "low"), ["low"])
-    return handed.select("high", F.coalesce("parent", "low").alias("low")).distinct()
+def _large_star(graph: DataFrame, small: bool) -> DataFrame:
+    """Every node hands its larger neighbours to its smallest one. Edges may then repeat."""
+    return _with_parent(graph, "low", small).select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _small_star(graph: DataFrame) -> DataFrame:
+def _small_star(graph: DataFrame, small: bool) -> DataFrame:
     """Every node hands its smaller neighbours to its smallest one."""
-    handed = lookup(graph, _parents(graph), ["high"], "inner")
+    handed = _with_parent(graph, "high", small)
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
     return handed.select(child.alias("high"), F.col("parent").alias("low")).distinct()
 
