@@ -16,6 +16,7 @@ from airledger.runtime import materialize, scratch
 
 _TEXT_KEY = ["text_hash", "text_bytes"]
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+_DIGIT_OR_ODD_SPACE = r"[0-9\t-\r]"
 _WILDCARD = "<*>"
 
 
@@ -36,31 +37,32 @@ class TemplateTree:
 
 def _with_text_key(documents: DataFrame, *columns: Column | str) -> DataFrame:
     text = F.col("text").cast("string")
-    key = F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("text_bytes")
-    return documents.select(*columns, text.alias("text"), *key)
+    key = F.struct(F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("text_bytes"))
+    # A generator hashes each text once. Spark would put off a plain column, and hash it again for each line.
+    return documents.select(*columns, text.alias("text"), F.inline(F.array(key)))
+
+
+def _split(line: Column, separator: str = r"\s+") -> Column:
+    return F.array_remove(F.split(line, separator), "")
 
 
 def _tokens(line: Column) -> Column:
-    return F.array_remove(F.split(line, r"\s+"), "")
+    """A line's tokens, with a wildcard for each that holds a digit."""
+    # A line that is mostly numbers is data. Masking them would make all rows of all tables alike.
+    is_prose = 2 * F.regexp_count(line, F.lit(_TOKEN_WITH_DIGIT)) <= F.regexp_count(line, F.lit(r"\S++"))
+    masked = F.when(is_prose, F.regexp_replace(line, _TOKEN_WITH_DIGIT, _WILDCARD)).otherwise(line)
+    # Splitting at one character needs no pattern, and does for most lines.
+    return F.when(line.rlike(_DIGIT_OR_ODD_SPACE), _split(masked)).otherwise(_split(line, " "))
 
 
 def _parse(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """One row per line that is not blank, with its ``leaf`` and the hashes of its ``fields``."""
+    """One row per line, with its ``leaf`` and the hashes of its ``fields``. Even the shortest has one, empty, field."""
     texts = _with_text_key(documents, F.col("doc_id").cast("long"))
     lines = texts.select("doc_id", *_TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line, digits = F.col("line"), F.col("digit_tokens")
-    digit_tokens = F.when(line.rlike("[0-9]"), F.regexp_count(line, F.lit(_TOKEN_WITH_DIGIT)))
-    lines = lines.withColumns({"tokens": _tokens(line), "digit_tokens": digit_tokens})
-    # A line that is mostly numbers is data. Masking them would make all rows of all tables alike.
-    masked = _tokens(F.regexp_replace(line, _TOKEN_WITH_DIGIT, _WILDCARD))
-    lines = lines.withColumn("tokens", F.when(2 * digits <= F.size("tokens"), masked).otherwise(F.col("tokens")))
-    tokens, count = F.col("tokens"), F.size("tokens")
-    fields = F.array(
-        *[
-            F.when(count > tree.depth + i * _field_width(count, tree), F.hash(_field(tokens, i, tree)))
-            for i in range(tree.max_fields)
-        ]
-    )
+    tokens, count, width = F.col("tokens"), F.size("tokens"), F.col("width")
+    lines = lines.withColumn("tokens", _tokens(F.col("line"))).withColumn("width", _field_width(count, tree))
+    starts = F.sequence(F.lit(tree.depth + 1), F.greatest(count, F.lit(tree.depth + 1)), width)
+    fields = F.transform(starts, lambda start: F.hash(F.slice(tokens, start, width)))
     leaf = F.xxhash64(count, F.slice(tokens, 1, tree.depth))
     parsed = count.alias("n_tokens"), leaf.alias("leaf"), fields.alias("fields")
     return lines.select("doc_id", *_TEXT_KEY, "line_no", *parsed)
@@ -70,11 +72,6 @@ def _field_width(count: Column, tree: TemplateTree) -> Column:
     return F.greatest(F.ceil((count - tree.depth) / tree.max_fields), F.lit(1)).cast("int")
 
 
-def _field(tokens: Column, number: int, tree: TemplateTree) -> Column:
-    width = _field_width(F.size(tokens), tree)
-    return F.slice(tokens, tree.depth + number * width + 1, width)
-
-
 def _recurring(rows: DataFrame, key: str, min_texts: int) -> DataFrame:
     """The values of ``key`` that ``min_texts`` texts have, with the hash of the text of the smallest id among them."""
     texts = rows.groupBy(key, "text_hash").agg(F.coalesce(F.min("doc_id"), F.lit(2**63 - 1)).alias("doc_id"))
@@ -91,7 +88,6 @@ def _lines_to_drop(documents: DataFrame, tree: TemplateTree, keep_first: bool) -
     busy = materialize(busy.groupBy(*line_key, "fields").agg(F.min("doc_id").alias("doc_id")))
 
     fields = busy.select(*line_key, "doc_id", F.posexplode("fields").alias("field", "value"))
-    fields = fields.where(F.col("value").isNotNull() | (F.col("field") == 0))
     fields = fields.withColumn("slot", F.xxhash64("leaf", "field", "value"))
     constant = lookup(fields, _recurring(fields, "slot", tree.min_texts), ["slot"])
     count, is_constant = F.col("n_tokens"), F.col("first_text").isNotNull()

@@ -71,6 +71,13 @@ def test_variable_fields_are_generalised_and_prose_and_numbers_stay(either_spark
     assert tuples(found, "doc_id", "text", "n_dropped_lines") == expected
 
 
+def test_any_white_space_separates_tokens_also_in_a_text_of_very_many_lines(spark):
+    notices = ["All rights reserved", "All\trights  reserved\r", " All\x0brights\x0creserved"]
+    own = [prose(1), prose(2), "\n".join(["and so on"] * 50_000)]
+    rows = [(number, f"{text}\n{notice}") for number, (text, notice) in enumerate(zip(own, notices, strict=True))]
+    assert tuples(drop_recurring_lines(documents(spark, rows)), "doc_id", "text") == [rows[0], (1, own[1]), (2, own[2])]
+
+
 def test_odd_rows_pass_unchanged(spark):
     frame = documents(spark, ODD_ROWS)
     found = drop_recurring_lines(frame)
