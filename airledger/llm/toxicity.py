@@ -36,6 +36,7 @@ from airledger.runtime import MAX_BROADCAST_BYTES, materialize, scratch, size_li
 THRESHOLD = 0.3
 
 _CLASSES = ("ordinary", "toxic")
+_TABLES = _PAIRS, _CONTEXTS, _WORDS, _STEMS = range(4)
 # Boilerplate and near copies repeat bigrams, so these are discounted more and given a limited weight.
 _PAIR_DISCOUNT, _PAIR_WEIGHT = 5, 0.1
 _TOXIC_SHARE = 0.02
@@ -90,6 +91,10 @@ def _context(pair: Column) -> Column:
     return F.shiftrightunsigned(pair, _WORD_BITS)
 
 
+def _table(entries: DataFrame, number: int) -> DataFrame:
+    return entries.where(F.col("table") == number).drop("table")
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Per class, the probability of a word after a context is ``pairs + contexts * words``.
@@ -106,11 +111,11 @@ class ToxicityModel:
     @property
     def tables(self) -> list[DataFrame]:
         """The pairs, contexts, words and stems."""
-        return [self.entries.where(F.col("table") == number).drop("table") for number in range(4)]
+        return [_table(self.entries, number) for number in _TABLES]
 
 
 def _count_pairs(examples: DataFrame) -> DataFrame:
-    """``pair, counts``: how often each bigram occurs in each ``group`` from 0 to 3."""
+    """``pair, n0, n1, n2, n3``: how often each bigram occurs in each ``group`` from 0 to 3."""
     columns = "pair long, n0 long, n1 long, n2 long, n3 long"
     schema = arrow_schema(columns)
 
@@ -130,27 +135,38 @@ def _classes(names: dict[str, str]) -> list[Column]:
     return [F.col(name).alias(c) for c, name in names.items()]
 
 
+def _summarise(counts: DataFrame, columns: list[str]) -> DataFrame:
+    """``table, key`` and the ``columns`` of frequent pairs, of contexts that may have one, and of all words.
+
+    A context has the sum of its pairs' counts, and a word the number of contexts that it follows. All three
+    come from one pass, so the counts of all pairs, which are by far the most numerous, are never stored.
+    """
+    pair, table = F.col("pair"), F.col("table")
+    is_frequent = F.greatest(*columns) > _PAIR_DISCOUNT
+    tables = F.when(is_frequent, F.lit([_PAIRS, _CONTEXTS, _WORDS])).otherwise(F.lit([_CONTEXTS, _WORDS]))
+    key = F.when(table == _PAIRS, pair).when(table == _CONTEXTS, _context(pair)).otherwise(_word(pair))
+    sums = [F.sum(F.when(table == _WORDS, F.least(n, F.lit(1))).otherwise(F.col(n))).alias(n) for n in columns]
+    summed = counts.withColumn("table", F.explode(tables)).groupBy("table", key.alias("key")).agg(*sums)
+    return summed.where((table == _WORDS) | is_frequent)
+
+
 def _estimate(counts: DataFrame, variants: list[dict[str, str]], keep: Callable) -> list[ToxicityModel]:
-    """One model per variant, which names each class's column of ``counts``. They share the passes over the counts."""
-    pair, columns = F.col("pair"), [name for names in variants for name in names.values()]
+    """One model per variant, which names each class's column of ``counts``. They share the pass over the counts."""
+    columns = [name for names in variants for name in names.values()]
     kept = {name: _PAIR_WEIGHT * F.greatest(F.col(name) - _PAIR_DISCOUNT, F.lit(0)) for name in columns}
-    continued = counts.groupBy(_word(pair).alias("key")).agg(*[F.count_if(F.col(n) > 0).alias(n) for n in columns])
-    continued = materialize(continued)
-    frequent = materialize(counts.where(F.greatest(*columns) > _PAIR_DISCOUNT).withColumn("context", _context(pair)))
-    contexts = materialize(frequent.select("context").distinct())
-    wanted = lookup(counts.withColumn("context", _context(pair)), contexts, ["context"], "left_semi")
-    totals = wanted.groupBy("context").agg(
-        *[F.greatest(F.sum(name), F.lit(1)).alias(f"{name}_total") for name in columns],
-        *[F.sum(kept[name]).alias(f"{name}_kept") for name in columns],
-    )
-    totals = materialize(totals)
+    summary = materialize(_summarise(counts, columns))
+    frequent, contexts, continued = (_table(summary, number) for number in (_PAIRS, _CONTEXTS, _WORDS))
+    frequent = frequent.withColumn("context", _context(F.col("key")))
+    masses = [F.greatest(name, F.lit(1)).alias(f"{name}_total") for name in columns]
+    totals = frequent.groupBy("context").agg(*[F.sum(kept[name]).alias(f"{name}_kept") for name in columns])
+    totals = materialize(totals.join(contexts.select(F.col("key").alias("context"), *masses), "context"))
     frequent = lookup(frequent, totals, ["context"], "inner")
     models = []
     for names in variants:
         words, stems, unknown = _word_probabilities(continued.select("key", *_classes(names)))
         backoffs = [(1 - F.col(f"{name}_kept") / F.col(f"{name}_total")).alias(c) for c, name in names.items()]
         shares = [(kept[name] / F.col(f"{name}_total")).alias(c) for c, name in names.items()]
-        pairs = frequent.select(pair.alias("key"), *shares)
+        pairs = frequent.select("key", *shares)
         tables = pairs, totals.select(F.col("context").alias("key"), *backoffs), words, stems
         tagged = [table.withColumn("table", F.lit(number)) for number, table in enumerate(tables)]
         models.append(ToxicityModel(keep(reduce(DataFrame.union, tagged)), unknown))
@@ -267,14 +283,14 @@ def fit(labelled: DataFrame, max_calibration_rows: int = 50_000) -> ToxicityMode
     """Learn from ``text, toxic`` rows. Rows whose label is neither 0 nor 1 are passed over.
 
     The counts cover all rows. For the logistic curve, a third of the texts are scored by a model of
-    the other two thirds, and at most ``max_calibration_rows`` of these numbers come to the driver.
+    the other two thirds, and at most ``max_calibration_rows`` of these numbers are collected.
     Without examples of both classes among them, every text gets the same score: low, unless they are toxic.
     """
     known = labelled.select(text_of().alias("text"), F.col("toxic").try_cast("int")).where(F.col("toxic").isin(0, 1))
     aside = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
     unseen = known.where(aside).select(F.struct("toxic", F.crc32("text").alias("order")).alias("row"), "text")
     with scratch(labelled.sparkSession) as keep:
-        counts = materialize(_count_pairs(known.withColumn("group", F.col("toxic") + 2 * aside.cast("int"))))
+        counts = _count_pairs(known.withColumn("group", F.col("toxic") + 2 * aside.cast("int")))
         counts = counts.selectExpr("pair", "n0", "n1", "n0 + n2 AS all0", "n1 + n3 AS all1")
         variants = [dict(zip(_CLASSES, names, strict=True)) for names in (("n0", "n1"), ("all0", "all1"))]
         rehearsal, model = _estimate(counts, variants, keep)
