@@ -27,12 +27,15 @@ class TemplateTree:
     ``depth`` leading tokens and the token count choose a leaf. The other tokens form up to
     ``max_fields`` fields, one token each unless the line is longer. A line fits its template if
     ``similarity`` of its tokens are constant, and a template recurs if ``min_texts`` different texts have it.
+    Lines of over ``long_tokens`` tokens do not match by chance, so for them ``min_texts_long`` are enough.
     """
 
     depth: int = 2
     max_fields: int = 16
     similarity: float = 0.8
     min_texts: int = 3
+    long_tokens: int = 50
+    min_texts_long: int = 2
 
 
 def _with_text_key(documents: DataFrame, *columns: Column | str) -> DataFrame:
@@ -72,38 +75,47 @@ def _field_width(count: Column, tree: TemplateTree) -> Column:
     return F.greatest(F.ceil((count - tree.depth) / tree.max_fields), F.lit(1)).cast("int")
 
 
-def _recurring(rows: DataFrame, key: str, min_texts: int) -> DataFrame:
-    """The values of ``key`` that ``min_texts`` texts have, with the hash of the text of the smallest id among them."""
-    texts = rows.groupBy(key, "text_hash").agg(F.coalesce(F.min("doc_id"), F.lit(2**63 - 1)).alias("doc_id"))
+def _texts_needed(tree: TemplateTree) -> Column:
+    is_long = F.col("n_tokens") > tree.long_tokens
+    return F.when(is_long, min(tree.min_texts_long, tree.min_texts)).otherwise(tree.min_texts)
+
+
+def _recurring(rows: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
+    """The values of ``key`` that enough ``texts`` have, with the hash of the text of the smallest id among them."""
+    texts = rows.groupBy(key, _texts_needed(tree).alias("needed"), "text_hash")
+    texts = texts.agg(F.coalesce(F.min("doc_id"), F.lit(2**63 - 1)).alias("doc_id"))
     first = F.min_by("text_hash", F.col("doc_id").cast("decimal(19, 0)") * 2**32 + F.pmod("text_hash", F.lit(2**32)))
-    counted = texts.groupBy(key).agg(F.count("*").alias("texts"), first.alias("first_text"))
-    return materialize(counted.where(F.col("texts") >= min_texts).drop("texts"))
+    counted = texts.groupBy(key, "needed").agg(F.count("*").alias("texts"), first.alias("first_text"))
+    return materialize(counted.where(F.col("texts") >= F.col("needed")).drop("needed"))
 
 
 def _lines_to_drop(documents: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """``dropped``: the numbers of each distinct text's lines that have a recurring template."""
     lines = materialize(_parse(documents, tree)).where(F.col("n_tokens") > 0)
-    busy = lookup(lines, _recurring(lines, "leaf", tree.min_texts).select("leaf"), ["leaf"], "left_semi")
+    busy = lookup(lines, _recurring(lines, "leaf", tree).select("leaf"), ["leaf"], "left_semi")
     line_key = [*_TEXT_KEY, "line_no", "leaf", "n_tokens"]
     busy = materialize(busy.groupBy(*line_key, "fields").agg(F.min("doc_id").alias("doc_id")))
 
     fields = busy.select(*line_key, "doc_id", F.posexplode("fields").alias("field", "value"))
     fields = fields.withColumn("slot", F.xxhash64("leaf", "field", "value"))
-    constant = lookup(fields, _recurring(fields, "slot", tree.min_texts), ["slot"])
-    count, is_constant = F.col("n_tokens"), F.col("first_text").isNotNull()
+    constant = lookup(fields, _recurring(fields, "slot", tree), ["slot"])
+    # A value that two of many texts share would split their template, so a long line gets one for either bar.
+    bars = F.array_distinct(F.array(_texts_needed(tree), F.lit(tree.min_texts)))
+    constant = constant.withColumn("bar", F.explode(bars))
+    count, is_constant = F.col("n_tokens"), F.col("texts") >= F.col("bar")
     width = _field_width(count, tree)
     size = F.least(width, count - tree.depth - F.col("field") * width)
-    templates = constant.groupBy(*line_key, "doc_id").agg(
+    templates = constant.groupBy(*line_key, "doc_id", "bar").agg(
         F.bit_xor(F.when(is_constant, F.col("slot"))).alias("template"),
         F.sum(F.when(is_constant, 0).otherwise(size)).alias("variable"),
     )
     fitting = templates.where(count - F.col("variable") >= tree.similarity * count - 1e-9)
     fitting = materialize(fitting.withColumn("template", F.xxhash64("leaf", "template")))
 
-    recurring = lookup(fitting, _recurring(fitting, "template", tree.min_texts), ["template"], "inner")
+    recurring = lookup(fitting, _recurring(fitting, "template", tree), ["template"], "inner")
     if keep_first:
         recurring = recurring.where(F.col("text_hash") != F.col("first_text"))
-    return recurring.groupBy(*_TEXT_KEY).agg(F.collect_list("line_no").alias("dropped"))
+    return recurring.groupBy(*_TEXT_KEY).agg(F.collect_set("line_no").alias("dropped"))
 
 
 def drop_recurring_lines(

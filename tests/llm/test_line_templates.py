@@ -78,6 +78,21 @@ def test_any_white_space_separates_tokens_also_in_a_text_of_very_many_lines(spar
     assert tuples(drop_recurring_lines(documents(spark, rows)), "doc_id", "text") == [rows[0], (1, own[1]), (2, own[2])]
 
 
+def test_two_texts_are_enough_for_a_long_line_but_not_for_a_short_one(either_spark):
+    long, short, copied = prose(1, 51), prose(2, 50), prose(3, 150)
+    rows = [(1, f"{long}\n{short}"), (2, f"{short}\n{long}\nend"), (3, f"{copied}\nown")]
+    rows += [(number, copied) for number in range(4, 8)]
+    found = tuples(drop_recurring_lines(documents(either_spark, rows)), "doc_id", "text", "n_dropped_lines")
+    assert found == [(*rows[0], 0), (2, f"{short}\nend", 1), (*rows[2], 0), *[(n, "", 1) for n in range(4, 8)]]
+
+
+def test_a_value_that_two_texts_share_does_not_split_a_long_template(spark):
+    notices = [f"{prose(1, 30)} {name} {prose(2, 30)}" for name in ("kim", "kim", "lou")]
+    rows = [(number, f"{notice}\n{prose(10 + number)}") for number, notice in enumerate(notices)]
+    found = tuples(drop_recurring_lines(documents(spark, rows)), "doc_id", "text", "n_dropped_lines")
+    assert found == [(*rows[0], 0), (1, prose(11), 1), (2, prose(12), 1)]
+
+
 def test_odd_rows_pass_unchanged(spark):
     frame = documents(spark, ODD_ROWS)
     found = drop_recurring_lines(frame)
