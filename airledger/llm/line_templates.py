@@ -3,7 +3,7 @@
 The tree is that of Drain (He et al., 2017): a line's token count and leading tokens lead to a leaf.
 Drain then merges lines one after the other. Here a leaf's lines are generalised by counting, which
 does not depend on their order: a field is constant if enough texts have the same value there, and
-variable otherwise. Everything is DataFrame functions, and only hashes of lines are shuffled.
+variable otherwise. Everything is DataFrame functions, and only hashes of lines and tokens are shuffled.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from airledger.operators.joins import lookup
 from airledger.runtime import materialize, scratch
 
 _TEXT_KEY = ["text_hash", "text_bytes"]
+_LINE_KEY = [*_TEXT_KEY, "line_no", "leaf", "n_tokens"]
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _DIGIT_OR_ODD_SPACE = r"[0-9\t-\r]"
 _WILDCARD = "<*>"
@@ -24,8 +25,9 @@ _WILDCARD = "<*>"
 class TemplateTree:
     """How lines are parsed, and when a template recurs.
 
-    ``depth`` leading tokens and the token count choose a leaf. The other tokens form up to
-    ``max_fields`` fields, one token each unless the line is longer. A line fits its template if
+    ``depth`` leading tokens and the token count choose a leaf. Each other token is a field. A line
+    with over ``max_fields`` of them is also read as that many wider fields, so that words which vary
+    together, such as a first and a last name, count as one value. A line fits its template if
     ``similarity`` of its tokens are constant, and a template recurs if ``min_texts`` different texts have it.
     Lines of over ``long_tokens`` tokens do not match by chance, so for them ``min_texts_long`` are enough.
     """
@@ -59,15 +61,13 @@ def _tokens(line: Column) -> Column:
 
 
 def _parse(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """One row per line, with its ``leaf`` and the hashes of its ``fields``. Even the shortest has one, empty, field."""
+    """One row per line, with its ``leaf`` and the hashes of its ``tokens``."""
     texts = _with_text_key(documents, F.col("doc_id").cast("long"))
     lines = texts.select("doc_id", *_TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    tokens, count, width = F.col("tokens"), F.size("tokens"), F.col("width")
-    lines = lines.withColumn("tokens", _tokens(F.col("line"))).withColumn("width", _field_width(count, tree))
-    starts = F.sequence(F.lit(tree.depth + 1), F.greatest(count, F.lit(tree.depth + 1)), width)
-    fields = F.transform(starts, lambda start: F.hash(F.slice(tokens, start, width)))
+    tokens, count = F.col("tokens"), F.size("tokens")
+    lines = lines.withColumn("tokens", _tokens(F.col("line")))
     leaf = F.xxhash64(count, F.slice(tokens, 1, tree.depth))
-    parsed = count.alias("n_tokens"), leaf.alias("leaf"), fields.alias("fields")
+    parsed = count.alias("n_tokens"), leaf.alias("leaf"), F.transform(tokens, lambda token: F.hash(token)).alias("tokens")
     return lines.select("doc_id", *_TEXT_KEY, "line_no", *parsed)
 
 
@@ -89,27 +89,52 @@ def _recurring(rows: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
     return materialize(counted.where(F.col("texts") >= F.col("needed")).drop("needed"))
 
 
+def _variable_tokens_allowed(tree: TemplateTree) -> Column:
+    return F.floor((1 - tree.similarity) * F.col("n_tokens") + 1e-9).cast("int")
+
+
+def _candidates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``lines`` without those of over ``max_fields`` fields that cannot have a recurring template.
+
+    Of one more piece than a line may have variable tokens, one is constant throughout, and so recurs
+    wherever the template does. Only lines with such a piece need counting token by token.
+    """
+    count, piece, allowed = F.col("n_tokens"), F.col("piece"), _variable_tokens_allowed(tree)
+    is_wide, width = _field_width(count, tree) > 1, F.floor((count - tree.depth) / (allowed + 1)).cast("int")
+    value = F.xxhash64("leaf", piece, F.slice("tokens", tree.depth + 1 + piece * width, width))
+    pieces = lines.where(is_wide).withColumn("piece", F.explode(F.sequence(F.lit(0), allowed)))
+    pieces = pieces.select(*_LINE_KEY, "doc_id", value.alias("value"))
+    shared = lookup(pieces, _recurring(pieces, "value", tree).select("value"), ["value"], "left_semi")
+    shared = materialize(shared.select(*_TEXT_KEY, "line_no").distinct())
+    return lines.where(~is_wide).unionByName(lookup(lines.where(is_wide), shared, shared.columns, "left_semi"))
+
+
+def _fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """One row per field of either ``width``, with its ``size``. Even the shortest line has one, empty, field."""
+    count, width, start, first = F.col("n_tokens"), F.col("width"), F.col("start"), F.lit(tree.depth + 1)
+    fields = lines.withColumn("width", F.explode(F.array_distinct(F.array(F.lit(1), _field_width(count, tree)))))
+    fields = fields.withColumn("start", F.explode(F.sequence(first, F.greatest(count, first), width)))
+    slot = F.xxhash64("leaf", width, start, F.slice("tokens", start, width)).alias("slot")
+    return fields.select(*_LINE_KEY, "doc_id", width, F.least(width, count - start + 1).alias("size"), slot)
+
+
 def _lines_to_drop(documents: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """``dropped``: the numbers of each distinct text's lines that have a recurring template."""
     lines = materialize(_parse(documents, tree)).where(F.col("n_tokens") > 0)
     busy = lookup(lines, _recurring(lines, "leaf", tree).select("leaf"), ["leaf"], "left_semi")
-    line_key = [*_TEXT_KEY, "line_no", "leaf", "n_tokens"]
-    busy = materialize(busy.groupBy(*line_key, "fields").agg(F.min("doc_id").alias("doc_id")))
+    busy = materialize(busy.groupBy(*_LINE_KEY, "tokens").agg(F.min("doc_id").alias("doc_id")))
 
-    fields = busy.select(*line_key, "doc_id", F.posexplode("fields").alias("field", "value"))
-    fields = fields.withColumn("slot", F.xxhash64("leaf", "field", "value"))
-    constant = lookup(fields, _recurring(fields, "slot", tree), ["slot"])
+    fields = _fields(_candidates(busy, tree), tree)
+    constant = lookup(fields, _recurring(fields, "slot", tree).drop("first_text"), ["slot"])
     # A value that two of many texts share would split their template, so a long line gets one for either bar.
     bars = F.array_distinct(F.array(_texts_needed(tree), F.lit(tree.min_texts)))
     constant = constant.withColumn("bar", F.explode(bars))
-    count, is_constant = F.col("n_tokens"), F.col("texts") >= F.col("bar")
-    width = _field_width(count, tree)
-    size = F.least(width, count - tree.depth - F.col("field") * width)
-    templates = constant.groupBy(*line_key, "doc_id", "bar").agg(
+    is_constant = F.col("texts") >= F.col("bar")
+    templates = constant.groupBy(*_LINE_KEY, "doc_id", "width", "bar").agg(
         F.bit_xor(F.when(is_constant, F.col("slot"))).alias("template"),
-        F.sum(F.when(is_constant, 0).otherwise(size)).alias("variable"),
+        F.sum(F.when(is_constant, 0).otherwise(F.col("size"))).alias("variable"),
     )
-    fitting = templates.where(count - F.col("variable") >= tree.similarity * count - 1e-9)
+    fitting = templates.where(F.col("variable") <= _variable_tokens_allowed(tree))
     fitting = materialize(fitting.withColumn("template", F.xxhash64("leaf", "template")))
 
     recurring = lookup(fitting, _recurring(fitting, "template", tree), ["template"], "inner")

@@ -1,6 +1,7 @@
 """Recurring lines, on hand-made cases and against counting in plain Python."""
 
 from collections import defaultdict
+from itertools import product
 from random import Random
 
 import pytest
@@ -15,35 +16,56 @@ def plain_template_dedup(rows, tree, keep_first):
         tokens = line.split()
         masked = ["<*>" if any(map(str.isdigit, token)) else token for token in tokens]
         tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
-        width = max(-((tree.depth - len(tokens)) // tree.max_fields), 1)
-        leaf = len(tokens), *tokens[: tree.depth]
-        return leaf, [(leaf, at, tuple(tokens[at : at + width])) for at in range(tree.depth, len(tokens), width)]
-
-    texts_of = defaultdict(set)
-    lines = [(text, line) for _, text in rows for line in text.split("\n") if line.split()]
-    for text, line in lines:
-        for field in parse(line)[1]:
-            texts_of[field].add(text)
-
-    def template(line):
-        leaf, fields = parse(line)
-        constant = [field for field in fields if len(texts_of[field]) >= tree.min_texts]
-        variable = sum(len(field[2]) for field in fields if field not in constant)
-        return (leaf, *constant) if line.split() and leaf[0] - variable >= tree.similarity * leaf[0] - 1e-9 else None
-
-    users = defaultdict(list)
-    for doc_id, text in sorted(rows):
-        for line in text.split("\n"):
-            users[template(line)].append(text)
+        return (len(tokens), *tokens[: tree.depth]), tuple(tokens)
 
-    def stays(text, line):
-        own = template(line)
-        return not own or len(set(users[own])) < tree.min_texts or keep_first and users[own][0] == text
+    def needed(line):
+        return tree.min_texts_long if len(line.split()) > tree.long_tokens else tree.min_texts
+
+    def allowed(line):
+        return int((1 - tree.similarity) * len(line.split()) + 1e-9)
+
+    def widths(line):
+        return {1, max(-((tree.depth - len(line.split())) // tree.max_fields), 1)}
+
+    def fields(line, width):
+        leaf, tokens = parse(line)
+        return [(leaf, width, at, tokens[at : at + width]) for at in range(tree.depth, len(tokens), width)]
+
+    def pieces(line):
+        return fields(line, max((len(line.split()) - tree.depth) // (allowed(line) + 1), 1))[: allowed(line) + 1]
+
+    def texts_by(keys):
+        texts = defaultdict(list)
+        for text, line in lines:
+            for key in keys(line):
+                texts[key] += [text] * (text not in texts[key])
+        return texts
+
+    def is_candidate(line):
+        return widths(line) == {1} or any(len(sharing[piece]) >= needed(line) for piece in pieces(line))
 
+    def templates(line):
+        for width, bar in product(widths(line), {needed(line), tree.min_texts}):
+            constant = [field for field in fields(line, width) if len(texts_of[field]) >= bar]
+            if sum(len(field[3]) for field in fields(line, width) if field not in constant) <= allowed(line):
+                yield parse(line)[0], *constant
+
+    def stays(text, line):
+        groups = [users[template] for template in templates(line) if line.split()]
+        return all(len(texts) < needed(line) or keep_first and texts[0] == text for texts in groups)
+
+    lines = [(text, line) for _, text in sorted(rows) for line in text.split("\n") if line.split()]
+    sharing = texts_by(pieces)
+    lines = [(text, line) for text, line in lines if is_candidate(line)]
+    texts_of = texts_by(lambda line: [field for width in widths(line) for field in fields(line, width)])
+    users = texts_by(templates)
     return sorted((doc_id, "\n".join(line for line in text.split("\n") if stays(text, line))) for doc_id, text in rows)
 
 
-@pytest.mark.parametrize(("tree", "keep_first"), [(TemplateTree(), True), (TemplateTree(1, 3, 0.6, 4), False)])
+@pytest.mark.parametrize(
+    ("tree", "keep_first"),
+    [(TemplateTree(), True), (TemplateTree(1, 3, 0.6, 4), False), (TemplateTree(1, 3, 0.7, long_tokens=5), True)],
+)
 def test_random_lines_from_few_words(spark, tree, keep_first):
     random = Random(3)
 
@@ -93,6 +115,24 @@ def test_a_value_that_two_texts_share_does_not_split_a_long_template(spark):
     assert found == [(*rows[0], 0), (1, prose(11), 1), (2, prose(12), 1)]
 
 
+def test_scattered_variable_words_count_one_by_one(either_spark):
+    def notice(seed, words, places, name):
+        return " ".join(name if at in places else word for at, word in enumerate(prose(seed, words).split()))
+
+    # The last two have a variable word in every wide field, and are just within and just beyond the limit.
+    shapes = [(1, 60, {5, 20, 35, 50}), (2, 100, range(2, 82, 4)), (3, 100, range(2, 86, 4))]
+    rows = [(n, "\n".join(notice(*shape, name) for shape in shapes)) for n, name in enumerate(["kim", "lou", "max"])]
+    found = tuples(drop_recurring_lines(documents(either_spark, rows)), "doc_id", "text")
+    assert found == [rows[0], *[(number, text.split("\n")[2]) for number, text in rows[1:]]]
+
+
+def test_neighbouring_words_that_vary_together_count_as_one_value(spark):
+    names = product(["kim", "lou", "max"], ["ash", "elm", "oak"])
+    rows = [(n, f"{prose(1, 20)} {first} {last} {prose(2, 20)}") for n, (first, last) in enumerate(names)]
+    found = tuples(drop_recurring_lines(documents(spark, rows)), "doc_id", "text")
+    assert found == [rows[0], *[(number, "") for number, _ in rows[1:]]]
+
+
 def test_odd_rows_pass_unchanged(spark):
     frame = documents(spark, ODD_ROWS)
     found = drop_recurring_lines(frame)
