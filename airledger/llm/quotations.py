@@ -25,20 +25,46 @@ _QUOTE = r"(?md)^[ \t]*+>.*+(?:\n\s*?(?=^.|\z)|\z)"
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 
 
-def _passages(text: Column, min_chars: int) -> Column:
-    """``level, hash, chars`` of each line, and of each paragraph so that a quote may be wrapped anew."""
+def _level(passage: Column) -> Column:
+    return F.regexp_count(F.regexp_extract(passage, _MARKERS, 0), F.lit(">"))
+
+
+def _described(passages: Column) -> Column:
+    """``level, hash, chars`` of each passage, by its letters and digits."""
 
     def describe(passage: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(passage, _MARKERS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(F.lower(passage), _NO_LETTER, "").alias("letters"))
+        letters = F.regexp_replace(F.lower(passage), _NO_LETTER, "")
+        return F.struct(_level(passage).alias("level"), letters.alias("letters"))
+
+    return F.transform(F.transform(passages, describe), lambda passage: _digest(passage["level"], passage["letters"]))
+
+
+def _digest(level: Column, letters: Column) -> Column:
+    return F.struct(level.alias("level"), F.xxhash64(letters).alias("hash"), F.length(letters).alias("chars"))
+
+
+def _paragraphs(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0)
 
-    def digest(passage: Column) -> Column:
-        letters = passage["letters"]
-        hashed = F.xxhash64(letters).alias("hash"), F.length(letters).alias("chars")
-        return F.struct(passage["level"].alias("level"), *hashed)
 
-    passages = F.array_union(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0))
-    return F.filter(F.transform(F.transform(passages, describe), digest), lambda passage: passage["chars"] >= min_chars)
+def _passages(text: Column, described: Column, min_chars: int) -> Column:
+    """The ``described`` passages of ``min_chars`` or more, and what a level without any says as a whole.
+
+    That is a short message, or a short quote. Answers between quotes may part several, so each paragraph counts too.
+    """
+
+    def wholes(level: Column) -> Column:
+        own = F.filter(_paragraphs(text), lambda paragraph: _level(paragraph) == level)
+        said = F.array_union(F.array(F.array_join(own, "\n")), F.filter(own, lambda _: level > 0))
+        return F.transform(said, lambda passage: _digest(level, letters_or_signs(passage)))
+
+    def letters_or_signs(passage: Column) -> Column:
+        letters = F.regexp_replace(F.lower(passage), _NO_LETTER, "")
+        return F.when(letters != "", letters).otherwise(F.regexp_replace(passage, r"[\s>]+", ""))
+
+    long = F.filter(described, lambda passage: passage["chars"] >= min_chars)
+    short = F.flatten(F.transform(F.array_except(described["level"], long["level"]), wholes))
+    return F.concat(long, F.filter(short, lambda passage: passage["chars"] > 0))
 
 
 def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
@@ -47,8 +73,11 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     rows = messages.select("conv_id", turn, F.col("role").cast("string"), text_of().alias("whole"))
     rows = rows.withColumn("bare", F.regexp_replace(whole, _ATTRIBUTION, ""))
     rows = rows.withColumn("cut", F.regexp_replace(bare, _QUOTE, ""))
+    # Paragraphs count beside lines, so that a quote may be wrapped anew.
+    rows = rows.withColumn("described", _described(F.array_union(F.split(bare, "\n"), _paragraphs(bare))))
+    passages = _passages(bare, F.col("described"), min_chars)
     own = F.when(F.col("cut") == whole, whole).otherwise(F.btrim("cut", F.lit(" \t\r\n")))
-    parts = own.alias("text"), F.xxhash64(whole).alias("digest"), _passages(bare, min_chars).alias("passages")
+    parts = own.alias("text"), F.xxhash64(whole).alias("digest"), passages.alias("passages")
     return rows.select(F.struct("conv_id").alias("scope"), "turn", "role", *parts)
 
 
@@ -69,12 +98,25 @@ def _numbered(parsed: DataFrame) -> DataFrame:
     return lookup(rows, later, ["scope", "block"]).select("scope", seq.alias("seq"), "turn", "role", "text", "passages")
 
 
-def _quoted_parents(messages: DataFrame) -> DataFrame:
+def _nearest_originals(passages: DataFrame) -> DataFrame:
+    """The quotes among ``passages``, with ``quoted``: the last message before them that says the same, if any."""
+    key, said = ["scope", "hash", "block"], F.when(F.col("level") == 0, F.col("seq"))
+    rows = passages.withColumn("block", F.floor(F.col("seq") / _TURNS_PER_BLOCK))
+    earlier_blocks = Window.partitionBy("scope", "hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(key).agg(F.max(said).alias("last"))
+    blocks = blocks.select(*key, F.max("last").over(earlier_blocks).alias("before"))
+    in_block = Window.partitionBy(key).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.join(blocks, key).withColumn("quoted", F.coalesce(F.max(said).over(in_block), "before"))
+    return rows.where(F.col("level") > 0).drop("block", "before")
+
+
+def _quoted_parents(messages: DataFrame, min_chars: int) -> DataFrame:
     """``quoted``: the earlier message that each quotes at the outermost level; of several, the one quoted most."""
-    passages = messages.select(*_MESSAGE, F.inline("passages"))
+    passages, is_short = messages.select(*_MESSAGE, F.inline("passages")), F.col("chars") < min_chars
+    short, passages = passages.where(is_short), passages.where(~is_short)
     originals = passages.where(F.col("level") == 0).groupBy("scope", "hash").agg(F.min("seq").alias("quoted"))
     links = passages.where(F.col("level") > 0).join(materialize(originals), ["scope", "hash"])
-    earlier = links.where(F.col("quoted") < F.col("seq"))
+    earlier = links.unionByName(_nearest_originals(short)).where(F.col("quoted") < F.col("seq"))
     votes = earlier.groupBy(*_MESSAGE, "quoted", "level").agg(F.sum("chars").alias("chars"))
     strength = F.struct(-F.col("level"), "chars", "quoted")
     return votes.groupBy(*_MESSAGE).agg(F.max_by("quoted", strength).alias("quoted"))
@@ -111,14 +153,15 @@ def link_replies(messages: DataFrame, min_chars: int = 10) -> DataFrame:
     ``seq`` numbers a conversation's messages from 1, by turn, then role and text, with null turns
     last. ``parent`` is the ``seq`` that a message answers: the one it quotes, if ``linked``, else
     the one before. Quotes are lines that start with ``>``, and are matched in their own conversation
-    without regard to case, spacing and punctuation, from ``min_chars`` letters and digits on. ``branch`` is
-    the ``seq`` of the branch's first message, from which ``position`` counts.
+    without regard to case, spacing and punctuation, from ``min_chars`` letters and digits on. A shorter
+    quote must be a whole message, and since many say "Yes", it is taken for the nearest earlier one.
+    ``branch`` is the ``seq`` of the branch's first message, from which ``position`` counts.
 
     Identical rows count once, a null text is empty, a null role stays null, and null ids form one conversation.
     """
     numbered = _numbered(_parsed(messages, min_chars))
     with scratch(messages.sparkSession) as keep:
-        replies = numbered.select(*_MESSAGE).join(_quoted_parents(numbered), _MESSAGE, "left")
+        replies = numbered.select(*_MESSAGE).join(_quoted_parents(numbered, min_chars), _MESSAGE, "left")
         parent, linked = F.coalesce("quoted", F.nullif(F.col("seq") - 1, F.lit(0))), F.col("quoted").isNotNull()
         replies = materialize(replies.select(*_MESSAGE, parent.alias("parent"), linked.alias("linked")))
         places = keep(replies.join(_branches(replies), _MESSAGE))

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from airledger.llm import quotations
 from tests.llm.texts import LONG_TEXT, prose, table
 from tests.made_up import tuples
@@ -35,6 +37,29 @@ def test_nested_rewrapped_and_inline_quotes(spark):
     assert tuples(quotations.transcripts(replies).where("branch = 3")) == [(1, 3, 0, 1, [2, 3], 2, chat)]
 
 
+@pytest.mark.parametrize("turns_per_block", [4096, 2])
+def test_a_short_quote_answers_the_nearest_message_that_says_just_that(spark, turns_per_block, monkeypatch):
+    monkeypatch.setattr(quotations, "_TURNS_PER_BLOCK", turns_per_block)
+    messages = [
+        ("Is the valve open?", None, False),
+        ("Yes.", 1, False),
+        ("Is the pump running?", 2, False),
+        ("> Is the pump running?\nYes.", 3, True),
+        ("Yes.\nMine is running as well.", 4, False),
+        ("👍", 5, False),
+        ("> > Is the pump running?\n> yes\n\nThen it is air.", 4, True),
+        ("> 👍\nHi\n\nKim", 6, True),
+        ("> Yes.\nYes.", 4, True),
+        ("> Hi\n>\n> Kim\nHello.", 8, True),
+        ("> Nobody wrote this passage.\n> Yes.\nWho did?", 10, False),
+        ("> No.\nWhy not?\n> Yes.\nGood.", 9, True),
+        ("No.", 12, False),
+    ]
+    rows = [(1, turn, "user", text) for turn, (text, *_) in enumerate(messages)] + [(2, 50, "user", "> Yes.\nWhat?")]
+    found = tuples(quotations.link_replies(table(spark, rows, SCHEMA)), "conv_id", "turn", "parent", "linked")
+    assert found == [(1, turn, *link) for turn, (_, *link) in enumerate(messages)] + [(2, 50, None, False)]
+
+
 def test_a_long_random_tree_is_recovered_and_cut_into_parts(spark):
     random, count = Random(0), 300
     parents = [None] + [n - 1 if random.random() < 0.95 else random.randrange(n) for n in range(1, count)]
