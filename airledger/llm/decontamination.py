@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import map_texts, runs, spans, strings_of, text_of
+from airledger.llm.batches import list_array, map_texts, offsets_of, runs, spans, strings_of, text_of
 from airledger.llm.words import SPACE, fold
-from airledger.operators.joins import lookup
-from airledger.runtime import materialize
+from airledger.operators.joins import fits_broadcast, lookup, salted_join
+from airledger.runtime import materialize, scratch
 
 _LEAKS = "leaks array<struct<item_id: long, start: int, end: int, edits: int>>"
 _MULTIPLIER = np.uint32(2654435761)
@@ -190,8 +190,8 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
     yield block
 
 
-def _leaks_by_text(documents: DataFrame, benchmark: DataFrame, budget: Budget, block_chars: int) -> DataFrame:
-    """``text_hash, leaks`` of the distinct texts that leak."""
+def _leaks_by_broadcast(documents: DataFrame, benchmark: DataFrame, budget: Budget, block_chars: int) -> DataFrame:
+    """``text_hash, leak``, with one pass over the documents for each portion of the benchmark."""
     found = []
     for block in _blocks(benchmark, block_chars):
         shared = documents.sparkSession.sparkContext.broadcast(build_index(block, budget))
@@ -202,8 +202,70 @@ def _leaks_by_text(documents: DataFrame, benchmark: DataFrame, budget: Budget, b
         rows = map_texts(documents, [F.xxhash64(text_of()).alias("text_hash")], [text_of()], _LEAKS, compute)
         found.append(materialize(rows.select("text_hash", F.explode("leaks").alias("leak"))))
         shared.unpersist()
-    leaks = reduce(DataFrame.unionByName, found).groupBy("text_hash")
-    return materialize(leaks.agg(F.array_sort(F.collect_set("leak")).alias("leaks")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _grams(rows: DataFrame, key: str, q: int, trim: bool) -> DataFrame:
+    """``key, place, gram`` for each q-gram of each normalised ``text``, and the number of ``grams`` in that text.
+
+    With ``trim``, a last space is left out, as it is from the items of an index.
+    """
+
+    def compute(texts: pa.Array) -> list:
+        points, origins, starts = _normalise(strings_of(texts), 1)
+        bounds = np.searchsorted(origins, starts)
+        first, end = bounds[:-1], bounds[1:] - 1
+        counts = np.maximum(end - trim * (points[end - 1] == SPACE) - first - q + 1, 0)
+        return [list_array(_gram_hashes(points, q)[spans(first, counts)].view(np.int32), offsets_of(counts))]
+
+    listed = materialize(map_texts(rows, [key], [F.col("text")], "hashes array<int>", compute))
+    return listed.select(key, F.size("hashes").alias("grams"), F.posexplode("hashes").alias("place", "gram"))
+
+
+def _candidate_pairs(texts: DataFrame, items: DataFrame, budget: Budget) -> DataFrame:
+    """``text_hash, item_hash`` of the pairs that share enough q-grams in one band of diagonals."""
+    width = F.least(F.col("grams") + budget.q - 1, F.lit(budget.window))
+    edits = F.least(F.floor(width * budget.max_edits / budget.window), F.floor(width / budget.q) - 1)
+    needed = (width + 1 - budget.q * (edits + 1)).alias("needed")
+    in_items = _grams(items, "item_hash", budget.q, trim=True)
+    in_items = in_items.select("item_hash", "gram", F.col("place").alias("in_item"), needed)
+    hits = salted_join(_grams(texts, "text_hash", budget.q, trim=False).drop("grams"), in_items, ["gram"], "inner")
+    diagonal = F.col("place") - F.col("in_item")
+    bands = F.sequence(F.floor((diagonal - budget.max_edits) / budget.band_step), F.floor(diagonal / budget.band_step))
+    counted = hits.withColumn("band", F.explode(bands)).groupBy("text_hash", "item_hash", "needed", "band").count()
+    return counted.where(F.col("count") >= F.col("needed")).select("text_hash", "item_hash").distinct()
+
+
+def _leaks_by_join(documents: DataFrame, benchmark: DataFrame, budget: Budget) -> DataFrame:
+    """``text_hash, leak``, with nothing collected: q-grams meet in a join, and tasks align the pairs that it leaves."""
+
+    def compute(both: pa.Array, cuts: pa.Array) -> list:
+        pairs = zip(both.to_pylist(), cuts.to_pylist(), strict=True)
+        pairs = ((data[:cut].decode(errors="replace"), data[cut:].decode(errors="replace")) for data, cut in pairs)
+        return [[search(build_index([(None, item)], budget), [text], budget)[0] for item, text in pairs]]
+
+    texts = documents.select(F.xxhash64(text_of()).alias("text_hash"), text_of().alias("text"))
+    items = benchmark.select(F.xxhash64(text_of()).alias("item_hash"), "item_id", text_of().alias("text"))
+    items = items.withColumn("item_id", F.col("item_id").cast("long"))
+    with scratch(documents.sparkSession) as keep:
+        texts = materialize(texts.dropDuplicates(["text_hash"]))
+        pairs = materialize(_candidate_pairs(texts, items.dropDuplicates(["item_hash"]), budget))
+        pairs = lookup(pairs, items.toDF("item_hash", "item_id", "item").distinct(), ["item_hash"], "inner")
+        pairs = lookup(materialize(pairs), texts, ["text_hash"], "inner")
+        # As one input, so that item and text together bound the size of a batch.
+        inputs = [F.concat("item", "text").cast("binary"), F.octet_length("item")]
+        rows = map_texts(pairs, ["text_hash", "item_id"], inputs, _LEAKS, compute)
+        rows = rows.select("text_hash", "item_id", F.explode("leaks").alias("leak"))
+        return keep(rows.select("text_hash", F.col("leak").withField("item_id", F.col("item_id")).alias("leak")))
+
+
+def _leaks_by_text(documents: DataFrame, benchmark: DataFrame, budget: Budget, block_chars: int) -> DataFrame:
+    """``text_hash, leaks`` of the distinct texts that leak."""
+    if fits_broadcast(benchmark.select("item_id", text_of().alias("text"))):
+        found = _leaks_by_broadcast(documents, benchmark, budget, block_chars)
+    else:
+        found = _leaks_by_join(documents, benchmark, budget)
+    return materialize(found.groupBy("text_hash").agg(F.array_sort(F.collect_set("leak")).alias("leaks")))
 
 
 def find_leaks(
@@ -216,8 +278,9 @@ def find_leaks(
     span is in code points and right to within the edits. Null and empty texts match nothing, ids
     may be null or repeated, and an empty benchmark leaves all documents clean.
 
-    The benchmark is broadcast ``block_chars`` at a time, with one pass over the documents for each
-    portion. Texts are never shuffled.
+    A benchmark within the session's broadcast limit is sent ``block_chars`` at a time, with one pass
+    over the documents for each portion and no shuffle of texts. A larger one is joined to the documents
+    by q-grams, with the same result.
     """
     rows = documents.select("doc_id", F.xxhash64(text_of()).alias("text_hash"))
     flagged = lookup(rows, _leaks_by_text(documents, benchmark, budget, block_chars), ["text_hash"])

@@ -80,6 +80,17 @@ def test_leaks_among_odd_rows(either_spark, block_chars):
     assert kept.columns == frame.columns and kept.count() == len(ODD_ROWS) + 1
 
 
+def test_a_large_benchmark_is_joined_and_never_collected(tight_spark, monkeypatch):
+    monkeypatch.setattr(type(tight_spark.range(0)), "toLocalIterator", lambda *_: pytest.fail("collected"))
+    random, budget = Random(1), Budget(24, 3, 4)
+    items = [*enumerate([prose(1, 6), prose(2, 5), prose(3, 2), "ab", "", "a" * 32, " Kedi, molu! "]), (9, prose(1, 6))]
+    texts = [prose(seed, seed % 3) + damaged(random.choice(items)[1], seed % 9, random) for seed in range(60)]
+    benchmark = table(tight_spark, items, "item_id long, text string")
+    found = decontamination.find_leaks(documents(tight_spark, enumerate(texts)), benchmark, budget)
+    edits = [{leak["item_id"]: leak["edits"] for leak in leaks} for _, leaks in tuples(found, "doc_id", "leaks")]
+    assert edits == [plain_leaks(items, text, budget) for text in texts] and 5 < sum(map(bool, edits)) < len(texts)
+
+
 def test_empty_tables(spark):
     nothing = table(spark, [], "item_id long, text string")
     assert decontamination.drop_contaminated(documents(spark, ODD_ROWS), nothing).count() == len(ODD_ROWS)
