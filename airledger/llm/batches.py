@@ -114,15 +114,18 @@ def map_texts(
     """The ``keep`` columns of each row, followed by the ``added`` ones, without a shuffle.
 
     ``compute`` gets one Arrow array per input and returns one column per added field. The first
-    input, a text or a list, bounds the size of a batch.
+    input, a text or a list, bounds the size of a batch. An added column replaces a kept one of its name.
     """
     limit_transfers(rows.sparkSession)
-    selected = rows.select(*keep, *[column.alias(f"_input{i}") for i, column in enumerate(inputs)])
-    kept, schema = selected.schema.fields[: -len(inputs)], arrow_schema(added)
+    schema, offered = arrow_schema(added), zip(keep, rows.select(*keep).schema, strict=True)
+    staying = [(column, field) for column, field in offered if field.name.lower() not in schema.names]
+    kept = [field for _, field in staying]
     width, names = len(kept), [field.name for field in kept] + schema.names
+    selected = rows.select(*[column for column, _ in staying], *inputs)
+    selected = selected.toDF(*[f"c{number}" for number in range(width + len(inputs))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut_by_size(batches, "_input0", batch_bytes):
+        for batch in cut_by_size(batches, f"c{width}", batch_bytes):
             results = record_batch(compute(*batch.columns[width:]), schema)
             yield pa.RecordBatch.from_arrays([*batch.columns[:width], *results.columns], names)
 

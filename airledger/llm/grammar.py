@@ -6,8 +6,8 @@ import numpy as np
 
 from airledger.llm.batches import offsets_of
 
-# A pass that shortens the sequence by less than this share is the last.
-_LEAST_GAIN = 0.03
+LEAST_GAIN = 0.03
+
 # Equally frequent pairs are ordered by a reversible shuffle of their numbers. In their natural order,
 # a rising run of ids would have a single winner and shrink by one pair a pass.
 _SHUFFLE, _NUMBERS = 1327217885, 2**31
@@ -110,10 +110,12 @@ def _replace_pairs(symbols: np.ndarray, alphabet: int, min_count: int) -> tuple[
     return symbols[np.flatnonzero(stays)], np.column_stack(np.divmod(pairs[firsts[pays]], alphabet))
 
 
-def compress(ids: np.ndarray, min_count: int = 5) -> Grammar:
+def compress(ids: np.ndarray, min_count: int = 5, least_gain: float = LEAST_GAIN) -> Grammar:
     """Replace frequent pairs by rules, pass after pass, until that hardly pays.
 
-    A rule takes the room of four symbols, hence the default for how often it must be used.
+    A rule takes the room of four symbols, hence the default for how often it must be used. The last pass
+    is the first to shorten the sequence by no more than the share ``least_gain``, so 0 goes on while
+    any pair is replaced. Either way no id is lost.
     """
     used = np.bincount(ids) > 0
     terminals = np.flatnonzero(used)
@@ -122,6 +124,6 @@ def compress(ids: np.ndarray, min_count: int = 5) -> Grammar:
     while (before := len(symbols)) > min_count:
         symbols, new_rules = _replace_pairs(symbols, len(length), min_count)
         rules, length = np.concatenate([rules, new_rules]), np.concatenate([length, length[new_rules].sum(axis=1)])
-        if len(symbols) > (1 - _LEAST_GAIN) * before:
+        if len(symbols) >= (1 - least_gain) * before:
             break
     return Grammar(terminals.astype(np.uint32), rules, length[len(terminals) :], symbols)

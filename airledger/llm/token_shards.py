@@ -8,131 +8,58 @@ A store is a folder with two Parquet tables:
 - ``parts``: the number of ids before each ``part``. It is written last, so it marks a store as complete.
 """
 
-import os
 from collections.abc import Iterator
-from itertools import batched, chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from airledger.llm.batches import (
     arrow_schema,
     binary_array,
-    bytes_of,
     cut_by_size,
     list_array,
     offsets_of,
     record_batch,
     runs,
-    strings_of,
     text_of,
 )
-from airledger.llm.grammar import Grammar, compress
-from airledger.llm.words import WordCache, worker_cache
+from airledger.llm.encoders import share_encoder
+from airledger.llm.grammar import LEAST_GAIN, Grammar, compress
 from airledger.operators.joins import lookup
 
 _SHARD = "offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, grammar binary"
-_BATCH_BYTES, _CACHED_WORDS = 6 * 2**20, 800_000
-_TEXTS_PER_CALL, _WORDS_PER_TEXT = 256, 64
-_WORD_MARK = "\x01"
 _SHARD_FILES = {"parquet.block.size": 2**23, "parquet.page.size.row.check.min": 4, "parquet.enable.dictionary": False}
 
-# A text that tells tokenizers that heed case, spacing or the letter before a mark from those that do not.
-_PROBE = "The  quick\tBrown fox.\nIt's here, isn't It?! A: b; 12.5... Émile's dog,cat\r\n End. "
 
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts, and how many each has."""
-    ids, counts = [], []
-    for start in range(0, len(texts), _TEXTS_PER_CALL):
-        some = strings_of(texts[start : start + _TEXTS_PER_CALL])
-        lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-        counts += map(len, lists)
-    return np.concatenate(ids), np.array(counts)
-
-
-def _encode_joined(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``_encode_whole`` for words. The library spends much on each text, so it gets many words as one, with a mark after each."""
-    strings, mark = strings_of(words), tokenizer.encode(_WORD_MARK, add_special_tokens=False).ids
-    rows = [f" {_WORD_MARK} ".join([*some, ""]) for some in batched(strings, _WORDS_PER_TEXT)]
-    ids, _ = _encode_whole(tokenizer, pa.array(rows))
-    is_mark = np.isin(ids, mark)
-    if len(mark) != 1 or is_mark.sum() != len(strings):
-        return _encode_whole(tokenizer, words)
-    return ids[~is_mark], np.diff(np.flatnonzero(is_mark), prepend=-1) - 1
-
-
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and each text's offset in them.
-
-    So that fewer words are distinct, a mark after a letter starts a new word, and an initial capital
-    is lowered unless an accent may follow it.
-    """
-    data, offsets = bytes_of(texts)
-    padded = np.concatenate([np.uint8([32]), data, np.uint8([32])])
-    visible = (padded != 32) & (padded - np.uint8(9) > 4)
-    is_mark = (data == ord(".")) | (data == ord(",")) | (data == ord("!")) | (data == ord("?"))
-    begins = ~visible[:-2] | (is_mark & (padded[:-2] - np.uint8(ord("a")) < 26))
-    begins[offsets[offsets < len(data)]] = True
-    starts = np.flatnonzero(begins & visible[1:-1])
-    padded[1:][starts[(data[starts] - np.uint8(ord("A")) < 26) & (padded[2:][starts] < 128)]] += 32
-    letters = padded[visible]
-    bounds = np.append(np.flatnonzero(begins[visible[1:-1]]), len(letters))
-    return binary_array(letters, bounds), np.searchsorted(starts, offsets)
-
-
-def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
-    words, text_offsets = _split_words(texts)
-    ids, word_offsets = cache.encode(words, lambda new: _encode_joined(tokenizer, new))
-    return ids, np.diff(word_offsets[text_offsets])
-
-
-def _can_encode_by_words(tokenizer: Tokenizer) -> bool:
-    probe = pa.array([_PROBE])
-    return np.array_equal(_encode_whole(tokenizer, probe)[0], _encode_by_words(tokenizer, probe, WordCache())[0])
-
-
-def _load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def write_shards(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_tokens: int = 2**18) -> None:
+def write_shards(
+    documents: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    shard_tokens: int = 2**18,
+    least_gain: float = LEAST_GAIN,
+) -> None:
     """Encode each ``text``, append ``end_id``, and store the ids in ``doc_id`` order in the new folder ``path``.
 
     A null or empty text is just the end id. Null ids come first, and rows that share an id are all
     stored, in the order of their texts' hashes. No rows give an empty store. A shard holds whole
-    documents, about ``shard_tokens`` ids of them. ``tokenizer_file`` is read on the driver only.
+    documents, about ``shard_tokens`` ids of them. Other columns are ignored. ``least_gain`` is that of ``compress``.
     """
-    spark = documents.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _can_encode_by_words(_load_tokenizer(definition))
-    shared, schema = spark.sparkContext.broadcast({"definition": definition}), arrow_schema(_SHARD)
+    encoder, schema = share_encoder(documents.sparkSession, tokenizer_file), arrow_schema(_SHARD)
 
     def make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark gives a task one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        state, offset = shared.value, 0
-        for batch in cut_by_size(batches, "text", _BATCH_BYTES if by_words else 4 * shard_tokens):
-            if "tokenizer" not in state:
-                state["tokenizer"] = _load_tokenizer(state["definition"])
-            if by_words:
-                ids, counts = _encode_by_words(state["tokenizer"], batch["text"], worker_cache(state, _CACHED_WORDS))
-            else:
-                ids, counts = _encode_whole(state["tokenizer"], batch["text"])
+        offset = 0
+        for batch in cut_by_size(batches, "text", encoder.batch_bytes):
+            ids, counts = encoder.encode(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             places = offsets_of(counts)
             for first, last in runs(counts, shard_tokens):
                 shard = ids[places[first] : places[last]]
                 members = [batch["doc_id"][first:last].to_pylist()], [counts[first:last]]
-                yield record_batch([[offset], [len(shard)], *members, [compress(shard).to_bytes()]], schema)
+                grammar = compress(shard, least_gain=least_gain).to_bytes()
+                yield record_batch([[offset], [len(shard)], *members, [grammar]], schema)
                 offset += len(shard)
 
     order = [F.col("doc_id"), F.xxhash64("text")]
