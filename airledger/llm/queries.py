@@ -11,12 +11,15 @@ from airledger.llm import (
     knn_join,
     line_templates,
     main_text,
+    prefix_trie,
     quotations,
     sentence_pieces,
     simhash,
     surrogates,
+    token_counts,
     token_shards,
     toxicity,
+    whitening,
 )
 from airledger.llm.page_layouts import labelled_layouts
 from airledger.llm.piece_model import load_model
@@ -29,6 +32,7 @@ SURROGATE_KEY = "spark.airledger.surrogateKey"
 _PUBLIC_KEY = b"not a secret"
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 PIECE_MODEL = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 2048
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH whole AS (
@@ -133,3 +137,24 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint of 4-word shingles, and the group that links of at most 4 bits put it in."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sequence of turns that a conversation starts with, and what storing shared turns once would save."""
+    return prefix_trie.build(read_table(spark, data_dir, "conversations")).nodes
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, cache: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it outgrows a context. Name a ``cache`` to reuse counts."""
+    documents, cache = read_table(spark, data_dir, "documents"), cache or new_folder(spark, "token-counts")
+    counts = token_counts.count_tokens(documents, tokenizer_file(WORD_TOKENIZER, tokenizers), cache)
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "cached")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as its 32 leading principal components, each of unit variance."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return whitening.whiten(embeddings, whitening.fit(embeddings))
