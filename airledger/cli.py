@@ -5,11 +5,12 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.jobs import catalogue, etl, landing, measurements
+from airledger.jobs import catalogue, etl, landing, measurements, monitor_sync
 from airledger.operators.dimensions import monitor_ids
 from airledger.plans.index import PLANS
 from airledger.rules import DEFAULT_YEAR
@@ -17,6 +18,7 @@ from airledger.runtime import scratch
 from airledger.sources.archive import CsvArchive
 from airledger.sources.replies import ServiceError
 from airledger.sources.service import CatalogueService, HttpTransport
+from airledger.storage.twins import StaleWriter
 from airledger.storage.warehouse import Warehouse
 
 API_KEY_VARIABLE = "AIRLEDGER_API_KEY"
@@ -28,27 +30,25 @@ def _archive(args: argparse.Namespace) -> CsvArchive:
     return CsvArchive(args.archive if ":" in args.archive else os.path.abspath(args.archive), args.anonymous)
 
 
-def _fetch(spark: SparkSession, args: argparse.Namespace) -> catalogue.Fetch:
-    """A fresh fetch if a service is named, and otherwise the saved one."""
+def _options(args: argparse.Namespace) -> measurements.LoadOptions:
+    return measurements.LoadOptions(args.pass_gib << 30, args.skip_broken)
+
+
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> AbstractContextManager[catalogue.Fetch]:
+    """A visit if a service is named, which the next run resumes if this one fails. Otherwise the saved fetch."""
     if not args.service_url:
-        return catalogue.Fetch.saved(spark, args.replies)
+        return nullcontext(catalogue.Fetch.saved(spark, args.replies))
     if API_KEY_VARIABLE not in os.environ:
         raise SystemExit(f"put the service's key in {API_KEY_VARIABLE}")
     service = CatalogueService(HttpTransport(args.service_url, os.environ[API_KEY_VARIABLE]))
-    return catalogue.fetch_catalogue(spark, service, args.replies)
+    return catalogue.visit(spark, service, args.replies, retry_failed=True, pages_per_walk=args.pages_per_walk)
 
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the dimensions, load a year's unfinished months and enrich the year."""
-    return etl.run_etl(
-        spark,
-        _fetch(spark, args),
-        _archive(args),
-        args.output,
-        args.year,
-        require_complete=not args.allow_incomplete,
-        concurrent_months=args.concurrent_months,
-    )
+    with _fetch(spark, args) as fetch:
+        strictness = {"require_complete": not args.allow_incomplete, "options": _options(args)}
+        return etl.run_etl(spark, fetch, _archive(args), args.output, args.year, **strictness)
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,7 +59,7 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load and enrich every year of the archive for the monitors in the warehouse."""
     warehouse = Warehouse(spark, args.output)
-    etl.backfill(warehouse, _archive(args))
+    etl.backfill(warehouse, _archive(args), options=_options(args))
     return etl.row_counts({"measurements": warehouse.measurements(), "enriched": warehouse.enriched()})
 
 
@@ -67,12 +67,25 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Reload the finished months that have received newer files, and enrich their years again."""
     warehouse, archive, listed_at = Warehouse(spark, args.output), _archive(args), datetime.now(UTC)
     files = archive.find(monitor_ids(warehouse.read("stations")))
-    reloaded = measurements.reload_stale(warehouse, archive, files, files, listed_at=listed_at)
+    reloaded = measurements.reload_stale(warehouse, archive, files, files, listed_at=listed_at, options=_options(args))
     for year in sorted({year for year, _ in measurements.months_of(reloaded)}):
         etl.enrich_year(warehouse, year)
     return reloaded
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a year's finished months for new monitors, set aside the rows of former ones, and enrich the year again."""
+    warehouse = Warehouse(spark, args.output)
+    folders = monitor_sync.sync_monitors(warehouse, _archive(args), args.year, skip_broken=args.skip_broken)
+    etl.enrich_year(warehouse, args.year)
+    return folders.groupBy("change").sum("rows_before", "rows_after").toDF("change", "rows_before", "rows_after")
+
+
+def _failed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the archive files that could not be read."""
+    return Warehouse(spark, args.output).read("failed_files").select("object_key", "error").orderBy("object_key")
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare each month's stored rows with its last commit, and show the months in doubt first."""
     months = measurements.verify_months(Warehouse(spark, args.output))
@@ -81,12 +94,14 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch the catalogue and list the archive, and show per country what there is to load."""
-    return catalogue.fetch_summary(_fetch(spark, args), _archive(args))
+    with _fetch(spark, args) as fetch:
+        return catalogue.fetch_summary(fetch, _archive(args))
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the landing tables, on which plans run."""
-    landing.land(_fetch(spark, args), _archive(args), args.data_dir, args.year)
+    with _fetch(spark, args) as fetch:
+        landing.land(fetch, _archive(args), args.data_dir, args.year)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -103,12 +118,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    fetch, archive, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    fetch, archive, warehouse, broken, passes = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     fetch.add_argument("--replies", required=True, help="folder of the catalogue service's saved replies")
     fetch.add_argument("--service-url", help=f"fetch the replies from here first, with the key in {API_KEY_VARIABLE}")
+    fetch.add_argument("--pages-per-walk", type=int, help="stop after so many pages of each country; a rerun goes on")
     archive.add_argument("--archive", required=True, help="path or URI of the folder that holds records/csv.gz")
     archive.add_argument("--anonymous", action="store_true", help="read a public bucket without credentials")
     warehouse.add_argument("--output", required=True, help="the warehouse's folder")
+    broken.add_argument("--skip-broken", action="store_true", help="commit months without their unreadable files")
+    passes.add_argument(
+        "--pass-gib", type=int, default=measurements.DEFAULT_LOAD.pass_bytes >> 30, help="GiB of files between commits"
+    )
 
     parser = argparse.ArgumentParser(prog="airledger", description="An air-quality warehouse on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -118,15 +138,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser
 
-    whole = command("etl", _etl, fetch, archive, warehouse)
+    whole = command("etl", _etl, fetch, archive, warehouse, broken, passes)
     whole.add_argument("--year", type=int, default=DEFAULT_YEAR)
-    whole.add_argument(
-        "--concurrent-months", type=int, default=measurements.CONCURRENT_MONTHS, help="months to write at once"
-    )
     whole.add_argument("--allow-incomplete", action="store_true", help="go on if errors cut a station list short")
     command("enrich", _enrich, warehouse).add_argument("--year", type=int, default=DEFAULT_YEAR)
-    command("backfill", _backfill, archive, warehouse)
-    command("reload", _reload, archive, warehouse)
+    command("backfill", _backfill, archive, warehouse, broken, passes)
+    command("reload", _reload, archive, warehouse, broken, passes)
+    command("sync", _sync, archive, warehouse, broken).add_argument("--year", type=int, default=DEFAULT_YEAR)
+    command("failed", _failed, warehouse)
     command("verify", _verify, warehouse)
     command("crawl", _crawl, fetch, archive)
     land = command("land", _land, fetch, archive)
@@ -160,5 +179,5 @@ def main(argv: Sequence[str] | None = None) -> None:
                 result.show(_ROWS_SHOWN, truncate=False)
     except ServiceError as error:
         raise SystemExit(f"the catalogue could not be fetched whole: {error}") from error
-    except etl.YearNotLoaded as error:
+    except (etl.YearNotLoaded, measurements.BrokenFiles, StaleWriter) as error:
         raise SystemExit(str(error)) from error

@@ -1,7 +1,15 @@
-"""Fetch the station catalogue and refresh the countries, stations and sensors tables from it."""
+"""Fetch the station catalogue and refresh the countries, stations and sensors tables from it.
+
+Each *visit* to the service saves its replies in a folder of its own. It stays open until its replies
+have been put to use, and a run that finds an open visit carries on with it instead of starting anew.
+"""
 
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +18,14 @@ from pyspark.sql import functions as F
 from airledger.operators.dimensions import country_rows, pollutant_sensors, sensor_rows, station_rows
 from airledger.operators.paging import audit_walks, for_countries, taken_records, walk_pages
 from airledger.rules import DEFAULT_RULES, Rules
-from airledger.runtime import materialize
+from airledger.runtime import materialize, scratch, small_frame
 from airledger.schemas import REPLY, STATION_PAGE
 from airledger.sources.archive import CsvArchive
 from airledger.sources.replies import ServiceError, decode_countries
+from airledger.sources.saved_pages import OPEN, SavedPages
 from airledger.sources.service import CatalogueService
-from airledger.storage.parquet import replace_table
+from airledger.storage.files import exists, qualified
+from airledger.storage.twins import load_manifest, publish
 from airledger.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,6 +33,10 @@ logger = logging.getLogger(__name__)
 _DIMENSION_IDS = {"countries": "country_id", "stations": "location_id", "sensors": "sensor_id"}
 
 
+class PagesLeft(ServiceError):
+    """A run has used up its pages before every walk had ended."""
+
+
 @dataclass(frozen=True)
 class Fetch:
     """The undecoded replies of one visit to the catalogue service."""
@@ -31,22 +45,61 @@ class Fetch:
     station_pages: DataFrame
 
     @classmethod
-    def saved(cls, spark: SparkSession, folder: str) -> "Fetch":
-        """The fetch that ``fetch_catalogue`` left in ``folder``."""
-        return cls(
-            spark.read.schema(REPLY).parquet(f"{folder}/country_replies"),
-            spark.read.schema(STATION_PAGE).parquet(f"{folder}/station_pages"),
-        )
+    def saved(cls, spark: SparkSession, folder: str, unfinished: bool = False) -> "Fetch":
+        """The last visit in ``folder`` whose walks have all ended, or with ``unfinished`` the last that was begun.
+
+        A folder without visits may hold the two tables itself.
+        """
+        visits = load_manifest(spark, folder)
+        if visits["version"]:
+            if not (name := visits.get("begun" if unfinished else "fetched")):
+                raise ServiceError(f"no fetch in {folder} has come to its end")
+            folder = f"{folder}/{name}"
+            if not exists(spark, f"{folder}/station_pages"):
+                return cls(_country_replies(spark, folder), small_frame(spark, [], STATION_PAGE))
+        pages = spark.read.schema(STATION_PAGE).parquet(f"{folder}/station_pages", recursiveFileLookup=True)
+        return cls(_country_replies(spark, folder), pages)
+
+
+def _country_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(REPLY).parquet(f"{folder}/country_replies")
+
+
+@contextmanager
+def visit(
+    spark: SparkSession,
+    service: CatalogueService,
+    folder: str,
+    rules: Rules = DEFAULT_RULES,
+    retry_failed: bool = False,
+    pages_per_walk: int | None = None,
+) -> Iterator[Fetch]:
+    """Fetch the countries and the allowed ones' stations, as far as the open visit in ``folder`` lacks them.
+
+    The visit is closed if the block ends without an error. Walks that an error ended stay ended
+    unless ``retry_failed``. To stay within a quota, a run may be held to ``pages_per_walk``; if that
+    leaves a walk open, it raises ``PagesLeft``. Tasks must be able to reach ``folder`` through PyArrow.
+    """
+    visits = load_manifest(spark, folder)
+    if visits.get("begun") == visits.get("closed"):
+        replies, name = service.country_replies(spark), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        decode_countries(replies)
+        replies.write.parquet(f"{folder}/{name}/country_replies")
+        visits = publish(spark, folder, visits | {"begun": name})
+    name = visits["begun"]
+    countries = country_rows(decode_countries(_country_replies(spark, f"{folder}/{name}")), rules)
+    saved = SavedPages(qualified(spark, f"{folder}/{name}/station_pages"), retry_failed, pages_per_walk)
+    if n_open := service.walk(countries, saved).where(F.col("ending") == OPEN).count():
+        raise PagesLeft(f"{n_open} station walks have pages left; run again to fetch them")
+    visits = publish(spark, folder, visits | {"fetched": name})
+    yield Fetch.saved(spark, folder)
+    publish(spark, folder, visits | {"closed": name})
 
 
 def fetch_catalogue(spark: SparkSession, service: CatalogueService, folder: str, rules: Rules = DEFAULT_RULES) -> Fetch:
-    """Ask for all countries, then for the stations of the allowed ones, and save every reply in ``folder``."""
-    country_replies = service.country_replies(spark)
-    countries = country_rows(decode_countries(country_replies), rules)
-    return Fetch(
-        replace_table(country_replies, f"{folder}/country_replies"),
-        replace_table(service.station_pages(countries), f"{folder}/station_pages"),
-    )
+    """A ``visit`` that is closed as soon as its walks have ended."""
+    with visit(spark, service, folder, rules) as fetch:
+        return fetch
 
 
 def refresh_countries(warehouse: Warehouse, country_replies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,21 +135,29 @@ def refresh_sensors(warehouse: Warehouse, records: DataFrame, rules: Rules = DEF
     return warehouse.replace("sensors", pollutant_sensors(sensor_rows(records), rules))
 
 
+def publish_dimensions(
+    warehouse: Warehouse, countries: DataFrame, records: DataFrame, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Replace the three tables together. Wherever this stops, readers get three old tables or three new ones."""
+    sensors = pollutant_sensors(sensor_rows(records), rules)
+    warehouse.replace_together({"countries": countries, "stations": station_rows(records), "sensors": sensors})
+
+
 def refresh_dimensions(
     warehouse: Warehouse, fetch: Fetch, rules: Rules = DEFAULT_RULES, require_complete: bool = False
 ) -> None:
-    """Replace all three tables from one fetch. None is touched unless the fetch is accepted."""
-    countries = materialize(country_rows(decode_countries(fetch.country_replies), rules))
-    records = accept_records(warehouse, fetch.station_pages, countries, require_complete)
-    warehouse.replace("countries", countries)
-    refresh_stations(warehouse, records)
-    refresh_sensors(warehouse, records, rules)
+    """``publish_dimensions`` from one fetch. None is touched unless the fetch is accepted."""
+    with scratch(warehouse.spark):
+        countries = materialize(country_rows(decode_countries(fetch.country_replies), rules))
+        records = accept_records(warehouse, fetch.station_pages, countries, require_complete)
+        publish_dimensions(warehouse, countries, records, rules)
 
 
 def dimension_sizes(warehouse: Warehouse) -> DataFrame:
     """Per stored dimension, its number of rows and of distinct ids. A difference means repeated keys."""
+    tables = warehouse.snapshot()
     sizes = [
-        warehouse.read(table).agg(
+        tables.read(table).agg(
             F.lit(table).alias("table_name"), F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_ids")
         )
         for table, key in _DIMENSION_IDS.items()
@@ -105,7 +166,7 @@ def dimension_sizes(warehouse: Warehouse) -> DataFrame:
 
 
 def fetch_summary(fetch: Fetch, archive: CsvArchive, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per country: how its walk went, its number of monitors, and how much the archive holds for them."""
+    """Per country and walk: how that went, its number of monitors, and how much the archive holds for them."""
     countries = country_rows(decode_countries(fetch.country_replies), rules)
     pages = materialize(walk_pages(fetch.station_pages))
     records = taken_records(fetch.station_pages, pages)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.jobs.catalogue import Fetch, refresh_dimensions
-from airledger.jobs.measurements import CONCURRENT_MONTHS, load_pending
+from airledger.jobs.measurements import DEFAULT_LOAD, LoadOptions, load_pending
 from airledger.operators.dimensions import monitor_ids
 from airledger.operators.enrichment import enrich
 from airledger.rules import DEFAULT_RULES, DEFAULT_YEAR, Rules
-from airledger.runtime import scratch, small_frame
+from airledger.runtime import small_frame
 from airledger.schemas import LONG, STRING, struct
 from airledger.sources.archive import Archive
 from airledger.storage.warehouse import Warehouse
@@ -28,10 +28,11 @@ def enrich_year(warehouse: Warehouse, year: int) -> int:
 
     A year without a finished month is an error, and its enriched table stays as it is.
     """
-    if all(stored != year for stored, _ in warehouse.finished_months()):
+    tables = warehouse.snapshot()
+    if not tables.finished_months(year):
         raise YearNotLoaded(f"{warehouse.root} has no finished month of {year}")
-    enriched = enrich(warehouse.measurements(year), warehouse.read("stations"), warehouse.read("countries"))
-    n_rows = warehouse.replace_enriched(year, enriched)
+    enriched = enrich(tables.measurements(year), tables.read("stations"), tables.read("countries"))
+    n_rows = warehouse.replace_enriched(year, enriched, tables)
     logger.info("enriched %d rows of %d", n_rows, year)
     return n_rows
 
@@ -45,9 +46,11 @@ def enrich_after_load(warehouse: Warehouse, year: int) -> int:
         return 0
 
 
-def backfill(warehouse: Warehouse, archive: Archive, rules: Rules = DEFAULT_RULES) -> None:
+def backfill(
+    warehouse: Warehouse, archive: Archive, rules: Rules = DEFAULT_RULES, options: LoadOptions = DEFAULT_LOAD
+) -> None:
     """Load the unfinished months of every year for the stored monitors, then enrich each stored year."""
-    load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), rules=rules)
+    load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), rules=rules, options=options)
     for year in sorted({year for year, _ in warehouse.finished_months()}):
         enrich_year(warehouse, year)
 
@@ -66,18 +69,16 @@ def run_etl(
     year: int = DEFAULT_YEAR,
     rules: Rules = DEFAULT_RULES,
     require_complete: bool = False,
-    concurrent_months: int = CONCURRENT_MONTHS,
+    options: LoadOptions = DEFAULT_LOAD,
 ) -> DataFrame:
     """Refresh the dimensions, load the year's unfinished months for monitors, and enrich the year.
 
     Returns each table's row count. Running it again on the same input loads no month.
     """
     warehouse = Warehouse(spark, output)
-    with scratch(spark):
-        refresh_dimensions(warehouse, fetch, rules, require_complete)
-    load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), year, rules, concurrent_months)
-    n_enriched = enrich_after_load(warehouse, year)
-    tables = {name: warehouse.read(name) for name in ("countries", "stations", "sensors")}
-    counts = [*row_counts(tables | {"measurements": warehouse.measurements(year)}).collect(), ("enriched", n_enriched)]
-    logger.info("stored rows: %s", dict(counts))
-    return small_frame(spark, counts, struct(table_name=STRING, n_rows=LONG))
+    refresh_dimensions(warehouse, fetch, rules, require_complete)
+    load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), year, rules, options)
+    enrich_after_load(warehouse, year)
+    counts = warehouse.snapshot().row_counts(year)
+    logger.info("stored rows: %s", counts)
+    return small_frame(spark, counts.items(), struct(table_name=STRING, n_rows=LONG))

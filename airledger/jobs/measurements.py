@@ -1,36 +1,61 @@
 """The monthly load: from the archive's monitor folders to the measurements table.
 
-A month is *finished* once the log holds a commit for it, which is written only after its data.
-Finished months are never read again unless ``reload_stale`` is asked to.
+A *pass* reads some months' input once and writes each month beside its live rows. The months are
+then committed one by one, in calendar order. A committed month is *finished*: its folders are not
+even listed again unless ``reload_stale`` is asked to.
 """
 
 import logging
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.cleaning import clean, valid
+from airledger.operators.cleaning import clean_except, valid
 from airledger.operators.joins import lookup
 from airledger.rules import DEFAULT_RULES, MONTHS, Rules
 from airledger.runtime import materialize, scratch, small_frame
-from airledger.schemas import ARCHIVE_MONTH, INT, LONG, MONTH_COLUMNS, STRING, struct
+from airledger.schemas import ARCHIVE_MONTH, INT, LONG, MONTH_COLUMNS, READ_FAILURE, STRING, struct
 from airledger.sources.archive import Archive, CsvArchive, Month
-from airledger.storage.warehouse import COMMITTED, STARTED, Warehouse, last_commits
+from airledger.storage.files import exists
+from airledger.storage.snapshots import now_micros
+from airledger.storage.warehouse import CURRENT, MONTH_ROW, UNREADABLE, Tables, Warehouse, last_commits, month_part
 
 logger = logging.getLogger(__name__)
 
 LOAD_REPORT = struct(src_month=INT, action=STRING, n_rows=LONG, run_total=LONG)
-CONCURRENT_MONTHS = 6
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """How a load goes about its work.
+
+    A pass takes months until it has ``pass_bytes`` of files, so a stop loses about that much work, or
+    one month. An archive that is a table has no sizes, and is read in one pass. A month with a broken
+    file stays as it was, unless ``skip_broken`` lets it be committed without that file.
+    """
+
+    pass_bytes: int = 64 << 30
+    skip_broken: bool = False
+
+
+DEFAULT_LOAD = LoadOptions()
+
+
+class BrokenFiles(OSError):
+    """Some months were not committed because of files that the ``failed_files`` table names. The others were."""
+
+
+def _calendar_order(month: Month) -> tuple:
+    return month[0], month[1] is not None, month[1]
 
 
 def months_of(rows: DataFrame) -> list[Month]:
     """The archive months that occur in a manifest or among rows, in order. A null month comes first in its year."""
     months = rows.select(*MONTH_COLUMNS).where(F.col("src_year").isNotNull()).distinct().collect()
-    return sorted(map(tuple, months), key=lambda month: (month[0], month[1] is not None, month[1]))
+    return sorted(map(tuple, months), key=_calendar_order)
 
 
 def pending_folders(manifest: DataFrame, log: DataFrame) -> DataFrame:
@@ -38,18 +63,94 @@ def pending_folders(manifest: DataFrame, log: DataFrame) -> DataFrame:
     return lookup(manifest, last_commits(log).select(*MONTH_COLUMNS), MONTH_COLUMNS, "left_anti")
 
 
+def in_each_month(stations: DataFrame, months: Collection[Month]) -> DataFrame:
+    """Each station's row once per month, with the folder columns in place of ``location_id``."""
+    folders = stations.withColumn("_month", F.explode(F.lit([list(month) for month in months]).cast("array<array<int>>")))
+    named = folders.withColumns({name: F.col("_month")[at] for at, name in enumerate(MONTH_COLUMNS)})
+    return named.drop("_month").withColumnRenamed("location_id", "src_location_id")
+
+
+def sorted_out(raw: DataFrame, rules: Rules) -> DataFrame:
+    """What ``read_or_report`` gave as clean rows and reports of broken files, told apart by ``kind``."""
+    broken = F.col("error").isNotNull()
+    rows = clean_except(raw, broken, rules).withColumn("kind", F.when(broken, UNREADABLE).otherwise(CURRENT))
+    return rows.select(*MONTH_ROW.names)
+
+
+def write_months(
+    warehouse: Warehouse,
+    seen: Tables,
+    rows: DataFrame,
+    notes: Mapping[Month, Mapping],
+    skip_broken: bool = False,
+    kinds: Sequence[str] = (CURRENT, UNREADABLE),
+) -> dict[Month, int]:
+    """One pass: write ``rows``, then commit each month with its notes. Returns the committed months' valid rows.
+
+    Of a month that a broken file holds back, only the report of such files is committed.
+    """
+    committed = {}
+    with seen.replacing([month_part(month, kind) for kind in kinds for month in notes]) as change:
+        counts = change.write_partitions("measurements", rows)
+        for month, noted in notes.items():
+            if n_broken := counts[month_part(month, UNREADABLE)]:
+                logger.warning("%d files of %s-%s cannot be read", n_broken, *month)
+            if n_broken and not skip_broken:
+                warehouse.commit_month(change, month, [UNREADABLE], {})
+            else:
+                warehouse.commit_month(change, month, kinds, noted)
+                committed[month] = counts[month_part(month)]
+                logger.info("committed %s-%s with %d valid rows", *month, committed[month])
+    return committed
+
+
+def require_committed(warehouse: Warehouse, months: Collection[Month], committed: Collection[Month]) -> None:
+    """Raise ``BrokenFiles`` if ``write_months`` has held back some of the months."""
+    if held := [f"{year}-{month:02d}" for year, month in months if (year, month) not in committed]:
+        raise BrokenFiles(f"{', '.join(held)} not stored: see the failed_files table of {warehouse.root}")
+
+
 def store_months(
+    warehouse: Warehouse, raw: DataFrame, months: Sequence[Month], rules: Rules = DEFAULT_RULES
+) -> dict[Month, int]:
+    """Clean ``raw``, which has rows of no other months, into the datasets of ``months`` in one pass."""
+    rows = sorted_out(raw.withColumns(dict.fromkeys(READ_FAILURE.names, F.lit(None).cast(STRING))), rules)
+    return write_months(warehouse, warehouse.snapshot(), rows, dict.fromkeys(months, {})) if months else {}
+
+
+def _passes(manifest: DataFrame, pass_bytes: int) -> list[list[Month]]:
+    """The manifest's months in calendar order, cut into passes. All are sized in one job."""
+    size = F.sum("size_bytes" if "size_bytes" in manifest.columns else F.lit(0))
+    passes, room = [], 0
+    for year, month, n_bytes in sorted(manifest.dropna(subset="src_year").groupBy(*MONTH_COLUMNS).agg(size).collect()):
+        if room <= 0:
+            passes.append([])
+            room = pass_bytes
+        passes[-1].append((year, month))
+        room -= n_bytes
+    return passes
+
+
+def _load(
     warehouse: Warehouse,
-    raw: DataFrame,
-    months: Sequence[Month],
-    rules: Rules = DEFAULT_RULES,
-    listed_at: datetime | None = None,
+    seen: Tables,
+    archive: Archive,
+    manifest: DataFrame,
+    monitors: DataFrame,
+    listed_at: int,
+    rules: Rules,
+    options: LoadOptions,
 ) -> dict[Month, int]:
-    """Clean ``raw`` into the datasets of ``months`` in one pass, then commit them with their row counts."""
-    warehouse.log(STARTED, dict.fromkeys(months), listed_at)
-    counts = warehouse.replace_months(clean(raw, rules), months)
-    warehouse.log(COMMITTED, counts, listed_at)
-    return counts
+    passes, loaded = _passes(manifest, options.pass_bytes), {}
+    if wanted := [month for months in passes for month in months]:
+        roster = warehouse.store_roster(in_each_month(monitors.select("location_id").distinct(), wanted))
+        for months in passes:
+            rows = sorted_out(archive.read_or_report(manifest, months), rules)
+            notes = dict.fromkeys(months, {"listed_at": listed_at, "roster": roster})
+            loaded |= write_months(warehouse, seen, rows, notes, options.skip_broken)
+    logger.info("loaded %d valid rows in %d months", sum(loaded.values()), len(loaded))
+    require_committed(warehouse, wanted, loaded)
+    return loaded
 
 
 def load_pending(
@@ -58,35 +159,17 @@ def load_pending(
     monitors: DataFrame,
     year: int | None = None,
     rules: Rules = DEFAULT_RULES,
-    concurrent_months: int = CONCURRENT_MONTHS,
+    options: LoadOptions = DEFAULT_LOAD,
 ) -> dict[Month, int]:
     """Load the monitors' unfinished months of one year, or of all. Returns the valid rows per month loaded.
 
-    Each month is written and committed by itself, in calendar order, so a stop loses only the months
-    under way. Up to ``concurrent_months`` are written at once, so that one's last tasks leave no core
-    idle. A month is finished once it has a file, even one without a reading. Other months stay open.
+    A month is finished once it has a file, even one without a reading. Other months stay open. Broken
+    files raise ``BrokenFiles``, but only after all of them are found and all sound months are committed.
     """
-    spark, listed_at, loaded = warehouse.spark, datetime.now(UTC), {}
-
-    def write(month: Month) -> int:
-        return warehouse.replace_month(clean(archive.read(manifest, [month]), rules), month)
-
-    with scratch(spark):
-        manifest = archive.find(monitors, year)
-        months = months_of(pending_folders(manifest, warehouse.load_log()))
-        if months:
-            warehouse.log(STARTED, dict.fromkeys(months), listed_at)
-        pool = ThreadPoolExecutor(concurrent_months)
-        try:
-            writes = [pool.submit(inheritable_thread_target(spark)(write), month) for month in months]
-            for month, written in zip(months, writes, strict=True):
-                loaded[month] = written.result()
-                warehouse.log(COMMITTED, {month: loaded[month]}, listed_at)
-                logger.info("committed %d-%02d with %d valid rows", *month, loaded[month])
-        finally:
-            pool.shutdown(cancel_futures=True)
-    logger.info("loaded %d valid rows in %d months", sum(loaded.values()), len(loaded))
-    return loaded
+    seen, listed_at = warehouse.snapshot(), now_micros()
+    with scratch(warehouse.spark):
+        manifest = archive.find(monitors, year, skip=seen.finished_months(year))
+        return _load(warehouse, seen, archive, manifest, monitors, listed_at, rules, options)
 
 
 def load_year(
@@ -95,14 +178,14 @@ def load_year(
     monitors: DataFrame,
     year: int,
     rules: Rules = DEFAULT_RULES,
-    concurrent_months: int = CONCURRENT_MONTHS,
+    options: LoadOptions = DEFAULT_LOAD,
 ) -> DataFrame:
     """``load_pending`` for one year, with a report of its twelve months.
 
     A month's ``action`` is ``loaded``, ``skipped`` because it was finished, or ``no_input``.
     """
     finished = warehouse.finished_months()
-    loaded = load_pending(warehouse, archive, monitors, year, rules, concurrent_months)
+    loaded = load_pending(warehouse, archive, monitors, year, rules, options)
     actions = dict.fromkeys(finished, "skipped") | dict.fromkeys(loaded, "loaded")
     total = sum(loaded.values())
     report = [(month, actions.get((year, month), "no_input"), loaded.get((year, month), 0), total) for month in MONTHS]
@@ -119,7 +202,7 @@ def overlooked_rows(
     warehouse: Warehouse, archive: CsvArchive, monitors: DataFrame, year: int, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per ``src_month``, the ``ignored_rows``: valid rows that came too late for their finished month."""
-    files = overlooked_files(archive.find(monitors, year), warehouse.load_log())
+    files = overlooked_files(archive.find(monitors, year), warehouse.snapshot().commits())
     rows = valid(archive.read(files, [(year, month) for month in MONTHS]), rules)
     return rows.groupBy("src_month").agg(F.count("*").alias("ignored_rows"))
 
@@ -131,34 +214,46 @@ def reload_stale(
     files: DataFrame,
     rules: Rules = DEFAULT_RULES,
     listed_at: datetime | None = None,
+    options: LoadOptions = DEFAULT_LOAD,
 ) -> DataFrame:
-    """Reload, each as a whole, the finished months to which newer ``files`` have come.
+    """Reload the finished months to which newer ``files`` have come. Readers get each one whole, old or new.
 
     ``manifest`` is what ``archive.find`` gave at ``listed_at``; for a ``CsvArchive`` it is also ``files``.
     Returns the stale months with their former ``committed_at``, ``n_new_files`` and new ``n_rows``.
     """
-    newer = overlooked_files(files, warehouse.load_log()).groupBy(*MONTH_COLUMNS, "committed_at")
+    seen, listed = warehouse.snapshot(), round(listed_at.timestamp() * 1e6) if listed_at else now_micros()
+    newer = overlooked_files(files, seen.commits()).groupBy(*MONTH_COLUMNS, "committed_at")
     stale = materialize(newer.agg(F.count("*").alias("n_new_files")))
-    months = months_of(stale)
-    counts = store_months(warehouse, archive.read(manifest, months), months, rules, listed_at) if months else {}
+    monitors = manifest.select(F.col("src_location_id").alias("location_id"))
+    folders = lookup(manifest, stale.select(*MONTH_COLUMNS), MONTH_COLUMNS, "left_semi")
+    counts = _load(warehouse, seen, archive, folders, monitors, listed, rules, options)
+    # A table holds no trace of a month whose files have no line.
+    if emptied := {month: {"listed_at": listed} for month in months_of(stale) if month not in counts}:
+        counts |= write_months(warehouse, seen, small_frame(warehouse.spark, [], MONTH_ROW), emptied)
     stored = [(*month, n_rows) for month, n_rows in counts.items()]
     return stale.join(small_frame(warehouse.spark, stored, struct(ARCHIVE_MONTH, n_rows=LONG)), MONTH_COLUMNS)
 
 
 def verify_months(warehouse: Warehouse) -> DataFrame:
-    """Per month, the ``logged_rows`` of its last commit beside the ``stored_rows`` in its folder.
+    """Per month, the ``logged_rows`` of its last commit beside the ``stored_rows`` that readers get.
 
-    ``status`` is ``ok``; ``differs`` if files were lost or added since; ``unfinished`` for what an
-    interrupted load left; or ``not_counted`` if the commit comes from a log without row counts.
+    ``status`` is ``ok``; ``differs`` if files were lost or added since; ``unfinished`` if it was only
+    started; or ``not_counted`` if the commit comes from a log that was kept elsewhere.
     """
-    commits = warehouse.load_log().where(F.col("state") == COMMITTED).groupBy(*MONTH_COLUMNS)
-    logged = commits.agg(F.max_by("n_rows", "logged_at").alias("logged_rows"), F.lit(True).alias("finished"))
-    stored = warehouse.read("measurements").groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("stored_rows"))
+    tables = warehouse.snapshot()
+    filled = [month for month in tables.finished_months() if tables.n_rows(month_part(month))]
+    rows = tables.month_rows([month for month in filled if exists(tables.spark, tables.folder(month_part(month)))])
+    stored = rows.groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("stored_rows"))
+    logged = tables.commits().withColumnRenamed("n_rows", "logged_rows")
     status = (
-        F.when(F.col("finished").isNull(), "unfinished")
+        F.when(F.col("state").isNull(), "unfinished")
         .when(F.col("logged_rows").isNull(), "not_counted")
         .when(F.col("logged_rows") == F.col("stored_rows"), "ok")
         .otherwise("differs")
     )
-    months = logged.join(stored, MONTH_COLUMNS, "full").fillna({"stored_rows": 0})
+    mentions = warehouse.load_log().select(*MONTH_COLUMNS)
+    for known in (logged, stored):
+        mentions = mentions.unionByName(known, allowMissingColumns=True)
+    facts = [F.max(name).alias(name) for name in ("state", "logged_rows", "stored_rows")]
+    months = mentions.groupBy(*MONTH_COLUMNS).agg(*facts).fillna({"stored_rows": 0})
     return months.select(*MONTH_COLUMNS, "logged_rows", "stored_rows", status.alias("status"))

@@ -70,6 +70,12 @@ def clean(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return add_calendar(parse_time(valid(raw, rules)), rules)
 
 
+def clean_except(raw: DataFrame, spared: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``clean``, but the ``spared`` rows stay whatever their value."""
+    is_valid = (F.col("value") >= rules.floor) & ~above_ceiling(rules)
+    return add_calendar(parse_time(raw.where(is_valid | spared)), rules)
+
+
 def pollutant_readings(raw: DataFrame, parameters: Sequence[str] = POLLUTANTS) -> DataFrame:
     """Valid, timed readings of the given parameters, in any units."""
     return timed(valid(raw.where(F.col("parameter").isin(*parameters))))

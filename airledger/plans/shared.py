@@ -27,8 +27,8 @@ def open_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
 def with_landed_dimensions(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
     """A warehouse whose countries and stations are the landed records."""
     warehouse = open_warehouse(spark, output)
-    warehouse.replace("countries", read_countries(spark, data_dir))
-    warehouse.replace("stations", read_stations(spark, data_dir))
+    countries, stations = read_countries(spark, data_dir), read_stations(spark, data_dir)
+    warehouse.replace_together({"countries": countries, "stations": stations})
     return warehouse
 
 

@@ -46,11 +46,15 @@ def monitor_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.monitor_ids(read_stations(spark, data_dir))
 
 
+def _with_all_dimensions(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
+    warehouse, records = open_warehouse(spark, output), read_table(spark, data_dir, "api_stations")
+    catalogue.publish_dimensions(warehouse, read_countries(spark, data_dir), records)
+    return warehouse
+
+
 def dimension_parquet_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the three dimensions from the landed records, and report their sizes."""
-    warehouse = with_landed_dimensions(spark, data_dir, output)
-    catalogue.refresh_sensors(warehouse, read_table(spark, data_dir, "api_stations"))
-    return catalogue.dimension_sizes(warehouse)
+    return catalogue.dimension_sizes(_with_all_dimensions(spark, data_dir, output))
 
 
 def dimension_parquet_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -224,8 +228,7 @@ def table_row_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Store the dimensions and a year's enriched readings from the landed records, and count what each table holds."""
-    warehouse = with_landed_dimensions(spark, data_dir, output)
-    catalogue.refresh_sensors(warehouse, read_table(spark, data_dir, "api_stations"))
+    warehouse = _with_all_dimensions(spark, data_dir, output)
     warehouse.replace_enriched(year, _enriched_monitors(spark, data_dir, year))
     dimension_tables = {name: warehouse.read(name) for name in ("countries", "stations", "sensors")}
     return etl.row_counts(dimension_tables | {"enriched": warehouse.enriched(year)})

@@ -60,6 +60,7 @@ ARCHIVE_MONTH = struct(src_year=INT, src_month=INT)
 ARCHIVE_FOLDER = struct(struct(src_location_id=LONG), ARCHIVE_MONTH)
 ARCHIVE_OBJECT = struct(object_key=STRING, size_bytes=LONG, last_modified=TIMESTAMP)
 RAW_READING = struct(CSV_READING, ARCHIVE_FOLDER, delivered_at=TIMESTAMP)
+READ_FAILURE = struct(object_key=STRING, error=STRING)
 
 # The warehouse.
 COUNTRY = struct(country_id=LONG, country_code=STRING, country_name=STRING)
@@ -82,6 +83,8 @@ CLEAN_READING = struct(
     CSV_READING, datetime=TIMESTAMP, hour_of_day=INT, day_of_week=INT, month_of_year=INT, is_weekend=BOOLEAN
 )
 MEASUREMENT = struct(CLEAN_READING, ARCHIVE_MONTH)
+FILED_MEASUREMENT = struct(CLEAN_READING, ARCHIVE_FOLDER)
+FAILED_FILE = struct(READ_FAILURE, ARCHIVE_FOLDER)
 ENRICHED_READING = struct(
     struct(country_code=STRING), CLEAN_READING, provider_name=STRING, is_monitor=BOOLEAN, country_name=STRING
 )

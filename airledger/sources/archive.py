@@ -8,11 +8,11 @@ import gzip
 import io
 import math
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, islice
 from typing import Protocol
 
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from airledger.functions.archive_keys import RECORDS_FOLDER, station_prefix, year_prefix
 from airledger.operators.enrichment import in_folders_of
+from airledger.rules import MONTHS
 from airledger.runtime import materialize
 from airledger.schemas import (
     ARCHIVE_OBJECT,
@@ -31,6 +32,7 @@ from airledger.schemas import (
     FOLDER_COLUMNS,
     MONTH_COLUMNS,
     RAW_READING,
+    READ_FAILURE,
     STRING,
     pick,
     struct,
@@ -41,6 +43,10 @@ from airledger.sources.csv_lines import PARSER_OPTIONS, data_files, parse_lines,
 Month = tuple[int, int | None]
 
 _ORIGIN = [*FOLDER_COLUMNS, "delivered_at"]
+_BLOCK = struct(READ_FAILURE, text=STRING)
+
+# What is wrong with a file itself. Any other error may pass, so it fails the task and Spark tries again.
+_DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, FileNotFoundError)
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _REQUESTS_PER_TASK = 8
@@ -61,14 +67,17 @@ _MAX_TASKS = 100_000
 class Archive(Protocol):
     """Where a load gets its raw readings."""
 
-    def find(self, station_ids: DataFrame, year: int | None = None) -> DataFrame:
-        """A manifest of the stations' input in one year, or in all, with the three folder columns."""
+    def find(self, station_ids: DataFrame, year: int | None = None, skip: Collection[Month] = ()) -> DataFrame:
+        """A manifest of the stations' input in one year or in all, but for the months to ``skip``, by folder."""
 
     def read(self, manifest: DataFrame, months: Sequence[Month]) -> DataFrame:
         """The manifest's rows of the given months: the nine CSV fields, the folder and ``delivered_at``."""
 
+    def read_or_report(self, manifest: DataFrame, months: Sequence[Month]) -> DataFrame:
+        """``read``, where a broken file is no error but one row with its folder, ``object_key`` and ``error``."""
+
 
-def in_months(months: Sequence[Month]) -> Column:
+def in_months(months: Collection[Month]) -> Column:
     """Whether a row's ``src_year`` and ``src_month`` are among ``months``, in a form that prunes."""
     wanted = F.lit(False)
     for year in sorted({year for year, _ in months}):
@@ -85,10 +94,10 @@ class TableArchive:
 
     rows: DataFrame
 
-    def find(self, station_ids: DataFrame, year: int | None = None) -> DataFrame:
+    def find(self, station_ids: DataFrame, year: int | None = None, skip: Collection[Month] = ()) -> DataFrame:
         """One row per folder that holds a line."""
         rows = self.rows if year is None else self.rows.where(F.col("src_year") == year)
-        folders = rows.select(*FOLDER_COLUMNS).where(F.col("src_month").between(1, 12)).distinct()
+        folders = rows.select(*FOLDER_COLUMNS).where(F.col("src_month").between(1, 12) & ~in_months(skip)).distinct()
         return materialize(in_folders_of(folders, station_ids))
 
     def read(self, manifest: DataFrame, months: Sequence[Month]) -> DataFrame:
@@ -97,6 +106,10 @@ class TableArchive:
         stations = manifest.where(wanted).select(F.col("src_location_id").alias("location_id")).distinct()
         return in_folders_of(self.rows.where(wanted), stations).select(*RAW_READING.names)
 
+    def read_or_report(self, manifest: DataFrame, months: Sequence[Month]) -> DataFrame:
+        """A table has no broken files."""
+        return self.read(manifest, months).withColumns(dict.fromkeys(READ_FAILURE.names, F.lit(None).cast(STRING)))
+
 
 @dataclass(frozen=True)
 class CsvArchive:
@@ -111,21 +124,31 @@ class CsvArchive:
     anonymous: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def list_objects(self, station_ids: DataFrame, year: int | None = None) -> DataFrame:
-        """Every object under the stations' folders. A station without a folder is no error."""
+    def list_objects(self, station_ids: DataFrame, year: int | None = None, skip: Collection[Month] = ()) -> DataFrame:
+        """Every object under the stations' folders. A station without a folder is no error.
+
+        The folders of the months to ``skip`` are not opened, nor is that of a year without other months.
+        """
         station = F.col("location_id")
         prefix = station_prefix(station) if year is None else year_prefix(station, F.lit(year))
         prefixes = station_ids.select(prefix.alias("prefix")).distinct()
         tasks = _task_count(station_ids.sparkSession, station_ids.count() / _STATIONS_PER_TASK)
-        list_prefixes = partial(_list_prefixes, self.root, self.anonymous)
+        list_prefixes = partial(_list_prefixes, self.root, self.anonymous, _folders_of(skip))
         return prefixes.repartition(tasks, "prefix").mapInArrow(list_prefixes, ARCHIVE_OBJECT)
 
-    def find(self, station_ids: DataFrame, year: int | None = None) -> DataFrame:
+    def find(self, station_ids: DataFrame, year: int | None = None, skip: Collection[Month] = ()) -> DataFrame:
         """One row per data file. The listing is stored, so that every later step sees the same files."""
-        return materialize(data_files(self.list_objects(station_ids, year)))
+        return materialize(data_files(self.list_objects(station_ids, year, skip)))
 
     def read(self, manifest: DataFrame, months: Sequence[Month]) -> DataFrame:
         """The lines of the manifest's files of the given months, without each file's header."""
+        return self._lines(manifest, months, strict=True).drop(*READ_FAILURE.names)
+
+    def read_or_report(self, manifest: DataFrame, months: Sequence[Month]) -> DataFrame:
+        """A file that is cut off, garbled or gone gives no line at all, not even those before the damage."""
+        return self._lines(manifest, months, strict=False)
+
+    def _lines(self, manifest: DataFrame, months: Sequence[Month], strict: bool) -> DataFrame:
         files = manifest.where(in_months(months)).withColumnRenamed("last_modified", "delivered_at")
         size = F.col("size_bytes")
         per_month = files.groupBy(*MONTH_COLUMNS).agg(F.sum(size + _OPEN_COST_BYTES), F.max(size)).collect()
@@ -135,14 +158,14 @@ class CsvArchive:
 
         def unzip(chosen: Column) -> DataFrame:
             spread = files.where(chosen).select("object_key", *_ORIGIN).repartitionById(tasks, task)
-            read_files = partial(_read_files, self.root, self.anonymous)
-            return spread.mapInArrow(read_files, struct(pick(RAW_READING, *_ORIGIN), text=STRING))
+            read_files = partial(_read_files, self.root, self.anonymous, strict)
+            return spread.mapInArrow(read_files, struct(pick(RAW_READING, *_ORIGIN), _BLOCK))
 
         blocks = unzip(size <= _BYTES_PER_TASK)
         if any(largest > _BYTES_PER_TASK for *_, largest in per_month):
             # One task must unzip a whole file, but many can share the work of parsing a huge one.
             blocks = blocks.union(unzip(size > _BYTES_PER_TASK).repartition(tasks, F.xxhash64("text")))
-        return parse_lines(split_lines(blocks, F.col("text")), *_ORIGIN, options=self.options)
+        return parse_lines(split_lines(blocks, F.col("text")), *_ORIGIN, *READ_FAILURE.names, options=self.options)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -210,14 +233,32 @@ def _ahead(request: Callable, names: pa.Array) -> Iterator:
             yield from pool.map(request, group)
 
 
-def _list_prefixes(root: str, anonymous: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _folders_of(months: Collection[Month]) -> frozenset[str]:
+    """The months' folders below that of a station, and the folders of the years that they fill."""
+    whole_years = {f"year={year:04d}" for year, _ in months if all((year, month) in months for month in MONTHS)}
+    return frozenset(whole_years | {f"year={year:04d}/month={month:02d}" for year, month in months if month})
+
+
+def _list_folder(files: fs.FileSystem, folder: str, skipped: frozenset[str]) -> list[fs.FileInfo]:
+    """The files under ``folder``, but not under the ``skipped`` paths. Without any below it, one listing does."""
+    if folder in skipped:
+        return []
+    whole = not any(path.startswith(f"{folder}/") for path in skipped)
+    entries = files.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=whole))
+    below = [] if whole else [_list_folder(files, info.path, skipped) for info in entries if not info.is_file]
+    return [info for info in chain(entries, *below) if info.is_file]
+
+
+def _list_prefixes(
+    root: str, anonymous: bool, skipped: frozenset[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """In a task: the objects under each ``prefix``."""
     files, base = open_folder(root, anonymous)
     schema = to_arrow_schema(ARCHIVE_OBJECT)
 
     def list_prefix(prefix: str) -> list[fs.FileInfo]:
-        folder = fs.FileSelector(f"{base}/{prefix.rstrip('/')}", allow_not_found=True, recursive=True)
-        return [info for info in files.get_file_info(folder) if info.is_file]
+        station = f"{base}/{prefix.partition('year=')[0]}"
+        return _list_folder(files, f"{base}/{prefix.rstrip('/')}", frozenset(station + name for name in skipped))
 
     listings = (listing for batch in batches for listing in _ahead(list_prefix, batch["prefix"]))
     objects = ((info.path[len(base) + 1 :], info.size, info.mtime) for info in chain.from_iterable(listings))
@@ -225,37 +266,58 @@ def _list_prefixes(root: str, anonymous: bool, batches: Iterator[pa.RecordBatch]
         yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
 
-def _read_files(root: str, anonymous: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In a task: each ``object_key`` replaced by blocks of the file's ``text``."""
+def _read_files(
+    root: str, anonymous: bool, strict: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """In a task: each file as blocks of its ``text``, or else as its ``object_key`` and ``error``."""
     files, base = open_folder(root, anonymous)
 
-    def open_file(key: str) -> tuple[str, io.BufferedReader]:
+    def open_file(key: str) -> io.BufferedReader:
         stored = io.BufferedReader(files.open_input_stream(f"{base}/{key}", compression=None), _FIRST_READ_BYTES)
         stored.peek()
-        return key, stored
+        return stored
+
+    def open_early(key: str) -> tuple[str, io.BufferedReader | None]:
+        try:
+            return key, open_file(key)
+        except FileNotFoundError:
+            return key, None
+
+    def blocks_of(key: str, stored: io.BufferedReader | None) -> Iterator[tuple]:
+        try:
+            blocks = _text_blocks(key, stored or open_file(key))
+            # Only its end shows that a file is sound. One that is too large to hold back is read twice.
+            held, is_large = list(islice(blocks, _BATCH_BYTES // _BLOCK_BYTES)), sum(map(len, blocks)) > 0
+        except _DAMAGE as error:
+            if strict:
+                raise OSError(f"cannot read {key}") from error
+            # A line of empty fields carries the report through the parser.
+            return iter([(key, f"{type(error).__name__}: {error}", ",")])
+        return ((None, None, text) for text in (_text_blocks(key, open_file(key)) if is_large else held))
+
+    def with_origin(batch: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
+        rows, *columns = zip(*blocks, strict=True)
+        origin = batch.select(_ORIGIN).take(list(rows)).columns
+        return pa.record_batch([*origin, *[pa.array(c, pa.string()) for c in columns]], _ORIGIN + _BLOCK.names)
 
     for batch in batches:
-        folders = batch.drop_columns("object_key")
-        rows, texts, size = [], [], 0
-        for row, (key, stored) in enumerate(_ahead(open_file, batch["object_key"])):
-            for text in _text_blocks(key, stored):
-                rows.append(row)
-                texts.append(text)
-                size += len(text)
+        gathered, size = [], 0
+        for row, (key, stored) in enumerate(_ahead(open_early, batch["object_key"])):
+            for block in blocks_of(key, stored):
+                gathered.append((row, *block))
+                size += len(block[-1])
                 if size >= _BATCH_BYTES:
-                    yield folders.take(rows).append_column("text", pa.array(texts))
-                    rows, texts, size = [], [], 0
-        if rows:
-            yield folders.take(rows).append_column("text", pa.array(texts))
+                    yield with_origin(batch, gathered)
+                    gathered, size = [], 0
+        if gathered:
+            yield with_origin(batch, gathered)
 
 
 def _text_blocks(key: str, stored: io.BufferedReader) -> Iterator[str]:
     """A file's text after its header, in blocks of whole lines, so that a file may be of any size."""
     with stored:
-        stream = gzip.GzipFile(fileobj=stored) if stored.peek().startswith(_GZIP_MAGIC) else stored
-        try:
-            next((line for line in stream if line.strip()), None)
-            while block := stream.read(_BLOCK_BYTES):
-                yield (block + stream.readline()).decode("utf-8", errors="replace")
-        except (EOFError, OSError, zlib.error) as error:
-            raise OSError(f"cannot read {key}") from error
+        is_zipped = key.endswith(".gz") or stored.peek().startswith(_GZIP_MAGIC)
+        stream = gzip.GzipFile(fileobj=stored) if is_zipped else stored
+        next((line for line in stream if line.strip()), None)
+        while block := stream.read(_BLOCK_BYTES):
+            yield (block + stream.readline()).decode("utf-8", errors="replace")

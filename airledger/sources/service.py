@@ -1,22 +1,21 @@
 """The live catalogue service. Every reply is saved as it came, and tables are derived from the copy."""
 
 import http.client
-import itertools
-import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from airledger.runtime import small_frame
-from airledger.schemas import REPLY, STATION_PAGE
+from airledger.schemas import REPLY
+from airledger.sources.saved_pages import WALK_STATE, SavedPages, record_count
 
 # Sends one request and returns its status and body. Both are None if nothing came back.
 Transport = Callable[[str, Mapping[str, int]], tuple[int | None, str | None]]
@@ -26,6 +25,9 @@ KEY_HEADER = "X-API-Key"
 COUNTRY_PAGE_SIZE = 500
 STATION_PAGE_SIZE = 1000
 
+# Asking again does not help after a client error, unless that is a time-out or a rate limit.
+REFUSALS = frozenset(range(400, 500)) - {408, 429}
+
 
 @dataclass(frozen=True)
 class HttpTransport:
@@ -60,59 +62,38 @@ class CatalogueService:
     attempts: int = 6
     pause_seconds: float = 0.3
     backoff_seconds: float = 2.0
+    refusals: Collection[int] = REFUSALS
 
     def country_replies(self, spark: SparkSession) -> DataFrame:
         """The replies to the one request for all countries."""
-        replies = [reply for reply, _ in self._ask("countries", {"limit": COUNTRY_PAGE_SIZE})]
-        return small_frame(spark, replies, REPLY)
+        return small_frame(spark, self._ask("countries", {"limit": COUNTRY_PAGE_SIZE}), REPLY)
 
-    def station_pages(self, countries: DataFrame) -> DataFrame:
-        """The replies of one walk per ``country_id``. Each action fetches again, so store the result."""
-        schema = to_arrow_schema(STATION_PAGE)
+    def walk(self, countries: DataFrame, saved: SavedPages) -> DataFrame:
+        """Carry on one walk per ``country_id``, and give its ``ending``. Each action fetches what ``saved`` lacks."""
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for country in batch["country_id"].to_pylist():
-                    for reply_id, (page, reply) in enumerate(self._walk(country), start=1):
-                        row = (reply_id, country, country, page, self.page_size, *reply)
-                        yield pa.record_batch([[value] for value in row], schema=schema)
-
-        walks = countries.select("country_id").distinct().repartition(self.connections, "country_id")
-        return walks.mapInArrow(fetch, STATION_PAGE)
-
-    def _walk(self, country: int) -> Iterator[tuple[int, tuple]]:
-        """Each page number with each of its replies, until a page is short or cannot be had."""
-        for page in itertools.count(1):
-            query = {"limit": self.page_size, "countries_id": country, "page": page}
-            records = None
-            for reply, records in self._ask("locations", query):
-                yield page, reply
-            time.sleep(self.pause_seconds)
-            if records is None or records < self.page_size:
-                return
-
-    def _ask(self, resource: str, query: Mapping[str, int]) -> Iterator[tuple[tuple, int | None]]:
-        """Each attempt at a request, with its number of records if it succeeded."""
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+                    yield saved.resume(country, partial(self.ask_page, country))
+
+        walks = countries.select("country_id").dropna().distinct().repartition(self.connections, "country_id")
+        return walks.mapInArrow(fetch, WALK_STATE)
+
+    def ask_page(self, country: int, page: int) -> list[dict]:
+        """The replies to a request for one page, up to the first good one."""
+        asked = {"country_id": country, "page_size": self.page_size}
+        replies = self._ask("locations", {"limit": self.page_size, "countries_id": country, "page": page})
+        rows = [asked | dict(zip(REPLY.names, reply, strict=True), reply_id=time.time_ns()) for reply in replies]
+        time.sleep(self.pause_seconds)
+        return rows
+
+    def _ask(self, resource: str, query: Mapping[str, int]) -> Iterator[tuple]:
+        """Each attempt at a request, until one succeeds or is refused."""
+        wait = 0.0
+        for _ in range(self.attempts):
+            time.sleep(wait)
             status, body = self.transport(resource, query)
-            records = _record_count(body) if status == http.HTTPStatus.OK else None
-            yield (datetime.now(UTC), status, body), records
-            if records is not None or not _may_pass(status):
+            yield datetime.now(UTC), status, body
+            if status in self.refusals or record_count(status, body) is not None:
                 return
-
-
-def _record_count(body: str | None) -> int | None:
-    try:
-        reply = json.loads(body or "")
-    except ValueError:
-        return None
-    if not isinstance(reply, dict):
-        return None
-    return len(reply["results"]) if isinstance(reply.get("results"), list) else 0
-
-
-def _may_pass(status: int | None) -> bool:
-    """Whether a failure is worth another try: a time-out, a cut-off body, a rate limit or a server error."""
-    return status in (None, http.HTTPStatus.OK, http.HTTPStatus.TOO_MANY_REQUESTS) or status >= 500
+            wait = 2 * wait or self.backoff_seconds

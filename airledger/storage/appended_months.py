@@ -4,6 +4,7 @@ Every write goes to a new folder, and a manifest (see ``twins``) names each mont
 readers see a month whole, before or after a change, and what a stopped job left is never read.
 """
 
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from math import ceil
@@ -19,6 +20,8 @@ from airledger.storage.files import remove_folder
 from airledger.storage.parquet import gather
 from airledger.storage.twins import load_manifest, publish
 
+logger = logging.getLogger(__name__)
+
 _APPEND = struct(month=STRING, delivered_on=STRING)
 _ORDER = ["location_id", "datetime"]
 _CONCURRENT_MONTHS = 6
@@ -102,3 +105,5 @@ class AppendedMonths:
         publish(self.spark, self.path, manifest)
         for own in self._made & replaced:
             remove_folder(self.spark, f"{self.path}/{own}")
+        for earlier in sorted(replaced - self._made):
+            logger.warning("%s/%s is from an earlier run; it is no longer read and may be deleted", self.path, earlier)

@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,17 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(resolved)
 
 
-def any_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of some file directly in ``folder`` that is not hidden, if there is one."""
-    files, resolved = _resolve(spark, folder)
-    if not files.exists(resolved):
-        return None
-    entries = files.listStatusIterator(resolved)
-    while entries.hasNext():
-        entry = entries.next()
-        if entry.isFile() and not entry.getPath().getName().startswith((".", "_")):
-            return entry.getPath().toString()
-    return None
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the absolute URI that Spark takes it for."""
+    files, resolved = _resolve(spark, path)
+    return files.makeQualified(resolved).toString()
+
+
+def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """Of the names in ``folder`` that end in ``suffix``, the one that sorts last, if there is any."""
+    files, pattern = _resolve(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/*{suffix}")
+    in_order = files.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
@@ -37,6 +41,27 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole unless it exists, and say whether it was this call that did.
+
+    Of simultaneous callers only one succeeds on HDFS and on local or mounted disks. An object store
+    whose rename is a copy can only tell a caller that comes later.
+    """
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    (files, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    try:
+        if files.getUri().getScheme() != "file":
+            return not files.exists(target) and files.rename(source, target)
+        # A local rename would replace the file that is there. A link refuses to.
+        os.link(*[files.makeQualified(end).toUri().getPath() for end in (source, target)])
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        files.delete(source, False)
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder with all that it holds, if it is there."""
     files, resolved = _resolve(spark, folder)

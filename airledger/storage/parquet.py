@@ -1,13 +1,13 @@
-"""Reading and replacing plain Parquet tables, whole or by partition."""
+"""Reading and replacing plain Parquet tables."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.runtime import small_frame
-from airledger.storage.files import any_file, exists
+from airledger.storage.files import exists
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, base_path: str | None = None) -> DataFrame:
@@ -33,27 +33,3 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """The rows, and a function that gives their number once they are written, without reading them back."""
     written = Observation()
     return rows.observe(written, F.count("*").alias("n_rows")), lambda: written.get["n_rows"]
-
-
-def _partition_folder(path: str, partition_by: Sequence[str], partition: tuple) -> str:
-    """The folder of one partition, as Spark names it."""
-    values = ["__HIVE_DEFAULT_PARTITION__" if value is None else value for value in partition]
-    return "/".join([path, *map("{}={}".format, partition_by, values)])
-
-
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], partitions: Collection[tuple]
-) -> None:
-    """Make ``partitions`` hold exactly ``rows``, and leave all other partitions as they are.
-
-    Spark's dynamic overwrite passes over a partition that gets no row, which would keep whatever
-    was there. A partition in which an old file outlives the write is replaced by an empty dataset.
-    """
-    spark = rows.sparkSession
-    folders = [_partition_folder(path, partition_by, partition) for partition in partitions]
-    old_files = {folder: any_file(spark, folder) for folder in folders}
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, partitionBy=list(partition_by))
-    for folder, old_file in old_files.items():
-        if old_file and exists(spark, old_file):
-            replace_table(small_frame(spark, [], rows.drop(*partition_by).schema), folder)

@@ -3,38 +3,46 @@
 Each part, ``column=value``, has room for two copies, ``copy=0`` and ``copy=1``. A manifest says which
 is live. A writer fills the idle copies and then publishes a new manifest, so a failed write harms
 nothing, a part may be computed from its own live copy, and no part ever takes more than twice its room.
-The manifest has two files as well, so a half-written one leaves the other in force.
+
+Each version of the manifest is a file of its own in ``commits``, which appears whole and only once.
+So of two writers that started from the same version, the second is refused.
 """
 
 import json
 from collections.abc import Mapping
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.runtime import small_frame
-from airledger.storage.files import exists, read_text, write_text
+from airledger.storage.files import create_text, last_name, read_text
 
 # The live copy of each part, by the part's value as text.
 Copies = Mapping[str, int]
 
 
+class StaleWriter(RuntimeError):
+    """Another job has changed what this one was about to replace. Nothing of this change is visible."""
+
+
+def commits_folder(folder: str) -> str:
+    """Where the versions of a manifest lie."""
+    return f"{folder}/commits"
+
+
 def load_manifest(spark: SparkSession, folder: str) -> dict:
     """What was last published in ``folder``, with its ``version``, which is 0 if nothing was."""
-    found = [{"version": 0}]
-    for path in (f"{folder}/_manifest-{number}" for number in (0, 1)):
-        if exists(spark, path):
-            with suppress(json.JSONDecodeError):
-                found.append(json.loads(read_text(spark, path)))
-    return max(found, key=lambda manifest: manifest["version"])
-
-
-def publish(spark: SparkSession, folder: str, manifest: dict) -> None:
-    """Put a changed manifest in force, as the version after the one that it was loaded as."""
-    version = manifest["version"] + 1
-    write_text(spark, f"{folder}/_manifest-{version % 2}", json.dumps(manifest | {"version": version}))
+    name = last_name(spark, commits_folder(folder), ".json")
+    return json.loads(read_text(spark, f"{commits_folder(folder)}/{name}")) if name else {"version": 0}
+
+
+def publish(spark: SparkSession, folder: str, manifest: dict) -> dict:
+    """Put a changed manifest in force as the version after the one that it was loaded as, and return that."""
+    published = manifest | {"version": manifest["version"] + 1}
+    if not create_text(spark, f"{commits_folder(folder)}/{published['version']:012d}.json", json.dumps(published)):
+        raise StaleWriter(f"{folder} has changed since its version {manifest['version']} was read")
+    return published
 
 
 def idle_copy(copies: Copies, part: str) -> int:

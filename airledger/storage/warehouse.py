@@ -1,46 +1,53 @@
-"""The warehouse: five Parquet tables in one folder, and the log of the monthly load.
+"""The warehouse: five Parquet tables and their side tables in one folder, under one manifest (see ``snapshots``).
 
 ::
 
-    countries/  stations/  sensors/                 replaced by every refresh
-    measurements/src_year=Y/src_month=M/            one dataset per archive month
-    enriched/src_year=Y/copy=C/                     replaced a year at a time; see ``twins``
-    load_log/  fetch_audit/
+    countries/  stations/  sensors/  fetch_audit/          replaced whole
+    measurements/kind=K/src_year=Y/src_month=M/            one dataset per archive month and kind
+    enriched/src_year=Y/                                   replaced a year at a time
+    rosters/                                               the stations that each month was loaded for
+    commits/                                               the manifest's versions, which are also the log
 
-Only one job may write to a warehouse at a time.
+The kinds are the ``current`` measurements, those ``withdrawn`` from them, and the ``unreadable`` files.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import schemas
 from airledger.runtime import small_frame
-from airledger.schemas import MONTH_COLUMNS, struct
+from airledger.schemas import ARCHIVE_FOLDER, FOLDER_COLUMNS, LOAD_LOG_ENTRY, LONG, MONTH_COLUMNS, STRING, struct
 from airledger.sources.archive import Month, in_months
-from airledger.storage.parquet import counted, read_or_empty, replace_partitions, replace_table
-from airledger.storage.twins import copy_folder, idle_copy, load_manifest, publish, read_parts
-
-STARTED, COMMITTED = "started", "committed"
-
-_SCHEMAS = {
-    "countries": schemas.COUNTRY,
-    "stations": schemas.STATION,
-    "sensors": schemas.SENSOR,
-    "fetch_audit": schemas.FETCH_AUDIT,
-    "measurements": schemas.MEASUREMENT,
-    "enriched": struct(schemas.ENRICHED_READING, schemas.ARCHIVE_MONTH),
-    "load_log": schemas.LOAD_LOG_ENTRY,
+from airledger.storage.snapshots import COMMITTED, Replacement, Snapshot, history, part_name, part_values
+
+CURRENT, WITHDRAWN, UNREADABLE = KINDS = ("current", "withdrawn", "unreadable")
+MONTH_ROW = struct(schemas.FILED_MEASUREMENT, schemas.READ_FAILURE, kind=STRING)
+
+_DIMENSIONS = {"countries": schemas.COUNTRY, "stations": schemas.STATION, "sensors": schemas.SENSOR}
+_WHOLE_TABLES = _DIMENSIONS | {"fetch_audit": schemas.FETCH_AUDIT}
+_MONTHLY_TABLES = {
+    "measurements": (CURRENT, schemas.MEASUREMENT),
+    "withdrawn": (WITHDRAWN, schemas.FILED_MEASUREMENT),
+    "failed_files": (UNREADABLE, schemas.FAILED_FILE),
 }
+_ENRICHED = struct(schemas.ENRICHED_READING, schemas.ARCHIVE_MONTH)
+_LOG_TIMES = ["logged_at", "listed_at"]
+
+
+def month_part(month: Month, kind: str = CURRENT) -> str:
+    """The part that holds one kind of a month's rows."""
+    return part_name("measurements", kind=kind, src_year=month[0], src_month=month[1])
 
 
 def last_commits(log: DataFrame) -> DataFrame:
     """Per finished month, when it was last committed and up to when that load saw the archive."""
     return (
-        log.to(schemas.LOAD_LOG_ENTRY)
+        log.to(LOAD_LOG_ENTRY)
         .where(F.col("state") == COMMITTED)
         .groupBy(*MONTH_COLUMNS)
         .agg(
@@ -50,89 +57,143 @@ def last_commits(log: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """The tables under ``root``."""
+def _as_log(entries: DataFrame) -> DataFrame:
+    return entries.withColumns({name: F.timestamp_micros(name) for name in _LOG_TIMES}).select(*LOAD_LOG_ENTRY.names)
 
-    spark: SparkSession
-    root: str
 
-    def path(self, table: str) -> str:
-        """The table's folder."""
-        return f"{self.root.rstrip('/')}/{table}"
+class Tables(Snapshot):
+    """The warehouse at one moment. Tables that are read through the same one belong together."""
 
     def read(self, table: str) -> DataFrame:
-        """A stored table. It is an error to read one that no job has written."""
+        """A stored table. It is an error to read an unpartitioned one that no job has written."""
         if table == "enriched":
             return self.enriched()
-        schema = _SCHEMAS[table]
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
+        if table in _MONTHLY_TABLES:
+            kind, schema = _MONTHLY_TABLES[table]
+            return self.read_parts(self.parts_of(part_name("measurements", kind=kind)), schema)
+        return self.spark.read.schema(_WHOLE_TABLES[table]).parquet(self.folder(table))
+
+    def finished_months(self, year: int | None = None) -> set[Month]:
+        """The committed months of one year, or of all. A folder alone may be the remains of a failed write."""
+        folders = map(part_values, self.parts_of(part_name("measurements", kind=CURRENT)))
+        months = {tuple(folder[name] and int(folder[name]) for name in MONTH_COLUMNS) for folder in folders}
+        return {month for month in months if year in (None, month[0])}
+
+    def commits(self) -> DataFrame:
+        """The log entry by which each finished month was last committed."""
+        notes = {month: self.parts[month_part(month)] for month in self.finished_months()}
+        entries = [(*month, COMMITTED, *map(noted.get, [*_LOG_TIMES, "n_rows"])) for month, noted in notes.items()]
+        return _as_log(small_frame(self.spark, entries, struct(LOAD_LOG_ENTRY, logged_at=LONG, listed_at=LONG)))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace an unpartitioned table, and return it as stored."""
-        return replace_table(rows.select(*_SCHEMAS[table].names), self.path(table))
+    def measurements(self, year: int | None = None) -> DataFrame:
+        """The finished months of one year, or of all."""
+        return self.read_parts(sorted(map(month_part, self.finished_months(year))), schemas.MEASUREMENT)
 
-    def load_log(self) -> DataFrame:
-        """What loads have noted so far."""
-        return read_or_empty(self.spark, self.path("load_log"), schemas.LOAD_LOG_ENTRY)
+    def month_rows(self, months: Collection[Month], kinds: Collection[str] = (CURRENT,)) -> DataFrame:
+        """The months' rows with all that is stored of them, their folder and ``kind`` included."""
+        return self.read_parts([month_part(month, kind) for month in months for kind in kinds], MONTH_ROW)
 
-    def import_log(self, entries: DataFrame) -> None:
-        """Carry on from a log that was kept elsewhere. Columns that it lacks are null."""
-        self._append_log(entries.to(schemas.LOAD_LOG_ENTRY))
+    def rosters(self, months: Collection[Month]) -> DataFrame:
+        """The folders that finished months were loaded for, even if those had nothing.
+
+        A month that was stored without a roster has the folders of its rows.
+        """
+        names = {month: self.parts[month_part(month)].get("roster") for month in months}
+        rosters = [self.month_rows([month for month in months if not names[month]]).select(*FOLDER_COLUMNS).distinct()]
+        for name in set(filter(None, names.values())):
+            stored = self.spark.read.schema(ARCHIVE_FOLDER).parquet(f"{self.root}/{name}")
+            rosters.append(stored.where(in_months([month for month in months if names[month] == name])))
+        return reduce(DataFrame.unionByName, rosters)
+
+    def enriched_years(self) -> set[int]:
+        """The years that have an enriched table, even an empty one."""
+        return {int(part_values(part)["src_year"]) for part in self.parts_of("enriched")}
+
+    def enriched(self, year: int | None = None) -> DataFrame:
+        """The enriched readings of one year, or of all, with their archive month."""
+        parts = self.parts_of("enriched") if year is None else [part_name("enriched", src_year=year)]
+        return self.read_parts(parts, _ENRICHED)
 
-    def log(self, state: str, months: Mapping[Month, int | None], listed_at: datetime | None = None) -> None:
-        """Note that the months, with their row counts if known, have reached ``state``."""
-        now = datetime.now(UTC)
-        entries = [(*month, state, now, listed_at, n_rows) for month, n_rows in months.items()]
-        self._append_log(small_frame(self.spark, entries, schemas.LOAD_LOG_ENTRY))
+    def row_counts(self, year: int) -> dict[str, int]:
+        """The rows written to each dimension, and to the year's measurements and enriched table."""
+        return {table: self.n_rows(table) for table in _DIMENSIONS} | {
+            "measurements": sum(self.n_rows(month_part(month)) for month in self.finished_months(year)),
+            "enriched": self.n_rows(part_name("enriched", src_year=year)),
+        }
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """The tables under ``root``. Each reading method takes a ``snapshot`` of its own."""
+
+    spark: SparkSession
+    root: str
+
+    def snapshot(self) -> Tables:
+        """All tables as they are committed now."""
+        return Tables.take(self.spark, self.root)
+
+    def path(self, table: str) -> str:
+        """The folder that now holds an unpartitioned table."""
+        return self.snapshot().folder(table)
+
+    def read(self, table: str) -> DataFrame:
+        """One of the five tables, or ``fetch_audit``, ``withdrawn`` or ``failed_files``."""
+        return self.snapshot().read(table)
 
     def finished_months(self) -> set[Month]:
-        """The months with a commit in the log. A folder alone may be the remains of a failed write."""
-        commits = self.load_log().where(F.col("state") == COMMITTED)
-        return {tuple(month) for month in commits.select(*MONTH_COLUMNS).distinct().collect()}
-
-    def replace_month(self, measurements: DataFrame, month: Month) -> int:
-        """Replace one month's dataset, and return its row count. Different months may be written at the same time."""
-        rows, n_rows = counted(measurements.select(*schemas.MEASUREMENT.names))
-        replace_partitions(rows, self.path("measurements"), MONTH_COLUMNS, [month])
-        return n_rows()
-
-    def replace_months(self, measurements: DataFrame, months: Sequence[Month]) -> dict[Month, int]:
-        """Replace the months' datasets in one pass, and return how many rows each now holds."""
-        path = self.path("measurements")
-        replace_partitions(measurements.select(*schemas.MEASUREMENT.names), path, MONTH_COLUMNS, months)
-        counts = self.read("measurements").where(in_months(months)).groupBy(*MONTH_COLUMNS).count()
-        return dict.fromkeys(months, 0) | {(year, month): n_rows for year, month, n_rows in counts.collect()}
+        """The committed months."""
+        return self.snapshot().finished_months()
 
     def measurements(self, year: int | None = None) -> DataFrame:
         """The finished months of one year, or of all."""
-        months = [month for month in self.finished_months() if year in (None, month[0])]
-        base = self.path("measurements")
-        path = base if year is None else f"{base}/src_year={year}"
-        return read_or_empty(self.spark, path, schemas.MEASUREMENT, base).where(in_months(months))
-
-    def replace_enriched(self, year: int, enriched: DataFrame) -> int:
-        """Replace one year of the enriched table, and return its row count. Until then, readers get the former rows."""
-        path, part = self.path("enriched"), str(year)
-        manifest = load_manifest(self.spark, path)
-        years = manifest.get("years", {})
-        copy = idle_copy(years, part)
-        rows, n_rows = counted(enriched.select(*schemas.ENRICHED_READING.names, "src_month"))
-        replace_table(rows, copy_folder(path, "src_year", part, copy))
-        publish(self.spark, path, manifest | {"years": years | {part: copy}})
-        return n_rows()
-
-    def enriched_years(self) -> set[int]:
-        """The years that have an enriched table, even an empty one."""
-        return set(map(int, load_manifest(self.spark, self.path("enriched")).get("years", {})))
+        return self.snapshot().measurements(year)
 
     def enriched(self, year: int | None = None) -> DataFrame:
         """The enriched readings of one year, or of all, with their archive month."""
-        path = self.path("enriched")
-        years = load_manifest(self.spark, path).get("years", {})
-        wanted = {part: copy for part, copy in years.items() if year in (None, int(part))}
-        return read_parts(self.spark, path, _SCHEMAS["enriched"], "src_year", wanted)
-
-    def _append_log(self, entries: DataFrame) -> None:
-        # One file per append, so that a group of entries appears at once or not at all.
-        entries.coalesce(1).write.mode("append").parquet(self.path("load_log"))
+        return self.snapshot().enriched(year)
+
+    def load_log(self) -> DataFrame:
+        """Each time that a month was ``started``, ``committed`` or ``abandoned``."""
+        events = history(self.spark, self.root).where(F.col("part").startswith(part_name("measurements", kind=CURRENT)))
+        month = {name: F.regexp_extract("part", f"{name}=([^/]*)", 1).try_cast("int") for name in MONTH_COLUMNS}
+        return _as_log(events.withColumns(month))
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace an unpartitioned table, and return it as stored. Until then, readers get the former rows."""
+        self.replace_together({table: rows})
+        return self.read(table)
+
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace unpartitioned tables in one commit, after all of them are written."""
+        with self.snapshot().replacing(tables) as change:
+            for table, rows in tables.items():
+                change.write(table, rows.select(*_WHOLE_TABLES[table].names))
+            change.commit(dict.fromkeys(tables, {}))
+
+    def replace_enriched(self, year: int, enriched: DataFrame, seen: Tables | None = None) -> int:
+        """Replace one year of the enriched table, as of the snapshot ``seen``, and return its row count."""
+        part = part_name("enriched", src_year=year)
+        with (seen or self.snapshot()).replacing([part]) as change:
+            n_rows = change.write(part, enriched.select(*schemas.ENRICHED_READING.names, "src_month"))
+            change.commit({part: {}})
+        return n_rows
+
+    def commit_month(self, change: Replacement, month: Month, kinds: Collection[str], notes: Mapping) -> None:
+        """Switch the given kinds of one month's rows together."""
+        change.commit({month_part(month, kind): notes for kind in kinds})
+
+    def store_roster(self, folders: DataFrame) -> str:
+        """Store the folders that some months are loaded for, under a name for those months to note as ``roster``."""
+        name = f"rosters/{uuid.uuid4().hex}"
+        folders.to(ARCHIVE_FOLDER).write.parquet(f"{self.root}/{name}")
+        return name
+
+    def import_log(self, entries: DataFrame) -> None:
+        """Count the months that a log kept elsewhere has committed as finished. Their rows are not brought along."""
+        tables = self.snapshot()
+        commits = last_commits(entries).select(*MONTH_COLUMNS, *map(F.unix_micros, ("committed_at", "listed_at")))
+        times = {month_part((year, month)): times for year, month, *times in commits.collect()}
+        if new := {part: dict(zip(_LOG_TIMES, times[part], strict=True)) for part in times.keys() - tables.parts.keys()}:
+            with tables.replacing(new) as change:
+                change.commit(new)

@@ -97,6 +97,11 @@ def put_file(root: Path, object_key: str, text: str) -> None:
     path.write_bytes(gzip.compress(text.encode()) if object_key.endswith(".gz") else text.encode())
 
 
+def cut_off(path: Path) -> None:
+    """Damage a file as an upload that broke off would."""
+    path.write_bytes(path.read_bytes()[:-20])
+
+
 def table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 

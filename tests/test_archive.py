@@ -1,15 +1,19 @@
 """Listing and reading the CSV archive. The damaged lines and files are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from airledger.jobs.measurements import months_of
 from airledger.runtime import small_frame
 from airledger.schemas import CSV_READING, FOLDER_COLUMNS, LONG, struct
+from airledger.sources import archive as archive_module
 from airledger.sources.archive import CsvArchive, scan_csv_tree
 from airledger.sources.csv_lines import HEADER, parse_files
-from tests.made_up import START, UG, csv_text, frame, key, line, put_file, tuples
+from tests.made_up import START, UG, csv_text, cut_off, frame, key, line, put_file, tuples
 
 COLUMNS = [*CSV_READING.names, *FOLDER_COLUMNS]
 
@@ -107,7 +111,49 @@ def test_parser_options_are_passed_on(spark, tmp_path):
 
 def test_a_cut_off_gzip_file_is_an_error_and_not_a_silent_loss(spark, tmp_path):
     put_file(tmp_path, key(1, 1), csv_text(*[line(value=number) for number in range(100)]))
-    path = tmp_path / key(1, 1)
-    path.write_bytes(path.read_bytes()[:-20])
+    cut_off(tmp_path / key(1, 1))
     with pytest.raises(PythonException, match="month=01/a.csv.gz"):
         read_all(spark, CsvArchive(str(tmp_path)), 1).count()
+
+
+def test_broken_files_are_reported_and_give_none_of_their_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive_module, "_BLOCK_BYTES", 1000)
+    monkeypatch.setattr(archive_module, "_BATCH_BYTES", 4000)
+    path = {name: tmp_path / key(1, 1, f"{name}.csv.gz") for name in ("cut", "flipped", "gone", "page", "sound")}
+    for name in path:
+        put_file(tmp_path, key(1, 1, f"{name}.csv.gz"), csv_text(*[line(value=number) for number in range(500)]))
+    archive = CsvArchive(str(tmp_path))
+    manifest = archive.find(ids(spark, 1))
+    cut_off(path["cut"])
+    path["flipped"].write_bytes(path["flipped"].read_bytes()[:-8] + bytes(8))
+    path["gone"].unlink()
+    path["page"].write_text("<html>\nBad Gateway\n</html>")
+    rows = archive.read_or_report(manifest, [(2023, 1)])
+    assert tuples(rows.where("error IS NULL"), "value") == [(float(number),) for number in range(500)]
+    reports = tuples(rows.where("error IS NOT NULL"), "object_key", "error")
+    assert [(Path(name).name, error.partition(":")[0]) for name, error in reports] == [
+        ("cut.csv.gz", "EOFError"),
+        ("flipped.csv.gz", "BadGzipFile"),
+        ("gone.csv.gz", "FileNotFoundError"),
+        ("page.csv.gz", "BadGzipFile"),
+    ]
+
+
+@pytest.mark.parametrize("year", [2023, None])
+def test_no_folder_of_a_skipped_month_is_listed(spark, tmp_path, monkeypatch, year):
+    root, log = tmp_path / "archive", tmp_path / "requests"
+    for own_year, month in [(2021, 5), (2022, 5), (2023, 1), (2023, 2), (2023, 3)]:
+        put_file(root, key(1, month, year=own_year), csv_text())
+
+    class Watched:
+        def get_file_info(self, folder):
+            with log.open("a") as requests:
+                print(folder.base_dir.partition("locationid=")[2] + "/**" * folder.recursive, file=requests)
+            return fs.LocalFileSystem().get_file_info(folder)
+
+    watched = Watched()
+    monkeypatch.setattr(archive_module, "open_folder", lambda uri, anonymous: (watched, uri))
+    skip = [(2023, 1), (2023, 3), *[(2022, month) for month in range(1, 13)]]
+    found = tuples(CsvArchive(str(root)).find(ids(spark, 1), year, skip), "src_year", "src_month")
+    assert found == [(2021, 5), (2023, 2)][bool(year) :]
+    assert sorted(log.read_text().split()) == ["1", "1/year=2021/**", "1/year=2023", "1/year=2023/month=02/**"][2 * bool(year) :]

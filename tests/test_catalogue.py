@@ -3,12 +3,14 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from airledger.jobs.catalogue import Fetch, dimension_sizes, refresh_countries, refresh_dimensions
+from airledger.jobs.catalogue import Fetch, dimension_sizes, publish_dimensions, refresh_countries, refresh_dimensions
 from airledger.operators.paging import audit_walks, walk_pages
 from airledger.runtime import small_frame
-from airledger.schemas import REPLY, SENSOR, STATION
+from airledger.schemas import COUNTRY, REPLY, SENSOR, STATION
 from airledger.sources.replies import ServiceError
+from airledger.storage.snapshots import Replacement
 from airledger.storage.warehouse import Warehouse
 from tests.made_up import UG, at, body, frame, pages, records, station, tuples
 
@@ -89,3 +91,41 @@ def test_a_walk_cut_short_is_reported_or_refused(spark, warehouse, caplog):
     with pytest.raises(ServiceError):
         refresh_dimensions(warehouse, fetch_of(spark, pages(1, (1, 503, None))), require_complete=True)
     assert tuples(warehouse.read("stations"), "location_id") == [(1,), (2,)]
+
+
+def publish_numbered(warehouse, number):
+    countries = small_frame(warehouse.spark, [(number, "ES", "Spain")], COUNTRY)
+    publish_dimensions(warehouse, countries, frame(warehouse.spark, "api_stations", [station(number)]))
+
+
+def first_ids(tables):
+    return [row[0] for table in ("countries", "stations", "sensors") for row in tuples(tables.read(table))]
+
+
+def test_readers_get_three_old_tables_wherever_a_refresh_stops(warehouse, monkeypatch):
+    publish_numbered(warehouse, 1)
+    write = Replacement.write
+    for last in ("countries", "stations", "sensors"):
+
+        def write_and_stop(self, part, rows, last=last):
+            write(self, part, rows)
+            if part == last:
+                raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Replacement, "write", write_and_stop)
+            publish_numbered(warehouse, 2)
+        assert first_ids(warehouse.snapshot()) == [1, 1, 10]
+    under_way = warehouse.snapshot()
+    publish_numbered(warehouse, 3)
+    assert first_ids(under_way) == [1, 1, 10] and first_ids(warehouse.snapshot()) == [3, 3, 30]
+
+
+def test_a_write_that_fails_in_a_task_leaves_the_old_rows(warehouse):
+    with pytest.raises(LookupError):
+        warehouse.read("countries")
+    publish_numbered(warehouse, 1)
+    failing = warehouse.read("countries").withColumn("country_name", F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace("countries", failing)
+    assert tuples(warehouse.read("countries")) == [(1, "ES", "Spain")]

@@ -6,7 +6,7 @@ from airledger.cli import API_KEY_VARIABLE, main
 from airledger.runtime import small_frame
 from airledger.schemas import REPLY
 from airledger.storage.warehouse import Warehouse
-from tests.made_up import START, body, csv_text, frame, key, line, pages, put_file, station, tuples
+from tests.made_up import START, body, csv_text, cut_off, frame, key, line, pages, put_file, station, tuples
 
 
 @pytest.fixture
@@ -44,6 +44,23 @@ def test_a_warehouse_is_built_rerun_backfilled_and_reloaded(spark, sources, tmp_
     assert capsys.readouterr().out.count("|ok") == 2
 
 
+def test_broken_files_stop_the_run_until_they_are_skipped(spark, sources, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    output = ["--output", warehouse.root]
+    put_file(tmp_path / "archive", key(1, 1, "broken.csv.gz"), csv_text(line()))
+    cut_off(tmp_path / "archive" / key(1, 1, "broken.csv.gz"))
+    with pytest.raises(SystemExit, match="2023-01 not stored"):
+        main(["etl", *sources, *output])
+    main(["failed", *output])
+    assert "broken.csv.gz|EOFError" in capsys.readouterr().out
+
+    main(["backfill", *sources[2:], *output, "--skip-broken"])
+    warehouse.replace("stations", warehouse.read("stations").replace(False, True))
+    main(["sync", *sources[2:], *output, "--skip-broken"])
+    assert tuples(warehouse.enriched(2023), "location_id") == [(1,), (2,), (7,)]
+    assert warehouse.read("failed_files").count() == 1
+
+
 def test_plans_run_on_what_was_landed(spark, sources, tmp_path):
     main(["land", *sources, str(tmp_path / "landing")])
     main(["run", "reconcile_listing_with_rows", str(tmp_path / "landing"), "--save", str(tmp_path / "report")])

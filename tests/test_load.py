@@ -1,5 +1,6 @@
 """The monthly load, its restarts, and enrichment."""
 
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import pytest
@@ -12,8 +13,9 @@ from airledger.operators.enrichment import enrich
 from airledger.plans import loading, steps
 from airledger.schemas import ENRICHED_READING
 from airledger.sources.archive import CsvArchive, TableArchive
-from airledger.storage.warehouse import COMMITTED, Warehouse
-from tests.made_up import csv_text, frame, key, landing, line, put_file, reading, station, tuples
+from airledger.storage.twins import StaleWriter
+from airledger.storage.warehouse import Warehouse, month_part
+from tests.made_up import START, csv_text, cut_off, frame, key, landing, line, put_file, reading, station, tuples
 
 
 @pytest.fixture
@@ -50,6 +52,21 @@ def data_files(warehouse, tmp_path):
     return set((tmp_path / "warehouse" / "measurements").rglob("part-*"))
 
 
+@contextmanager
+def stopping_at(monkeypatch, stop):
+    """Expect the block to be interrupted as it is about to commit a month."""
+    commit = Warehouse.commit_month
+
+    def stopping(self, change, month, *rest):
+        if month == stop:
+            raise InterruptedError
+        commit(self, change, month, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "commit_month", stopping)
+        yield
+
+
 def test_months_are_loaded_once_and_open_months_wait_for_their_files(warehouse, stations, tmp_path):
     root, monitors = tmp_path / "archive", monitor_ids(stations)
     put_file(root, key(1, 1), csv_text(line(), line("x"), line(2, 3.0, "2023-01-01T00:30:00+01:00"), line(value="n/a")))
@@ -74,27 +91,19 @@ def test_months_are_loaded_once_and_open_months_wait_for_their_files(warehouse,
     assert before < data_files(warehouse, tmp_path)
     assert tuples(measurements.overlooked_rows(warehouse, archive, monitors, 2023)) == [(1, 1), (2, 1), (3, 1)]
 
-    april = {path for path in data_files(warehouse, tmp_path) if path.parent.name == "src_month=4"}
+    april = {path for path in data_files(warehouse, tmp_path) if "src_month=4" in path.parts}
     listed_at, files = datetime.now(UTC), archive.find(monitors)
     reloaded = measurements.reload_stale(warehouse, archive, files, files, listed_at=listed_at)
     assert tuples(reloaded, "src_month", "n_new_files", "n_rows") == [(1, 1, 5), (2, 1, 1), (3, 1, 1)]
-    assert april < data_files(warehouse, tmp_path)
+    assert april and april < data_files(warehouse, tmp_path)
     assert measurements.reload_stale(warehouse, archive, files, files).isEmpty()
 
 
-def test_what_an_interrupted_write_left_is_never_read_and_is_replaced(spark, warehouse, stations, monkeypatch):
-    log = Warehouse.log
-
-    def stop_before_third_month_is_committed(self, state, counts, *rest):
-        if state == COMMITTED and (2023, 3) in counts:
-            raise InterruptedError
-        log(self, state, counts, *rest)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "log", stop_before_third_month_is_committed)
+def test_what_an_interrupted_write_left_is_never_read_and_is_replaced(spark, warehouse, stations, monkeypatch, tmp_path):
+    with stopping_at(monkeypatch, (2023, 3)):
         archive = months(spark, *[(2023, month, 1.0) for month in (1, 2, 3, 4)])
         measurements.load_year(warehouse, archive, monitor_ids(stations), 2023)
-    assert warehouse.read("measurements").count() == 4
+    assert len(data_files(warehouse, tmp_path)) == 4
     assert tuples(warehouse.measurements(2023), "src_month") == [(1,), (2,)]
 
     archive = months(spark, (2023, 1, 2.0), (2023, 3, 2.0), (2023, 4, -1.0))
@@ -116,7 +125,8 @@ def test_a_load_that_stops_in_july_keeps_the_months_before(spark, warehouse, sta
             return super().read(manifest, wanted)
 
     with pytest.raises(InterruptedError):
-        measurements.load_year(warehouse, Watched(rows), monitor_ids(stations), 2023)
+        month_by_month = measurements.LoadOptions(pass_bytes=0)
+        measurements.load_year(warehouse, Watched(rows), monitor_ids(stations), 2023, options=month_by_month)
     assert warehouse.finished_months() == {(2023, month) for month in range(1, 7)}
 
     Watched.broken = False
@@ -126,6 +136,75 @@ def test_a_load_that_stops_in_july_keeps_the_months_before(spark, warehouse, sta
     assert tuples(warehouse.measurements(2023), "src_month", "value") == [(month, month) for month in range(1, 13)]
 
 
+@pytest.mark.parametrize("n_months", [1, 12])
+def test_a_table_is_scanned_twice_however_many_months_it_holds(spark, warehouse, stations, n_months):
+    rows = months(spark, *[(2023, number % n_months + 1, 1.0) for number in range(12)]).rows
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    loaded = measurements.load_pending(warehouse, TableArchive(rows.mapInArrow(count, rows.schema)), monitor_ids(stations))
+    assert len(loaded) == n_months and scanned.value == 2 * 12
+    commits = tuples(warehouse.load_log().where("state = 'committed'"), "logged_at", "src_month")
+    assert [month for _, month in commits] == list(range(1, n_months + 1)) and len(dict(commits)) == n_months
+
+
+def test_one_run_reports_all_broken_files_and_holds_back_only_their_months(warehouse, stations, tmp_path):
+    root, monitors = tmp_path / "archive", monitor_ids(stations)
+    broken = [key(1, 1), key(1, 3), key(3, 1)]
+    for name in [*broken, key(1, 1, "sound.csv.gz"), key(1, 2), key(1, 4)]:
+        put_file(root, name, csv_text(line()))
+    for name in broken:
+        cut_off(root / name)
+    archive, month_by_month = CsvArchive(str(root)), measurements.LoadOptions(pass_bytes=1)
+    with pytest.raises(measurements.BrokenFiles, match="2023-01, 2023-03 not stored"):
+        measurements.load_pending(warehouse, archive, monitors, options=month_by_month)
+    assert warehouse.finished_months() == {(2023, 2), (2023, 4)}
+    assert tuples(warehouse.read("failed_files"), "object_key") == [(name,) for name in broken]
+
+    skipping = measurements.LoadOptions(skip_broken=True)
+    assert measurements.load_pending(warehouse, archive, monitors, options=skipping) == {(2023, 1): 1, (2023, 3): 0}
+    put_file(root, key(1, 3), csv_text(line()))
+    cut_off(root / key(1, 2))
+    files = archive.find(monitors)
+    with pytest.raises(measurements.BrokenFiles, match="2023-02 not stored"):
+        measurements.reload_stale(warehouse, archive, files, files)
+    assert tuples(warehouse.measurements(), "src_month") == [(1,), (2,), (3,), (4,)]
+    assert tuples(warehouse.read("failed_files"), "src_month", "src_location_id") == [(1, 1), (1, 3), (2, 1)]
+
+
+def test_a_reload_that_stops_at_a_commit_leaves_that_month_whole(warehouse, stations, tmp_path, monkeypatch):
+    archive, monitors = CsvArchive(str(tmp_path / "archive")), monitor_ids(stations)
+
+    def deliver(*values):
+        for month in (1, 2):
+            put_file(tmp_path / "archive", key(1, month), csv_text(*[line(value=value) for value in values]))
+
+    deliver(1, 2)
+    measurements.load_pending(warehouse, archive, monitors)
+    reader = warehouse.measurements()
+    deliver(3)
+    files = archive.find(monitors)
+    with stopping_at(monkeypatch, (2023, 2)):
+        measurements.reload_stale(warehouse, archive, files, files)
+    assert tuples(warehouse.measurements(), "src_month", "value") == [(1, 3.0), (2, 1.0), (2, 2.0)]
+    assert tuples(measurements.reload_stale(warehouse, archive, files, files), "src_month", "n_rows") == [(2, 1)]
+    assert tuples(warehouse.measurements(), "value") == [(3.0,), (3.0,)] and reader.count() == 4
+
+
+def test_a_stale_enrichment_is_refused_and_one_of_another_year_loses_nothing(spark, warehouse, stations, countries):
+    rows = enrich(clean(months(spark, (2023, 1, 2.0)).rows), stations, countries)
+    stale = warehouse.snapshot()
+    warehouse.replace_enriched(2023, rows)
+    warehouse.replace_enriched(2022, rows, stale)
+    with pytest.raises(StaleWriter):
+        warehouse.replace_enriched(2023, rows.limit(0), stale)
+    assert tuples(warehouse.enriched(), "src_year") == [(2022,), (2023,)]
+
+
 def test_a_rerun_reports_no_loaded_rows(spark, tmp_path):
     data_dir = landing(tmp_path / "landing", raw_readings=[reading(), reading(value=-1.0)], api_stations=[station(1)])
     output = str(tmp_path / "warehouse")
@@ -152,16 +231,19 @@ def test_a_failed_enrichment_leaves_the_former_year_readable(spark, warehouse, s
         assert warehouse.replace_enriched(2023, stored.withColumn("value", F.col("value") * 10)) == 2
 
 
-def test_verifying_finds_lost_rows_and_unfinished_months(spark, warehouse, stations):
-    archive = months(spark, (2023, 1, 1.0), (2023, 2, 1.0), (2023, 2, 2.0), (2023, 3, -1.0))
-    measurements.load_pending(warehouse, archive, monitor_ids(stations))
-    warehouse.log(COMMITTED, {(2023, 5): None})
-    warehouse.replace_months(clean(months(spark, (2023, 2, 1.0), (2023, 4, 1.0)).rows), [(2023, 2), (2023, 4)])
+def test_verifying_finds_lost_rows_and_unfinished_months(spark, warehouse, stations, monkeypatch):
+    archive = months(spark, (2023, 1, 1.0), (2023, 2, 1.0), (2023, 2, 2.0), (2023, 3, -1.0), (2023, 4, 1.0))
+    with stopping_at(monkeypatch, (2023, 4)):
+        measurements.load_pending(warehouse, archive, monitor_ids(stations))
+    entries = [{"src_year": 2023, "src_month": month, "state": "committed", "logged_at": START} for month in (1, 5)]
+    warehouse.import_log(frame(spark, "load_log", entries))
+    february = warehouse.snapshot().folder(month_part((2023, 2)))
+    clean(archive.rows).select("value").limit(1).write.mode("overwrite").parquet(february)
     assert tuples(measurements.verify_months(warehouse), "src_month", "logged_rows", "stored_rows", "status") == [
         (1, 1, 1, "ok"),
         (2, 2, 1, "differs"),
         (3, 0, 0, "ok"),
-        (4, None, 1, "unfinished"),
+        (4, None, 0, "unfinished"),
         (5, None, 0, "not_counted"),
     ]
 

@@ -77,10 +77,15 @@ def test_merges_repeated_after_a_stop_count_once(table, monkeypatch, function, c
     assert counts_in(table.read("odd")) == {0: 1, 2: 1}
 
 
-def test_a_half_written_manifest_leaves_the_one_before_in_force(table, tmp_path):
+def test_a_half_written_manifest_leaves_the_one_before_in_force(table, monkeypatch):
+    def write_half(spark, path, text):
+        write_text(spark, path, text[: len(text) // 2])
+        raise InterruptedError
+
     add(table, "a", {0: 1, 1: 1})
-    add(table, "b", {1: 1})
-    write_text(table.spark, str(tmp_path / "_manifest-0"), '{"version": 2, "mer')
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("airledger.storage.files.write_text", write_half)
+        add(table, "b", {1: 1})
     assert counts_in(table.read()) == {0: 1, 1: 1}
     add(table, "c", {1: 10})
     add(table, "b", {1: 1})

@@ -4,10 +4,13 @@ import io
 import urllib.error
 import urllib.request
 import urllib.response
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PythonException
 
-from airledger.jobs.catalogue import Fetch, fetch_catalogue, fetch_summary
+from airledger.jobs.catalogue import Fetch, PagesLeft, fetch_catalogue, fetch_summary, visit
+from airledger.operators.paging import audit_walks, walk_pages
 from airledger.sources import service as service_module
 from airledger.sources.archive import CsvArchive
 from airledger.sources.replies import ServiceError
@@ -54,9 +57,68 @@ def test_walks_run_in_tasks_retry_and_are_saved(spark, tmp_path):
     ]
 
 
+class FivePages:
+    """One country whose walk has five pages. Requests are noted in a file, since tasks make them."""
+
+    def __init__(self, tmp_path):
+        self.log, self.folder = tmp_path / "requests", str(tmp_path / "fetch")
+
+    def service(self, dies_at=None, busy_at=None):
+        log, countries = self.log, body({"id": 1, "code": "ES"})
+        full, short = body(station(1), station(2)), body(station(3))
+        log.write_text("")
+
+        def transport(resource, query):
+            page = query.get("page", 0)
+            with log.open("a") as requests:
+                print(page, file=requests)
+            if page == dies_at:
+                raise MemoryError("the executor is gone")
+            return 503 if page == busy_at else 200, {0: countries, 5: short}.get(page, full)
+
+        return quick(transport)
+
+    def asked(self):
+        """The pages that the last service was asked for, with 0 for the countries."""
+        return list(map(int, self.log.read_text().split()))
+
+
+def outcome(fetch):
+    return tuples(audit_walks(walk_pages(fetch.station_pages)), "ending", "n_records", "n_replies")
+
+
+def test_a_fetch_that_stops_at_a_page_resumes_there_until_its_replies_are_used(spark, tmp_path):
+    site = FivePages(tmp_path)
+    with pytest.raises(PythonException, match="the executor is gone"):
+        fetch_catalogue(spark, site.service(dies_at=3), site.folder)
+    assert site.asked() == [0, 1, 2, 3]
+    with pytest.raises(ServiceError):
+        Fetch.saved(spark, site.folder)
+
+    with pytest.raises(InterruptedError), visit(spark, site.service(), site.folder):
+        raise InterruptedError
+    assert site.asked() == [3, 4, 5]
+    assert outcome(fetch_catalogue(spark, site.service(), site.folder)) == [("complete", 9, 5)] and site.asked() == []
+
+    with pytest.raises(PagesLeft), visit(spark, site.service(), site.folder, pages_per_walk=2):
+        pass
+    assert site.asked() == [0, 1, 2]
+    assert [Fetch.saved(spark, site.folder, unfinished).station_pages.count() for unfinished in (False, True)] == [5, 2]
+
+
+def test_a_failed_walk_is_taken_up_again_only_on_request(spark, tmp_path):
+    site = FivePages(tmp_path)
+    for expected in ([0, 1, 2, 2, 2], []):
+        with pytest.raises(InterruptedError), visit(spark, site.service(busy_at=2), site.folder):
+            raise InterruptedError
+        assert site.asked() == expected
+    with visit(spark, site.service(), site.folder, retry_failed=True) as fetch:
+        assert site.asked() == [2, 3, 4, 5] and outcome(fetch) == [("complete", 9, 8)]
+
+
 def test_a_failing_country_request_backs_off_and_stops_the_fetch(spark, tmp_path, monkeypatch):
     waits = []
-    monkeypatch.setattr(service_module.time, "sleep", waits.append)
+    monkeypatch.setattr(service_module, "time", SimpleNamespace(sleep=waits.append))
     service = CatalogueService(scripted((503, "busy"), {}), attempts=4, backoff_seconds=2.0)
     with pytest.raises(ServiceError):
         fetch_catalogue(spark, service, str(tmp_path / "fetch"))
