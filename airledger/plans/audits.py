@@ -1,17 +1,18 @@
 """Audits of the station catalogue, and of the readings against it.
 
-Readings are counted per station before they meet the catalogue, so a busy station is one row in
-every join.
+Readings are counted per station before they meet the catalogue, or look it up, so a busy station is
+no hot key in any join.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import parse_instant
+from airledger.functions.clock import parse_instant, utc_month
 from airledger.functions.quality import rejection_reason
-from airledger.operators.cleaning import valid
+from airledger.operators.cleaning import concentrations, valid
 from airledger.operators.dimensions import pollutant_sensors, sensor_rows, station_countries, station_providers
-from airledger.operators.joins import lookup_groups
+from airledger.operators.drift import distribution_distances
+from airledger.operators.joins import lookup, lookup_groups
 from airledger.operators.paging import audit_walks, walk_pages
 from airledger.operators.versions import READING_KEY, keyed_readings
 from airledger.sources.landing import read_countries, read_raw, read_stations, read_table
@@ -137,3 +138,20 @@ def _repeated_keys(table: str, rows: DataFrame, key: str, content: list[str], re
         "n_variants",
         F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
     )
+
+
+def provider_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each provider's values of a pollutant has moved since the month before.
+
+    A feed that changes its units or fills gaps with a constant can pass every range check, but not
+    this. ``ks_distance`` is a share of the readings, and ``area_distance`` their mean shift in µg/m³.
+    """
+    keys, month, count = ["provider_name", "parameter", "reading_month"], F.col("reading_month"), F.col("count")
+    readings = concentrations(read_raw(spark, data_dir)).withColumn("reading_month", utc_month("datetime"))
+    readings = readings.select("location_id", "parameter", "reading_month", "value")
+    owned = lookup(readings, station_providers(read_stations(spark, data_dir)), ["location_id"])
+    # A count speaks for its own month, and as the previous one for the next.
+    roles = F.stack(F.lit(2), month, count, 0 * count, F.add_months(month, 1), 0 * count, count)
+    both = roles.alias("reading_month", "n_readings", "n_previous")
+    counts = owned.groupBy(*keys, "value").count().select("provider_name", "parameter", "value", both)
+    return distribution_distances(counts, keys, "n_readings", "n_previous")

@@ -63,3 +63,18 @@ DIMENSION_KEY_AUDIT = with_views("""
         (SELECT count(*) FROM v_valid JOIN v_station_countries s USING (location_id)
             WHERE s.country_code = c.country_code)
     FROM v_countries c GROUP BY country_code HAVING count(*) > 1""")
+
+PROVIDER_VALUE_DRIFT = with_views("""
+    WITH owned AS (
+        SELECT provider_name, parameter, (reading_month + to_months(back))::DATE AS reading_month, value, back
+        FROM v_concentrations LEFT JOIN v_station_providers USING (location_id), (VALUES (0), (1)) t(back)),
+    steps AS (
+        SELECT *, coalesce(lead(value) OVER rising - value, 0) AS width,
+            abs(sum(1 - back) OVER rising / sum(1 - back) OVER whole - sum(back) OVER rising / sum(back) OVER whole) AS gap
+        FROM owned
+        WINDOW whole AS (PARTITION BY provider_name, parameter, reading_month),
+            rising AS (PARTITION BY provider_name, parameter, reading_month ORDER BY value))
+    SELECT provider_name, parameter, reading_month,
+        count(*) FILTER (back = 0) AS n_readings, count(*) FILTER (back = 1) AS n_previous,
+        max(gap) AS ks_distance, sum(gap * width) AS area_distance
+    FROM steps GROUP BY ALL HAVING n_readings > 0 AND n_previous > 0""")

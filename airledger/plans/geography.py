@@ -12,6 +12,7 @@ from airledger.operators.cleaning import concentrations, in_mass_units, pollutan
 from airledger.operators.colocation import monitor_targets, side_by_side
 from airledger.operators.components import connected_components, label
 from airledger.operators.dimensions import station_positions
+from airledger.operators.hot_spots import gi_star
 from airledger.operators.joins import lookup
 from airledger.operators.neighbourhoods import neighbour_medians
 from airledger.operators.redundancy import best_twins
@@ -173,3 +174,16 @@ def redundant_stations(spark: SparkSession, data_dir: str, km: float = 50.0, min
     A correlation near 1 means that the station adds little to the network. One without a twin has no stand-in.
     """
     return best_twins(concentrations(read_raw(spark, data_dir)), _positions(spark, data_dir), km, min_hours)
+
+
+def pollution_hot_spots(spark: SparkSession, data_dir: str, km: float = 50.0) -> DataFrame:
+    """Per station, pollutant and month, how far the mean of the stations within ``km`` stands out from the network's.
+
+    One dirty station proves little, but a whole district of them is no chance. A ``z_score`` above 2
+    marks such a hot spot, and one below -2 a clean region.
+    """
+    on = ["parameter", "reading_month"]
+    readings = concentrations(read_raw(spark, data_dir)).withColumn("reading_month", utc_month("datetime"))
+    means = readings.groupBy("location_id", *on).agg(F.avg("value").alias("value"))
+    scored = gi_star(lookup(means, _positions(spark, data_dir).drop("is_monitor"), ["location_id"], "inner"), km, on)
+    return scored.select("location_id", *on, F.col("value").alias("mean_value"), "n_nearby", "nearby_mean", "z_score")

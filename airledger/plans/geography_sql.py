@@ -109,3 +109,15 @@ REDUNDANT_STATIONS = with_views(f"""
     FROM (SELECT DISTINCT location_id, parameter FROM v_hourly JOIN v_positions USING (location_id))
     LEFT JOIN candidates USING (location_id, parameter)
     QUALIFY row_number() OVER (PARTITION BY location_id, parameter ORDER BY round(correlation, 6) DESC, twin_id) = 1""")
+
+POLLUTION_HOT_SPOTS = with_views(f"""
+    WITH means AS (
+        SELECT *, count(*) OVER network AS n, avg(mean_value) OVER network AS m, stddev_pop(mean_value) OVER network AS s
+        FROM (SELECT location_id, parameter, reading_month, avg(value) AS mean_value FROM v_concentrations GROUP BY ALL)
+        JOIN v_positions USING (location_id) WINDOW network AS (PARTITION BY parameter, reading_month)),
+    nearby AS (
+        SELECT a.*, count(*) AS k, avg(b.mean_value) AS nearby_mean
+        FROM means a JOIN means b USING (parameter, reading_month) WHERE {_APART} <= 50 GROUP BY ALL)
+    SELECT location_id, parameter, reading_month, mean_value, k AS n_nearby, nearby_mean,
+        CASE WHEN k < n AND s >= 1e-9 THEN (nearby_mean - m) / s * sqrt(k * (n - 1) / (n - k)) END AS z_score
+    FROM nearby""")

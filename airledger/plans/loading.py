@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import utc_month
-from airledger.jobs import catalogue, etl, exports, measurements
+from airledger.jobs import catalogue, etl, exports, measurements, monitor_sync
 from airledger.operators.dimensions import monitor_ids
 from airledger.operators.enrichment import in_folders_of
 from airledger.operators.paging import for_countries, walk_pages
@@ -134,6 +134,20 @@ def reenrich_after_station_refresh(
     return owners.agg(F.count("*").alias("n_rows"), F.count_distinct("location_id").alias("n_stations"))
 
 
+def sync_store_with_monitors(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Load a year for the landed monitors, then bring its months in line with the stations of the later fetch.
+
+    New monitors get their past readings, and those of former monitors move to a side table. The report
+    has each station's ``change``, and its stored rows per month before and after.
+    """
+    warehouse, archive = with_landed_dimensions(spark, data_dir, output), TableArchive(read_raw(spark, data_dir))
+    measurements.load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), year)
+    catalogue.refresh_stations(warehouse, _fetched_records(warehouse, data_dir))
+    return monitor_sync.sync_monitors(warehouse, archive, year).drop("src_year")
+
+
 def publish_by_country_and_month(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:

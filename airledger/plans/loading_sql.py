@@ -58,3 +58,13 @@ PUBLISH_BY_COUNTRY_AND_MONTH = with_views("""
     SELECT country_code, date_trunc('month', instant)::DATE AS reading_month, count(*) AS n_rows,
         count(DISTINCT location_id) AS n_stations, min(instant) AS first_time, max(instant) AS last_time
     FROM v_enriched WHERE src_year = 2023 GROUP BY ALL""")
+
+SYNC_STORE_WITH_MONITORS = with_views("""
+    WITH labelled AS (
+        SELECT src_location_id, src_month, src_location_id IN (FROM v_monitors) AS was,
+            (SELECT bool_or(is_monitor IS TRUE) FROM v_fetched_stations s WHERE s.location_id = src_location_id) AS now
+        FROM v_valid WHERE src_year = 2023 AND src_month BETWEEN 1 AND 12)
+    SELECT src_location_id, src_month,
+        CASE WHEN NOT was THEN 'added' WHEN NOT now THEN 'withdrawn' ELSE 'kept' END AS change,
+        count(*) FILTER (was) AS rows_before, count(*) FILTER (now IS NOT FALSE) AS rows_after
+    FROM labelled WHERE was OR now GROUP BY ALL""")

@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import hour_start
+from airledger.functions.clock import hour_start, utc_date
 from airledger.models import faults, fine_particles, forecasts, profiles, source_factors
+from airledger.operators.change_points import steady_periods
 from airledger.operators.cleaning import concentrations
 from airledger.operators.crowding import by_crowding
 from airledger.operators.dimensions import station_positions
 from airledger.operators.quantiles import SIZE, with_rank
-from airledger.operators.series import hourly_matrix, hourly_means
+from airledger.operators.series import STATION_SERIES, hourly_matrix, hourly_means
 from airledger.plans.limits import PM10_DAILY_LIMIT
 from airledger.runtime import materialize
 from airledger.sources.landing import read_raw, read_stations
@@ -93,3 +94,13 @@ def pollution_source_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = hourly_matrix(concentrations(read_raw(spark, data_dir), parameters), parameters).dropna()
     cases = materialize(hours.withColumn("hour_start", hour_start(F.col("hour"))))
     return source_factors.fit(cases, parameters).split(cases, ["location_id", "hour_start"])
+
+
+def level_change_points(spark: SparkSession, data_dir: str, min_days: int = 7, penalty: float = 2.0) -> DataFrame:
+    """Each station's daily levels of a pollutant, cut into the periods of steady level that explain them best.
+
+    A ``period_start`` dates an abrupt change, such as a traffic ban or a new instrument. A period has
+    at least ``min_days``, and a cut must lower the squared error of the log levels by ``penalty``.
+    """
+    days = concentrations(read_raw(spark, data_dir)).groupBy(*STATION_SERIES, utc_date("datetime").alias("reading_date"))
+    return steady_periods(days.agg(F.avg("value").alias("level")), STATION_SERIES, min_days, penalty)

@@ -1,19 +1,27 @@
 """Tables that are derived from the archive and kept in shape as files go on arriving."""
 
 import uuid
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.jobs.daily_summary import DailySummary
-from airledger.operators.cleaning import clean
+from airledger.jobs.reading_history import ReadingHistory
+from airledger.operators.cleaning import clean, sensor_readings
 from airledger.operators.validated import validated_hours
 from airledger.plans.shared import table_folder
 from airledger.schemas import MONTH_COLUMNS
 from airledger.sources.csv_lines import parse_files
-from airledger.sources.landing import read_late_files, read_raw
+from airledger.sources.landing import read_late_files, read_raw, read_table
 from airledger.storage.appended_months import AppendedMonths
 from airledger.storage.parquet import replace_table
+from airledger.storage.snapshots import COMMITTED
+from airledger.storage.tiered_readings import SERIES, TieredReadings
+
+# For each run, the dates before which readings are kept by day and by hour.
+AGEING_RUNS = ((date(2023, 3, 1), date(2023, 9, 1)), (date(2023, 6, 1), date(2023, 12, 1)))
 
 
 def build_validated_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,3 +63,38 @@ def compact_measurements(spark: SparkSession, data_dir: str, output: str | None
         F.size(F.collect_set("file")).cast("long").alias("n_files"),
     )
     return compacted.join(described, MONTH_COLUMNS)
+
+
+def downsample_old_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: Sequence[tuple[date, date]] = AGEING_RUNS
+) -> DataFrame:
+    """Store the pollutant readings unless the store has rows, age it run by run, and describe each series' months.
+
+    Old readings are asked for by month or year, and need far fewer rows for that: ``n_stored`` shrinks,
+    while the count, mean and extremes stay those of the original readings.
+    """
+    store = TieredReadings(spark, table_folder(spark, output, "tiered_readings"))
+    if store.read().isEmpty():
+        store.append(sensor_readings(read_raw(spark, data_dir)))
+    for daily_before, hourly_before in runs:
+        store.age(daily_before, hourly_before)
+    return store.read().groupBy(*SERIES, F.col("month").cast("date").alias("reading_month"), "tier").agg(
+        F.count("*").alias("n_stored"),
+        F.sum("n_readings").alias("n_readings"),
+        (F.sum("total") / F.sum("n_readings")).alias("mean_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
+
+
+def reproduce_past_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of each reading, and give each logged commit's monthly station means, then and now.
+
+    The difference shows how much a month still moves after it is committed: through late readings,
+    and through the ``n_revised`` ones whose value has changed since.
+    """
+    history = ReadingHistory(spark, table_folder(spark, output, "reading_history"))
+    history.record(read_raw(spark, data_dir))
+    commits = read_table(spark, data_dir, "load_log").where(F.col("state") == COMMITTED)
+    reports = commits.select("entry_id", *MONTH_COLUMNS, "logged_at").toDF("entry_id", "year", "month", "known_at")
+    return history.station_means(reports)

@@ -49,3 +49,25 @@ COMPACT_MEASUREMENTS = with_views("""
         count(DISTINCT location_id) AS n_stations, min(instant) AS first_time, max(instant) AS last_time,
         ceil(count(*) / 1000000)::BIGINT AS n_files
     FROM v_valid GROUP BY ALL""")
+
+DOWNSAMPLE_OLD_READINGS = with_views("""
+    SELECT sensors_id, parameter, units, reading_month, tier,
+        CASE tier WHEN 'daily' THEN count(DISTINCT reading_date) WHEN 'hourly' THEN count(DISTINCT hour_start)
+            ELSE count(*) END AS n_stored,
+        count(*) AS n_readings, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
+    FROM (
+        SELECT *, CASE WHEN instant < '2023-06-01' THEN 'daily' WHEN instant < '2023-12-01' THEN 'hourly'
+            ELSE 'raw' END AS tier
+        FROM v_sensor_readings)
+    GROUP BY sensors_id, parameter, units, reading_month, tier""")
+
+REPRODUCE_PAST_REPORTS = with_views("""
+    SELECT entry_id, location_id, parameter, count(earlier) AS n_then, avg(earlier) AS mean_then,
+        count(*) AS n_now, avg(latest) AS mean_now, count(*) FILTER (earlier <> latest) AS n_revised
+    FROM (
+        SELECT entry_id, location_id, sensors_id, parameter, instant,
+            last(value ORDER BY delivered_at, value) FILTER (epoch_us(delivered_at) <= epoch_us(logged_at)) AS earlier,
+            last(value ORDER BY delivered_at, value) AS latest
+        FROM v_concentrations JOIN load_log l ON l.src_year = year(instant) AND l.src_month = month(instant)
+        WHERE sensors_id IS NOT NULL AND state = 'committed' GROUP BY ALL)
+    GROUP BY ALL""")

@@ -34,6 +34,9 @@ ROUTED = [
     "colocated_sites",
     "regional_smog_events",
     "stream_enrich_readings",
+    "sync_store_with_monitors",
+    "provider_value_drift",
+    "pollution_hot_spots",
 ]
 
 CASES = [

@@ -1,16 +1,20 @@
-"""Validated hours, the refreshed daily summary and compaction, against rows worked out by hand."""
+"""Validated hours, the daily summary, compaction, ageing and the history, against rows worked out by hand."""
 
 from datetime import date
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.jobs.daily_summary import DailySummary
+from airledger.jobs.reading_history import ReadingHistory, current_at
 from airledger.operators.cleaning import clean
 from airledger.operators.validated import validated_hours
 from airledger.schemas import MEASUREMENT
 from airledger.storage.appended_months import AppendedMonths
+from airledger.storage.snapshots import Replacement
+from airledger.storage.tiered_readings import TieredReadings
 from tests.compare import assert_same_rows
 from tests.made_up import at, frame, reading, tuples
 
@@ -78,3 +82,53 @@ def test_a_stopped_compaction_changes_nothing_and_earlier_runs_files_stay(spark,
     store.compact()
     assert len(store.read().inputFiles()) == 1 and store.read().count() == 39
     assert len(store.retired()) == 1 and all(path.exists() for path in appends)
+
+
+def tiers(store):
+    return tuples(store.read(), "datetime", "tier", "n_readings", "total", "min_value", "max_value")
+
+
+def test_readings_age_through_the_tiers_and_are_counted_once_after_a_stop(spark, tmp_path, monkeypatch):
+    store = TieredReadings(spark, str(tmp_path))
+    store.append(clean(frame(spark, "raw_readings", [reading(at(hour), hour) for hour in (0.0, 0.5, 1.0, 24.0, 48.0)])))
+    store.age(date(2023, 1, 1), date(2023, 3, 16))
+    once = [(at(0), "hourly", 2, 0.5, 0.0, 0.5), (at(1), "hourly", 1, 1.0, 1.0, 1.0)]
+    once += [(at(hour), "raw", 1, hour, hour, hour) for hour in (24, 48)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Replacement, "commit", stop)
+        store.age(date(2023, 3, 16), date(2023, 3, 17))
+    assert tiers(store) == once
+
+    assert store.age(date(2023, 3, 16), date(2023, 3, 17)) == []
+    assert tiers(store) == [(at(0), "daily", 3, 1.5, 0.0, 1.0), (at(24), "hourly", 1, 24, 24, 24), once[-1]]
+    files = set(tmp_path.rglob("*"))
+    assert len([path for path in files if path.suffix == ".parquet"]) == len(store.read().inputFiles())
+    store.age(date(2023, 3, 16), date(2023, 3, 17))
+    store.age(date(2023, 1, 1), date(2023, 3, 16))
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_late_reading_joins_its_summary_and_earlier_runs_files_stay(spark, tmp_path):
+    for value in (1.0, 5.0):
+        store = TieredReadings(spark, str(tmp_path))
+        store.append(clean(frame(spark, "raw_readings", [reading(at(value), value, units=None)])))
+        left = store.age(date(2024, 1, 1), date(2023, 1, 1))
+    assert tiers(store) == [(at(0), "daily", 2, 6.0, 1.0, 5.0)]
+    assert len(left) == 1 and spark.read.parquet(*left).first()["total"] == 1.0
+
+
+def test_versions_get_their_periods_in_whatever_order_they_are_recorded(spark, tmp_path):
+    history = ReadingHistory(spark, str(tmp_path))
+    for delivery in ([(30, 1.0), (30, 2.0), (90, 2.0)], [(60, 7.0), (30, 2.0)]):
+        history.record(frame(spark, "raw_readings", [reading(value=v, delivered_at=at(hour)) for hour, v in delivery]))
+    periods = [(at(30), at(60), 2.0), (at(60), at(90), 7.0), (at(90), None, 2.0)]
+    assert tuples(history.read(), "valid_from", "valid_to", "value") == periods
+    assert tuples(history.read().where(current_at(F.lit(at(60)))), "value") == [(7.0,)]
+
+    entries = [{"entry_id": hour, "src_year": 2023, "src_month": 3, "logged_at": at(hour)} for hour in (29, 30, 89)]
+    reports = frame(spark, "load_log", entries).drop("state").toDF("entry_id", "year", "month", "known_at")
+    assert tuples(history.station_means(reports).drop("location_id", "parameter")) == [
+        (29, 0, None, 1, 2.0, 0),
+        (30, 1, 2.0, 1, 2.0, 0),
+        (89, 1, 7.0, 1, 2.0, 1),
+    ]
