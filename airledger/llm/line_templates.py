@@ -2,20 +2,22 @@
 
 The tree is that of Drain (He et al., 2017): a line's token count and leading tokens lead to a leaf.
 Drain then merges lines one after the other. Here a leaf's lines are generalised by counting, which
-does not depend on their order: a field is constant if enough texts have the same value there, and
-variable otherwise. Everything is DataFrame functions, and only hashes of lines and tokens are shuffled.
+does not depend on their order: a line's variable fields are those whose value the fewest of the
+leaf's different lines have in that place.
+
+Everything is DataFrame functions. Lines are shuffled once, by leaf, and are counted token by token
+where they land. So what is shuffled grows with the corpus, not with how many lines share a leaf.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import lookup
 from airledger.runtime import materialize, scratch
 
 _TEXT_KEY = ["text_hash", "text_bytes"]
-_LINE_KEY = [*_TEXT_KEY, "line_no", "leaf", "n_tokens"]
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _DIGIT_OR_ODD_SPACE = r"[0-9\t-\r]"
 _WILDCARD = "<*>"
@@ -25,15 +27,13 @@ _WILDCARD = "<*>"
 class TemplateTree:
     """How lines are parsed, and when a template recurs.
 
-    ``depth`` leading tokens and the token count choose a leaf. Each other token is a field. A line
-    with over ``max_fields`` of them is also read as that many wider fields, so that words which vary
-    together, such as a first and a last name, count as one value. A line fits its template if
-    ``similarity`` of its tokens are constant, and a template recurs if ``min_texts`` different texts have it.
-    Lines of over ``long_tokens`` tokens do not match by chance, so for them ``min_texts_long`` are enough.
+    ``depth`` leading tokens and the token count choose a leaf. A line's template keeps the share
+    ``similarity`` of its tokens that are commonest in the leaf, and any that are just as common. A
+    template recurs if ``min_texts`` different texts have it. Lines of over ``long_tokens`` tokens do
+    not match by chance, so for them ``min_texts_long`` are enough.
     """
 
     depth: int = 2
-    max_fields: int = 16
     similarity: float = 0.8
     min_texts: int = 3
     long_tokens: int = 50
@@ -47,100 +47,85 @@ def _with_text_key(documents: DataFrame, *columns: Column | str) -> DataFrame:
     return documents.select(*columns, text.alias("text"), F.inline(F.array(key)))
 
 
-def _split(line: Column, separator: str = r"\s+") -> Column:
-    return F.array_remove(F.split(line, separator), "")
-
-
-def _tokens(line: Column) -> Column:
-    """A line's tokens, with a wildcard for each that holds a digit."""
+def _normalised(line: Column) -> Column:
+    """A line's tokens between single blanks, with a wildcard for each that holds a digit."""
     # A line that is mostly numbers is data. Masking them would make all rows of all tables alike.
     is_prose = 2 * F.regexp_count(line, F.lit(_TOKEN_WITH_DIGIT)) <= F.regexp_count(line, F.lit(r"\S++"))
     masked = F.when(is_prose, F.regexp_replace(line, _TOKEN_WITH_DIGIT, _WILDCARD)).otherwise(line)
-    # Splitting at one character needs no pattern, and does for most lines.
-    return F.when(line.rlike(_DIGIT_OR_ODD_SPACE), _split(masked)).otherwise(_split(line, " "))
+    is_untidy = line.rlike(_DIGIT_OR_ODD_SPACE) | line.contains("  ")
+    return F.trim(F.when(is_untidy, F.regexp_replace(masked, r"\s+", " ")).otherwise(line))
 
 
 def _parse(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """One row per line, with its ``leaf`` and the hashes of its ``tokens``."""
-    texts = _with_text_key(documents, F.col("doc_id").cast("long"))
+    """One row per ``line`` that is not blank, with its ``n_tokens`` and ``leaf``. No line is split yet."""
+    texts, line = _with_text_key(documents, F.col("doc_id").cast("long")), F.col("line")
     lines = texts.select("doc_id", *_TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    tokens, count = F.col("tokens"), F.size("tokens")
-    lines = lines.withColumn("tokens", _tokens(F.col("line")))
-    leaf = F.xxhash64(count, F.slice(tokens, 1, tree.depth))
-    parsed = count.alias("n_tokens"), leaf.alias("leaf"), F.transform(tokens, lambda token: F.hash(token)).alias("tokens")
-    return lines.select("doc_id", *_TEXT_KEY, "line_no", *parsed)
+    lines = lines.withColumn("line", F.explode(F.array(_normalised(line)))).where(line != "")
+    n_tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+    counted = lines.withColumn("n_tokens", F.explode(F.array(n_tokens)))
+    return counted.withColumn("leaf", F.xxhash64("n_tokens", F.substring_index(line, " ", tree.depth)))
 
 
-def _field_width(count: Column, tree: TemplateTree) -> Column:
-    return F.greatest(F.ceil((count - tree.depth) / tree.max_fields), F.lit(1)).cast("int")
+def _fields(lines: DataFrame) -> DataFrame:
+    """One row per token of each line, as the hash of its leaf, place and value."""
+    named = lines.withColumn("line_id", F.explode(F.array(F.xxhash64("line"))))
+    tokens = named.select("leaf", "line_id", "n_tokens", F.posexplode(F.split("line", " ")))
+    return tokens.select("leaf", "line_id", "n_tokens", F.xxhash64("leaf", "pos", "col").alias("field"))
 
 
-def _texts_needed(tree: TemplateTree) -> Column:
-    is_long = F.col("n_tokens") > tree.long_tokens
-    return F.when(is_long, min(tree.min_texts_long, tree.min_texts)).otherwise(tree.min_texts)
+def _counted_in_place(lines: DataFrame) -> DataFrame:
+    """The fields that several different ``lines`` have. Every step after the first finds its rows in its own task."""
+    distinct = lines.repartition("leaf").distinct().withColumn("lines", F.count("*").over(Window.partitionBy("leaf")))
+    fields = _fields(distinct.where(F.col("lines") > 1))
+    return fields.withColumn("lines", F.count("*").over(Window.partitionBy("field", "leaf"))).where(F.col("lines") > 1)
 
 
-def _recurring(rows: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
-    """The values of ``key`` that enough ``texts`` have, with the hash of the text of the smallest id among them."""
-    texts = rows.groupBy(key, _texts_needed(tree).alias("needed"), "text_hash")
-    texts = texts.agg(F.coalesce(F.min("doc_id"), F.lit(2**63 - 1)).alias("doc_id"))
-    first = F.min_by("text_hash", F.col("doc_id").cast("decimal(19, 0)") * 2**32 + F.pmod("text_hash", F.lit(2**32)))
-    counted = texts.groupBy(key, "needed").agg(F.count("*").alias("texts"), first.alias("first_text"))
-    return materialize(counted.where(F.col("texts") >= F.col("needed")).drop("needed"))
+def _counted_across_tasks(lines: DataFrame) -> DataFrame:
+    """``_counted_in_place`` for leaves that are too large for a task."""
+    fields = materialize(_fields(lines.distinct()))
+    shared = fields.groupBy("field").agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
+    return lookup(fields, materialize(shared), ["field"], "inner")
 
 
-def _variable_tokens_allowed(tree: TemplateTree) -> Column:
-    return F.floor((1 - tree.similarity) * F.col("n_tokens") + 1e-9).cast("int")
+def _generalised(shared: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``line_id, template``. A line with too few ``shared`` fields gets no row, for no other can have its template."""
+    commonest_first = F.sort_array(F.collect_list(F.struct("lines", "field")), asc=False)
+    lines = shared.groupBy("leaf", "line_id", "n_tokens").agg(commonest_first.alias("fields"))
+    n_constant = F.greatest(F.ceil(tree.similarity * F.col("n_tokens") - 1e-9), F.lit(1)).cast("int")
+    fitting = lines.withColumn("bar", F.try_element_at("fields", n_constant)["lines"]).dropna(subset="bar")
+    constant = F.filter("fields", lambda field: field["lines"] >= F.col("bar"))
+    return fitting.select("line_id", F.xxhash64(constant["field"]).alias("template"))
 
 
-def _candidates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``lines`` without those of over ``max_fields`` fields that cannot have a recurring template.
-
-    Of one more piece than a line may have variable tokens, one is constant throughout, and so recurs
-    wherever the template does. Only lines with such a piece need counting token by token.
-    """
-    count, piece, allowed = F.col("n_tokens"), F.col("piece"), _variable_tokens_allowed(tree)
-    is_wide, width = _field_width(count, tree) > 1, F.floor((count - tree.depth) / (allowed + 1)).cast("int")
-    value = F.xxhash64("leaf", piece, F.slice("tokens", tree.depth + 1 + piece * width, width))
-    pieces = lines.where(is_wide).withColumn("piece", F.explode(F.sequence(F.lit(0), allowed)))
-    pieces = pieces.select(*_LINE_KEY, "doc_id", value.alias("value"))
-    shared = lookup(pieces, _recurring(pieces, "value", tree).select("value"), ["value"], "left_semi")
-    shared = materialize(shared.select(*_TEXT_KEY, "line_no").distinct())
-    return lines.where(~is_wide).unionByName(lookup(lines.where(is_wide), shared, shared.columns, "left_semi"))
-
-
-def _fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """One row per field of either ``width``, with its ``size``. Even the shortest line has one, empty, field."""
-    count, width, start, first = F.col("n_tokens"), F.col("width"), F.col("start"), F.lit(tree.depth + 1)
-    fields = lines.withColumn("width", F.explode(F.array_distinct(F.array(F.lit(1), _field_width(count, tree)))))
-    fields = fields.withColumn("start", F.explode(F.sequence(first, F.greatest(count, first), width)))
-    slot = F.xxhash64("leaf", width, start, F.slice("tokens", start, width)).alias("slot")
-    return fields.select(*_LINE_KEY, "doc_id", width, F.least(width, count - start + 1).alias("size"), slot)
+def _templates(lines: DataFrame, sizes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``_generalised`` for all leaves. Those over a shuffle partition's fair share, and so few, are spread out."""
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = (sizes.agg(F.sum("n_tokens")).first()[0] or 0) / partitions
+    large = sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("size")).where(F.col("size") > fair_share)
+    is_crowded = F.col("leaf").isin(crowded := [leaf for leaf, _ in large.collect()])
+    templates = _generalised(_counted_in_place(lines.where(~is_crowded)), tree)
+    if crowded:
+        templates = templates.union(_generalised(_counted_across_tasks(lines.where(is_crowded)), tree))
+    return materialize(templates)
 
 
 def _lines_to_drop(documents: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """``dropped``: the numbers of each distinct text's lines that have a recurring template."""
-    lines = materialize(_parse(documents, tree)).where(F.col("n_tokens") > 0)
-    busy = lookup(lines, _recurring(lines, "leaf", tree).select("leaf"), ["leaf"], "left_semi")
-    busy = materialize(busy.groupBy(*_LINE_KEY, "tokens").agg(F.min("doc_id").alias("doc_id")))
-
-    fields = _fields(_candidates(busy, tree), tree)
-    constant = lookup(fields, _recurring(fields, "slot", tree).drop("first_text"), ["slot"])
-    # A value that two of many texts share would split their template, so a long line gets one for either bar.
-    bars = F.array_distinct(F.array(_texts_needed(tree), F.lit(tree.min_texts)))
-    constant = constant.withColumn("bar", F.explode(bars))
-    is_constant = F.col("texts") >= F.col("bar")
-    templates = constant.groupBy(*_LINE_KEY, "doc_id", "width", "bar").agg(
-        F.bit_xor(F.when(is_constant, F.col("slot"))).alias("template"),
-        F.sum(F.when(is_constant, 0).otherwise(F.col("size"))).alias("variable"),
-    )
-    fitting = templates.where(F.col("variable") <= _variable_tokens_allowed(tree))
-    fitting = materialize(fitting.withColumn("template", F.xxhash64("leaf", "template")))
-
-    recurring = lookup(fitting, _recurring(fitting, "template", tree), ["template"], "inner")
+    lines = _parse(documents, tree)
+    places = materialize(lines.withColumn("line_id", F.xxhash64("line")).drop("line"))
+    uses = lookup(places, _templates(lines.select("leaf", "n_tokens", "line"), places, tree), ["line_id"])
+    is_long = F.col("n_tokens") > tree.long_tokens
+    needed = F.when(is_long, min(tree.min_texts_long, tree.min_texts)).otherwise(tree.min_texts).alias("needed")
+    uses = uses.select("doc_id", *_TEXT_KEY, "line_no", F.coalesce("template", "line_id").alias("template"), needed)
+
+    texts = uses.groupBy("template", "needed", "text_hash").agg(F.min("doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))["text_hash"]
+    templates = texts.groupBy("template", "needed").agg(F.count("*").alias("texts"), first.alias("first_text"))
+    recurring = materialize(templates.where(F.col("texts") >= F.col("needed")).select("template", "first_text"))
+    dropped = lookup(uses, recurring, ["template"], "inner")
     if keep_first:
-        recurring = recurring.where(F.col("text_hash") != F.col("first_text"))
-    return recurring.groupBy(*_TEXT_KEY).agg(F.collect_set("line_no").alias("dropped"))
+        dropped = dropped.where(F.col("text_hash") != F.col("first_text"))
+    return dropped.groupBy(*_TEXT_KEY).agg(F.collect_set("line_no").alias("dropped"))
 
 
 def drop_recurring_lines(
@@ -150,9 +135,10 @@ def drop_recurring_lines(
 
     Tokens that hold a digit are variable from the start, unless they make up most of their line.
     With ``keep_first``, the text of the smallest id keeps a template, so that the corpus loses no
-    passage altogether; null ids come last. Exact copies count as one text and are treated alike.
-    Blank lines stay, a null text stays null, and a text that loses every line becomes empty. A column
-    that is already named ``n_dropped_lines`` is replaced.
+    passage altogether; null ids come last, and of texts that share an id the one with the least hash
+    is first. Exact copies count as one text and are treated alike. Blank lines stay, a null text stays
+    null, a text that loses every line becomes empty, and no rows give no rows. Texts and lines may be
+    of any length. A column that is already named ``n_dropped_lines`` is replaced.
     """
     with scratch(documents.sparkSession) as keep:
         dropped = keep(_lines_to_drop(documents, tree, keep_first))

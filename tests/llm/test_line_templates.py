@@ -1,83 +1,70 @@
 """Recurring lines, on hand-made cases and against counting in plain Python."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
+from airledger.llm import queries
 from airledger.llm.line_templates import TemplateTree, drop_recurring_lines
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.made_up import tuples
+from tests.sessions import session_with
 
 
 def plain_template_dedup(rows, tree, keep_first):
+    """Every token of every line is counted, with nothing filtered out first."""
+
     def parse(line):
         tokens = line.split()
         masked = ["<*>" if any(map(str.isdigit, token)) else token for token in tokens]
-        tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
-        return (len(tokens), *tokens[: tree.depth]), tuple(tokens)
-
-    def needed(line):
-        return tree.min_texts_long if len(line.split()) > tree.long_tokens else tree.min_texts
-
-    def allowed(line):
-        return int((1 - tree.similarity) * len(line.split()) + 1e-9)
-
-    def widths(line):
-        return {1, max(-((tree.depth - len(line.split())) // tree.max_fields), 1)}
-
-    def fields(line, width):
-        leaf, tokens = parse(line)
-        return [(leaf, width, at, tokens[at : at + width]) for at in range(tree.depth, len(tokens), width)]
+        return tuple(masked if 2 * masked.count("<*>") <= len(tokens) else tokens)
 
-    def pieces(line):
-        return fields(line, max((len(line.split()) - tree.depth) // (allowed(line) + 1), 1))[: allowed(line) + 1]
+    def fields(tokens):
+        return [(len(tokens), tokens[: tree.depth], at, token) for at, token in enumerate(tokens)]
 
-    def texts_by(keys):
-        texts = defaultdict(list)
-        for text, line in lines:
-            for key in keys(line):
-                texts[key] += [text] * (text not in texts[key])
-        return texts
+    def template(tokens):
+        bar = sorted(counts[field] for field in fields(tokens))[int((1 - tree.similarity) * len(tokens) + 1e-9)]
+        return tuple(field for field in fields(tokens) if counts[field] >= bar)
 
-    def is_candidate(line):
-        return widths(line) == {1} or any(len(sharing[piece]) >= needed(line) for piece in pieces(line))
+    def stays(text, tokens):
+        texts = list(dict.fromkeys(users[template(tokens)])) if tokens else []
+        needed = tree.min_texts_long if len(tokens) > tree.long_tokens else tree.min_texts
+        return len(texts) < needed or keep_first and texts[0] == text
 
-    def templates(line):
-        for width, bar in product(widths(line), {needed(line), tree.min_texts}):
-            constant = [field for field in fields(line, width) if len(texts_of[field]) >= bar]
-            if sum(len(field[3]) for field in fields(line, width) if field not in constant) <= allowed(line):
-                yield parse(line)[0], *constant
-
-    def stays(text, line):
-        groups = [users[template] for template in templates(line) if line.split()]
-        return all(len(texts) < needed(line) or keep_first and texts[0] == text for texts in groups)
-
-    lines = [(text, line) for _, text in sorted(rows) for line in text.split("\n") if line.split()]
-    sharing = texts_by(pieces)
-    lines = [(text, line) for text, line in lines if is_candidate(line)]
-    texts_of = texts_by(lambda line: [field for width in widths(line) for field in fields(line, width)])
-    users = texts_by(templates)
-    return sorted((doc_id, "\n".join(line for line in text.split("\n") if stays(text, line))) for doc_id, text in rows)
+    lines = [(text, parse(line)) for _, text in sorted(rows) for line in text.split("\n") if line.split()]
+    counts, users = Counter(field for own in {own for _, own in lines} for field in fields(own)), defaultdict(list)
+    for text, tokens in lines:
+        users[template(tokens)].append(text)
+    return sorted((i, "\n".join(line for line in text.split("\n") if stays(text, parse(line)))) for i, text in rows)
 
 
 @pytest.mark.parametrize(
-    ("tree", "keep_first"),
-    [(TemplateTree(), True), (TemplateTree(1, 3, 0.6, 4), False), (TemplateTree(1, 3, 0.7, long_tokens=5), True)],
+    ("tree", "keep_first", "partitions"),
+    [(TemplateTree(), True, 1), (TemplateTree(1, 0.6, 4), False, 12), (TemplateTree(1, 0.7, long_tokens=5), True, 40)],
 )
-def test_random_lines_from_few_words(spark, tree, keep_first):
-    random = Random(3)
+def test_random_lines_from_few_words(spark, tree, keep_first, partitions):
+    # The more partitions, the more leaves are too large for one.
+    random, session = Random(3), session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
     def line():
+        length = random.choice([*range(9), 19, 24, 60])
         words = ["a", "b", "7", f"w{random.randrange(9)}", prose(random.random(), 1)]
-        return " ".join(random.choices(words, [9, 3, 1, 1, 2], k=random.randrange(9)))
+        return " ".join(random.choices(words, [max(9, 2 * length), 3, 1, 1, 2], k=length))
 
     rows = [(doc_id, "\n".join(line() for _ in range(5))) for doc_id in range(150)]
-    found = tuples(drop_recurring_lines(documents(spark, rows), tree, keep_first), "doc_id", "text")
+    found = tuples(drop_recurring_lines(documents(session, rows), tree, keep_first), "doc_id", "text")
     assert found == plain_template_dedup(rows, tree, keep_first) and found != rows
 
 
+def test_the_sample_table(spark, data_root):
+    sample = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pydict()
+    found = tuples(queries.documents_without_boilerplate(spark, str(data_root / "sf0.01")), "doc_id", "text")
+    assert found == plain_template_dedup(list(zip(sample["doc_id"], sample["text"], strict=True)), TemplateTree(), True)
+
+
 def test_variable_fields_are_generalised_and_prose_and_numbers_stay(either_spark):
     def page(number, author):
         byline, footer = f"Posted by {author} on 2021-03-0{number}", f"  Page {number} of 9\r"
@@ -126,9 +113,10 @@ def test_scattered_variable_words_count_one_by_one(either_spark):
     assert found == [rows[0], *[(number, text.split("\n")[2]) for number, text in rows[1:]]]
 
 
-def test_neighbouring_words_that_vary_together_count_as_one_value(spark):
+def test_neighbouring_words_that_vary_together_count_as_one_value_at_any_length(spark):
     names = product(["kim", "lou", "max"], ["ash", "elm", "oak"])
-    rows = [(n, f"{prose(1, 20)} {first} {last} {prose(2, 20)}") for n, (first, last) in enumerate(names)]
+    notices = "\n".join(f"{prose(1, words)} NAME {prose(2, words)}" for words in (4, 8, 20))
+    rows = [(number, notices.replace("NAME", " ".join(name))) for number, name in enumerate(names)]
     found = tuples(drop_recurring_lines(documents(spark, rows)), "doc_id", "text")
     assert found == [rows[0], *[(number, "") for number, _ in rows[1:]]]
 
