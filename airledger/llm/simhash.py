@@ -5,14 +5,14 @@ in at least as many bits as those numbers do, so tiles whose counts are further
 radius are never paired. The others are compared with exclusive-or and bit counts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, islice, repeat
 from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import map_texts, text_of
@@ -24,6 +24,7 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
 _STRIP_CELLS = 2**16
 _TILE_PAIRS_PER_TASK = 512
+_TILE_SIZE, _BIN_SIZE = 4096, 2**16
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
@@ -121,44 +122,85 @@ def _links(fingerprints: DataFrame, max_distance: int, tile_size: int, bin_size:
     return spread.mapInArrow(compare, "one long, other long")
 
 
+def _fingerprints(documents: DataFrame, keep: Sequence[str | Column], shingle_words: int) -> DataFrame:
+    def compute(texts: pa.Array) -> list:
+        return [[fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]]
+
+    return materialize(map_texts(documents, keep, [text_of()], "bits long", compute))
+
+
+def _labels(
+    members: DataFrame, max_distance: int, tile_size: int, bin_size: int, known_links: DataFrame | None = None
+) -> DataFrame:
+    """For each of the distinct ``bits``, the least ``first`` among all members that links reach."""
+    with scratch(members.sparkSession) as keep:
+        distinct = materialize(members.groupBy("bits").agg(F.min("first").alias("own_first")))
+        links = _links(distinct.select("bits"), max_distance, tile_size, bin_size)
+        components = connected_components(links if known_links is None else links.union(known_links))
+        grouped = materialize(label(distinct, "bits", components))
+        smallest = materialize(grouped.groupBy("component").agg(F.min("own_first").alias("first")))
+        return keep(lookup(grouped, smallest, ["component"]).select("bits", "first"))
+
+
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 4096, bin_size: int = 2**16
+    documents: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    tile_size: int = _TILE_SIZE,
+    bin_size: int = _BIN_SIZE,
 ) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for each row of ``doc_id, text``.
 
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle is one shingle, and a null or blank one has fingerprint zero. Fingerprints link if they
     differ in at most ``max_distance`` bits, and ``component_id`` is the smallest id that links reach.
-    Repeated rows each get their row, and a null id labels nothing. ``tile_size`` and ``bin_size``
-    only shape the work.
+    Repeated rows each get their row, a null id labels nothing, other columns are ignored, and no rows
+    give no rows. ``tile_size`` and ``bin_size`` only shape the work.
     """
+    rows = _fingerprints(documents, ["doc_id"], shingle_words)
+    labels = _labels(rows.withColumnRenamed("doc_id", "first"), max_distance, tile_size, bin_size)
+    digits = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
+    return lookup(rows, labels, ["bits"]).select("doc_id", digits, F.col("first").alias("component_id"))
 
-    def compute(texts: pa.Array) -> list:
-        return [[fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]]
 
-    rows = materialize(map_texts(documents, ["doc_id"], [text_of()], "bits long", compute))
-    with scratch(documents.sparkSession) as keep:
-        distinct = materialize(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-        components = connected_components(_links(distinct.select("bits"), max_distance, tile_size, bin_size))
-        grouped = materialize(label(distinct, "bits", components))
-        smallest = materialize(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")))
-        labels = keep(lookup(grouped, smallest, ["component"]).select("bits", "component_id"))
-    digits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
-    return lookup(rows, labels, ["bits"]).select("doc_id", digits.alias("fingerprint"), "component_id")
+def _line_hashes(name: str) -> Column:
+    return F.transform(F.split(text_of(), "\n"), lambda line: F.hash(line)).alias(name)
+
 
+def _links_to_uncut(rows: DataFrame, uncut: DataFrame, shingle_words: int) -> DataFrame:
+    """``bits, former`` for each text that is the one of its id in ``uncut`` with some lines taken out."""
+    whole = _fingerprints(uncut, ["doc_id", _line_hashes("lines")], shingle_words).groupBy("doc_id")
+    whole = materialize(whole.agg(F.min(F.struct("bits", "lines")).alias("whole")))
+    cut = lookup(rows, whole, ["doc_id"], "inner").where(F.size(F.array_except("lines", "whole.lines")) == 0)
+    return materialize(cut.select("bits", F.col("whole.bits").alias("former")).where(F.col("bits") != F.col("former")))
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, uncut: DataFrame | None = None
+) -> DataFrame:
     """The document with the smallest id of each group of ``near_duplicates``, with all its columns.
 
-    Of rows that share that id, one stays. Rows without an id count as sharing one.
+    Null ids come last. Of a group's texts that share that id, the one with the least hash stays, and
+    of rows that agree in id and text, one.
+
+    Cutting lines moves a fingerprint, and can part near copies. So ``uncut`` may give the documents as
+    they were before, and a text that has lost lines since is then linked by both its fingerprints.
     """
-    groups = near_duplicates(documents, shingle_words, max_distance)
-    leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
-    ids = groups.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
-    special = materialize(ids.where(~F.col("leads") | (F.col("rows") > 1)))
-    packed = documents.select("doc_id", F.struct("*").alias("row"))
-    kept = lookup_groups(packed, special.select("doc_id"), ["doc_id"], "left_anti")
-    repeated = special.where("leads").select("doc_id")
+    row, text_hash = ["doc_id", "text_hash"], F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), *row)
+    with scratch(documents.sparkSession) as keep:
+        lines = [] if uncut is None else [_line_hashes("lines")]
+        rows = _fingerprints(documents, ["doc_id", text_hash, *lines], shingle_words)
+        members, links = rows.select("bits", rank.alias("first")), None
+        if uncut is not None:
+            links = _links_to_uncut(rows, uncut, shingle_words)
+            members = members.union(links.select("former", F.lit(None)))
+        labelled = lookup(rows, _labels(members, max_distance, _TILE_SIZE, _BIN_SIZE, links), ["bits"])
+        texts = labelled.groupBy(*row).agg(F.bool_or(rank == F.col("first")).alias("leads"), F.count("*").alias("rows"))
+        special = keep(texts.where(~F.col("leads") | (F.col("rows") > 1)))
+    packed = documents.select("doc_id", text_hash, F.struct("*").alias("row"))
+    kept = lookup_groups(packed, special.select(*row), row, "left_anti")
+    repeated = special.where("leads").select(*row)
     if not repeated.isEmpty():
-        kept = kept.unionByName(lookup_groups(packed, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
+        kept = kept.unionByName(lookup_groups(packed, repeated, row, "left_semi").dropDuplicates(row))
     return kept.select("row.*")

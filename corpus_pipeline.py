@@ -1,7 +1,7 @@
 """From raw documents to token ids: drop toxic texts, boilerplate, near copies and benchmark leaks, then encode.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``labels`` and ``benchmark``. All
-but the last return ``doc_id, text, lang, source, n_chars`` and leave out any other column. Null and
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``documents``, ``labels`` and ``benchmark``.
+All but the last return ``doc_id, text, lang, source, n_chars`` and leave out any other column. Null and
 empty texts pass like any other, so they end as one group of copies of which one stays. No rows give no rows.
 """
 
@@ -30,8 +30,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
-    return simhash.drop_near_duplicates(docs.select(COLUMNS), shingle_words=4, max_distance=4)
+    """Keep the document with the smallest id of each SimHash group.
+
+    The stage before cuts from an edited copy the lines that its original has. So that the rest is still
+    known for a copy, a document is also linked by the fingerprint that it had in ``documents``.
+    """
+    uncut = read_table(spark, sf_dir, "documents")
+    return simhash.drop_near_duplicates(docs.select(COLUMNS), shingle_words=4, max_distance=4, uncut=uncut)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

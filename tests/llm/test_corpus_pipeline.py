@@ -25,6 +25,8 @@ def test_planted_cases_go_at_their_stage(spark, tmp_path):
     footed = [(600 + number, f"{prose(600 + number)}\nSeen {number} times today") for number in range(4)]
     original = prose(700, 3000)
     copies = [(700, original), (701, original), (702, original + " more"), (703, LONG_TEXT), (703, LONG_TEXT)]
+    # Line dedup leaves this copy of a text of eighty lines only the line that was edited.
+    copies += [(704, LONG_TEXT + " more")]
     others = [(604, "Seen 9 times today"), (800, f"{prose(800)} {prose(900, 25)}"), (801, text(801, True))]
     rows = [*labelled, *footed, *copies, *others, (802, None), (803, "")]
     labels = [(seed, int(seed % 5 == 0)) for seed in range(500)] + [(802, None)]
@@ -40,7 +42,7 @@ def test_planted_cases_go_at_their_stage(spark, tmp_path):
     assert gone == {
         "toxicity": [*range(0, 500, 5), 801],
         "line_dedup": [604],
-        "simhash_dedup": [701, 702, 703, 803],
+        "simhash_dedup": [701, 702, 703, 704, 803],
         "decontamination": [800],
     }
     assert tuples(docs.where("text LIKE '%Seen%'"), "doc_id") == [(600,)]

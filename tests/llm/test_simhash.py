@@ -74,5 +74,20 @@ def test_one_document_of_each_group_stays_with_its_columns(either_spark):
     assert tuples(kept, "doc_id", "row") == [(2, "extra"), (4, "extra"), (6, "extra"), (None, "extra")]
 
 
+def test_different_texts_with_one_id_or_none_are_judged_each_by_itself(spark):
+    rows = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (None, prose(2)), (None, prose(3)), (None, prose(4))]
+    rows += [(5, prose(5)), (5, f" {prose(5)}")]
+    one, other = (tuples(simhash.drop_near_duplicates(documents(spark, r)), "doc_id", "text") for r in (rows, rows[::-1]))
+    assert one == other
+    assert sorted(repr((i, text.strip())) for i, text in one) == sorted(repr(rows[at]) for at in (0, 2, 4, 5, 6))
+
+
+def test_an_earlier_text_links_a_document_only_if_that_was_cut_from_it(spark):
+    whole = "\n".join(prose(seed) for seed in range(5))
+    uncut = documents(spark, [(1, whole), (2, whole), (3, whole), (0, whole)])
+    cut = documents(spark, [(1, whole), (2, prose(3)), (3, prose(9)), (4, prose(4))])
+    assert tuples(simhash.drop_near_duplicates(cut, uncut=uncut), "doc_id") == [(1,), (3,), (4,)]
+
+
 def test_no_rows(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
