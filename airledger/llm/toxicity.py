@@ -10,6 +10,7 @@ model favours it beyond a margin. The log-likelihood ratio against the ordinary
 text's *evidence*, which a logistic curve turns into a score.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -25,6 +26,7 @@ from airledger.llm.batches import (
     limit_transfers,
     list_array,
     map_texts,
+    offsets_of,
     record_batch,
     strings_of,
     text_of,
@@ -33,36 +35,47 @@ from airledger.llm.words import SPACE, fold
 from airledger.operators.joins import lookup
 from airledger.runtime import MAX_BROADCAST_BYTES, materialize, scratch, size_limit
 
+logger = logging.getLogger(__name__)
+
 THRESHOLD = 0.3
 
 _CLASSES = ("ordinary", "toxic")
 _TABLES = _PAIRS, _CONTEXTS, _WORDS, _STEMS = range(4)
-# Boilerplate and near copies repeat bigrams, so these are discounted more and given a limited weight.
-_PAIR_DISCOUNT, _PAIR_WEIGHT = 5, 0.1
 _TOXIC_SHARE = 0.02
 # Smaller ratios come from the two classes' examples having a different mix of languages and topics.
 _MARGIN = 3
-_STEM_CHARS = 5
 # Added to every text's length, so that one odd word does not decide a very short text.
 _PRIOR_WORDS = 100
 # Evidence spans orders of magnitude. Above this, the logistic curve sees its logarithm.
 _EVIDENCE_UNIT = 0.002
 
-# A bigram is one number of three hashes: of the word before, of the stem, and of the form of that stem.
-_CONTEXT_BITS, _STEM_BITS, _FORM_BITS = 24, 24, 16
-_WORD_BITS = _STEM_BITS + _FORM_BITS
+# A word is a 40-bit hash of its stem followed by one of its form. Its context is a 32-bit hash of the word before.
+_FORM_BITS, _CONTEXT_BITS = 24, 32
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # A key and two doubles, in plain arrays.
 _BYTES_PER_ENTRY = 24
+_COUNTED_BYTES = 6 * 2**20
+_SPLIT_BUCKETS = 1024
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """Every bigram's count is lowered by ``pair_discount`` and multiplied by ``pair_weight``; the rest backs off.
+
+    The defaults are severe because boilerplate and near copies repeat bigrams. A bigram that the discount
+    leaves nothing is not stored; below 1 all are. A stem is a word's first ``stem_chars`` letters.
+    """
+
+    pair_discount: float = 5
+    pair_weight: float = 0.1
+    stem_chars: int = 5
 
 
-def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The bigram that ends in each word, and each text's offset among them. The first word's context is 0."""
+def word_pairs(texts: list[str], stem_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word, its context, and each text's offset among them. The first word's context is 0."""
     points, starts = fold(texts)
     edges = np.flatnonzero(np.diff(points != SPACE)) + 1
     offsets = np.searchsorted(edges[::2], starts)
-    if not len(edges):
-        return np.zeros(0, np.int64), offsets
     powers, inverses = (
         np.cumprod(np.full(len(points), base, np.uint64)) for base in (_MULTIPLIER, pow(_MULTIPLIER, -1, 2**64))
     )
@@ -72,23 +85,25 @@ def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         hashes = (sums[end - 1] - sums[first - 1]) * inverses[first]
         return (hashes ^ hashes >> 29) * np.uint64(_MULTIPLIER)
 
-    words, stems = hashed(end), hashed(np.minimum(first + _STEM_CHARS, end))
-    before = np.roll(words >> 64 - _CONTEXT_BITS, 1)
-    before[offsets[offsets < len(words)]] = 0
-    pairs = before << _WORD_BITS | stems >> 64 - _STEM_BITS << _FORM_BITS | words >> 64 - _FORM_BITS
-    return pairs.view(np.int64), offsets
+    words, stems = hashed(end), hashed(np.minimum(first + stem_chars, end))
+    contexts = np.roll(words >> 64 - _CONTEXT_BITS, 1).astype(np.uint32).view(np.int32)
+    contexts[offsets[offsets < len(words)]] = 0
+    return (stems >> _FORM_BITS << _FORM_BITS | words >> 64 - _FORM_BITS).view(np.int64), contexts, offsets
 
 
-def _word(pair: Column) -> Column:
-    return pair.bitwiseAND(F.lit(2**_WORD_BITS - 1))
+def _distinct_pairs(words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct words; for each distinct bigram its place among those and its context; and each word's bigram."""
+    vocabulary, places = np.unique(words, return_inverse=True)
+    pairs, which = np.unique(places << _CONTEXT_BITS | contexts.view(np.uint32), return_inverse=True)
+    return vocabulary, pairs >> _CONTEXT_BITS, pairs.astype(np.int32), which
 
 
-def _stem(pair: Column) -> Column:
-    return F.shiftright(_word(pair), _FORM_BITS)
+def _stem(word: Column) -> Column:
+    return F.shiftright(word, _FORM_BITS)
 
 
-def _context(pair: Column) -> Column:
-    return F.shiftrightunsigned(pair, _WORD_BITS)
+def _pair() -> Column:
+    return F.col("word").bitwiseXOR(F.shiftleft(F.col("context").cast("long"), _CONTEXT_BITS))
 
 
 def _table(entries: DataFrame, number: int) -> DataFrame:
@@ -105,6 +120,7 @@ class ToxicityModel:
 
     entries: DataFrame
     unknown: tuple[float, float]
+    stem_chars: int
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -114,49 +130,59 @@ class ToxicityModel:
         return [_table(self.entries, number) for number in _TABLES]
 
 
-def _count_pairs(examples: DataFrame) -> DataFrame:
-    """``pair, n0, n1, n2, n3``: how often each bigram occurs in each ``group`` from 0 to 3."""
-    columns = "pair long, n0 long, n1 long, n2 long, n3 long"
-    schema = arrow_schema(columns)
+def _count_pairs(examples: DataFrame, stem_chars: int) -> DataFrame:
+    """``word, context, n0, n1, n2, n3``: how often each bigram occurs in each ``group`` from 0 to 3.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut_by_size(batches, "text"):
-            pairs, offsets = word_pairs(strings_of(batch["text"]))
-            distinct, which = np.unique(pairs, return_inverse=True)
-            cells = np.repeat(batch["group"].to_numpy(), np.diff(offsets)) * len(distinct) + which
-            yield record_batch([distinct, *np.bincount(cells, minlength=4 * len(distinct)).reshape(4, -1)], schema)
+    A batch's counts are shuffled as arrays, one ``pack`` for each partition, which is far denser than rows.
+    """
+    spark, groups = examples.sparkSession, [f"n{group}" for group in range(4)]
+    columns = "pack int, word array<long>, context array<int>, " + ", ".join(f"{name} array<int>" for name in groups)
+    schema, packs = arrow_schema(columns), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    limit_transfers(examples.sparkSession)
-    counts = examples.select("text", F.col("group").cast("long")).mapInArrow(count, columns)
-    return counts.groupBy("pair").agg(*[F.sum(name).alias(name) for name in schema.names[1:]])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in cut_by_size(batches, "text", _COUNTED_BYTES):
+            pieces = [word_pairs(strings_of(piece["text"]), stem_chars) for piece in cut_by_size([batch], "text")]
+            words, contexts, lengths = map(np.concatenate, zip(*[(*p[:2], np.diff(p[2])) for p in pieces], strict=True))
+            vocabulary, places, contexts, which = _distinct_pairs(words, contexts)
+            cells = np.repeat(batch["group"].to_numpy(), lengths) * len(places) + which
+            lists = vocabulary[places], contexts, *np.bincount(cells, minlength=4 * len(places)).reshape(4, -1)
+            pack = (lists[0] + contexts) % packs
+            order, (used, sizes) = np.argsort(pack, kind="stable"), np.unique(pack, return_counts=True)
+            yield record_batch([used, *[list_array(values[order], offsets_of(sizes)) for values in lists]], schema)
+
+    limit_transfers(spark)
+    packed = examples.select("text", F.col("group").cast("long")).mapInArrow(count, columns).repartitionById(packs, "pack")
+    counts = packed.select("pack", F.inline(F.arrays_zip("word", "context", *groups)))
+    return counts.groupBy("pack", "word", "context").agg(*[F.sum(name).alias(name) for name in groups]).drop("pack")
 
 
 def _classes(names: dict[str, str]) -> list[Column]:
     return [F.col(name).alias(c) for c, name in names.items()]
 
 
-def _summarise(counts: DataFrame, columns: list[str]) -> DataFrame:
-    """``table, key`` and the ``columns`` of frequent pairs, of contexts that may have one, and of all words.
+def _summarise(counts: DataFrame, columns: list[str], discount: float) -> DataFrame:
+    """``table, key`` and the ``columns`` of pairs over the discount, of contexts that may have one, and of all words.
 
     A context has the sum of its pairs' counts, and a word the number of contexts that it follows. All three
     come from one pass, so the counts of all pairs, which are by far the most numerous, are never stored.
     """
-    pair, table = F.col("pair"), F.col("table")
-    is_frequent = F.greatest(*columns) > _PAIR_DISCOUNT
+    table, context, is_frequent = F.col("table"), F.col("context").cast("long"), F.greatest(*columns) > discount
     tables = F.when(is_frequent, F.lit([_PAIRS, _CONTEXTS, _WORDS])).otherwise(F.lit([_CONTEXTS, _WORDS]))
-    key = F.when(table == _PAIRS, pair).when(table == _CONTEXTS, _context(pair)).otherwise(_word(pair))
+    key = F.when(table == _PAIRS, _pair()).when(table == _CONTEXTS, context).otherwise(F.col("word"))
+    keys = "table", key.alias("key"), F.when(table == _PAIRS, context).alias("context")
     sums = [F.sum(F.when(table == _WORDS, F.least(n, F.lit(1))).otherwise(F.col(n))).alias(n) for n in columns]
-    summed = counts.withColumn("table", F.explode(tables)).groupBy("table", key.alias("key")).agg(*sums)
+    summed = counts.withColumn("table", F.explode(tables)).groupBy(*keys).agg(*sums)
     return summed.where((table == _WORDS) | is_frequent)
 
 
-def _estimate(counts: DataFrame, variants: list[dict[str, str]], keep: Callable) -> list[ToxicityModel]:
+def _estimate(
+    counts: DataFrame, variants: list[dict[str, str]], smoothing: Smoothing, keep: Callable
+) -> list[ToxicityModel]:
     """One model per variant, which names each class's column of ``counts``. They share the pass over the counts."""
-    columns = [name for names in variants for name in names.values()]
-    kept = {name: _PAIR_WEIGHT * F.greatest(F.col(name) - _PAIR_DISCOUNT, F.lit(0)) for name in columns}
-    summary = materialize(_summarise(counts, columns))
+    columns, discount = [name for names in variants for name in names.values()], smoothing.pair_discount
+    kept = {name: smoothing.pair_weight * F.greatest(F.col(name) - discount, F.lit(0)) for name in columns}
+    summary = materialize(_summarise(counts, columns, discount))
     frequent, contexts, continued = (_table(summary, number) for number in (_PAIRS, _CONTEXTS, _WORDS))
-    frequent = frequent.withColumn("context", _context(F.col("key")))
     masses = [F.greatest(name, F.lit(1)).alias(f"{name}_total") for name in columns]
     totals = frequent.groupBy("context").agg(*[F.sum(kept[name]).alias(f"{name}_kept") for name in columns])
     totals = materialize(totals.join(contexts.select(F.col("key").alias("context"), *masses), "context"))
@@ -169,7 +195,7 @@ def _estimate(counts: DataFrame, variants: list[dict[str, str]], keep: Callable)
         pairs = frequent.select("key", *shares)
         tables = pairs, totals.select(F.col("context").alias("key"), *backoffs), words, stems
         tagged = [table.withColumn("table", F.lit(number)) for number, table in enumerate(tables)]
-        models.append(ToxicityModel(keep(reduce(DataFrame.union, tagged)), unknown))
+        models.append(ToxicityModel(keep(reduce(DataFrame.union, tagged)), unknown, smoothing.stem_chars))
     return models
 
 
@@ -220,15 +246,14 @@ def _probe(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing) -> n
 
 def _evidence_in_tasks(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     tables = [_sorted_arrays(table) for table in model.tables]
-    shared, unknown = rows.sparkSession.sparkContext.broadcast(tables), model.unknown
+    shared, unknown, stem_chars = rows.sparkSession.sparkContext.broadcast(tables), model.unknown, model.stem_chars
 
     def compute(texts: pa.Array) -> list:
-        (pairs, contexts, words, stems), (keys, offsets) = shared.value, word_pairs(strings_of(texts))
-        distinct, which = np.unique(keys, return_inverse=True)
-        word, of_pair = np.unique(distinct & 2**_WORD_BITS - 1, return_inverse=True)
-        alone = _probe(words, word, _probe(stems, word >> _FORM_BITS, unknown))[of_pair]
-        backoff = _probe(contexts, distinct >> _WORD_BITS & 2**_CONTEXT_BITS - 1, 1.0)
-        ordinary, toxic = (_probe(pairs, distinct, 0.0) + backoff * alone).T
+        (pairs, contexts, words, stems), (*keys, offsets) = shared.value, word_pairs(strings_of(texts), stem_chars)
+        word, of_pair, context, which = _distinct_pairs(*keys)
+        alone, context = _probe(words, word, _probe(stems, word >> _FORM_BITS, unknown))[of_pair], context.astype(int)
+        own = _probe(pairs, word[of_pair] ^ context << _CONTEXT_BITS, 0.0)
+        ordinary, toxic = (own + _probe(contexts, context, 1.0) * alone).T
         ratios = np.log1p(_TOXIC_SHARE * np.maximum(toxic / ordinary - _MARGIN, 0))[which]
         lengths = np.diff(offsets)
         return [np.bincount(np.repeat(np.arange(len(texts)), lengths), ratios, len(texts)) / (lengths + _PRIOR_WORDS)]
@@ -237,25 +262,31 @@ def _evidence_in_tasks(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _evidence_by_joins(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each distinct bigram is scored once. Only the few that count for anything are joined back to the texts' words."""
+    stem_chars, bigram = model.stem_chars, ["word", "context"]
+
     def compute(texts: pa.Array) -> list:
-        return [list_array(*word_pairs(strings_of(texts)))]
+        *keys, offsets = word_pairs(strings_of(texts), stem_chars)
+        return [list_array(values, offsets) for values in keys]
 
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    listed = map_texts(rows.dropDuplicates(["text_hash"]), ["text_hash"], [F.col("text")], "pairs array<long>", compute)
-    pair = F.col("pair")
-    tokens = materialize(listed.select("text_hash", F.explode("pairs").alias("pair")))
-    tokens = tokens.withColumns({"context": _context(pair), "word": _word(pair), "stem": _stem(pair)})
+    listed = map_texts(rows, ["text_hash"], [F.col("text")], "word array<long>, context array<int>", compute)
+    tokens = listed.select("text_hash", F.posexplode(F.arrays_zip(*bigram)))
+    tokens = tokens.select("text_hash", "pos", "col.word", F.col("col.context").cast("long").alias("context"))
+    scored = materialize(tokens.select(*bigram).distinct()).withColumns({"pair": _pair(), "stem": _stem(F.col("word"))})
     for key, table in zip(("pair", "context", "word", "stem"), model.tables, strict=True):
-        tokens = lookup(tokens, table.toDF(key, *[f"{key}_{c}" for c in _CLASSES]), [key])
+        scored = lookup(scored, table.toDF(key, *[f"{key}_{c}" for c in _CLASSES]), [key])
     ordinary, toxic = (
         F.coalesce(f"pair_{c}", F.lit(0))
         + F.coalesce(f"context_{c}", F.lit(1)) * F.coalesce(f"word_{c}", f"stem_{c}", F.lit(unknown))
         for c, unknown in zip(_CLASSES, model.unknown, strict=True)
     )
-    ratio = F.log1p(_TOXIC_SHARE * F.greatest(toxic / ordinary - _MARGIN, F.lit(0)))
-    per_word = F.sum(ratio) / (F.count("*") + _PRIOR_WORDS)
-    sums = materialize(tokens.groupBy("text_hash").agg(per_word.alias("evidence")))
-    found = lookup(rows.drop("text"), sums, ["text_hash"])
+    excess = toxic / ordinary - _MARGIN
+    telling = materialize(scored.where(excess > 0).select(*bigram, F.log1p(_TOXIC_SHARE * excess).alias("ratio")))
+    # Copies of a text are summed together, and each has one first word.
+    per_word = F.sum("ratio") / (F.count("*") + _PRIOR_WORDS * F.count_if(F.col("pos") == 0))
+    sums = lookup(tokens, telling, bigram).groupBy("text_hash").agg(per_word.alias("evidence"))
+    found = lookup(rows.drop("text"), materialize(sums.dropna()), ["text_hash"])
     return found.select("row", F.coalesce("evidence", F.lit(0.0)).alias("evidence"))
 
 
@@ -279,25 +310,35 @@ def _logistic_curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def fit(labelled: DataFrame, max_calibration_rows: int = 50_000) -> ToxicityModel:
-    """Learn from ``text, toxic`` rows. Rows whose label is neither 0 nor 1 are passed over.
+def _set_aside(known: DataFrame) -> Column:
+    """Whether a text is among about a third of its class, by hash. Copies go together, and no class goes whole."""
+    bucket, aside = F.pmod(F.xxhash64("text"), F.lit(_SPLIT_BUCKETS)), F.lit(False)
+    for toxic, buckets in known.groupBy("toxic").agg(F.sort_array(F.collect_set(bucket))).collect():
+        aside |= (F.col("toxic") == toxic) & (bucket < buckets[(len(buckets) + 1) // 3])
+    return aside
+
+
+def fit(labelled: DataFrame, smoothing: Smoothing = Smoothing(), max_calibration_rows: int = 50_000) -> ToxicityModel:
+    """Learn from ``text, toxic`` rows. Rows whose label is neither 0 nor 1, and other columns, are passed over.
 
-    The counts cover all rows. For the logistic curve, a third of the texts are scored by a model of
-    the other two thirds, and at most ``max_calibration_rows`` of these numbers are collected.
-    Without examples of both classes among them, every text gets the same score: low, unless they are toxic.
+    The counts cover all rows. For the logistic curve, a third of each class's texts are scored by a
+    model of the others, and at most ``max_calibration_rows`` of these numbers are collected. With fewer
+    than two texts of a class a warning is logged, and every text gets the same score: low, unless all are toxic.
     """
     known = labelled.select(text_of().alias("text"), F.col("toxic").try_cast("int")).where(F.col("toxic").isin(0, 1))
-    aside = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
+    aside = _set_aside(known)
     unseen = known.where(aside).select(F.struct("toxic", F.crc32("text").alias("order")).alias("row"), "text")
     with scratch(labelled.sparkSession) as keep:
-        counts = _count_pairs(known.withColumn("group", F.col("toxic") + 2 * aside.cast("int")))
-        counts = counts.selectExpr("pair", "n0", "n1", "n0 + n2 AS all0", "n1 + n3 AS all1")
+        counts = _count_pairs(known.withColumn("group", F.col("toxic") + 2 * aside.cast("int")), smoothing.stem_chars)
+        counts = counts.selectExpr("word", "context", "n0", "n1", "n0 + n2 AS all0", "n1 + n3 AS all1")
         variants = [dict(zip(_CLASSES, names, strict=True)) for names in (("n0", "n1"), ("all0", "all1"))]
-        rehearsal, model = _estimate(counts, variants, keep)
+        rehearsal, model = _estimate(counts, variants, smoothing, keep)
         scored = _evidence(unseen, rehearsal).select("row.*", "evidence").distinct()
         sample = scored.orderBy("order", "toxic").limit(max_calibration_rows).toArrow()
     x = np.arcsinh(sample["evidence"].to_numpy() / _EVIDENCE_UNIT)
     slope, intercept = _logistic_curve(x, sample["toxic"].to_numpy() == 1)
+    if slope <= 0:
+        logger.warning("the labelled texts are too few, or too alike, to tell toxic ones from others")
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -311,6 +352,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, evidence, score`` for each row of ``doc_id, text``. The score, from 0 to 1, depends on the text alone.
 
     A null text, or one without words, has no evidence. Null and repeated ids are passed on as they are.
+    Other columns are ignored, and no rows give no rows.
     """
     return _scored(documents, F.struct("doc_id"), model).select("row.doc_id", "evidence", "score")
 

@@ -1,5 +1,8 @@
 """Kneser-Ney models sum to one, and tell held-out toxic texts from ordinary ones."""
 
+import math
+from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -33,20 +36,76 @@ def model(spark):
     return fitted(spark)
 
 
+def bigrams(text):
+    return list(pairwise(["", *text.split()]))
+
+
+def plain_model(examples, smoothing):
+    """The probability of a word after a context in a class, from dictionaries of the words themselves."""
+    pairs = [Counter(pair for text, toxic in examples if toxic == side for pair in bigrams(text)) for side in (0, 1)]
+    follows, forms = [Counter(word for _, word in own) for own in pairs], defaultdict(list)
+    for word in follows[0] | follows[1]:
+        forms[word[: smoothing.stem_chars]].append(word)
+    stems = [{stem: sum(own[word] for word in words) for stem, words in forms.items()} for own in follows]
+    used, mass = [sum(map(bool, own.values())) for own in stems], [own.total() + 1 for own in follows]
+    totals, kept = Counter(), Counter()
+    for side, own in enumerate(pairs):
+        for (context, word), count in own.items():
+            totals[side, context] += count
+            kept[side, context, word] = smoothing.pair_weight * max(count - smoothing.pair_discount, 0)
+            kept[side, context] += kept[side, context, word]
+
+    def shared(word):
+        return sum(word in own for own in follows) if max(own[word] for own in follows) > 1 else 1
+
+    def probability(side, context, word):
+        stem = word[: smoothing.stem_chars]
+        classes = sum(bool(own.get(stem)) for own in stems) or 1
+        of_stem = (max(stems[side].get(stem, 0) - 1, 0) + (used[side] + 1) * classes / (sum(used) + 1)) / mass[side]
+        of_form = of_stem * shared(word) / (sum(map(shared, forms.get(stem, []))) + 1)
+        alone = (max(follows[side][word] - 1, 0) + (len(follows[side]) + 1) * of_form) / mass[side]
+        total = totals[side, context] or 1
+        return (kept[side, context, word] + (total - kept[side, context]) * alone) / total
+
+    return probability
+
+
+@pytest.mark.parametrize("smoothing", [toxicity.Smoothing(), toxicity.Smoothing(0.75, 1.0, 3)])
+def test_evidence_is_that_of_a_model_made_of_dictionaries(spark, smoothing):
+    probability = plain_model(EXAMPLES, smoothing)
+
+    def evidence(text):
+        ratios = [probability(1, *pair) / probability(0, *pair) for pair in bigrams(text)]
+        return sum(math.log1p(0.02 * max(ratio - 3, 0)) for ratio in ratios) / (len(ratios) + 100)
+
+    texts = [text(seed, seed % 2) + " grobniks quux" for seed in range(490, 510)]
+    model = toxicity.fit(table(spark, EXAMPLES, "text string, toxic int"), smoothing)
+    found = tuples(toxicity.score(documents(spark, enumerate(texts)), model))
+    assert [row[1] for row in found] == pytest.approx(list(map(evidence, texts)), rel=1e-9)
+
+
 def test_each_class_gives_a_distribution_after_any_context(model):
     pairs, contexts, words, stems = ({key: values for key, *values in tuples(t)} for t in model.tables)
-    seen = set((toxicity.word_pairs([text for text, _ in EXAMPLES])[0] & 2**40 - 1).tolist())
+    seen = set(toxicity.word_pairs([text for text, _ in EXAMPLES], model.stem_chars)[0].tolist())
     assert contexts and words.keys() < seen
     for side in (0, 1):
         # Every word that was seen, one for the unseen forms of each stem, and one for all other stems.
-        unigram = sum(words.get(word, stems[word >> 16])[side] for word in seen)
+        unigram = sum(words.get(word, stems[word >> 24])[side] for word in seen)
         unigram += sum(values[side] for values in stems.values()) + model.unknown[side]
         assert unigram == pytest.approx(1)
         for context, backoff in contexts.items():
-            own = sum(values[side] for pair, values in pairs.items() if pair >> 40 & 2**24 - 1 == context)
+            own = sum(pairs.get(word ^ context << 32, (0, 0))[side] for word in seen)
             assert own + backoff[side] * unigram == pytest.approx(1)
 
 
+def test_nine_toxic_examples_give_a_working_model_whatever_their_hashes(spark):
+    examples = table(spark, EXAMPLES, "text string, toxic int")
+    few = examples.where("toxic = 1 AND pmod(xxhash64(text), 3) > 0 AND pmod(xxhash64(text), 1024) > 600").limit(9)
+    model = toxicity.fit(examples.where("toxic = 0").union(few))
+    scores = tuples(toxicity.score(documents(spark, [(n, text(n, n % 2)) for n in range(2000, 2040)]), model))
+    assert sum(doc_id % 2 == (score >= toxicity.THRESHOLD) for doc_id, _, score in scores) >= 38
+
+
 def test_unseen_texts_and_odd_rows(spark, model):
     frame = documents(spark, ODD_ROWS + [(seed, text(seed, seed % 2)) for seed in range(2000, 2100)])
     scores = tuples(toxicity.score(frame, model), "doc_id", "score")
@@ -72,8 +131,9 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model):
 
 
 @pytest.mark.parametrize("rows", [[], [(prose(seed), 0) for seed in range(9)]])
-def test_without_toxic_examples_nothing_is_rejected(spark, rows):
+def test_without_toxic_examples_nothing_is_rejected(spark, rows, caplog):
     model = toxicity.fit(table(spark, rows, "text string, toxic int"))
+    assert "too few" in caplog.text
     assert toxicity.drop_toxic(documents(spark, ODD_ROWS), model).count() == len(ODD_ROWS)
 
 
