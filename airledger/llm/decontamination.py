@@ -6,6 +6,7 @@ Myers, 2006). So q-gram hits are counted in overlapping bands of diagonals, and
 reach the bound are aligned, inside their band. The filter loses no match.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +21,8 @@ from airledger.llm.words import SPACE, fold
 from airledger.operators.joins import fits_broadcast, lookup, salted_join
 from airledger.runtime import materialize, scratch
 
+logger = logging.getLogger(__name__)
+
 _LEAKS = "leaks array<struct<item_id: long, start: int, end: int, edits: int>>"
 _MULTIPLIER = np.uint32(2654435761)
 _HITS_AT_ONCE = 2**19
@@ -32,7 +35,7 @@ class Budget:
     """A leak is ``window`` consecutive characters of an item that a document holds with at most ``max_edits`` edits.
 
     A shorter item must match as a whole, with fewer edits in proportion and no more than leave it
-    one q-gram. An item shorter than ``q`` cannot be told from chance and never matches.
+    one q-gram. An item shorter than ``q`` cannot be told from chance and never matches; see ``short_items``.
     """
 
     window: int = 64
@@ -259,8 +262,15 @@ def _leaks_by_join(documents: DataFrame, benchmark: DataFrame, budget: Budget) -
         return keep(rows.select("text_hash", F.col("leak").withField("item_id", F.col("item_id")).alias("leak")))
 
 
+def short_items(benchmark: DataFrame, budget: Budget = Budget()) -> DataFrame:
+    """The rows of ``benchmark`` that have no q-gram, and so match nothing. A smaller ``q`` brings them in."""
+    return benchmark.where(F.length(F.trim(F.regexp_replace(text_of(), r"[^\p{L}\p{N}\p{M}]+", " "))) < budget.q)
+
+
 def _leaks_by_text(documents: DataFrame, benchmark: DataFrame, budget: Budget, block_chars: int) -> DataFrame:
     """``text_hash, leaks`` of the distinct texts that leak."""
+    if n_short := short_items(benchmark, budget).count():
+        logger.warning("%d benchmark items have fewer than %d characters and cannot match", n_short, budget.q)
     if fits_broadcast(benchmark.select("item_id", text_of().alias("text"))):
         found = _leaks_by_broadcast(documents, benchmark, budget, block_chars)
     else:
@@ -276,7 +286,8 @@ def find_leaks(
     Texts are compared in lower case, with each run of white space and punctuation as one space.
     ``leaks`` has an ``item_id, start, end, edits`` for each item that matches (see ``Budget``); the
     span is in code points and right to within the edits. Null and empty texts match nothing, ids
-    may be null or repeated, and an empty benchmark leaves all documents clean.
+    may be null or repeated, and other columns are ignored. No documents give no rows, and an empty
+    benchmark leaves all clean. The number of ``short_items`` is logged.
 
     A benchmark within the session's broadcast limit is sent ``block_chars`` at a time, with one pass
     over the documents for each portion and no shuffle of texts. A larger one is joined to the documents

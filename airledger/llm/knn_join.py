@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import map_texts, spans
-from airledger.runtime import materialize, small_frame
+from airledger.runtime import materialize, scratch, small_frame
 from airledger.schemas import DOUBLE, INT, LONG, struct
 
 _ROUTE = struct(cell=INT, group=INT, least=DOUBLE, blocks=INT)
@@ -148,15 +148,20 @@ def top_k(
 
     Both sides are ``id, vector`` with whole-number components, and a query never finds its own id.
     Null ids, null vectors and vectors with a null take no part, an id that repeats counts once with
-    its greatest vector, and shorter vectors are filled with zeros. An empty side gives no rows.
-    Products that may not fit 64 bits raise an error.
+    its greatest vector, and shorter vectors are filled with zeros. An empty side gives no rows, and
+    other columns are ignored. Products that may not fit 64 bits raise an error.
 
     Only ``pivots`` sampled vectors of each side and their cells' summaries are collected. A task solves
     about ``block_queries`` by ``slice_rows`` rows, however many share a cell. None of the three changes the result.
     """
     if k < 1 or not 1 <= pivots <= _MAX_PIVOTS:
         raise ValueError(f"k must be positive, and pivots from 1 to {_MAX_PIVOTS}")
-    spark, queries, data = data.sparkSession, _one_per_id(queries), _one_per_id(data)
+    with scratch(data.sparkSession) as keep:
+        return keep(_top_k(_one_per_id(queries), _one_per_id(data), k, pivots, block_queries, slice_rows))
+
+
+def _top_k(queries: DataFrame, data: DataFrame, k: int, pivots: int, block_queries: int, slice_rows: int) -> DataFrame:
+    spark = data.sparkSession
     (n_queries, query_width, query_norm), (n_data, data_width, data_norm) = _extent(queries), _extent(data)
     if not n_queries or not n_data:
         return small_frame(spark, [], struct(query_id=LONG, rank=INT, vec_id=LONG, score=LONG))

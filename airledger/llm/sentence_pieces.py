@@ -156,7 +156,9 @@ def encode(documents: DataFrame, model: dict, keep: Sequence[str] = ("doc_id",))
 
     ``model`` comes from ``piece_model.load_model``. A null or empty text has no ids, and each of
     repeated rows gets its own. ``round_trips`` says that the ids decode to the text again. That fails
-    only for bytes that are not UTF-8, and for U+2581, which the models take for a space.
+    only for bytes that are not UTF-8, and for U+2581, which the models take for a space. Of a unigram
+    model's equally good splits, the one whose later pieces are longer wins. No rows give no rows, and a
+    kept column with the name of an added one is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from airledger.llm import decontamination
-from airledger.llm.decontamination import Budget, build_index, search
+from airledger.llm.decontamination import Budget, build_index, find_leaks, search, short_items
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose, table
 from tests.made_up import tuples
 
@@ -100,3 +100,12 @@ def test_empty_tables(spark):
 def test_a_budget_that_leaves_no_q_gram_is_refused():
     with pytest.raises(ValueError, match="q-gram"):
         Budget(window=20, max_edits=2, q=7)
+
+
+def test_items_that_are_too_short_are_reported_and_found_with_smaller_grams(spark, caplog):
+    items = table(spark, [(1, "Six, seven!"), (2, None), (3, "six or seven")], "item_id long, text string")
+    rows = documents(spark, [(1, "five six seven eight")])
+    assert tuples(short_items(items), "item_id") == [(1,), (2,)]
+    assert tuples(find_leaks(rows, items), "contaminated") == [(False,)]
+    assert "2 benchmark items have fewer than 11 characters" in caplog.text
+    assert tuples(find_leaks(rows, items, Budget(q=4)), "contaminated") == [(True,)]

@@ -75,3 +75,15 @@ def test_ids_that_spell_nothing_or_no_whole_character(spark):
     rows = [(1, None), (2, [1, *library.encode("one"), None, -4, 10**6, 2]), (3, [3 + 0xC3])]
     decoded = sentence_pieces.decode(table(spark, rows, "doc_id long, ids array<int>"), model)
     assert tuples(decoded) == [(1, ""), (2, "one"), (3, "�")]
+
+
+def test_of_equally_good_splits_the_one_with_longer_later_pieces_wins():
+    pieces = [""] * 256 + ["a", "b", "c", "ab", "bc"]
+    [ids] = encode(build_model(pieces, -np.ones(len(pieces)), 0, merges=False, prefix=False), ["abc"]).to_pylist()
+    assert [pieces[i] for i in ids] == ["a", "bc"]
+
+
+def test_an_added_column_replaces_a_kept_one_of_its_name(spark):
+    encoded = sentence_pieces.encode(documents(spark, [(1, "")]), models()[0], keep=["doc_id", "ids", "_input0"])
+    assert encoded.columns == ["doc_id", "_input0", "ids", "n_tokens", "round_trips"]
+    assert tuples(encoded) == [(1, "extra", [], 0, True)]

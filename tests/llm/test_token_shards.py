@@ -1,6 +1,8 @@
 """Re-Pair grammars and the stores made of them."""
 
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -36,6 +38,16 @@ def test_repeats_become_rules_of_rules(ids):
     assert np.array_equal(grammar.decode(), ids)
 
 
+def test_going_on_to_the_end_packs_about_as_tightly_as_replacing_one_pair_at_a_time():
+    [ids] = library_ids(queries.WORD_TOKENIZER, [" ".join(prose(seed % 9, 30) for seed in range(0, 400, 7))])
+    text, n_rules = "".join(map(chr, ids)), 0
+    while text.count(pair := Counter(map("".join, pairwise(text))).most_common(1)[0][0]) >= 2:
+        text, n_rules = text.replace(pair, chr(70_000 + n_rules)), n_rules + 1
+    full, hasty = (compress(np.array(ids), min_count=2, least_gain=gain) for gain in (0, 0.9))
+    assert full.decode().tolist() == hasty.decode().tolist() == ids
+    assert len(full.symbols) + full.rules.size <= 1.15 * (len(text) + 2 * n_rules) < len(hasty.symbols)
+
+
 def test_a_large_alphabet_takes_wide_symbols():
     ids = np.tile(np.random.default_rng(0).permutation(70_000), 6)
     assert np.array_equal(Grammar.from_bytes(compress(ids).to_bytes()).decode(123, 300_000), ids[123:300_000])
