@@ -1,6 +1,6 @@
 """Chat transcripts from messages that quote each other, as in mail and forums. DataFrame functions only.
 
-Quoted passages are normalised, hashed and joined to the messages that first said them, which gives
+Quoted passages are normalised, hashed and joined to the messages that last said them, which gives
 a tree of replies. The tree is cut into *branches*, in which each message answers the one before.
 """
 
@@ -17,11 +17,14 @@ _MESSAGE = ["scope", "seq"]
 _TURNS_PER_BLOCK = 4096
 _MARKERS = r"^[> \t]*>"
 _NO_LETTER = r"[^\p{L}\p{N}]+"
+_SENTENCE_END = r"[.!?…]\s|[。！？]"
 # Lines in a row that have the same quote markers and are not blank.
 _PARAGRAPH = r"(?md)^((?:[ \t]*+>)*+)[ \t\r]*+[^>\n].*+(?:\n\1[ \t\r]*+[^>\n].*+)*+"
 # A line such as "On Monday, Kim wrote:" directly above a quote.
-_ATTRIBUTION = r"(?md)^.{0,200}+(?<=(?:wrote|writes|said|schrieb|écrit|escribió) ?:[ \t\r]{0,3})\n(?=\s*+>)"
+_ATTRIBUTION = r"(?md)^.*+(?<=(?:wrote|writes|said|schrieb|écrit|escribió) ?:[ \t\r]{0,3})\n(?=\s*+>)"
 _QUOTE = r"(?md)^[ \t]*+>.*+(?:\n\s*?(?=^.|\z)|\z)"
+# Lines of code that start like quotes are hidden behind a character that Unicode sets aside for such use.
+_FENCE, _CODE_MARK = "\n```", "\ufdd0"
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 
 
@@ -29,14 +32,38 @@ def _level(passage: Column) -> Column:
     return F.regexp_count(F.regexp_extract(passage, _MARKERS, 0), F.lit(">"))
 
 
-def _described(passages: Column) -> Column:
-    """``level, hash, chars`` of each passage, by its letters and digits."""
+def _described(text: Column) -> Column:
+    """``level, hash, chars`` of each line, paragraph and sentence, by its letters and digits.
 
-    def describe(passage: Column) -> Column:
-        letters = F.regexp_replace(F.lower(passage), _NO_LETTER, "")
-        return F.struct(_level(passage).alias("level"), letters.alias("letters"))
+    Paragraphs and sentences count beside lines, so that a quote may be wrapped anew or cut from a longer line.
+    """
+
+    def levelled(passage: Column) -> Column:
+        return F.struct(_level(passage).alias("level"), F.lower(passage).alias("said"))
+
+    def pieces(passage: Column) -> Column:
+        letters = F.transform(F.split(passage["said"], _SENTENCE_END), lambda said: F.regexp_replace(said, _NO_LETTER, ""))
+        return F.struct(passage["level"].alias("level"), letters.alias("sentences"))
+
+    def digests(passage: Column) -> Column:
+        spellings = F.array_union(passage["sentences"], F.array(F.array_join(passage["sentences"], "")))
+        return F.transform(spellings, lambda letters: _digest(passage["level"], letters))
+
+    passages = F.array_union(F.split(text, "\n"), _paragraphs(text))
+    return F.flatten(reduce(F.transform, (levelled, pieces, digests), passages))
 
-    return F.transform(F.transform(passages, describe), lambda passage: _digest(passage["level"], passage["letters"]))
+
+def _code_hidden(text: Column) -> Column:
+    """Mark the lines that only look quoted: in a code fence, a ``>=``, or a ``>>>`` where nothing is quoted less deeply."""
+
+    def outside_or_in(part: Column, number: Column) -> Column:
+        return F.when(number % 2 == 0, part).otherwise(F.regexp_replace(part, r"\n(?=[ \t]*+>)", "\n" + _CODE_MARK))
+
+    parts = F.transform(F.split(F.concat(F.lit("\n"), text), _FENCE), outside_or_in)
+    fenced = F.when(text.contains(_FENCE[1:]), F.substr(F.array_join(parts, _FENCE), F.lit(2))).otherwise(text)
+    is_mail = text.rlike(r"(?md)^[ \t]*+>>?+(?![>=])")
+    signs = F.when(is_mail, r"(?md)^(?=[ \t]*+>=)").otherwise(r"(?md)^(?=[ \t]*+>(?:=|>>))")
+    return F.regexp_replace(fenced, signs, F.lit(_CODE_MARK))
 
 
 def _digest(level: Column, letters: Column) -> Column:
@@ -71,11 +98,10 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     """Each message's own ``text`` and the hashes of its ``passages``. Quoted text is never shuffled."""
     whole, bare, turn = F.col("whole"), F.col("bare"), F.col("turn").cast("long")
     rows = messages.select("conv_id", turn, F.col("role").cast("string"), text_of().alias("whole"))
-    rows = rows.withColumn("bare", F.regexp_replace(whole, _ATTRIBUTION, ""))
-    rows = rows.withColumn("cut", F.regexp_replace(bare, _QUOTE, ""))
-    # Paragraphs count beside lines, so that a quote may be wrapped anew.
-    rows = rows.withColumn("described", _described(F.array_union(F.split(bare, "\n"), _paragraphs(bare))))
+    rows = rows.withColumn("bare", F.regexp_replace(_code_hidden(whole), _ATTRIBUTION, ""))
+    rows = rows.withColumn("cut", F.regexp_replace(bare, rf"{_QUOTE}|^{_CODE_MARK}(?=[ \t]*+>)", ""))
     passages = _passages(bare, F.col("described"), min_chars)
+    rows = rows.withColumn("described", _described(bare))
     own = F.when(F.col("cut") == whole, whole).otherwise(F.btrim("cut", F.lit(" \t\r\n")))
     parts = own.alias("text"), F.xxhash64(whole).alias("digest"), passages.alias("passages")
     return rows.select(F.struct("conv_id").alias("scope"), "turn", "role", *parts)
@@ -98,25 +124,27 @@ def _numbered(parsed: DataFrame) -> DataFrame:
     return lookup(rows, later, ["scope", "block"]).select("scope", seq.alias("seq"), "turn", "role", "text", "passages")
 
 
-def _nearest_originals(passages: DataFrame) -> DataFrame:
-    """The quotes among ``passages``, with ``quoted``: the last message before them that says the same, if any."""
-    key, said = ["scope", "hash", "block"], F.when(F.col("level") == 0, F.col("seq"))
-    rows = passages.withColumn("block", F.floor(F.col("seq") / _TURNS_PER_BLOCK))
-    earlier_blocks = Window.partitionBy("scope", "hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy(key).agg(F.max(said).alias("last"))
-    blocks = blocks.select(*key, F.max("last").over(earlier_blocks).alias("before"))
+def _nearest_originals(messages: DataFrame) -> DataFrame:
+    """Each quoted passage with ``quoted``: the last message before it that says the same, if any.
+
+    A window holds one block of a conversation's messages. Only conversations of several blocks look further back.
+    """
+    key, said = ["hash", "scope", "block"], F.when(F.col("level") == 0, F.col("seq"))
+    blocked = messages.select(*_MESSAGE, F.floor(F.col("seq") / _TURNS_PER_BLOCK).alias("block"), "passages")
+    rows = blocked.select(*_MESSAGE, "block", F.inline("passages"))
     in_block = Window.partitionBy(key).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.join(blocks, key).withColumn("quoted", F.coalesce(F.max(said).over(in_block), "before"))
-    return rows.where(F.col("level") > 0).drop("block", "before")
+    quotes = rows.withColumn("quoted", F.max(said).over(in_block)).where(F.col("level") > 0)
+    if (long := blocked.where(F.col("block") > 0).select("scope").distinct()).isEmpty():
+        return quotes
+    earlier_blocks = Window.partitionBy("hash", "scope").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lookup(rows, long, ["scope"], "left_semi").groupBy(key).agg(F.max(said).alias("last"))
+    blocks = materialize(blocks.select(*key, F.max("last").over(earlier_blocks).alias("before")).dropna(subset="before"))
+    return lookup(quotes, blocks, key).withColumn("quoted", F.coalesce("quoted", "before"))
 
 
-def _quoted_parents(messages: DataFrame, min_chars: int) -> DataFrame:
+def _quoted_parents(messages: DataFrame) -> DataFrame:
     """``quoted``: the earlier message that each quotes at the outermost level; of several, the one quoted most."""
-    passages, is_short = messages.select(*_MESSAGE, F.inline("passages")), F.col("chars") < min_chars
-    short, passages = passages.where(is_short), passages.where(~is_short)
-    originals = passages.where(F.col("level") == 0).groupBy("scope", "hash").agg(F.min("seq").alias("quoted"))
-    links = passages.where(F.col("level") > 0).join(materialize(originals), ["scope", "hash"])
-    earlier = links.unionByName(_nearest_originals(short)).where(F.col("quoted") < F.col("seq"))
+    earlier = _nearest_originals(messages).dropna(subset="quoted")
     votes = earlier.groupBy(*_MESSAGE, "quoted", "level").agg(F.sum("chars").alias("chars"))
     strength = F.struct(-F.col("level"), "chars", "quoted")
     return votes.groupBy(*_MESSAGE).agg(F.max_by("quoted", strength).alias("quoted"))
@@ -152,16 +180,18 @@ def link_replies(messages: DataFrame, min_chars: int = 10) -> DataFrame:
 
     ``seq`` numbers a conversation's messages from 1, by turn, then role and text, with null turns
     last. ``parent`` is the ``seq`` that a message answers: the one it quotes, if ``linked``, else
-    the one before. Quotes are lines that start with ``>``, and are matched in their own conversation
-    without regard to case, spacing and punctuation, from ``min_chars`` letters and digits on. A shorter
-    quote must be a whole message, and since many say "Yes", it is taken for the nearest earlier one.
+    the one before. Quotes are lines that start with ``>`` and are not code. They are matched by line,
+    paragraph and sentence in their own conversation, without regard to case, spacing and punctuation,
+    from ``min_chars`` letters and digits on; a shorter quote must be a whole message. A passage that
+    several said is taken for the nearest earlier one's, and of messages quoted equally much the latest wins.
     ``branch`` is the ``seq`` of the branch's first message, from which ``position`` counts.
 
-    Identical rows count once, a null text is empty, a null role stays null, and null ids form one conversation.
+    Identical rows count once, a null text is empty, a null role stays null, and null ids form one
+    conversation. Other columns are ignored, and no rows give no rows.
     """
     numbered = _numbered(_parsed(messages, min_chars))
     with scratch(messages.sparkSession) as keep:
-        replies = numbered.select(*_MESSAGE).join(_quoted_parents(numbered, min_chars), _MESSAGE, "left")
+        replies = numbered.select(*_MESSAGE).join(_quoted_parents(numbered), _MESSAGE, "left")
         parent, linked = F.coalesce("quoted", F.nullif(F.col("seq") - 1, F.lit(0))), F.col("quoted").isNotNull()
         replies = materialize(replies.select(*_MESSAGE, parent.alias("parent"), linked.alias("linked")))
         places = keep(replies.join(_branches(replies), _MESSAGE))

@@ -1,5 +1,6 @@
 """Reply trees from quotes. All messages are made up for the tests."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -60,6 +61,27 @@ def test_a_short_quote_answers_the_nearest_message_that_says_just_that(spark, tu
     assert found == [(1, turn, *link) for turn, (_, *link) in enumerate(messages)] + [(2, 50, None, False)]
 
 
+def test_code_stays_and_an_attribution_of_any_length_goes(spark):
+    code = ["Like this:\n>>> 1 + 1\n2", "```\n> npm run build\n```", "It needs\n>= 3 nodes"]
+    mails = [f"{prose(1, 90)} wrote:\n> It needs\n>>> {prose(2)}\nNo.", "> Like this:\n```sh\n > ls\n```\n> gone"]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(code + mails)]
+    found = tuples(quotations.link_replies(table(spark, rows, SCHEMA)), "turn", "text")
+    assert found == list(enumerate([*code, "No.", "```sh\n > ls\n```"]))
+
+
+def test_quoted_sentences_against_a_plain_linker(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "_TURNS_PER_BLOCK", 16)
+    # The sentences are equally long and are said again and again, so there are many ties.
+    random, sentences, rows, expected, last_said = Random(4), [f"This is remark {n}." for n in range(10, 70)], [], [], {}
+    for seq in range(1, 120):
+        quotes, own = random.sample(sentences, random.randrange(4)), random.sample(sentences, 3)
+        rows.append((1, seq, "user", "".join(f"> {quote}\n\n" for quote in quotes) + " ".join(own)))
+        votes = Counter(last_said[quote] for quote in quotes if quote in last_said)
+        expected.append((seq, max(sorted(votes, reverse=True), key=votes.get, default=seq - 1 or None), bool(votes)))
+        last_said |= dict.fromkeys(own, seq)
+    assert tuples(quotations.link_replies(table(spark, rows, SCHEMA)), "seq", "parent", "linked") == expected
+
+
 def test_a_long_random_tree_is_recovered_and_cut_into_parts(spark):
     random, count = Random(0), 300
     parents = [None] + [n - 1 if random.random() < 0.95 else random.randrange(n) for n in range(1, count)]
