@@ -2,24 +2,26 @@
 
 import hashlib
 import hmac
+import ipaddress
 import re
 import string
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import count
 from typing import NamedTuple
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): (
-        "Alice Amelia Anna Barbara Camille Carmen Charlotte Chloé Claire Elena Elizabeth Emily Emma Giulia Hannah "
-        "Ingrid Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria María Marie Mary Olivia "
-        "Patricia Petra Sarah Sofia Sophie Susan Ursula"
+        "Aisha Alice Amanda Amelia Anna Ashley Barbara Camille Carmen Charlotte Chloé Claire Elena Elizabeth Emily "
+        "Emma Fatima Giulia Hannah Ingrid Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret "
+        "Maria María Marie Mary Michelle Nancy Olga Olivia Patricia Petra Priya Sandra Sarah Sofia Sophie Susan Ursula"
     ),
     ("latin", "male"): (
-        "Alexander Andrew Antonio Bob Carlos Charles Daniel David François George Giovanni Hans Henry Jacques James "
-        "Javier John José Joseph Juan Jürgen Klaus Lucas Luis Marco Matthew Michael Miguel Paul Peter Pierre "
-        "Richard Robert Stefan Thomas William Wolfgang"
+        "Ahmed Alexander Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel David François George "
+        "Giovanni Hans Henry Hiroshi Jacques James Jason Javier John José Joseph Juan Jürgen Kevin Klaus Lucas Luis "
+        "Marco Matthew Michael Miguel Mohammed Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William "
+        "Wolfgang"
     ),
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
@@ -28,8 +30,19 @@ GIVEN_NAMES = {
 }
 # Titles that announce a surname.
 _TITLES = frozenset("Mr Mrs Ms Miss Mx Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split())
+# Common surnames that are not also common words. They give away the word before them.
+_SURNAMES = frozenset(
+    "Chen Davis Dubois García Garcia Johnson Jones Khan Kumar López Martínez Müller Nguyen Patel Rodríguez Rossi "
+    "Schmidt Sharma Silva Singh Smith Tanaka Wang Williams Wilson Zhang".split()
+)
+# Words that start sentences, or stand where a name might.
+_NO_NAMES = frozenset(
+    "After All An And As At Both But By Customer Dear Everyone For Friend From He Hello Her Hi His If In It Madam My "
+    "Of On Our She Sir So Team Thanks That The Their Then They This To We When While With World You Your".split()
+)
 # Endings that show a surname's gender. They stay, so a couple's surnames still belong together.
 _ENDING = re.compile(r"(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский|όπουλος|οπούλου|ος|ου|ης|ska|ski|ová|dóttir)$")
+_GIVEN_ENDING = re.compile(r"(?<=..)[aeoаяαη]$")
 # Consonants and vowels of each script.
 _LETTERS = {
     "latin": ("bcdfghklmnprstvz", "aeiou"),
@@ -40,26 +53,37 @@ _MAIL_DOMAINS = ("example.com", "example.net", "example.org")
 
 _NAME_GROUP = {name: group for group, names in GIVEN_NAMES.items() for name in names.split()}
 _UPPER, _LOWER = "A-ZÀ-ÖØ-ÞĀ-ŽΆ-ΫЀ-Я", "a-zß-öø-ÿĀ-žά-ώа-џ"
-_NAME = rf"[{_UPPER}](?<!\w.)(?:(?:'|a?c)[{_UPPER}])?[{_LOWER}]++(?:-[{_UPPER}][{_LOWER}]++)?(?![\w@])"
-_NAMED = re.compile(rf"({_NAME})(?=(\.? )(?:[{_UPPER}]\. )?({_NAME})(?: ({_NAME}))?)")
+_AFTER_INITIAL = rf"(?:(?:'|a?c)[{_UPPER}])?(?:[{_LOWER}]++|[{_UPPER}]{{2,}}+)"
+_NAME = rf"[{_UPPER}](?<!\w.){_AFTER_INITIAL}(?:-[{_UPPER}]{_AFTER_INITIAL})?(?![\w@])"
+_NAMED = re.compile(rf"({_NAME})(?=([.,]? )(?:[{_UPPER}]\. )?({_NAME})(?: ({_NAME}))?)")
 _ANY_NAME = re.compile(_NAME)
+# What shows that two capitalised words are a name, if it comes right before or after them.
+_INTRODUCTIONS = (
+    "name is ", "name: ", "i am ", "i'm ", "dear ", "regards,\n", "regards, ", "sincerely,\n", "sincerely, ", "from: ",
+    "author: ", "written by ", "posted by ", "signed by ", "ich heiße ", "je m'appelle ", "me llamo ",
+)
+_FOLLOWERS = re.compile(r" (?:said|says|wrote|writes|told|replied|was born)\b|, aged [0-9]| <[\w.%+-]++@")
+_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----\s*+(.+?)(?:\s?-----END |\Z)", re.DOTALL)
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _FORMATTED = re.compile(
     "(?<![\\w+])(?:"
     + "|".join(
         [
             r"(?<![.%-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)++)",
-            r"""(?i:\w{0,30}(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key))["']?\s?[=:]\s?["']?"""
-            r"(?P<secret>(?=[^\s\"']{0,200}[0-9])[\w/+=!@#$%^&*-]{8,})",
+            r"""(?i:\w*(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key))["']?\s?[=:]\s?["']?"""
+            r"(?P<secret>(?=[^\s\"'0-9]*+[0-9])[\w/+=!@#$%^&*-]{8,})",
             r"(?:AKIA|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abps]-)"
-            r"(?P<secret_>(?=[\w-]{0,200}[0-9A-Z])[A-Za-z0-9-]{16,})",
+            r"(?P<secret_>(?=[a-z_-]*+[0-9A-Z])[A-Za-z0-9-]{16,})",
             r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)(?!\w)",
             r"(?P<card>[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}|(?<![0-9]\.)[0-9]{13,19})(?!\w)",
             r"(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w)",
             rf"(?<![0-9]\.)(?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])",
             r"(?P<ipv6>[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){7})(?!\w)",
+            r"(?P<ipv6_>(?=[a-fA-F]*[0-9])[0-9a-fA-F]{4}(?::{1,2}[0-9a-fA-F]{1,4}){1,6})(?!\w)",
             r"(?:\+1[ .-]?)?(?P<phone>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?![0-9])",
             r"\+(?:1|[0-9]{1,3}(?=[ .(-])|[0-9]{2})[ .-]?(?P<phone_>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})(?![0-9])",
+            r"(?<![0-9][ .-])\(?0(?P<phone__>[1-9](?:[0-9]{1,3}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,4}|(?:[ .][0-9]{2}){4}))"
+            r"(?![ .-]?[0-9])",
         ]
     )
     + ")"
@@ -84,15 +108,27 @@ def _iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def _all_groups(address: str) -> str | None:
+    """An IPv6 address as eight groups without leading zeros, if it is one."""
+    try:
+        return ":".join(f"{int(group, 16):x}" for group in ipaddress.IPv6Address(address).exploded.split(":"))
+    except ValueError:
+        return None
+
+
 def _formatted(text: str) -> Iterator[Mention]:
     """Only lines that hold a clue are searched, which spares most prose the large pattern."""
+    yield from (Mention(*match.span(1), "secret", match[1]) for match in _PRIVATE_KEY.finditer(text))
     end = 0
     while clue := _CLUE.search(text, end):
         start, end = text.rfind("\n", 0, clue.start()) + 1, text.find("\n", clue.start()) % (len(text) + 1)
         for match in _FORMATTED.finditer(text, start, end):
             kind, value = match.lastgroup.rstrip("_"), match[match.lastgroup]
-            if kind in ("email", "ipv6"):
+            if kind == "email":
                 value = value.lower()
+            elif kind == "ipv6":
+                if not (value := _all_groups(value)):
+                    continue
             elif kind in ("iban", "card", "ssn", "phone"):
                 value = "".join(filter(str.isalnum, value))
             if kind == "iban" and _iban_remainder(value) != 1:
@@ -103,26 +139,56 @@ def _formatted(text: str) -> Iterator[Mention]:
             yield Mention(*match.span(match.lastgroup), kind, value)
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """A known given name or a title before a capitalised word, and every other use of these names in the text."""
+def _usual_case(word: str) -> str:
+    return word.title() if word.isupper() else word
+
+
+def names_in(text: str) -> dict[str, str]:
+    """The words that the text shows to be names, in their usual case, each with its kind.
+
+    A title or a known given name shows what follows it to be one, and a common surname what precedes it.
+    Any two capitalised words are a name after an introduction, or before a verb of speech or an address.
+    """
     kinds = {}
-    for first, between, second, third in _NAMED.findall(text):
-        if first in _TITLES and third and second not in _TITLES:
-            kinds[third] = "surname"
-        if first in _NAME_GROUP and between == " ":
-            kinds[first] = "given_name"
-        if second not in _TITLES and (first in _TITLES or first in _NAME_GROUP and between == " "):
-            kinds[second] = "given_name" if second in _NAME_GROUP and third else "surname"
+    for match in _NAMED.finditer(text):
+        first, between, second, third = map(_usual_case, match.groups(""))
+        if second in _TITLES or first in _NO_NAMES or second in _NO_NAMES:
+            continue
+        if first in _TITLES:
+            given, surname = (second, third) if third else (None, second)
+        elif between == ", " and second in _NAME_GROUP and first not in _NAME_GROUP and not third:
+            # Before a word in lower case, this is how a sentence starts: "Later, Anna left".
+            if first not in _SURNAMES and text[match.end(3) : match.end(3) + 2].islower():
+                continue
+            given, surname = second, first
+        elif between == " " and (
+            first in _NAME_GROUP
+            or second in _SURNAMES
+            or text[max(match.start() - 16, 0) : match.start()].lower().endswith(_INTRODUCTIONS)
+            or _FOLLOWERS.match(text, match.end(3))
+        ):
+            given, surname = first, second
+        else:
+            continue
+        kinds.setdefault(surname, "surname")
+        if given:
+            kinds[given] = "given_name" if given in _NAME_GROUP else "rare_name"
+    return kinds
+
+
+def _names(text: str, surnames: Collection[str]) -> Iterator[Mention]:
+    """Every use of the text's own names and of the given ``surnames``. An ending that shows gender is left out."""
+    kinds = dict.fromkeys(map(_usual_case, surnames), "surname") | names_in(text)
     for match in _ANY_NAME.finditer(text) if kinds else ():
-        if kind := kinds.get(match[0]):
-            stem = _ENDING.sub("", match[0]) if kind == "surname" else match[0]
-            yield Mention(match.start(), match.start() + len(stem), kind, stem)
+        if kind := kinds.get(name := _usual_case(match[0])):
+            stem = {"surname": _ENDING.sub("", name), "rare_name": _GIVEN_ENDING.sub("", name)}.get(kind, name)
+            yield Mention(match.start(), match.end() - len(name) + len(stem), kind, stem)
 
 
-def find_mentions(text: str) -> list[Mention]:
-    """The personal data in a text, in order and without overlaps."""
+def find_mentions(text: str, surnames: Collection[str] = ()) -> list[Mention]:
+    """The personal data in a text, in order and without overlaps. ``surnames`` are known from elsewhere."""
     mentions = []
-    for mention in sorted([*_formatted(text), *_names(text)], key=lambda mention: (mention.start, -mention.end)):
+    for mention in sorted([*_formatted(text), *_names(text, surnames)], key=lambda found: (found.start, -found.end)):
         if not mentions or mention.start >= mentions[-1].end:
             mentions.append(mention)
     return mentions
@@ -167,7 +233,7 @@ def draw(kind: str, pattern: str, entity: bytes, attempt: int = 0) -> str:
     blocks = (hashlib.sha512(b"%b %d %d" % (entity, attempt, block)).digest() for block in count())
     numbers = (block[i] << 8 | block[i + 1] for block in blocks for i in range(0, 64, 2))
     grows = attempt > 0 and attempt % 3 == 0
-    if kind == "surname":
+    if kind in ("surname", "rare_name"):
         letters = _LETTERS[_script(pattern[0])]
         length = max(len(pattern) | 1, 5) + 2 * grows
         return "".join(letters[i % 2][next(numbers) % len(letters[i % 2])] for i in range(length)).capitalize()
@@ -190,4 +256,4 @@ def spelled_like(kind: str, surrogate: str, written: str) -> str:
     if kind in ("iban", "card", "ssn", "phone"):
         characters = iter(surrogate)
         return "".join(next(characters) if character.isalnum() else character for character in written)
-    return surrogate.upper() if kind in ("email", "ipv6") and written.isupper() else surrogate
+    return surrogate.upper() if kind != "secret" and written.isupper() else surrogate

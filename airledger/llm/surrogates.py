@@ -2,38 +2,66 @@
 
 An entity's first surrogate follows from the key and its value, so tasks need not agree on it.
 Spark then finds the entities whose surrogate is a real value of the corpus or another entity's, and
-draws again for those until none is left. Intermediate tables hold keyed digests, never real values.
+draws again for those until none is left. It also joins the surnames that any text gives away to the
+words of all the others. Intermediate tables hold keyed digests, never real values.
 """
 
+from collections.abc import Collection
 from functools import reduce
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import map_texts, strings_of, text_of
-from airledger.llm.personal_data import draw, entity_id, find_mentions, other_given_name, spelled_like
+from airledger.llm.personal_data import draw, entity_id, find_mentions, names_in, other_given_name, spelled_like
 from airledger.operators.joins import lookup
-from airledger.runtime import materialize
+from airledger.runtime import materialize, scratch
 
 _MAX_ATTEMPTS = 64
+_WORD = r"\p{L}++(?:(?:(?<=\b\p{Lu})'|-)\p{Lu}\p{L}++)?"
 
 
-def _first_draws(texts: DataFrame, key: bytes) -> DataFrame:
-    """``text_hash, kind, entity, surrogate, claim``. The claim is the id that the surrogate would have as an entity."""
+def _keyed(word: Column, key: bytes) -> Column:
+    return F.xxhash64(F.lit(entity_id(key, "word", "")), F.lower(word))
 
-    def draws(text: str) -> list[tuple]:
+
+def _findings(texts: DataFrame, key: bytes) -> DataFrame:
+    """Per text with any: its entities' first ``draws``, and the keyed hashes of its ``surnames``.
+
+    A draw's ``claim`` is the id that its surrogate would have as an entity.
+    """
+
+    def find(text: str) -> tuple[list, list]:
         rows = []
         for kind, value in {(found.kind, found.value) for found in find_mentions(text) if found.kind != "given_name"}:
             entity = entity_id(key, kind, value)
             surrogate = draw(kind, value, entity)
             rows.append((kind, entity, surrogate, entity_id(key, kind, surrogate)))
-        return rows
+        names = names_in(text) if any(row[0] == "surname" for row in rows) else {}
+        return rows, [name for name, kind in names.items() if kind == "surname"]
+
+    def compute(some: pa.Array) -> list:
+        return list(zip(*map(find, strings_of(some)), strict=True))
 
-    added = "draws array<struct<kind: string, entity: binary, surrogate: string, claim: binary>>"
-    listed = map_texts(texts, ["text_hash"], [F.col("text")], added, lambda some: [list(map(draws, strings_of(some)))])
-    return listed.select("text_hash", F.inline("draws"))
+    added = "draws array<struct<kind: string, entity: binary, surrogate: string, claim: binary>>, surnames array<string>"
+    found = map_texts(texts, ["text_hash"], [F.col("text")], added, compute).where(F.size("draws") > 0)
+    return found.withColumn("surnames", F.transform("surnames", lambda name: _keyed(name, key)))
+
+
+def _words() -> Column:
+    return F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), 0))
+
+
+def _surnames_by_text(texts: DataFrame, surnames: DataFrame, key: bytes) -> DataFrame:
+    """``known``: the corpus's surnames that a text holds. One that more texts write in lower case is a common word."""
+    words = texts.select("text_hash", F.explode(_words()).alias("word")).withColumn("name", _keyed(F.col("word"), key))
+    uses = lookup(words.limit(0) if surnames.isEmpty() else words, surnames, ["name"], "left_semi")
+    uses = materialize(uses.select("text_hash", "name", (F.col("word") != F.lower("word")).alias("capital")).distinct())
+    names = uses.groupBy("name").agg(F.avg(F.col("capital").cast("int")).alias("share")).where(F.col("share") >= 0.5)
+    named = lookup(uses.where("capital"), names.select("name"), ["name"], "left_semi")
+    return named.groupBy("text_hash").agg(F.collect_set("name").alias("known"))
 
 
 def _draw_again(losers: DataFrame, key: bytes, attempt: int) -> DataFrame:
@@ -63,15 +91,18 @@ def _settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
             raise RuntimeError("the corpus holds so many values of one format that too few are left as surrogates")
 
 
-def rewrite(text: str, key: bytes, redrawn: dict[bytes, str]) -> tuple[str, list[tuple[str, int, int]]]:
+def rewrite(
+    text: str, key: bytes, redrawn: dict[bytes, str], surnames: Collection[str] = ()
+) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with its surrogates, and the kind and span of each."""
     pieces, spans, read, written = [], [], 0, 0
-    for start, end, kind, value in find_mentions(text):
+    for start, end, kind, value in find_mentions(text, surnames):
         if kind == "given_name":
             surrogate = other_given_name(key, value)
         else:
             entity = entity_id(key, kind, value)
-            surrogate = spelled_like(kind, redrawn.get(entity) or draw(kind, value, entity), text[start:end])
+            surrogate = redrawn.get(entity) or draw(kind, value, entity)
+        surrogate = spelled_like(kind, surrogate, text[start:end])
         pieces += text[read:start], surrogate
         written += start - read + len(surrogate)
         spans.append((kind, written - len(surrogate), written))
@@ -83,29 +114,36 @@ def pseudonymise(documents: DataFrame, key: bytes) -> DataFrame:
     """``doc_id, text, entities`` for each row of ``doc_id, text``, with personal data replaced.
 
     It finds mail addresses, phone, card, social security and bank account numbers, IP addresses,
-    secrets, and names in Latin, Cyrillic or Greek script that start with a title or a common given
-    name. Surrogates keep separators, check digits, script and gender. An entity gets the same one
-    however and wherever it is written, different entities get different ones, and only a given name
-    may become a value that the corpus really holds. Whoever knows ``key`` can test guesses.
+    secrets and private keys, and names in Latin, Cyrillic or Greek script (see ``names_in``). A surname
+    that one text gives away is replaced in all, unless it is mostly a common word. Surrogates keep
+    separators, check digits, script and gender. An entity gets the same one however and wherever it
+    is written, different entities get different ones, and only a given name may become a value that
+    the corpus really holds. Whoever knows ``key`` can test guesses.
 
     ``entities`` has each surrogate's ``kind, start, end`` in the new text. A null text stays null,
     a text without personal data is unchanged, and null or repeated ids are passed on as they are.
+    Other columns are ignored, and no rows give no rows.
     """
     if not key:
         raise ValueError("the key must not be empty")
     is_null, text = F.col("text").isNull().alias("is_null"), text_of()
     texts = documents.select("doc_id", is_null, text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    mentions = materialize(_first_draws(texts, key))
-    settled = materialize(_settle_collisions(materialize(mentions.drop("text_hash").distinct()), key))
-    affected = lookup(mentions.select("text_hash", "entity"), settled, ["entity"], "inner").groupBy("text_hash")
-    exceptions = materialize(affected.agg(F.collect_set(F.struct("entity", "surrogate")).alias("redrawn")))
-
-    def compute(some: pa.Array, redrawn: pa.Array) -> list:
+    with scratch(documents.sparkSession) as keep:
+        found = materialize(_findings(texts, key))
+        mentions = found.select("text_hash", F.inline("draws"))
+        settled = materialize(_settle_collisions(materialize(mentions.drop("text_hash").distinct()), key))
+        affected = lookup(mentions.select("text_hash", "entity"), settled, ["entity"], "inner").groupBy("text_hash")
+        exceptions = affected.agg(F.collect_set(F.struct("entity", "surrogate")).alias("redrawn"))
+        surnames = materialize(found.select(F.explode("surnames").alias("name")).distinct())
+        notes = keep(exceptions.join(_surnames_by_text(texts, surnames, key), "text_hash", "full"))
+
+    def compute(some: pa.Array, redrawn: pa.Array, names: pa.Array) -> list:
         chosen = [{pair["entity"]: pair["surrogate"] for pair in pairs or ()} for pairs in redrawn.to_pylist()]
-        rewritten = [rewrite(text, key, own) for text, own in zip(strings_of(some), chosen, strict=True)]
-        return list(zip(*rewritten, strict=True))
+        rows = zip(strings_of(some), chosen, names.to_pylist(), strict=True)
+        return list(zip(*[rewrite(text, key, own, known or ()) for text, own, known in rows], strict=True))
 
+    known = F.filter(_words(), lambda word: F.array_contains("known", _keyed(word, key)))
     added = "text string, entities array<struct<kind: string, start: int, end: int>>"
-    inputs = [F.col("text"), F.col("redrawn")]
-    rows = map_texts(lookup(texts, exceptions, ["text_hash"]), ["doc_id", "is_null"], inputs, added, compute)
+    inputs = [F.col("text"), F.col("redrawn"), F.when(F.col("known").isNotNull(), known)]
+    rows = map_texts(lookup(texts, notes, ["text_hash"]), ["doc_id", "is_null"], inputs, added, compute)
     return rows.select("doc_id", F.when(~F.col("is_null"), F.col("text")).alias("text"), "entities")

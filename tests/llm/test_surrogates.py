@@ -2,11 +2,11 @@
 
 import re
 import string
-from itertools import product
+from itertools import count, product
 
 import pytest
 
-from airledger.llm.personal_data import GIVEN_NAMES, find_mentions, other_given_name
+from airledger.llm.personal_data import GIVEN_NAMES, draw, entity_id, find_mentions, other_given_name
 from airledger.llm.surrogates import pseudonymise, rewrite
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.made_up import tuples
@@ -26,6 +26,10 @@ CASES = [
     ("ipv6", "", "2001:db8:0:0:0:ff00:42:8329", "", r"[0-9a-f]{4}(:[0-9a-f]+){7}"),
     ("secret", 'token = "', "0123456789abcdef0123456789abcdef01234567", '"', "[0-9a-f]{40}"),
     ("secret", "AKIA", "IOSFODNN7EXAMPLE", "", r"[A-Z]{8}\d[A-Z]{7}"),
+    ("secret", f"{'PAYMENTS_PRODUCTION_' * 9}API_KEY=", "x" * 300 + "7", "", r"[a-z]{300}\d"),
+    ("secret", "-----BEGIN EC PRIVATE KEY-----\n", "bWFkZSB1\ncA==", "\n-----END EC PRIVATE KEY-----", r"\w{8}\n\w\w=="),
+    ("phone", "ring 0", "20 7946 0958", ".", r"\d\d \d{4} \d{4}"),
+    ("ipv6", "[", "2001:db8::8a2e:370:7334", "]", r"[0-9a-f]{4}(:[0-9a-f]+){7}"),
     ("surname", "Dr. ", "O'Neill", " came", "[A-Z][a-z]+"),
 ]
 
@@ -57,9 +61,42 @@ def test_names_keep_gender_script_and_coreference():
     assert sorted(other_given_name(KEY, name) for name in everyone) == sorted(everyone)
 
 
+@pytest.mark.parametrize("text", ["Later, Anna went to New York.", "Dear Valued Customer", "rows[1::2] and face::add"])
+def test_what_only_looks_like_a_name_or_an_address_stays(text):
+    assert find_mentions(text) == []
+
+
+@pytest.mark.parametrize(
+    ("before", "name", "after"),
+    [
+        ("", "Kevin Smith", ""),
+        ("ask ", "Oluwaseun Sharma", " first"),
+        ("My name is ", "Ngozi Adeyemi", "."),
+        ("Kind regards,\n", "Tuomas Virtanen", ""),
+        ("as ", "Xiomara Quispe", " wrote"),
+        ("", "Weber, Anna", ": present"),
+        ("", "ANNA WEBER", ""),
+    ],
+)
+def test_names_are_found_by_what_surrounds_them(before, name, after):
+    text, spans = rewrite(before + name + after, KEY, {})
+    assert len(spans) == 2 and text.startswith(before) and text.endswith(after)
+    assert not set(name.replace(",", "").split()) & set(re.findall(r"\w+", text)) and text.isupper() == name.isupper()
+
+
+def test_a_surname_is_replaced_in_other_texts_unless_it_is_mostly_a_common_word(either_spark):
+    texts = ["Anna Weber met Mr. Long.", "Weber's turn.", "WEBER", "Long ago.", "a long way", "so long", "not long"]
+    found = [text for _, text in tuples(pseudonymise(documents(either_spark, enumerate(texts)), KEY), "doc_id", "text")]
+    surname = found[0].split()[1]
+    assert surname != "Weber" and "Long" not in found[0]
+    assert found[1:] == [f"{surname}'s turn.", surname.upper(), *texts[3:]]
+
+
 def test_spellings_of_one_entity_agree():
     text, _ = rewrite("+1 (788) 555-0142 or 788.555.0142; Kim@Example.org or kim@example.org", KEY, {})
     assert re.fullmatch(r"\+1 \((\d+)\) (\d+)-(\d+) or \1\.\2\.\3; (\S+) or \4", text)
+    text, _ = rewrite("+44 20 7946 0958 or 020 7946 0958; 2001:db8::1 or 2001:0db8:0:0:0:0:0:1", KEY, {})
+    assert re.fullmatch(r"\+44 (.+) or 0\1; (\S+) or \2", text) and "7946" not in text and "db8" not in text
 
 
 def test_crowded_formats_stay_distinct_across_documents(either_spark):
@@ -73,6 +110,16 @@ def test_crowded_formats_stay_distinct_across_documents(either_spark):
     assert len(set(own)) == len(real) and not set(own) & set(real)
     assert [second for _, second in found] == own[-1:] + own[:-1]
 
+    taken, drawn, attempts = set(real), dict(zip(real, real, strict=True)), count()
+    waiting = sorted(real, key=lambda address: entity_id(KEY, "email", address))
+    while waiting:
+        attempt, turn, waiting = next(attempts), waiting, []
+        for address in turn:
+            drawn[address] = draw("email", drawn[address], entity_id(KEY, "email", address), attempt)
+            waiting += [address] * (drawn[address] in taken)
+            taken.add(drawn[address])
+    assert own == list(drawn.values())
+
 
 def test_odd_rows_pass_unchanged(spark):
     frame = documents(spark, ODD_ROWS)
