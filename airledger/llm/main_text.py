@@ -6,6 +6,7 @@ and that a comment section ends it. Sum-product messages, passed up the tree and
 each node's exact marginal, both for training and for extraction.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,9 +21,11 @@ _STEPS, _STEP_SIZE, _PENALTY = 120, 0.15, 0.05
 
 
 def potentials(forest: Forest, weights: np.ndarray) -> np.ndarray:
-    """Log-potentials by node, parent's label and own label."""
+    """Log-potentials by node, parent's label and own label. A wrapper has its parent's, so no depth wears one away."""
     sums = [np.bincount(forest.feature_nodes, row[forest.features], len(forest.parent)) for row in weights]
-    return np.column_stack(sums).reshape(-1, 2, 2)
+    scores = np.column_stack(sums).reshape(-1, 2, 2)
+    scores[forest.wrappers] = [[0, -np.inf], [-np.inf, 0]]
+    return scores
 
 
 def marginals(forest: Forest, scores: np.ndarray) -> np.ndarray:
@@ -69,22 +72,34 @@ def fit(labelled: DataFrame, max_pages: int = 2000) -> np.ndarray:
     return train(strings_of(pages.toArrow()["html"]))
 
 
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text outside the spans, which are in order of their starts and may overlap."""
+    pieces, at = [], 0
+    for start, end in spans:
+        pieces.append(text[at:start])
+        at = max(at, end)
+    return "".join(pieces) + text[at:]
+
+
 def main_texts(pages: Sequence[str], weights: np.ndarray) -> list[str]:
-    """Each page's text blocks that are more likely content than not, joined by a space."""
+    """Each page's text blocks that are likely content, without the spans that are not, joined by a space."""
     forest = parse_pages(pages)
     content = marginals(forest, potentials(forest, weights))[:, :, 1].sum(axis=1) > 0.5
-    blocks = [[] for _ in pages]
+    blocks, clutter = [[] for _ in pages], defaultdict(list)
+    for node, span in forest.spans.items():
+        if not content[node]:
+            clutter[forest.parent[node]].append(span)
     for node, page in zip(np.flatnonzero(content).tolist(), forest.page[content].tolist(), strict=True):
-        if forest.texts[node]:
-            blocks[page].append(forest.texts[node])
-    return list(map(" ".join, blocks))
+        blocks[page].append(_without(forest.texts[node], clutter[node]))
+    return [" ".join(" ".join(texts).split()) for texts in blocks]
 
 
 def extract(pages: DataFrame, weights: np.ndarray, keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
     """The ``keep`` columns of each row, with the main ``text`` of its whole ``html`` and that text's ``n_chars``.
 
     Character references are decoded and white space becomes single spaces. A null or empty page, or
-    one without content, gives the empty text. Each of repeated rows gets its own. Nothing is shuffled.
+    one without content, gives the empty text. Each of repeated rows gets its own, and no rows give no
+    rows. A kept column named ``text`` or ``n_chars`` is replaced. Nothing is shuffled.
     """
     shared = pages.sparkSession.sparkContext.broadcast(weights)
 

@@ -21,6 +21,7 @@ _NAMES = {
     "content": "content main main-content article article-body post post-content entry entry-content story "
     "text".split(),
     "neutral": "wrapper container page row col inner box block section layout grid".split(),
+    "inline": "highlight emphasis link external term name date price note math keyword comment string".split(),
 }
 _TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
@@ -48,8 +49,15 @@ class _Composer:
             return self.some(self.link, 2, 7)
         return f"<ul>{self.some(lambda: f'<li>{self.link()}</li>', 2, 7)}</ul>"
 
+    def span(self) -> str:
+        tag, part = self.random.choice(["span", "span", "a", "ins"]), self.random.choice(["inline", "inline", "advert"])
+        attribute = f'class="{self.random.choice(_NAMES[part])}"'
+        if part == "advert":
+            attribute = f'{"hidden" if self.chance(0.2) else attribute} {LABEL_ATTRIBUTE}="0"'
+        return f"<{tag} {attribute}>{self.words(1, 8)}</{tag}>"
+
     def paragraph(self) -> str:
-        return f"<p>{self.words(1, 150)}{self.link() * self.chance(0.2)}</p>"
+        return f"<p>{self.words(1, 150)}{self.link() * self.chance(0.2)}{self.span() * self.chance(0.2)}</p>"
 
     def wrap(self, inner: str) -> str:
         name = f' class="{self.random.choice(_NAMES["neutral"])}"' * self.chance(0.7)
@@ -117,6 +125,9 @@ class _Composer:
             bare = self.some(self.paragraph, 1, 4) if self.chance(0.7) else self.words(1, 100)
             menu = self.clutter("menu", inside=True) * self.chance(0.3)
             return f'<html><body {LABEL_ATTRIBUTE}="1">{bare}{menu}</body></html>'
+        if self.chance(0.05):
+            lone = self.wrap(self.wrap(self.some(self.paragraph, 1, 2)))
+            return f'<html><body><article {LABEL_ATTRIBUTE}="1">{lone}</article></body></html>'
         middle = self.article() + self.around("comments sidebar", 0.3) if self.chance(0.85) else ""
         if self.tagging and "<main" not in middle and self.chance(0.3):
             middle = f"<main>{middle}</main>"

@@ -1,4 +1,4 @@
-"""Web pages as one forest of block elements and text blocks, with features for each node."""
+"""Web pages as one forest of block elements, text blocks and named spans of those, with features for each node."""
 
 import html
 import re
@@ -19,6 +19,7 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp small "
     "source span strike strong sub sup time tt u var wbr".split()
 )
+_EMPTY_INLINE = frozenset("img source wbr".split())
 # The open elements that a start tag ends. Any block but a control also ends a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}, "option": {"option"}}
@@ -35,45 +36,78 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|
 _BODY = re.compile(rf"<body\s++({LABEL_ATTRIBUTE}\s*=\s*\S\S?)")
 _LABEL = re.compile(rf"""{LABEL_ATTRIBUTE}\s*=\s*["']?([01])""")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
-_TEXT = "#text"
+_TEXT, _SPAN = "#text", "#span"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Nodes in page order. A root's ``parent`` is -1, and only text blocks have a text.
+    """Nodes in page order. A root's ``parent`` is -1, and only text blocks have a text, with its white space.
 
-    ``levels`` lists the nodes of each depth. ``feature_nodes`` and ``features`` pair nodes with their features.
+    An inline element that is named or hidden is a child of its text block, and has a place in that in ``spans``.
+    ``levels`` lists the nodes of each depth. ``wrappers`` marks the only children that repeat their parent's markup.
+    ``feature_nodes`` and ``features`` pair nodes with their features.
     """
 
     parent: np.ndarray
     page: np.ndarray
     texts: list[str]
+    spans: dict[int, tuple[int, int]]
     labels: np.ndarray
     levels: list[np.ndarray]
+    wrappers: np.ndarray
     feature_nodes: np.ndarray
     features: np.ndarray
 
 
-def _nodes(page: str) -> Iterator[tuple[int, str, str, str, int]]:
-    """Depth, tag, attributes, text and linked characters of each node, parents first. Broken markup is mended."""
-    yield 0, "#root", "", "", 0
-    yield 1, "body", next(iter(_BODY.findall(page)), ""), "", 0
-    stack, opened, pieces, linked, in_link, at = [], Counter(), [], 0, False, 0
+class _Block:
+    """A text block as it is read, with the spans of its inline elements. One that is left open ends with the block."""
+
+    def __init__(self):
+        self.pieces, self.size, self.linked, self.open, self.spans = [], 0, 0, {}, []
+
+    def add(self, text: str, in_link: bool = False) -> None:
+        self.pieces.append(text)
+        self.size += len(text)
+        self.linked += in_link * len(text)
+
+    def mark(self, tag: str, attributes: str, closes: bool) -> None:
+        if closes:
+            if self.open.get(tag):
+                self.open[tag].pop()[-1] = self.size
+        elif tag not in _EMPTY_INLINE and not attributes.endswith((" /", '"/')):
+            self.spans.append([f"{tag} {attributes}", self.size, None])
+            self.open.setdefault(tag, []).append(self.spans[-1])
+
+    def nodes(self, depth: int) -> Iterator[tuple]:
+        text = "".join(self.pieces)
+        if chars := len(" ".join(text.split())):
+            yield depth, _TEXT, "", text, chars, min(self.linked, chars), None
+            for markup, start, end in self.spans:
+                if start != end and (_NAMES.search(markup) or _HIDDEN.search(markup)):
+                    yield depth + 1, _SPAN, markup, "", 0, 0, (start, self.size if end is None else end)
+
+
+def _nodes(page: str) -> Iterator[tuple]:
+    """Each node's depth, tag, attributes, text, all and linked characters, and span, parents first.
+
+    Broken markup is mended.
+    """
+    yield 0, "#root", "", "", 0, 0, None
+    yield 1, "body", next(iter(_BODY.findall(page)), ""), "", 0, 0, None
+    stack, opened, block, in_link, at = [], Counter(), _Block(), False, 0
     for markup in [*_MARKUP.finditer(page), None]:
-        piece = page[at : markup.start()] if markup else page[at:]
-        if piece:
-            pieces.append(html.unescape(piece))
-            linked += in_link * len(piece)
+        if piece := page[at : markup.start()] if markup else page[at:]:
+            block.add(html.unescape(piece), in_link)
         at, closes, tag, attributes = (markup.end(), *markup.group(2, 3, 4)) if markup else (0, "/", "#root", "")
         tag = tag and tag.lower()
-        if tag == "a":
-            in_link = not closes
-        elif tag == "br":
-            pieces.append(" ")
-        elif tag and tag not in _INLINE:
-            if text := " ".join("".join(pieces).split()):
-                yield len(stack) + 2, _TEXT, "", text, min(linked, len(text))
-            pieces, linked = [], 0
+        if tag == "br":
+            block.add(" ")
+        elif tag in _INLINE:
+            in_link = not closes if tag == "a" else in_link
+            block.mark(tag, attributes, bool(closes))
+        elif tag:
+            yield from block.nodes(len(stack) + 2)
+            block = _Block()
             if closes:
                 in_link = False
                 while opened[tag]:
@@ -85,13 +119,14 @@ def _nodes(page: str) -> Iterator[tuple[int, str, str, str, int]]:
                     opened[stack.pop()] -= 1
                 stack.append(tag)
                 opened[tag] += 1
-                yield len(stack) + 1, tag, attributes, "", 0
+                yield len(stack) + 1, tag, attributes, "", 0, 0, None
 
 
 def _markup_features(tag: str, attributes: str) -> list[int]:
     words = {word.lower().removesuffix("s") for word in _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))}
     names = [f"<{tag}", *sorted(words), *["!hidden"] * bool(_HIDDEN.search(attributes))]
-    return [zlib.crc32(name.encode()) % (N_FEATURES - 1024) + 1024 for name in names]
+    # On a span, names such as "comment" and "link" mean something else than on a block.
+    return [zlib.crc32(name.encode(), tag == _SPAN) % (N_FEATURES - 1024) + 1024 for name in names]
 
 
 def _shape_features(
@@ -115,8 +150,9 @@ def _shape_features(
         np.sign(articles) + 2 * np.sign(articles[roots]),
         np.minimum(paragraphs, 3),
     ]
-    # Text blocks and elements each have their own set.
-    return np.column_stack(bins).astype(np.int64) + 16 * np.arange(len(bins)) + 512 * (tags == _TEXT)[:, None]
+    # Text blocks, spans and elements each have their own set.
+    own_set = 512 * (tags == _TEXT) + 256 * (tags == _SPAN)
+    return np.column_stack(bins).astype(np.int64) + 16 * np.arange(len(bins)) + own_set[:, None]
 
 
 def parse_pages(pages: Sequence[str]) -> Forest:
@@ -124,19 +160,22 @@ def parse_pages(pages: Sequence[str]) -> Forest:
     parent, rows, labels, known = [], [], [], {}
     for number, page in enumerate(pages):
         path = []
-        for depth, tag, attributes, text, linked in _nodes(page):
+        for depth, tag, attributes, *content in _nodes(page):
             if (tag, attributes) not in known:
                 known[tag, attributes] = _markup_features(tag, attributes), _LABEL.search(attributes)
             features, label = known[tag, attributes]
             parent.append(path[depth - 1] if depth else -1)
             labels.append(int(label[1]) if label else depth and labels[parent[-1]])
             path[depth:] = [len(rows)]
-            rows.append((number, depth, tag[:12], text, len(text), linked, features))
-    page, depth, tags, texts, chars, linked, features = zip(*rows, strict=True)
+            rows.append((number, depth, tag[:12], *content, features))
+    page, depth, tags, texts, chars, linked, spans, features = zip(*rows, strict=True)
+    alike = np.array([above >= 0 and own is features[above] for own, above in zip(features, parent, strict=True)])
     parent, page, depth = np.array(parent), np.array(page), np.array(depth)
     levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
     shapes = _shape_features(parent, page, levels, np.array(tags), np.array(chars), np.array(linked))
     nodes = np.arange(len(rows))
     feature_nodes = np.concatenate([np.repeat(nodes, list(map(len, features))), np.repeat(nodes, shapes.shape[1])])
     features = np.concatenate([[feature for some in features for feature in some], shapes.ravel()])
-    return Forest(parent, page, list(texts), np.array(labels), levels, feature_nodes, features)
+    wrappers = alike & (np.bincount(parent + 1)[parent + 1] == 1)
+    spans = {node: span for node, span in enumerate(spans) if span}
+    return Forest(parent, page, list(texts), spans, np.array(labels), levels, wrappers, feature_nodes, features)

@@ -28,6 +28,9 @@ PAGES = {
     f"<div>{MENU}</div><div><h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p></div><div>{MENU}</div>": f"Title {A} {B} {C}",
     "<ARTICLE><P>caf&eacute; &#38;\n\t<b>bo</b>ld<br>next 1 < 2<script>x='</p><p>no'</script>"
     f"<!-- <p>no --></span><p>{C}<a": f"café & bold next 1 < 2 {C}",
+    f"<article><p>{A} <span class='advert'>Buy <span>this</span> now</span>un<span hidden>seen</span>done"
+    f"<p><ins class=adsbygoogle>Win</ins><p><span class=dropcap>O</span>n <a class='link' href=/>it</a> "
+    f"<code class=comment>goes</code> {B}</article>": f"{A} undone On it goes {B}",
     "just some words": "just some words",
     f"<title>Empty</title><nav>{MENU}</nav><footer>Imprint</footer>": "",
 }
@@ -74,5 +77,5 @@ def test_odd_rows_with_a_model_fitted_from_a_table(spark):
     schema = "page_id long, url string, html string"
     found = tuples(main_text.extract(table(spark, rows, schema), weights))
     assert found[:4] == [(1, None, "", 0), (2, "u", "", 0), *[(4, "u", A + "🙂", len(A) + 1)] * 2]
-    assert found[4][2] in (A, "") and found[5] == (None, "u", LONG_TEXT.replace("\n", " "), len(LONG_TEXT))
+    assert found[4][2] == A and found[5] == (None, "u", LONG_TEXT.replace("\n", " "), len(LONG_TEXT))
     assert main_text.extract(table(spark, [], schema), weights).isEmpty()
