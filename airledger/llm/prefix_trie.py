@@ -73,7 +73,8 @@ def _long_segments(turns: DataFrame, length: int) -> DataFrame:
     ranked = with_rank(turns, ["conv_id"], "said")
     own, following = (at - at % length for at in (F.col("rank") - 1, F.col("rank")))
     placed = ranked.withColumn("depth", F.explode(F.array_distinct(F.array(own, following))))
-    segments = materialize(_gathered(placed.withColumn("said", F.when(F.col("depth") == own, F.col("said"))), F.max(SIZE)))
+    placed = placed.withColumn("said", F.when(F.col("depth") == own, F.col("said")))
+    segments = materialize(_gathered(placed, F.max(SIZE)))
     earlier = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
     hashes = segments.select("conv_id", "depth", *[F.xxhash64(F.lit(h), "depth", "turns").alias(h) for h in "ab"])
     tops = hashes.select("conv_id", "depth", _digest(*[F.bit_xor(h).over(earlier) for h in "ab"]).alias("top"))

@@ -147,7 +147,7 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(
     spark: SparkSession, data_dir: str, cache: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
-    """Every document's size in bytes and tokens, and whether it outgrows a context. Name a ``cache`` to reuse counts."""
+    """Every document's size in bytes and tokens, and whether it outgrows a context. A ``cache`` keeps counts."""
     documents, cache = read_table(spark, data_dir, "documents"), cache or new_folder(spark, "token-counts")
     counts = token_counts.count_tokens(documents, tokenizer_file(WORD_TOKENIZER, tokenizers), cache)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")

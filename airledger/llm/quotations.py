@@ -42,7 +42,8 @@ def _described(text: Column) -> Column:
         return F.struct(_level(passage).alias("level"), F.lower(passage).alias("said"))
 
     def pieces(passage: Column) -> Column:
-        letters = F.transform(F.split(passage["said"], _SENTENCE_END), lambda said: F.regexp_replace(said, _NO_LETTER, ""))
+        sentences = F.split(passage["said"], _SENTENCE_END)
+        letters = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, _NO_LETTER, ""))
         return F.struct(passage["level"].alias("level"), letters.alias("sentences"))
 
     def digests(passage: Column) -> Column:
@@ -54,7 +55,7 @@ def _described(text: Column) -> Column:
 
 
 def _code_hidden(text: Column) -> Column:
-    """Mark the lines that only look quoted: in a code fence, a ``>=``, or a ``>>>`` where nothing is quoted less deeply."""
+    """Mark lines that only look quoted: in a code fence, a ``>=``, or a ``>>>`` without any shallower quote."""
 
     def outside_or_in(part: Column, number: Column) -> Column:
         return F.when(number % 2 == 0, part).otherwise(F.regexp_replace(part, r"\n(?=[ \t]*+>)", "\n" + _CODE_MARK))
@@ -138,8 +139,8 @@ def _nearest_originals(messages: DataFrame) -> DataFrame:
         return quotes
     earlier_blocks = Window.partitionBy("hash", "scope").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lookup(rows, long, ["scope"], "left_semi").groupBy(key).agg(F.max(said).alias("last"))
-    blocks = materialize(blocks.select(*key, F.max("last").over(earlier_blocks).alias("before")).dropna(subset="before"))
-    return lookup(quotes, blocks, key).withColumn("quoted", F.coalesce("quoted", "before"))
+    blocks = blocks.select(*key, F.max("last").over(earlier_blocks).alias("before")).dropna(subset="before")
+    return lookup(quotes, materialize(blocks), key).withColumn("quoted", F.coalesce("quoted", "before"))
 
 
 def _quoted_parents(messages: DataFrame) -> DataFrame:

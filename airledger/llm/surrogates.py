@@ -20,6 +20,7 @@ from airledger.operators.joins import lookup
 from airledger.runtime import materialize, scratch
 
 _MAX_ATTEMPTS = 64
+_DRAW = "struct<kind: string, entity: binary, surrogate: string, claim: binary>"
 _WORD = r"\p{L}++(?:(?:(?<=\b\p{Lu})'|-)\p{Lu}\p{L}++)?"
 
 
@@ -45,7 +46,7 @@ def _findings(texts: DataFrame, key: bytes) -> DataFrame:
     def compute(some: pa.Array) -> list:
         return list(zip(*map(find, strings_of(some)), strict=True))
 
-    added = "draws array<struct<kind: string, entity: binary, surrogate: string, claim: binary>>, surnames array<string>"
+    added = f"draws array<{_DRAW}>, surnames array<string>"
     found = map_texts(texts, ["text_hash"], [F.col("text")], added, compute).where(F.size("draws") > 0)
     return found.withColumn("surnames", F.transform("surnames", lambda name: _keyed(name, key)))
 

@@ -151,8 +151,8 @@ def _count_pairs(examples: DataFrame, stem_chars: int) -> DataFrame:
             yield record_batch([used, *[list_array(values[order], offsets_of(sizes)) for values in lists]], schema)
 
     limit_transfers(spark)
-    packed = examples.select("text", F.col("group").cast("long")).mapInArrow(count, columns).repartitionById(packs, "pack")
-    counts = packed.select("pack", F.inline(F.arrays_zip("word", "context", *groups)))
+    packed = examples.select("text", F.col("group").cast("long")).mapInArrow(count, columns)
+    counts = packed.repartitionById(packs, "pack").select("pack", F.inline(F.arrays_zip("word", "context", *groups)))
     return counts.groupBy("pack", "word", "context").agg(*[F.sum(name).alias(name) for name in groups]).drop("pack")
 
 

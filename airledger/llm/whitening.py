@@ -100,8 +100,9 @@ def _spectrum(vectors: DataFrame, width: int, block_bytes: int) -> Spectrum:
         while last:
             last //= _MERGED_AT_ONCE
             # Spectra are small but costly, so Spark is not left to pack them into few tasks.
-            groups = spectra.withColumn("group", F.floor(F.col("place") / _MERGED_AT_ONCE)).repartition(last + 1, "group")
-            spectra = groups.groupBy("group").applyInArrow(merge, f"{_SPECTRUM}, place long")
+            groups = spectra.withColumn("group", F.floor(F.col("place") / _MERGED_AT_ONCE))
+            groups = groups.repartition(last + 1, "group").groupBy("group")
+            spectra = groups.applyInArrow(merge, f"{_SPECTRUM}, place long")
         count, data, _ = spectra.first()
     return Spectrum.from_bytes(count, width, data)
 
@@ -115,7 +116,8 @@ def _moments(vectors: DataFrame, origin: np.ndarray, basis: np.ndarray) -> tuple
         for batch in batches:
             centred = _usable(batch[0], width)[1] - origin
             projected = centred @ basis
-            sums += np.r_[len(centred), np.square(centred).sum(), centred.sum(axis=0), (projected.T @ projected).ravel()]
+            products = projected.T @ projected
+            sums += np.r_[len(centred), np.square(centred).sum(), centred.sum(axis=0), products.ravel()]
         if sums[0]:
             yield pa.record_batch([np.arange(len(sums)), sums], ["entry", "value"])
 
@@ -150,14 +152,17 @@ def fit(rows: DataFrame, column: str = "embedding", components: int = 32, block_
     return Whitening(rough.count, rough.mean, offset, axes, variances[chosen], float(total))
 
 
-def whiten(rows: DataFrame, model: Whitening, column: str = "embedding", keep: Sequence[str] = ("vec_id",)) -> DataFrame:
+def whiten(
+    rows: DataFrame, model: Whitening, column: str = "embedding", keep: Sequence[str] = ("vec_id",)
+) -> DataFrame:
     """The ``keep`` columns of every row, and its vector ``whitened``: null if ``fit`` would not have used it."""
     origin, offset, matrix = model.origin, model.offset, model.components / np.sqrt(model.variances)
 
     def compute(vectors: pa.Array) -> list:
         usable, points = _usable(vectors, len(origin))
         offsets = pa.array(offsets_of(usable * matrix.shape[1]), pa.int32())
-        return [pa.ListArray.from_arrays(offsets, ((points - origin - offset) @ matrix).ravel(), mask=pa.array(~usable))]
+        whitened = (points - origin - offset) @ matrix
+        return [pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=pa.array(~usable))]
 
     return map_texts(rows, keep, [_doubles(column)], "whitened array<double>", compute)
 

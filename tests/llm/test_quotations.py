@@ -72,7 +72,8 @@ def test_code_stays_and_an_attribution_of_any_length_goes(spark):
 def test_quoted_sentences_against_a_plain_linker(spark, monkeypatch):
     monkeypatch.setattr(quotations, "_TURNS_PER_BLOCK", 16)
     # The sentences are equally long and are said again and again, so there are many ties.
-    random, sentences, rows, expected, last_said = Random(4), [f"This is remark {n}." for n in range(10, 70)], [], [], {}
+    random, sentences = Random(4), [f"This is remark {number}." for number in range(10, 70)]
+    rows, expected, last_said = [], [], {}
     for seq in range(1, 120):
         quotes, own = random.sample(sentences, random.randrange(4)), random.sample(sentences, 3)
         rows.append((1, seq, "user", "".join(f"> {quote}\n\n" for quote in quotes) + " ".join(own)))

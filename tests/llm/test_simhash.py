@@ -77,7 +77,8 @@ def test_one_document_of_each_group_stays_with_its_columns(either_spark):
 def test_different_texts_with_one_id_or_none_are_judged_each_by_itself(spark):
     rows = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (None, prose(2)), (None, prose(3)), (None, prose(4))]
     rows += [(5, prose(5)), (5, f" {prose(5)}")]
-    one, other = (tuples(simhash.drop_near_duplicates(documents(spark, r)), "doc_id", "text") for r in (rows, rows[::-1]))
+    frames = documents(spark, rows), documents(spark, rows[::-1])
+    one, other = (tuples(simhash.drop_near_duplicates(frame), "doc_id", "text") for frame in frames)
     assert one == other
     assert sorted(repr((i, text.strip())) for i, text in one) == sorted(repr(rows[at]) for at in (0, 2, 4, 5, 6))
 

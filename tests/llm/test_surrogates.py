@@ -27,7 +27,7 @@ CASES = [
     ("secret", 'token = "', "0123456789abcdef0123456789abcdef01234567", '"', "[0-9a-f]{40}"),
     ("secret", "AKIA", "IOSFODNN7EXAMPLE", "", r"[A-Z]{8}\d[A-Z]{7}"),
     ("secret", f"{'PAYMENTS_PRODUCTION_' * 9}API_KEY=", "x" * 300 + "7", "", r"[a-z]{300}\d"),
-    ("secret", "-----BEGIN EC PRIVATE KEY-----\n", "bWFkZSB1\ncA==", "\n-----END EC PRIVATE KEY-----", r"\w{8}\n\w\w=="),
+    ("secret", "-----BEGIN PRIVATE KEY-----\n", "bWFkZSB1\ncA==", "\n-----END PRIVATE KEY-----", r"\w{8}\n\w\w=="),
     ("phone", "ring 0", "20 7946 0958", ".", r"\d\d \d{4} \d{4}"),
     ("ipv6", "[", "2001:db8::8a2e:370:7334", "]", r"[0-9a-f]{4}(:[0-9a-f]+){7}"),
     ("surname", "Dr. ", "O'Neill", " came", "[A-Z][a-z]+"),

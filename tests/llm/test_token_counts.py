@@ -47,7 +47,7 @@ def test_only_distinct_misses_are_encoded_and_appended(either_spark, tmp_path, w
     second = [(1, prose(2)), (2, prose(3)), (3, prose(3))]
     counts = library_counts(words, [text for _, text in second])
     found = count_tokens(documents(either_spark, second), words, str(tmp_path))
-    assert tuples(found, "doc_id", "n_tokens", "cached") == list(zip((1, 2, 3), counts, (True, False, False), strict=True))
+    assert tuples(found, "doc_id", "n_tokens", "cached") == [(n, counts[n - 1], n == 1) for n in (1, 2, 3)]
     files = set(tmp_path.rglob("*.parquet"))
     assert tuples(count_tokens(documents(either_spark, second), words, str(tmp_path)), "cached") == [(True,)] * 3
     assert entries(tmp_path) == 3 and set(tmp_path.rglob("*.parquet")) == files

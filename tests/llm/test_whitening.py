@@ -14,6 +14,8 @@ from tests.made_up import tuples
 
 pytestmark = pytest.mark.filterwarnings("error::RuntimeWarning")
 
+ENTRIES = st.sampled_from([0, 1, -1, 3, 1e-7, 1e6])
+
 
 def embeddings(spark, vectors):
     return table(spark, enumerate(vectors), "vec_id long, embedding array<double>")
@@ -34,7 +36,7 @@ def plain_whitening(points, components):
 
 
 @settings(deadline=None, max_examples=300)
-@given(arrays(float, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.sampled_from([0, 1, -1, 3, 1e-7, 1e6])))
+@given(arrays(float, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=ENTRIES))
 def test_updates_with_zeros_ties_and_very_different_sizes(rows):
     values, vectors = np.zeros(rows.shape[1]), np.eye(rows.shape[1])
     for row in rows:
@@ -46,7 +48,8 @@ def test_updates_with_zeros_ties_and_very_different_sizes(rows):
 def test_eigenvectors_of_close_eigenvalues_stay_orthogonal(gap):
     random = np.random.default_rng(0)
     values, direction = 1 + gap * np.arange(50), random.normal(size=50) * 10.0 ** random.integers(-14, 1, 50)
-    assert_decomposes(*rank_one_update(values * 1.0, np.eye(50), direction), np.diag(values) + np.outer(direction, direction))
+    updated = rank_one_update(values * 1.0, np.eye(50), direction)
+    assert_decomposes(*updated, np.diag(values) + np.outer(direction, direction))
 
 
 def test_spectra_of_parts_with_different_means_merge_into_that_of_the_whole():
@@ -83,7 +86,8 @@ def test_unusable_vectors_take_no_part_and_flat_directions_give_no_component(spa
 def test_equal_variances_are_whitened_too(spark):
     rows = embeddings(spark, np.vstack([np.eye(5), -np.eye(5)]).tolist())
     model = whitening.fit(rows)
-    assert np.allclose(model.explained, [0.2] * 5) and whitening.identity_error(whitening.whiten(rows, model), model) < 1e-12
+    assert np.allclose(model.explained, [0.2] * 5)
+    assert whitening.identity_error(whitening.whiten(rows, model), model) < 1e-12
 
 
 @pytest.mark.parametrize("vectors", [[], [None], [[0.1, 0.7]], [[0.1, 1e6 + 0.7]] * 30])
