@@ -65,9 +65,9 @@ def pending_folders(manifest: DataFrame, log: DataFrame) -> DataFrame:
 
 def in_each_month(stations: DataFrame, months: Collection[Month]) -> DataFrame:
     """Each station's row once per month, with the folder columns in place of ``location_id``."""
-    folders = stations.withColumn("_month", F.explode(F.lit([list(month) for month in months]).cast("array<array<int>>")))
-    named = folders.withColumns({name: F.col("_month")[at] for at, name in enumerate(MONTH_COLUMNS)})
-    return named.drop("_month").withColumnRenamed("location_id", "src_location_id")
+    pairs = F.lit([list(month) for month in months]).cast("array<array<int>>")
+    folders = stations.withColumnRenamed("location_id", "src_location_id").withColumn("_month", F.explode(pairs))
+    return folders.withColumns({name: F.col("_month")[at] for at, name in enumerate(MONTH_COLUMNS)}).drop("_month")
 
 
 def sorted_out(raw: DataFrame, rules: Rules) -> DataFrame:

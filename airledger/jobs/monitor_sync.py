@@ -35,10 +35,26 @@ def _rows_per_folder(tables: Tables, months: list[Month], name: str) -> DataFram
 
 
 def _carried_over(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """Stored rows under their new ``kind``. Whatever is held of an added folder gives way to a fresh read."""
-    marked = lookup(stored, changed, FOLDER_COLUMNS).where(~F.col("change").eqNullSafe(ADDED))
+    """The rows of unchanged folders, and the current ones of withdrawn folders under that ``kind``.
+
+    Whatever else is held of a changed folder dates from before its last change, and is superseded.
+    """
     leaves = (F.col("change") == WITHDRAWN) & (F.col("kind") == CURRENT)
-    return marked.withColumn("kind", F.when(leaves, WITHDRAWN).otherwise(F.col("kind"))).drop("change")
+    marked = lookup(stored, changed, FOLDER_COLUMNS).where(F.col("change").isNull() | leaves)
+    return marked.withColumn("kind", F.coalesce("change", "kind")).drop("change")
+
+
+def _added_input(archive: Archive, added: DataFrame, year: int | None, months: list[Month]) -> DataFrame:
+    """The manifest of just the added folders, all of which lie in ``months``."""
+    others = {(own_year, month) for own_year, _ in months for month in MONTHS} - set(months)
+    found = archive.find(added.select(F.col("src_location_id").alias("location_id")).distinct(), year, others)
+    return materialize(lookup(found, added, FOLDER_COLUMNS, "left_semi"))
+
+
+def _notes(seen: Tables, month: Month, roster: str) -> dict:
+    """The kept folders are not listed again, so a month has still seen the archive only as of its load."""
+    entry = seen.parts[month_part(month)]
+    return {"listed_at": entry.get("listed_at", entry["logged_at"]), "roster": roster}
 
 
 def sync_monitors(
@@ -59,32 +75,27 @@ def sync_monitors(
     Returns each folder that has measurements before or after, with ``change, rows_before, rows_after``.
     """
     seen, change = warehouse.snapshot(), F.col("change")
-    entries = {month: seen.parts[month_part(month)] for month in seen.finished_months(year) if month[1] in MONTHS}
+    finished = sorted(month for month in seen.finished_months(year) if month[1] in MONTHS)
     # A month that is only known from an imported log has no rows here.
-    months = sorted(month for month, entry in entries.items() if "copy" in entry)
+    months = [month for month in finished if "copy" in seen.parts[month_part(month)]]
     with scratch(warehouse.spark) as keep:
-        folders = _changes(seen, months).join(_rows_per_folder(seen, months, "rows_before"), FOLDER_COLUMNS, "left")
-        folders = keep(folders)
+        before = _rows_per_folder(seen, months, "rows_before")
+        folders = keep(_changes(seen, months).join(before, FOLDER_COLUMNS, "left"))
         changed = folders.where(change != KEPT).select(*FOLDER_COLUMNS, "change")
         if affected := months_of(changed):
             added = changed.where(change == ADDED).drop("change")
-            others = {(own_year, month) for own_year, _ in months for month in MONTHS} - set(affected)
-            found = archive.find(added.select(F.col("src_location_id").alias("location_id")).distinct(), year, others)
-            manifest = materialize(lookup(found, added, FOLDER_COLUMNS, "left_semi"))
+            manifest = _added_input(archive, added, year, affected)
             leaving = folders.where((change == WITHDRAWN) & (F.col("rows_before") > 0))
             rewritten = months_of(manifest.unionByName(leaving, allowMissingColumns=True))
-
             roster, committed = warehouse.store_roster(folders.where(change != WITHDRAWN)), {}
-            # The kept folders are not listed again, so a month has still seen the archive only as of its load.
-            listed = {month: entries[month].get("listed_at", entries[month]["logged_at"]) for month in affected}
-            notes = {month: {"listed_at": listed[month], "roster": roster} for month in affected}
             for some in batched(rewritten, months_per_pass):
-                fresh = lookup(sorted_out(archive.read_or_report(manifest, some), rules), added, FOLDER_COLUMNS, "left_semi")
-                rows = _carried_over(seen.month_rows(some, KINDS), changed).unionByName(fresh)
-                committed |= write_months(warehouse, seen, rows, {month: notes[month] for month in some}, skip_broken, KINDS)
-            if unwritten := {month_part(month): notes[month] for month in affected if month not in rewritten}:
-                with seen.replacing(unwritten) as rosters_only:
-                    rosters_only.commit(unwritten)
+                fresh = lookup(archive.read_or_report(manifest, some), added, FOLDER_COLUMNS, "left_semi")
+                rows = _carried_over(seen.month_rows(some, KINDS), changed).unionByName(sorted_out(fresh, rules))
+                notes = {month: _notes(seen, month, roster) for month in some}
+                committed |= write_months(warehouse, seen, rows, notes, skip_broken, KINDS)
+            if rest := {month_part(month): _notes(seen, month, roster) for month in affected if month not in rewritten}:
+                with seen.replacing(rest) as rosters_only:
+                    rosters_only.commit(rest)
             require_committed(warehouse, rewritten, committed)
     report = folders.join(_rows_per_folder(warehouse.snapshot(), months, "rows_after"), FOLDER_COLUMNS, "left")
     counts = ["rows_before", "rows_after"]

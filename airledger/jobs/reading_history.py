@@ -53,7 +53,7 @@ class ReadingHistory:
         return self._table.read()
 
     def station_means(self, reports: DataFrame) -> DataFrame:
-        """For each ``entry_id, year, month, known_at``: that UTC month's station means as known then, and as known now."""
+        """For each ``entry_id, year, month, known_at``: that UTC month's station means as known then and now."""
         day, value = utc_date("datetime"), F.col("value")
         versions = self.read().withColumns({"year": F.year(day), "month": F.month(day)})
         then, now = current_at(F.col("known_at")), F.col("valid_to").isNull()

@@ -70,7 +70,8 @@ PROVIDER_VALUE_DRIFT = with_views("""
         FROM v_concentrations LEFT JOIN v_station_providers USING (location_id), (VALUES (0), (1)) t(back)),
     steps AS (
         SELECT *, coalesce(lead(value) OVER rising - value, 0) AS width,
-            abs(sum(1 - back) OVER rising / sum(1 - back) OVER whole - sum(back) OVER rising / sum(back) OVER whole) AS gap
+            abs(sum(1 - back) OVER rising / sum(1 - back) OVER whole
+                - sum(back) OVER rising / sum(back) OVER whole) AS gap
         FROM owned
         WINDOW whole AS (PARTITION BY provider_name, parameter, reading_month),
             rising AS (PARTITION BY provider_name, parameter, reading_month ORDER BY value))

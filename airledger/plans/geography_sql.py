@@ -112,7 +112,8 @@ REDUNDANT_STATIONS = with_views(f"""
 
 POLLUTION_HOT_SPOTS = with_views(f"""
     WITH means AS (
-        SELECT *, count(*) OVER network AS n, avg(mean_value) OVER network AS m, stddev_pop(mean_value) OVER network AS s
+        SELECT *, count(*) OVER network AS n,
+            avg(mean_value) OVER network AS m, stddev_pop(mean_value) OVER network AS s
         FROM (SELECT location_id, parameter, reading_month, avg(value) AS mean_value FROM v_concentrations GROUP BY ALL)
         JOIN v_positions USING (location_id) WINDOW network AS (PARTITION BY parameter, reading_month)),
     nearby AS (

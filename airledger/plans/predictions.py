@@ -102,5 +102,6 @@ def level_change_points(spark: SparkSession, data_dir: str, min_days: int = 7, p
     A ``period_start`` dates an abrupt change, such as a traffic ban or a new instrument. A period has
     at least ``min_days``, and a cut must lower the squared error of the log levels by ``penalty``.
     """
-    days = concentrations(read_raw(spark, data_dir)).groupBy(*STATION_SERIES, utc_date("datetime").alias("reading_date"))
+    readings = concentrations(read_raw(spark, data_dir))
+    days = readings.groupBy(*STATION_SERIES, utc_date("datetime").alias("reading_date"))
     return steady_periods(days.agg(F.avg("value").alias("level")), STATION_SERIES, min_days, penalty)

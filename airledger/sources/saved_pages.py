@@ -46,7 +46,7 @@ def _outcome(reply: dict) -> str:
 
 @dataclass(frozen=True)
 class SavedPages:
-    """The pages in ``folder``. A walk gets at most ``pages_per_walk`` more, and a failed one only if ``retry_failed``."""
+    """The pages in ``folder``. A walk gets up to ``pages_per_walk`` more, a failed one only if ``retry_failed``."""
 
     folder: str
     retry_failed: bool = False

@@ -193,7 +193,7 @@ class Warehouse:
         """Count the months that a log kept elsewhere has committed as finished. Their rows are not brought along."""
         tables = self.snapshot()
         commits = last_commits(entries).select(*MONTH_COLUMNS, *map(F.unix_micros, ("committed_at", "listed_at")))
-        times = {month_part((year, month)): times for year, month, *times in commits.collect()}
-        if new := {part: dict(zip(_LOG_TIMES, times[part], strict=True)) for part in times.keys() - tables.parts.keys()}:
+        notes = {month_part(row[:2]): dict(zip(_LOG_TIMES, row[2:], strict=True)) for row in commits.collect()}
+        if new := {part: noted for part, noted in notes.items() if part not in tables.parts}:
             with tables.replacing(new) as change:
                 change.commit(new)

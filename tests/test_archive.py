@@ -155,5 +155,6 @@ def test_no_folder_of_a_skipped_month_is_listed(spark, tmp_path, monkeypatch, ye
     monkeypatch.setattr(archive_module, "open_folder", lambda uri, anonymous: (watched, uri))
     skip = [(2023, 1), (2023, 3), *[(2022, month) for month in range(1, 13)]]
     found = tuples(CsvArchive(str(root)).find(ids(spark, 1), year, skip), "src_year", "src_month")
-    assert found == [(2021, 5), (2023, 2)][bool(year) :]
-    assert sorted(log.read_text().split()) == ["1", "1/year=2021/**", "1/year=2023", "1/year=2023/month=02/**"][2 * bool(year) :]
+    other_months, other_requests = ([], []) if year else ([(2021, 5)], ["1", "1/year=2021/**"])
+    assert found == [*other_months, (2023, 2)]
+    assert sorted(log.read_text().split()) == [*other_requests, "1/year=2023", "1/year=2023/month=02/**"]

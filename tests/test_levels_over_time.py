@@ -52,7 +52,7 @@ def test_drift_is_exact_when_a_months_values_are_spread_over_tasks(spark, tmp_pa
 
 def test_a_dirty_town_across_the_date_line_stands_out(either_spark, tmp_path):
     places = {1: (0.0, 179.9), 2: (0.0, -179.9), 3: (40.0, 0.0), 4: (40.0, 0.0), 5: (None, None)}
-    rows = [reading(value=value, station=number) for number, value in zip(places, (30.0, 30.0, 10.0, 10.0, 99.0), strict=True)]
+    rows = [reading(value=value, station=number) for number, value in enumerate((30.0, 30.0, 10.0, 10.0, 99.0), 1)]
     rows += [reading(value=5.0, station=number, parameter="o3") for number in (1, 3)]
     rows += [reading(value=float(number), station=number, parameter="so2") for number in (1, 2)]
     data_dir = landing(tmp_path, raw_readings=rows, api_stations=[station(n, *place) for n, place in places.items()])

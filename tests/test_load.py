@@ -99,7 +99,9 @@ def test_months_are_loaded_once_and_open_months_wait_for_their_files(warehouse,
     assert measurements.reload_stale(warehouse, archive, files, files).isEmpty()
 
 
-def test_what_an_interrupted_write_left_is_never_read_and_is_replaced(spark, warehouse, stations, monkeypatch, tmp_path):
+def test_what_an_interrupted_write_left_is_never_read_and_is_replaced(
+    spark, warehouse, stations, monkeypatch, tmp_path
+):
     with stopping_at(monkeypatch, (2023, 3)):
         archive = months(spark, *[(2023, month, 1.0) for month in (1, 2, 3, 4)])
         measurements.load_year(warehouse, archive, monitor_ids(stations), 2023)
@@ -146,7 +148,8 @@ def test_a_table_is_scanned_twice_however_many_months_it_holds(spark, warehouse,
             scanned.add(len(batch))
             yield batch
 
-    loaded = measurements.load_pending(warehouse, TableArchive(rows.mapInArrow(count, rows.schema)), monitor_ids(stations))
+    archive = TableArchive(rows.mapInArrow(count, rows.schema))
+    loaded = measurements.load_pending(warehouse, archive, monitor_ids(stations))
     assert len(loaded) == n_months and scanned.value == 2 * 12
     commits = tuples(warehouse.load_log().where("state = 'committed'"), "logged_at", "src_month")
     assert [month for _, month in commits] == list(range(1, n_months + 1)) and len(dict(commits)) == n_months
