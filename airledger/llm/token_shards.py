@@ -47,7 +47,8 @@ def write_shards(
     stored, in the order of their texts' hashes. No rows give an empty store. A shard holds whole
     documents, about ``shard_tokens`` ids of them. Other columns are ignored. ``least_gain`` is that of ``compress``.
     """
-    encoder, schema = share_encoder(documents.sparkSession, tokenizer_file), arrow_schema(_SHARD)
+    spark = documents.sparkSession
+    encoder, schema = share_encoder(spark, tokenizer_file), arrow_schema(_SHARD)
 
     def make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
