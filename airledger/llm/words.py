@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from airledger.llm.batches import list_array, offsets_of
 
@@ -45,14 +46,18 @@ class WordCache:
         self, words: pa.Array, encode_new: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     ) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``words``, and each word's offset in them. ``encode_new`` gives ids and a count per word."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        if len(coded.dictionary) > known:
-            new_ids, counts = encode_new(coded.dictionary[known:])
+        # A batch has far fewer distinct words than the cache, so the hash table is built of those.
+        coded = words.dictionary_encode()
+        met = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        if len(new := coded.dictionary.filter(places < 0)):
+            new_ids, counts = encode_new(new)
+            places[places < 0] = len(self._words) + np.arange(len(new))
             self._ids = np.concatenate([self._ids, new_ids.astype(np.int32)])
             self._offsets = np.concatenate([self._offsets[:-1], offsets_of(counts) + self._offsets[-1]])
-            self._words = coded.dictionary
-        lists = list_array(self._ids, self._offsets).take(coded.indices[known:])
+            self._words = pa.concat_arrays([self._words, new])
+        lists = list_array(self._ids, self._offsets).take(places).take(coded.indices)
         if len(self._words) > self._max_words or len(self._ids) > 8 * self._max_words:
             half = len(self._words) // 2
             self._words, self._offsets = self._words[:half], self._offsets[: half + 1]
