@@ -7,12 +7,12 @@ reach the bound are aligned, inside their band. The filter loses no match.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,8 @@ _MULTIPLIER = np.uint32(2654435761)
 _HITS_AT_ONCE = 2**19
 _WINDOWS_AT_ONCE = 2**13
 _BETWEEN_TEXTS, _BETWEEN_ITEMS = 0, 1
+# The leading bits of a hash that a bitmap tells apart at most: 2 MiB for one index, 32 MiB for a whole benchmark.
+_INDEX_BITS, _BENCHMARK_BITS = 24, 28
 
 
 @dataclass(frozen=True)
@@ -83,20 +85,28 @@ def build_index(items: list[tuple[int | None, str]], budget: Budget) -> dict:
     places = spans(first, np.maximum(end - first - budget.q + 1, 0))
     hashes = _gram_hashes(points, budget.q)[places]
     order = np.argsort(hashes, kind="stable")
-    present = np.zeros(2 ** min(len(places).bit_length() + 6, 24), bool)
-    present[_slots(hashes, present)] = True
-    grams = {"hashes": hashes[order], "places": places[order].astype(np.int32), "present": present}
+    bits = _bitmap_bits(len(places), _INDEX_BITS)
+    present = np.zeros(2**bits, bool)
+    present[hashes >> np.uint32(32 - bits)] = True
+    bitmap, points = np.packbits(present, bitorder="little"), points.astype(np.min_scalar_type(points.max()))
+    grams = {"hashes": hashes[order], "places": places[order].astype(np.int32), "bitmap": bitmap}
     return {"ids": [item_id for item_id, _ in items], "points": points, "first": first, "end": end, **grams}
 
 
-def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint32(33 - len(table).bit_length())
+def _bitmap_bits(n_grams: int, most: int) -> int:
+    """Enough leading bits of a hash that only one in 64 other q-grams is marked by chance."""
+    return min(n_grams.bit_length() + 6, most)
 
 
-def _hits(index: dict, points: np.ndarray, budget: Budget) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes whose leading bits are marked in the bytes of ``bitmap``."""
+    slots = hashes >> np.uint32(33 - (8 * len(bitmap)).bit_length())
+    return np.flatnonzero((bitmap.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1).view(bool))
+
+
+def _hits(index: dict, hashes: np.ndarray, budget: Budget) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places in the texts and in the items of shared q-grams, in bounded portions that overlap by a window."""
-    hashes = _gram_hashes(points, budget.q)
-    at = np.flatnonzero(index["present"].take(_slots(hashes, index["present"])))
+    at = _marked(index["bitmap"], hashes)
     low, high = (np.searchsorted(index["hashes"], hashes[at], side) for side in ("left", "right"))
     counts = high - low
     for start, end in runs(counts, _HITS_AT_ONCE):
@@ -144,10 +154,10 @@ def _align(windows: np.ndarray, texts: np.ndarray, max_edits: int) -> tuple[np.n
     return edits.min(axis=0), edits.argmin(axis=0)
 
 
-def _matches(index: dict, points: np.ndarray, budget: Budget) -> Iterator[np.ndarray]:
+def _matches(index: dict, points: np.ndarray, hashes: np.ndarray, budget: Budget) -> Iterator[np.ndarray]:
     """Rows of item, start, end and edits of the windows that alignment confirms."""
     diagonals = budget.band_step + budget.max_edits
-    for hits in _hits(index, points, budget):
+    for hits in _hits(index, hashes, budget):
         starts, lowest = _candidates(index, *hits, budget)
         items = np.searchsorted(index["first"], starts, "right") - 1
         widths = np.minimum(index["end"][items] - index["first"][items], budget.window)
@@ -161,23 +171,33 @@ def _matches(index: dict, points: np.ndarray, budget: Budget) -> Iterator[np.nda
                 yield found[edits <= budget.edits_for(width)]
 
 
-def search(index: dict, texts: list[str], budget: Budget) -> list[list[tuple]]:
-    """Per text, the items that it leaks, each with the span of its matching windows and their fewest edits."""
-    points, origins, starts = _normalise(texts, 2 * budget.max_edits + 1)
-    leaks: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for found in _matches(index, points, budget):
+def _merged(matches: Iterable[np.ndarray], origins: np.ndarray, starts: np.ndarray, n_items: int) -> dict[tuple, tuple]:
+    """Per text and item, the least start, negated last place and edits of their matching windows."""
+    leaks = {}
+    for found in matches:
         item, start, end, edits = found.T
         middle, start, last = (origins.take(at, mode="clip") for at in ((start + end) // 2, start, end - 1))
         text = np.searchsorted(starts, middle, "right") - 1
         order = np.lexsort((item, text))
-        heads = np.flatnonzero(np.diff(text[order] * len(index["first"]) + item[order], prepend=-1))
+        heads = np.flatnonzero(np.diff(text[order] * n_items + item[order], prepend=-1))
         least = [np.minimum.reduceat(values[order], heads).tolist() for values in (start, -last, edits)]
         for key, *values in zip(zip(text[order[heads]].tolist(), item[order[heads]].tolist()), *least, strict=True):
             leaks[key] = tuple(map(min, leaks.get(key, values), values))
-    by_text = [[] for _ in texts]
-    for (text, item), (start, last, edits) in leaks.items():
-        span = max(start - starts[text], 0), min(1 - last - starts[text], len(texts[text]))
-        by_text[text].append((index["ids"][item], *span, edits))
+    return leaks
+
+
+def search(indexes: Iterable[dict], texts: list[str], budget: Budget) -> list[list[tuple]]:
+    """Per text, the items that it leaks, each with the span of its matching windows and their fewest edits.
+
+    The texts are normalised and hashed once for all ``indexes``.
+    """
+    points, origins, starts = _normalise(texts, 2 * budget.max_edits + 1)
+    hashes, by_text = _gram_hashes(points, budget.q), [[] for _ in texts]
+    for index in indexes:
+        leaks = _merged(_matches(index, points, hashes, budget), origins, starts, len(index["ids"]))
+        for (text, item), (start, last, edits) in leaks.items():
+            span = max(start - starts[text], 0), min(1 - last - starts[text], len(texts[text]))
+            by_text[text].append((index["ids"][item], *span, edits))
     return by_text
 
 
@@ -194,24 +214,25 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
 
 
 def _leaks_by_broadcast(documents: DataFrame, benchmark: DataFrame, budget: Budget, block_chars: int) -> DataFrame:
-    """``text_hash, leak``, with one pass over the documents for each portion of the benchmark."""
-    found = []
-    for block in _blocks(benchmark, block_chars):
-        shared = documents.sparkSession.sparkContext.broadcast(build_index(block, budget))
+    """``text_hash, leak``, from one pass over the documents that probes every portion of the benchmark."""
+    context = documents.sparkSession.sparkContext
+    indexes = [context.broadcast(build_index(block, budget)) for block in _blocks(benchmark, block_chars)]
 
-        def compute(texts: pa.Array, index=shared) -> list:
-            return [search(index.value, strings_of(texts), budget)]
+    def compute(texts: pa.Array) -> list:
+        return [search([index.value for index in indexes], strings_of(texts), budget)]
 
-        rows = map_texts(documents, [F.xxhash64(text_of()).alias("text_hash")], [text_of()], _LEAKS, compute)
-        found.append(materialize(rows.select("text_hash", F.explode("leaks").alias("leak"))))
-        shared.unpersist()
-    return reduce(DataFrame.unionByName, found)
+    rows = map_texts(documents, [F.xxhash64(text_of()).alias("text_hash")], [text_of()], _LEAKS, compute)
+    found = materialize(rows.select("text_hash", F.explode("leaks").alias("leak")))
+    for index in indexes:
+        index.unpersist()
+    return found
 
 
-def _grams(rows: DataFrame, key: str, q: int, trim: bool) -> DataFrame:
+def _grams(rows: DataFrame, key: str, q: int, trim: bool, bitmap: Broadcast | None = None) -> DataFrame:
     """``key, place, gram`` for each q-gram of each normalised ``text``, and the number of ``grams`` in that text.
 
-    With ``trim``, a last space is left out, as it is from the items of an index.
+    With ``trim``, a last space is left out, as it is from the items of an index. With a ``bitmap``, only
+    the q-grams that it marks leave their task.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -219,10 +240,26 @@ def _grams(rows: DataFrame, key: str, q: int, trim: bool) -> DataFrame:
         bounds = np.searchsorted(origins, starts)
         first, end = bounds[:-1], bounds[1:] - 1
         counts = np.maximum(end - trim * (points[end - 1] == SPACE) - first - q + 1, 0)
-        return [list_array(_gram_hashes(points, q)[spans(first, counts)].view(np.int32), offsets_of(counts))]
+        hashes, before = _gram_hashes(points, q)[spans(first, counts)], offsets_of(counts)
+        kept = _marked(bitmap.value, hashes) if bitmap else np.arange(len(hashes))
+        offsets = np.searchsorted(kept, before)
+        places = kept - np.repeat(before[:-1], np.diff(offsets))
+        return [counts, list_array(places, offsets), list_array(hashes[kept].view(np.int32), offsets)]
+
+    added = "grams long, place array<int>, gram array<int>"
+    listed = materialize(map_texts(rows, [key], [F.col("text")], added, compute))
+    return listed.select(key, "grams", F.inline(F.arrays_zip("place", "gram")))
+
 
-    listed = materialize(map_texts(rows, [key], [F.col("text")], "hashes array<int>", compute))
-    return listed.select(key, F.size("hashes").alias("grams"), F.posexplode("hashes").alias("place", "gram"))
+def _bitmap_of(grams: DataFrame) -> np.ndarray:
+    """A bitmap that marks every ``gram``. Tasks combine its 64-bit words, so only those are collected."""
+    bits = _bitmap_bits(grams.count(), _BENCHMARK_BITS)
+    slot = F.shiftrightunsigned("gram", 32 - bits)
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+    numbers, words = grams.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(mark)).toArrow().columns
+    bitmap = np.zeros(2**bits // 64, "<i8")
+    bitmap[numbers.to_numpy()] = words.to_numpy()
+    return bitmap.view(np.uint8)
 
 
 def _candidate_pairs(texts: DataFrame, items: DataFrame, budget: Budget) -> DataFrame:
@@ -232,7 +269,10 @@ def _candidate_pairs(texts: DataFrame, items: DataFrame, budget: Budget) -> Data
     needed = (width + 1 - budget.q * (edits + 1)).alias("needed")
     in_items = _grams(items, "item_hash", budget.q, trim=True)
     in_items = in_items.select("item_hash", "gram", F.col("place").alias("in_item"), needed)
-    hits = salted_join(_grams(texts, "text_hash", budget.q, trim=False).drop("grams"), in_items, ["gram"], "inner")
+    bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap_of(in_items))
+    in_texts = _grams(texts, "text_hash", budget.q, trim=False, bitmap=bitmap)
+    bitmap.unpersist()
+    hits = salted_join(in_texts.drop("grams"), in_items, ["gram"], "inner")
     diagonal = F.col("place") - F.col("in_item")
     bands = F.sequence(F.floor((diagonal - budget.max_edits) / budget.band_step), F.floor(diagonal / budget.band_step))
     counted = hits.withColumn("band", F.explode(bands)).groupBy("text_hash", "item_hash", "needed", "band").count()
@@ -240,12 +280,12 @@ def _candidate_pairs(texts: DataFrame, items: DataFrame, budget: Budget) -> Data
 
 
 def _leaks_by_join(documents: DataFrame, benchmark: DataFrame, budget: Budget) -> DataFrame:
-    """``text_hash, leak``, with nothing collected: q-grams meet in a join, and tasks align the pairs that it leaves."""
+    """``text_hash, leak``, with no item collected: q-grams meet in a join, and tasks align the pairs that it leaves."""
 
     def compute(both: pa.Array, cuts: pa.Array) -> list:
         pairs = zip(both.to_pylist(), cuts.to_pylist(), strict=True)
         pairs = ((data[:cut].decode(errors="replace"), data[cut:].decode(errors="replace")) for data, cut in pairs)
-        return [[search(build_index([(None, item)], budget), [text], budget)[0] for item, text in pairs]]
+        return [[search([build_index([(None, item)], budget)], [text], budget)[0] for item, text in pairs]]
 
     texts = documents.select(F.xxhash64(text_of()).alias("text_hash"), text_of().alias("text"))
     items = benchmark.select(F.xxhash64(text_of()).alias("item_hash"), "item_id", text_of().alias("text"))
@@ -289,9 +329,10 @@ def find_leaks(
     may be null or repeated, and other columns are ignored. No documents give no rows, and an empty
     benchmark leaves all clean. The number of ``short_items`` is logged.
 
-    A benchmark within the session's broadcast limit is sent ``block_chars`` at a time, with one pass
-    over the documents for each portion and no shuffle of texts. A larger one is joined to the documents
-    by q-grams, with the same result.
+    A benchmark within the session's broadcast limit is indexed ``block_chars`` at a time, and one pass
+    over the documents probes all portions, with no shuffle of texts. A worker then holds 10 to 13 bytes
+    for each of its characters. A larger benchmark is joined by q-grams, with the same result: only those
+    of the documents that a bitmap of its own marks are shuffled.
     """
     rows = documents.select("doc_id", F.xxhash64(text_of()).alias("text_hash"))
     flagged = lookup(rows, _leaks_by_text(documents, benchmark, budget, block_chars), ["text_hash"])

@@ -51,8 +51,11 @@ def test_matches_are_those_of_aligning_every_window(budget, hits_at_once, monkey
         prose(seed, seed % 3) + damaged(random.choice(items)[1], seed % 9, random) + prose(-seed, seed % 2)
         for seed in range(45)
     ]
-    found = [{leak[0]: leak[3] for leak in leaks} for leaks in search(build_index(items, budget), texts, budget)]
-    assert found == [plain_leaks(items, text, budget) for text in texts]
+    expected = [plain_leaks(items, text, budget) for text in texts]
+    for blocks in ([items], [items[:2], [], items[2:]]):
+        indexes = [build_index(block, budget) for block in blocks]
+        found = [{leak[0]: leak[3] for leak in leaks} for leaks in search(indexes, texts, budget)]
+        assert found == expected
     assert 5 < sum(map(bool, found)) < len(texts)
 
 
@@ -91,6 +94,36 @@ def test_a_large_benchmark_is_joined_and_never_collected(tight_spark, monkeypatc
     assert edits == [plain_leaks(items, text, budget) for text in texts] and 5 < sum(map(bool, edits)) < len(texts)
 
 
+def test_wide_characters_match_only_themselves_in_a_narrow_index():
+    indexes = [build_index([item], Budget()) for item in [(1, "a" * 12), (2, "š" * 12), (3, "𠀀" * 12)]]
+    found = search(indexes, ["𠀀" * 12, "š" * 12, "a" * 12], Budget())
+    assert [[leak[0] for leak in leaks] for leaks in found] == [[3], [2], [1]]
+
+
+def test_documents_are_scanned_once_for_all_portions_of_a_benchmark(spark):
+    items, scanned = [(number, prose(number, 30)) for number in range(6)], spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows, benchmark = documents(spark, items), table(spark, items, "item_id long, text string")
+    found = decontamination._leaks_by_text(rows.mapInArrow(count, rows.schema), benchmark, Budget(), block_chars=1)
+    assert found.count() == len(items) == scanned.value
+
+
+def test_only_q_grams_that_the_benchmark_may_hold_are_joined(spark):
+    item, other = prose(1, 30), " ".join(map(str, range(2000)))
+    texts = table(spark, [(1, item), (2, other), (3, ""), (4, f"0 {item}")], "id long, text string")
+    in_item = decontamination._grams(texts.where("id = 1"), "id", 11, trim=False)
+    bitmap = spark.sparkContext.broadcast(decontamination._bitmap_of(in_item))
+    kept = decontamination._grams(texts, "id", 11, trim=False, bitmap=bitmap)
+    moved = {(place + 2, gram) for place, gram in tuples(in_item, "place", "gram")}
+    assert moved <= set(tuples(kept.where("id = 4"), "place", "gram"))
+    assert kept.where("id = 2").count() < len(other) / 32
+
+
 def test_empty_tables(spark):
     nothing = table(spark, [], "item_id long, text string")
     assert decontamination.drop_contaminated(documents(spark, ODD_ROWS), nothing).count() == len(ODD_ROWS)
