@@ -11,6 +11,8 @@ LEAST_GAIN = 0.03
 # Equally frequent pairs are ordered by a reversible shuffle of their numbers. In their natural order,
 # a rising run of ids would have a single winner and shrink by one pair a pass.
 _SHUFFLE, _NUMBERS = 1327217885, 2**31
+# 2**64 over the golden ratio, for multiplicative hashing.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -71,16 +73,26 @@ def _symbol_type(alphabet: int) -> str:
     return "<u2" if alphabet <= 2**16 else "<u4"
 
 
-def _sorted_pairs(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
-    """The adjacent pairs as sorted numbers, and the place of each."""
-    pairs = symbols[:-1] * alphabet + symbols[1:]
-    place_bits = len(pairs).bit_length()
+def _maybe_frequent(pairs: np.ndarray, min_count: int) -> np.ndarray:
+    """The places of the pairs whose hash bucket is hit ``min_count`` times. No other pair can occur that often."""
+    buckets = pairs.view(np.uint64) * _SCATTER
+    buckets >>= np.uint64(64 - (len(pairs) // 2 + 1).bit_length())
+    buckets = buckets.view(np.int64)
+    return np.flatnonzero((np.bincount(buckets) >= min_count).take(buckets))
+
+
+def _sorted_pairs(symbols: np.ndarray, alphabet: int, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The adjacent pairs that may be frequent as sorted numbers, and the place of each."""
+    pairs = symbols[:-1] * alphabet
+    pairs += symbols[1:]
+    place_bits, places = len(pairs).bit_length(), _maybe_frequent(pairs, min_count)
+    pairs = pairs.take(places)
     if (alphabet * alphabet).bit_length() + place_bits > 63:
-        places = np.argsort(pairs)
-        return pairs[places], places
+        order = np.argsort(pairs)
+        return pairs[order], places[order]
     # Sorting values is several times as fast as sorting indices, so the place rides in the low bits.
     pairs <<= place_bits
-    pairs |= np.arange(len(pairs))
+    pairs |= places
     pairs.sort()
     return pairs >> place_bits, pairs & ((1 << place_bits) - 1)
 
@@ -89,12 +101,13 @@ def _replace_pairs(symbols: np.ndarray, alphabet: int, min_count: int) -> tuple[
     """One pass: the shorter sequence and its new rules.
 
     A pair is replaced wherever it is more frequent than the two pairs that overlap it. These are
-    the places where replacing one most frequent pair at a time would get to it first.
+    the places where replacing one most frequent pair at a time would get to it first. A rare pair
+    neither becomes a rule nor beats one that does, so it needs no exact count.
     """
-    pairs, places = _sorted_pairs(symbols, alphabet)
+    pairs, places = _sorted_pairs(symbols, alphabet, min_count)
     firsts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
     counts = np.diff(firsts, append=len(pairs))
-    strength = np.full(len(pairs) + 2, -1)
+    strength = np.full(len(symbols) + 1, -1)
     strength[1:-1][places] = np.repeat(counts << 32 | (np.arange(len(firsts)) * _SHUFFLE & _NUMBERS - 1) << 1, counts)
     # In a run of one symbol, every other pair wins.
     strength[1:-1:2] |= 1

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from airledger.llm import queries, token_shards
-from airledger.llm.grammar import Grammar, compress
+from airledger.llm.grammar import Grammar, _maybe_frequent, compress
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.made_up import tuples
 
@@ -48,6 +48,14 @@ def test_going_on_to_the_end_packs_about_as_tightly_as_replacing_one_pair_at_a_t
     assert len(full.symbols) + full.rules.size <= 1.15 * (len(text) + 2 * n_rules) < len(hasty.symbols)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 30) | st.integers(0, 2**62), min_size=1, max_size=300), st.integers(1, 6))
+def test_counting_by_buckets_passes_over_no_frequent_pair(pairs, min_count):
+    counts = Counter(pairs)
+    frequent = {place for place, pair in enumerate(pairs) if counts[pair] >= min_count}
+    assert frequent <= set(_maybe_frequent(np.array(pairs), min_count).tolist())
+
+
 def test_a_large_alphabet_takes_wide_symbols():
     ids = np.tile(np.random.default_rng(0).permutation(70_000), 6)
     assert np.array_equal(Grammar.from_bytes(compress(ids).to_bytes()).decode(123, 300_000), ids[123:300_000])
