@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.jobs import catalogue, etl, landing, measurements, monitor_sync
+from airledger.jobs import catalogue, enriched_months, etl, failed_files, landing, measurements, monitor_sync
 from airledger.operators.dimensions import monitor_ids
 from airledger.plans.index import PLANS
 from airledger.rules import DEFAULT_YEAR
@@ -53,7 +53,8 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a year's enriched table from the stored months and dimensions."""
-    etl.enrich_year(Warehouse(spark, args.output), args.year)
+    job = enriched_months.enrich_outdated if args.only_outdated else enriched_months.enrich_year
+    job(Warehouse(spark, args.output), args.year)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -64,12 +65,12 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Reload the finished months that have received newer files, and enrich their years again."""
+    """Reload the finished months that have received newer files, and enrich them again."""
     warehouse, archive, listed_at = Warehouse(spark, args.output), _archive(args), datetime.now(UTC)
     files = archive.find(monitor_ids(warehouse.read("stations")))
     reloaded = measurements.reload_stale(warehouse, archive, files, files, listed_at=listed_at, options=_options(args))
     for year in sorted({year for year, _ in measurements.months_of(reloaded)}):
-        etl.enrich_year(warehouse, year)
+        enriched_months.enrich_outdated(warehouse, year)
     return reloaded
 
 
@@ -77,7 +78,7 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a year's finished months for new monitors, set aside the rows of former ones, and enrich the year again."""
     warehouse = Warehouse(spark, args.output)
     folders = monitor_sync.sync_monitors(warehouse, _archive(args), args.year, skip_broken=args.skip_broken)
-    etl.enrich_year(warehouse, args.year)
+    enriched_months.enrich_outdated(warehouse, args.year)
     return folders.groupBy("change").sum("rows_before", "rows_after").toDF("change", "rows_before", "rows_after")
 
 
@@ -86,6 +87,14 @@ def _failed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, args.output).read("failed_files").select("object_key", "error").orderBy("object_key")
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a year's skipped files that can be read now to their months, and enrich those again."""
+    warehouse = Warehouse(spark, args.output)
+    months = failed_files.retry_failed_files(warehouse, _archive(args), args.year)
+    enriched_months.enrich_outdated(warehouse, args.year)
+    return months
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare each month's stored rows with its last commit, and show the months in doubt first."""
     months = measurements.verify_months(Warehouse(spark, args.output))
@@ -141,11 +150,14 @@ def _parser() -> argparse.ArgumentParser:
     whole = command("etl", _etl, fetch, archive, warehouse, broken, passes)
     whole.add_argument("--year", type=int, default=DEFAULT_YEAR)
     whole.add_argument("--allow-incomplete", action="store_true", help="go on if errors cut a station list short")
-    command("enrich", _enrich, warehouse).add_argument("--year", type=int, default=DEFAULT_YEAR)
+    enrich = command("enrich", _enrich, warehouse)
+    enrich.add_argument("--year", type=int, default=DEFAULT_YEAR)
+    enrich.add_argument("--only-outdated", action="store_true", help="write only the months whose inputs have changed")
     command("backfill", _backfill, archive, warehouse, broken, passes)
     command("reload", _reload, archive, warehouse, broken, passes)
     command("sync", _sync, archive, warehouse, broken).add_argument("--year", type=int, default=DEFAULT_YEAR)
     command("failed", _failed, warehouse)
+    command("retry", _retry, archive, warehouse).add_argument("--year", type=int, default=DEFAULT_YEAR)
     command("verify", _verify, warehouse)
     command("crawl", _crawl, fetch, archive)
     land = command("land", _land, fetch, archive)
@@ -179,5 +191,5 @@ def main(argv: Sequence[str] | None = None) -> None:
                 result.show(_ROWS_SHOWN, truncate=False)
     except ServiceError as error:
         raise SystemExit(f"the catalogue could not be fetched whole: {error}") from error
-    except (etl.YearNotLoaded, measurements.BrokenFiles, StaleWriter) as error:
+    except (enriched_months.YearNotLoaded, measurements.BrokenFiles, StaleWriter) as error:
         raise SystemExit(str(error)) from error

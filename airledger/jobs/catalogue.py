@@ -26,7 +26,7 @@ from airledger.sources.saved_pages import OPEN, SavedPages
 from airledger.sources.service import CatalogueService
 from airledger.storage.files import exists, qualified
 from airledger.storage.twins import load_manifest, publish
-from airledger.storage.warehouse import Warehouse
+from airledger.storage.warehouse import Tables, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -136,21 +136,29 @@ def refresh_sensors(warehouse: Warehouse, records: DataFrame, rules: Rules = DEF
 
 
 def publish_dimensions(
-    warehouse: Warehouse, countries: DataFrame, records: DataFrame, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse,
+    countries: DataFrame,
+    records: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    seen: Tables | None = None,
 ) -> None:
     """Replace the three tables together. Wherever this stops, readers get three old tables or three new ones."""
     sensors = pollutant_sensors(sensor_rows(records), rules)
-    warehouse.replace_together({"countries": countries, "stations": station_rows(records), "sensors": sensors})
+    warehouse.replace_together({"countries": countries, "stations": station_rows(records), "sensors": sensors}, seen)
 
 
 def refresh_dimensions(
     warehouse: Warehouse, fetch: Fetch, rules: Rules = DEFAULT_RULES, require_complete: bool = False
 ) -> None:
-    """``publish_dimensions`` from one fetch. None is touched unless the fetch is accepted."""
+    """``publish_dimensions`` from one fetch. None is touched unless the fetch is accepted.
+
+    It raises ``StaleWriter`` if another job publishes them first, even while this one is still decoding.
+    """
+    seen = warehouse.snapshot()
     with scratch(warehouse.spark):
         countries = materialize(country_rows(decode_countries(fetch.country_replies), rules))
         records = accept_records(warehouse, fetch.station_pages, countries, require_complete)
-        publish_dimensions(warehouse, countries, records, rules)
+        publish_dimensions(warehouse, countries, records, rules, seen)
 
 
 def dimension_sizes(warehouse: Warehouse) -> DataFrame:

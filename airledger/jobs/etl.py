@@ -1,4 +1,4 @@
-"""Enrichment of a stored year, and the whole run from service replies and archive to five tables."""
+"""The whole run from service replies and archive to five tables, for one year or for all."""
 
 import logging
 from functools import reduce
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.jobs.catalogue import Fetch, refresh_dimensions
+from airledger.jobs.enriched_months import YearNotLoaded, enrich_outdated, enrich_year
 from airledger.jobs.measurements import DEFAULT_LOAD, LoadOptions, load_pending
 from airledger.operators.dimensions import monitor_ids
-from airledger.operators.enrichment import enrich
 from airledger.rules import DEFAULT_RULES, DEFAULT_YEAR, Rules
 from airledger.runtime import small_frame
 from airledger.schemas import LONG, STRING, struct
@@ -19,40 +19,21 @@ from airledger.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-class YearNotLoaded(LookupError):
-    """The warehouse has no finished month of the year that was asked for."""
-
-
-def enrich_year(warehouse: Warehouse, year: int) -> int:
-    """Replace the year's enriched table from the stored months and dimensions. Returns its row count.
-
-    A year without a finished month is an error, and its enriched table stays as it is.
-    """
-    tables = warehouse.snapshot()
-    if not tables.finished_months(year):
-        raise YearNotLoaded(f"{warehouse.root} has no finished month of {year}")
-    enriched = enrich(tables.measurements(year), tables.read("stations"), tables.read("countries"))
-    n_rows = warehouse.replace_enriched(year, enriched, tables)
-    logger.info("enriched %d rows of %d", n_rows, year)
-    return n_rows
-
-
-def enrich_after_load(warehouse: Warehouse, year: int) -> int:
-    """``enrich_year`` for a job that has just loaded the year, where an archive without files yet is only a warning."""
+def enrich_after_load(warehouse: Warehouse, year: int, whole: bool = True) -> None:
+    """Enrich a year that was just loaded, ``whole`` or where outdated. An archive without files is only a warning."""
     try:
-        return enrich_year(warehouse, year)
+        (enrich_year if whole else enrich_outdated)(warehouse, year)
     except YearNotLoaded as error:
         logger.warning("nothing to enrich: %s", error)
-        return 0
 
 
 def backfill(
     warehouse: Warehouse, archive: Archive, rules: Rules = DEFAULT_RULES, options: LoadOptions = DEFAULT_LOAD
 ) -> None:
-    """Load the unfinished months of every year for the stored monitors, then enrich each stored year."""
+    """Load the unfinished months of every year for the stored monitors, then enrich what is outdated."""
     load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), rules=rules, options=options)
     for year in sorted({year for year, _ in warehouse.finished_months()}):
-        enrich_year(warehouse, year)
+        enrich_outdated(warehouse, year)
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -73,12 +54,12 @@ def run_etl(
 ) -> DataFrame:
     """Refresh the dimensions, load the year's unfinished months for monitors, and enrich the year.
 
-    Returns each table's row count. Running it again on the same input loads no month.
+    Returns each table's row count. Running it again on the same input loads and enriches no month.
     """
     warehouse = Warehouse(spark, output)
     refresh_dimensions(warehouse, fetch, rules, require_complete)
     load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), year, rules, options)
-    enrich_after_load(warehouse, year)
+    enrich_after_load(warehouse, year, whole=False)
     counts = warehouse.snapshot().row_counts(year)
     logger.info("stored rows: %s", counts)
     return small_frame(spark, counts.items(), struct(table_name=STRING, n_rows=LONG))

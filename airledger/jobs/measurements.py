@@ -58,6 +58,18 @@ def months_of(rows: DataFrame) -> list[Month]:
     return sorted(map(tuple, months), key=_calendar_order)
 
 
+def other_months(months: Collection[Month]) -> set[Month]:
+    """The rest of the months' years, for a listing to skip."""
+    return {(year, month) for year, _ in months for month in MONTHS} - set(months)
+
+
+def carried_notes(seen: Tables, month: Month) -> dict:
+    """The notes of a month that changes without being listed anew, and so has seen the archive only as of its load."""
+    entry = seen.parts[month_part(month)]
+    listed_at = entry.get("listed_at", entry["logged_at"])
+    return {"listed_at": listed_at, "roster": entry.get("roster"), "held_back": seen.is_held_back(month)}
+
+
 def pending_folders(manifest: DataFrame, log: DataFrame) -> DataFrame:
     """The part of a manifest whose month has no commit in the log."""
     return lookup(manifest, last_commits(log).select(*MONTH_COLUMNS), MONTH_COLUMNS, "left_anti")
@@ -96,7 +108,7 @@ def write_months(
             if n_broken := counts[month_part(month, UNREADABLE)]:
                 logger.warning("%d files of %s-%s cannot be read", n_broken, *month)
             if n_broken and not skip_broken:
-                warehouse.commit_month(change, month, [UNREADABLE], {})
+                warehouse.commit_month(change, month, [UNREADABLE], {"held_back": True})
             else:
                 warehouse.commit_month(change, month, kinds, noted)
                 committed[month] = counts[month_part(month)]

@@ -10,7 +10,15 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.jobs.measurements import in_each_month, months_of, require_committed, sorted_out, write_months
+from airledger.jobs.measurements import (
+    carried_notes,
+    in_each_month,
+    months_of,
+    other_months,
+    require_committed,
+    sorted_out,
+    write_months,
+)
 from airledger.operators.joins import lookup
 from airledger.rules import DEFAULT_RULES, MONTHS, Rules
 from airledger.runtime import materialize, scratch
@@ -46,15 +54,13 @@ def _carried_over(stored: DataFrame, changed: DataFrame) -> DataFrame:
 
 def _added_input(archive: Archive, added: DataFrame, year: int | None, months: list[Month]) -> DataFrame:
     """The manifest of just the added folders, all of which lie in ``months``."""
-    others = {(own_year, month) for own_year, _ in months for month in MONTHS} - set(months)
-    found = archive.find(added.select(F.col("src_location_id").alias("location_id")).distinct(), year, others)
+    stations = added.select(F.col("src_location_id").alias("location_id")).distinct()
+    found = archive.find(stations, year, other_months(months))
     return materialize(lookup(found, added, FOLDER_COLUMNS, "left_semi"))
 
 
 def _notes(seen: Tables, month: Month, roster: str) -> dict:
-    """The kept folders are not listed again, so a month has still seen the archive only as of its load."""
-    entry = seen.parts[month_part(month)]
-    return {"listed_at": entry.get("listed_at", entry["logged_at"]), "roster": roster}
+    return carried_notes(seen, month) | {"roster": roster}
 
 
 def sync_monitors(

@@ -22,13 +22,29 @@ def add_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
     return lookup(rows, countries.select("country_code", "country_name"), ["country_code"])
 
 
-def enrich(readings: DataFrame, stations: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add station and country attributes. The dimensions meet first, so readings are joined once."""
-    owners = add_country(stations.select("location_id", *_STATION_ATTRIBUTES), countries)
+def station_owners(stations: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per ``location_id``, all that enrichment adds to a reading, in as many rows as the reading becomes."""
+    return add_country(stations.select("location_id", *_STATION_ATTRIBUTES), countries)
+
+
+def add_owners(readings: DataFrame, owners: DataFrame) -> DataFrame:
+    """Add the attributes that ``station_owners`` gave."""
     enriched = lookup(readings, owners, ["location_id"])
     return enriched.select("country_code", *readings.columns, "provider_name", "is_monitor", "country_name")
 
 
+def changed_owners(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each ``location_id`` whose rows differ between two results of ``station_owners``, if only in their number."""
+    signed = before.withColumn("gained", F.lit(-1)).unionByName(after.withColumn("gained", F.lit(1)))
+    balance = signed.dropna(subset="location_id").groupBy(*before.columns).agg(F.sum("gained").alias("gained"))
+    return balance.where(F.col("gained") != 0).select("location_id").distinct()
+
+
+def enrich(readings: DataFrame, stations: DataFrame, countries: DataFrame) -> DataFrame:
+    """Add station and country attributes. The dimensions meet first, so readings are joined once."""
+    return add_owners(readings, station_owners(stations, countries))
+
+
 def in_folders_of(rows: DataFrame, station_ids: DataFrame) -> DataFrame:
     """The rows filed under the given stations, whichever station the rows themselves name."""
     folders = station_ids.select(F.col("location_id").alias("src_location_id"))

@@ -88,6 +88,7 @@ FAILED_FILE = struct(READ_FAILURE, ARCHIVE_FOLDER)
 ENRICHED_READING = struct(
     struct(country_code=STRING), CLEAN_READING, provider_name=STRING, is_monitor=BOOLEAN, country_name=STRING
 )
+OWNER = pick(ENRICHED_READING, "location_id", "country_code", "provider_name", "is_monitor", "country_name")
 LOAD_LOG_ENTRY = struct(ARCHIVE_MONTH, state=STRING, logged_at=TIMESTAMP, listed_at=TIMESTAMP, n_rows=LONG)
 
 FOLDER_COLUMNS = ARCHIVE_FOLDER.names

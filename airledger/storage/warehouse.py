@@ -4,7 +4,8 @@
 
     countries/  stations/  sensors/  fetch_audit/          replaced whole
     measurements/kind=K/src_year=Y/src_month=M/            one dataset per archive month and kind
-    enriched/src_year=Y/                                   replaced a year at a time
+    enriched/src_year=Y/src_month=M/                       a year's months switch together
+    owners/                                                the station attributes that months were enriched with
     rosters/                                               the stations that each month was loaded for
     commits/                                               the manifest's versions, which are also the log
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import schemas
+from airledger.rules import MONTHS
 from airledger.runtime import small_frame
 from airledger.schemas import ARCHIVE_FOLDER, FOLDER_COLUMNS, LOAD_LOG_ENTRY, LONG, MONTH_COLUMNS, STRING, struct
 from airledger.sources.archive import Month, in_months
@@ -44,6 +46,11 @@ def month_part(month: Month, kind: str = CURRENT) -> str:
     return part_name("measurements", kind=kind, src_year=month[0], src_month=month[1])
 
 
+def enriched_part(month: Month) -> str:
+    """The part that holds a month's enriched readings."""
+    return part_name("enriched", src_year=month[0], src_month=month[1])
+
+
 def last_commits(log: DataFrame) -> DataFrame:
     """Per finished month, when it was last committed and up to when that load saw the archive."""
     return (
@@ -75,7 +82,14 @@ class Tables(Snapshot):
 
     def finished_months(self, year: int | None = None) -> set[Month]:
         """The committed months of one year, or of all. A folder alone may be the remains of a failed write."""
-        folders = map(part_values, self.parts_of(part_name("measurements", kind=CURRENT)))
+        return self._months_under(part_name("measurements", kind=CURRENT), year)
+
+    def is_held_back(self, month: Month) -> bool:
+        """Whether a month's failed files are those of a run that did not commit its rows."""
+        return self.parts.get(month_part(month, UNREADABLE), {}).get("held_back", False)
+
+    def _months_under(self, table: str, year: int | None) -> set[Month]:
+        folders = map(part_values, self.parts_of(table))
         months = {tuple(folder[name] and int(folder[name]) for name in MONTH_COLUMNS) for folder in folders}
         return {month for month in months if year in (None, month[0])}
 
@@ -107,18 +121,25 @@ class Tables(Snapshot):
 
     def enriched_years(self) -> set[int]:
         """The years that have an enriched table, even an empty one."""
-        return {int(part_values(part)["src_year"]) for part in self.parts_of("enriched")}
+        return {year for year, _ in self.enriched_months()}
+
+    def enriched_months(self, year: int | None = None) -> set[Month]:
+        """The months of one year, or of all, that the enriched table covers, even with no row."""
+        return self._months_under("enriched", year)
+
+    def owners(self, name: str) -> DataFrame:
+        """The station attributes that ``store_owners`` stored under a name."""
+        return self.spark.read.schema(schemas.OWNER).parquet(f"{self.root}/{name}")
 
     def enriched(self, year: int | None = None) -> DataFrame:
         """The enriched readings of one year, or of all, with their archive month."""
-        parts = self.parts_of("enriched") if year is None else [part_name("enriched", src_year=year)]
-        return self.read_parts(parts, _ENRICHED)
+        return self.read_parts(sorted(map(enriched_part, self.enriched_months(year))), _ENRICHED)
 
     def row_counts(self, year: int) -> dict[str, int]:
         """The rows written to each dimension, and to the year's measurements and enriched table."""
         return {table: self.n_rows(table) for table in _DIMENSIONS} | {
             "measurements": sum(self.n_rows(month_part(month)) for month in self.finished_months(year)),
-            "enriched": self.n_rows(part_name("enriched", src_year=year)),
+            "enriched": sum(self.n_rows(enriched_part(month)) for month in self.enriched_months(year)),
         }
 
 
@@ -164,20 +185,36 @@ class Warehouse:
         self.replace_together({table: rows})
         return self.read(table)
 
-    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace unpartitioned tables in one commit, after all of them are written."""
-        with self.snapshot().replacing(tables) as change:
+    def replace_together(self, tables: Mapping[str, DataFrame], seen: Tables | None = None) -> None:
+        """Replace unpartitioned tables in one commit, as of the snapshot ``seen``, after all of them are written."""
+        with (seen or self.snapshot()).replacing(tables) as change:
             for table, rows in tables.items():
                 change.write(table, rows.select(*_WHOLE_TABLES[table].names))
             change.commit(dict.fromkeys(tables, {}))
 
     def replace_enriched(self, year: int, enriched: DataFrame, seen: Tables | None = None) -> int:
         """Replace one year of the enriched table, as of the snapshot ``seen``, and return its row count."""
-        part = part_name("enriched", src_year=year)
-        with (seen or self.snapshot()).replacing([part]) as change:
-            n_rows = change.write(part, enriched.select(*schemas.ENRICHED_READING.names, "src_month"))
-            change.commit({part: {}})
-        return n_rows
+        seen, present = seen or self.snapshot(), enriched.select("src_month").distinct().collect()
+        months = seen.enriched_months(year) | {(year, month) for month in [*MONTHS, *[row[0] for row in present]]}
+        rows = enriched.withColumn("src_year", F.lit(year))
+        return self.commit_enriched(seen, rows, months, dict.fromkeys(months, {}))
+
+    def commit_enriched(
+        self, seen: Tables, enriched: DataFrame, months: Collection[Month], notes: Mapping[Month, Mapping]
+    ) -> int:
+        """Write the rows of ``months`` in one pass, switch all months of ``notes``, and return the rows written."""
+        noted, counts = {enriched_part(month): own for month, own in notes.items()}, {}
+        with seen.replacing(noted) as change:
+            if parts := [enriched_part(month) for month in months]:
+                counts = change.write_partitions("enriched", enriched.select(*_ENRICHED.names), parts)
+            change.commit(noted)
+        return sum(counts.values())
+
+    def store_owners(self, owners: DataFrame) -> str:
+        """Store the attributes that some months are enriched with, under a name for those to note as ``owners``."""
+        name = f"owners/{uuid.uuid4().hex}"
+        owners.to(schemas.OWNER).write.parquet(f"{self.root}/{name}")
+        return name
 
     def commit_month(self, change: Replacement, month: Month, kinds: Collection[str], notes: Mapping) -> None:
         """Switch the given kinds of one month's rows together."""

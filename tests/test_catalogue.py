@@ -5,12 +5,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.jobs import catalogue
 from airledger.jobs.catalogue import Fetch, dimension_sizes, publish_dimensions, refresh_countries, refresh_dimensions
 from airledger.operators.paging import audit_walks, walk_pages
 from airledger.runtime import small_frame
 from airledger.schemas import COUNTRY, REPLY, SENSOR, STATION
 from airledger.sources.replies import ServiceError
 from airledger.storage.snapshots import Replacement
+from airledger.storage.twins import StaleWriter
 from airledger.storage.warehouse import Warehouse
 from tests.made_up import UG, at, body, frame, pages, records, station, tuples
 
@@ -121,6 +123,19 @@ def test_readers_get_three_old_tables_wherever_a_refresh_stops(warehouse, monkey
     assert first_ids(under_way) == [1, 1, 10] and first_ids(warehouse.snapshot()) == [3, 3, 30]
 
 
+def test_a_refresh_that_is_overtaken_while_it_decodes_is_refused(spark, warehouse, monkeypatch):
+    accept = catalogue.accept_records
+
+    def overtaken(*arguments):
+        publish_numbered(warehouse, 2)
+        return accept(*arguments)
+
+    monkeypatch.setattr(catalogue, "accept_records", overtaken)
+    with pytest.raises(StaleWriter):
+        refresh_dimensions(warehouse, fetch_of(spark, pages(1, (1, 200, body(station(1))))))
+    assert first_ids(warehouse.snapshot()) == [2, 2, 20]
+
+
 def test_a_write_that_fails_in_a_task_leaves_the_old_rows(warehouse):
     with pytest.raises(LookupError):
         warehouse.read("countries")

@@ -28,11 +28,11 @@ def test_a_warehouse_is_built_rerun_backfilled_and_reloaded(spark, sources, tmp_
     main(["etl", *sources, *output])
     shown = capsys.readouterr().out.replace(" ", "")
     assert all(row in shown for row in ("countries|1", "stations|2", "sensors|2", "measurements|2", "enriched|2"))
-    months = warehouse.measurements().inputFiles()
+    months, enriched = warehouse.measurements().inputFiles(), warehouse.enriched().inputFiles()
 
     put_file(tmp_path / "archive", key(1, 1, "late.csv.gz"), csv_text(line(value=5)))
     main(["etl", *sources, *output])
-    assert warehouse.measurements().inputFiles() == months
+    assert warehouse.measurements().inputFiles() == months and warehouse.enriched().inputFiles() == enriched
     assert tuples(warehouse.enriched(), "location_id", "country_name") == [(1, "Spain"), (7, None)]
 
     main(["backfill", *sources[2:], *output])
@@ -60,6 +60,13 @@ def test_broken_files_stop_the_run_until_they_are_skipped(spark, sources, tmp_pa
     assert tuples(warehouse.enriched(2023), "location_id") == [(1,), (2,), (7,)]
     assert warehouse.read("failed_files").count() == 1
 
+    put_file(tmp_path / "archive", key(1, 1, "broken.csv.gz"), csv_text(line()))
+    main(["retry", *sources[2:], *output])
+    enriched = warehouse.enriched(2023)
+    assert tuples(enriched, "location_id") == [(1,), (1,), (2,), (7,)] and warehouse.read("failed_files").isEmpty()
+    main(["enrich", *output, "--only-outdated"])
+    assert warehouse.enriched(2023).inputFiles() == enriched.inputFiles()
+
 
 def test_plans_run_on_what_was_landed(spark, sources, tmp_path):
     main(["land", *sources, str(tmp_path / "landing")])

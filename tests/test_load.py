@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.jobs import etl, exports, measurements
+from airledger.jobs import enriched_months, etl, exports, measurements
 from airledger.operators.cleaning import clean
 from airledger.operators.dimensions import country_rows, monitor_ids, station_rows
 from airledger.operators.enrichment import enrich
@@ -257,9 +257,9 @@ def test_each_year_is_enriched_beside_the_others_and_replaced_as_a_whole(spark,
     etl.backfill(warehouse, months(spark, (2022, 12, 1.0), (2023, 1, 2.0), (2023, 2, 3.0)))
 
     warehouse.replace("stations", stations.where("location_id != 1"))
-    assert etl.enrich_year(warehouse, 2023) == 2
-    with pytest.raises(etl.YearNotLoaded):
-        etl.enrich_year(warehouse, 2024)
+    assert enriched_months.enrich_year(warehouse, 2023) == 2
+    with pytest.raises(enriched_months.YearNotLoaded):
+        enriched_months.enrich_year(warehouse, 2024)
     assert tuples(warehouse.enriched(), "src_year", "value", "country_name") == [
         (2022, 1.0, "Spain"),
         (2023, 2.0, None),
