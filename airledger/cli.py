@@ -6,11 +6,12 @@ import logging
 import os
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.jobs import catalogue, enriched_months, etl, failed_files, landing, measurements, monitor_sync
+from airledger.jobs import catalogue, enriched_months, etl, failed_files, landing, measurements, monitor_sync, rollback
+from airledger.operators.changes import LossLimit
 from airledger.operators.dimensions import monitor_ids
 from airledger.plans.index import PLANS
 from airledger.rules import DEFAULT_YEAR
@@ -18,8 +19,8 @@ from airledger.runtime import scratch
 from airledger.sources.archive import CsvArchive
 from airledger.sources.replies import ServiceError
 from airledger.sources.service import CatalogueService, HttpTransport
-from airledger.storage.twins import StaleWriter
-from airledger.storage.warehouse import Warehouse
+from airledger.storage.twins import NoSuchVersion, StaleWriter
+from airledger.storage.warehouse import DEFAULT_KEEP, MONTHLY_TABLES, Warehouse
 
 API_KEY_VARIABLE = "AIRLEDGER_API_KEY"
 
@@ -30,6 +31,14 @@ def _archive(args: argparse.Namespace) -> CsvArchive:
     return CsvArchive(args.archive if ":" in args.archive else os.path.abspath(args.archive), args.anonymous)
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.output, timedelta(days=args.keep_days))
+
+
+def _month(text: str) -> tuple[int, int]:
+    return datetime.strptime(text, "%Y-%m").timetuple()[:2]
+
+
 def _options(args: argparse.Namespace) -> measurements.LoadOptions:
     return measurements.LoadOptions(args.pass_gib << 30, args.skip_broken)
 
@@ -47,26 +56,35 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> AbstractContextMana
 def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the dimensions, load a year's unfinished months and enrich the year."""
     with _fetch(spark, args) as fetch:
-        strictness = {"require_complete": not args.allow_incomplete, "options": _options(args)}
-        return etl.run_etl(spark, fetch, _archive(args), args.output, args.year, **strictness)
+        return etl.run_etl(
+            spark,
+            fetch,
+            _archive(args),
+            args.output,
+            args.year,
+            require_complete=not args.allow_incomplete,
+            options=_options(args),
+            loss_limit=LossLimit(args.max_monitor_loss),
+            keep=timedelta(days=args.keep_days),
+        )
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a year's enriched table from the stored months and dimensions."""
     job = enriched_months.enrich_outdated if args.only_outdated else enriched_months.enrich_year
-    job(Warehouse(spark, args.output), args.year)
+    job(_warehouse(spark, args), args.year)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load and enrich every year of the archive for the monitors in the warehouse."""
-    warehouse = Warehouse(spark, args.output)
+    warehouse = _warehouse(spark, args)
     etl.backfill(warehouse, _archive(args), options=_options(args))
     return etl.row_counts({"measurements": warehouse.measurements(), "enriched": warehouse.enriched()})
 
 
 def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Reload the finished months that have received newer files, and enrich them again."""
-    warehouse, archive, listed_at = Warehouse(spark, args.output), _archive(args), datetime.now(UTC)
+    warehouse, archive, listed_at = _warehouse(spark, args), _archive(args), datetime.now(UTC)
     files = archive.find(monitor_ids(warehouse.read("stations")))
     reloaded = measurements.reload_stale(warehouse, archive, files, files, listed_at=listed_at, options=_options(args))
     for year in sorted({year for year, _ in measurements.months_of(reloaded)}):
@@ -76,7 +94,7 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a year's finished months for new monitors, set aside the rows of former ones, and enrich the year again."""
-    warehouse = Warehouse(spark, args.output)
+    warehouse = _warehouse(spark, args)
     folders = monitor_sync.sync_monitors(warehouse, _archive(args), args.year, skip_broken=args.skip_broken)
     enriched_months.enrich_outdated(warehouse, args.year)
     return folders.groupBy("change").sum("rows_before", "rows_after").toDF("change", "rows_before", "rows_after")
@@ -84,12 +102,12 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _failed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the archive files that could not be read."""
-    return Warehouse(spark, args.output).read("failed_files").select("object_key", "error").orderBy("object_key")
+    return _warehouse(spark, args).read("failed_files").select("object_key", "error").orderBy("object_key")
 
 
 def _retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add a year's skipped files that can be read now to their months, and enrich those again."""
-    warehouse = Warehouse(spark, args.output)
+    warehouse = _warehouse(spark, args)
     months = failed_files.retry_failed_files(warehouse, _archive(args), args.year)
     enriched_months.enrich_outdated(warehouse, args.year)
     return months
@@ -97,10 +115,33 @@ def _retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare each month's stored rows with its last commit, and show the months in doubt first."""
-    months = measurements.verify_months(Warehouse(spark, args.output))
+    months = measurements.verify_months(_warehouse(spark, args))
     return months.orderBy(months["status"] == "ok", "src_year", "src_month")
 
 
+def _versions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the commits that changed what readers get, the latest first."""
+    return _warehouse(spark, args).versions().orderBy("version", ascending=False)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the rows that a monthly table has lost and gained since an earlier version."""
+    warehouse = _warehouse(spark, args)
+    changes = rollback.changed_rows(warehouse.snapshot(args.since), warehouse.snapshot(), args.table)
+    return changes.orderBy("src_year", "src_month")
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Go back to an earlier version: of all tables, of the dimensions or of some months."""
+    warehouse = _warehouse(spark, args)
+    if args.dimensions:
+        rollback.restore_dimensions(warehouse, args.version)
+    elif args.months:
+        rollback.restore_months(warehouse, args.version, args.months)
+    else:
+        rollback.restore_all(warehouse, args.version)
+
+
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch the catalogue and list the archive, and show per country what there is to load."""
     with _fetch(spark, args) as fetch:
@@ -134,6 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--archive", required=True, help="path or URI of the folder that holds records/csv.gz")
     archive.add_argument("--anonymous", action="store_true", help="read a public bucket without credentials")
     warehouse.add_argument("--output", required=True, help="the warehouse's folder")
+    warehouse.add_argument(
+        "--keep-days", type=float, default=DEFAULT_KEEP.days, help="how long replaced rows stay safe from later writes"
+    )
     broken.add_argument("--skip-broken", action="store_true", help="commit months without their unreadable files")
     passes.add_argument(
         "--pass-gib", type=int, default=measurements.DEFAULT_LOAD.pass_bytes >> 30, help="GiB of files between commits"
@@ -150,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     whole = command("etl", _etl, fetch, archive, warehouse, broken, passes)
     whole.add_argument("--year", type=int, default=DEFAULT_YEAR)
     whole.add_argument("--allow-incomplete", action="store_true", help="go on if errors cut a station list short")
+    whole.add_argument(
+        "--max-monitor-loss", type=float, default=LossLimit.share, help="share of its monitors that a country may lose"
+    )
     enrich = command("enrich", _enrich, warehouse)
     enrich.add_argument("--year", type=int, default=DEFAULT_YEAR)
     enrich.add_argument("--only-outdated", action="store_true", help="write only the months whose inputs have changed")
@@ -159,6 +206,15 @@ def _parser() -> argparse.ArgumentParser:
     command("failed", _failed, warehouse)
     command("retry", _retry, archive, warehouse).add_argument("--year", type=int, default=DEFAULT_YEAR)
     command("verify", _verify, warehouse)
+    command("versions", _versions, warehouse)
+    changes = command("changes", _changes, warehouse)
+    changes.add_argument("table", choices=MONTHLY_TABLES)
+    changes.add_argument("--since", type=int, required=True, metavar="VERSION")
+    restore = command("restore", _restore, warehouse)
+    restore.add_argument("version", type=int, help="see the versions command")
+    only = restore.add_mutually_exclusive_group()
+    only.add_argument("--dimensions", action="store_true", help="only countries, stations and sensors")
+    only.add_argument("--months", type=_month, nargs="+", metavar="YYYY-MM", help="only these months' measurements")
     command("crawl", _crawl, fetch, archive)
     land = command("land", _land, fetch, archive)
     land.add_argument("data_dir", help="folder for the landing tables")
@@ -191,5 +247,5 @@ def main(argv: Sequence[str] | None = None) -> None:
                 result.show(_ROWS_SHOWN, truncate=False)
     except ServiceError as error:
         raise SystemExit(f"the catalogue could not be fetched whole: {error}") from error
-    except (enriched_months.YearNotLoaded, measurements.BrokenFiles, StaleWriter) as error:
+    except (enriched_months.YearNotLoaded, measurements.BrokenFiles, NoSuchVersion, StaleWriter) as error:
         raise SystemExit(str(error)) from error

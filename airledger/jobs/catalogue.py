@@ -6,7 +6,7 @@ have been put to use, and a run that finds an open visit carries on with it inst
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -15,11 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.operators.changes import LossLimit, station_changes
 from airledger.operators.dimensions import country_rows, pollutant_sensors, sensor_rows, station_rows
 from airledger.operators.paging import audit_walks, for_countries, taken_records, walk_pages
 from airledger.rules import DEFAULT_RULES, Rules
 from airledger.runtime import materialize, scratch, small_frame
-from airledger.schemas import REPLY, STATION_PAGE
+from airledger.schemas import REPLY, STATION, STATION_PAGE
 from airledger.sources.archive import CsvArchive
 from airledger.sources.replies import ServiceError, decode_countries
 from airledger.sources.saved_pages import OPEN, SavedPages
@@ -37,6 +38,10 @@ class PagesLeft(ServiceError):
     """A run has used up its pages before every walk had ended."""
 
 
+class SuspectRefresh(ServiceError):
+    """A fetch lacks so many of some country's monitors that it was not published. See ``station_changes``."""
+
+
 @dataclass(frozen=True)
 class Fetch:
     """The undecoded replies of one visit to the catalogue service."""
@@ -141,14 +146,34 @@ def publish_dimensions(
     records: DataFrame,
     rules: Rules = DEFAULT_RULES,
     seen: Tables | None = None,
+    loss_limit: LossLimit | None = None,
 ) -> None:
-    """Replace the three tables together. Wherever this stops, readers get three old tables or three new ones."""
+    """Replace the three tables together. Wherever this stops, readers get three old tables or three new ones.
+
+    A service that answers with an empty page by mistake ends a walk as if it were complete. So with a
+    ``loss_limit``, the new stations are first compared with the live ones. The ``station_changes`` table
+    has the outcome, and a country beyond the limit raises ``SuspectRefresh`` and keeps the old tables.
+    """
+    seen = seen or warehouse.snapshot()
+
+    def audit(written: Mapping[str, DataFrame]) -> None:
+        live = seen.read("stations") if "stations" in seen.parts else small_frame(warehouse.spark, [], STATION)
+        changes = warehouse.replace("station_changes", station_changes(live, written["stations"], loss_limit))
+        if n_suspect := changes.where("suspect").count():
+            report = warehouse.path("station_changes")
+            raise SuspectRefresh(f"{n_suspect} countries would lose too many monitors; see {report}")
+
     sensors = pollutant_sensors(sensor_rows(records), rules)
-    warehouse.replace_together({"countries": countries, "stations": station_rows(records), "sensors": sensors}, seen)
+    tables = {"countries": countries, "stations": station_rows(records), "sensors": sensors}
+    warehouse.replace_together(tables, seen, audit if loss_limit else None)
 
 
 def refresh_dimensions(
-    warehouse: Warehouse, fetch: Fetch, rules: Rules = DEFAULT_RULES, require_complete: bool = False
+    warehouse: Warehouse,
+    fetch: Fetch,
+    rules: Rules = DEFAULT_RULES,
+    require_complete: bool = False,
+    loss_limit: LossLimit | None = None,
 ) -> None:
     """``publish_dimensions`` from one fetch. None is touched unless the fetch is accepted.
 
@@ -158,7 +183,7 @@ def refresh_dimensions(
     with scratch(warehouse.spark):
         countries = materialize(country_rows(decode_countries(fetch.country_replies), rules))
         records = accept_records(warehouse, fetch.station_pages, countries, require_complete)
-        publish_dimensions(warehouse, countries, records, rules, seen)
+        publish_dimensions(warehouse, countries, records, rules, seen, loss_limit)
 
 
 def dimension_sizes(warehouse: Warehouse) -> DataFrame:

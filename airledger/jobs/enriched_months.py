@@ -41,10 +41,6 @@ def _months(tables: Tables, year: int) -> set[Month]:
     return finished | tables.enriched_months(year)
 
 
-def _source(tables: Tables, month: Month) -> str | None:
-    return tables.parts.get(month_part(month), {}).get("written_by")
-
-
 def _present_owners(tables: Tables) -> DataFrame:
     return station_owners(tables.read("stations"), tables.read("countries"))
 
@@ -60,7 +56,7 @@ def find_outdated(tables: Tables, year: int) -> Outdated:
         noted = tables.parts.get(enriched_part(month), {})
         if "owners" not in noted:
             reasons[month] = NOT_ENRICHED
-        elif noted["source"] != _source(tables, month):
+        elif noted["source"] != tables.writer(month_part(month)):
             reasons[month] = MEASUREMENTS_CHANGED
         else:
             made_with[noted["owners"]].append(month)
@@ -79,7 +75,7 @@ def find_outdated(tables: Tables, year: int) -> Outdated:
 def _rewrite(warehouse: Warehouse, seen: Tables, year: int, months: list[Month], owners: str | None = None) -> int:
     """Enrich ``months``, and note for the whole year that it is up to date. Returns the rows written."""
     owners = owners or warehouse.store_owners(_present_owners(seen))
-    notes = {month: {"source": _source(seen, month), "owners": owners} for month in _months(seen, year)}
+    notes = {month: {"source": seen.writer(month_part(month)), "owners": owners} for month in _months(seen, year)}
     rows = add_owners(seen.month_rows(months).select(*MEASUREMENT.names), seen.owners(owners))
     n_rows = warehouse.commit_enriched(seen, rows, months, notes)
     logger.info("enriched %d rows in %d of %d months of %d", n_rows, len(months), len(notes), year)

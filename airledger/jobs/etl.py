@@ -1,6 +1,7 @@
 """The whole run from service replies and archive to five tables, for one year or for all."""
 
 import logging
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from airledger.jobs.catalogue import Fetch, refresh_dimensions
 from airledger.jobs.enriched_months import YearNotLoaded, enrich_outdated, enrich_year
 from airledger.jobs.measurements import DEFAULT_LOAD, LoadOptions, load_pending
+from airledger.operators.changes import LossLimit
 from airledger.operators.dimensions import monitor_ids
 from airledger.rules import DEFAULT_RULES, DEFAULT_YEAR, Rules
 from airledger.runtime import small_frame
 from airledger.schemas import LONG, STRING, struct
 from airledger.sources.archive import Archive
-from airledger.storage.warehouse import Warehouse
+from airledger.storage.warehouse import DEFAULT_KEEP, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -51,13 +53,15 @@ def run_etl(
     rules: Rules = DEFAULT_RULES,
     require_complete: bool = False,
     options: LoadOptions = DEFAULT_LOAD,
+    loss_limit: LossLimit | None = None,
+    keep: timedelta = DEFAULT_KEEP,
 ) -> DataFrame:
     """Refresh the dimensions, load the year's unfinished months for monitors, and enrich the year.
 
     Returns each table's row count. Running it again on the same input loads and enriches no month.
     """
-    warehouse = Warehouse(spark, output)
-    refresh_dimensions(warehouse, fetch, rules, require_complete)
+    warehouse = Warehouse(spark, output, keep)
+    refresh_dimensions(warehouse, fetch, rules, require_complete, loss_limit)
     load_pending(warehouse, archive, monitor_ids(warehouse.read("stations")), year, rules, options)
     enrich_after_load(warehouse, year, whole=False)
     counts = warehouse.snapshot().row_counts(year)

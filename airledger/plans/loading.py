@@ -1,10 +1,13 @@
 """Loading and enriching the warehouse from the landing tables."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.clock import utc_month
-from airledger.jobs import catalogue, etl, exports, measurements, monitor_sync
+from airledger.jobs import catalogue, etl, exports, measurements, monitor_sync, rollback
+from airledger.operators.changes import LossLimit
 from airledger.operators.dimensions import monitor_ids
 from airledger.operators.enrichment import in_folders_of
 from airledger.operators.paging import for_countries, walk_pages
@@ -134,6 +137,51 @@ def reenrich_after_station_refresh(
     return owners.agg(F.count("*").alias("n_rows"), F.count_distinct("location_id").alias("n_stations"))
 
 
+def audit_catalogue_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: LossLimit = LossLimit()
+) -> DataFrame:
+    """Publish the later fetch over the landed dimensions, unless some country would lose too many of its monitors.
+
+    Only the fetched countries are compared. Each has its gains and losses, whether these are ``suspect``,
+    and the stations that readers get afterwards, ``n_stored``: the old ones everywhere if any is suspect.
+    """
+    warehouse, countries = open_warehouse(spark, output), read_countries(spark, data_dir)
+    known = read_stations(spark, data_dir).join(countries, "country_code", "left_semi")
+    warehouse.replace_together({"countries": countries, "stations": known})
+    with suppress(catalogue.SuspectRefresh):
+        catalogue.publish_dimensions(warehouse, countries, _fetched_records(warehouse, data_dir), loss_limit=limit)
+    tables = warehouse.snapshot()
+    stored = tables.read("stations").groupBy(F.col("country_code").alias("code"))
+    stored = stored.agg(F.count_distinct("location_id").alias("n_stored"))
+    report = tables.read("station_changes").join(stored, F.col("country_code").eqNullSafe(F.col("code")), "left")
+    return report.drop("code").fillna({"n_stored": 0})
+
+
+def undo_station_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Enrich a loaded year with the stations of the later fetch, then go back to the former dimensions.
+
+    Each month has its enriched ``n_rows`` from before, how many rows the refresh removed and added, and
+    how many still differ after going back, ``n_not_restored``. All three states are read at the end.
+    """
+    warehouse = with_landed_dimensions(spark, data_dir, output)
+    monitors = monitor_ids(warehouse.read("stations"))
+    measurements.load_pending(warehouse, TableArchive(read_raw(spark, data_dir)), monitors, year)
+    etl.enrich_after_load(warehouse, year)
+    before = warehouse.snapshot()
+    catalogue.publish_dimensions(warehouse, read_countries(spark, data_dir), _fetched_records(warehouse, data_dir))
+    etl.enrich_after_load(warehouse, year, whole=False)
+    refreshed = warehouse.snapshot()
+    rollback.restore_dimensions(warehouse, before.version)
+
+    damage = rollback.changed_rows(before, refreshed, "enriched").select(*MONTH_COLUMNS, "n_removed", "n_added")
+    left = rollback.changed_rows(before, warehouse.snapshot(), "enriched")
+    left = left.select(*MONTH_COLUMNS, (F.col("n_removed") + F.col("n_added")).alias("n_not_restored"))
+    months = before.enriched(year).groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("n_rows"))
+    return months.join(damage, MONTH_COLUMNS, "left").join(left, MONTH_COLUMNS, "left").fillna(0).drop("src_year")
+
+
 def sync_store_with_monitors(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:

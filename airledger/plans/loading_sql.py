@@ -54,6 +54,38 @@ REENRICH_AFTER_STATION_REFRESH = with_views(f"""
     SELECT country_code, provider_name, is_monitor, count(*) AS n_rows, count(DISTINCT location_id) AS n_stations
     FROM {enriched_from("v_monitor_rows", "v_fetched_stations")} WHERE src_year = 2023 GROUP BY ALL""")
 
+AUDIT_CATALOGUE_REFRESH = with_views("""
+    WITH earlier AS (
+        SELECT country_code, location_id, bool_or(is_monitor IS TRUE) AS was_monitor FROM v_stations
+        WHERE country_code IN (SELECT country_code FROM v_countries) GROUP BY ALL),
+    later AS (
+        SELECT country_code, location_id, bool_or(is_monitor IS TRUE) AS is_monitor FROM v_fetched_stations
+        WHERE location_id IS NOT NULL GROUP BY ALL),
+    changes AS (
+        SELECT coalesce(e.country_code, l.country_code) AS country_code,
+            count(e.location_id) AS n_before, count(l.location_id) AS n_after,
+            count(*) FILTER (l.location_id IS NULL) AS n_vanished, count(*) FILTER (e.location_id IS NULL) AS n_new,
+            count(*) FILTER (was_monitor) AS monitors_before,
+            count(*) FILTER (was_monitor AND is_monitor IS NOT TRUE) AS monitors_lost,
+            monitors_lost > 2 AND 2 * monitors_lost > monitors_before AS suspect
+        FROM earlier e FULL JOIN later l ON e.country_code = l.country_code AND e.location_id = l.location_id
+        GROUP BY 1)
+    SELECT *, CASE WHEN bool_or(suspect) OVER () THEN n_before ELSE n_after END AS n_stored FROM changes""")
+
+UNDO_STATION_REFRESH = with_views(f"""
+    WITH earlier AS (
+        SELECT src_month, {ENRICHED_COLUMNS} FROM {enriched_from("v_monitor_rows", "v_stations")}
+        WHERE src_year = 2023),
+    later AS (
+        SELECT src_month, {ENRICHED_COLUMNS} FROM {enriched_from("v_monitor_rows", "v_fetched_stations")}
+        WHERE src_year = 2023),
+    removed AS (SELECT src_month, count(*) AS n FROM (FROM earlier EXCEPT ALL FROM later) GROUP BY ALL),
+    added AS (SELECT src_month, count(*) AS n FROM (FROM later EXCEPT ALL FROM earlier) GROUP BY ALL)
+    SELECT src_month, n_rows, coalesce(removed.n, 0) AS n_removed, coalesce(added.n, 0) AS n_added,
+        0::BIGINT AS n_not_restored
+    FROM (SELECT src_month, count(*) AS n_rows FROM earlier GROUP BY ALL)
+    LEFT JOIN removed USING (src_month) LEFT JOIN added USING (src_month)""")
+
 PUBLISH_BY_COUNTRY_AND_MONTH = with_views("""
     SELECT country_code, date_trunc('month', instant)::DATE AS reading_month, count(*) AS n_rows,
         count(DISTINCT location_id) AS n_stations, min(instant) AS first_time, max(instant) AS last_time

@@ -79,6 +79,16 @@ STATION = struct(
 )
 SENSOR = struct(sensor_id=LONG, location_id=LONG, param=STRING, units=STRING)
 FETCH_AUDIT = struct(walk_id=LONG, ending=STRING, n_pages=LONG, n_records=LONG, n_replies=LONG, n_failed=LONG)
+STATION_CHANGES = struct(
+    country_code=STRING,
+    n_before=LONG,
+    n_after=LONG,
+    n_vanished=LONG,
+    n_new=LONG,
+    monitors_before=LONG,
+    monitors_lost=LONG,
+    suspect=BOOLEAN,
+)
 CLEAN_READING = struct(
     CSV_READING, datetime=TIMESTAMP, hour_of_day=INT, day_of_week=INT, month_of_year=INT, is_weekend=BOOLEAN
 )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.runtime import small_frame
-from airledger.storage.files import create_text, last_name, read_text
+from airledger.storage.files import create_text, exists, last_name, read_text
 
 # The live copy of each part, by the part's value as text.
 Copies = Mapping[str, int]
@@ -26,6 +26,10 @@ class StaleWriter(RuntimeError):
     """Another job has changed what this one was about to replace. Nothing of this change is visible."""
 
 
+class NoSuchVersion(LookupError):
+    """An earlier version cannot give what it was asked for."""
+
+
 def commits_folder(folder: str) -> str:
     """Where the versions of a manifest lie."""
     return f"{folder}/commits"
@@ -37,10 +41,21 @@ def load_manifest(spark: SparkSession, folder: str) -> dict:
     return json.loads(read_text(spark, f"{commits_folder(folder)}/{name}")) if name else {"version": 0}
 
 
+def load_version(spark: SparkSession, folder: str, version: int) -> dict:
+    """One version of the manifest in ``folder``."""
+    if not exists(spark, path := _version_file(folder, version)):
+        raise NoSuchVersion(f"{folder} has no version {version}")
+    return json.loads(read_text(spark, path))
+
+
+def _version_file(folder: str, version: int) -> str:
+    return f"{commits_folder(folder)}/{version:012d}.json"
+
+
 def publish(spark: SparkSession, folder: str, manifest: dict) -> dict:
     """Put a changed manifest in force as the version after the one that it was loaded as, and return that."""
     published = manifest | {"version": manifest["version"] + 1}
-    if not create_text(spark, f"{commits_folder(folder)}/{published['version']:012d}.json", json.dumps(published)):
+    if not create_text(spark, _version_file(folder, published["version"]), json.dumps(published)):
         raise StaleWriter(f"{folder} has changed since its version {manifest['version']} was read")
     return published
 

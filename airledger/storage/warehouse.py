@@ -2,7 +2,8 @@
 
 ::
 
-    countries/  stations/  sensors/  fetch_audit/          replaced whole
+    countries/  stations/  sensors/                        replaced whole, and together
+    fetch_audit/  station_changes/                         how the last refresh went, even a refused one
     measurements/kind=K/src_year=Y/src_month=M/            one dataset per archive month and kind
     enriched/src_year=Y/src_month=M/                       a year's months switch together
     owners/                                                the station attributes that months were enriched with
@@ -13,8 +14,9 @@ The kinds are the ``current`` measurements, those ``withdrawn`` from them, and t
 """
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +27,21 @@ from airledger.rules import MONTHS
 from airledger.runtime import small_frame
 from airledger.schemas import ARCHIVE_FOLDER, FOLDER_COLUMNS, LOAD_LOG_ENTRY, LONG, MONTH_COLUMNS, STRING, struct
 from airledger.sources.archive import Month, in_months
-from airledger.storage.snapshots import COMMITTED, Replacement, Snapshot, history, part_name, part_values
+from airledger.storage.snapshots import COMMITTED, RESTORED, Replacement, Snapshot, history, part_name, part_values
 
 CURRENT, WITHDRAWN, UNREADABLE = KINDS = ("current", "withdrawn", "unreadable")
+DEFAULT_KEEP = timedelta(days=3)
 MONTH_ROW = struct(schemas.FILED_MEASUREMENT, schemas.READ_FAILURE, kind=STRING)
 
-_DIMENSIONS = {"countries": schemas.COUNTRY, "stations": schemas.STATION, "sensors": schemas.SENSOR}
-_WHOLE_TABLES = _DIMENSIONS | {"fetch_audit": schemas.FETCH_AUDIT}
-_MONTHLY_TABLES = {
-    "measurements": (CURRENT, schemas.MEASUREMENT),
-    "withdrawn": (WITHDRAWN, schemas.FILED_MEASUREMENT),
-    "failed_files": (UNREADABLE, schemas.FAILED_FILE),
-}
+DIMENSIONS = {"countries": schemas.COUNTRY, "stations": schemas.STATION, "sensors": schemas.SENSOR}
+_WHOLE_TABLES = DIMENSIONS | {"fetch_audit": schemas.FETCH_AUDIT, "station_changes": schemas.STATION_CHANGES}
 _ENRICHED = struct(schemas.ENRICHED_READING, schemas.ARCHIVE_MONTH)
+MONTHLY_TABLES = {
+    "measurements": (part_name("measurements", kind=CURRENT), schemas.MEASUREMENT),
+    "withdrawn": (part_name("measurements", kind=WITHDRAWN), schemas.FILED_MEASUREMENT),
+    "failed_files": (part_name("measurements", kind=UNREADABLE), schemas.FAILED_FILE),
+    "enriched": ("enriched", _ENRICHED),
+}
 _LOG_TIMES = ["logged_at", "listed_at"]
 
 
@@ -71,15 +75,16 @@ def _as_log(entries: DataFrame) -> DataFrame:
 class Tables(Snapshot):
     """The warehouse at one moment. Tables that are read through the same one belong together."""
 
-    def read(self, table: str) -> DataFrame:
-        """A stored table. It is an error to read an unpartitioned one that no job has written."""
-        if table == "enriched":
-            return self.enriched()
-        if table in _MONTHLY_TABLES:
-            kind, schema = _MONTHLY_TABLES[table]
-            return self.read_parts(self.parts_of(part_name("measurements", kind=kind)), schema)
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A stored table, or some ``parts`` of a monthly one. Any other must have been written."""
+        if table in MONTHLY_TABLES:
+            return self.read_parts(self.monthly_parts(table) if parts is None else parts, MONTHLY_TABLES[table][1])
         return self.spark.read.schema(_WHOLE_TABLES[table]).parquet(self.folder(table))
 
+    def monthly_parts(self, table: str) -> list[str]:
+        """The committed parts of a monthly table."""
+        return sorted(self.parts_of(MONTHLY_TABLES[table][0]))
+
     def finished_months(self, year: int | None = None) -> set[Month]:
         """The committed months of one year, or of all. A folder alone may be the remains of a failed write."""
         return self._months_under(part_name("measurements", kind=CURRENT), year)
@@ -137,7 +142,7 @@ class Tables(Snapshot):
 
     def row_counts(self, year: int) -> dict[str, int]:
         """The rows written to each dimension, and to the year's measurements and enriched table."""
-        return {table: self.n_rows(table) for table in _DIMENSIONS} | {
+        return {table: self.n_rows(table) for table in DIMENSIONS} | {
             "measurements": sum(self.n_rows(month_part(month)) for month in self.finished_months(year)),
             "enriched": sum(self.n_rows(enriched_part(month)) for month in self.enriched_months(year)),
         }
@@ -145,21 +150,34 @@ class Tables(Snapshot):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under ``root``. Each reading method takes a ``snapshot`` of its own."""
+    """The tables under ``root``. Each reading method takes a ``snapshot`` of its own.
+
+    Rows that a job replaces stay for at least the time to ``keep``: for readers under way, and for going back.
+    """
 
     spark: SparkSession
     root: str
-
-    def snapshot(self) -> Tables:
-        """All tables as they are committed now."""
-        return Tables.take(self.spark, self.root)
+    keep: timedelta = DEFAULT_KEEP
+
+    def snapshot(self, version: int | None = None) -> Tables:
+        """All tables as they are committed now, or as they were at one of the ``versions``."""
+        return Tables.take(self.spark, self.root, version, self.keep)
+
+    def versions(self) -> DataFrame:
+        """Each ``version`` that changed what readers get: when, how, in which ``tables`` and in how many parts."""
+        switches = history(self.spark, self.root).where(F.col("state").isin(COMMITTED, RESTORED))
+        return switches.groupBy("version", "state").agg(
+            F.timestamp_micros(F.max("logged_at")).alias("logged_at"),
+            F.array_sort(F.collect_set(F.substring_index("part", "/", 1))).alias("tables"),
+            F.count("*").alias("n_parts"),
+        )
 
     def path(self, table: str) -> str:
         """The folder that now holds an unpartitioned table."""
         return self.snapshot().folder(table)
 
     def read(self, table: str) -> DataFrame:
-        """One of the five tables, or ``fetch_audit``, ``withdrawn`` or ``failed_files``."""
+        """One of the five tables, or ``fetch_audit``, ``station_changes``, ``withdrawn`` or ``failed_files``."""
         return self.snapshot().read(table)
 
     def finished_months(self) -> set[Month]:
@@ -175,7 +193,7 @@ class Warehouse:
         return self.snapshot().enriched(year)
 
     def load_log(self) -> DataFrame:
-        """Each time that a month was ``started``, ``committed`` or ``abandoned``."""
+        """Each time that a month was ``started``, ``committed``, ``abandoned`` or ``restored``."""
         events = history(self.spark, self.root).where(F.col("part").startswith(part_name("measurements", kind=CURRENT)))
         month = {name: F.regexp_extract("part", f"{name}=([^/]*)", 1).try_cast("int") for name in MONTH_COLUMNS}
         return _as_log(events.withColumns(month))
@@ -185,11 +203,22 @@ class Warehouse:
         self.replace_together({table: rows})
         return self.read(table)
 
-    def replace_together(self, tables: Mapping[str, DataFrame], seen: Tables | None = None) -> None:
-        """Replace unpartitioned tables in one commit, as of the snapshot ``seen``, after all of them are written."""
+    def replace_together(
+        self,
+        tables: Mapping[str, DataFrame],
+        seen: Tables | None = None,
+        audit: Callable[[Mapping[str, DataFrame]], None] | None = None,
+    ) -> None:
+        """Replace unpartitioned tables in one commit, as of the snapshot ``seen``, after all of them are written.
+
+        An ``audit`` gets the tables as written, before any reader does. If it raises, they are never published.
+        """
         with (seen or self.snapshot()).replacing(tables) as change:
             for table, rows in tables.items():
                 change.write(table, rows.select(*_WHOLE_TABLES[table].names))
+            if audit:
+                readers = {table: self.spark.read.schema(_WHOLE_TABLES[table]) for table in tables}
+                audit({table: reader.parquet(change.folder(table)) for table, reader in readers.items()})
             change.commit(dict.fromkeys(tables, {}))
 
     def replace_enriched(self, year: int, enriched: DataFrame, seen: Tables | None = None) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.jobs import catalogue
 from airledger.jobs.catalogue import Fetch, dimension_sizes, publish_dimensions, refresh_countries, refresh_dimensions
+from airledger.operators.changes import LossLimit
 from airledger.operators.paging import audit_walks, walk_pages
 from airledger.runtime import small_frame
 from airledger.schemas import COUNTRY, REPLY, SENSOR, STATION
@@ -136,6 +137,22 @@ def test_a_refresh_that_is_overtaken_while_it_decodes_is_refused(spark, warehous
     assert first_ids(warehouse.snapshot()) == [2, 2, 20]
 
 
+def test_an_empty_page_that_ends_a_walk_too_soon_is_not_published(spark, warehouse):
+    stations = [station(number) for number in range(1, 7)]
+    whole = pages(1, (1, 200, body(*stations[:2])), (2, 200, body(*stations[2:4])), (3, 200, body(*stations[4:])))
+    refresh_dimensions(warehouse, fetch_of(spark, whole), loss_limit=LossLimit())
+    assert tuples(warehouse.read("station_changes")) == [("ES", 0, 6, 0, 6, 0, 0, False)]
+
+    short, before = fetch_of(spark, pages(1, (1, 200, body(*stations[:2])), (2, 200, body()))), warehouse.snapshot()
+    with pytest.raises(catalogue.SuspectRefresh):
+        refresh_dimensions(warehouse, short, require_complete=True, loss_limit=LossLimit())
+    assert first_ids(warehouse.snapshot()) == first_ids(before)
+    assert tuples(warehouse.read("station_changes")) == [("ES", 6, 2, 4, 0, 6, 4, True)]
+
+    refresh_dimensions(warehouse, short, loss_limit=LossLimit(share=1))
+    assert tuples(warehouse.read("stations"), "location_id") == [(1,), (2,)]
+
+
 def test_a_write_that_fails_in_a_task_leaves_the_old_rows(warehouse):
     with pytest.raises(LookupError):
         warehouse.read("countries")

@@ -29,6 +29,7 @@ def test_a_warehouse_is_built_rerun_backfilled_and_reloaded(spark, sources, tmp_
     shown = capsys.readouterr().out.replace(" ", "")
     assert all(row in shown for row in ("countries|1", "stations|2", "sensors|2", "measurements|2", "enriched|2"))
     months, enriched = warehouse.measurements().inputFiles(), warehouse.enriched().inputFiles()
+    first = warehouse.snapshot().version
 
     put_file(tmp_path / "archive", key(1, 1, "late.csv.gz"), csv_text(line(value=5)))
     main(["etl", *sources, *output])
@@ -43,6 +44,15 @@ def test_a_warehouse_is_built_rerun_backfilled_and_reloaded(spark, sources, tmp_
     main(["verify", *output])
     assert capsys.readouterr().out.count("|ok") == 2
 
+    main(["versions", *output])
+    assert "[countries, sensors, stations]" in capsys.readouterr().out
+    main(["changes", "measurements", "--since", str(first), *output])
+    assert "|2023|1|2|3|0|1|" in capsys.readouterr().out.replace(" ", "")
+    main(["restore", str(first), "--months", "2023-01", *output])
+    assert tuples(warehouse.enriched(), "src_year", "value") == [(2022, 10.0), (2023, 10.0), (2023, 10.0)]
+    with pytest.raises(SystemExit, match="has no version 999"):
+        main(["restore", "999", *output])
+
 
 def test_broken_files_stop_the_run_until_they_are_skipped(spark, sources, tmp_path, capsys):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))

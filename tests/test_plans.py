@@ -35,6 +35,7 @@ ROUTED = [
     "regional_smog_events",
     "stream_enrich_readings",
     "sync_store_with_monitors",
+    "undo_station_refresh",
     "provider_value_drift",
     "pollution_hot_spots",
 ]

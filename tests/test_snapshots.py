@@ -2,14 +2,15 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from datetime import timedelta
 
 import pytest
 
 from airledger.runtime import small_frame
 from airledger.schemas import INT, struct
 from airledger.storage import snapshots
-from airledger.storage.snapshots import Replacement, Snapshot, history
-from airledger.storage.twins import StaleWriter, load_manifest, publish
+from airledger.storage.snapshots import Overwritten, Replacement, Snapshot, history
+from airledger.storage.twins import NoSuchVersion, StaleWriter, load_manifest, publish
 from tests.made_up import tuples
 from tests.sessions import session_with
 
@@ -19,13 +20,22 @@ OLD, NEW = "counts/year=2022", "counts/year=2023"
 
 @pytest.fixture
 def take(spark, tmp_path):
-    return lambda: Snapshot.take(spark, str(tmp_path))
+    return lambda **options: Snapshot.take(spark, str(tmp_path), **options)
 
 
 def fill(change, spark, *rows):
     return change.write_partitions("counts", small_frame(spark, rows, ROW))
 
 
+def put(seen, *rows):
+    """Commit the rows as the parts of their years, and return the version that this made."""
+    parts = {f"counts/year={year}": {} for year, _ in rows}
+    with seen.replacing(parts) as change:
+        fill(change, seen.spark, *rows)
+        change.commit(parts)
+    return change.manifest["version"]
+
+
 def stored(seen):
     return tuples(seen.read_parts(seen.parts_of("counts"), ROW))
 
@@ -101,3 +111,57 @@ def test_a_row_outside_the_reserved_parts_is_an_error(spark, take):
     with pytest.raises(Exception, match="no reserved part"), take().replacing([NEW]) as change:
         fill(change, spark, (2022, 1))
     assert not take().parts
+
+
+def test_an_old_snapshot_raises_rather_than_read_the_rows_of_a_later_job(spark, take):
+    put(take(), (2022, 1), (2023, 1))
+    old = take()
+    put(take(), (2023, 2))
+    with take().replacing([NEW]) as uncommitted:
+        fill(uncommitted, spark, (2023, 3))
+        with pytest.raises(Overwritten, match=NEW):
+            stored(old)
+    assert tuples(old.read_parts([OLD], ROW)) == [(2022, 1)]
+
+
+def test_replaced_copies_are_kept_for_their_time_and_then_used_again(take, tmp_path, monkeypatch):
+    versions = [put(take(keep=timedelta(days=1)), (2023, n)) for n in range(3)]
+    # The time was noted by the job that replaced a copy, so a job that keeps nothing itself heeds it too.
+    versions.append(put(take(), (2023, 3)))
+    assert [stored(take(version=version)) for version in versions] == [[(2023, n)] for n in range(4)]
+    later = snapshots.now_micros() + 2 * 24 * 3600 * 10**6
+    monkeypatch.setattr(snapshots, "now_micros", lambda: later)
+    put(take(), (2023, 4))
+    assert len(list((tmp_path / NEW).iterdir())) == 4 and stored(take(version=versions[1])) == [(2023, 1)]
+    with pytest.raises(Overwritten):
+        stored(take(version=versions[0]))
+    with pytest.raises(NoSuchVersion):
+        take(version=99)
+
+
+def test_a_restore_can_be_undone_and_later_writes_spare_the_restored_copy(take):
+    first, second = put(take(), (2023, 1)), put(take(), (2022, 2), (2023, 2))
+    take().restore(take(version=first), [OLD, NEW])
+    assert stored(take()) == [(2023, 1)] and OLD not in take().parts
+    take().restore(take(version=second), [OLD, NEW])
+    restored = take()
+    put(take(), (2023, 3))
+    assert stored(restored) == [(2022, 2), (2023, 2)] and stored(take()) == [(2022, 2), (2023, 3)]
+
+
+def test_nothing_is_restored_if_one_part_is_gone_or_another_job_came_first(spark, take):
+    first = put(take(), (2022, 1), (2023, 1))
+    second = put(take(), (2022, 2), (2023, 2))
+    stale = take()
+    put(take(), (2023, 3))
+    with pytest.raises(Overwritten, match=NEW):
+        take().restore(take(version=first), [OLD, NEW])
+    with pytest.raises(StaleWriter):
+        stale.restore(take(version=first), [OLD, NEW])
+    assert stored(take()) == [(2022, 2), (2023, 3)]
+
+    with take(keep=timedelta(days=1)).replacing([OLD]) as slow:
+        fill(slow, spark, (2022, 4))
+        take().restore(take(version=second), [NEW])
+        slow.commit({OLD: {}})
+    assert stored(take()) == [(2022, 4), (2023, 2)]
