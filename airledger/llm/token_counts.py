@@ -2,7 +2,7 @@
 
 The cache is a Parquet table of ``digest, n_tokens`` with a folder per tokenizer version. A digest is
 the SHA-256 of a text without the differences that this tokenizer cannot see. The table only grows.
-Runs that overlap or were stopped may add an entry twice, which does no harm.
+A run scans it once. Runs that overlap or were stopped may add an entry twice, which does no harm.
 """
 
 import logging
@@ -35,19 +35,43 @@ def _digest(content: Column | str) -> Column:
     return F.unhex(F.sha2(content, 256)).alias("digest")
 
 
-def _encode_once(documents: DataFrame, misses: DataFrame, encoder: Encoder) -> DataFrame:
-    """An entry per miss. Tasks drop their own copies first, so a text with millions of them is no hot key."""
-    texts = documents.select(_normalised(encoder).alias("content")).select(_digest("content"), "content")
-    if fits_broadcast(misses):
-        distinct = texts.join(F.broadcast(misses), "digest", "left_semi").dropDuplicates(["digest"])
-    else:
+def _contents(documents: DataFrame, encoder: Encoder) -> DataFrame:
+    return documents.select(_normalised(encoder).alias("content")).select(_digest("content"), "content")
+
+
+def _one_copy_each(documents: DataFrame, wanted: DataFrame, encoder: Encoder) -> DataFrame:
+    """The content of each ``wanted`` digest. Tasks drop their own copies first, so a much copied text is no hot key."""
+    digests = wanted.select("digest")
+    if not fits_broadcast(wanted.select("digest", "first_id")):
         # The join needs no shuffle of its own after the one that brings copies together.
-        distinct = texts.dropDuplicates(["digest"]).join(misses.hint("merge"), "digest")
+        return _contents(documents, encoder).dropDuplicates(["digest"]).join(digests.hint("merge"), "digest")
+    # One id stands for all copies of a text, but may be that of other texts too.
+    firsts = F.broadcast(wanted.select("first_id"))
+    named = documents.select("doc_id", "text").join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    return _contents(named, encoder).join(F.broadcast(digests), "digest", "left_semi").dropDuplicates(["digest"])
 
-    def count(contents: pa.Array) -> list:
-        return [encoder.encode(contents)[1]]
 
-    return map_texts(distinct, ["digest"], [F.col("content")], "n_tokens long", count, encoder.batch_bytes)
+def _distinct_misses(documents: DataFrame, digests: DataFrame, encoder: Encoder) -> DataFrame:
+    """``digest, content`` once for each of the ``digests`` that has no count yet.
+
+    In a new corpus most texts are misses without a copy. If the others are few enough to broadcast,
+    those texts are encoded where they are read, and only the copied ones are shuffled.
+    """
+    missed = F.col("n_tokens").isNull()
+    lone = missed & (F.col("copies") == 1)
+    others = digests.where(~lone).select("digest")
+    if digests.agg(F.count_if(lone) > F.count_if(~lone)).first()[0] and fits_broadcast(others):
+        in_place = _contents(documents, encoder).join(F.broadcast(others), "digest", "left_anti")
+        return in_place.unionByName(_one_copy_each(documents, digests.where(missed & ~lone), encoder))
+    return _one_copy_each(documents, digests.where(missed), encoder)
+
+
+def _with_stored_counts(digests: DataFrame, folder: str) -> DataFrame:
+    """Add ``n_tokens``, which is null for a miss. The cache is not shuffled for a batch that fits a broadcast."""
+    stored, wanted = read_or_empty(digests.sparkSession, folder, _ENTRY), digests.select("digest")
+    if fits_broadcast(wanted):
+        stored = stored.join(F.broadcast(wanted), "digest", "left_semi")
+    return digests.join(stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), "digest", "left")
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
@@ -62,18 +86,18 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, cache: str) -> DataF
     folder = f"{cache.rstrip('/')}/tokenizer={encoder.version}"
     n_bytes = F.octet_length(text_of()).cast("long").alias("n_bytes")
 
-    def stored_counts(digests: DataFrame) -> DataFrame:
-        stored = read_or_empty(spark, folder, _ENTRY)
-        return stored.join(F.broadcast(digests) if fits_broadcast(digests) else digests, "digest").distinct()
+    def count(contents: pa.Array) -> list:
+        return [encoder.encode(contents)[1]]
 
     with scratch(spark) as keep:
         rows = keep(documents.select("doc_id", n_bytes, _digest(_normalised(encoder))))
-        wanted = materialize(rows.select("digest").distinct())
-        hits = keep(stored_counts(wanted))
-        counts = hits.withColumn("cached", F.lit(True))
-        misses = materialize(wanted.join(hits, "digest", "left_anti"))
-        if n_misses := misses.count():
-            _encode_once(documents, misses, encoder).write.mode("append").parquet(folder)
-            counts = counts.unionByName(keep(stored_counts(misses)).withColumn("cached", F.lit(False)))
+        distinct = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+        digests = keep(_with_stored_counts(materialize(distinct), folder))
+        counts = digests.dropna(subset="n_tokens").select(*_ENTRY.names, F.lit(True).alias("cached"))
+        if n_misses := digests.where(F.col("n_tokens").isNull()).count():
+            misses, content = _distinct_misses(documents, digests, encoder), F.col("content")
+            entries = keep(map_texts(misses, ["digest"], [content], "n_tokens long", count, encoder.batch_bytes))
+            entries.write.mode("append").parquet(folder)
+            counts = counts.unionByName(entries.withColumn("cached", F.lit(False)))
     logger.info("encoded %d texts that %s did not hold", n_misses, folder)
     return lookup(rows, counts, ["digest"], "inner").select("doc_id", "n_bytes", "n_tokens", "cached")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airledger.llm import queries
@@ -53,6 +54,18 @@ def test_only_distinct_misses_are_encoded_and_appended(either_spark, tmp_path, w
     assert entries(tmp_path) == 3 and set(tmp_path.rglob("*.parquet")) == files
 
 
+@pytest.mark.parametrize("n_lone", [0, 12])
+def test_copies_that_share_an_id_or_have_none_are_encoded_once(either_spark, tmp_path, words, n_lone):
+    count_tokens(documents(either_spark, [(7, prose(1))]), words, str(tmp_path))
+    copied = [(None, prose(2))] * 3 + [(1, prose(3))] * 3 + [(1, prose(4)), (2, prose(4)), (1, prose(1))]
+    rows = copied + [(number % 2 or None, prose(10 + number)) for number in range(n_lone)]
+    counted = zip(rows, library_counts(words, [text for _, text in rows]), strict=True)
+    expected = [(doc_id, n, text == prose(1)) for (doc_id, text), n in counted]
+    clashing = documents(either_spark, rows).withColumns(dict.fromkeys(["digest", "first_id", "content"], F.lit(0)))
+    found = tuples(count_tokens(clashing, words, str(tmp_path)), "doc_id", "n_tokens", "cached")
+    assert sorted(map(repr, found)) == sorted(map(repr, expected)) and entries(tmp_path) == 4 + n_lone
+
+
 def test_an_entry_that_was_appended_twice_doubles_no_row(spark, tmp_path, words):
     rows = documents(spark, [(1, "one two")])
     count_tokens(rows, words, str(tmp_path))
