@@ -4,6 +4,8 @@ Every partition builds the spectrum of its own vectors by rank-one updates, and
 merged in a tree of tasks. The rounding errors of so many updates add up, so a second pass refines
 the result by Rayleigh-Ritz: tasks project the centred vectors on the leading eigenvectors, and the
 small covariance of those projections is diagonalised. No vector is shuffled.
+
+A model keeps its whole spectrum, so it can be stored, and later take in new vectors without the old ones.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,14 +15,16 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger.llm.batches import map_texts, offsets_of
 from airledger.llm.spectra import Spectrum
-from airledger.runtime import materialize, scratch
+from airledger.runtime import materialize, scratch, small_frame
 
 _SPECTRUM = "count long, spectrum binary"
+_MODEL = f"{_SPECTRUM}, offset array<double>, components array<double>, variances array<double>, total double"
 _MERGED_AT_ONCE = 8
 # Refinement can only turn within its basis, so that reaches a little beyond the wanted components.
 _SPARE_COMPONENTS = 8
@@ -31,23 +35,46 @@ _PRECISION = np.finfo(np.float64).eps
 
 @dataclass(frozen=True)
 class Whitening:
-    """What ``count`` vectors gave: unit ``components`` as columns, their ``variances``, falling, and the ``total`` one.
+    """A refined ``spectrum``: unit ``components`` as columns, their ``variances``, falling, and the ``total`` one.
 
     The mean is ``origin + offset``. Subtracted in two steps, it loses nothing even far from zero.
     """
 
-    count: int
-    origin: np.ndarray
+    spectrum: Spectrum
     offset: np.ndarray
     components: np.ndarray
     variances: np.ndarray
     total: float
 
+    @property
+    def count(self) -> int:
+        """The number of vectors that were fitted."""
+        return self.spectrum.count
+
+    @property
+    def origin(self) -> np.ndarray:
+        """The mean before refinement."""
+        return self.spectrum.mean
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
         return self.variances / self.total
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table of one row."""
+        arrays = [array.ravel().tolist() for array in (self.offset, self.components, self.variances)]
+        row = self.count, self.spectrum.to_bytes(), *arrays, self.total
+        small_frame(spark, [row], StructType.fromDDL(_MODEL)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that ``save`` stored, bit for bit."""
+        count, spectrum, *arrays, total = spark.read.schema(_MODEL).parquet(path).first()
+        offset, components, variances = map(np.array, arrays)
+        components = components.reshape(len(offset), len(variances))
+        return cls(Spectrum.from_bytes(count, len(offset), spectrum), offset, components, variances, total)
+
 
 def _doubles(column: str) -> Column:
     return F.col(column).cast("array<double>")
@@ -107,8 +134,21 @@ def _spectrum(vectors: DataFrame, width: int, block_bytes: int) -> Spectrum:
     return Spectrum.from_bytes(count, width, data)
 
 
-def _moments(vectors: DataFrame, origin: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """The vectors' mean offset from ``origin``, their covariance in the columns of ``basis``, and its full trace."""
+def _sums_of(past: Spectrum, origin: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """What the vectors behind a spectrum would add to the sums of ``_moments``."""
+    step = past.mean - origin
+    directions = np.vstack([(past.vectors * np.sqrt(past.values)).T, step * np.sqrt(past.count)])
+    projected = directions @ basis
+    return np.r_[past.count, np.square(directions).sum(), past.count * step, (projected.T @ projected).ravel()]
+
+
+def _moments(
+    vectors: DataFrame, origin: np.ndarray, basis: np.ndarray, past: Spectrum | None = None
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The mean offset from ``origin``, the covariance in the columns of ``basis``, and the full trace.
+
+    They are those of the ``vectors`` together with the ones of the ``past``.
+    """
     width, size = basis.shape
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,13 +162,22 @@ def _moments(vectors: DataFrame, origin: np.ndarray, basis: np.ndarray) -> tuple
             yield pa.record_batch([np.arange(len(sums)), sums], ["entry", "value"])
 
     entries = vectors.mapInArrow(of_partition, "entry long, value double").groupBy("entry").agg(F.sum("value"))
-    if not len(sums := entries.toArrow().sort_by("entry")[1].to_numpy()):
+    sums = _sums_of(past or Spectrum.empty(width), origin, basis)
+    if len(own := entries.toArrow().sort_by("entry")[1].to_numpy()):
+        sums += own
+    if not sums[0]:
         return np.zeros(width), np.zeros((size, size)), 0.0
     _, (squares,), offset, products = np.split(sums / sums[0], [1, 2, 2 + width])
     return offset, products.reshape(size, size) - np.outer(offset @ basis, offset @ basis), squares - offset @ offset
 
 
-def fit(rows: DataFrame, column: str = "embedding", components: int = 32, block_bytes: int = 2**25) -> Whitening:
+def fit(
+    rows: DataFrame,
+    column: str = "embedding",
+    components: int = 32,
+    block_bytes: int = 2**25,
+    earlier: Whitening | None = None,
+) -> Whitening:
     """The mean and up to ``components`` principal components of all vectors in ``column``, with divisor n.
 
     A vector takes no part if it is null or empty, holds an entry that is null, not finite or beyond
@@ -136,20 +185,24 @@ def fit(rows: DataFrame, column: str = "embedding", components: int = 32, block_
     count, and other columns are ignored. Directions without variance give no component, so neither
     does a single vector or an empty table. Equal variances get any orthonormal components, and each
     component's largest entry is positive. A task holds ``block_bytes`` of vectors at a time.
+
+    With an ``earlier`` model, the result is that of its vectors and these together, and it sets the
+    length. Its vectors are not read again: their spectrum stands in for them, in the refinement too.
     """
     vectors = rows.select(_doubles(column).alias("vector"))
-    width = _commonest_width(vectors)
-    rough = _spectrum(vectors, width, block_bytes) if width else Spectrum.empty(0)
+    past = earlier.spectrum if earlier and earlier.count else Spectrum.empty(_commonest_width(vectors))
+    width = len(past.mean)
+    rough = past.merged(_spectrum(vectors, width, block_bytes)) if width else past
     if not rough.count:
-        return Whitening(0, rough.mean, rough.mean, np.zeros((width, 0)), np.zeros(0), 0.0)
+        return Whitening(rough, rough.mean, np.zeros((width, 0)), np.zeros(0), 0.0)
     basis = rough.vectors[:, -(components + _SPARE_COMPONENTS) :]
-    offset, covariance, total = _moments(vectors, rough.mean, basis)
+    offset, covariance, total = _moments(vectors, rough.mean, basis, past)
     variances, turn = np.linalg.eigh(covariance)
     noise = width * _PRECISION * (total + offset @ offset)
     chosen = np.flatnonzero(variances > noise)[::-1][:components]
     axes = basis @ turn[:, chosen]
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(chosen))])
-    return Whitening(rough.count, rough.mean, offset, axes, variances[chosen], float(total))
+    return Whitening(rough, offset, axes, variances[chosen], float(total))
 
 
 def whiten(

@@ -1,6 +1,7 @@
 """Rank-one updates and whitening against numpy's dense eigendecomposition."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -103,3 +104,22 @@ def test_the_sample_table(spark, data_root):
     sample = pq.read_table(data_root / "sf0.01" / "embeddings.parquet").sort_by("vec_id")
     found = [vector for _, vector in tuples(queries.whitened_embeddings(spark, str(data_root / "sf0.01")))]
     assert np.abs(found - plain_whitening(np.array(sample["embedding"].to_pylist()), 32)[0]).max() < 1e-9
+
+
+def test_a_stored_model_takes_in_later_batches_as_if_all_had_come_at_once(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    # The batches differ in mean and in spread, so the components turn with each.
+    batches = [draw.normal(1e6 + 3 * n, draw.uniform(1, 9, 14), (size, 14)) for n, size in enumerate([0, 90, 0, 1, 40])]
+    model = None
+    for number, batch in enumerate(batches):
+        vectors = pa.table({"embedding": pa.array([*batch.tolist(), None], pa.list_(pa.float64()))})
+        fitted = whitening.fit(spark.createDataFrame(vectors), components=3, earlier=model)
+        fitted.save(spark, str(tmp_path / str(number)))
+        model = whitening.Whitening.load(spark, str(tmp_path / str(number)))
+        assert np.array_equal(model.components, fitted.components) and model.count == fitted.count
+
+    whole = np.concatenate(batches) - 1e6
+    values, axes = np.linalg.eigh(np.cov(whole.T, bias=True))
+    assert model.count == len(whole) and np.abs(model.origin - 1e6 + model.offset - whole.mean(axis=0)).max() < 1e-8
+    assert np.allclose(model.variances, values[:-4:-1], rtol=1e-9) and np.isclose(model.total, values.sum(), rtol=1e-9)
+    assert np.abs(np.abs(model.components.T @ axes[:, :-4:-1]) - np.eye(3)).max() < 1e-8
