@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.clock import midnight, utc_date
 from airledger.operators.cleaning import concentrations
-from airledger.operators.joins import lookup
+from airledger.operators.joins import lookup, split_by_keys
 from airledger.operators.versions import SENSOR_SERIES, latest_per_instant
 from airledger.runtime import materialize, scratch
 from airledger.schemas import DOUBLE, LONG, RAW_READING, STRING, TIMESTAMP, pick, struct
@@ -70,8 +70,9 @@ class DailySummary:
             late = materialize(_usable(raw))
             self.readings.merge(merge_id, late, _keep_latest)
             touched = materialize(_at_midnight(late).groupBy(*_DAY).agg(F.count("*").alias("n_late_rows")))
-            readings = lookup(_at_midnight(self.readings.read_parts_of(touched)), touched, _DAY, "inner")
-            days = _figures(readings, [*_DAY, "n_late_rows"])
+            readings = _at_midnight(self.readings.read_parts_of(touched))
+            readings, *_ = split_by_keys(readings, touched.select(*_DAY)) or [readings]
+            days = _figures(lookup(readings, touched, _DAY, "inner"), [*_DAY, "n_late_rows"])
             self.days.merge(merge_id, days, partial(_replace_days, merge_id=merge_id))
 
     def read(self, merge_id: str) -> DataFrame:

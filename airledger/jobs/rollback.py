@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from airledger.jobs.enriched_months import enrich_outdated
-from airledger.operators.changes import row_changes
+from airledger.operators.changes import row_changes_by_block
 from airledger.schemas import MONTH_COLUMNS
 from airledger.sources.archive import Month
 from airledger.storage.twins import NoSuchVersion
@@ -23,7 +23,9 @@ def changed_rows(before: Tables, after: Tables, table: str, by: Collection[str]
     """``row_changes`` of a monthly table per archive month and ``by``. Only months written in between are read."""
     parts = {*before.monthly_parts(table), *after.monthly_parts(table)}
     rewritten = sorted(part for part in parts if before.writer(part) != after.writer(part))
-    return row_changes(before.read(table, rewritten), after.read(table, rewritten), [*MONTH_COLUMNS, *by])
+    was, now = before.read(table, rewritten), after.read(table, rewritten)
+    station = "location_id" if "location_id" in was.columns else "src_location_id"
+    return row_changes_by_block(was, now, [*MONTH_COLUMNS, *by], station)
 
 
 def restore_all(warehouse: Warehouse, version: int) -> None:

@@ -261,37 +261,73 @@ def _evidence_in_tasks(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(rows, ["row"], [F.col("text")], "evidence double", compute)
 
 
-def _evidence_by_joins(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each distinct bigram is scored once. Only the few that count for anything are joined back to the texts' words."""
-    stem_chars, bigram = model.stem_chars, ["word", "context"]
+def _screen(model: ToxicityModel, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest harmless words, sorted, and a bitmap of the pairs that may count. Each has at most ``n_bytes``.
+
+    A probability is a pair's term plus a word's. If neither favours the toxic model beyond the margin, their
+    sum does not. A word is harmless if its term stays within the margin after any context.
+    """
+    pairs, contexts, words, _ = model.tables
+    key, ordinary, toxic, room = F.col("key"), F.col("ordinary"), F.col("toxic"), max(n_bytes // 8, 0)
+    lift = contexts.agg(F.max(F.coalesce(F.try_divide(toxic, ordinary), F.lit(np.inf)))).first()[0]
+    # Probabilities sum to one, so no more than ``room`` words have a share of ``1 / room``.
+    harmless = words.where((toxic * max(lift or 1, 1) <= _MARGIN * ordinary) & (ordinary * room >= 1))
+    bitmap = np.zeros(max(room, 1), np.int64)
+    cell = F.pmod(F.shiftright(key, _CONTEXT_BITS), F.lit(len(bitmap))).alias("cell")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+    cells = pairs.where(toxic > _MARGIN * ordinary).groupBy(cell).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return np.sort(harmless.select("key").toArrow()["key"].to_numpy()), bitmap
+
+
+def _suspect_words(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Per ``text_hash``, its ``n_words`` and lists of each ``word`` that may count and its ``context``."""
+    spark, stem_chars = rows.sparkSession, model.stem_chars
+    shared = spark.sparkContext.broadcast(_screen(model, size_limit(spark, MAX_BROADCAST_BYTES) // 4))
 
     def compute(texts: pa.Array) -> list:
-        *keys, offsets = word_pairs(strings_of(texts), stem_chars)
-        return [list_array(values, offsets) for values in keys]
-
-    rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    listed = map_texts(rows, ["text_hash"], [F.col("text")], "word array<long>, context array<int>", compute)
-    tokens = listed.select("text_hash", F.posexplode(F.arrays_zip(*bigram)))
-    tokens = tokens.select("text_hash", "pos", "col.word", F.col("col.context").cast("long").alias("context"))
-    scored = materialize(tokens.select(*bigram).distinct()).withColumns({"pair": _pair(), "stem": _stem(F.col("word"))})
+        (harmless, bitmap), (words, contexts, offsets) = shared.value, word_pairs(strings_of(texts), stem_chars)
+        suspect = (bitmap[(words >> _CONTEXT_BITS ^ contexts) % len(bitmap)] >> (words & 63) & 1).astype(bool)
+        vocabulary, places = np.unique(words, return_inverse=True)
+        suspect |= (np.searchsorted(harmless, vocabulary) == np.searchsorted(harmless, vocabulary, "right"))[places]
+        kept = offsets_of(suspect)[offsets]
+        return [np.diff(offsets), list_array(words[suspect], kept), list_array(contexts[suspect], kept)]
+
+    added = "n_words long, word array<long>, context array<int>"
+    return map_texts(rows, ["text_hash"], [F.col("text")], added, compute)
+
+
+def _evidence_by_joins(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Texts are split once, and leave only their suspect words. Each distinct bigram of those is scored once."""
+    bigram, rows = ["word", "context"], rows.withColumn("text_hash", F.xxhash64("text"))
+    text, context = ["text_hash", "n_words"], F.col("col.context").cast("long").alias("context")
+    with scratch(rows.sparkSession) as keep:
+        tokens = materialize(_suspect_words(rows, model)).select(*text, F.posexplode(F.arrays_zip(*bigram)))
+        tokens = tokens.select(*text, "pos", "col.word", context)
+        telling = materialize(_telling(materialize(tokens.select(*bigram).distinct()), model))
+        # Copies of a text are summed together, and each has one first suspect.
+        per_word = F.sum("ratio") / F.sum(F.when(F.col("pos") == 0, F.col("n_words") + _PRIOR_WORDS))
+        sums = keep(lookup(tokens, telling, bigram).groupBy("text_hash").agg(per_word.alias("evidence")).dropna())
+    found = lookup(rows.drop("text"), sums, ["text_hash"])
+    return found.select("row", F.coalesce("evidence", F.lit(0.0)).alias("evidence"))
+
+
+def _telling(bigrams: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Those of the distinct ``word, context`` that count for anything, with their ``ratio``."""
+    scored = bigrams.withColumns({"pair": _pair(), "stem": _stem(F.col("word"))})
     for key, table in zip(("pair", "context", "word", "stem"), model.tables, strict=True):
-        scored = lookup(scored, table.toDF(key, *[f"{key}_{c}" for c in _CLASSES]), [key])
+        scored = materialize(lookup(scored, table.toDF(key, *[f"{key}_{c}" for c in _CLASSES]), [key]))
     ordinary, toxic = (
         F.coalesce(f"pair_{c}", F.lit(0))
         + F.coalesce(f"context_{c}", F.lit(1)) * F.coalesce(f"word_{c}", f"stem_{c}", F.lit(unknown))
         for c, unknown in zip(_CLASSES, model.unknown, strict=True)
     )
     excess = toxic / ordinary - _MARGIN
-    telling = materialize(scored.where(excess > 0).select(*bigram, F.log1p(_TOXIC_SHARE * excess).alias("ratio")))
-    # Copies of a text are summed together, and each has one first word.
-    per_word = F.sum("ratio") / (F.count("*") + _PRIOR_WORDS * F.count_if(F.col("pos") == 0))
-    sums = lookup(tokens, telling, bigram).groupBy("text_hash").agg(per_word.alias("evidence"))
-    found = lookup(rows.drop("text"), materialize(sums.dropna()), ["text_hash"])
-    return found.select("row", F.coalesce("evidence", F.lit(0.0)).alias("evidence"))
+    return scored.where(excess > 0).select("word", "context", F.log1p(_TOXIC_SHARE * excess).alias("ratio"))
 
 
 def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``row, evidence`` for ``row, text``. A model too large to broadcast is joined to the words instead."""
+    """``row, evidence`` for ``row, text``. A model too large to broadcast is joined to suspect words instead."""
     small = model.entries.count() * _BYTES_PER_ENTRY <= size_limit(rows.sparkSession, MAX_BROADCAST_BYTES)
     return (_evidence_in_tasks if small else _evidence_by_joins)(rows, model)
 

@@ -6,10 +6,17 @@ rows are counted instead of multiplied, and each task reduces a busy key before
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.joins import lookup
+from airledger.runtime import materialize
+
+_COUNTS = ("n_before", "n_after", "n_removed", "n_added")
+
 
 @dataclass(frozen=True)
 class LossLimit:
@@ -27,16 +34,41 @@ def _stacked(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.withColumn("_later", F.lit(False)).unionByName(after.withColumn("_later", F.lit(True)))
 
 
+def _digest(columns: Sequence[str]) -> list[Column]:
+    # The hash passes over nulls, so without their places a value could move to the next column unseen.
+    cells = [*columns, *[F.col(name).isNull() for name in columns]]
+    return [F.xxhash64(F.lit(half), *cells).alias(half) for half in ("_high", "_low")]
+
+
+def row_changes_by_block(before: DataFrame, after: DataFrame, by: Sequence[str], block: str) -> DataFrame:
+    """``row_changes`` where changes gather in few values of the column ``block``, such as some stations.
+
+    Each block of a group is first compared by its size and the sums of its rows' hashes, which tasks add up
+    as they read. Only the rows of blocks that differ are shuffled.
+    """
+    later, (high, low) = F.col("_later"), map(F.col, ("_high", "_low"))
+    place = F.xxhash64(*by, block).alias("_block")
+    rows = _stacked(before, after).select(*by, place, later, *_digest(before.columns))
+    # Quarters of a hash can be added without overflow.
+    quarters = [part for half in (high, low) for part in (F.shiftright(half, 32), half.bitwiseAND(2**32 - 1) - 2**31)]
+    sums = [F.sum(F.when(later, part).otherwise(-part)) != 0 for part in quarters]
+    was, now = F.count_if(~later), F.count_if(later)
+    differs = reduce(or_, sums, was != now).alias("differs")
+    blocks = materialize(rows.groupBy(*by, "_block").agg(was.alias("n_before"), now.alias("n_after"), differs))
+    changed = blocks.where("differs").select("_block").distinct()
+    sides = [lookup(side.select("*", place), changed, ["_block"], "left_semi") for side in (before, after)]
+    counts = row_changes(*[side.drop("_block") for side in sides], by).drop("n_before", "n_after")
+    counts = blocks.unionByName(counts, allowMissingColumns=True).groupBy(*by)
+    return counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS])
+
+
 def row_changes(before: DataFrame, after: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of ``by``, its ``n_before`` and ``n_after`` rows, of which ``n_removed`` went and ``n_added`` came.
 
     A changed row counts as one of each. Rows are compared by a 128-bit hash, and only that is shuffled.
     """
-    # The hash passes over nulls, so without their places a value could move to the next column unseen.
-    cells = [*before.columns, *[F.col(name).isNull() for name in before.columns]]
-    digest = [F.xxhash64(F.lit(half), *cells).alias(half) for half in ("_high", "_low")]
     later, was, now = F.col("_later"), F.col("was"), F.col("now")
-    copies = _stacked(before, after).groupBy(*by, *digest)
+    copies = _stacked(before, after).groupBy(*by, *_digest(before.columns))
     copies = copies.agg(F.count_if(~later).alias("was"), F.count_if(later).alias("now"))
     return copies.groupBy(*by).agg(
         F.sum(was).alias("n_before"),

@@ -1,6 +1,7 @@
 """Joins of a large table, in which one key may hold most rows, with a table of unknown size."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ _BYTES_PER_FIELD = 16
 _MAX_HOT_KEYS = 1000
 _STREAM_SALTS = 32
 _MAX_REMEMBERED_SIZES = 1000
+_BITS_PER_KEY = 3
 
 _sizes: dict[tuple, int] = {}
 
@@ -74,6 +76,26 @@ def lookup_groups(facts: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     return joined.drop("_key")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The rows that may match one of the distinct ``keys``, and those that surely do not, without a shuffle.
+
+    Keys that are too many to broadcast are folded into a Bloom filter that fills the limit. It also lets
+    some other keys through, each with all its rows. There is no split if nothing may be broadcast.
+    """
+    names, keys = keys.columns, align_keys(keys, rows, keys.columns)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), names, "left_semi"), rows.join(F.broadcast(keys), names, "left_anti")
+    if (cells := size_limit(rows.sparkSession, MAX_BROADCAST_BYTES) // (2 * _BYTES_PER_FIELD)) < 1:
+        return None
+    digest, one = F.xxhash64(*names), F.lit(1).cast("long")
+    places = [F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
+    cell = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(cells))
+    bloom = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")
+
+
 def _hot_hashes(facts: DataFrame, key_hash: Column, partitions: int) -> list[int]:
     """Hashes of the keys, null included, that hold more than one partition's fair share of rows."""
     top = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import epoch_hour, hour_start
+from airledger.functions.clock import hour_start
 from airledger.functions.units import micrograms
 from airledger.operators.cleaning import sensor_readings
 from airledger.operators.versions import SENSOR_SERIES, latest_per_instant
@@ -13,7 +13,7 @@ def _sensor_hours(raw: DataFrame) -> DataFrame:
     """Per series and ``hour``: the winners' ``mean``, and their one value as ``flat`` if they all agree."""
     readings = sensor_readings(raw.where(F.col("location_id").isNotNull())).withColumn("value", micrograms())
     winners = latest_per_instant(readings.where(F.col("value").isNotNull()))
-    return winners.groupBy(*SENSOR_SERIES, epoch_hour("datetime").alias("hour")).agg(
+    return winners.groupBy(*SENSOR_SERIES, "hour").agg(
         F.avg("value").alias("mean"),
         F.when(F.min("value") == F.max("value"), F.min("value")).alias("flat"),
         F.count("*").alias("n_winners"),

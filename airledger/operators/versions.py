@@ -1,11 +1,13 @@
 """Choosing between versions of one reading or one station.
 
-Winners are found by aggregation, so copies are reduced in each task before they are shuffled.
+Winners are found by an aggregation that sorts. Most readings have no copy, so they are shuffled first:
+sorting each input split as well would spill it, and hardly make it smaller.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.clock import epoch_hour
 from airledger.operators.cleaning import timed, valid
 
 READING_KEY = ["sensors_id", "datetime"]
@@ -23,19 +25,21 @@ def keyed_readings(raw: DataFrame) -> DataFrame:
 
 def latest_readings(raw: DataFrame) -> DataFrame:
     """One row per sensor and instant, with ``n_copies``. The latest delivery wins, then the largest value."""
-    winners = keyed_readings(raw).groupBy(*READING_KEY).agg(
+    winners = keyed_readings(raw).repartition(*READING_KEY).groupBy(*READING_KEY).agg(
         F.max(F.struct(*READING_VERSION)).alias("winner"), F.count("*").alias("n_copies")
     )
     return winners.select(*READING_KEY, "winner.*", "n_copies")
 
 
 def latest_per_instant(readings: DataFrame) -> DataFrame:
-    """``latest_readings`` of timed rows, where a sensor's stations and parameters are series of their own."""
-    key = [*SENSOR_SERIES, "datetime"]
-    winners = readings.groupBy(*key).agg(
-        F.max(F.struct("delivered_at", "value")).alias("winner"), F.count("*").alias("n_copies")
-    )
-    return winners.select(*key, "winner.*", "n_copies")
+    """``latest_readings`` of timed rows, where a sensor's stations and parameters are series of their own.
+
+    Each has its epoch ``hour``. A series' winners of one hour lie together, so grouping them needs no shuffle.
+    """
+    hours = [*SENSOR_SERIES, "hour"]
+    winners = readings.withColumn("hour", epoch_hour("datetime")).repartition(*hours).groupBy(*hours, "datetime")
+    winners = winners.agg(F.max(F.struct("delivered_at", "value")).alias("winner"), F.count("*").alias("n_copies"))
+    return winners.select(*SENSOR_SERIES, "datetime", "winner.*", "n_copies", "hour")
 
 
 def single_stations(stations: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.functions.clock import utc_period
-from airledger.operators.joins import fits_broadcast
+from airledger.operators.joins import split_by_keys
 from airledger.schemas import STRING, struct
 from airledger.storage.files import exists, write_text
 from airledger.storage.parquet import gather
@@ -95,11 +95,10 @@ class MergedTable:
                 changes.unpersist()
 
     def _merged(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:
-        """The new rows of the touched parts. While changes are few, the other rows are not shuffled."""
-        keys = changes.select(*self.key).distinct()
-        if not fits_broadcast(keys):
+        """The new rows of the touched parts. Only stored rows that may have a changed key are shuffled."""
+        if (split := split_by_keys(stored, changes.select(*self.key).distinct())) is None:
             return self._combined(stored, changes, combine)
-        changed, unchanged = (stored.join(F.broadcast(keys), list(self.key), how) for how in ("left_semi", "left_anti"))
+        changed, unchanged = split
         return unchanged.unionByName(self._combined(changed, changes, combine))
 
     def _combined(self, stored: DataFrame, changes: DataFrame, combine: Combine) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from airledger.runtime import small_frame
 from airledger.storage.files import create_text, exists, last_name, read_text
+from airledger.storage.parquet import write_unsorted
 
 # The live copy of each part, by the part's value as text.
 Copies = Mapping[str, int]
@@ -81,6 +82,7 @@ def read_parts(spark: SparkSession, path: str, schema: StructType, column: str,
 def write_parts(rows: DataFrame, path: str, column: str, copies: Copies) -> dict[str, int]:
     """Write each part that has rows to its idle copy, and return those copies. ``column`` is text."""
     copy = F.col(column).isin([part for part in copies if idle_copy(copies, part)]).cast("int")
+    write_unsorted(rows.sparkSession)
     written = Observation()
     observed = rows.withColumn("copy", copy).observe(written, F.collect_set(column).alias("parts"))
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

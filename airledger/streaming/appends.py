@@ -10,13 +10,14 @@ from airledger.operators.joins import fits_broadcast
 from airledger.operators.versions import READING_KEY, keyed_readings
 from airledger.rules import DEFAULT_RULES, Rules
 from airledger.schemas import MONTH_COLUMNS
-from airledger.storage.parquet import gather, read_or_empty
+from airledger.storage.parquet import gather, read_or_empty, write_unsorted
 from airledger.streaming.live_table import LiveTable
 
 
 def _append_by_month(rows: DataFrame, folder: str) -> LiveTable:
     """Spark's file sink logs the files of each batch, so a batch that is run again is not doubled."""
     path = f"{folder}/current"
+    write_unsorted(rows.sparkSession)
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*MONTH_COLUMNS)
     return LiveTable(rows.sparkSession, writer, folder, lambda: read_or_empty(rows.sparkSession, path, rows.schema))
 

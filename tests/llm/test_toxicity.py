@@ -130,6 +130,27 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model):
     assert [row[2] for row in tuples(joined)] == pytest.approx([row[2] for row in tuples(broadcast)])
 
 
+@pytest.mark.parametrize("smoothing", [toxicity.Smoothing(), toxicity.Smoothing(0.75, 1.0, 3)])
+def test_harmless_words_stay_out_of_the_joins_of_a_large_model(spark, smoothing, monkeypatch):
+    # Made up for the test: two words that are ordinary, except in one order.
+    examples = [(f"{text} {'lo hi' if toxic else 'hi lo'}", toxic) for text, toxic in EXAMPLES]
+    model = toxicity.fit(table(spark, examples, "text string, toxic int"), smoothing)
+    texts = [*[text(seed, seed % 2) for seed in range(2000, 2020)], "lo hi", "lo hi", "hi lo", "quux", "", None]
+    expected = [row[1] for row in tuples(toxicity.score(documents(spark, enumerate(texts)), model))]
+    joined, lookup = [], toxicity.lookup
+
+    def counting(facts, *others):
+        joined.append(facts.count())
+        return lookup(facts, *others)
+
+    monkeypatch.setattr(toxicity, "lookup", counting)
+    monkeypatch.setattr(toxicity, "_BYTES_PER_ENTRY", 2**30)
+    found = [row[1] for row in tuples(toxicity.score(documents(spark, enumerate(texts)), model))]
+    assert found == pytest.approx(expected, rel=1e-9) and expected[20] > 0
+    if smoothing == toxicity.Smoothing():
+        assert max(joined) < sum(len(text.split()) for text in texts if text) / 4
+
+
 @pytest.mark.parametrize("rows", [[], [(prose(seed), 0) for seed in range(9)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, rows, caplog):
     model = toxicity.fit(table(spark, rows, "text string, toxic int"))

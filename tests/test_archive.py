@@ -14,6 +14,7 @@ from airledger.sources import archive as archive_module
 from airledger.sources.archive import CsvArchive, scan_csv_tree
 from airledger.sources.csv_lines import HEADER, parse_files
 from tests.made_up import START, UG, csv_text, cut_off, frame, key, line, put_file, tuples
+from tests.sessions import session_with
 
 COLUMNS = [*CSV_READING.names, *FOLDER_COLUMNS]
 
@@ -83,6 +84,37 @@ def test_all_three_readers_take_damaged_files_alike(spark, tmp_path):
         assert sorted(map(repr, tuples(rows, *COLUMNS))) == sorted(map(repr, expected))
 
 
+def test_many_small_files_are_listed_and_scanned_in_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    stations = range(1, 40 * context.defaultParallelism)
+    for station in stations:
+        put_file(tmp_path, key(station, 1), csv_text(line(station)))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4m"})
+    context.addJobTag("small-files")
+    try:
+        rows = scan_csv_tree(session, str(tmp_path))
+        assert tuples(rows, "location_id", "src_location_id") == [(station, station) for station in stations]
+    finally:
+        context.removeJobTag("small-files")
+    tracker = context.statusTracker()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag("small-files")
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tasks) <= 4 * context.defaultParallelism
+
+
+@pytest.mark.parametrize(
+    ("options", "text", "name"),
+    [
+        ({"escape": '"'}, '1,10,"A ""B"", C",t,1,2,p,u,3', 'A "B", C'),
+        ({"sep": ";"}, "1;10;A, B;t;1;2;p;u;3", "A, B"),
+        ({"multiLine": "true"}, '1,10,"A\nB",t,1,2,p,u,3', "A\nB"),
+    ],
+)
+def test_a_scanned_tree_follows_parser_options(spark, tmp_path, options, text, name):
+    put_file(tmp_path, key(1, 1), csv_text(text))
+    assert tuples(scan_csv_tree(spark, str(tmp_path), options), "location", "value") == [(name, 3.0)]
+
+
 def test_a_huge_file_is_read_whole_and_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("airledger.sources.archive._BYTES_PER_TASK", 50_000)
     put_file(tmp_path, key(1, 1), csv_text(*[line(value=number) for number in range(100_000)]))
