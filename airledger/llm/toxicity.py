@@ -261,23 +261,42 @@ def _evidence_in_tasks(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(rows, ["row"], [F.col("text")], "evidence double", compute)
 
 
-def _screen(model: ToxicityModel, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest harmless words, sorted, and a bitmap of the pairs that may count. Each has at most ``n_bytes``.
+def _commonest(table: DataFrame, room: int) -> np.ndarray:
+    """The sorted keys of a table. Of more than ``room``, about that many: the likeliest in ordinary texts."""
+    if not room:
+        return np.zeros(0, np.int64)
+    if (n_keys := table.count()) > room:
+        [least] = table.approxQuantile("ordinary", [1 - room / n_keys], min(room / n_keys, 0.1) / 10)
+        table = table.where(F.col("ordinary") > least)
+    return np.sort(table.select("key").toArrow()["key"].to_numpy())
+
+
+def _screen(model: ToxicityModel, n_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Harmless words, harmless stems, and a bitmap of the pairs and words that may count. Each has about ``n_bytes``.
 
     A probability is a pair's term plus a word's. If neither favours the toxic model beyond the margin, their
-    sum does not. A word is harmless if its term stays within the margin after any context.
+    sum does not. A word is harmless if its term stays within the margin after any context, and a stem if
+    that of its unlisted forms does. Too little room lets more words through, but never hides one that counts.
     """
-    pairs, contexts, words, _ = model.tables
+    pairs, contexts, words, stems = model.tables
     key, ordinary, toxic, room = F.col("key"), F.col("ordinary"), F.col("toxic"), max(n_bytes // 8, 0)
     lift = contexts.agg(F.max(F.coalesce(F.try_divide(toxic, ordinary), F.lit(np.inf)))).first()[0]
-    # Probabilities sum to one, so no more than ``room`` words have a share of ``1 / room``.
-    harmless = words.where((toxic * max(lift or 1, 1) <= _MARGIN * ordinary) & (ordinary * room >= 1))
+    harmless = toxic * max(lift or 1, 1) <= _MARGIN * ordinary
     bitmap = np.zeros(max(room, 1), np.int64)
     cell = F.pmod(F.shiftright(key, _CONTEXT_BITS), F.lit(len(bitmap))).alias("cell")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
-    cells = pairs.where(toxic > _MARGIN * ordinary).groupBy(cell).agg(F.bit_or(bit).alias("bits")).toArrow()
+    counting = pairs.where(toxic > _MARGIN * ordinary).union(words.where(~harmless))
+    cells = counting.groupBy(cell).agg(F.bit_or(bit).alias("bits")).toArrow()
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return np.sort(harmless.select("key").toArrow()["key"].to_numpy()), bitmap
+    return _commonest(words.where(harmless), room), _commonest(stems.where(harmless), room), bitmap
+
+
+def _is_among(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return np.searchsorted(held, keys) < np.searchsorted(held, keys, "right")
+
+
+def _is_marked(bitmap: np.ndarray, words: np.ndarray, contexts: np.ndarray | int = 0) -> np.ndarray:
+    return (bitmap[(words >> _CONTEXT_BITS ^ contexts) % len(bitmap)] >> (words & 63) & 1).astype(bool)
 
 
 def _suspect_words(rows: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -286,10 +305,11 @@ def _suspect_words(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = spark.sparkContext.broadcast(_screen(model, size_limit(spark, MAX_BROADCAST_BYTES) // 4))
 
     def compute(texts: pa.Array) -> list:
-        (harmless, bitmap), (words, contexts, offsets) = shared.value, word_pairs(strings_of(texts), stem_chars)
-        suspect = (bitmap[(words >> _CONTEXT_BITS ^ contexts) % len(bitmap)] >> (words & 63) & 1).astype(bool)
+        harmless_words, harmless_stems, bitmap = shared.value
+        words, contexts, offsets = word_pairs(strings_of(texts), stem_chars)
         vocabulary, places = np.unique(words, return_inverse=True)
-        suspect |= (np.searchsorted(harmless, vocabulary) == np.searchsorted(harmless, vocabulary, "right"))[places]
+        by_stem = _is_among(harmless_stems, vocabulary >> _FORM_BITS) & ~_is_marked(bitmap, vocabulary)
+        suspect = ~(by_stem | _is_among(harmless_words, vocabulary))[places] | _is_marked(bitmap, words, contexts)
         kept = offsets_of(suspect)[offsets]
         return [np.diff(offsets), list_array(words[suspect], kept), list_array(contexts[suspect], kept)]
 

@@ -161,6 +161,8 @@ def pm_consistency(raw: DataFrame, folder: str, grain: str = "week") -> LiveTabl
     highest = [F.max(F.when(F.col("parameter") == name, F.col("value"))).alias(name) for name in fractions]
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        table.merge(str(batch_id), batch.groupBy(*table.key).agg(*highest), combine)
+        # An instant has few readings, so grouping before the shuffle would hold most of a split in memory.
+        spread = batch.select(*table.key, "parameter", "value").repartition(*table.key)
+        table.merge(str(batch_id), spread.groupBy(*table.key).agg(*highest), combine)
 
     return _live(concentrations(raw, fractions), take_in, folder, lambda: table.read("flags"))

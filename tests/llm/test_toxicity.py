@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from airledger.llm import queries, toxicity
+from airledger.runtime import MAX_BROADCAST_BYTES
 from tests.llm.texts import ODD_ROWS, documents, prose, table
 from tests.made_up import tuples
 from tests.sessions import TIGHT_LIMITS, session_with
@@ -151,6 +152,22 @@ def test_harmless_words_stay_out_of_the_joins_of_a_large_model(spark, smoothing,
         assert max(joined) < sum(len(text.split()) for text in texts if text) / 4
 
 
+def test_unlisted_forms_of_harmless_stems_stay_out_of_the_joins(spark, model):
+    common = [word for word in prose(1, 400).split() if len(word) >= model.stem_chars]
+    texts = [" ".join(f"{word}{number}x" for number, word in enumerate(common)), "grobniks"]
+    rows = table(spark, list(enumerate(texts)), "text_hash long, text string")
+    suspects = toxicity._suspect_words(rows, model).selectExpr("text_hash", "size(word)")
+    assert common and tuples(suspects) == [(0, 0), (1, 1)]
+
+
+@pytest.mark.parametrize("limit", [64, 1024])
+def test_a_screen_with_too_little_room_gives_the_same_evidence(spark, model, limit):
+    texts = list(enumerate(text(seed, seed % 2) + " grobniks quux" for seed in range(2000, 2020)))
+    narrow = session_with(spark, {MAX_BROADCAST_BYTES: str(limit)})
+    found, expected = (tuples(toxicity.score(documents(session, texts), model)) for session in (narrow, spark))
+    assert [row[1] for row in found] == pytest.approx([row[1] for row in expected], rel=1e-9)
+
+
 @pytest.mark.parametrize("rows", [[], [(prose(seed), 0) for seed in range(9)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, rows, caplog):
     model = toxicity.fit(table(spark, rows, "text string, toxic int"))
