@@ -7,7 +7,7 @@ sorting each input split as well would spill it, and hardly make it smaller.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.clock import epoch_hour
+from airledger.functions.clock import epoch_hour, utc_date
 from airledger.operators.cleaning import timed, valid
 
 READING_KEY = ["sensors_id", "datetime"]
@@ -24,8 +24,12 @@ def keyed_readings(raw: DataFrame) -> DataFrame:
 
 
 def latest_readings(raw: DataFrame) -> DataFrame:
-    """One row per sensor and instant, with ``n_copies``. The latest delivery wins, then the largest value."""
-    winners = keyed_readings(raw).repartition(*READING_KEY).groupBy(*READING_KEY).agg(
+    """One row per sensor and instant, with ``n_copies``. The latest delivery wins, then the largest value.
+
+    A sensor's readings of one day stay together. They share most fields, so shuffles and files compress far better.
+    """
+    days = keyed_readings(raw).withColumn("day", utc_date("datetime")).repartition("sensors_id", "day")
+    winners = days.groupBy(*READING_KEY, "day").agg(
         F.max(F.struct(*READING_VERSION)).alias("winner"), F.count("*").alias("n_copies")
     )
     return winners.select(*READING_KEY, "winner.*", "n_copies")

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.jobs.measurements import store_months
+from airledger.operators.versions import latest_readings
 from airledger.plans.index import PLANS
 from airledger.storage.warehouse import Warehouse
 from tests.made_up import frame, reading
+from tests.sessions import KEEP_PARTITIONS, session_with
 
 
 def plan_of(rows) -> str:
@@ -62,3 +65,14 @@ def test_a_year_of_measurements_is_read_by_partition(spark, tmp_path):
     year = warehouse.measurements(2023)
     assert all("src_year=2023" in path for path in year.inputFiles())
     assert re.search(r"PartitionFilters: \[.*src_month", plan_of(year.where("src_month = 3")))
+
+
+def test_a_sensor_day_stays_together_in_the_one_shuffle_that_picks_latest_readings(spark):
+    times = [f"2023-03-{day:02d}T{hour:02d}:00:00Z" for day in range(1, 11) for hour in range(24)]
+    raw = frame(session_with(spark, KEEP_PARTITIONS), "raw_readings", [reading(datetime=time) for time in times * 2])
+    latest = latest_readings(raw)
+    assert steps(plan_of(latest), "Exchange") == 1
+    rows = latest.select(F.unix_seconds("datetime"), F.spark_partition_id(), "n_copies").collect()
+    places = {(seconds // 86400, task) for seconds, task, _ in rows}
+    assert [n_copies for *_, n_copies in rows] == [2] * len(times)
+    assert len(places) == 10 and len({task for _, task in places}) > 1
