@@ -3,18 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from airledger.jobs.measurements import store_months
+from airledger.jobs.measurements import load_pending, store_months
 from airledger.operators.versions import latest_readings
 from airledger.plans.index import PLANS
+from airledger.sources.archive import CsvArchive
 from airledger.storage.warehouse import Warehouse
-from tests.made_up import frame, reading
+from tests.made_up import csv_text, frame, key, line, put_file, reading
 from tests.sessions import KEEP_PARTITIONS, session_with
 
+# The JVM never compiles a method of more bytes than this.
+HUGE_METHOD_BYTES = 8000
 
-def plan_of(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+def plan_of(rows, mode: str = "formatted") -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def steps(plan: str, name: str) -> int:
@@ -67,6 +72,25 @@ def test_a_year_of_measurements_is_read_by_partition(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[.*src_month", plan_of(year.where("src_month = 3")))
 
 
+@pytest.mark.parametrize("years", [[2023], range(2020, 2024)])
+def test_the_code_of_a_load_can_be_compiled_however_many_months_it_writes(spark, tmp_path, monkeypatch, years):
+    # An adaptive plan has no generated code to show before it runs.
+    session, written = session_with(spark, {"spark.sql.adaptive.enabled": "false"}), []
+    months, write = [(year, month) for year in years for month in range(1, 13)], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    for year, month in months:
+        put_file(tmp_path / "archive", key(1, month, year=year), csv_text(line()))
+    warehouse, archive = Warehouse(session, str(tmp_path / "warehouse")), CsvArchive(str(tmp_path / "archive"))
+    assert load_pending(warehouse, archive, session.range(1, 2).toDF("location_id")) == dict.fromkeys(months, 1)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(written[-1], "codegen"))
+    assert max(map(int, sizes)) <= HUGE_METHOD_BYTES
+
+
 def test_a_sensor_day_stays_together_in_the_one_shuffle_that_picks_latest_readings(spark):
     times = [f"2023-03-{day:02d}T{hour:02d}:00:00Z" for day in range(1, 11) for hour in range(24)]
     raw = frame(session_with(spark, KEEP_PARTITIONS), "raw_readings", [reading(datetime=time) for time in times * 2])

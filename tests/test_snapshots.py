@@ -1,5 +1,6 @@
 """Commits of several parts, and jobs that run side by side or die."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import timedelta
@@ -9,7 +10,7 @@ import pytest
 from airledger.runtime import small_frame
 from airledger.schemas import INT, struct
 from airledger.storage import snapshots
-from airledger.storage.snapshots import Overwritten, Replacement, Snapshot, history
+from airledger.storage.snapshots import Overwritten, Replacement, Snapshot, history, part_name
 from airledger.storage.twins import NoSuchVersion, StaleWriter, load_manifest, publish
 from tests.made_up import tuples
 from tests.sessions import session_with
@@ -113,6 +114,22 @@ def test_a_row_outside_the_reserved_parts_is_an_error(spark, take):
     assert not take().parts
 
 
+def test_a_row_with_a_null_key_needs_a_part_of_its_own(spark, take):
+    with pytest.raises(Exception, match="no reserved part"), take().replacing([NEW]) as change:
+        fill(change, spark, (None, 1))
+
+
+def test_rows_with_null_repeated_and_similar_keys_are_counted_in_their_own_parts(spark, take):
+    counts = {(1, 11): 2, (11, 1): 1, (1, 1): 0, (-1, 1): 1, (1, None): 3, (None, 1): 1, (None, None): 2}
+    parts = {part_name("counts", year=year, month=month): n_rows for (year, month), n_rows in counts.items()}
+    schema, rows = struct(ROW, month=INT), [(year, n, month) for (year, month), n in counts.items() for _ in range(n)]
+    with take().replacing(parts) as change:
+        assert change.write_partitions("counts", small_frame(spark, [], schema)) == dict.fromkeys(parts, 0)
+        assert change.write_partitions("counts", small_frame(spark, rows, schema)) == parts
+        change.commit(dict.fromkeys(parts, {}))
+    assert Counter(tuples(take().read_parts(parts, schema))) == Counter(rows)
+
+
 def test_an_old_snapshot_raises_rather_than_read_the_rows_of_a_later_job(spark, take):
     put(take(), (2022, 1), (2023, 1))
     old = take()
