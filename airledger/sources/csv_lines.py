Stop walking every archive line twice to trim it

Symptom: load_measurements_year spent two thirds of its JVM time in the stage that cuts, parses and stores the archive's lines.
Evidence: The blank test and the removal of a carriage return each trimmed from the right, for which Spark indexes every character of the line. A profile of the load had 5% of its samples there.
Fix: Test for a blank line from the left, and trim from the right only a line that ends in a carriage return. The lines are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3633 -> 2498 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 71 -> 66 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 18486 -> 11581 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 7.29 GB, longest task 88 -> 72 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 1 GB of input CPU 3061 -> 2060 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 66 -> 55 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -39,8 +39,10 @@ def after_header(content: Column | str) -> Column:
 
 def split_lines(frame: DataFrame, text: Column) -> DataFrame:
     """Add one row per ``line`` of ``text``, which ends its lines in LF or CRLF. Blank lines are skipped."""
-    lines = frame.withColumn("line", F.explode(F.split(text, "\n")))
-    return lines.where(F.btrim("line", F.lit(" \t\r")) != "").withColumn("line", F.rtrim("line", F.lit("\r")))
+    lines, line = frame.withColumn("line", F.explode(F.split(text, "\n"))), F.col("line")
+    # To trim given characters from the right, Spark walks the whole line. From the left it stops at once.
+    without_end = F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
+    return lines.where(F.ltrim(line, F.lit(" \t\r")) != "").withColumn("line", without_end)
 
 
 def parse_lines(lines: DataFrame, *keep: str, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from airledger.jobs.measurements import months_of
 from airledger.runtime import small_frame
-from airledger.schemas import CSV_READING, FOLDER_COLUMNS, LONG, struct
+from airledger.schemas import CSV_READING, FOLDER_COLUMNS, LONG, STRING, struct
 from airledger.sources import archive as archive_module
 from airledger.sources.archive import CsvArchive, scan_csv_tree
-from airledger.sources.csv_lines import HEADER, parse_files
+from airledger.sources.csv_lines import HEADER, parse_files, split_lines
 from tests.made_up import START, UG, csv_text, cut_off, frame, key, line, put_file, tuples
 from tests.sessions import session_with
 
@@ -84,6 +84,21 @@ def test_all_three_readers_take_damaged_files_alike(spark, tmp_path):
         assert sorted(map(repr, tuples(rows, *COLUMNS))) == sorted(map(repr, expected))
 
 
+@pytest.mark.parametrize(
+    ("text", "lines"),
+    [
+        (None, []),
+        ("", []),
+        ("\n \t\r\n\r\r\n ", []),
+        ("a\na\r\na\r\r\na\r", ["a"] * 4),
+        (f" \ta \t\r\n\rb\r \nc\rd\n{UG}\r\n\f", [" \ta \t", "\rb\r ", "c\rd", UG, "\f"]),
+    ],
+)
+def test_lines_lose_only_their_ends_and_blank_ones_are_skipped(spark, text, lines):
+    found = split_lines(small_frame(spark, [(text,)], struct(text=STRING)), F.col("text"))
+    assert [row["line"] for row in found.collect()] == lines
+
+
 def test_many_small_files_are_listed_and_scanned_in_few_tasks(spark, tmp_path):
     context = spark.sparkContext
     stations = range(1, 40 * context.defaultParallelism)

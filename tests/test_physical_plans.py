@@ -10,6 +10,7 @@ from airledger.jobs.measurements import load_pending, store_months
 from airledger.operators.versions import latest_readings
 from airledger.plans.index import PLANS
 from airledger.sources.archive import CsvArchive
+from airledger.sources.csv_lines import split_lines
 from airledger.storage.warehouse import Warehouse
 from tests.made_up import csv_text, frame, key, line, put_file, reading
 from tests.sessions import KEEP_PARTITIONS, session_with
@@ -91,6 +92,12 @@ def test_the_code_of_a_load_can_be_compiled_however_many_months_it_writes(spark,
     assert max(map(int, sizes)) <= HUGE_METHOD_BYTES
 
 
+def test_only_a_line_that_ends_in_a_carriage_return_is_trimmed_from_the_right(spark):
+    plan = plan_of(split_lines(spark.range(1), F.col("id").cast("string")))
+    assert re.findall(r"\b[br]?trim\(", plan) == ["rtrim("]
+    assert re.search(r"CASE WHEN EndsWith\([^)]*\) THEN rtrim\(", plan)
+
+
 def test_a_sensor_day_stays_together_in_the_one_shuffle_that_picks_latest_readings(spark):
     times = [f"2023-03-{day:02d}T{hour:02d}:00:00Z" for day in range(1, 11) for hour in range(24)]
     raw = frame(session_with(spark, KEEP_PARTITIONS), "raw_readings", [reading(datetime=time) for time in times * 2])
