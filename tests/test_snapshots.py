@@ -3,9 +3,10 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.runtime import small_frame
 from airledger.schemas import INT, struct
@@ -130,6 +131,16 @@ def test_rows_with_null_repeated_and_similar_keys_are_counted_in_their_own_parts
     assert Counter(tuples(take().read_parts(parts, schema))) == Counter(rows)
 
 
+def test_a_row_finds_its_part_without_turning_its_key_into_text(spark):
+    day = date(2023, 1, 1)
+    keys = {"kind": F.lit("a"), "day": F.when(F.col("id") > 0, F.lit(day)), "year": F.lit(None).cast(INT)}
+    rows = spark.range(3).withColumns(keys)
+    parts = [part_name("counts", kind="a", day=own, year=None, id=n) for own, n in [(day, 2), (None, 0), (day, 1)]]
+    numbered = rows.select("id", snapshots._part_number(rows, parts))
+    assert tuples(numbered) == [(0, 1), (1, 2), (2, 0)]
+    assert "as string" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_an_old_snapshot_raises_rather_than_read_the_rows_of_a_later_job(spark, take):
     put(take(), (2022, 1), (2023, 1))
     old = take()
